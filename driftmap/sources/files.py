@@ -1,0 +1,46 @@
+"""The few file operations that DataFrames lack, on any file system Spark is set up to reach."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme, as Spark reports it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside a folder; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which either appears or does not. Fails if it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder inside ``parent`` and remove that folder afterwards."""
+    folder = f"{parent}/driftmap-{uuid.uuid4().hex}"
+    file_system, made_here = _locate(spark, folder)
+    file_system.mkdirs(made_here)
+    try:
+        yield folder
+    finally:
+        file_system.delete(made_here, True)

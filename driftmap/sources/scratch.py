@@ -1,0 +1,69 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from driftmap.sources.files import temporary_folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_disposable_folder: ContextVar[str | None] = ContextVar("disposable_folder", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors can reach.")
+        folder = tempfile.mkdtemp(prefix="driftmap-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def fresh_path(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{_disposable_folder.get() or shared_folder(spark)}/driftmap-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def disposable_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables written inside the block when it ends.
+
+    DataFrames that read them must be consumed inside the block.
+    """
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        token = _disposable_folder.set(folder)
+        try:
+            yield
+        finally:
+            _disposable_folder.reset(token)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute narrow rows once and cut their lineage with a reliable checkpoint."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a scratch Parquet table and read them back, in ``spark`` if given.
+
+    This costs a little more than a checkpoint, but later steps read only the columns they need,
+    and the planner sees the table's true size when it chooses a join.
+    """
+    spark = spark or rows.sparkSession
+    path = fresh_path(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
