@@ -57,11 +57,11 @@ class LakeModel:
         return cls(**members, foreign_keys=keys)
 
     def load_waves(self) -> list[list[str]]:
-        """The tables related by foreign keys, in waves that each come after all their parents.
+        """The named and the related tables, in waves that each come after all their parents.
 
         Raises ``graphlib.CycleError`` if the declared keys allow no such order.
         """
-        sorter = TopologicalSorter()
+        sorter = TopologicalSorter({table: () for table in self.tables})
         for key in self.foreign_keys:
             sorter.add(key.table, key.parent)
         sorter.prepare()

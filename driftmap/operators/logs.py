@@ -20,7 +20,6 @@ from driftmap.functions.text import (
 from driftmap.schemas import LOG_RECORD, VERSION
 
 LOG_LINE = [*VERSION, "line_no"]
-NAME_PARTS = ["schema_name", "table_name", "column_name"]
 
 _RECORD, _BLANK, _HEADER = "record", "blank", "header"
 

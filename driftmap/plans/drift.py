@@ -18,7 +18,8 @@ from driftmap.operators.versions import successive_comparisons
 from driftmap.schemas import LOAD_POSITION, TABLE, VERSION
 from driftmap.session import run_together
 from driftmap.sources.archive import INSTALLMENTS, ComparisonArchive
-from driftmap.sources.ingestion import save_snapshots
+from driftmap.sources.ingestion import save_damaged, save_snapshots
+from driftmap.sources.json_documents import read_table_files
 from driftmap.sources.output import OutputFolder
 from driftmap.sources.reports import write_all_reports
 from driftmap.sources.scratch import stage
@@ -89,6 +90,25 @@ def snapshot_drift_report(
     return _report(documents, documents, OutputFolder(spark, output_dir), run_time, ignore)
 
 
+def table_files_drift_report(
+    spark: SparkSession,
+    snapshot_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    ignore: Sequence[str] = (),
+    skip: Sequence[str] = (),
+    strict: bool = False,
+) -> DataFrame:
+    """All three reports from snapshots kept as one JSON file per table, in folders by version.
+
+    A damaged file goes to ``damaged_documents``, and its table then shows as added or deleted.
+    """
+    output = OutputFolder(spark, output_dir)
+    documents, damaged = read_table_files(spark, snapshot_dir, skip)
+    save_damaged(output, damaged, strict=strict)
+    return _report(documents, documents, output, run_time, ignore)
+
+
 def resume_comparisons(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, installments: int = INSTALLMENTS
 ) -> DataFrame:

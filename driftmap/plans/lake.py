@@ -2,29 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from driftmap.operators.comparison import log_rows
-from driftmap.operators.lake import (
-    LakeModel,
-    compare_catalogs,
-    declare_keys,
-    lake_drift,
-    with_broken_keys,
-)
-from driftmap.operators.relational import union_all
-from driftmap.session import run_together
+from driftmap.operators.lake import LakeModel, compare_catalogs, declare_keys, lake_drift
 from driftmap.sources.lake import scan_lake
+from driftmap.sources.loading import load_in_order
 from driftmap.sources.output import OutputFolder
 from driftmap.sources.reports import write_all_reports
 from driftmap.sources.scratch import stage
-from driftmap.sources.tables import read_table, table_path
+from driftmap.sources.tables import read_table
 
 # The model that the lake jobs use unless given another; its file also shows the format.
 RETAIL_LAKE = LakeModel.from_json((resources.files(__package__) / "retail_lake.json").read_text())
@@ -54,42 +45,7 @@ def compare_lakes(
 def copy_lake(
     spark: SparkSession, lake_dir: str, output_dir: str | None = None, model: LakeModel = RETAIL_LAKE
 ) -> DataFrame:
-    """Copy a lake's related tables parents first, leaving out rows that would dangle."""
+    """Copy a lake's tables parents first, leaving out rows that would dangle."""
     names = [name for wave in model.load_waves() for name in wave]
     tables = {name: read_table(spark, lake_dir, name) for name in names}
     return load_in_order(tables, model, OutputFolder(spark, output_dir))
-
-
-def load_in_order(tables: Mapping[str, DataFrame], model: LakeModel, output: OutputFolder) -> DataFrame:
-    """Write tables wave by wave into a new lake, and count each one's loaded and rejected rows.
-
-    Keys are checked against the parents as loaded, so rejections cascade. Rejected rows go to
-    ``_rejected`` with the names of their broken keys. A table that is already there is an error.
-    """
-    spark = output.spark
-    loaded: dict[str, DataFrame] = {}
-
-    def write(rows: DataFrame, folder: str, name: str) -> DataFrame:
-        rows.write.parquet(table_path(folder, name))
-        return spark.read.schema(rows.schema).parquet(table_path(folder, name))
-
-    def load(name: str, wave: int) -> DataFrame:
-        parents = [(key, loaded[key.parent]) for key in model.foreign_keys if key.table == name]
-        rows, is_sound = with_broken_keys(tables[name], parents), F.size("broken_keys") == 0
-        loaded[name], rejected = run_together(
-            spark,
-            partial(write, rows.where(is_sound).drop("broken_keys"), output.path, name),
-            partial(write, rows.where(~is_sound), f"{output.path}/_rejected", name),
-        )
-        outcomes = loaded[name].select(F.lit(True).alias("is_loaded")).union(rejected.select(F.lit(False)))
-        return outcomes.select(
-            F.lit(name).alias("table_name"),
-            F.lit(wave).alias("wave"),
-            F.count_if("is_loaded").alias("loaded_rows"),
-            F.count_if(~F.col("is_loaded")).alias("rejected_rows"),
-        )
-
-    counts = []
-    for wave, names in enumerate(model.load_waves(), start=1):
-        counts += run_together(spark, *[partial(load, name, wave) for name in names])
-    return union_all(counts)

@@ -12,6 +12,7 @@ from driftmap.sources.output import OutputFolder
 from driftmap.sources.reports import detail_report, summary_report, write_reports
 from driftmap.sources.scratch import stage
 from driftmap.sources.tables import read_input
+from driftmap.sources.text_files import read_log_files
 
 
 def read_change_log(
@@ -53,6 +54,22 @@ def consolidated_summary(
     return summary.select(*summaries.SUMMARY)
 
 
+def summarize_log_files(
+    spark: SparkSession,
+    log_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Write both summaries of ``.csv`` logs in ``database_id=<id>/version_no=<number>`` folders."""
+    output, lines = OutputFolder(spark, output_dir), stage(read_log_files(spark, log_dir))
+    records = checked_log_records(output, lines, strict=strict)
+    tables = stage(summaries.summarize_tables(records))
+    summary = summaries.consolidated_summary(records, tables, lines)
+    write_reports(output, summary_report(summary) | detail_report(tables), run_time)
+    return tables.select(*summaries.DETAIL)
+
+
 def table_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each log's added, deleted, changed and unchanged tables."""
     lines = _lines(spark, data_dir)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from driftmap.operators import comparison, evolution, snapshots, summaries, versions
 from driftmap.operators.pairs import is_matched, newest
 from driftmap.schemas import VERSION
+from driftmap.sources.ingestion import save_damaged
 from driftmap.sources.json_documents import read_document_lines
-from driftmap.sources.output import OutputFolder, fail_on_any
+from driftmap.sources.output import OutputFolder
 from driftmap.sources.reports import log_report, write_reports
 from driftmap.sources.scratch import stage
 from driftmap.sources.tables import read_input
@@ -28,9 +29,7 @@ def inspect_snapshot_files(
 ) -> DataFrame:
     """Describe each document in a folder of JSON Lines; damaged ones go to ``damaged_documents``."""
     documents, damaged = read_document_lines(spark, snapshot_dir, skip)
-    OutputFolder(spark, output_dir).store("damaged_documents", ["source_file"]).overwrite(damaged)
-    if strict:
-        fail_on_any(damaged)
+    save_damaged(OutputFolder(spark, output_dir), damaged, strict=strict)
     return documents.select(
         "write_id",
         *VERSION,

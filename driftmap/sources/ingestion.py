@@ -59,6 +59,13 @@ def save_snapshots(output: OutputFolder, dumps: ParsedDumps, *, strict: bool = F
     return output.save(SNAPSHOTS, VERSION, dumps.snapshots(), scope=dumps.verdicts)
 
 
+def save_damaged(output: OutputFolder, damaged: DataFrame, *, strict: bool = False) -> None:
+    """Store the damaged documents of a folder, with their source files, in ``damaged_documents``."""
+    output.store("damaged_documents", ["source_file"]).overwrite(damaged)
+    if strict:
+        fail_on_any(damaged)
+
+
 def checked_log_records(output: OutputFolder, log_lines: DataFrame, *, strict: bool = False) -> DataFrame:
     """The records of archived logs, after their invalid lines have gone to ``log_rejects``."""
     parsed = stage(parse_log_lines(distinct_lines(log_lines)))

@@ -49,6 +49,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Fail unless names, types and rows are those of the statement."""
     columns, rows = run_sql(sql, data_dir)
     assert result.dtypes == columns, f"{result.dtypes} are not {columns}"
+    assert rows, "the data gives this statement nothing to return"
     assert_same_rows(result, rows)
 
 
