@@ -56,14 +56,8 @@ def dump_json(value: Column, *, keep_nulls: bool) -> Column:
     servers write.
     """
     text = F.to_json(value, {"ignoreNullFields": str(not keep_nulls).lower()})
-    # JSON text holds no raw NUL, so one can stand in for escaped backslashes meanwhile. Every
-    # backslash that is left then starts a real escape.
-    edits = [("\\\\", "\0")]
-    edits += [(f"\\u{code:04X}", f"\\u{code:04x}") for code in _LETTERED_CONTROL_CODES]
-    edits += [("\0", "\\\\"), ("/", "\\/")]
-    for old, new in edits:
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+    lowered = F.when(text.contains("\\u00"), _lower_hex_escapes(text)).otherwise(text)
+    return F.regexp_replace(lowered, "/", r"\\/")
 
 
 def properties_json(properties: Column) -> Column:
@@ -74,4 +68,13 @@ def properties_json(properties: Column) -> Column:
 def document_json(document: Column) -> Column:
     """A table document. Null members are written out, except the values of properties."""
     # A quote inside a string is always escaped, so this text can only be the member itself.
-    return F.replace(dump_json(document, keep_nulls=True), F.lit(',"property_value":null'))
+    return F.regexp_replace(dump_json(document, keep_nulls=True), ',"property_value":null', "")
+
+
+def _lower_hex_escapes(text: Column) -> Column:
+    # JSON text holds no raw NUL, so one can stand in for escaped backslashes meanwhile. Every
+    # backslash that is left then starts a real escape.
+    escapes = [(f"\\u{code:04X}", f"\\u{code:04x}") for code in _LETTERED_CONTROL_CODES]
+    for old, new in [("\\\\", "\0"), *escapes, ("\0", "\\\\")]:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,8 +91,14 @@ def resolve_foreign_keys(columns: DataFrame, export: CatalogExport) -> DataFrame
     table_names = export.tables.select(*TABLE, "schema_name", "table_name").toDF(
         *target_table, "referenced_schema_name", "referenced_table_name"
     )
-    column_names = export.columns.select(*COLUMN, "column_name").toDF(
-        *target_column, "referenced_column_name"
+    # Few columns are targets, so repeats are removed only among those.
+    targets = export.relation("sys_foreign_key_columns").select(*target_column).distinct()
+    column_names = (
+        export.relation("sys_columns")
+        .select(*COLUMN, "column_name")
+        .toDF(*target_column, "referenced_column_name")
+        .transform(join_lookup, targets, target_column, "left_semi")
+        .distinct()
     )
     keys = (
         export.foreign_key_columns.transform(join_lookup, column_names, target_column, "left")
@@ -158,30 +166,32 @@ def nest_table_documents(catalog: DataFrame) -> DataFrame:
 
     The object id serves as ``write_id``, so it decides between tables whose names collide.
     """
-    record = {name: F.col(name) for name in COLUMN_RECORD}
-    record["extended_properties"] = F.col("property_list")
-    return _nest(catalog, record).withColumns(
-        {
-            "write_id": F.col("object_id"),
-            "file_name": document_file_name("schema_name", "table_name"),
-        }
+    fields = [values.alias(name) for name, values in _record_fields(F.col).items()]
+    return _gather_columns(catalog).select(
+        F.col("object_id").alias("write_id"),
+        *TABLE,
+        document_file_name("schema_name", "table_name").alias("file_name"),
+        "schema_name",
+        "table_name",
+        F.arrays_zip(*fields).alias("column_list"),
     )
 
 
 def schema_dump_lines(catalog: DataFrame) -> DataFrame:
     """One JSON text per table of a stamped ``column_catalog``, as a schema dump holds it."""
-    record = {
-        member_name(name): format_timestamp(F.col(name)) if name in RECORD_TIMESTAMPS else F.col(name)
-        for name in COLUMN_RECORD
-    }
-    record["extended_properties"] = F.col("property_list")
-    columns = F.col("column_list").alias(member_name("column_list"))
-    return _nest(catalog, record).select(
-        *TABLE,
-        "schema_name",
-        "table_name",
-        F.size("column_list").cast("bigint").alias("column_count"),
-        document_json(F.struct("schema_name", "table_name", columns)).alias("table_metadata"),
+    fields = _record_fields(lambda name: format_timestamp(F.col(name)))
+    columns = F.arrays_zip(*[values.alias(member_name(name)) for name, values in fields.items()])
+    document = F.struct("schema_name", "table_name", columns.alias(member_name("column_list")))
+    return (
+        _gather_columns(catalog)
+        .withColumn("document", document)
+        .select(
+            *TABLE,
+            "schema_name",
+            "table_name",
+            F.size("entries").cast("bigint").alias("column_count"),
+            document_json(F.col("document")).alias("table_metadata"),
+        )
     )
 
 
@@ -195,14 +205,18 @@ def attach_load_order(documents: DataFrame, order: DataFrame, how: str = "left")
     return documents.join(positions.select(*TABLE, *LOAD_POSITION), TABLE, how)
 
 
-def _nest(catalog: DataFrame, record: dict[str, Column]) -> DataFrame:
-    """Gather each table's records into ``column_list``, in column order."""
-    entry = F.struct(
-        "column_order",
-        "foreign_key_name",
-        "constraint_object_id",
-        F.struct(*[value.alias(name) for name, value in record.items()]).alias("record"),
-    )
-    return catalog.groupBy(*TABLE, "schema_name", "table_name").agg(
-        F.sort_array(F.collect_list(entry))["record"].alias("column_list")
+def _gather_columns(catalog: DataFrame) -> DataFrame:
+    """Each table's catalog rows as ``entries``, in document order. Timestamps stay with the table."""
+    order = ["column_order", "foreign_key_name", "constraint_object_id"]
+    entry = F.struct(*order, *[name for name in COLUMN_RECORD if name not in order + RECORD_TIMESTAMPS])
+    return (
+        catalog.withColumn("extended_properties", F.col("property_list"))
+        .groupBy("object_id", *VERSION, "schema_name", "table_name", *RECORD_TIMESTAMPS)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
+
+
+def _record_fields(timestamp: Callable[[str], Column]) -> dict[str, Column]:
+    """Each field of the records of a gathered table, as an array."""
+    fields = {name: F.col("entries")[name] for name in COLUMN_RECORD}
+    return fields | {name: F.array_repeat(timestamp(name), F.size("entries")) for name in RECORD_TIMESTAMPS}

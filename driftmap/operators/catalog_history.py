@@ -131,7 +131,7 @@ def merge_exports(current: DataFrame, exported: DataFrame) -> DataFrame:
 
 
 def identical_schema_groups(described: DataFrame) -> DataFrame:
-    """Digest each version's described columns, ignoring case, and group equal versions."""
+    """Digest each version's set of described columns, ignoring case, and group equal versions."""
     lowered = [F.lower(name).alias(name) for name in SCHEMA_IDENTITY]
     entries = described.select(*VERSION, *lowered).distinct()
     digests = entries.groupBy(*VERSION).agg(

@@ -41,7 +41,7 @@ def load_waves(graph: DependencyGraph) -> DataFrame:
         .join(members, NODE, "left")
         .select(*NODE, F.coalesce("component", "node").alias("unit_id"))
     )
-    between_units = stage(
+    between_units = (
         with_end_values(graph.edges, units, "unit_id")
         .select(*VERSION, "child_unit_id", "parent_unit_id")
         .toDF(*EDGE)

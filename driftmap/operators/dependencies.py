@@ -46,34 +46,29 @@ class DependencyGraph:
             *TABLE, *NAMING, self.scope.has_table().alias("in_scope")
         )
 
-    @cached_property
-    def named_references(self) -> DataFrame:
-        """Each child and parent, self references included, with their names and ``key_count``."""
-
-        def named(tables: DataFrame, end: str) -> DataFrame:
-            names = [f"{end}_{name}" for name in NAMING]
-            return tables.select(*TABLE, *NAMING).toDF(*VERSION, end, *names)
+    @property
+    def key_counts(self) -> DataFrame:
+        """Every declared child and parent, dangling or not, with its number of foreign keys."""
+        counted = F.count_distinct("constraint_object_id").alias("key_count")
+        return self._declared().groupBy(*EDGE).agg(counted)
 
-        # The system catalog calls the table that holds a key its parent object.
-        ends = {"parent_object_id": "child", "referenced_object_id": "parent"}
-        return (
-            self.export.relation("sys_foreign_key_columns")
-            .withColumnsRenamed(ends)
-            .groupBy(*EDGE)
-            .agg(F.count_distinct("constraint_object_id").alias("key_count"))
-            .transform(join_lookup, named(self.tables.where("in_scope"), "child"), [*VERSION, "child"])
-            .transform(join_lookup, named(self.tables, "parent"), [*VERSION, "parent"])
-        )
+    @property
+    def named_edges(self) -> DataFrame:
+        """The edges with their ``key_count`` and the names and priorities of both tables."""
+        edges = self.key_counts.where(F.col("child") != F.col("parent"))
+        for end, tables in [("child", self.tables.where("in_scope")), ("parent", self.tables)]:
+            names = tables.select(*TABLE, *NAMING).toDF(*VERSION, end, *[f"{end}_{n}" for n in NAMING])
+            edges = join_lookup(edges, names, [*VERSION, end])
+        return edges
 
     @cached_property
     def references(self) -> DataFrame:
-        """``named_references`` without the names, computed once for repeated use."""
-        return stage(self.named_references.select(*EDGE, "key_count"))
-
-    @property
-    def named_edges(self) -> DataFrame:
-        """``named_references`` between two different tables."""
-        return self.named_references.where(F.col("child") != F.col("parent"))
+        """Each child and parent, self references included, computed once for repeated use."""
+        references, exported = self._declared().select(*EDGE).distinct(), self.export.relation("sys_tables")
+        for end, tables in [("child", exported.where(self.scope.has_table())), ("parent", exported)]:
+            ids = tables.select(*TABLE).distinct().toDF(*VERSION, end)
+            references = join_lookup(references, ids, [*VERSION, end], "left_semi")
+        return stage(references.select(*EDGE))
 
     @property
     def edges(self) -> DataFrame:
@@ -90,6 +85,11 @@ class DependencyGraph:
             .drop("is_parent")
         )
 
+    def _declared(self) -> DataFrame:
+        # The system catalog calls the table that holds a key its parent object.
+        ends = {"parent_object_id": "child", "referenced_object_id": "parent"}
+        return self.export.relation("sys_foreign_key_columns").withColumnsRenamed(ends)
+
 
 def schema_priorities(graph: DependencyGraph) -> DataFrame:
     """Every lower-cased owning or referenced schema, with its priority and number of tables."""

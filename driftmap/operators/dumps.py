@@ -34,6 +34,7 @@ SCHEMA = "schema"
 HIERARCHY = "hierarchy"
 OK = "ok"
 LINE = [*DUMP, "line_no"]
+DOCUMENT = ["file_name", "schema_name", "table_name", "column_list", *LOAD_POSITION]
 
 
 class Markers(NamedTuple):
@@ -69,7 +70,7 @@ def mark_lines(lines: DataFrame, markers: Mapping[str, Markers] = MARKERS) -> Da
 
 
 def payload_bounds(marked: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per dump of distinct marked lines: its ``status`` and, if ok, where its payload lies."""
+    """Per dump of marked lines: its ``status`` and, if ok, where its payload lies."""
     first = F.min(F.when(F.col("is_start"), F.col("line_no")))
     last = F.max(F.when(F.col("is_end"), F.col("line_no")))
     status = (
@@ -82,20 +83,20 @@ def payload_bounds(marked: DataFrame, *aggregates: Column) -> DataFrame:
         status.alias("status"),
         F.when(last >= first, first).alias("first_line_no"),
         F.when(last >= first, last).alias("last_line_no"),
-        F.count("*").alias("total_lines"),
         *aggregates,
     )
 
 
 def measure_payloads(marked: DataFrame, traits: Sequence[str] = (), **sums: Column) -> DataFrame:
-    """``payload_bounds`` plus sums over each payload's lines. Repeated lines count once.
+    """``payload_bounds`` plus ``total_lines`` and sums over the payload. Repeated lines count once.
 
     ``traits`` are columns that all lines of a dump share and that the result should keep.
     """
     measures = [value.alias(name) for name, value in sums.items()]
     flags = ["is_blank", "is_start", "is_end"]
     lines = stage(marked.select(*LINE, *flags, *traits, *measures).dropDuplicates(LINE))
-    bounds = payload_bounds(lines, *[F.min(name).alias(name) for name in traits])
+    shared = [F.min(name).alias(name) for name in traits]
+    bounds = payload_bounds(lines, F.count("*").alias("total_lines"), *shared)
     return (
         join_lookup(lines.drop(*traits), bounds, DUMP)
         .groupBy(*bounds.columns)
@@ -122,16 +123,25 @@ def parse_lines(lines: DataFrame, schema: str = DUMP_OBJECT) -> DataFrame:
     )
 
 
-def line_documents(parsed: DataFrame) -> DataFrame:
-    """One document per object of ``parse_lines``, with its ``position`` in the line, from 1."""
-    return parsed.select(*LINE, F.posexplode("objects").alias("index", "object")).select(
-        *LINE,
+def expand_lines(parsed: DataFrame) -> DataFrame:
+    """One row per object of ``parse_lines``, as a document with its ``position`` in the line, from 1.
+
+    A line without objects keeps one row, whose position is null.
+    """
+    kept = [name for name in parsed.columns if name != "objects"]
+    return parsed.select(*kept, F.posexplode_outer("objects").alias("index", "object")).select(
+        *kept,
         (F.col("index") + 1).alias("position"),
         (F.coalesce("object.table_name", F.lit("")) == "").alias("is_unnamed"),
         *document_fields(F.col("object")),
     )
 
 
+def line_documents(expanded: DataFrame) -> DataFrame:
+    """The documents among the rows of ``expand_lines``."""
+    return expanded.where(F.col("position").isNotNull()).select(*LINE, "position", "is_unnamed", *DOCUMENT)
+
+
 def document_fields(dumped: Column) -> list[Column]:
     """A parsed dump object as the fields of a snapshot document."""
 
@@ -167,7 +177,7 @@ class ParsedDumps:
     def of(cls, dump_lines: DataFrame, markers: Mapping[str, Markers] = MARKERS) -> ParsedDumps:
         """Parse raw lines. A dump is accepted if it has a payload without a bad line."""
         distinct = dump_lines.select(*LINE, "line_text").dropDuplicates(LINE)
-        lines = stage(parse_lines(mark_lines(distinct, markers)))
+        lines = stage(expand_lines(parse_lines(mark_lines(distinct, markers))))
         bounds = payload_bounds(lines)
         spoiled = _bad_payload_lines(lines, bounds).groupBy(*DUMP).count()
         is_accepted = (F.col("status") == OK) & F.col("count").isNull()
@@ -188,15 +198,7 @@ class ParsedDumps:
 
         Only usable versions count, and a table without a hierarchy document is left out.
         """
-        return self._merge("inner").select(
-            F.col("line_no").alias("write_id"),
-            *VERSION,
-            "file_name",
-            "schema_name",
-            "table_name",
-            "column_list",
-            *LOAD_POSITION,
-        )
+        return self._merge("inner").select(F.col("line_no").alias("write_id"), *VERSION, *DOCUMENT)
 
     def rejects(self) -> DataFrame:
         """The problems within single dumps: no payload, bad lines and unnamed tables."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftmap.operators.relational import join_lookup, union_all
@@ -26,7 +26,7 @@ NODE = [*VERSION, "node"]
 # Steps that are planned as one Spark job between two saves of a loop's state.
 HOPS_PER_PASS = 4
 
-# A search sets finished graphs aside after this many passes, so a few deep ones go on alone.
+# Loops drop the links they are done with after this many passes, so a few deep graphs go on alone.
 PASSES_BEFORE_NARROWING = 5
 
 
@@ -49,25 +49,28 @@ def with_end_values(edges: DataFrame, nodes: DataFrame, value: str, how: str = "
 
 
 def layers(edges: DataFrame) -> DataFrame:
-    """The ``level`` of every node that has a parent: 1 plus the longest chain above it.
+    """The ``level`` of every node on an edge: 1 plus the longest chain of parents above it.
 
-    It is null on a cycle and below one. Nodes without parents are on level 1 and get no row.
+    It is null on a cycle and below one. Each pass peels off the top few levels.
     """
-    edges = edges.select(*EDGE)
-    settled = []
-    for peeled in itertools.count(0, HOPS_PER_PASS):
-        measured = stage(_with_parent_depth(edges))
-        level = (F.col("depth") + peeled + 2).alias("level")
-        settled.append(measured.where(F.col("depth") < HOPS_PER_PASS).select(*EDGE, level))
-        edges = measured.where(F.col("depth") == HOPS_PER_PASS).select(*EDGE)
-        # Finite depths have no gaps, so whatever lies deeper than an empty one hangs on a cycle.
-        if measured.where(F.col("depth") == HOPS_PER_PASS - 1).isEmpty():
+    links = stage(_with_self_links(downward(edges)))
+    moves = F.col("neighbor") != F.col("node")
+    remaining, settled = links.where(~moves).select(*NODE), []
+    for passes in itertools.count(1):
+        depths = remaining.withColumn("depth", F.lit(0))
+        for _ in range(HOPS_PER_PASS):
+            offers = join_lookup(depths, links, NODE).groupBy(*VERSION, F.col("neighbor").alias("node"))
+            depths = offers.agg(F.max(F.col("depth") + moves.cast("int")).alias("depth"))
+        depths = checkpoint(depths)
+        level = (F.col("depth") + HOPS_PER_PASS * len(settled) + 1).alias("level")
+        settled.append(depths.where(F.col("depth") < HOPS_PER_PASS).select(*NODE, level))
+        remaining = depths.where(F.col("depth") == HOPS_PER_PASS).select(*NODE)
+        # Levels have no gaps, so whatever lies deeper than an empty one hangs on a cycle.
+        if depths.where(F.col("depth") == HOPS_PER_PASS - 1).isEmpty():
             break
-    return (
-        union_all([*settled, edges])
-        .groupBy(*VERSION, F.col("child").alias("node"))
-        .agg(F.when(F.count("level") == F.count("*"), F.max("level")).alias("level"))
-    )
+        if passes % PASSES_BEFORE_NARROWING == 0:
+            links = stage(join_lookup(links, remaining, NODE, "left_semi"))
+    return union_all([*settled, remaining])
 
 
 def nearest_source(sources: DataFrame, links: DataFrame) -> DataFrame:
@@ -151,7 +154,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    def link(node: str, neighbor: str):
+    def link(node: str, neighbor: str) -> Column:
         ends = F.col(node).alias("node"), F.col(neighbor).alias("neighbor")
         return F.struct(*ends, F.lit(node == "child").alias("is_upward"))
 
@@ -161,7 +164,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _with_self_links(links: DataFrame) -> DataFrame:
     """Also link each node to itself, so that an inner join keeps what a node already has."""
 
-    def link(node: str, neighbor: str):
+    def link(node: str, neighbor: str) -> Column:
         return F.struct(F.col(node).alias("node"), F.col(neighbor).alias("neighbor"))
 
     variants = F.array(link("node", "neighbor"), link("node", "node"), link("neighbor", "neighbor"))
@@ -172,17 +175,6 @@ def _graph_columns(links: DataFrame) -> list[str]:
     return [name for name in links.columns if name not in ("node", "neighbor")]
 
 
-def _with_parent_depth(edges: DataFrame) -> DataFrame:
-    """Add ``depth``, the longest chain above the edge's parent, counted up to one pass."""
-    measured = edges.withColumn("depth", F.lit(0))
-    for _ in range(HOPS_PER_PASS):
-        depths = measured.groupBy(*VERSION, F.col("child").alias("parent")).agg(
-            (F.max("depth") + 1).alias("depth")
-        )
-        measured = join_lookup(edges, depths, [*VERSION, "parent"], "left").fillna(0, "depth")
-    return measured
-
-
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
     """Drop edges that are within one pass of a root or a leaf on every path, and so on no cycle."""
     links = live_links = _both_ways(edges)

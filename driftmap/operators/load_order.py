@@ -41,6 +41,8 @@ HIERARCHY_MEMBERS = [
     "hierarchy",
 ]
 
+_SECTIONED = [*TABLE, "schema_name", "table_name", "schema_priority", "section_level", "table_level"]
+
 
 def mid_level_edges(graph: DependencyGraph) -> DataFrame:
     """The edges whose parent is no root, because it holds a key too, if only to itself."""
@@ -87,71 +89,53 @@ def table_roles(graph: DependencyGraph) -> DataFrame:
     )
 
 
-def levelled_tables(graph: DependencyGraph) -> DataFrame:
-    """``table_roles`` plus ``mid_level``, the layer of a middle table that no cycle is above.
+def place_tables(graph: DependencyGraph) -> DataFrame:
+    """``table_roles`` plus what decides each table's place.
 
-    ``is_unplaced`` marks the tables that neither their role nor a layer gives a position.
+    ``mid_level`` is the layer of a middle table that no cycle is above. A table ``is_unplaced`` if
+    neither its role nor a layer places it; then ``last_parent`` is its alphabetically last unplaced
+    parent, itself included. ``section_level`` is null for a table without any key or relation.
     """
-    levels = layers(stage(mid_level_edges(graph))).toDF(*TABLE, "level")
-    is_middle = F.col("role") == MIDDLE
-    level = F.when(F.col("has_middle_parent"), F.col("level")).otherwise(1)
-    return stage(
+    levels = layers(mid_level_edges(graph)).toDF(*TABLE, "level")
+    is_middle, is_unplaced = F.col("role") == MIDDLE, F.col("is_unplaced")
+    by_role = F.coalesce(*[F.when(F.col("role") == role, section) for role, section in SECTIONS.items()])
+    return (
         table_roles(graph)
         .join(levels, TABLE, "left")
+        .join(_last_unplaced_parents(graph, levels), TABLE, "left")
+        .withColumns(
+            {
+                "mid_level": F.when(is_middle, F.col("level")),
+                "is_unplaced": (F.col("role") == OTHER) | (is_middle & F.col("level").isNull()),
+                "is_referenced": (F.col("child_count") > 0) | F.col("is_self_ref"),
+            }
+        )
         .withColumns(
             {
-                "mid_level": F.when(is_middle, level),
-                "is_unplaced": (F.col("role") == OTHER) | (is_middle & level.isNull()),
+                "last_parent": F.when(is_unplaced, F.col("last_parent")),
+                "section_level": F.when(~is_unplaced, by_role).when(F.col("is_referenced"), FALLBACK_SECTION),
             }
         )
-        .drop("level")
     )
 
 
-def fallback_levels(graph: DependencyGraph, levelled: DataFrame) -> DataFrame:
-    """The unplaced tables, with a ``fallback_level`` by their alphabetically last unplaced parent.
+def fallback_levels(placed: DataFrame) -> DataFrame:
+    """The unplaced rows of a staged ``place_tables``, ranked by their last parent as ``fallback_level``.
 
-    The order is stable but not topological; ``cycles.load_waves`` gives one that is.
+    That order is stable but not topological; ``cycles.load_waves`` gives one that is.
     """
-    unplaced = levelled.where("is_unplaced")
-    name = F.struct(F.lower("schema_name"), F.lower("table_name"), "object_id")
-    parents = unplaced.select(*TABLE, name).toDF(*VERSION, "parent", "name")
-    last_parents = (
-        join_lookup(graph.references, parents, [*VERSION, "parent"])
-        .groupBy(*VERSION, F.col("child").alias("object_id"))
-        .agg(F.max("name").alias("last_parent"))
-    )
-    return (
-        unplaced.join(last_parents, TABLE, "left")
-        .transform(with_dense_rank, "fallback_level", VERSION, F.col("last_parent"))
-        .withColumn("is_referenced", (F.col("child_count") > 0) | F.col("is_self_ref"))
-    )
-
+    return with_dense_rank(placed.where("is_unplaced"), "fallback_level", VERSION, F.col("last_parent"))
 
-def assign_sections(graph: DependencyGraph, levelled: DataFrame) -> DataFrame:
-    """Each placed table with ``section_level`` and ``table_level``.
 
-    A table with neither a primary key nor any relation gets no row.
-    """
-    fallback = fallback_levels(graph, levelled).where("is_referenced")
-    by_role = F.coalesce(*[F.when(F.col("role") == role, at) for role, at in SECTIONS.items()])
-    return (
-        levelled.join(fallback.select(*TABLE, "fallback_level"), TABLE, "left")
-        .where(~F.col("is_unplaced") | F.col("fallback_level").isNotNull())
-        .select(
-            *TABLE,
-            "schema_name",
-            "table_name",
-            "schema_priority",
-            F.when(F.col("is_unplaced"), FALLBACK_SECTION).otherwise(by_role).alias("section_level"),
-            F.coalesce("mid_level", "fallback_level").alias("table_level"),
-        )
-    )
+def assign_sections(placed: DataFrame) -> DataFrame:
+    """The rows of a staged ``place_tables`` that have a section, with their ``table_level`` in it."""
+    return _with_table_levels(placed.where(F.col("section_level").isNotNull()), placed).select(*_SECTIONED)
 
 
 def load_order(graph: DependencyGraph) -> DataFrame:
     """Each placed table with its ``hierarchy``: tables of equal rank can be loaded together."""
-    return _rank_tables(graph, levelled_tables(graph))
+    placed = stage(place_tables(graph))
+    return _with_table_levels(_with_hierarchy(placed), placed).select(*_SECTIONED, "hierarchy")
 
 
 def hierarchy_dump_lines(order: DataFrame) -> DataFrame:
@@ -164,14 +148,14 @@ def hierarchy_dump_lines(order: DataFrame) -> DataFrame:
 
 def audit_load_order(graph: DependencyGraph) -> DataFrame:
     """The tables that the order omits, cannot layer, or ranks no later than one of their parents."""
-    levelled = levelled_tables(graph)
-    ranks = stage(_rank_tables(graph, levelled).select(*TABLE, "hierarchy"))
+    placed = stage(place_tables(graph))
+    ranks = stage(_with_hierarchy(placed).select(*TABLE, "hierarchy"))
     table_rules = {
         "missing": F.col("hierarchy").isNull(),
         "unlevelled": F.col("is_unplaced") & (F.col("role") == MIDDLE),
     }
-    names = levelled.select(*TABLE, "schema_name", "table_name")
-    by_table = levelled.join(ranks, TABLE, "left").select(
+    names = placed.select(*TABLE, "schema_name", "table_name")
+    by_table = placed.join(ranks, TABLE, "left").select(
         *names.columns, F.explode(names_where(table_rules)).alias("rule")
     )
     by_edge = (
@@ -214,6 +198,27 @@ def load_order_drift(order: DataFrame, comparisons: DataFrame) -> DataFrame:
     )
 
 
-def _rank_tables(graph: DependencyGraph, levelled: DataFrame) -> DataFrame:
-    placed = stage(assign_sections(graph, levelled))
-    return with_dense_rank(placed, "hierarchy", VERSION, *map(F.col, POSITION))
+def _last_unplaced_parents(graph: DependencyGraph, levels: DataFrame) -> DataFrame:
+    """Per table, its last parent by name among those without a level and the table itself."""
+    parent = [*VERSION, "parent"]
+    unlevelled = levels.where(F.col("level").isNull()).select(*TABLE).toDF(*parent)
+    name = F.struct(F.lower("schema_name").alias("schema"), F.lower("table_name").alias("table"), "object_id")
+    return (
+        join_lookup(graph.edges, unlevelled, parent, "left_semi")
+        .unionByName(graph.references.where(F.col("child") == F.col("parent")))
+        .transform(join_lookup, graph.tables.select(*TABLE, name).toDF(*parent, "name"), parent)
+        .groupBy(*VERSION, F.col("child").alias("object_id"))
+        .agg(F.max("name").alias("last_parent"))
+    )
+
+
+def _with_hierarchy(placed: DataFrame) -> DataFrame:
+    # A fallback level sorts like the parent it was ranked by, so this need not wait for that ranking.
+    order = map(F.col, ["section_level", "mid_level", "last_parent", "schema_priority"])
+    return with_dense_rank(placed.where(F.col("section_level").isNotNull()), "hierarchy", VERSION, *order)
+
+
+def _with_table_levels(tables: DataFrame, placed: DataFrame) -> DataFrame:
+    fallback = fallback_levels(placed).select(*TABLE, "fallback_level")
+    level = F.coalesce("mid_level", "fallback_level")
+    return tables.join(fallback, TABLE, "left").withColumn("table_level", level)

@@ -89,17 +89,15 @@ def with_dense_rank(rows: DataFrame, name: str, group: Sequence[str], *order: Co
     keys = checkpoint(
         keyed.select(*group, "_key")
         .distinct()
-        .repartitionByRange(*group, "_key")
-        .withColumn("_range", F.spark_partition_id())
+        .orderBy(*group, "_key")
+        .withColumns({"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()})
     )
-    earlier_ranges = F.sum("count").over(Window.partitionBy(*group).orderBy("_range"))
-    offsets = (
+    up_to_range_end = F.sum("_size").over(Window.partitionBy(*group).orderBy("_range"))
+    shifts = (
         keys.groupBy(*group, "_range")
-        .count()
-        .select(*group, "_range", (earlier_ranges - F.col("count")).alias("_offset"))
-    )
-    in_range = F.row_number().over(Window.partitionBy(*group, "_range").orderBy("_key"))
-    ranks = keys.join(offsets, [*group, "_range"]).select(
-        *group, "_key", (F.col("_offset") + in_range).cast("int").alias(name)
+        .agg(F.count("*").alias("_size"), F.max("_number").alias("_last"))
+        .select(*group, "_range", (up_to_range_end - F.col("_last")).alias("_shift"))
     )
+    rank = (F.col("_number") + F.col("_shift")).cast("int").alias(name)
+    ranks = keys.join(shifts, [*group, "_range"]).select(*group, "_key", rank)
     return join_lookup(keyed, ranks, [*group, "_key"]).drop("_key")

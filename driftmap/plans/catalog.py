@@ -133,7 +133,12 @@ def identical_schema_groups(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Group the versions that have the same schema, within and across databases."""
-    return catalog_history.identical_schema_groups(describe_columns(spark, data_dir, scope))
+    export = read_export(spark, data_dir)
+    return (
+        catalog.columns_in_scope(export.relation("sys_columns"), export.tables, scope)
+        .transform(catalog.describe_columns, export.relation("sys_types"))
+        .transform(catalog_history.identical_schema_groups)
+    )
 
 
 def current_catalog_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

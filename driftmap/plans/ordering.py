@@ -10,6 +10,7 @@ from driftmap.operators import load_order as ordering
 from driftmap.operators.catalog_history import altered_tables
 from driftmap.operators.dependencies import DependencyGraph
 from driftmap.operators.export import DEFAULT_SCOPE, Scope
+from driftmap.operators.graph import EDGE
 from driftmap.operators.versions import successive_comparisons
 from driftmap.schemas import TABLE, VERSION
 from driftmap.sources.output import OutputFolder
@@ -77,42 +78,38 @@ def root_only_leaves(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_
 
 def mid_level_edges(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """List the edges whose parent is no root, which are those that layering has to resolve."""
-    edges = ordering.mid_level_edges(_graph(spark, data_dir, scope)).withColumnsRenamed(_END_IDS)
-    return edges.select(*VERSION, *_END_IDS.values(), "key_count")
+    edges = ordering.mid_level_edges(_graph(spark, data_dir, scope))
+    return edges.select(*EDGE).withColumnsRenamed(_END_IDS)
 
 
 def mid_levels(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Layer the tables between roots and leaves; those on or below a cycle get no level."""
-    levelled = ordering.levelled_tables(_graph(spark, data_dir, scope))
-    middle = levelled.where(F.col("role") == ordering.MIDDLE)
+    middle = ordering.place_tables(_graph(spark, data_dir, scope)).where(F.col("role") == ordering.MIDDLE)
     return middle.select(*TABLE, F.col("mid_level").alias("table_level"))
 
 
 def unplaced_tables(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """List the tables that neither their role nor layering gives a place in the load order."""
-    levelled = ordering.levelled_tables(_graph(spark, data_dir, scope))
-    return levelled.where("is_unplaced").select(*_NAMED_TABLE, "role", "is_self_ref")
+    placed = ordering.place_tables(_graph(spark, data_dir, scope))
+    return placed.where("is_unplaced").select(*_NAMED_TABLE, "role", "is_self_ref")
 
 
 def fallback_levels(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Give the unplaced tables, such as those in cycles, a level by the names of their parents."""
-    graph = _graph(spark, data_dir, scope)
-    return ordering.fallback_levels(graph, ordering.levelled_tables(graph)).select(
+    placed = stage(ordering.place_tables(_graph(spark, data_dir, scope)))
+    return ordering.fallback_levels(placed).select(
         *TABLE, "is_self_ref", "is_referenced", F.col("fallback_level").alias("table_level")
     )
 
 
 def assign_sections(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Put each table into its section and level of the load order, without ranking them."""
-    graph = _graph(spark, data_dir, scope)
-    return ordering.assign_sections(graph, ordering.levelled_tables(graph))
+    return ordering.assign_sections(stage(ordering.place_tables(_graph(spark, data_dir, scope))))
 
 
 def load_order(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Rank each version's tables parents first, by section, level and schema priority."""
-    return ordering.load_order(_graph(spark, data_dir, scope)).select(
-        *_NAMED_TABLE, "schema_priority", "section_level", "table_level", "hierarchy"
-    )
+    return ordering.load_order(_graph(spark, data_dir, scope))
 
 
 def load_order_documents(
@@ -160,7 +157,8 @@ def cycle_breaking_edges(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Propose dependencies to switch off during a load so that no cycle remains."""
-    deferred = cycles.cycle_breaking_edges(_graph(spark, data_dir, scope).edges)
+    graph = _graph(spark, data_dir, scope)
+    deferred = cycles.cycle_breaking_edges(graph.edges).join(graph.key_counts, EDGE)
     return deferred.withColumnsRenamed(_END_IDS)
 
 

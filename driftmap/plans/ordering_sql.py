@@ -136,8 +136,7 @@ ROOT_ONLY_LEAVES = f"{_TABLES_WHERE} role = 'root_leaf'"
 
 MID_LEVEL_EDGES = f"""
     WITH RECURSIVE {_ROLES}
-    SELECT c.database_id, c.version_no, c.object_id AS child_object_id,
-        p.object_id AS parent_object_id, key_count
+    SELECT c.database_id, c.version_no, c.object_id AS child_object_id, p.object_id AS parent_object_id
     FROM inner_edges JOIN nodes c ON c.id = child JOIN nodes p ON p.id = parent"""
 
 MID_LEVELS = f"""

@@ -24,8 +24,8 @@ from driftmap.operators.relational import join_lookup, union_all
 from driftmap.session import run_together
 from driftmap.sources.files import create_marker, names_in
 
-# What a write covers: the whole table, the keys of its rows, or a separately listed set of keys.
-_TABLE, _OWN_KEYS, _LISTED_KEYS = "table", "own", "listed"
+# What a write replaces: the whole table, the keys of its rows, separately listed keys, or nothing.
+_TABLE, _OWN_KEYS, _LISTED_KEYS, _NOTHING = "table", "own", "listed", "nothing"
 
 # Beyond this many writes since the last whole one, the table is rewritten as one.
 MAX_LIVE_WRITES = 32
@@ -63,22 +63,25 @@ class Store:
 
         To empty keys as well, list all replaced keys in ``scope``.
         """
-        if len(self._live_writes()) >= MAX_LIVE_WRITES:
-            self.overwrite(self.read())
         self._commit(rows, _OWN_KEYS if scope is None else _LISTED_KEYS, scope)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without replacing any."""
+        self._commit(rows, _NOTHING)
+
     def read(self) -> DataFrame:
         """The content as of now. Later writes do not affect the returned frame."""
         writes = self._live_writes()
         if not writes:
             return self._no_rows()
-        if len(writes) == 1:
-            return self._rows(writes[0])
-        # A struct compares null keys as equal. The first write, usually by far the largest,
-        # replaces nothing and so stays out of the aggregate.
+        # The first write, usually by far the largest, has nothing before it to replace.
+        replacing = [write for write in writes[1:] if write.covers != _NOTHING]
+        if not replacing:
+            return union_all([self._rows(write) for write in writes])
+        # A struct compares null keys as equal.
         key = F.struct(*map(column_named, self.keys)).alias("_key")
         rows = [self._rows(w).select("*", key, F.lit(w.number).alias("_write")) for w in writes]
-        covered = [self._scope(w).select(key, F.lit(w.number).alias("_write")) for w in writes[1:]]
+        covered = [self._scope(w).select(key, F.lit(w.number).alias("_write")) for w in replacing]
         last = union_all(covered).groupBy("_key").agg(F.max("_write").alias("_last_write"))
         return (
             join_lookup(union_all(rows), last, ["_key"], "left")
@@ -124,6 +127,8 @@ class Store:
         return reader.parquet(folder)
 
     def _commit(self, rows: DataFrame, covers: str, scope: DataFrame | None = None) -> None:
+        if covers != _TABLE and len(self._live_writes()) >= MAX_LIVE_WRITES:
+            self.overwrite(self.read())
         number = max((write.number for write in self._writes()), default=0) + 1
         covers = _TABLE if number == 1 else covers
         name = f"{number:010d}-{covers}-{uuid.uuid4().hex}"

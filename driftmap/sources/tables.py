@@ -33,7 +33,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     stored schema is checked first, and an error names every column that is missing or mistyped.
     """
     declared = StructType.fromDDL(INPUT_TABLES[name])
-    stored = {field.name: field.dataType for field in read_table(spark, data_dir, name).schema}
+    rows = read_table(spark, data_dir, name)
+    if rows.schema == declared:
+        return rows
+    stored = {field.name: field.dataType for field in rows.schema}
     problems = []
     for field in declared:
         if field.name not in stored:

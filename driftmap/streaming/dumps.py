@@ -11,6 +11,7 @@ from driftmap.operators.dumps import (
     HIERARCHY,
     LINE,
     SCHEMA,
+    expand_lines,
     last_documents,
     line_documents,
     mark_lines,
@@ -50,7 +51,7 @@ class DumpIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines = mark_lines(batch).where("is_start").select(*LINE, "line_text").dropDuplicates(LINE)
-        parsed = stage(parse_lines(lines), self.spark)
+        parsed = stage(expand_lines(parse_lines(lines)), self.spark)
         winners = unless_superseded(
             last_documents(line_documents(parsed)),
             self.documents.read_matching(parsed.select(*DUMP)),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from driftmap.functions.changes import UNCHANGED
 from driftmap.operators.comparison import change_log, current_sides, document_sides, pair_records
-from driftmap.operators.relational import join_lookup, last_per_key, union_all, unless_superseded
-from driftmap.operators.snapshots import FILE, column_count, current_documents
+from driftmap.operators.relational import join_lookup, last_per_key, union_all
+from driftmap.operators.snapshots import FILE, column_count
 from driftmap.operators.versions import COMPARISON, assign_sides, newest_versions, successive_comparisons
 from driftmap.schemas import COMPARISON_FIELDS, LOG_ROWS, SNAPSHOT_DOCS, VERSION
 from driftmap.sources.scratch import stage
@@ -74,21 +74,23 @@ class ChangeFeed(StreamJob):
         self.changes = self.output.store("change_feed", FILE, f"{LOG_ROWS}, file_key STRING")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = stage(current_documents(batch), self.spark)
+        # Comparisons pick the last write themselves, so repeated and superseded documents do no harm.
+        self.documents.append(batch.withColumn("file_key", F.lower("file_name")))
+        arrived = self.documents.last_written()
         databases = arrived.select("database_id")
-        earlier = self.documents.read_matching(databases)
-        self.documents.replace(unless_superseded(arrived, earlier, FILE, ["write_id"]))
-
         documents = self.documents.read_matching(databases)
-        comparisons = stage(successive_comparisons(documents))
-        moved = comparisons.join(self.comparisons.read_matching(databases), COMPARISON, "left_anti")
+
+        known = self.comparisons.read_matching(databases).withColumn("is_known", F.lit(True))
+        comparisons = stage(successive_comparisons(documents).join(known, COMPARISON, "left"))
+        moved = comparisons.where(F.col("is_known").isNull()).select(*COMPARISON)
         stale = [
             assign_sides(arrived.select(*FILE), comparisons),
             assign_sides(documents.select(*FILE), moved),
             self.changes.read_matching(moved.select(*VERSION)),
         ]
         scope = stage(union_all([rows.select(*FILE) for rows in stale]).distinct())
-        sides = document_sides(documents, comparisons).join(scope, FILE, "left_semi")
+
+        sides = join_lookup(document_sides(documents, comparisons), scope, FILE, "left_semi")
         log = change_log(pair_records(current_sides(sides))).where(F.col("Action") != UNCHANGED)
         self.changes.replace(log.withColumn("file_key", F.lower("FileName")), scope)
         # Recorded last, so that a batch replayed after a stop still finds them moved.

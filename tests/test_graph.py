@@ -76,7 +76,7 @@ def test_layers_follow_the_longest_chain_and_stop_at_cycles(edges):
         def level(node):
             return 1 + max((level(parent) for child, parent in shape if child == node), default=0)
 
-        return {(child, None if cyclic & set(reached[child]) else level(child)) for child, _ in shape}
+        return [(node, None if cyclic & set(above) else level(node)) for node, above in reached.items()]
 
     assert_same_rows(graph.layers(edges), per_shape(expect))
 

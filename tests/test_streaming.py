@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from driftmap.operators.dumps import last_documents, line_documents, mark_lines, parse_lines
+from driftmap.operators.dumps import expand_lines, last_documents, line_documents, mark_lines, parse_lines
 from driftmap.plans import logs_sql, snapshots_sql
 from driftmap.schemas import DUMP_LINES
 from driftmap.streaming.dumps import DumpIngest, DumpPairing
@@ -55,7 +55,8 @@ def test_dump_ingest_keeps_the_last_whole_document(spark, run_with_a_stop):
     job = run_with_a_stop(DumpIngest, FLEET["dump_lines"], stop=2)
     parsed = parse_lines(mark_lines(build.frame(spark, FLEET["dump_lines"], DUMP_LINES)).where("is_start"))
     documents, bad_lines = job.documents.read(), job.bad_lines.read()
-    assert_same_rows(documents, last_documents(line_documents(parsed)).select(*documents.columns))
+    winners = last_documents(line_documents(expand_lines(parsed)))
+    assert_same_rows(documents, winners.select(*documents.columns))
     assert_same_rows(bad_lines, parsed.where("is_bad").select(*bad_lines.columns).distinct())
     assert job.result().count() == documents.count() and not bad_lines.isEmpty()
 
