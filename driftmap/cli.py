@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from driftmap.errors import InvalidInputError, RejectedInputError
 from driftmap.operators.export import Scope
 from driftmap.plans import catalog, drift, dumps, insights, lake, live, logs, ordering, rows, snapshots
+from driftmap.scratch import disposable_scratch
 from driftmap.session import build_session
-from driftmap.sources.scratch import disposable_scratch
 from driftmap.streaming.dumps import DumpIngest, DumpPairing
 from driftmap.streaming.job import StreamJob
 from driftmap.streaming.logs import DailyChangeCounts

@@ -14,8 +14,6 @@ from pyspark.sql.types import (
     MapType,
     StringType,
     StructType,
-    TimestampNTZType,
-    TimestampType,
 )
 
 ADDED = "Added"
@@ -29,8 +27,7 @@ ACTION_COUNTS = [action.lower() for action in ACTIONS]
 def canonical(value: Column, data_type: DataType, *, ignore_case: bool = False) -> Column:
     """A value in a form that Spark can compare and hash, alike exactly for equal values.
 
-    Maps become sorted entries, the two zeros become one, and timestamps lose their dependence on
-    the session's time zone and output format.
+    Maps become sorted entries and the two zeros become one, at any depth.
     """
 
     def inner(part: Column, part_type: DataType) -> Column:
@@ -40,10 +37,6 @@ def canonical(value: Column, data_type: DataType, *, ignore_case: bool = False)
         return F.lower(value)
     if isinstance(data_type, (FloatType, DoubleType)):
         return value + 0.0
-    if isinstance(data_type, TimestampType):
-        return F.unix_micros(value)
-    if isinstance(data_type, TimestampNTZType):
-        return value.cast("string")
     if isinstance(data_type, ArrayType):
         return F.transform(value, lambda item: inner(item, data_type.elementType))
     if isinstance(data_type, MapType):

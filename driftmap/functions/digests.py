@@ -10,10 +10,19 @@ from pyspark.sql.types import AtomicType, StructField
 
 from driftmap.functions.changes import canonical
 from driftmap.functions.names import column_named
+from driftmap.functions.text import EXACT_TIMESTAMP_FORMAT
 
 # Independent 64-bit hashes that are summed for a group's digest.
 _DIGEST_LANES = 2
 
+# Keeps nulls and microseconds, and does not depend on the session's time zone.
+_LOSSLESS_JSON = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": EXACT_TIMESTAMP_FORMAT,
+    "timestampNTZFormat": EXACT_TIMESTAMP_FORMAT,
+}
+
 
 def definition_hash(*values: Column | str) -> Column:
     """Base64 SHA-256 of the values' UTF-16LE text, run together with null as empty.
@@ -51,4 +60,4 @@ def group_digest(fields: Iterable[StructField]) -> Column:
 
 def _positional_json(values: list[Column]) -> Column:
     numbered = [value.alias(str(position)) for position, value in enumerate(values)]
-    return F.to_json(F.struct(*numbered), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*numbered), _LOSSLESS_JSON)

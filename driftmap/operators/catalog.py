@@ -45,9 +45,7 @@ FINGERPRINTED = [
 ]
 
 
-def columns_in_scope(
-    columns: DataFrame, tables: DataFrame, scope: Scope = DEFAULT_SCOPE
-) -> DataFrame:
+def columns_in_scope(columns: DataFrame, tables: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The columns in scope, each with the fields of its table."""
     return join_lookup(columns.where(scope.has_column()), tables.where(scope.has_table()), TABLE)
 
@@ -71,7 +69,7 @@ def describe_columns(columns: DataFrame, types: DataFrame) -> DataFrame:
 def flag_primary_keys(columns: DataFrame, export: CatalogExport) -> DataFrame:
     """Add ``is_unique``: ``YES`` for every column of the primary key, even a composite one."""
     members = (
-        export.relation("sys_index_columns")
+        export.distinct("sys_index_columns")
         .transform(join_lookup, export.primary_keys, [*TABLE, "index_id"], "left_semi")
         .select(*COLUMN)
         .distinct()
@@ -91,14 +89,11 @@ def resolve_foreign_keys(columns: DataFrame, export: CatalogExport) -> DataFrame
     table_names = export.tables.select(*TABLE, "schema_name", "table_name").toDF(
         *target_table, "referenced_schema_name", "referenced_table_name"
     )
-    # Few columns are targets, so repeats are removed only among those.
-    targets = export.relation("sys_foreign_key_columns").select(*target_column).distinct()
+    # Few columns are targets, so this join leaves a lookup that is often small enough to broadcast.
     column_names = (
-        export.relation("sys_columns")
-        .select(*COLUMN, "column_name")
+        export.columns.select(*COLUMN, "column_name")
         .toDF(*target_column, "referenced_column_name")
-        .transform(join_lookup, targets, target_column, "left_semi")
-        .distinct()
+        .join(export.distinct("sys_foreign_key_columns", *target_column), target_column, "left_semi")
     )
     keys = (
         export.foreign_key_columns.transform(join_lookup, column_names, target_column, "left")

@@ -17,7 +17,7 @@ from driftmap.operators.graph import (
 )
 from driftmap.operators.relational import join_lookup
 from driftmap.schemas import TABLE, VERSION
-from driftmap.sources.scratch import stage
+from driftmap.scratch import stage
 
 _KEPT, _DEFERRED, _OPEN = "kept", "deferred", "open"
 

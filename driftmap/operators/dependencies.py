@@ -24,7 +24,7 @@ from driftmap.operators.pairs import on_one_side_only
 from driftmap.operators.relational import join_lookup
 from driftmap.operators.versions import assign_sides, successive_comparisons
 from driftmap.schemas import TABLE, VERSION
-from driftmap.sources.scratch import stage
+from driftmap.scratch import stage
 
 NAMING = ["schema_name", "table_name", "schema_priority"]
 

@@ -28,7 +28,7 @@ from driftmap.schemas import (
     VERSION,
     member_name,
 )
-from driftmap.sources.scratch import stage
+from driftmap.scratch import stage
 
 SCHEMA = "schema"
 HIERARCHY = "hierarchy"
@@ -251,9 +251,7 @@ def _bad_payload_lines(lines: DataFrame, bounds: DataFrame) -> DataFrame:
     return join_lookup(lines.where("is_bad"), bounds, DUMP).where(_in_payload())
 
 
-def _problems(
-    rows: DataFrame, step: str, reason: Column, *details: str, is_fatal: bool = True
-) -> DataFrame:
+def _problems(rows: DataFrame, step: str, reason: Column, *details: str, is_fatal: bool = True) -> DataFrame:
     labels = F.lit(step).alias("stage"), reason.alias("reason"), F.lit(is_fatal).alias("is_fatal")
     return rows.select(*DUMP, *labels, *details)
 

@@ -18,7 +18,7 @@ from driftmap.operators.similarity import similar_small_sets
 from driftmap.operators.snapshots import flatten_columns, shown_hash, slim_documents
 from driftmap.operators.versions import successive_comparisons, version_sequence
 from driftmap.schemas import VERSION
-from driftmap.sources.scratch import stage
+from driftmap.scratch import stage
 
 
 def column_history(documents: DataFrame) -> DataFrame:
@@ -35,9 +35,7 @@ def column_history(documents: DataFrame) -> DataFrame:
         .transform(flatten_columns)
         .withColumn("sha256_hash", shown_hash(F.col("sha256_hash")))
         .withColumns({"continues": (follows_on & same_hash).eqNullSafe(True), "ended_by": ended_by})
-        .withColumn(
-            "from_version_no", F.max(F.when(~F.col("continues"), F.col("version_no"))).over(timeline)
-        )
+        .withColumn("from_version_no", F.max(F.when(~F.col("continues"), F.col("version_no"))).over(timeline))
         .groupBy(*column, "from_version_no")
         .agg(
             F.max_by("next_version_no", "version_no").alias("until_version_no"),

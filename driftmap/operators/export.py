@@ -61,6 +61,10 @@ class CatalogExport:
     def __init__(self, relation: Callable[[str], DataFrame]):
         self.relation = cache(relation)
 
+    def distinct(self, name: str, *columns: str) -> DataFrame:
+        """The distinct values of some columns of a relation, or its distinct rows."""
+        return self.relation(name).select(*columns or "*").distinct()
+
     @property
     def tables(self) -> DataFrame:
         """One row per table, with its schema and dates."""

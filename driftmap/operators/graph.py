@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from driftmap.operators.relational import join_lookup, union_all
 from driftmap.schemas import VERSION
-from driftmap.sources.scratch import checkpoint, stage
+from driftmap.scratch import checkpoint, stage
 
 EDGE = [*VERSION, "child", "parent"]
 NODE = [*VERSION, "node"]

@@ -18,7 +18,7 @@ from driftmap.functions.names import bracket_list, bracketed, column_named, docu
 from driftmap.operators.pairs import last_on_each_side, newest, with_differences
 from driftmap.operators.relational import join_lookup, union_all
 from driftmap.schemas import PRIMARY_KEY, RECORD_TIMESTAMPS
-from driftmap.sources.scratch import stage
+from driftmap.scratch import stage
 
 # The schema name that a lake's tables have in reports.
 LAKE_SCHEMA = "lake"

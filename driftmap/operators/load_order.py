@@ -14,7 +14,7 @@ from driftmap.operators.pairs import last_on_each_side
 from driftmap.operators.relational import join_lookup, union_all, with_dense_rank
 from driftmap.operators.versions import assign_sides
 from driftmap.schemas import TABLE, VERSION, member_name
-from driftmap.sources.scratch import stage
+from driftmap.scratch import stage
 
 ISOLATED = "isolated"
 ROOT = "root"

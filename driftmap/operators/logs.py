@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 
 from driftmap.functions.changes import ACTIONS
 from driftmap.functions.names import field_name_parts, is_field_name
-from driftmap.functions.text import (
-    is_blank,
-    is_csv_record,
-    line_content,
-    parse_csv_record,
-    parse_timestamp,
-)
+from driftmap.functions.text import is_blank, is_csv_record, line_content, parse_csv_record, parse_timestamp
 from driftmap.schemas import LOG_RECORD, VERSION
 
 LOG_LINE = [*VERSION, "line_no"]
@@ -77,9 +71,7 @@ def log_order() -> Column:
 def log_records(log: DataFrame) -> DataFrame:
     """The rows of a ``change_log`` as the records that reading its file back would give."""
     name = F.col("FullFieldName")
-    return log.where(is_field_name(name)).withColumns(
-        {**field_name_parts(name), "log_position": log_order()}
-    )
+    return log.where(is_field_name(name)).withColumns({**field_name_parts(name), "log_position": log_order()})
 
 
 def _is_reject() -> Column:

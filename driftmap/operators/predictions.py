@@ -19,7 +19,7 @@ from driftmap.operators.export import EVERYTHING, CatalogExport
 from driftmap.operators.relational import join_lookup
 from driftmap.operators.versions import version_sequence
 from driftmap.schemas import COLUMN, TABLE, VERSION
-from driftmap.sources.scratch import stage
+from driftmap.scratch import stage
 
 # Every database whose id is a multiple of this is scored but never learned from.
 HOLD_OUT_EVERY = 5
@@ -36,7 +36,7 @@ def foreign_key_scores(export: CatalogExport) -> DataFrame:
     Declared keys supply only the label ``is_declared``. A high score on an undeclared column points
     to a dependency that the load order does not know about.
     """
-    indexed = export.relation("sys_index_columns").select(*COLUMN).distinct()
+    indexed = export.distinct("sys_index_columns", *COLUMN)
     declared = export.foreign_key_columns.select(*COLUMN).distinct()
     tables = export.tables.select(*TABLE, F.array_join(name_words("table_name"), "").alias("subject"))
     words = F.col("words")
@@ -127,9 +127,7 @@ def learn_and_score(examples: DataFrame, features: Sequence[str], label: str, sc
     if training.select("label").distinct().count() < 2:
         return examples.select(*kept, F.lit(0.5).alias(score))
     hasher = FeatureHasher(numFeatures=FEATURE_WIDTH, inputCols=list(features), outputCol="features")
-    learner = LogisticRegression(
-        maxIter=TRAINING_ITERATIONS, regParam=REGULARIZATION, weightCol="weight"
-    )
+    learner = LogisticRegression(maxIter=TRAINING_ITERATIONS, regParam=REGULARIZATION, weightCol="weight")
     scored = learner.fit(hasher.transform(training)).transform(hasher.transform(examples))
     return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias(score))
 

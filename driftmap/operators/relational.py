@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftmap.sources.scratch import checkpoint
+from driftmap.scratch import checkpoint
 
 # The most rows of one key that a task of ``join_tiled`` pairs each row of the other side with.
 TILE_ROWS = 1000
@@ -39,9 +39,7 @@ def unless_superseded(
     return rows.join(held, list(keys), "left").where(is_later).drop("_held")
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows per key to few rows per key, where one key may be very frequent.
 
     Spark broadcasts the lookup if it finds it small enough. Otherwise it splits oversized

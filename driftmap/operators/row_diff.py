@@ -69,9 +69,7 @@ def diff_report(diff: DataFrame, *, alphabetical: bool = False) -> DataFrame:
 
 def classify_groups(diff: DataFrame, by: Sequence[str]) -> DataFrame:
     """Roll a diff up by columns of the new row, or of the old one for a deleted key."""
-    counts = diff.groupBy(*[newest(name).alias(name) for name in by]).agg(
-        *count_actions(F.col("action"))
-    )
+    counts = diff.groupBy(*[newest(name).alias(name) for name in by]).agg(*count_actions(F.col("action")))
     change_type = counted_group_action().alias("change_type")
     return counts.select(*map(column_named, by), change_type, *counts.columns[len(by) :])
 

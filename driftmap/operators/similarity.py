@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from driftmap.functions.digests import group_digest
 from driftmap.operators.relational import join_lookup, join_tiled, union_all
-from driftmap.sources.scratch import stage
+from driftmap.scratch import stage
 
 # Sets up to this size are indexed by pairs of rare tokens, larger ones by single tokens.
 PAIRED_PREFIX_MAX_SIZE = 32
@@ -100,9 +100,7 @@ def similar_large_sets(tokens: DataFrame, threshold: Fraction) -> DataFrame:
     )
     overlaps = (
         join_tiled(elements, candidates, ["set_id"])
-        .transform(
-            join_lookup, tokens.toDF("other_set_id", "token"), ["other_set_id", "token"], "left_semi"
-        )
+        .transform(join_lookup, tokens.toDF("other_set_id", "token"), ["other_set_id", "token"], "left_semi")
         .groupBy("set_id", "size", "other_set_id", "other_size")
         .agg(F.count("*").alias("shared"))
     )

@@ -16,7 +16,7 @@ from driftmap.functions.names import document_file_name
 from driftmap.operators.load_order import LEAF, ROOT, ROOT_LEAF, SECTIONS
 from driftmap.operators.relational import join_lookup, last_per_key, union_all
 from driftmap.schemas import MISSING_HASH, PRIMARY_KEY, VERSION
-from driftmap.sources.scratch import stage
+from driftmap.scratch import stage
 
 FILE = [*VERSION, "file_key"]
 

@@ -18,7 +18,7 @@ from driftmap.functions.names import bracket_list, bracketed
 from driftmap.operators.comparison import RANK_ATTRIBUTE
 from driftmap.operators.relational import join_lookup, union_all, with_dense_rank
 from driftmap.schemas import NO_CHANGED_COLUMNS, NOT_APPLICABLE, VERSION
-from driftmap.sources.scratch import stage
+from driftmap.scratch import stage
 
 TABLE_FACTS = ["TableHierarchy", "TableCreatedOn", "TableUpdatedOn", "MetadataExtractedOn"]
 DETAIL = [
@@ -155,9 +155,7 @@ def rollout_steps(tables: DataFrame) -> DataFrame:
 
 
 def _with_table_key(records: DataFrame) -> DataFrame:
-    return records.withColumns(
-        {"schema_key": F.lower("schema_name"), "table_key": F.lower("table_name")}
-    )
+    return records.withColumns({"schema_key": F.lower("schema_name"), "table_key": F.lower("table_name")})
 
 
 def _action_rows(counts: DataFrame, subject: str, *kept: Column) -> DataFrame:

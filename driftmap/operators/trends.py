@@ -12,7 +12,7 @@ from driftmap.operators.comparison import HASH_ATTRIBUTE
 from driftmap.operators.relational import union_all
 from driftmap.operators.summaries import is_rank_shift
 from driftmap.schemas import VERSION
-from driftmap.sources.scratch import stage
+from driftmap.scratch import stage
 
 # A release is unusual from this many robust standard deviations above the median on.
 UNUSUAL_SCORE = 3.5
@@ -93,9 +93,7 @@ def unusual_releases(records: DataFrame, logs: DataFrame, cutoff: float = UNUSUA
     ``score`` is the largest excess in robust standard deviations, and ``reason`` names its measure.
     """
     releases = stage(_release_profiles(records, logs))
-    quantiles = [
-        F.percentile_approx(name, [0.5, _SPREAD_QUANTILE]).alias(name) for name in RELEASE_MEASURES
-    ]
+    quantiles = [F.percentile_approx(name, [0.5, _SPREAD_QUANTILE]).alias(name) for name in RELEASE_MEASURES]
     usual = releases.select(F.struct(*quantiles)).scalar()
 
     def excess(name: str, least_spread: float) -> Column:

@@ -41,9 +41,7 @@ def successive_comparisons(rows: DataFrame) -> DataFrame:
     return _within_database(version_sequence(rows).where(F.col("previous_version_no").isNotNull()))
 
 
-def comparisons_between(
-    rows: DataFrame, register: DataFrame, start: datetime, end: datetime
-) -> DataFrame:
+def comparisons_between(rows: DataFrame, register: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Each database as last extracted by ``end`` against itself as last extracted by ``start``."""
 
     def version_at(instant: datetime) -> Column:

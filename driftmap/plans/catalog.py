@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftmap.operators import catalog, catalog_checks, catalog_history
+from driftmap.operators.dumps import SCHEMA
 from driftmap.operators.export import DEFAULT_SCOPE, EXCLUDED_SCHEMAS, Scope
 from driftmap.operators.relational import join_lookup
 from driftmap.operators.versions import newest_versions
 from driftmap.schemas import COLUMN, COLUMN_RECORD, TABLE, VERSION
+from driftmap.scratch import stage
 from driftmap.sources.output import OutputFolder
-from driftmap.sources.scratch import stage
-from driftmap.sources.store import Store
 from driftmap.sources.tables import read_export, read_input
 from driftmap.sources.text_files import DumpStore
 
@@ -119,8 +119,9 @@ def schema_metadata_extract(
 ) -> DataFrame:
     """Turn catalog exports into schema dumps, saved under ``schema_dumps``."""
     documents = stage(nest_table_documents(spark, data_dir, scope))
-    dumps = DumpStore(spark, f"{OutputFolder(spark, output_dir).path}/schema_dumps")
-    dumps.replace(documents.withColumnRenamed("table_metadata", "line_text"))
+    DumpStore(OutputFolder(spark, output_dir), SCHEMA).replace(
+        documents.withColumnRenamed("table_metadata", "line_text"), read_input(spark, data_dir, "sys_tables")
+    )
     return documents
 
 
@@ -129,16 +130,9 @@ def renames_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_history.renames_by_id(read_export(spark, data_dir))
 
 
-def identical_schema_groups(
-    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
-) -> DataFrame:
+def identical_schema_groups(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Group the versions that have the same schema, within and across databases."""
-    export = read_export(spark, data_dir)
-    return (
-        catalog.columns_in_scope(export.relation("sys_columns"), export.tables, scope)
-        .transform(catalog.describe_columns, export.relation("sys_types"))
-        .transform(catalog_history.identical_schema_groups)
-    )
+    return catalog_history.identical_schema_groups(describe_columns(spark, data_dir, scope))
 
 
 def current_catalog_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -150,10 +144,11 @@ def current_catalog_merge(spark: SparkSession, data_dir: str, output_dir: str |
     store = OutputFolder(spark, output_dir).store(
         "current_columns", ["database_id"], catalog_history.CURRENT_COLUMNS
     )
-    exported = read_input(spark, data_dir, "sys_columns")
+    exported = stage(catalog_history.unmerged_exports(read_export(spark, data_dir).columns, store.read()))
     newest = stage(newest_versions(exported))
     for how in ("left_anti", "left_semi"):
-        _merge_into(store, join_lookup(exported, newest, VERSION, how))
+        versions = join_lookup(exported, newest, VERSION, how)
+        store.replace(catalog_history.merge_exports(store.read(), versions))
     return store.read().select(
         "database_id",
         "object_id",
@@ -168,12 +163,6 @@ def current_catalog_merge(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def _merge_into(store: Store, exported: DataFrame) -> None:
-    current = store.read()
-    waiting = catalog_history.unmerged_exports(exported, current)
-    store.replace(catalog_history.merge_exports(current, waiting.dropDuplicates(COLUMN)))
-
-
 def _keyed_columns(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
     export = read_export(spark, data_dir)
     return (

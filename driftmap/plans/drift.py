@@ -16,13 +16,12 @@ from driftmap.operators.load_order import load_order
 from driftmap.operators.snapshots import column_count
 from driftmap.operators.versions import successive_comparisons
 from driftmap.schemas import LOAD_POSITION, TABLE, VERSION
-from driftmap.session import run_together
+from driftmap.scratch import stage
 from driftmap.sources.archive import INSTALLMENTS, ComparisonArchive
 from driftmap.sources.ingestion import save_damaged, save_snapshots
 from driftmap.sources.json_documents import read_table_files
 from driftmap.sources.output import OutputFolder
 from driftmap.sources.reports import write_all_reports
-from driftmap.sources.scratch import stage
 from driftmap.sources.tables import read_export, read_input
 from driftmap.sources.text_files import read_dump_files
 
@@ -127,13 +126,8 @@ def attach_load_order(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT
 
 def _ranked_documents(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
     export, register = read_export(spark, data_dir), read_input(spark, data_dir, "db_versions")
-    # Ranking is many short steps on little data and nesting one long step, so they overlap well.
-    documents, order = run_together(
-        spark,
-        lambda: stage(catalog.nest_table_documents(catalog.column_catalog(export, register, scope))),
-        lambda: load_order(DependencyGraph(export, scope)),
-    )
-    return catalog.attach_load_order(documents, order)
+    documents = catalog.nest_table_documents(catalog.column_catalog(export, register, scope))
+    return catalog.attach_load_order(documents, load_order(DependencyGraph(export, scope)))
 
 
 def _report_on_dumps(

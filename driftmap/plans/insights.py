@@ -45,7 +45,8 @@ def similar_databases(
     export = read_export(spark, data_dir)
     current = join_lookup(export.tables, newest_versions(export.relation("sys_tables")), VERSION)
     names = [F.lower(name).alias(name) for name in ("schema_name", "table_name", "column_name")]
-    tokens = columns_in_scope(export.relation("sys_columns"), current, scope).select(
+    columns = export.distinct("sys_columns", *TABLE, "column_name")
+    tokens = columns_in_scope(columns, current, scope).select(
         F.col("database_id").alias("item"), F.struct(*names).alias("token")
     )
     pairs = similar_large_sets(tokens, threshold)
@@ -57,9 +58,7 @@ def approx_distinct_definitions(spark: SparkSession, data_dir: str) -> DataFrame
     return sketches.distinct_definitions_by_month(read_input(spark, data_dir, "snapshot_docs"))
 
 
-def approx_version_similarity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def approx_version_similarity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate how alike successive snapshots are, from small stored ``version_signatures``.
 
     Signatures of earlier runs count too, so their snapshots need not be read again.

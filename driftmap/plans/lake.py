@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftmap.operators.comparison import log_rows
 from driftmap.operators.lake import LakeModel, compare_catalogs, declare_keys, lake_drift
+from driftmap.scratch import stage
 from driftmap.sources.lake import scan_lake
 from driftmap.sources.loading import load_in_order
 from driftmap.sources.output import OutputFolder
 from driftmap.sources.reports import write_all_reports
-from driftmap.sources.scratch import stage
 from driftmap.sources.tables import read_table
 
 # The model that the lake jobs use unless given another; its file also shows the format.

@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from driftmap.operators import logs, summaries, trends
+from driftmap.scratch import stage
 from driftmap.sources.ingestion import checked_log_records
 from driftmap.sources.output import OutputFolder
 from driftmap.sources.reports import detail_report, summary_report, write_reports
-from driftmap.sources.scratch import stage
 from driftmap.sources.tables import read_input
 from driftmap.sources.text_files import read_log_files
 
@@ -110,9 +110,7 @@ def table_churn_ranking(spark: SparkSession, data_dir: str, top: int = 5) -> Dat
     return trends.churn_ranking(_records(_lines(spark, data_dir)), top)
 
 
-def unusual_releases(
-    spark: SparkSession, data_dir: str, cutoff: float = trends.UNUSUAL_SCORE
-) -> DataFrame:
+def unusual_releases(spark: SparkSession, data_dir: str, cutoff: float = trends.UNUSUAL_SCORE) -> DataFrame:
     """Flag the releases whose size or mix of changes stands out from the fleet's."""
     lines = _lines(spark, data_dir)
     return trends.unusual_releases(_records(lines), lines, cutoff)

@@ -9,13 +9,14 @@ from driftmap.operators import cycles, dependencies
 from driftmap.operators import load_order as ordering
 from driftmap.operators.catalog_history import altered_tables
 from driftmap.operators.dependencies import DependencyGraph
+from driftmap.operators.dumps import HIERARCHY
 from driftmap.operators.export import DEFAULT_SCOPE, Scope
 from driftmap.operators.graph import EDGE
 from driftmap.operators.versions import successive_comparisons
 from driftmap.schemas import TABLE, VERSION
+from driftmap.scratch import stage
 from driftmap.sources.output import OutputFolder
-from driftmap.sources.scratch import stage
-from driftmap.sources.tables import read_export
+from driftmap.sources.tables import read_export, read_input
 from driftmap.sources.text_files import DumpStore
 
 _NAMED_TABLE = [*TABLE, "schema_name", "table_name"]
@@ -34,9 +35,7 @@ def dependency_edges(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_
     return edges.select(*VERSION, *_END_IDS.values(), *names, "key_count")
 
 
-def dependency_edge_drift(
-    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
-) -> DataFrame:
+def dependency_edge_drift(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """List the dependencies between tables that each version added or removed."""
     return dependencies.edge_drift(_graph(spark, data_dir, scope))
 
@@ -53,9 +52,7 @@ def isolated_tables(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_S
     return _tables_where(_graph(spark, data_dir, scope), F.col("role") == ordering.ISOLATED)
 
 
-def self_referencing_tables(
-    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
-) -> DataFrame:
+def self_referencing_tables(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """List the tables with a key to themselves, whose rows need an order of their own."""
     return _tables_where(_graph(spark, data_dir, scope), F.col("is_self_ref"))
 
@@ -112,9 +109,7 @@ def load_order(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE)
     return ordering.load_order(_graph(spark, data_dir, scope))
 
 
-def load_order_documents(
-    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
-) -> DataFrame:
+def load_order_documents(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Render each table's load position as JSON, without saving it."""
     return ordering.hierarchy_dump_lines(load_order(spark, data_dir, scope))
 
@@ -124,8 +119,9 @@ def table_sequence_export(
 ) -> DataFrame:
     """Rank every version's tables and save the result under ``hierarchy_dumps``."""
     documents = stage(load_order_documents(spark, data_dir, scope))
-    dumps = DumpStore(spark, f"{OutputFolder(spark, output_dir).path}/hierarchy_dumps")
-    dumps.replace(documents.withColumnRenamed("table_hierarchy", "line_text"))
+    DumpStore(OutputFolder(spark, output_dir), HIERARCHY).replace(
+        documents.withColumnRenamed("table_hierarchy", "line_text"), read_input(spark, data_dir, "sys_tables")
+    )
     return documents
 
 
@@ -146,32 +142,24 @@ def dependency_cycles(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT
     return cycles.cycle_groups(_graph(spark, data_dir, scope))
 
 
-def cycle_safe_load_waves(
-    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
-) -> DataFrame:
+def cycle_safe_load_waves(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Give every table a wave for parallel loading that stays parents first around cycles."""
     return cycles.load_waves(_graph(spark, data_dir, scope))
 
 
-def cycle_breaking_edges(
-    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
-) -> DataFrame:
+def cycle_breaking_edges(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Propose dependencies to switch off during a load so that no cycle remains."""
     graph = _graph(spark, data_dir, scope)
     deferred = cycles.cycle_breaking_edges(graph.edges).join(graph.key_counts, EDGE)
     return deferred.withColumnsRenamed(_END_IDS)
 
 
-def independent_table_groups(
-    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
-) -> DataFrame:
+def independent_table_groups(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Split each version into groups of tables that can be moved or loaded separately."""
     return dependencies.independent_groups(_graph(spark, data_dir, scope))
 
 
-def table_prerequisites(
-    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE
-) -> DataFrame:
+def table_prerequisites(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """List for every table all tables that must be loaded before it, directly or through others."""
     return dependencies.prerequisites(_graph(spark, data_dir, scope))
 

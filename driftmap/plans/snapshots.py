@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from driftmap.operators import comparison, evolution, snapshots, summaries, versions
 from driftmap.operators.pairs import is_matched, newest
 from driftmap.schemas import VERSION
+from driftmap.scratch import stage
 from driftmap.sources.ingestion import save_damaged
 from driftmap.sources.json_documents import read_document_lines
 from driftmap.sources.output import OutputFolder
 from driftmap.sources.reports import log_report, write_reports
-from driftmap.sources.scratch import stage
 from driftmap.sources.tables import read_input
 
 

@@ -62,7 +62,8 @@ LOG = f"""
         FROM comparisons c JOIN records r ON r.database_id = c.database_id AND r.version_no = c.version_no),
     old_side AS (
         SELECT c.*, file_key, field_key, r AS o
-        FROM comparisons c JOIN records r ON r.database_id = old_database_id AND r.version_no = old_version_no),
+        FROM comparisons c
+        JOIN records r ON r.database_id = old_database_id AND r.version_no = old_version_no),
     pairs AS MATERIALIZED (
         SELECT *, if(n IS NULL, o, n) AS shown,
             if(n IS NULL OR o IS NULL, [], [name FOR name IN [{_DIFFERENCES}] IF name IS NOT NULL]) AS changed

@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftmap.sources.files import temporary_folder
+from driftmap.files import temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -23,9 +23,7 @@ SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("driftmap").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -10,8 +10,8 @@ from driftmap.operators.comparison import change_log, match_snapshots
 from driftmap.operators.relational import with_dense_rank
 from driftmap.operators.versions import COMPARISON, successive_comparisons
 from driftmap.schemas import COMPARISON_FIELDS, LOG_ROWS, VERSION
+from driftmap.scratch import stage
 from driftmap.sources.output import OutputFolder
-from driftmap.sources.scratch import stage
 
 # A run publishes its work in this many installments, so a stop loses at most one of them.
 INSTALLMENTS = 8

@@ -13,8 +13,8 @@ from driftmap.operators.logs import archived_records, distinct_lines, parse_log_
 from driftmap.operators.relational import union_all
 from driftmap.operators.snapshots import current_documents
 from driftmap.schemas import DUMP, VERSION
+from driftmap.scratch import stage
 from driftmap.sources.output import OutputFolder, fail_on_any
-from driftmap.sources.scratch import stage
 from driftmap.sources.store import Store
 
 SNAPSHOTS = "snapshots"

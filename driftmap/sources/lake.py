@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftmap.errors import InvalidInputError
+from driftmap.files import names_in, qualified
 from driftmap.functions.column_types import yes_no
 from driftmap.sources import file_tasks
-from driftmap.sources.files import names_in, qualified
 from driftmap.sources.text_files import list_files, task_count
 
 _FOOTER_COLUMNS = """

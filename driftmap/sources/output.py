@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from driftmap.errors import RejectedInputError
-from driftmap.sources.scratch import fresh_path
+from driftmap.scratch import fresh_path
 from driftmap.sources.store import Store
 
 _EXAMPLES_IN_ERROR = 5

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftmap.errors import InvalidInputError
+from driftmap.files import create_marker, names_in
 from driftmap.functions.names import column_named
 from driftmap.operators.relational import join_lookup, union_all
 from driftmap.session import run_together
-from driftmap.sources.files import create_marker, names_in
 
 # What a write replaces: the whole table, the keys of its rows, separately listed keys, or nothing.
 _TABLE, _OWN_KEYS, _LISTED_KEYS, _NOTHING = "table", "own", "listed", "nothing"
@@ -46,9 +46,7 @@ class Store:
     ``schema`` is needed only to read a store that may not have been written yet.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None):
         self.spark = spark
         self.path = path
         self.keys = list(keys)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from driftmap.operators.dumps import HIERARCHY, SCHEMA
 from driftmap.schemas import TABLE, VERSION, VERSION_FIELDS
 from driftmap.sources import file_tasks
+from driftmap.sources.output import OutputFolder
 from driftmap.sources.store import Store
 
 # The bytes of a file that one task reads. Even, so that ranges do not cut a UTF-16 code unit.
@@ -60,9 +61,7 @@ def read_text_lines(
         )
         .withColumn("line_feeds_before", so_far - F.col("line_feeds"))
         .repartition(task_count(spark), "path", "start")
-        .mapInArrow(
-            file_tasks.read_lines, "path STRING, encoding STRING, line_no BIGINT, line_text STRING"
-        )
+        .mapInArrow(file_tasks.read_lines, "path STRING, encoding STRING, line_no BIGINT, line_text STRING")
     )
 
 
@@ -81,8 +80,8 @@ def read_log_files(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
 class DumpStore(Store):
     """Dumps of one kind as text, one table's JSON per line, in a folder per database and version."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, VERSION)
+    def __init__(self, output: OutputFolder, kind: str):
+        super().__init__(output.spark, f"{output.path}/{kind}_dumps", VERSION)
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write ``line_text`` in object order: one file for most versions, many for a huge one."""

@@ -20,8 +20,8 @@ from driftmap.operators.dumps import (
 from driftmap.operators.relational import unless_superseded
 from driftmap.operators.snapshots import column_count
 from driftmap.schemas import DOCUMENT_FIELDS, DUMP, DUMP_LINES, VERSION, VERSION_FIELDS
+from driftmap.scratch import stage
 from driftmap.session import run_together
-from driftmap.sources.scratch import stage
 from driftmap.streaming.job import StreamJob
 
 # A version's two dumps count as paired if they are complete within this time of each other.

@@ -7,8 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from driftmap.scratch import disposable_scratch
 from driftmap.sources.output import OutputFolder
-from driftmap.sources.scratch import disposable_scratch
 
 
 class StreamJob(ABC):

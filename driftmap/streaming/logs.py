@@ -13,8 +13,8 @@ from driftmap.operators.logs import (
     rejected_lines,
 )
 from driftmap.schemas import LOG_LINES, VERSION_FIELDS
+from driftmap.scratch import stage
 from driftmap.session import run_together
-from driftmap.sources.scratch import stage
 from driftmap.streaming.job import StreamJob
 
 _DAY = ["extraction_day", "action"]

@@ -11,7 +11,7 @@ from driftmap.operators.relational import join_lookup, last_per_key, union_all
 from driftmap.operators.snapshots import FILE, column_count
 from driftmap.operators.versions import COMPARISON, assign_sides, newest_versions, successive_comparisons
 from driftmap.schemas import COMPARISON_FIELDS, LOG_ROWS, SNAPSHOT_DOCS, VERSION
-from driftmap.sources.scratch import stage
+from driftmap.scratch import stage
 from driftmap.streaming.job import StreamJob
 
 _KEYED_DOCUMENT = f"{SNAPSHOT_DOCS}, file_key STRING"

@@ -44,6 +44,8 @@ MOMENTS = [
     datetime(2026, 1, 1),
 ]
 
+NO_PAYLOAD = [[None, " \t\r"], ["Login failed."], ["}]}", '{"SCHEMA_NAME":{"FullTableName":']]
+
 BAD_JSON = [
     '{"schema_name":"s","table_name":"cut","Columns":[{"column_name":"',
     '{"schema_name":"s","Columns":[{"column_name":"a"} {"column_name":"b"}]}',
@@ -208,11 +210,12 @@ class _FleetMaker:
             if self.chance(0.95):
                 delay = self.pick([timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1)])
                 texts = self.dump_texts(objects[at["version_no"], kind])
-                self.rows["dump_lines"] += build.lines(at, texts, dump_kind=kind, received_at=MOMENTS[0] - delay)
+                arrival = MOMENTS[0] - delay
+                self.rows["dump_lines"] += build.lines(at, texts, dump_kind=kind, received_at=arrival)
 
     def dump_texts(self, objects: list[str]) -> list[str | None]:
         if self.chance(0.08):
-            return self.pick([[None, " \t\r"], ["Login failed."], ["}]}", '{"SCHEMA_NAME":{"FullTableName":']])
+            return self.pick(NO_PAYLOAD)
         payload = []
         for group in itertools.batched(objects, self.pick([1, 2, 3])):
             text = self.pick([",", " ", "", "],\t[", ",,"]).join(group)

@@ -73,7 +73,7 @@ def test_a_second_extraction_replaces_only_its_own_versions(spark, tmp_path):
 
     extract("first", [(1, 1), (2, 1), (2, 2)])
     extract("second", [(2, 1)])
-    saved = DumpStore(spark, f"{tmp_path}/out/schema_dumps").read()
+    saved = DumpStore(OutputFolder(spark, f"{tmp_path}/out"), "schema").read()
     names = saved.select("version_no", F.get_json_object("line_text", "$.table_name"))
     assert_same_rows(names, [(1, "first"), (2, "second")])
 
@@ -84,7 +84,7 @@ def test_exported_dumps_parse_back_into_the_same_snapshots(spark, tables_root, t
     ordering.table_sequence_export(spark, data_dir, output)
     drift.catalog_drift_report(spark, data_dir, output)
     dumps = [
-        DumpStore(spark, f"{output}/{kind}_dumps").read().withColumn("dump_kind", F.lit(kind))
+        DumpStore(OutputFolder(spark, output), kind).read().withColumn("dump_kind", F.lit(kind))
         for kind in ("schema", "hierarchy")
     ]
     parsed = ParsedDumps.of(union_all(dumps).withColumn("line_no", F.xxhash64("line_text"))).snapshots()

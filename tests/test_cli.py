@@ -38,9 +38,9 @@ def test_a_job_runs_with_a_scope_and_saves_its_result(spark, tmp_path, capsys):
         sys_tables=[build.table(at, 1, "kept", "dbo"), build.table(at, 2, "left_out")],
         sys_columns=[build.column(at, object_id, 1, "id") for object_id in (1, 2)],
     )
-    cli.main(["describe_columns", data_dir, "--excluded-schemas", "master", "--save-to", f"{tmp_path}/result"])
+    cli.main(["describe_columns", data_dir, "--excluded-schemas", "master", "--save-to", f"{tmp_path}/out"])
     assert "kept" in capsys.readouterr().out
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/result").select("table_name"), [("kept",)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").select("table_name"), [("kept",)])
 
 
 def test_bad_input_ends_with_a_message_and_a_failure_code(spark, tmp_path, capsys):

@@ -35,15 +35,15 @@ LINES = {
 
 
 def test_lines_are_split_into_objects_or_judged_bad(spark):
-    parsed = parse_lines(build.frame(spark, [(text, text) for text in LINES], "given STRING, line_text STRING"))
-    assert dict(parsed.select("given", "objects.table_name").collect()) == LINES
+    lines = build.frame(spark, [(text, text) for text in LINES], "given STRING, line_text STRING")
+    assert dict(parse_lines(lines).select("given", "objects.table_name").collect()) == LINES
 
 
 def test_a_line_of_several_megabytes_is_parsed_whole(spark):
     note = '} { \\ " ' * 200_000
     text = json.dumps({"table_name": note}) + '{"table_name":"t"}' * 50_000
-    (names,) = parse_lines(build.frame(spark, [(text,)], "line_text STRING")).select("objects.table_name").first()
-    assert names == [note] + ["t"] * 50_000
+    parsed = parse_lines(build.frame(spark, [(text,)], "line_text STRING"))
+    assert parsed.select("objects.table_name").first()[0] == [note] + ["t"] * 50_000
 
 
 def test_markers_are_parameters(spark):

@@ -96,6 +96,6 @@ def test_json_lines_survive_exactly_and_damaged_ones_are_set_aside(spark, tmp_pa
 
     intact, damaged = read_document_lines(spark, str(tmp_path), skip=["raw 1+1.json"])
     assert_same_rows(intact, build.frame(spark, documents, SNAPSHOT_DOCS))
-    assert [(row.source_file.split("/")[-1], row.line_text) for row in damaged.collect()] == [("one.json", cut)]
+    assert [(source.split("/")[-1], text) for source, text in damaged.collect()] == [("one.json", cut)]
     with pytest.raises(RejectedInputError, match="one.json"):
         snapshots.inspect_snapshot_files(spark, str(tmp_path), strict=True)

@@ -9,10 +9,11 @@ import pytest
 
 from driftmap.operators import graph
 from driftmap.operators.cycles import cycle_breaking_edges
+from driftmap.schemas import VERSION_FIELDS
 from tests.builders import frame
 from tests.oracle import assert_same_rows
 
-EDGE_SCHEMA = "database_id BIGINT, version_no INT, child BIGINT, parent BIGINT"
+EDGE_SCHEMA = f"{VERSION_FIELDS}, child BIGINT, parent BIGINT"
 
 
 def path(nodes):
@@ -101,7 +102,7 @@ def test_nearest_source_breaks_ties_by_the_lowest_id(spark, edges):
                 offers[node].append((distance, source))
         return [(node, *min(found)) for node, found in offers.items()]
 
-    starts = frame(spark, per_shape(lambda _: zip(sources)), "database_id BIGINT, version_no INT, node BIGINT")
+    starts = frame(spark, per_shape(lambda _: zip(sources)), f"{VERSION_FIELDS}, node BIGINT")
     found = graph.nearest_source(starts, graph.upward(edges))
     assert_same_rows(found.select(*graph.NODE, "distance", "source"), per_shape(expect))
 

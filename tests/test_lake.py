@@ -41,7 +41,8 @@ def test_the_newest_file_decides_even_if_it_has_no_rows(spark, tmp_path):
     save(tmp_path / "t" / "day=1" / "a.parquet", newer.empty_table())
     save(tmp_path / "t" / "day=2" / "z.parquet", {"id": [1]})
     os.utime(tmp_path / "t" / "day=2" / "z.parquet", (0, 0))
-    assert_same_rows(scan_lake(spark, str(tmp_path)), [("t", "id", 1, "int", "NO"), ("t", "note", 2, "string", "YES")])
+    expected = [("t", "id", 1, "int", "NO"), ("t", "note", 2, "string", "YES")]
+    assert_same_rows(scan_lake(spark, str(tmp_path)), expected)
     with pytest.raises(InvalidInputError, match="absent"):
         scan_lake(spark, str(tmp_path), ["t", "absent"])
 

@@ -7,6 +7,7 @@ import pytest
 
 from driftmap.operators.export import Scope
 from driftmap.plans import ordering
+from driftmap.sources.output import OutputFolder
 from driftmap.sources.text_files import DumpStore
 from tests import builders as build
 from tests.oracle import assert_same_rows
@@ -36,9 +37,10 @@ IDS = {name: number for number, name in enumerate(TABLES)}
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     at, constraints = build.version(1), itertools.count(100)
+    schemas = {"ext": "dbo"}
     return build.write_folder(
         tmp_path_factory.mktemp("order"),
-        sys_tables=[build.table(at, IDS[name], name, "dbo" if name == "ext" else "master") for name in TABLES],
+        sys_tables=[build.table(at, IDS[name], name, schemas.get(name, "master")) for name in TABLES],
         sys_indexes=[build.primary_key(at, IDS[name]) for name in TABLES if name != "heap"],
         sys_foreign_key_columns=[
             build.foreign_key(at, next(constraints), IDS[name], IDS[parent])
@@ -50,7 +52,7 @@ def data_dir(spark, tmp_path_factory):
 
 def test_saved_hierarchy_dump_holds_every_position(spark, data_dir, tmp_path):
     ordering.table_sequence_export(spark, data_dir, str(tmp_path))
-    saved = DumpStore(spark, f"{tmp_path}/hierarchy_dumps").read().collect()
+    saved = DumpStore(OutputFolder(spark, str(tmp_path)), "hierarchy").read().collect()
     objects = [json.loads(row.line_text) for row in saved]
     positions = {o["table_name"]: (o["section_level"], o["table_level"], o["Hierarchy"]) for o in objects}
     assert positions == {name: position for name, (_, position) in TABLES.items() if position}

@@ -78,6 +78,7 @@ def test_only_releases_that_stand_out_are_flagged(spark, tmp_path):
 
     rows = [row for release in releases.items() for row in log(*release)]
     rows += build.lines(build.version(102), [build.LOG_HEADER])
-    scored = {r.version_no: r for r in logs.unusual_releases(spark, build.write_folder(tmp_path, log_lines=rows)).collect()}
+    data_dir = build.write_folder(tmp_path, log_lines=rows)
+    scored = {row.version_no: row for row in logs.unusual_releases(spark, data_dir).collect()}
     assert {number: row.reason for number, row in scored.items() if row.is_unusual} == {100: "deleted_share"}
     assert scored[101].score == scored[102].score == pytest.approx(0)

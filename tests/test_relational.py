@@ -18,7 +18,8 @@ MANY_PARTITIONS = {
 
 
 def test_last_per_key_takes_the_whole_row_with_its_nulls(spark):
-    rows = frame(spark, [(1, 1, "old"), (1, 2, None), (None, 1, "a"), (None, 1, "a")], "k INT, n INT, v STRING")
+    values = [(1, 1, "old"), (1, 2, None), (None, 1, "a"), (None, 1, "a")]
+    rows = frame(spark, values, "k INT, n INT, v STRING")
     assert_same_rows(last_per_key(rows, ["k"], ["n"]), [(1, 2, None), (None, 1, "a")])
 
 

@@ -84,8 +84,8 @@ def test_duplicate_keys_name_only_the_columns_that_disagree(sides):
 
 
 def test_fingerprints_keep_boundaries_and_tell_null_from_text(spark):
-    pairs = [("ab", "c"), ("a", "bc"), ("a", None), (None, "a"), ("a", ""), ("a", "null"), ('a","1":"b', None)]
-    pairs += [("a", "b"), ("A", "b"), (None, None)]
+    pairs = [("ab", "c"), ("a", "bc"), ("a", None), (None, "a"), ("a", ""), ("a", "null")]
+    pairs += [('a","1":"b', None), ("a", "b"), ("A", "b"), (None, None)]
     marked = row_diff.fingerprint_rows(frame(spark, pairs * 2, "x STRING, y STRING"), ["x", "y"])
     assert_same_rows(marked.select(F.length("fingerprint"), "same_content_rows"), [(64, 2)] * 20)
 

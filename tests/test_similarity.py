@@ -30,7 +30,7 @@ def near_copies(seed):
 
 def true_pairs(pairs, sets, threshold):
     measured = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs]
-    return [(a, b, shared, shared / union) for a, b, shared, union in measured if shared >= threshold * union > 0]
+    return [(a, b, both, both / either) for a, b, both, either in measured if both >= threshold * either > 0]
 
 
 def as_arrays(spark, sets):

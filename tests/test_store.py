@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from driftmap.errors import InvalidInputError
 from driftmap.schemas import SNAPSHOT_DOCS, VERSION_FIELDS
+from driftmap.scratch import disposable_scratch, stage
 from driftmap.sources import store as store_module
 from driftmap.sources.ingestion import snapshot_store, write_snapshots
 from driftmap.sources.output import OutputFolder
-from driftmap.sources.scratch import disposable_scratch, stage
 from driftmap.sources.store import Store
 from tests import builders as build
 from tests.oracle import assert_same_rows

@@ -97,7 +97,8 @@ def test_current_tables_are_not_replaced_by_late_older_versions(run_with_a_stop)
 @pytest.mark.parametrize("stop", [2, 3])
 def test_the_change_feed_ends_as_the_log_of_all_documents(run_with_a_stop, tmp_path, stop):
     result = run_with_a_stop(ChangeFeed, FLEET["snapshot_docs"], stop).result()
-    changes = f"SELECT {', '.join(result.columns)} FROM ({snapshots_sql.CHANGE_LOG}) WHERE Action <> 'Unchanged'"
+    columns = ", ".join(result.columns)
+    changes = f"SELECT {columns} FROM ({snapshots_sql.CHANGE_LOG}) WHERE Action <> 'Unchanged'"
     assert_matches_sql(result, changes, build.write_folder(tmp_path / "all", **FLEET))
 
 
