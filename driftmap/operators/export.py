@@ -63,7 +63,7 @@ class CatalogExport:
 
     def distinct(self, name: str, *columns: str) -> DataFrame:
         """The distinct values of some columns of a relation, or its distinct rows."""
-        return self.relation(name).select(*columns or "*").distinct()
+        return self.relation(name).select(list(columns) or "*").distinct()
 
     @property
     def tables(self) -> DataFrame:

@@ -3,7 +3,7 @@
 Overwriting partitions in place cannot empty a key, exposes readers to a half-finished write, and
 needs a folder per version. So every write goes to a new subfolder and is published by one empty
 marker file. Readers take each key from the last published write that covers it. Nothing is ever
-deleted here; ``superseded_folders`` tells a retention job what it may remove.
+deleted here; ``superseded_paths`` tells a retention job what it may remove.
 
 A store has one writer at a time and any number of readers.
 """
@@ -24,6 +24,8 @@ from driftmap.functions.names import column_named
 from driftmap.operators.relational import join_lookup, union_all
 from driftmap.session import run_together
 
+_MARKERS = "_published"
+
 # What a write replaces: the whole table, the keys of its rows, separately listed keys, or nothing.
 _TABLE, _OWN_KEYS, _LISTED_KEYS, _NOTHING = "table", "own", "listed", "nothing"
 
@@ -38,6 +40,7 @@ class _Write(NamedTuple):
     number: int
     covers: str
     folder: str
+    marker: str
 
 
 class Store:
@@ -106,10 +109,11 @@ class Store:
             rows = rows.where(leading.isin([value for (value,) in values]))
         return join_lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
 
-    def superseded_folders(self) -> list[str]:
-        """Folders of published writes that no new reader needs any more."""
+    def superseded_paths(self) -> list[str]:
+        """The folders and markers of published writes that no new reader needs any more."""
         writes = self._writes()
-        return [write.folder for write in writes[: len(writes) - len(_since_last_whole(writes))]]
+        superseded = writes[: len(writes) - len(_since_last_whole(writes))]
+        return [path for write in superseded for path in (write.folder, write.marker)]
 
     def publish(self, marker: str) -> None:
         """The single step that makes a finished write visible."""
@@ -129,20 +133,21 @@ class Store:
             self.overwrite(self.read())
         number = max((write.number for write in self._writes()), default=0) + 1
         covers = _TABLE if number == 1 else covers
-        name = f"{number:010d}-{covers}-{uuid.uuid4().hex}"
-        write = _Write(number, covers, f"{self.path}/{name}")
+        write = self._write_named(f"{number:010d}-{covers}-{uuid.uuid4().hex}")
         actions = [lambda: self.write_files(rows, f"{write.folder}/rows")]
         if covers == _LISTED_KEYS:
             keys = scope.select(*map(column_named, self.keys)).distinct()
             actions.append(lambda: keys.write.parquet(f"{write.folder}/scope"))
         run_together(self.spark, *actions)
-        self.publish(f"{self.path}/_published/{name}")
+        self.publish(write.marker)
         self._schema = self._schema or rows.schema
 
     def _writes(self) -> list[_Write]:
-        names = names_in(self.spark, f"{self.path}/_published")
-        parts = [(name, *name.split("-")) for name in names]
-        return [_Write(int(number), covers, f"{self.path}/{name}") for name, number, covers, _ in parts]
+        return [self._write_named(name) for name in names_in(self.spark, f"{self.path}/{_MARKERS}")]
+
+    def _write_named(self, name: str) -> _Write:
+        number, covers, _ = name.split("-")
+        return _Write(int(number), covers, f"{self.path}/{name}", f"{self.path}/{_MARKERS}/{name}")
 
     def _live_writes(self) -> list[_Write]:
         return _since_last_whole(self._writes())

@@ -12,9 +12,11 @@ from tests.builders import write_folder
 
 _TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
-    "spark.driver.memory": "3g",
-    # Tests run thousands of tiny jobs, on which the JVM's optimizing compiler never pays off.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "4g",
+    # Tests run thousands of tiny jobs, which need neither large memory pages nor a long history.
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
     # A zone with daylight saving shows if a timestamp passes through the session's time zone.
     "spark.sql.session.timeZone": "America/New_York",

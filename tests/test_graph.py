@@ -10,6 +10,7 @@ import pytest
 from driftmap.operators import graph
 from driftmap.operators.cycles import cycle_breaking_edges
 from driftmap.schemas import VERSION_FIELDS
+from driftmap.session import run_together
 from tests.builders import frame
 from tests.oracle import assert_same_rows
 
@@ -40,15 +41,15 @@ SHAPES = [
     {(n, 0) for n in range(1, 200)} | {(0, 7)},
     *[scattered(seed, nodes=22, edges=count) for seed, count in enumerate([15, 25, 32, 40, 60])],
 ]
+SOURCES = [0, 4, 5, 999]
 
 
 def distances(edges, start):
-    found, frontier = {start: 0}, {start}
+    reached, frontier, steps = {}, {start}, itertools.count()
     while frontier:
-        step = found[next(iter(frontier))] + 1
-        frontier = {parent for child, parent in edges if child in frontier} - set(found)
-        found |= dict.fromkeys(frontier, step)
-    return found
+        reached |= dict.fromkeys(frontier, next(steps))
+        frontier = {parent for child, parent in edges if child in frontier} - set(reached)
+    return reached
 
 
 def reach(edges):
@@ -65,11 +66,25 @@ def per_shape(expect):
 
 
 @pytest.fixture(scope="module")
-def edges(spark):
-    return frame(spark, per_shape(sorted), EDGE_SCHEMA)
-
-
-def test_layers_follow_the_longest_chain_and_stop_at_cycles(edges):
+def found(spark):
+    """The rows of each algorithm on all shapes. They run side by side, as one leaves most cores idle."""
+    edges = frame(spark, per_shape(sorted), EDGE_SCHEMA)
+    shuffled = frame(spark, per_shape(sorted)[::-1], EDGE_SCHEMA).repartition(3)
+    sources = frame(spark, per_shape(lambda _: zip(SOURCES)), f"{VERSION_FIELDS}, node BIGINT")
+    links = graph.upward(edges)
+    runs = {
+        "layers": lambda: graph.layers(edges),
+        "every_source": lambda: graph.every_source(links, links).select(*graph.NODE, "distance", "source"),
+        "nearest": lambda: graph.nearest_source(sources, links).select(*graph.NODE, "distance", "source"),
+        "connected": lambda: graph.connected_components(edges),
+        "strong": lambda: graph.strong_components(edges).select(*graph.NODE, "component", "size", "distance"),
+        "deferred": lambda: cycle_breaking_edges(edges),
+        "deferred_when_shuffled": lambda: cycle_breaking_edges(shuffled),
+    }
+    return {name: rows.collect() for name, rows in zip(runs, run_together(spark, *runs.values()))}
+
+
+def test_layers_follow_the_longest_chain_and_stop_at_cycles(found):
     def expect(shape):
         reached, cyclic = reach(shape), on_cycles(shape)
 
@@ -79,69 +94,59 @@ def test_layers_follow_the_longest_chain_and_stop_at_cycles(edges):
 
         return [(node, None if cyclic & set(above) else level(node)) for node, above in reached.items()]
 
-    assert_same_rows(graph.layers(edges), per_shape(expect))
+    assert_same_rows(found["layers"], per_shape(expect))
 
 
-def test_every_source_finds_all_shortest_paths(edges):
+def test_every_source_finds_all_shortest_paths(found):
     def expect(shape):
         children = {child for child, _ in shape}
-        return [(source, *found) for source in children for found in distances(shape, source).items()]
-
-    links = graph.upward(edges)
-    found = graph.every_source(links, links).select("database_id", "version_no", "source", "node", "distance")
-    assert_same_rows(found, per_shape(expect))
+        return [(*reached, source) for source in children for reached in distances(shape, source).items()]
 
+    assert_same_rows(found["every_source"], per_shape(expect))
 
-def test_nearest_source_breaks_ties_by_the_lowest_id(spark, edges):
-    sources = [0, 4, 5, 999]
 
+def test_nearest_source_breaks_ties_by_the_lowest_id(found):
     def expect(shape):
         offers = defaultdict(list)
-        for source in sources:
+        for source in SOURCES:
             for node, distance in distances(shape, source).items():
                 offers[node].append((distance, source))
-        return [(node, *min(found)) for node, found in offers.items()]
+        return [(node, *min(offered)) for node, offered in offers.items()]
 
-    starts = frame(spark, per_shape(lambda _: zip(sources)), f"{VERSION_FIELDS}, node BIGINT")
-    found = graph.nearest_source(starts, graph.upward(edges))
-    assert_same_rows(found.select(*graph.NODE, "distance", "source"), per_shape(expect))
+    assert_same_rows(found["nearest"], per_shape(expect))
 
 
-def test_connected_components_join_exactly_what_is_connected(edges):
+def test_connected_components_join_exactly_what_is_connected(found):
     def expect(shape):
         both_ways = shape | {(parent, child) for child, parent in shape}
-        return {tuple(sorted(found)) for found in reach(both_ways).values()}
+        return {tuple(sorted(nodes)) for nodes in reach(both_ways).values()}
 
     groups = defaultdict(list)
-    for row in graph.connected_components(edges).collect():
+    for row in found["connected"]:
         groups[row.version_no, row.component].append(row.node)
     assert_same_rows([(1, key[0], *sorted(nodes)) for key, nodes in groups.items()], per_shape(expect))
 
 
-def test_strong_components_are_the_mutually_reachable_nodes(edges):
+def test_strong_components_are_the_mutually_reachable_nodes(found):
     def expect(shape):
         reached = reach(shape)
         for node in on_cycles(shape):
             group = [other for other in reached[node] if node in reached[other]]
             yield node, min(group), len(group), reached[min(group)][node]
 
-    found = graph.strong_components(edges).select(*graph.NODE, "component", "size", "distance")
-    assert_same_rows(found, per_shape(expect))
+    assert_same_rows(found["strong"], per_shape(expect))
 
 
-def test_deferred_edges_break_all_cycles_and_none_is_needless(edges):
-    chosen = cycle_breaking_edges(edges).collect()
+def test_deferred_edges_break_all_cycles_and_none_is_needless(found):
     for number, shape in enumerate(SHAPES):
-        deferred = {(row.child, row.parent) for row in chosen if row.version_no == number}
+        deferred = {(row.child, row.parent) for row in found["deferred"] if row.version_no == number}
         assert deferred <= shape
         assert not on_cycles(shape - deferred)
         assert all(child in distances(shape - deferred, parent) for child, parent in deferred)
 
 
-def test_deferred_edges_do_not_depend_on_row_order(spark):
-    rows = [(1, 1, *edge) for edge in sorted(scattered(7, nodes=3, edges=14))]
-    shuffled = frame(spark, rows[::-1], EDGE_SCHEMA).repartition(3)
-    assert_same_rows(cycle_breaking_edges(shuffled), cycle_breaking_edges(frame(spark, rows, EDGE_SCHEMA)))
+def test_deferred_edges_do_not_depend_on_row_order(found):
+    assert_same_rows(found["deferred_when_shuffled"], found["deferred"])
 
 
 @pytest.mark.parametrize(

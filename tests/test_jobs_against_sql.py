@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, on the sample fleet together with a fleet of corner cases."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from driftmap.plans import (
@@ -97,6 +99,19 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, fleet_dir):
+    """The comparison of each selected job. They run side by side, as one alone leaves most cores idle."""
+
+    def compare(job):
+        assert_matches_sql(job(spark, fleet_dir), STATEMENTS[job], fleet_dir)
+
+    selected = [test.callspec.params["job"] for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {job: pool.submit(compare, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_returns_what_its_statement_does(spark, fleet_dir, job):
-    assert_matches_sql(job(spark, fleet_dir), STATEMENTS[job], fleet_dir)
+def test_job_returns_what_its_statement_does(comparisons, job):
+    comparisons[job].result()

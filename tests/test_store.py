@@ -54,7 +54,7 @@ def test_many_writes_are_folded_into_one_without_deleting_any(store, rows, monke
     for number in range(4):
         store.replace(rows((0, str(number)), (number + 1, "own")))
     assert_same_rows(store.read(), [(0, "3"), *[(key, "own") for key in range(1, 5)]])
-    assert [Path(folder).exists() for folder in store.superseded_folders()] == [True] * 3
+    assert [Path(path).exists() for path in store.superseded_paths()] == [True] * 6
 
 
 @pytest.mark.parametrize("pushed", [1, 100])
