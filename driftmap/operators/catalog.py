@@ -15,6 +15,8 @@ from driftmap.functions.text import format_timestamp
 from driftmap.operators.export import DEFAULT_SCOPE, CatalogExport, Scope
 from driftmap.operators.relational import join_lookup
 from driftmap.schemas import (
+    BY_COLUMN,
+    BY_TABLE,
     COLUMN,
     COLUMN_RECORD,
     LOAD_POSITION,
@@ -71,7 +73,7 @@ def flag_primary_keys(columns: DataFrame, export: CatalogExport) -> DataFrame:
     members = (
         export.distinct("sys_index_columns")
         .transform(join_lookup, export.primary_keys, [*TABLE, "index_id"], "left_semi")
-        .select(*COLUMN)
+        .select(*BY_COLUMN)
         .distinct()
         .withColumn("is_unique", F.lit(True))
     )
@@ -90,10 +92,11 @@ def resolve_foreign_keys(columns: DataFrame, export: CatalogExport) -> DataFrame
         *target_table, "referenced_schema_name", "referenced_table_name"
     )
     # Few columns are targets, so this join leaves a lookup that is often small enough to broadcast.
+    targets = export.relation("sys_foreign_key_columns").select(*target_column).toDF(*COLUMN)
     column_names = (
-        export.columns.select(*COLUMN, "column_name")
+        export.columns.join(targets.dropDuplicates(BY_COLUMN), COLUMN, "left_semi")
+        .select(*COLUMN, "column_name")
         .toDF(*target_column, "referenced_column_name")
-        .join(export.distinct("sys_foreign_key_columns", *target_column), target_column, "left_semi")
     )
     keys = (
         export.foreign_key_columns.transform(join_lookup, column_names, target_column, "left")
@@ -110,7 +113,7 @@ def column_properties(export: CatalogExport) -> DataFrame:
     """Each column's notes, as a sorted ``property_list`` and as JSON in ``extended_properties``."""
     notes = F.sort_array(F.collect_list(F.struct("property_name", "property_value")))
     return (
-        export.properties.groupBy(*COLUMN)
+        export.properties.groupBy(*BY_COLUMN)
         .agg(notes.alias("property_list"))
         .withColumn("extended_properties", properties_json(F.col("property_list")))
     )
@@ -206,7 +209,7 @@ def _gather_columns(catalog: DataFrame) -> DataFrame:
     entry = F.struct(*order, *[name for name in COLUMN_RECORD if name not in order + RECORD_TIMESTAMPS])
     return (
         catalog.withColumn("extended_properties", F.col("property_list"))
-        .groupBy("object_id", *VERSION, "schema_name", "table_name", *RECORD_TIMESTAMPS)
+        .groupBy(*BY_TABLE, "schema_name", "table_name", *RECORD_TIMESTAMPS)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     )
 

@@ -10,7 +10,7 @@ from driftmap.functions.names import bracketed
 from driftmap.operators.export import CatalogExport
 from driftmap.operators.relational import join_lookup, union_all
 from driftmap.operators.versions import version_sequence
-from driftmap.schemas import COLUMN, TABLE, VERSION, VERSIONED_RELATIONS
+from driftmap.schemas import BY_TABLE, COLUMN, TABLE, VERSION, VERSIONED_RELATIONS
 
 # What the export says about a column, apart from its ids.
 DEFINITION = [
@@ -47,8 +47,10 @@ def renames_by_id(export: CatalogExport) -> DataFrame:
     """Tables and columns that kept their id but not their name since the previous version."""
     tables = surviving_tables(export)
     is_renamed = F.col("old_name") != F.col("new_name")
+    # A version whose tables never arrived is passed over, so its columns must be too.
     columns = (
-        export.columns.withColumnRenamed("column_name", "new_name")
+        join_lookup(export.columns, export.distinct("sys_tables", *VERSION), VERSION, "left_semi")
+        .withColumnRenamed("column_name", "new_name")
         .transform(_with_last_sighting, ["object_id", "column_id"], F.col("new_name"), "old_name")
         .where(is_renamed)
         .withColumnRenamed("last_seen_no", "previous_version_no")
@@ -72,14 +74,14 @@ def renames_by_id(export: CatalogExport) -> DataFrame:
 def altered_tables(export: CatalogExport) -> DataFrame:
     """Surviving tables whose columns differ in any way from the previous version's."""
     columns = export.columns
-    digests = columns.groupBy(*TABLE).agg(
+    digests = columns.groupBy(*BY_TABLE).agg(
         group_digest(columns.select("column_id", *DEFINITION).schema).alias("digest")
     )
-    previous = ["database_id", "previous_version_no", "object_id"]
+    before = digests.withColumnsRenamed({"version_no": "previous_version_no", "digest": "old_digest"})
     return (
         surviving_tables(export)
         .join(digests, TABLE, "left")
-        .join(digests.toDF(*previous, "old_digest"), previous, "left")
+        .join(before, ["database_id", "previous_version_no", "object_id"], "left")
         .where(~F.col("digest").eqNullSafe(F.col("old_digest")))
         .select(*TABLE)
     )

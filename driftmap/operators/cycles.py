@@ -47,7 +47,7 @@ def load_waves(graph: DependencyGraph) -> DataFrame:
         .toDF(*EDGE)
         .where(F.col("child") != F.col("parent"))
     )
-    waves = layers(between_units).toDF(*VERSION, "unit_id", "wave")
+    waves = layers(between_units).withColumnsRenamed({"node": "unit_id", "level": "wave"})
     return join_lookup(units, waves, [*VERSION, "unit_id"], "left").select(
         *VERSION,
         F.col("node").alias("object_id"),

@@ -23,7 +23,7 @@ from driftmap.operators.graph import (
 from driftmap.operators.pairs import on_one_side_only
 from driftmap.operators.relational import join_lookup
 from driftmap.operators.versions import assign_sides, successive_comparisons
-from driftmap.schemas import TABLE, VERSION
+from driftmap.schemas import BY_TABLE, TABLE, VERSION
 from driftmap.scratch import stage
 
 NAMING = ["schema_name", "table_name", "schema_priority"]
@@ -78,9 +78,9 @@ class DependencyGraph:
     @property
     def involved_tables(self) -> DataFrame:
         """The tables that are in scope or are referred to from there."""
-        parents = self.references.select(*VERSION, "parent", F.lit(True)).distinct()
+        parents = self.references.select(*VERSION, "parent", F.lit(True)).toDF(*TABLE, "is_parent")
         return (
-            self.tables.join(parents.toDF(*TABLE, "is_parent"), TABLE, "left")
+            self.tables.join(parents.dropDuplicates(BY_TABLE), TABLE, "left")
             .where(F.col("in_scope") | F.col("is_parent"))
             .drop("is_parent")
         )
@@ -116,7 +116,7 @@ def edge_drift(graph: DependencyGraph) -> DataFrame:
 
 def independent_groups(graph: DependencyGraph) -> DataFrame:
     """Each involved table's group of connected tables, named by its lowest object id."""
-    labels = connected_components(graph.edges).toDF(*TABLE, "component")
+    labels = connected_components(graph.edges).withColumnRenamed("node", "object_id")
     members = graph.involved_tables.join(labels, TABLE, "left").select(
         *TABLE, F.coalesce("component", "object_id").alias("component")
     )

@@ -123,9 +123,8 @@ def table_rename_candidates(documents: DataFrame, threshold: Fraction) -> DataFr
         )
     )
     deleted, added = unmatched.where(~F.col("is_added")), unmatched.where("is_added")
-    return similar_small_sets(deleted, VERSION, threshold, others=added).toDF(
-        *VERSION, "old_file_name", "new_file_name", "shared_columns", "similarity"
-    )
+    renames = {"item": "old_file_name", "other_item": "new_file_name", "shared": "shared_columns"}
+    return similar_small_sets(deleted, VERSION, threshold, others=added).withColumnsRenamed(renames)
 
 
 def _successive_pairs(documents: DataFrame, *fields: str) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmap.schemas import TABLE, VERSION
+from driftmap.schemas import BY_COLUMN, BY_TABLE, TABLE
 
 # Schemas that hold default and change-capture objects, not the application's tables.
 EXCLUDED_SCHEMAS = ("dbo", "cdc")
@@ -68,31 +68,31 @@ class CatalogExport:
     @property
     def tables(self) -> DataFrame:
         """One row per table, with its schema and dates."""
-        return _once_per(self.relation("sys_tables"), "object_id")
+        return self.relation("sys_tables").dropDuplicates(BY_TABLE)
 
     @property
     def columns(self) -> DataFrame:
         """One row per column, also of objects that are no tables."""
-        return _once_per(self.relation("sys_columns"), "object_id", "column_id")
+        return self.relation("sys_columns").dropDuplicates(BY_COLUMN)
 
     @property
     def foreign_keys(self) -> DataFrame:
         """One row per constraint, with its name."""
-        return _once_per(self.relation("sys_foreign_keys"), "constraint_object_id")
+        return self.relation("sys_foreign_keys").distinct()
 
     @property
     def foreign_key_columns(self) -> DataFrame:
         """One row per constraint and column that holds it (``object_id``, ``column_id``)."""
         holder = {"parent_object_id": "object_id", "parent_column_id": "column_id"}
         pairs = self.relation("sys_foreign_key_columns").withColumnsRenamed(holder)
-        return _once_per(pairs, "object_id", "column_id", "constraint_object_id")
+        return pairs.distinct()
 
     @property
     def properties(self) -> DataFrame:
         """One row per note on a column, or on a table if ``column_id`` is 0."""
         owner = {"major_id": "object_id", "minor_id": "column_id"}
         notes = self.relation("sys_extended_properties").withColumnsRenamed(owner)
-        return _once_per(notes, "object_id", "column_id", "property_name")
+        return notes.distinct()
 
     @property
     def primary_keys(self) -> DataFrame:
@@ -101,11 +101,6 @@ class CatalogExport:
         return indexes.select(*TABLE, "index_id").distinct()
 
 
-def _once_per(rows: DataFrame, *ids: str) -> DataFrame:
-    # Spark sorts fastest when the first key tells rows apart, which the id of a huge database does not.
-    return rows.dropDuplicates([*ids, *VERSION])
-
-
 def _like_any(name: str, patterns: Sequence[str]) -> Column:
     matches = [F.col(name).ilike(pattern) for pattern in patterns]
     return reduce(operator.or_, matches) if matches else F.lit(True)

@@ -108,7 +108,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
     labels = merges.pop()
     for earlier in reversed(merges):
-        later = labels.toDF(*VERSION, "component", "merged_into")
+        later = labels.select(*NODE, "component").toDF(*VERSION, "component", "merged_into")
         labels = join_lookup(earlier, later, [*VERSION, "component"], "left").select(
             *NODE, F.coalesce("merged_into", "component").alias("component")
         )

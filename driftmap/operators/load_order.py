@@ -13,7 +13,7 @@ from driftmap.operators.graph import layers, with_end_values
 from driftmap.operators.pairs import last_on_each_side
 from driftmap.operators.relational import join_lookup, union_all, with_dense_rank
 from driftmap.operators.versions import assign_sides
-from driftmap.schemas import TABLE, VERSION, member_name
+from driftmap.schemas import BY_TABLE, TABLE, VERSION, member_name
 from driftmap.scratch import stage
 
 ISOLATED = "isolated"
@@ -63,7 +63,7 @@ def table_roles(graph: DependencyGraph) -> DataFrame:
             graph.export.primary_keys.select(*TABLE, yes.alias("has_primary_key")),
         ]
     )
-    counts = facts.groupBy(*TABLE).agg(
+    counts = facts.groupBy(*BY_TABLE).agg(
         F.count_if("has_parent").alias("parent_count"),
         F.count_if("has_child").alias("child_count"),
         F.bool_or(~F.col("has_parent")).alias("is_self_ref"),
@@ -96,7 +96,7 @@ def place_tables(graph: DependencyGraph) -> DataFrame:
     neither its role nor a layer places it; then ``last_parent`` is its alphabetically last unplaced
     parent, itself included. ``section_level`` is null for a table without any key or relation.
     """
-    levels = layers(mid_level_edges(graph)).toDF(*TABLE, "level")
+    levels = layers(mid_level_edges(graph)).withColumnRenamed("node", "object_id")
     is_middle, is_unplaced = F.col("role") == MIDDLE, F.col("is_unplaced")
     by_role = F.coalesce(*[F.when(F.col("role") == role, section) for role, section in SECTIONS.items()])
     return (
@@ -207,7 +207,8 @@ def _last_unplaced_parents(graph: DependencyGraph, levels: DataFrame) -> DataFra
         join_lookup(graph.edges, unlevelled, parent, "left_semi")
         .unionByName(graph.references.where(F.col("child") == F.col("parent")))
         .transform(join_lookup, graph.tables.select(*TABLE, name).toDF(*parent, "name"), parent)
-        .groupBy(*VERSION, F.col("child").alias("object_id"))
+        .withColumnRenamed("child", "object_id")
+        .groupBy(*BY_TABLE)
         .agg(F.max("name").alias("last_parent"))
     )
 

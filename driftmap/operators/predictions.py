@@ -18,7 +18,7 @@ from driftmap.operators.catalog import columns_in_scope, flag_primary_keys
 from driftmap.operators.export import EVERYTHING, CatalogExport
 from driftmap.operators.relational import join_lookup
 from driftmap.operators.versions import version_sequence
-from driftmap.schemas import COLUMN, TABLE, VERSION
+from driftmap.schemas import BY_COLUMN, BY_TABLE, COLUMN, TABLE, VERSION
 from driftmap.scratch import stage
 
 # Every database whose id is a multiple of this is scored but never learned from.
@@ -36,8 +36,8 @@ def foreign_key_scores(export: CatalogExport) -> DataFrame:
     Declared keys supply only the label ``is_declared``. A high score on an undeclared column points
     to a dependency that the load order does not know about.
     """
-    indexed = export.distinct("sys_index_columns", *COLUMN)
-    declared = export.foreign_key_columns.select(*COLUMN).distinct()
+    indexed = export.distinct("sys_index_columns", *BY_COLUMN)
+    declared = export.foreign_key_columns.select(*BY_COLUMN).distinct()
     tables = export.tables.select(*TABLE, F.array_join(name_words("table_name"), "").alias("subject"))
     words = F.col("words")
     stem = F.array_join(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), "")
@@ -81,7 +81,7 @@ def table_change_risk(export: CatalogExport) -> DataFrame:
     exported = export.relation("sys_tables")
     # The export does not say when it was taken; its latest modification is the nearest clock.
     clocks = exported.groupBy(*VERSION).agg(F.max("modify_date").alias("clock"))
-    widths = export.columns.groupBy(*TABLE).agg(F.count("*").alias("columns"))
+    widths = export.columns.groupBy(*BY_TABLE).agg(F.count("*").alias("columns"))
 
     def log_days_since(moment: str) -> Column:
         return F.log1p(F.greatest(F.datediff("clock", moment), F.lit(0)))

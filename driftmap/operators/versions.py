@@ -60,7 +60,7 @@ def baseline_comparisons(rows: DataFrame, register: DataFrame) -> DataFrame:
     """Each copied database against the one it was copied from, both at their highest version."""
     newest = newest_versions(rows)
     copies = newest.join(register, VERSION).withColumnRenamed("baseline_id", "previous_database_id")
-    baselines = newest.toDF("previous_database_id", "previous_version_no")
+    baselines = newest.withColumnsRenamed({name: f"previous_{name}" for name in VERSION})
     return join_lookup(copies, baselines, ["previous_database_id"]).select(*COMPARISON)
 
 

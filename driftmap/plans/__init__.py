@@ -2,5 +2,5 @@
 
 Jobs that write take an ``output_dir``. Without one they write to a fresh scratch folder, which
 suits a one-off look at the result. Next to each module, a ``*_sql`` module states the same results
-in DuckDB SQL, written independently of the Spark code; the tests compare the two.
+in DuckDB SQL, without regard to scale; the tests compare the two.
 """

@@ -13,7 +13,7 @@ from driftmap.operators.export import DEFAULT_SCOPE, Scope
 from driftmap.operators.relational import join_lookup
 from driftmap.operators.similarity import similar_large_sets, similar_small_sets
 from driftmap.operators.versions import newest_versions, successive_comparisons
-from driftmap.schemas import TABLE, VERSION
+from driftmap.schemas import BY_TABLE, TABLE, VERSION
 from driftmap.sources.output import OutputFolder
 from driftmap.sources.tables import read_export, read_input
 
@@ -25,14 +25,14 @@ def similar_tables(
     export = read_export(spark, data_dir)
     name_sets = (
         export.relation("sys_columns")
-        .groupBy(*TABLE)
+        .groupBy(*BY_TABLE)
         .agg(F.collect_set(F.lower("column_name")).alias("tokens"))
         .where(F.size("tokens") >= min_columns)
         .join(export.tables, TABLE, "left_semi")
         .withColumnRenamed("object_id", "item")
     )
-    pairs = similar_small_sets(name_sets, VERSION, threshold)
-    return pairs.toDF(*TABLE, "other_object_id", "shared_columns", "similarity")
+    names = {"item": "object_id", "other_item": "other_object_id", "shared": "shared_columns"}
+    return similar_small_sets(name_sets, VERSION, threshold).withColumnsRenamed(names)
 
 
 def similar_databases(
@@ -44,13 +44,13 @@ def similar_databases(
     """Find databases whose current schemas are near copies, and so are worth comparing."""
     export = read_export(spark, data_dir)
     current = join_lookup(export.tables, newest_versions(export.relation("sys_tables")), VERSION)
-    names = [F.lower(name).alias(name) for name in ("schema_name", "table_name", "column_name")]
+    parts = [F.lower(name).alias(name) for name in ("schema_name", "table_name", "column_name")]
     columns = export.distinct("sys_columns", *TABLE, "column_name")
     tokens = columns_in_scope(columns, current, scope).select(
-        F.col("database_id").alias("item"), F.struct(*names).alias("token")
+        F.col("database_id").alias("item"), F.struct(*parts).alias("token")
     )
-    pairs = similar_large_sets(tokens, threshold)
-    return pairs.toDF("database_id", "other_database_id", "shared_columns", "similarity")
+    names = {"item": "database_id", "other_item": "other_database_id", "shared": "shared_columns"}
+    return similar_large_sets(tokens, threshold).withColumnsRenamed(names)
 
 
 def approx_distinct_definitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,11 @@ TABLE = [*VERSION, "object_id"]
 COLUMN = [*TABLE, "column_id"]
 DUMP = [*VERSION, "dump_kind"]
 
+# The same keys as they are grouped by. Spark sorts fastest when the first key tells rows apart, which
+# the id of a huge database does not, and it reuses a partitioning only if the keys are in one order.
+BY_TABLE = ["object_id", *VERSION]
+BY_COLUMN = ["object_id", "column_id", *VERSION]
+
 # Texts that stand in for a value in documents and reports.
 PRIMARY_KEY = "<Primary Key>"
 UNKNOWN_TABLE = "UnknownTable"

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as Parquet files land in an inbox.
 
 Rows may arrive in any order, months late and more than once, so no job uses a watermark. Every
-batch is applied by replacing keys in a store, which makes replaying it after a stop harmless.
+job stores its batches in such a way that replaying one after a stop is harmless.
 """

@@ -44,7 +44,7 @@ class CurrentTables(StreamJob):
     def result(self) -> DataFrame:
         """Each table's newest document. It ``is_dropped`` if its database has moved on without it."""
         tables = self.tables.read()
-        newest = newest_versions(tables).toDF("database_id", "newest_version_no")
+        newest = newest_versions(tables).withColumnRenamed("version_no", "newest_version_no")
         return join_lookup(tables, newest, ["database_id"]).select(
             "database_id",
             "file_name",

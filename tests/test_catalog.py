@@ -95,6 +95,16 @@ def test_exported_dumps_parse_back_into_the_same_snapshots(spark, tables_root, t
     assert_same_rows(parsed.select(*shown), direct.where("hierarchy IS NOT NULL").select(*shown))
 
 
+def test_a_rename_is_found_across_a_version_whose_tables_were_lost(spark, tmp_path):
+    data_dir = build.write_folder(
+        tmp_path,
+        sys_tables=[build.table(build.version(number), 1, "t") for number in (0, 2)],
+        sys_columns=[build.column(build.version(number), 1, 1, name) for number, name in enumerate("abc")],
+    )
+    renames = catalog.renames_by_id(spark, data_dir).select("version_no", "old_name", "new_name")
+    assert_same_rows(renames, [(2, "a", "c")])
+
+
 def test_equal_schemas_and_only_those_share_a_digest(spark, fleet_dir):
     groups = catalog.identical_schema_groups(spark, fleet_dir)
     assert_matches_sql(groups.drop("schema_digest"), catalog_sql.SCHEMA_GROUP_MEMBERSHIP, fleet_dir)
