@@ -41,8 +41,9 @@ def _hash_or_empty(stored: Column) -> Column:
 
 
 def _property_set(properties: Column) -> Column:
+    # As texts, entries are told apart by hashing; as structs, each would be compared with each.
     def lowered(entry: Column) -> Column:
-        return F.struct(F.lower(entry["property_name"]), F.lower(entry["property_value"]))
+        return F.to_json(F.array(F.lower(entry["property_name"]), F.lower(entry["property_value"])))
 
     as_set = F.sort_array(F.array_distinct(F.transform(properties, lowered)))
     return F.when(F.size(properties) > 0, as_set)
