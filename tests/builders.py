@@ -28,11 +28,15 @@ def arrow_table(rows: list[dict], schema: str) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
 
 
+def named(rows: list, schema: str) -> list[dict]:
+    """Dicts or tuples as dicts."""
+    names = StructType.fromDDL(schema).names
+    return [row if isinstance(row, dict) else dict(zip(names, row)) for row in rows]
+
+
 def frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
     """A DataFrame of dicts or tuples."""
-    declared = StructType.fromDDL(schema)
-    named = [row if isinstance(row, dict) else dict(zip(declared.names, row)) for row in rows]
-    return spark.createDataFrame(arrow_table(named, schema), declared)
+    return spark.createDataFrame(arrow_table(named(rows, schema), schema), StructType.fromDDL(schema))
 
 
 def write_folder(folder: Path, **tables: list[dict]) -> str:
