@@ -84,7 +84,7 @@ def write_warc(
         F.xxhash64(payload).alias("checksum"),
         F.length(payload).cast("long").alias("size"),
     )
-    outlines = settle(records.drop("payload"))
+    outlines = settle(records.drop("payload").distinct())
 
     page = F.struct("page_id", "url")
     originals = settle(
