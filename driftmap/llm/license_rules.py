@@ -51,6 +51,11 @@ def _version(number: str) -> str:
     return rf" (?:license )?(?:version )?{major}" + (r"(?:\.0)?" if minor == "0" else rf"\.{minor}")
 
 
+def _short_name(name: str) -> str:
+    """A name that means a licence only before that word, at the end, or as an SPDX identifier."""
+    return f"{name}(?: license|$|(?<=identifier {name}))"
+
+
 def _creative_commons(variant: str) -> str:
     terms = "".join(f" {_CC_TERMS[term]}" for term in variant.split("-")[2:])
     return f"(?:cc by|creative commons (?:attribution|by)){terms}"
@@ -72,12 +77,12 @@ _NAMED = {
     },
     "CC0-1.0": ("(?:cc0|creative commons (?:cc0|zero))", "public_domain"),
     "Apache-2.0": ("apache(?: software)?" + _version("2.0"), "permissive"),
-    "MIT": ("(?:mit|expat)(?: license|$)", "permissive"),
-    "ISC": ("isc(?: license|$)", "permissive"),
+    "MIT": (_short_name("mit"), "permissive"),
+    "ISC": (_short_name("isc"), "permissive"),
     "BSD-2-Clause": ("(?:bsd 2 clause|2 clause bsd|simplified bsd)", "permissive"),
     "BSD-3-Clause": ("(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)", "permissive"),
     "BSL-1.0": ("boost software license", "permissive"),
-    "Zlib": ("zlib(?: license|$)", "permissive"),
+    "Zlib": (_short_name("zlib"), "permissive"),
     "MPL-2.0": ("(?:mozilla public|mpl)" + _version("2.0"), "weak_copyleft"),
     "EPL-1.0": ("(?:eclipse public|epl)" + _version("1.0"), "weak_copyleft"),
     "EPL-2.0": ("(?:eclipse public|epl)" + _version("2.0"), "weak_copyleft"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from driftmap.llm.license_rules import CATEGORIES, CUES, LEGAL_CUES, RULES, SENTENCES, UNKNOWN, Rule
 
 # A single line break does not end a sentence, since notices are usually wrapped and commented out.
-_SENTENCE_END = r"(?<!\bv)[.!?][^\p{L}\p{N}\s]{0,8}+(?:\s|$)|\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_END = r"\.(?<!\bv\.)[^\p{L}\p{N}\s]{0,8}+(?:\s|$)|\n[^\p{L}\p{N}\n]*+\n"
 
 # Rewrites that bring a lower-case sentence into the form that the patterns expect.
 _NORMALISATIONS = (
