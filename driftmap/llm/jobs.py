@@ -6,8 +6,6 @@ The tables are ``documents`` (``doc_id``, ``text``, ``lang``), ``embeddings`` (`
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +13,13 @@ from driftmap.llm import backoff, decontamination, impact_search, jaccard, langu
 from driftmap.llm.licenses import scan_licenses
 from driftmap.llm.packing import pack_pieces
 from driftmap.llm.staging import settle
-from driftmap.llm.surrogates import replace_entities
+from driftmap.llm.surrogates import replace_entities, session_key
 from driftmap.llm.tokens import Tokenizer, token_pieces
 from driftmap.scratch import fresh_path
 from driftmap.sources.tables import read_table
 
 SEQUENCE_LENGTH = 2048
 
-# Spark hides the values of settings with "secret" in their name from its logs.
-SURROGATE_KEY_SETTING = "spark.driftmap.surrogate.secret"
-
 
 def lm_scoring(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
     """Score each document by stupid backoff over the n-grams of all other documents."""
@@ -46,13 +41,13 @@ def jaccard_join(spark: SparkSession, data_dir: str, threshold: float = 0.75, wi
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with invented values in place of personal data and secrets."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return replace_entities(documents, surrogate_key(spark))
+    return replace_entities(documents, session_key(spark))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document whether it contains a test item of the benchmark."""
-    documents = read_table(spark, data_dir, "documents")
-    return decontamination.contamination(documents, benchmark_items(spark, data_dir))
+    items = decontamination.questions_and_answers(read_table(spark, data_dir, "benchmark"))
+    return decontamination.contamination(read_table(spark, data_dir, "documents"), items)
 
 
 def training_shards(
@@ -101,17 +96,3 @@ def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_path: str | N
     """Pack all documents into as few training sequences as possible, and list where each piece goes."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"), Tokenizer(spark, tokenizer_path), SEQUENCE_LENGTH)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
-
-
-def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The benchmark's test items as questions and answers."""
-    return decontamination.questions_and_answers(read_table(spark, data_dir, "benchmark"))
-
-
-def surrogate_key(spark: SparkSession) -> str:
-    """The session's key for surrogates. Without one they are drawn from an empty key, with a warning."""
-    key = spark.conf.get(SURROGATE_KEY_SETTING, "")
-    if not key:
-        message = "%s is not set, so anyone can test a guess of a real value against its surrogate."
-        logging.getLogger("driftmap").warning(message, SURROGATE_KEY_SETTING)
-    return key

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftmap.scratch import fresh_path
+from driftmap.session import settings
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -15,18 +15,12 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each action in the block as soon as that action ends.
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop the shuffle files of each action in a block as soon as that action ends.
 
     They would otherwise stay until a garbage collection, and a job's steps would add up on disk.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return settings(spark, {_SHUFFLE_CLEANUP: "true"})
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import hmac
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from driftmap.functions.binding import let
 from driftmap.llm.entities import GIVEN_NAMES
 
 # After this many collisions a format is taken to be crowded, and each further attempt loosens it.
@@ -80,7 +81,7 @@ def draw_surrogate(kind: Column, identity: Column, key: str, attempt: int) -> Co
             .otherwise(_redrawn(shape, seed, _ALPHABETS))
         )
 
-    return _let(F.sha2(F.concat_ws(" ", F.lit(secret), F.lit(attempt), kind, identity), 256), drawn)
+    return let(F.sha2(F.concat_ws(" ", F.lit(secret), F.lit(attempt), kind, identity), 256), drawn)
 
 
 def laid_out(kind: Column, surrogate: Column, value: Column) -> Column:
@@ -98,11 +99,6 @@ def laid_out(kind: Column, surrogate: Column, value: Column) -> Column:
     )
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _below(limit: Column | int, seed: Column, place: Column | int) -> Column:
     return F.pmod(F.xxhash64(seed, F.lit(place)), F.lit(limit)).cast("int")
 
@@ -146,7 +142,7 @@ def _email(address: Column, seed: Column, secret: str) -> Column:
     """The top-level domain stays, and addresses of one domain still share a domain."""
     domain = F.substring_index(address, "@", -1)
     host = F.regexp_extract(domain, r"^.*\.", 0)
-    new_host = _let(F.sha2(F.concat(F.lit(secret), domain), 256), lambda own: _redrawn(host, own, _ALPHABETS))
+    new_host = let(F.sha2(F.concat(F.lit(secret), domain), 256), lambda own: _redrawn(host, own, _ALPHABETS))
     new_user = _redrawn(F.substring_index(address, "@", 1), seed, _ALPHABETS)
     return F.concat(new_user, F.lit("@"), new_host, F.substring_index(domain, ".", -1))
 
@@ -164,7 +160,7 @@ def _ipv4(address: Column, seed: Column, same_widths: bool) -> Column:
 def _card(number: Column, seed: Column) -> Column:
     """The first digit stays, and the new number passes the Luhn check exactly if the real one does."""
     middle = F.substring(number, 2, F.length(number) - 2)
-    return _let(
+    return let(
         F.concat(F.left(number, F.lit(1)), _redrawn(middle, seed, _HEX_ALPHABETS)),
         lambda body: F.concat(body, F.pmod(_luhn_sum(number) - _luhn_sum(F.concat(body, F.lit("0"))), 10)),
     )

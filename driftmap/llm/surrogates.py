@@ -7,7 +7,9 @@ beyond its format. The key's digest appears in query plans, so treat Spark's log
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftmap.llm.entities import kind_and_lead, mention_pattern, name_words
@@ -18,9 +20,21 @@ from driftmap.operators.relational import join_lookup, union_all
 # Formats loosen with each attempt, so only a corpus with half of all IPv4 addresses can use these up.
 MAX_ATTEMPTS = 64
 
+# Spark hides the values of settings with "secret" in their name from its logs.
+KEY_SETTING = "spark.driftmap.surrogate.secret"
+
+
+def session_key(spark: SparkSession) -> str:
+    """The key that the session names for surrogates. Without one it is empty, and a warning says so."""
+    key = spark.conf.get(KEY_SETTING, "")
+    if not key:
+        message = "%s is not set, so anyone can test a guess of a real value against its surrogate."
+        logging.getLogger("driftmap").warning(message, KEY_SETTING)
+    return key
 
-def replace_entities(documents: DataFrame, key: str) -> DataFrame:
-    """Rewrite the ``text`` of ``documents`` (``doc_id``, ``text``), and count ``n_entities`` in each.
+
+def replace_entities(documents: DataFrame, key: str, count_as: str | None = "n_entities") -> DataFrame:
+    """Rewrite the ``text`` of ``documents`` (``doc_id``, ``text``), and count the replacements in each.
 
     Replaced are e-mail and IP addresses, phone, payment card and social security numbers, labelled or
     well-known forms of secrets, and names that a title or a known given name introduces, together with
@@ -28,7 +42,7 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
 
     A text without entities, null and empty ones included, stays exactly as it is. Texts of any length
     are rewritten whole. Every row is kept, also a repeated one or one without an id, and so is every
-    column but an earlier ``n_entities``. No rows give no rows.
+    column but an earlier one named ``count_as``. No rows give no rows.
     """
     text_key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")).alias("text_key")
     # Saving the matches before any filter keeps Spark from running the patterns once more for it.
@@ -59,12 +73,11 @@ def replace_entities(documents: DataFrame, key: str) -> DataFrame:
     gaps = F.split("row.text", mention_pattern(F.col("names")))
     rewritten = F.array_join(F.zip_with(gaps, "replacements", lambda gap, new: F.concat_ws("", gap, new)), "")
     text = F.when(F.col("replacements").isNotNull(), rewritten).otherwise(F.col("row.text"))
-    rows = documents.drop("n_entities").select(F.struct("*").alias("row"), text_key)
-    return (
-        join_lookup(rows, edits, ["text_key"], "left")
-        .select(F.col("row").withField("text", text).alias("row"), F.array_size("replacements").alias("count"))
-        .select("row.*", F.coalesce("count", F.lit(0)).alias("n_entities"))
-    )
+    row = F.col("row").withField("text", text)
+    if count_as:
+        row = row.withField(count_as, F.coalesce(F.array_size("replacements"), F.lit(0)))
+    rows = documents.select(F.struct("*").alias("row"), text_key)
+    return join_lookup(rows, edits, ["text_key"], "left").select(row.alias("row")).select("row.*")
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
