@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftmap.llm.decontamination import drop_contaminated
+from driftmap.llm.decontamination import drop_contaminated, questions_and_answers
 from driftmap.llm.jaccard import drop_near_duplicates
-from driftmap.llm.jobs import SEQUENCE_LENGTH, benchmark_items, surrogate_key
+from driftmap.llm.jobs import SEQUENCE_LENGTH
 from driftmap.llm.language import keep_identified, train_language_model
 from driftmap.llm.packing import pack_pieces
 from driftmap.llm.staging import settle
-from driftmap.llm.surrogates import replace_entities
+from driftmap.llm.surrogates import replace_entities, session_key
 from driftmap.llm.tokens import Tokenizer, token_pieces
 from driftmap.sources.tables import read_table
 
@@ -32,14 +32,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a test item of the folder's benchmark."""
-    return drop_contaminated(docs, benchmark_items(spark, sf_dir))
+    return drop_contaminated(docs, questions_and_answers(read_table(spark, sf_dir, "benchmark")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data and secrets, and bring ``n_chars`` up to date."""
-    replaced = replace_entities(docs, surrogate_key(spark))
-    n_chars = F.when(F.col("n_entities") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return replaced.withColumn("n_chars", n_chars).drop("n_entities")
+    replaced = replace_entities(docs, session_key(spark), count_as=None)
+    return replaced.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
