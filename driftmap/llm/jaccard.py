@@ -5,14 +5,18 @@ It follows Wang, Qin, Lin, Zhang and Chang, "Leveraging set relations in exact s
 
 1. Shingles are counted over all documents, and each set is ordered rarest first. A set with too few
    shingles that occur elsewhere can link with nothing and is done. Equal sets go on as one.
-2. Sets with the same smallest shingle hash, which are mostly similar, are put into bounded cells.
+2. Sets that agree on a min-hash, and so are mostly similar, form a *family*, cut into bounded *cells*.
 3. The index list of a shingle has one block per cell. A block whose earliest position leaves too few
    shingles for its partner is skipped whole, so the join proposes pairs of cells and never of sets.
 4. A pair of cells derives every set's answers from those of its anchor (see ``set_cells``).
 5. The linked sets are joined into components.
 
-Cells only decide where two sets are compared, never whether they are, so no link is lost. Shingles
-are told apart by 64-bit hashes.
+A huge group of near copies has many cells that all match each other. So at first only the first cell of
+each family is compared with others, which connects nearly the whole group. The sets of the further
+cells are then regrouped by component, and compared only where that could still join two components.
+
+Cells decide where two sets are compared, never whether their link counts. Shingles are told apart by
+64-bit hashes.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftmap.llm import ngram_tables, set_cells
@@ -31,7 +35,7 @@ from driftmap.llm.components import lowest_reachable
 from driftmap.llm.ngram_tables import answered_counts
 from driftmap.llm.staging import parts_for, settle
 from driftmap.llm.words import Words, blank_separated_words
-from driftmap.operators.relational import join_lookup
+from driftmap.operators.relational import join_lookup, join_tiled, union_all
 
 # A cell is sized for this many sets and this many shingles; larger families get more cells.
 CELL_SETS = 1024
@@ -40,21 +44,26 @@ CELL_SHINGLES = 1 << 19
 # A long index list is salted into tiles of this many blocks.
 TILE_BLOCKS = 256
 
+_MIN_HASH_SHARE = 0.15
 _SETS = "doc_id long, n_shingles long, digest binary, shared array<long>"
 
 
-def jaccard_components(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
+def jaccard_components(
+    documents: DataFrame, threshold: float = 0.75, width: int = 5, count_links: bool = False
+) -> DataFrame:
     """Link the documents (``doc_id``, ``text``) whose shingles have a Jaccard similarity of ``threshold``.
 
     Words are the runs between ASCII white space, with A to Z in lower case. A document's set is its
     distinct runs of ``width`` words, or the whole sequence as one if it is shorter. A pair exactly at
     the threshold links.
 
-    Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead
-    to, its own included) and ``n_links`` (the other documents it links with). A null or wordless text
-    has an empty set and no links. Rows without an id are left out. Rows with the same id are one
-    document, with the largest of their sets. Texts of any length count whole, other columns are
-    ignored, and no rows give no rows.
+    Returns per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links
+    lead to, its own included. ``count_links`` adds ``n_links``, the number of documents it links with.
+    For that, all cells of a group of near copies must be compared with each other.
+
+    A null or wordless text has an empty set and no links. Rows without an id are left out. Rows with
+    the same id are one document, with the largest of their sets. Texts of any length count whole, other
+    columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
@@ -62,26 +71,23 @@ def jaccard_components(documents: DataFrame, threshold: float = 0.75, width: int
     sets = _shingle_sets(documents.where(F.col("doc_id").isNotNull()), exact_threshold, width)
     largest = F.max(F.struct("n_shingles", "digest")).alias("set")
     per_document = sets.groupBy("doc_id").agg(largest).select("doc_id", "set.*")
-    distinct_sets = settle(_distinct_sets(sets, per_document))
+    members = settle(_distinct_sets(sets, per_document))
+
+    per_set = [members.select("set_id", "digest", (F.col("copies") - 1).alias("n_links"))]
+    if count_links:
+        links = _links(sets, _placed(members), exact_threshold, searches=F.lit(True))
+        per_set += [links.drop("leader"), _leaders(links)]
+    else:
+        per_set.append(_connect(sets, members, exact_threshold))
+    facts = union_all(per_set).groupBy("set_id").agg(F.max("digest"), F.sum("n_links"), F.min("leader"))
 
-    cells = settle(_cells(sets, distinct_sets, exact_threshold))
-    links = settle(_links(cells, exact_threshold))
-    edges = links.where(F.col("leader") < F.col("set_id")).withColumnRenamed("set_id", "node")
-    facts = (
-        distinct_sets.select("set_id", "digest", (F.col("copies") - 1).alias("n_links"))
-        .unionByName(links.drop("leader"), allowMissingColumns=True)
-        .unionByName(lowest_reachable(edges).toDF("set_id", "leader"), allowMissingColumns=True)
-        .groupBy("set_id")
-        .agg(F.max("digest"), F.sum("n_links"), F.min("leader"))
-        .toDF("set_id", "digest", "n_links", "leader")
-    )
     # A digest of its own spreads the many documents that can have no partner over all tasks.
     spread = per_document.withColumn("digest", F.coalesce("digest", F.encode("doc_id", "UTF-8")))
-    return join_lookup(spread, facts, ["digest"], "left").select(
+    return join_lookup(spread, facts.toDF("set_id", "digest", "n_links", "leader"), ["digest"], "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("leader", "set_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
     )
 
 
@@ -100,8 +106,11 @@ def _shingle_sets(documents: DataFrame, threshold: Fraction, width: int) -> Data
     repeated = ngram_tables.count_table(exploded, min_count=2)
     answers = settle(ngram_tables.join_counts(exploded, repeated, shards))
     sets = ngram_tables.per_block(blocks, answers, partial(_ordered_sets, threshold, width), _SETS)
-    derived = {"row": F.monotonically_increasing_id(), "family": F.array_min("shared")}
-    return settle(sets.withColumns(derived))
+    # The min-hash covers the stretch after the prefix. Rarer shingles come from edits and would split a
+    # group of near copies, and more frequent ones come from boilerplate and would merge unrelated sets.
+    after_prefix = F.greatest(F.floor(F.col("n_shingles") * float(threshold)), F.lit(1))
+    family = F.array_min(F.slice("shared", -after_prefix, F.ceil(F.col("n_shingles") * _MIN_HASH_SHARE)))
+    return settle(sets.withColumns({"row": F.monotonically_increasing_id(), "family": family}))
 
 
 def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -161,49 +170,76 @@ def _distinct_sets(sets: DataFrame, per_document: DataFrame) -> DataFrame:
     )
 
 
-def _cells(sets: DataFrame, distinct_sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _placed(members: DataFrame) -> DataFrame:
+    """Add the number of cells that each set's family needs, as ``parts``, and the set's ``part``."""
     load = F.greatest(F.count("*") / CELL_SETS, F.sum("n_shingles") / CELL_SHINGLES)
-    crowded = distinct_sets.groupBy("family").agg(F.ceil(load).alias("cells")).where(F.col("cells") > 1)
-    cell = F.xxhash64("family", F.pmod(F.xxhash64("set_id"), "cells"))
-    placed = join_lookup(distinct_sets, crowded, ["family"], "left").withColumn("cell", cell)
-    member = F.struct("set_id", "copies", "n_shingles", "shared")
+    crowded = members.groupBy("family").agg(F.ceil(load).alias("parts")).where(F.col("parts") > 1)
     return (
+        join_lookup(members, crowded, ["family"], "left")
+        .fillna(1, "parts")
+        .withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
+    )
+
+
+def _connect(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``_leaders`` of all links, without comparing the cells of one large group with each other."""
+    placed = _placed(members)
+    leaders = _leaders(_links(sets, placed, threshold, searches=F.col("part") == 0))
+    further = placed.where(F.col("part") > 0).join(leaders, "set_id", "left")
+    regrouped = settle(further.withColumn("family", F.coalesce("leader", "set_id")).select(*members.columns))
+    if regrouped.isEmpty():
+        return leaders
+    links = _links(sets, _placed(regrouped), threshold, searches=F.col("family") != F.col("largest_family"))
+    return _leaders(links.unionByName(leaders, allowMissingColumns=True))
+
+
+def _leaders(links: DataFrame) -> DataFrame:
+    """Each ``set_id`` that is connected with a smaller one, and the smallest as its ``leader``."""
+    edges = links.where(F.col("leader") < F.col("set_id")).withColumnRenamed("set_id", "node")
+    return lowest_reachable(edges).toDF("set_id", "leader")
+
+
+def _links(sets: DataFrame, placed: DataFrame, threshold: Fraction, searches: Column) -> DataFrame:
+    """The ``set_cells.LINKS`` within all cells, and between cells of which at least one ``searches``."""
+    member = F.struct("set_id", "copies", "n_shingles", "shared")
+    cells = settle(
         placed.join(sets.where(F.col("family").isNotNull()).select("row", "shared"), "row")
-        .groupBy("cell")
+        .groupBy("family", "part", "parts")
         .agg(F.collect_list(member).alias("members"))
-        .mapInArrow(partial(set_cells.build_cells, threshold), set_cells.CELLS)
+        .mapInArrow(partial(set_cells.build_cells, threshold), f"family long, part long, parts long, {set_cells.CELLS}")
+        .withColumn("cell", F.monotonically_increasing_id())
     )
+    lefts = cells.select("cell", F.col("sets").alias("left"))
+    pairs = join_lookup(_candidate_cells(cells, searches), lefts, ["cell"])
+    pairs = join_lookup(pairs, lefts.toDF("other", "right"), ["other"]).select("left", "right")
+    alone = lefts.where(F.size("left.set_ids") > 1).select("left")
+    return settle(union_all([pairs, alone]).mapInArrow(partial(set_cells.link_cells, threshold), set_cells.LINKS))
 
 
-def _candidate_cells(cells: DataFrame) -> DataFrame:
+def _candidate_cells(cells: DataFrame, searches: Column) -> DataFrame:
     """The pairs of a ``cell`` and an ``other`` one with blocks in one list that reach each other."""
-    fields = set_cells.IndexBlocks._fields
-    blocks = cells.select("cell", "blocks.*").select("cell", F.inline(F.arrays_zip(*fields)))
+    place = ["cell", "family", "part", "parts"]
+    blocks = cells.select(*place, "blocks.*").select(*place, F.inline(F.arrays_zip(*set_cells.IndexBlocks._fields)))
     # Of two matching blocks, the one with the smaller set must at least reach its own size. A list
     # is only searched for blocks that early, and most lists of common passages have none.
     is_early = F.col("reach") >= F.col("smallest")
     lists = (
         blocks.groupBy("shingle")
-        .agg(F.count("*").alias("length"), F.ceil(F.count_if(is_early) / TILE_BLOCKS).alias("tiles"))
-        .where((F.col("length") > 1) & (F.col("tiles") > 0))
+        .agg(F.count("*") > 1, F.bool_or(is_early), F.max(F.struct("parts", "family"))["family"])
+        .toDF("shingle", "is_shared", "has_early", "largest_family")
+        .where("is_shared AND has_early")
     )
-    contested = settle(join_lookup(blocks, lists.drop("length"), ["shingle"]))
-    probes = contested.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).alias("probe")
-    early = contested.where(is_early).withColumn("tile", F.pmod("cell", "tiles")).alias("early")
+    contested = settle(join_lookup(blocks, lists, ["shingle"]).withColumn("searches", searches))
+
+    # A block that searches meets all early blocks of its list, and any other only those that search.
+    meets = F.explode(F.when(F.col("searches"), F.lit([True, False])).otherwise(F.lit([True])))
+    block = F.struct("smallest", "cell", "reach")
+    probes = contested.select("shingle", "searches", block.alias("probe"))
+    early = contested.where(is_early).select("shingle", meets.alias("searches"), block.alias("early"))
     return (
-        probes.join(early, ["shingle", "tile"])
-        .where("(early.smallest, early.cell) < (probe.smallest, probe.cell)")
-        .where("probe.smallest <= early.reach AND early.smallest <= probe.reach")
+        join_tiled(probes, early, ["shingle", "searches"], TILE_BLOCKS)
+        .where("early < probe AND probe.smallest <= early.reach AND early.smallest <= probe.reach")
         .select(F.least("probe.cell", "early.cell"), F.greatest("probe.cell", "early.cell"))
         .toDF("cell", "other")
         .distinct()
     )
-
-
-def _links(cells: DataFrame, threshold: Fraction) -> DataFrame:
-    lefts = cells.select("cell", F.col("sets").alias("left"))
-    pairs = join_lookup(_candidate_cells(cells), lefts, ["cell"])
-    pairs = join_lookup(pairs, lefts.toDF("other", "right"), ["other"]).select("left", "right")
-    alone = lefts.where(F.size("left.set_ids") > 1).select("left")
-    compare = partial(set_cells.link_cells, threshold)
-    return pairs.unionByName(alone, allowMissingColumns=True).mapInArrow(compare, set_cells.LINKS)

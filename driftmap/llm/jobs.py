@@ -33,9 +33,11 @@ def exact_top_k(spark: SparkSession, data_dir: str, k: int = 5, query_every: int
     return impact_search.search(impact_search.build_index(vectors), queries, k)
 
 
-def jaccard_join(spark: SparkSession, data_dir: str, threshold: float = 0.75, width: int = 5) -> DataFrame:
+def jaccard_join(
+    spark: SparkSession, data_dir: str, threshold: float = 0.75, width: int = 5, count_links: bool = False
+) -> DataFrame:
     """Group the documents that are near copies of each other by their word shingles."""
-    return jaccard.jaccard_components(read_table(spark, data_dir, "documents"), threshold, width)
+    return jaccard.jaccard_components(read_table(spark, data_dir, "documents"), threshold, width, count_links)
 
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:

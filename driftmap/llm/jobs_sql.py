@@ -11,7 +11,7 @@ EXACT_TOP_K = """
         vec_id, score
     FROM scored QUALIFY rank <= 5"""
 
-JACCARD_JOIN = r"""
+JACCARD_LINK_COUNTS = r"""
     WITH RECURSIVE worded AS (
         SELECT doc_id, regexp_extract_all(
             translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -39,3 +39,5 @@ JACCARD_JOIN = r"""
         (SELECT min(other) FROM reached r WHERE r.doc_id = d.doc_id) AS component_id,
         (SELECT count(*) FROM links l WHERE l.doc_id = d.doc_id) AS n_links
     FROM documents d LEFT JOIN sizes USING (doc_id)"""
+
+JACCARD_JOIN = f"SELECT * EXCLUDE (n_links) FROM ({JACCARD_LINK_COUNTS})"

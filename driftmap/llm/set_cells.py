@@ -49,12 +49,12 @@ def _struct_of_arrays(names: Iterable[str]) -> str:
     return f"struct<{', '.join(f'{name}: array<long>' for name in names)}>"
 
 
-CELLS = f"cell long, sets {_struct_of_arrays(Cell._fields)}, blocks {_struct_of_arrays(IndexBlocks._fields)}"
+CELLS = f"sets {_struct_of_arrays(Cell._fields)}, blocks {_struct_of_arrays(IndexBlocks._fields)}"
 LINKS = "set_id long, leader long, n_links long"
 
 
 def build_cells(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each ``cell`` with its list of ``members`` into a ``Cell`` and its ``IndexBlocks``."""
+    """Replace each row's list of ``members`` by their ``Cell``, as ``sets``, and its index ``blocks``."""
     for batch in batches:
         cells, blocks = [], []
         for row in batch["members"]:
@@ -63,7 +63,8 @@ def build_cells(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Itera
             shingles, lengths = from_lists(members.field("shared"))
             cells.append(Cell(set_ids, copies, sizes, *_differences(shingles, lengths)))
             blocks.append(_index_blocks(shingles, lengths, sizes, threshold))
-        yield pa.record_batch({"cell": batch["cell"], "sets": _column(cells), "blocks": _column(blocks)})
+        others = batch.drop_columns("members")
+        yield others.append_column("sets", _column(cells)).append_column("blocks", _column(blocks))
 
 
 def link_cells(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,16 +51,33 @@ def brute_force(rows, threshold):
     return [(doc_id, len(own), components[doc_id], len(links[doc_id])) for doc_id, own in sets.items()]
 
 
-@pytest.mark.parametrize("threshold, cell_sets", [("0.75", 7), ("0.5", 1000)])
-def test_every_link_is_found_however_the_work_is_cut(spark, monkeypatch, threshold, cell_sets):
+@pytest.mark.parametrize("threshold, cell_sets, count_links", [("0.75", 7, True), ("0.75", 2, False), ("0.5", 1000, True)])
+def test_every_link_is_found_however_the_work_is_cut(spark, monkeypatch, threshold, cell_sets, count_links):
     monkeypatch.setattr(jaccard, "CELL_SETS", cell_sets)
     monkeypatch.setattr(jaccard, "TILE_BLOCKS", 3)
     monkeypatch.setattr(words, "CHUNK_BYTES", 20_000)
     monkeypatch.setattr(ngram_tables, "SHARD_NGRAMS", 20_000)
     rows = tangled_corpus()
     with_repeats = corpus.documents(spark, rows + rows[:50] + [(None, rows[0][1]), (rows[1][0], None)])
-    found = jaccard.jaccard_components(with_repeats, float(threshold))
-    assert_same_rows(found, brute_force(rows, Fraction(threshold)))
+    found = jaccard.jaccard_components(with_repeats, float(threshold), count_links=count_links)
+    assert_same_rows(found, [row[: 3 + count_links] for row in brute_force(rows, Fraction(threshold))])
+
+
+def test_the_cells_of_a_large_group_of_near_copies_are_not_all_compared(spark, monkeypatch):
+    compared, candidate_cells = [], jaccard._candidate_cells
+
+    def counting(cells, searches):
+        compared.append((pairs := candidate_cells(cells, searches)).count())
+        return pairs
+
+    monkeypatch.setattr(jaccard, "CELL_SETS", 10)
+    monkeypatch.setattr(jaccard, "_candidate_cells", counting)
+    chance = random.Random(13)
+    original = corpus.words(chance, 200)
+    rows = [(doc_id, " ".join(corpus.edited(chance, original, 2))) for doc_id in range(4000)]
+    found = jaccard.jaccard_components(corpus.documents(spark, rows))
+    assert_same_rows(found.select("component_id").distinct(), [(0,)])
+    assert sum(compared) < 10 * len(rows) / jaccard.CELL_SETS
 
 
 def test_the_job_returns_what_its_statement_does(spark, sample_dir):
