@@ -40,6 +40,7 @@ INDEX_WORDS = 1 << 20
 _FULL_SCORE = 1 << 30
 _MIN_STRIDE = 64
 
+_WORDED_ITEMS = "item_id long, question_words long, words array<long>, terms array<long>"
 _MATCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -70,7 +71,7 @@ class Criteria:
 
 
 def questions_and_answers(items: DataFrame) -> DataFrame:
-    """For items that are one ``text``: the last of several sentences as ``answer``, the rest as ``question``."""
+    """Split each item's ``text`` into a ``question`` and, as ``answer``, the last of several sentences."""
     question = F.regexp_extract("text", r"(?s)^.*[.!?](?=\s+\S)", 0)
     question = F.when(question == "", F.col("text")).otherwise(question)
     answer = F.substr("text", F.length(question) + 1)
@@ -89,8 +90,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, criteria: Criteria = Crit
     and an empty side gives no rows.
     """
     spark = documents.sparkSession
-    distinct = items.select(F.col("item_id").cast("long"), clean_text("question"), clean_text("answer")).distinct()
-    worded = distinct.mapInArrow(_split_items, "item_id long, n_asking long, words array<long>, terms array<long>")
+    texts = items.select(F.col("item_id").cast("long"), clean_text("question"), clean_text("answer"))
+    worded = texts.distinct().mapInArrow(_split_items, _WORDED_ITEMS)
     worded = settle(worded.where(F.size("terms") > 0).withColumn("item", F.monotonically_increasing_id()))
     size = F.size("words")
     n_items, n_words, longest = worded.agg(F.count("*"), F.sum(size), F.max(size)).first()
@@ -105,7 +106,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, criteria: Criteria = Crit
         own_items = worded.where(is_own).drop("terms").toArrow().sort_by("item")
         if len(own_items):
             terms, keys, weights = (column.to_numpy() for column in postings.where(is_own).toArrow().columns)
-            index = invert(terms, np.searchsorted(own_items["item"].to_numpy(), keys), weights, len(own_items))
+            item_numbers = np.searchsorted(own_items["item"].to_numpy(), keys)
+            index = invert(terms, item_numbers, weights, len(own_items))
             shared = spark.sparkContext.broadcast((tuple(index), own_items))
             search = partial(_search, shared, max(_MIN_STRIDE, longest), criteria)
             matches.append(settle(id_and_text(documents).mapInArrow(search, matches[0].schema)))
@@ -151,7 +153,7 @@ def _split_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "item_id": batch["item_id"],
-                "n_asking": folded_words(batch["question"]).counts,
+                "question_words": folded_words(batch["question"]).counts,
                 "words": to_lists(words.hashes(), words.counts),
                 "terms": to_lists(terms, np.maximum(words.counts - TERM_WORDS + 1, 0)),
             }
@@ -185,8 +187,12 @@ def _search(
         for start, item, score in retrieve(index, passages, lists, int(criteria.min_score * _FULL_SCORE)):
             row = np.searchsorted(text_starts, start, "right") - 1
             passage = words.vocabulary[words.codes[start : min(start + 2 * stride, text_starts[row + 1])]]
-            item_words, n_asking = items["words"][item].values.to_numpy(), items["n_asking"][item].as_py()
-            if overlaps := _verify(passage, item_words[:n_asking], item_words[n_asking:], criteria):
+            item_words, question_words = items["words"][item].values.to_numpy(), items[
+                "question_words"
+            ][item].as_py()
+            if overlaps := _verify(
+                passage, item_words[:question_words], item_words[question_words:], criteria
+            ):
                 ids = chunk["doc_id"][row].as_py(), items["item_id"][item].as_py()
                 values = *ids, start - text_starts[row], min(1.0, score / _FULL_SCORE), *overlaps
                 matches.append(dict(zip(_MATCHES.names, values)))

@@ -21,7 +21,9 @@ GIVEN_NAMES = {
         "pierre richard robert stefan thomas william wolfgang"
     ).split(),
     ("Cyrillic", "female"): "анна екатерина елена ирина мария наталья ольга светлана татьяна юлия".split(),
-    ("Cyrillic", "male"): "александр алексей андрей владимир дмитрий иван михаил николай павел сергей".split(),
+    ("Cyrillic", "male"): (
+        "александр алексей андрей владимир дмитрий иван михаил николай павел сергей"
+    ).split(),
     ("Greek", "female"): "αικατερίνη βασιλική δήμητρα ελένη μαρία σοφία".split(),
     ("Greek", "male"): "γεώργιος δημήτριος ιωάννης κωνσταντίνος νικόλαος παναγιώτης".split(),
 }
@@ -41,7 +43,8 @@ class Kind(NamedTuple):
 _ALNUM = r"\p{L}\p{N}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
-_SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)["']?[ \t]*+[:=][ \t]*+["']?"""
+_SECRET_WORD = r"(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)"
+_SECRET_LABEL = _SECRET_WORD + r"""["']?[ \t]*+[:=][ \t]*+["']?"""
 
 KINDS = {
     "email": Kind("", rf"[{_ALNUM}][{_ALNUM}._%+-]{{0,255}}+@(?:[{_ALNUM}-]++\.){{1,16}}\p{{L}}{{2,}}+"),
@@ -67,8 +70,10 @@ _ENTITY = _WORTH_TRYING + "(?:" + "|".join(f"(?:{lead})(?:{value})" for lead, va
 
 _NAME_WORD = r"(?:Mc|Mac|O['’])?\p{Lu}\p{Ll}++"
 _GIVEN = "|".join(name.capitalize() for name in ALL_GIVEN_NAMES)
-_OPENING = rf"(?:{'|'.join(TITLES)})\.? (?:(?:{_GIVEN}) ){{0,2}}|({_GIVEN}) (?!\1)(?:(?:{_GIVEN}|\p{{Lu}}\.) )?"
-_PERSON = rf"(?=\p{{Lu}}){_START}(?=\p{{L}}++\.? \p{{Lu}})(?:{_OPENING}){_NAME_WORD}(?:-{_NAME_WORD})?{_END}"
+_TITLED = rf"(?:{'|'.join(TITLES)})\.? (?:(?:{_GIVEN}) ){{0,2}}"
+_UNTITLED = rf"({_GIVEN}) (?!\1)(?:(?:{_GIVEN}|\p{{Lu}}\.) )?"
+_TWO_CAPITALISED_WORDS = rf"(?=\p{{Lu}}){_START}(?=\p{{L}}++\.? \p{{Lu}})"
+_PERSON = f"{_TWO_CAPITALISED_WORDS}(?:{_TITLED}|{_UNTITLED}){_NAME_WORD}(?:-{_NAME_WORD})?{_END}"
 
 
 def name_words(text: Column) -> Column:

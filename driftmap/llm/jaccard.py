@@ -46,6 +46,7 @@ TILE_BLOCKS = 256
 
 _MIN_HASH_SHARE = 0.15
 _SETS = "doc_id long, n_shingles long, digest binary, shared array<long>"
+_CELLS = f"family long, part long, parts long, {set_cells.CELLS}"
 
 
 def jaccard_components(
@@ -79,11 +80,16 @@ def jaccard_components(
         per_set += [links.drop("leader"), _leaders(links)]
     else:
         per_set.append(_connect(sets, members, exact_threshold))
-    facts = union_all(per_set).groupBy("set_id").agg(F.max("digest"), F.sum("n_links"), F.min("leader"))
+    facts = (
+        union_all(per_set)
+        .groupBy("set_id")
+        .agg(F.max("digest"), F.sum("n_links"), F.min("leader"))
+        .toDF("set_id", "digest", "n_links", "leader")
+    )
 
     # A digest of its own spreads the many documents that can have no partner over all tasks.
     spread = per_document.withColumn("digest", F.coalesce("digest", F.encode("doc_id", "UTF-8")))
-    return join_lookup(spread, facts.toDF("set_id", "digest", "n_links", "leader"), ["digest"], "left").select(
+    return join_lookup(spread, facts, ["digest"], "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("leader", "set_id", "doc_id").alias("component_id"),
@@ -206,20 +212,22 @@ def _links(sets: DataFrame, placed: DataFrame, threshold: Fraction, searches: Co
         placed.join(sets.where(F.col("family").isNotNull()).select("row", "shared"), "row")
         .groupBy("family", "part", "parts")
         .agg(F.collect_list(member).alias("members"))
-        .mapInArrow(partial(set_cells.build_cells, threshold), f"family long, part long, parts long, {set_cells.CELLS}")
+        .mapInArrow(partial(set_cells.build_cells, threshold), _CELLS)
         .withColumn("cell", F.monotonically_increasing_id())
     )
     lefts = cells.select("cell", F.col("sets").alias("left"))
     pairs = join_lookup(_candidate_cells(cells, searches), lefts, ["cell"])
     pairs = join_lookup(pairs, lefts.toDF("other", "right"), ["other"]).select("left", "right")
     alone = lefts.where(F.size("left.set_ids") > 1).select("left")
-    return settle(union_all([pairs, alone]).mapInArrow(partial(set_cells.link_cells, threshold), set_cells.LINKS))
+    compare = partial(set_cells.link_cells, threshold)
+    return settle(union_all([pairs, alone]).mapInArrow(compare, set_cells.LINKS))
 
 
 def _candidate_cells(cells: DataFrame, searches: Column) -> DataFrame:
     """The pairs of a ``cell`` and an ``other`` one with blocks in one list that reach each other."""
     place = ["cell", "family", "part", "parts"]
-    blocks = cells.select(*place, "blocks.*").select(*place, F.inline(F.arrays_zip(*set_cells.IndexBlocks._fields)))
+    entries = F.arrays_zip(*set_cells.IndexBlocks._fields)
+    blocks = cells.select(*place, "blocks.*").select(*place, F.inline(entries))
     # Of two matching blocks, the one with the smaller set must at least reach its own size. A list
     # is only searched for blocks that early, and most lists of common passages have none.
     is_early = F.col("reach") >= F.col("smallest")

@@ -96,5 +96,6 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Pack all documents into as few training sequences as possible, and list where each piece goes."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"), Tokenizer(spark, tokenizer_path), SEQUENCE_LENGTH)
+    documents = read_table(spark, data_dir, "documents")
+    pieces = token_pieces(documents, Tokenizer(spark, tokenizer_path), SEQUENCE_LENGTH)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)

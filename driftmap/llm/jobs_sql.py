@@ -22,7 +22,8 @@ JACCARD_LINK_COUNTS = r"""
         FROM worded),
     shingles AS (
         SELECT DISTINCT doc_id, shingle FROM (
-            SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING) AS shingle
+            SELECT *,
+                string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS 4 PRECEDING) AS shingle
             FROM placed)
         WHERE place >= least(n_words, 5)),
     sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY ALL),

@@ -26,12 +26,15 @@ class Rule(NamedTuple):
     sentences: str
 
 
-_UNDER = r"(?:under|subject to|governed by|covered by|license|identifier) (?:(?:the )?terms of )?(?:the |an? )?"
+_GRANTING = "under|subject to|governed by|covered by|license|identifier"
+_UNDER = f"(?:{_GRANTING}) (?:(?:the )?terms of )?(?:the |an? )?"
 _FROM_THE_FSF = r"(?: [al]?gpl)?(?: as published by the free software foundation)?(?: either| only)?"
 
 _GNU_FAMILIES = {
     "AGPL": (r"(?:gnu )?(?:affero general public license|agpl)", "copyleft", ["3.0"]),
-    "LGPL": (r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)", "weak_copyleft", ["2.1", "2.0", "3.0"]),
+    "LGPL": (
+        r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)", "weak_copyleft", ["2.1", "2.0", "3.0"]
+    ),
     "GPL": (r"(?:gnu )?(?:general public license|gpl)", "copyleft", ["2.0", "3.0"]),
 }
 
@@ -96,7 +99,7 @@ def _grant(name: str) -> str:
 
 # Known sentences by identifier, each given by the words that tell it from all others.
 SENTENCES = {
-    "denial": r"(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available) under(?: \S+){1,2}",
+    "denial": r"(?:not|never|no longer) (?:licensed|released|distributed|available) under(?: \S+){1,2}",
     **{_grant(name): _UNDER + pattern for name, (pattern, _) in _NAMED.items()},
     "or_later": r"or (?:at your option )?(?:any )?later",
     "gnu_hope": "distributed in the hope that it will be useful but without any warranty",
@@ -106,9 +109,9 @@ SENTENCES = {
     "apache_as_is": "distributed under the license is distributed on an as is basis",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "copyright notice and this permission notice shall be included in all copies",
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc_grant": "modify and (?:or )?distribute this software for any purpose with or without fee",
     "isc_notice": "copyright notice and this permission notice appear in all copies",
-    "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",
+    "bsd_grant": "redistribution and use in source and binary forms with or without modification",
     "bsd_source": "redistributions of source code must retain the (?:above )?copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the (?:above )?copyright notice",
     "bsd_advertising": "all advertising materials mentioning features or use of this software must display",
@@ -119,12 +122,17 @@ SENTENCES = {
     "as_is": r"software is provided (?:by (?:\w+ ){1,8}?)?as is",
     "public_domain": r"(?:(?:released|placed|dedicated) (?:in|into|to)|this \w+ is in) the public domain",
     "no_copying": r"unauthori[sz]ed (?:copying|reproduction|distribution) (?:\S+ ){0,12}?prohibited",
-    "all_rights": "all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados",
+    "all_rights": (
+        "all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados"
+    ),
     "copyright": r"copyright (?:c )?\d{4}",
 }
 
 # Word stems of which every known sentence has one, and those that mark an unknown one as legal text.
-CUES = "licen|right|under |subject to|governed|covered|permi|warrant|redistrib|software|domain|rechte|droits|derechos|unauthori"
+CUES = (
+    r"licen|right|under\b|subject|governed|covered|permi|warrant|redistrib|software|domain|unauthori"
+    "|rechte|droits|derechos"
+)
 LEGAL_CUES = r"\blicens|\bcopyright"
 
 # Rules are tried in this order, and a sentence that one rule has used is not offered to later ones.

@@ -41,12 +41,13 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     no rows.
     """
     identifiers = F.col("sentence_ids")
+    stated = F.when(F.size(identifiers) > 0, _licenses(identifiers)).otherwise(identifiers)
     ranks = {rule.license: CATEGORIES.index(rule.category) for rule in RULES}
     rank_of = F.from_json(F.lit(json.dumps(ranks)), "map<string, int>")
     ranked = F.transform("licenses", lambda name: F.struct(rank_of[name].alias("rank"), name.alias("name")))
     return (
         documents.select("doc_id", sentence_ids(F.col("text")).alias("sentence_ids"))
-        .withColumn("licenses", F.when(F.size(identifiers) > 0, _licenses(identifiers)).otherwise(identifiers))
+        .withColumn("licenses", stated)
         .withColumn("strictest", F.array_max(ranked))
         .select(
             "doc_id",
@@ -60,10 +61,9 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
 def sentence_ids(text: Column) -> Column:
     """The identifiers of a text's licence sentences, in order. A long sentence can have several."""
-    cues = CUES.replace(" ", r"\s")
-    sentences = F.filter(F.split(F.lower(text), _SENTENCE_END), lambda sentence: sentence.rlike(cues))
+    sentences = F.filter(F.split(F.lower(text), _SENTENCE_END), lambda sentence: sentence.rlike(CUES))
     identifiers = F.flatten(F.transform(F.transform(sentences, _normalised), _identifiers))
-    return F.when(F.lower(text).rlike(cues), identifiers).otherwise(F.array().cast("array<string>"))
+    return F.when(F.lower(text).rlike(CUES), identifiers).otherwise(F.array().cast("array<string>"))
 
 
 def _normalised(sentence: Column) -> Column:
@@ -74,7 +74,8 @@ def _normalised(sentence: Column) -> Column:
 
 def _identifiers(sentence: Column) -> Column:
     def identifier(wording: Column) -> Column:
-        return F.coalesce(*(F.when(wording.rlike(f"^(?:{known})$"), name) for name, known in SENTENCES.items()))
+        fitting = (F.when(wording.rlike(f"^(?:{known})$"), name) for name, known in SENTENCES.items())
+        return F.coalesce(*fitting)
 
     is_unknown = sentence.rlike(LEGAL_CUES) & ~sentence.rlike(_ANY_SENTENCE)
     wordings = F.regexp_extract_all(sentence, F.lit(_ANY_SENTENCE), 0)

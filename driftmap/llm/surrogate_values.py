@@ -89,7 +89,9 @@ def laid_out(kind: Column, surrogate: Column, value: Column) -> Column:
     characters = F.split(surrogate, "")
     separated = F.zip_with(F.split(value, r"\d"), characters, lambda gap, digit: F.concat_ws("", gap, digit))
     cased = F.zip_with(
-        F.split(value, ""), characters, lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+        F.split(value, ""),
+        characters,
+        lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
     return (
         F.when(kind.isin(*_NUMBERS), F.array_join(separated, ""))
@@ -168,7 +170,8 @@ def _card(number: Column, seed: Column) -> Column:
 
 def _luhn_sum(number: Column) -> Column:
     def term(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(place % 2 == 1, doubled).otherwise(digit).cast("int")
 
     terms = F.transform(F.split(F.reverse(number), ""), term)
     return F.aggregate(terms, F.lit(0), lambda total, value: total + value)

@@ -45,12 +45,10 @@ def replace_entities(documents: DataFrame, key: str, count_as: str | None = "n_e
     column but an earlier one named ``count_as``. No rows give no rows.
     """
     text_key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")).alias("text_key")
+    named = documents.select(text_key, "text", name_words(F.col("text")).alias("names"))
+    matches = F.regexp_extract_all("text", mention_pattern(F.col("names")), 0).alias("mentions")
     # Saving the matches before any filter keeps Spark from running the patterns once more for it.
-    found = settle(
-        documents.select(text_key, "text", name_words(F.col("text")).alias("names")).select(
-            "text_key", "names", F.regexp_extract_all("text", mention_pattern(F.col("names")), 0).alias("mentions")
-        )
-    ).where(F.size("mentions") > 0)
+    found = settle(named.select("text_key", matches)).where(F.size("mentions") > 0)
     kind, value = F.col("kind"), F.col("value")
     mentions = settle(
         found.select("text_key", F.posexplode("mentions").alias("place", "mention"))

@@ -33,7 +33,8 @@ from driftmap.llm.tokens import PIECES, Tokenizer
 from driftmap.llm.words import id_and_text
 
 _SHARD = f"{FILE_FIELDS}, first_slot long, n_sequences long"
-_MANIFEST = f"{_SHARD}, sequence_length long, sequences_per_shard long, dtype string, end_id long, n_tokens long"
+_LAYOUT = "sequence_length long, sequences_per_shard long, dtype string, end_id long, n_tokens long"
+_MANIFEST = f"{_SHARD}, {_LAYOUT}"
 _READ_BYTES = 8 << 20
 
 
@@ -162,7 +163,9 @@ def _slotted_fragments(pieces: DataFrame, layout: _Layout, key: str) -> DataFram
     )
 
 
-def _write_shards(folder: str, layout: _Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_shards(
+    folder: str, layout: _Layout, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     fragments = (row for batch in batches for row in zip(batch["slot"].to_numpy(), batch["ids"]))
     for shard, own in itertools.groupby(fragments, lambda row: int(row[0]) // layout.sequences_per_shard):
         file = PendingFile(folder)

@@ -100,7 +100,7 @@ def write_warc(
         return joined.withColumn("original", F.when(F.col("original") != page, F.col("original")))
 
     bounds = _range_bounds(with_originals(outlines), range_bytes, min_ranges)
-    date = captured_at.replace(tzinfo=captured_at.tzinfo or UTC).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    date = f"{captured_at.replace(tzinfo=captured_at.tzinfo or UTC).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     written = (
         with_originals(records)
         .withColumn("payload", F.when(F.col("original").isNull(), F.col("payload")).otherwise(b""))

@@ -18,7 +18,9 @@ def brute_force(rows, k):
     vectors = {vec_id: [math.floor(256 * x) for x in embedding] for vec_id, embedding in rows}
     for query_id, query in vectors.items():
         scores = {vec_id: sum(a * b for a, b in zip(query, vector)) for vec_id, vector in vectors.items()}
-        ranked = sorted((-min(score, 2**63 - 1), vec_id) for vec_id, score in scores.items() if vec_id != query_id)
+        ranked = sorted(
+            (-min(score, 2**63 - 1), vec_id) for vec_id, score in scores.items() if vec_id != query_id
+        )
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(ranked[:k], 1))
 
 

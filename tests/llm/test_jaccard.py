@@ -26,7 +26,8 @@ def tangled_corpus():
     long = corpus.words(chance, 40_000)
     texts += [long, long[:31_000], long[:20_000], *[texts[30]] * 30]
     texts = [" ".join(own) for own in texts]
-    texts += ["a b c d e f g", "a b c d e f g h", "A\tb", "a  B\n", "É", "é", "x " * 50, "x " * 5, "", "", " ", None]
+    texts += ["a b c d e f g", "a b c d e f g h", "A\tb", "a  B\n", "É", "é"]
+    texts += ["x " * 50, "x " * 5, "", "", " ", None]
     chance.shuffle(texts)
     return list(enumerate(texts, -10))
 
@@ -51,7 +52,9 @@ def brute_force(rows, threshold):
     return [(doc_id, len(own), components[doc_id], len(links[doc_id])) for doc_id, own in sets.items()]
 
 
-@pytest.mark.parametrize("threshold, cell_sets, count_links", [("0.75", 7, True), ("0.75", 2, False), ("0.5", 1000, True)])
+@pytest.mark.parametrize(
+    "threshold, cell_sets, count_links", [("0.75", 7, True), ("0.75", 2, False), ("0.5", 1000, True)]
+)
 def test_every_link_is_found_however_the_work_is_cut(spark, monkeypatch, threshold, cell_sets, count_links):
     monkeypatch.setattr(jaccard, "CELL_SETS", cell_sets)
     monkeypatch.setattr(jaccard, "TILE_BLOCKS", 3)

@@ -75,7 +75,9 @@ def test_a_model_without_examples_determines_nothing(spark):
 
 def test_the_filter_keeps_clear_rows_whole(spark, model):
     clear, muddled = prose("aa", 20), " ".join(prose(language, 20) for language in SYLLABLES)
-    rows = corpus.documents(spark, [(1, clear), (1, clear), (None, clear), (2, muddled), (3, "123"), (4, None)])
+    rows = corpus.documents(
+        spark, [(1, clear), (1, clear), (None, clear), (2, muddled), (3, "123"), (4, None)]
+    )
     assert keep_identified(rows, model).collect() == rows.collect()[:3]
 
 

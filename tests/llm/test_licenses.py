@@ -18,7 +18,7 @@ BSD = """/* Copyright (c) 2019 Example Works. All rights reserved.
 """
 NO_ENDORSEMENT = """ * 3. Neither the name of Example Works nor the names of its contributors may be
  *    used to endorse or promote products derived from this software."""
-MIT_GRANT = "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software. "
+MIT_GRANT = "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of it. "
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND. '
 GPL = """// This program is free software; you can redistribute it and/or modify it under
@@ -44,7 +44,9 @@ CASES = {
     "This is not licensed under the MIT License.": [],
     "She studied at MIT and has a driving license. The apache flew under the bridge.": [],
     "Plain words. " * 50_000 + "Released under the MIT License.": ["MIT"],
-    "Released under the MIT License\nImages are under CC BY-ND\nText under the MIT license": ["MIT", "CC-BY-ND"],
+    "Released under the MIT License\nImages are under CC BY-ND\nText under the MIT license": [
+        "MIT", "CC-BY-ND"
+    ],
     "": [],
     None: [],
 }
@@ -62,7 +64,9 @@ def test_a_notice_gives_its_licences(results, number):
 
 def test_the_sentences_and_the_strictest_licence_are_reported(results):
     assert results[0].sentence_ids == ["copyright", "all_rights", "bsd_grant", "bsd_source", "bsd_binary"]
-    assert [(row.license, row.category) for row in results[-3:]] == [("CC-BY-ND", "restricted"), *[(None, None)] * 2]
+    assert [
+        (row.license, row.category) for row in results[-3:]
+    ] == [("CC-BY-ND", "restricted"), *[(None, None)] * 2]
 
 
 def test_rows_pass_one_by_one_through_a_plan_without_python_or_shuffles(spark, capsys):

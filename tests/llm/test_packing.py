@@ -29,7 +29,9 @@ unhurried = settings(deadline=None, database=None, max_examples=300)
 def fewest_bins(lengths: tuple, room: int = 0) -> int:
     def after(at, length):
         rest = lengths[:at] + lengths[at + 1 :]
-        return fewest_bins(rest, room - length) if length <= room else 1 + fewest_bins(rest, CAPACITY - length)
+        if length <= room:
+            return fewest_bins(rest, room - length)
+        return 1 + fewest_bins(rest, CAPACITY - length)
 
     return min((after(*item) for item in enumerate(lengths)), default=0)
 
@@ -68,7 +70,9 @@ def test_the_histogram_is_packed_as_item_by_item_best_fit_would(lengths):
 
 
 def test_the_reduction_fixes_pairs_and_triples():
-    fixed, remainder = reduce_by_dominance(Counter([99, 94, 79, 64, 50, 46, 43, 37, 32, 19, 18, 7, 6, 3]), 100)
+    fixed, remainder = reduce_by_dominance(
+        Counter([99, 94, 79, 64, 50, 46, 43, 37, 32, 19, 18, 7, 6, 3]), 100
+    )
     assert [sorted(contents) for contents, _ in fixed] == [[99], [6, 94]] and len(remainder) == 11
     assert reduce_by_dominance({45: 7, 28: 7, 26: 7}, 100) == ([({45: 1, 28: 1, 26: 1}, 7)], {})
 
@@ -92,7 +96,9 @@ def test_documents_come_back_whole_from_their_sequences(spark, tokenizer, plain_
     rows = sorted(packed.collect())
     assert_gapless(rows, 64)
 
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()
+    }
     restored = defaultdict(list)
     for row in rows:
         assert row.start == len(restored[row.doc_id]) and (row.piece == 0 or row.length == 64)

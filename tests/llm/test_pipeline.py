@@ -9,7 +9,8 @@ from driftmap.llm.staging import settle
 from driftmap.sources.tables import read_table
 from tests import builders as build
 
-DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, n_entities STRING, score STRING"
+DOCUMENTS = """
+    doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, n_entities STRING, score STRING"""
 CHANCE = random.Random(12)
 
 
@@ -18,7 +19,7 @@ def prose(n_words):
 
 
 def data_folder(folder, texts, item):
-    rows = [(doc_id, text, "aa", None, text and len(text) or 0, "extra", "extra") for doc_id, text in texts.items()]
+    rows = [(doc_id, text, "aa", None, len(text or ""), "extra", "extra") for doc_id, text in texts.items()]
     pq.write_table(build.arrow_table(build.named(rows, DOCUMENTS), DOCUMENTS), folder / "documents.parquet")
     items = build.arrow_table([{"item_id": 1, "text": item}], "item_id BIGINT, text STRING")
     pq.write_table(items, folder / "benchmark.parquet")
@@ -27,7 +28,9 @@ def data_folder(folder, texts, item):
 
 def test_each_stage_takes_effect_and_keeps_the_clean_documents(spark, tmp_path):
     item, original = prose(30), prose(200)
-    texts = {1: original, 2: prose(3000), 3: None, 4: "", 5: "12345", 6: original, 7: f"{original} {prose(3)}"}
+    texts = {
+        1: original, 2: prose(3000), 3: None, 4: "", 5: "12345", 6: original, 7: f"{original} {prose(3)}"
+    }
     # The address is made up for the test.
     texts |= {8: f"{prose(50)} {item} {prose(50)}", 9: f"{prose(40)} Mr. Li at someone@example.org"}
     data_dir = data_folder(tmp_path, texts, item)

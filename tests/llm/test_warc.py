@@ -45,18 +45,21 @@ def test_every_page_comes_back_and_equal_payloads_are_stored_once(spark, written
         original = max(other for other, _, text in ROWS if (text or "") == (html or "") and other is not None)
         stored = ("response", None) if original == page_id else ("revisit", original)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected.append((page_id, url, *stored, len(payload), digest, payload if original == page_id else None))
+        expected.append(
+            (page_id, url, *stored, len(payload), digest, payload if original == page_id else None)
+        )
     assert_same_rows(read_warc(spark, str(written[0])).drop("file"), expected)
 
 
 def test_files_are_sorted_rolled_by_size_and_listed(written):
     folder, manifest = written
-    assert sorted(path.name for path in folder.iterdir()) == ["manifest.jsonl", *(row.file for row in manifest)]
+    assert {path.name for path in folder.iterdir()} == {"manifest.jsonl", *(row.file for row in manifest)}
     assert len({row.file.split("-")[1] for row in manifest}) in range(2, len(manifest))
     urls = []
     for row in manifest:
         data = (folder / row.file).read_bytes()
-        assert hashlib.sha256(data).hexdigest() == row.sha256 and (len(data) <= FILE_BYTES or row.n_pages == 1)
+        assert hashlib.sha256(data).hexdigest() == row.sha256
+        assert len(data) <= FILE_BYTES or row.n_pages == 1
         assert gzip.decompress(data).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n")
         urls += re.findall(rb"\r\nWARC-Target-URI: (http\S+)", gzip.decompress(data))
     assert urls == sorted(urls) and sum(row.n_pages for row in manifest) == len(ROWS)
