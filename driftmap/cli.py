@@ -11,45 +11,72 @@ import dataclasses
 import inspect
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
+from types import ModuleType
 from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftmap.errors import InvalidInputError, RejectedInputError
+from driftmap.files import names_in
+from driftmap.operators.dumps import Markers
 from driftmap.operators.export import Scope
-from driftmap.plans import catalog, drift, dumps, insights, lake, live, logs, ordering, rows, snapshots
+from driftmap.operators.relational import union_all
+from driftmap.plans import (
+    catalog,
+    drift,
+    dumps,
+    insights,
+    lake,
+    live,
+    logs,
+    ordering,
+    rows,
+    snapshots,
+    upkeep,
+)
 from driftmap.scratch import disposable_scratch
 from driftmap.session import build_session
+from driftmap.sources.dump_files import DumpNames
 from driftmap.streaming.dumps import DumpIngest, DumpPairing
 from driftmap.streaming.job import StreamJob
 from driftmap.streaming.logs import DailyChangeCounts
 from driftmap.streaming.snapshots import ChangeFeed, CurrentTables
 
-_JOB_MODULES = (drift, catalog, live, ordering, dumps, snapshots, logs, insights, lake, rows)
+Job = Callable[..., DataFrame]
+
+_JOB_MODULES = (drift, catalog, live, ordering, dumps, snapshots, logs, insights, lake, rows, upkeep)
 _STREAM_JOBS = (DumpIngest, DumpPairing, CurrentTables, ChangeFeed, DailyChangeCounts)
 
+# A parameter of one of these types becomes one option for each of its fields.
+_OPTION_GROUPS = (Scope, Markers, DumpNames)
+
 _log = logging.getLogger("driftmap")
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All commands by name."""
-    batch = {
+def commands_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define, by name."""
+    return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
-    return batch | {job.name: _stream_command(job) for job in _STREAM_JOBS}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def jobs() -> dict[str, Job]:
+    """All commands by name."""
+    streams = {job.name: _stream_command(job) for job in _STREAM_JOBS}
+    return commands_in(*_JOB_MODULES) | streams | {"compact_stream_stores": _compact_stream_stores}
+
+
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser("driftmap", description="Track how schemas and tables change.")
+    parser = argparse.ArgumentParser("driftmap", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         types = get_type_hints(job)
@@ -60,14 +87,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run one job, print the first rows of its result and remove its scratch tables."""
-    parser = build_parser()
+    parser = build_parser(offered)
     options = vars(parser.parse_args(argv))
     name, save_to, show = options.pop("job"), options.pop("save_to"), options.pop("show")
-    job = jobs()[name]
-    if "scope" in inspect.signature(job).parameters:
-        options["scope"] = Scope(**{f.name: options.pop(f.name) for f in dataclasses.fields(Scope)})
+    job = (offered or jobs())[name]
+    for parameter, kind in get_type_hints(job).items():
+        if kind in _OPTION_GROUPS:
+            options[parameter] = kind(**{f.name: options.pop(f.name) for f in dataclasses.fields(kind)})
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _log.setLevel(logging.INFO)
@@ -100,10 +128,21 @@ def _stream_command(job: type[StreamJob]) -> Callable[..., DataFrame]:
     return command
 
 
+def _compact_stream_stores(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Fold the small writes of the stopped streams in a folder, and list what may then be removed."""
+    started = [job for job in _STREAM_JOBS if job.name in names_in(spark, f"{output_dir}/checkpoints")]
+    if not started:
+        raise InvalidInputError(f"No stream has written to {output_dir}")
+    return union_all([job(spark, output_dir).compact() for job in started])
+
+
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter, kind: Any) -> None:
-    if kind is Scope:
-        for field in dataclasses.fields(Scope):
-            _add_option(command, field.name, Sequence[str], field.default)
+    if kind in _OPTION_GROUPS:
+        for field in dataclasses.fields(kind):
+            _add_option(command, field.name, get_type_hints(kind)[field.name], field.default)
+    elif parameter.name == "output_dir" and parameter.default is None:
+        # Without one, the job would write into the scratch folder, which is removed at the end.
+        command.add_argument("--output-dir", required=True, help="where the job's files are kept")
     elif parameter.default is parameter.empty:
         command.add_argument(parameter.name, **_how_to_parse(kind))
     else:

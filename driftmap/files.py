@@ -20,6 +20,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -34,6 +46,27 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+class OwnFiles:
+    """Remembers which files and folders this run made, so that it can remove those and no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def claim(self, *paths: str) -> None:
+        """Note paths that are about to be made. One that exists already is never claimed."""
+        self._made.update(path for path in paths if not exists(self._spark, path))
+
+    def remove(self, path: str) -> bool:
+        """Remove a path if it was claimed, and tell whether it was."""
+        if path not in self._made:
+            return False
+        file_system, made_here = _locate(self._spark, path)
+        file_system.delete(made_here, True)
+        self._made.remove(path)
+        return True
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new, uniquely named folder inside ``parent`` and remove that folder afterwards."""

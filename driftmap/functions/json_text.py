@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from driftmap.functions.binding import let
+from driftmap.schemas import FURTHER_MEMBERS
 
 CORRUPT = "_corrupt_record"
 
@@ -14,29 +18,36 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": CORRUPT,
 }
 
-# Documents nest three objects deep. A line that nests deeper than this is reported as bad.
-MAX_OBJECT_DEPTH = 64
-
 # Control characters without a short escape whose hex code holds a letter.
 _LETTERED_CONTROL_CODES = [code for code in range(0x20) if code % 16 > 9 and chr(code) not in "\n\f\r"]
 
-
-def _object_pattern(depth: int) -> str:
-    nested = f"|{_object_pattern(depth - 1)}" if depth > 1 else ""
-    return r'\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+"' + nested + r")*+\}"
-
-
-# Either a balanced object, captured, or the rest of the line from the first stray character on.
-_OBJECT_OR_REST = rf"(?s)({_object_pattern(MAX_OBJECT_DEPTH)})|[^\s,\[\]].*"
+# The text up to and including the next brace outside a string, or else all that is left.
+_UP_TO_A_BRACE = r'(?s)(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+[{}]|.+'
+_BETWEEN_OBJECTS = " \t\n\x0b\f\r,[]"
 
 
 def split_objects(line: Column) -> Column:
     """The texts of a line's top-level objects, whether joined by commas, white space or nothing.
 
-    Square brackets between objects are skipped and strings are never looked into. A cut object or
-    any other stray text ends the array with an empty string.
+    Square brackets between objects are skipped and strings are never looked into. Stray text gives an
+    empty string, and a cut object is left as it is; neither parses. The work is linear in the length
+    of the line, however deep its objects nest.
     """
-    return F.regexp_extract_all(line, F.lit(_OBJECT_OR_REST), 1)
+
+    def objects(pieces: Column) -> Column:
+        def joined(after: Column, last: Column) -> Column:
+            text = F.array_join(F.slice(pieces, after + 1, last - after), "")
+            return F.ltrim(text, F.lit(_BETWEEN_OBJECTS))
+
+        def cut_at(ends: Column) -> Column:
+            return F.zip_with(F.array_prepend(ends, 0), F.array_append(ends, F.size(pieces)), joined)
+
+        # The depth is back at zero where exactly half of the braces so far are closing ones.
+        closing = F.array_compact(F.transform(pieces, lambda piece, at: F.when(piece.endswith("}"), at + 1)))
+        return let(F.filter(closing, lambda braces, earlier: braces == 2 * (earlier + 1)), cut_at)
+
+    texts = F.array_remove(let(F.regexp_extract_all(line, F.lit(_UP_TO_A_BRACE), 0), objects), "")
+    return F.transform(texts, lambda text: F.when(text.startswith("{"), text).otherwise(""))
 
 
 def parse_object(text: Column, schema: str) -> Column:
@@ -44,6 +55,25 @@ def parse_object(text: Column, schema: str) -> Column:
     return F.from_json(text, f"{schema}, {CORRUPT} STRING", STRICT_JSON)
 
 
+def parse_with_further_members(text: Column, schema: str) -> Column:
+    """``parse_object`` for a schema with one list of records, which keep their undeclared members.
+
+    Each record gains ``FURTHER_MEMBERS``, their ``key`` and ``value`` as text, in document order.
+    """
+    (records,) = (field for field in StructType.fromDDL(schema) if isinstance(field.dataType, ArrayType))
+    declared = records.dataType.elementType.names
+    members = F.from_json(text, f"{records.name} ARRAY<MAP<STRING, STRING>>")[records.name]
+
+    def extended(record: Column, own: Column) -> Column:
+        further = F.filter(F.map_entries(own), lambda member: ~member["key"].isin(declared))
+        return record.withField(FURTHER_MEMBERS, further)
+
+    def completed(parsed: Column) -> Column:
+        return parsed.withField(records.name, F.zip_with(parsed[records.name], members, extended))
+
+    return let(parse_object(text, schema), completed)
+
+
 def is_intact(parsed: Column) -> Column:
     """Whether ``parse_object`` met valid JSON that fits the schema."""
     return parsed.isNotNull() & parsed[CORRUPT].isNull()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 EXACT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-_ISO_TIMESTAMP = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?\z"
+_ISO_TIMESTAMP = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?Z?\z"
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
@@ -30,7 +30,7 @@ def contains_ignoring_case(text: Column, part: str) -> Column:
 
 
 def parse_timestamp(text: Column) -> Column:
-    """Read an ISO timestamp with an optional fraction; anything else is null."""
+    """Read an ISO timestamp with an optional fraction and closing ``Z``; anything else is null."""
     return F.when(text.rlike(_ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 

@@ -1,4 +1,9 @@
-"""From system catalog relations to a flat column catalog, and on to one document per table."""
+"""From system catalog relations to a flat column catalog, and on to one document per table.
+
+A table has at most hundreds of columns, so it is a safe unit to gather. Columns are shuffled once, by
+table. Their keys and notes are gathered by table too, so every later join and the nesting into
+documents keep that partitioning.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +14,11 @@ from pyspark.sql import functions as F
 
 from driftmap.functions.column_types import table_kind, type_with_size, yes_no
 from driftmap.functions.digests import definition_hash
-from driftmap.functions.json_text import document_json, properties_json
+from driftmap.functions.json_text import document_json, dump_json, properties_json
 from driftmap.functions.names import bracketed, document_file_name
 from driftmap.functions.text import format_timestamp
 from driftmap.operators.export import DEFAULT_SCOPE, CatalogExport, Scope
-from driftmap.operators.relational import join_lookup
+from driftmap.operators.relational import join_lookup, union_all
 from driftmap.schemas import (
     BY_COLUMN,
     BY_TABLE,
@@ -48,36 +53,47 @@ FINGERPRINTED = [
 
 
 def columns_in_scope(columns: DataFrame, tables: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """The columns in scope, each with the fields of its table."""
-    return join_lookup(columns.where(scope.has_column()), tables.where(scope.has_table()), TABLE)
+    """The distinct columns in scope, each with the fields of its table, partitioned by table."""
+    chosen = _per_table(columns.where(scope.has_column()), "columns")
+    return (
+        tables.where(scope.has_table())
+        .dropDuplicates(BY_TABLE)
+        .join(chosen, BY_TABLE)
+        .select(*tables.columns, F.inline("columns"))
+    )
 
 
 def describe_columns(columns: DataFrame, types: DataFrame) -> DataFrame:
-    """Render type, nullability and table kind of ``columns_in_scope`` as text.
+    """Columns by id and name, with their type and nullability as text.
 
     A column whose two type ids match no known type is left out.
     """
     sized = type_with_size(*map(F.col, ["type_name", "max_length", "num_precision", "num_scale"]))
-    return join_lookup(columns, types, ["system_type_id", "user_type_id"]).withColumns(
-        {
-            "data_type": F.col("type_name"),
-            "data_type_with_size": sized,
-            "is_nullable": yes_no(F.col("is_nullable")),
-            "table_type": table_kind(F.col("type_code")),
-        }
+    return join_lookup(columns, types, ["system_type_id", "user_type_id"]).select(
+        *COLUMN,
+        "column_name",
+        F.col("type_name").alias("data_type"),
+        sized.alias("data_type_with_size"),
+        yes_no(F.col("is_nullable")).alias("is_nullable"),
     )
 
 
+def describe_tables(tables: DataFrame) -> DataFrame:
+    """Add ``table_type``, the table's kind as text."""
+    return tables.withColumn("table_type", table_kind(F.col("type_code")))
+
+
 def flag_primary_keys(columns: DataFrame, export: CatalogExport) -> DataFrame:
     """Add ``is_unique``: ``YES`` for every column of the primary key, even a composite one."""
-    members = (
-        export.distinct("sys_index_columns")
-        .transform(join_lookup, export.primary_keys, [*TABLE, "index_id"], "left_semi")
-        .select(*BY_COLUMN)
-        .distinct()
-        .withColumn("is_unique", F.lit(True))
+    indexes = export.relation("sys_indexes").where("is_primary_key")
+    primary = indexes.groupBy(*BY_TABLE).agg(F.collect_set("index_id").alias("index_ids"))
+    members = F.filter("members", lambda member: F.array_contains("index_ids", member["index_id"]))
+    keys = _per_table(export.relation("sys_index_columns"), "members").join(primary, BY_TABLE)
+    return (
+        columns.join(keys.select(*BY_TABLE, members["column_id"].alias("key_columns")), BY_TABLE, "left")
+        .withColumn("is_unique", yes_no(F.array_contains("key_columns", F.col("column_id"))))
+        .drop("key_columns")
     )
-    return columns.join(members, COLUMN, "left").withColumn("is_unique", yes_no(F.col("is_unique")))
 
 
 def resolve_foreign_keys(columns: DataFrame, export: CatalogExport) -> DataFrame:
@@ -86,37 +102,43 @@ def resolve_foreign_keys(columns: DataFrame, export: CatalogExport) -> DataFrame
     A column in no key keeps one row. Where a primary key column has no target, or the target is
     missing from the export, it shows ``<Primary Key>``.
     """
-    target_table = [*VERSION, "referenced_object_id"]
-    target_column = [*target_table, "referenced_column_id"]
-    table_names = export.tables.select(*TABLE, "schema_name", "table_name").toDF(
-        *target_table, "referenced_schema_name", "referenced_table_name"
-    )
-    # Few columns are targets, so this join leaves a lookup that is often small enough to broadcast.
-    targets = export.relation("sys_foreign_key_columns").select(*target_column).toDF(*COLUMN)
-    column_names = (
-        export.columns.join(targets.dropDuplicates(BY_COLUMN), COLUMN, "left_semi")
-        .select(*COLUMN, "column_name")
-        .toDF(*target_column, "referenced_column_name")
+    target = ["referenced_object_id", *VERSION]
+    pairs = export.foreign_key_columns
+    referenced = pairs.select(*target, "referenced_column_id").toDF(*BY_TABLE, "column_id").distinct()
+    named_columns = export.relation("sys_columns").select(*COLUMN, "column_name")
+    names = [
+        join_lookup(named_columns, referenced, COLUMN, "left_semi"),
+        export.relation("sys_tables").select(*TABLE, "schema_name", "table_name"),
+    ]
+    column = F.when(F.col("column_id").isNotNull(), F.struct("column_id", "column_name"))
+    targets = (
+        union_all(names)
+        .groupBy(*BY_TABLE)
+        .agg(F.max("schema_name"), F.max("table_name"), F.map_from_entries(F.collect_set(column)))
+        .toDF(*target, "referenced_schema_name", "referenced_table_name", "column_names")
     )
+    key = F.struct("constraint_object_id", "foreign_key_name", *REFERENCE)
     keys = (
-        export.foreign_key_columns.transform(join_lookup, column_names, target_column, "left")
-        .transform(join_lookup, table_names, target_table, "left")
+        join_lookup(pairs, targets, target, "left")
+        .withColumn("referenced_column_name", F.try_element_at("column_names", F.col("referenced_column_id")))
         .transform(join_lookup, export.foreign_keys, [*VERSION, "constraint_object_id"], "left")
+        .repartition(*BY_TABLE)
+        .groupBy(*BY_COLUMN)
+        .agg(F.collect_list(key).alias("keys"))
     )
     no_target = F.when(F.col("is_unique") == "YES", PRIMARY_KEY)
-    return columns.join(keys, COLUMN, "left").withColumns(
-        {name: F.coalesce(name, no_target) for name in REFERENCE}
+    return (
+        _with_column_value(columns, keys, "keys")
+        .select(*columns.columns, F.inline_outer("keys"))
+        .withColumns({name: F.coalesce(name, no_target) for name in REFERENCE})
     )
 
 
 def column_properties(export: CatalogExport) -> DataFrame:
-    """Each column's notes, as a sorted ``property_list`` and as JSON in ``extended_properties``."""
-    notes = F.sort_array(F.collect_list(F.struct("property_name", "property_value")))
-    return (
-        export.properties.groupBy(*BY_COLUMN)
-        .agg(notes.alias("property_list"))
-        .withColumn("extended_properties", properties_json(F.col("property_list")))
-    )
+    """Each column's distinct notes as a sorted ``property_list``, partitioned by table."""
+    notes = _per_table(export.properties, "notes").select(*BY_TABLE, F.inline("notes"))
+    listed = F.sort_array(F.collect_list(F.struct("property_name", "property_value")))
+    return notes.groupBy(*BY_COLUMN).agg(listed.alias("property_list"))
 
 
 def column_catalog(
@@ -126,17 +148,17 @@ def column_catalog(
 
     With the ``register`` of versions, rows also name their server, database and extraction time.
     """
-    tables = export.tables
+    tables = describe_tables(export.relation("sys_tables"))
     if register is not None:
         stamps = register.select(*VERSION, "server_name", "database_name", "extracted_at")
         tables = join_lookup(tables, stamps, VERSION, "left")
-    # The three joins by column come first: they share the shuffle that removes repeated columns.
     return (
-        export.columns.join(column_properties(export), COLUMN, "left")
+        describe_columns(export.relation("sys_columns"), export.relation("sys_types"))
+        .transform(columns_in_scope, tables, scope)
         .transform(flag_primary_keys, export)
+        .transform(_with_column_value, column_properties(export), "property_list")
         .transform(resolve_foreign_keys, export)
-        .transform(columns_in_scope, tables, scope)
-        .transform(describe_columns, export.relation("sys_types"))
+        .withColumn("extended_properties", properties_json(F.col("property_list")))
         .withColumnsRenamed(
             {
                 "column_id": "column_order",
@@ -159,6 +181,29 @@ def fingerprint_columns(catalog: DataFrame) -> DataFrame:
     )
 
 
+def verify_fingerprints(documents: DataFrame) -> DataFrame:
+    """For each record of documents parsed verbatim, its stored and its recomputed hash, and a ``status``."""
+    stored, computed = F.col("sha256_hash"), F.col("computed_hash")
+    status = F.when(stored == computed, "match").when(stored != "", "mismatch").otherwise("missing")
+    table = [*VERSION, "file_name", "schema_name", "table_name"]
+    return (
+        documents.select(*table, F.posexplode("column_list").alias("index", "record"))
+        .where(F.col("record").isNotNull())
+        .select(*table, "index", "record.*")
+        .withColumn("extended_properties", dump_json(F.col("extended_properties"), keep_nulls=True))
+        .withColumn("computed_hash", definition_hash(*FINGERPRINTED))
+        .select(
+            *VERSION,
+            "file_name",
+            (F.col("index") + 1).alias("list_position"),
+            "full_field_name",
+            stored.alias("stored_hash"),
+            computed,
+            status.alias("status"),
+        )
+    )
+
+
 def nest_table_documents(catalog: DataFrame) -> DataFrame:
     """One snapshot document per table of a stamped ``column_catalog``.
 
@@ -200,7 +245,20 @@ def attach_load_order(documents: DataFrame, order: DataFrame, how: str = "left")
     reported; ``how="inner"`` leaves it out, as merging two dumps does.
     """
     positions = order.withColumn("full_table_name", bracketed("schema_name", "table_name"))
-    return documents.join(positions.select(*TABLE, *LOAD_POSITION), TABLE, how)
+    return documents.join(positions.select(*TABLE, *LOAD_POSITION), BY_TABLE, how)
+
+
+def _per_table(rows: DataFrame, name: str) -> DataFrame:
+    """Each table's distinct rows as one array. Repeats are merged before the shuffle."""
+    row = F.struct(*[column for column in rows.columns if column not in TABLE])
+    return rows.groupBy(*BY_TABLE).agg(F.collect_set(row).alias(name))
+
+
+def _with_column_value(columns: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Left join of one value per column, done by table so that neither side is shuffled by column."""
+    by_column = F.map_from_entries(F.collect_list(F.struct("column_id", name))).alias(name)
+    joined = columns.join(values.groupBy(*BY_TABLE).agg(by_column), BY_TABLE, "left")
+    return joined.withColumn(name, F.try_element_at(name, F.col("column_id")))
 
 
 def _gather_columns(catalog: DataFrame) -> DataFrame:

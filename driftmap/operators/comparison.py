@@ -8,13 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmap.functions.changes import ADDED, CHANGED, DELETED, UNCHANGED, differs
+from driftmap.functions.changes import ADDED, CHANGED, DELETED, UNCHANGED, differs, names_where
 from driftmap.functions.json_text import properties_json
 from driftmap.functions.names import bracket_list
-from driftmap.operators.pairs import is_matched, last_on_each_side, newest, with_differences
+from driftmap.operators.pairs import is_matched, last_on_each_side, newest, with_changed, with_differences
 from driftmap.operators.snapshots import explode_records, shown_hash
 from driftmap.operators.versions import COMPARISON, assign_sides
-from driftmap.schemas import VERSION, member_name
+from driftmap.schemas import FURTHER_MEMBERS, VERSION, member_name
 
 HASH_ATTRIBUTE = member_name("sha256_hash")
 RANK_ATTRIBUTE = member_name("hierarchy")
@@ -116,15 +116,45 @@ def match_snapshots(documents: DataFrame, comparisons: DataFrame, *, shared: boo
     return pair_records(current_sides(document_sides(documents, comparisons, shared=shared)))
 
 
+def match_all_documents(documents: DataFrame, comparisons: DataFrame) -> DataFrame:
+    """``match_snapshots`` where two documents of one file name are different tables and both take part.
+
+    Whole documents are shuffled by table, so their many records are paired without being shuffled.
+    """
+    return pair_records(document_sides(documents, comparisons).repartition(*COMPARED_FILE))
+
+
 def with_actions(pairs: DataFrame, ignore: Collection[str] = ()) -> DataFrame:
-    """``with_differences`` for all attributes of a column but those named in ``ignore``."""
-    unknown = set(ignore) - {attribute.name for attribute in ATTRIBUTES}
-    if unknown:
-        raise ValueError(f"Cannot ignore attributes that are not compared: {sorted(unknown)}")
+    """``with_differences`` for all attributes of a column but those named in ``ignore``.
+
+    If the records have further members, those of the new one are attributes too, listed before the rank.
+    """
     tests = {each.name: each.differs() for each in ATTRIBUTES if each.name not in ignore}
+    if FURTHER_MEMBERS in pairs.schema["new"].dataType.names:
+        rank = {RANK_ATTRIBUTE: tests.pop(RANK_ATTRIBUTE, F.lit(False))}
+        further = F.filter(_changed_members(), lambda name: ~name.isin(list(ignore)))
+        return with_changed(pairs, F.concat(names_where(tests), further, names_where(rank)))
+    if unknown := set(ignore) - {attribute.name for attribute in ATTRIBUTES}:
+        raise ValueError(f"Cannot ignore attributes that are not compared: {sorted(unknown)}")
     return with_differences(pairs, tests)
 
 
+def _changed_members() -> Column:
+    """The names of the new record's further members that differ, where one the old record lacks is null."""
+    new, old = (F.col(side)[FURTHER_MEMBERS] for side in ("new", "old"))
+
+    def as_text(name: Column, value: Column) -> Column:
+        return F.to_json(F.array(name, F.lower(value)))
+
+    def texts(members: Column) -> Column:
+        return F.zip_with(members["key"], members["value"], as_text)
+
+    lacking = F.transform(F.array_except(new["key"], old["key"]), lambda name: as_text(name, F.lit(None)))
+    differing = F.array_except(texts(new), F.concat(texts(old), lacking))
+    names = F.transform(differing, lambda text: F.get_json_object(text, "$[0]"))
+    return F.when(new != old, names).otherwise(F.array())
+
+
 def changed_attributes(pairs: DataFrame) -> DataFrame:
     """One row per matched pair and differing attribute, with both values as text."""
 

@@ -7,14 +7,14 @@ cluster like any other rows.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmap.functions.json_text import is_intact, parse_object, split_objects
+from driftmap.functions.json_text import is_intact, parse_object, parse_with_further_members, split_objects
 from driftmap.functions.names import document_file_name
 from driftmap.functions.text import contains_ignoring_case, is_blank, line_content, parse_timestamp
 from driftmap.operators.relational import join_lookup, last_per_key, union_all
@@ -22,6 +22,7 @@ from driftmap.schemas import (
     COLUMN_RECORD,
     DUMP,
     DUMP_OBJECT,
+    FURTHER_MEMBERS,
     LOAD_POSITION,
     RECORD_TIMESTAMPS,
     UNKNOWN_TABLE,
@@ -32,44 +33,43 @@ from driftmap.scratch import stage
 
 SCHEMA = "schema"
 HIERARCHY = "hierarchy"
+KINDS = (SCHEMA, HIERARCHY)
 OK = "ok"
 LINE = [*DUMP, "line_no"]
 DOCUMENT = ["file_name", "schema_name", "table_name", "column_list", *LOAD_POSITION]
 
 
-class Markers(NamedTuple):
-    """What bounds a dump's payload: a text in its first line and a regex found in its last."""
-
-    start: str
-    end: str
+@dataclass(frozen=True)
+class Markers:
+    """What bounds each kind of dump's payload: a text in its first line and a regex found in its last.
 
+    The defaults are how the first and the last object of a dump begin and end.
+    """
 
-# How the first and the last object of each kind of dump begin and end.
-MARKERS = {
-    SCHEMA: Markers(start='{"schema_name":', end=r"\}\]\}\z"),
-    HIERARCHY: Markers(start='{"FullTableName":', end=r"\}"),
-}
+    schema_start: str = '{"schema_name":'
+    schema_end: str = r"\}\]\}\z"
+    hierarchy_start: str = '{"FullTableName":'
+    hierarchy_end: str = r"\}"
 
 
-def mark_lines(lines: DataFrame, markers: Mapping[str, Markers] = MARKERS) -> DataFrame:
+def mark_lines(lines: DataFrame, markers: Markers = Markers()) -> DataFrame:
     """The lines of known kinds of dump, flagged ``is_blank``, ``is_start`` and ``is_end``."""
-    kind, text = F.col("dump_kind"), F.col("line_text")
-    starts = [F.when(kind == k, contains_ignoring_case(text, m.start)) for k, m in markers.items()]
-    ends = [F.when(kind == k, text.rlike(m.end)) for k, m in markers.items()]
-    return (
-        lines.where(kind.isin(*markers))
-        .withColumn("line_text", line_content("line_text"))
-        .withColumns(
-            {
-                "is_blank": is_blank(text),
-                "is_start": F.coalesce(*starts),
-                "is_end": F.coalesce(*ends),
-            }
-        )
-    )
+    text = F.col("line_text")
+
+    def by_kind(test: Callable[[str], Column], schema: str, hierarchy: str) -> Column:
+        return F.when(F.col("dump_kind") == SCHEMA, test(schema)).otherwise(test(hierarchy))
 
+    holds = partial(contains_ignoring_case, text)
+    flags = {
+        "is_blank": is_blank(text),
+        "is_start": by_kind(holds, markers.schema_start, markers.hierarchy_start),
+        "is_end": by_kind(text.rlike, markers.schema_end, markers.hierarchy_end),
+    }
+    known = lines.where(F.col("dump_kind").isin(*KINDS))
+    return known.withColumn("line_text", line_content("line_text")).withColumns(flags)
 
-def payload_bounds(marked: DataFrame, *aggregates: Column) -> DataFrame:
+
+def payload_bounds(marked: DataFrame, *aggregates: Column, keys: Sequence[str] = DUMP) -> DataFrame:
     """Per dump of marked lines: its ``status`` and, if ok, where its payload lies."""
     first = F.min(F.when(F.col("is_start"), F.col("line_no")))
     last = F.max(F.when(F.col("is_end"), F.col("line_no")))
@@ -79,7 +79,7 @@ def payload_bounds(marked: DataFrame, *aggregates: Column) -> DataFrame:
         .when(last >= first, OK)
         .otherwise("no_end")
     )
-    return marked.groupBy(*DUMP).agg(
+    return marked.groupBy(*keys).agg(
         status.alias("status"),
         F.when(last >= first, first).alias("first_line_no"),
         F.when(last >= first, last).alias("last_line_no"),
@@ -87,30 +87,27 @@ def payload_bounds(marked: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
-def measure_payloads(marked: DataFrame, traits: Sequence[str] = (), **sums: Column) -> DataFrame:
-    """``payload_bounds`` plus ``total_lines`` and sums over the payload. Repeated lines count once.
-
-    ``traits`` are columns that all lines of a dump share and that the result should keep.
-    """
+def measure_payloads(marked: DataFrame, keys: Sequence[str] = DUMP, **sums: Column) -> DataFrame:
+    """``payload_bounds`` plus ``total_lines`` and sums over the payload. Repeated lines count once."""
     measures = [value.alias(name) for name, value in sums.items()]
-    flags = ["is_blank", "is_start", "is_end"]
-    lines = stage(marked.select(*LINE, *flags, *traits, *measures).dropDuplicates(LINE))
-    shared = [F.min(name).alias(name) for name in traits]
-    bounds = payload_bounds(lines, F.count("*").alias("total_lines"), *shared)
+    line = [*keys, "line_no"]
+    lines = stage(marked.select(*line, "is_blank", "is_start", "is_end", *measures).dropDuplicates(line))
+    bounds = payload_bounds(lines, F.count("line_no").alias("total_lines"), keys=keys)
     return (
-        join_lookup(lines.drop(*traits), bounds, DUMP)
+        join_lookup(lines, bounds, keys)
         .groupBy(*bounds.columns)
         .agg(*[F.sum(F.when(_in_payload(), F.col(name))).alias(name) for name in sums])
     )
 
 
-def parse_lines(lines: DataFrame, schema: str = DUMP_OBJECT) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: str = DUMP_OBJECT, all_members: bool = False) -> DataFrame:
     """Parse each line into ``objects``, or flag it ``is_bad``; only bad lines keep their text.
 
     A good line holds valid JSON objects that fit the declared schema and, between them, only
-    commas, square brackets and white space.
+    commas, square brackets and white space. With ``all_members``, records keep undeclared members.
     """
-    objects = F.transform(split_objects(F.col("line_text")), lambda text: parse_object(text, schema))
+    parse = parse_with_further_members if all_members else parse_object
+    objects = F.transform(split_objects(F.col("line_text")), lambda text: parse(text, schema))
     return (
         lines.withColumn("objects", objects)
         .withColumn("is_bad", ~F.forall("objects", is_intact))
@@ -123,7 +120,7 @@ def parse_lines(lines: DataFrame, schema: str = DUMP_OBJECT) -> DataFrame:
     )
 
 
-def expand_lines(parsed: DataFrame) -> DataFrame:
+def expand_lines(parsed: DataFrame, all_members: bool = False) -> DataFrame:
     """One row per object of ``parse_lines``, as a document with its ``position`` in the line, from 1.
 
     A line without objects keeps one row, whose position is null.
@@ -133,7 +130,7 @@ def expand_lines(parsed: DataFrame) -> DataFrame:
         *kept,
         (F.col("index") + 1).alias("position"),
         (F.coalesce("object.table_name", F.lit("")) == "").alias("is_unnamed"),
-        *document_fields(F.col("object")),
+        *document_fields(F.col("object"), all_members),
     )
 
 
@@ -142,13 +139,14 @@ def line_documents(expanded: DataFrame) -> DataFrame:
     return expanded.where(F.col("position").isNotNull()).select(*LINE, "position", "is_unnamed", *DOCUMENT)
 
 
-def document_fields(dumped: Column) -> list[Column]:
+def document_fields(dumped: Column, all_members: bool = False) -> list[Column]:
     """A parsed dump object as the fields of a snapshot document."""
+    fields = [*COLUMN_RECORD, FURTHER_MEMBERS] if all_members else COLUMN_RECORD
 
     def stored(element: Column) -> Column:
-        values = {name: element[member_name(name)] for name in COLUMN_RECORD}
+        values = {name: element[member_name(name)] for name in fields}
         values.update({name: parse_timestamp(values[name]) for name in RECORD_TIMESTAMPS})
-        return F.struct(*[value.alias(name) for name, value in values.items()])
+        return F.when(element.isNotNull(), F.struct(*[value.alias(name) for name, value in values.items()]))
 
     table_name = F.coalesce(F.nullif(dumped["table_name"], F.lit("")), F.lit(UNKNOWN_TABLE))
     return [
@@ -174,10 +172,17 @@ class ParsedDumps:
     verdicts: DataFrame
 
     @classmethod
-    def of(cls, dump_lines: DataFrame, markers: Mapping[str, Markers] = MARKERS) -> ParsedDumps:
+    def of(
+        cls,
+        dump_lines: DataFrame,
+        markers: Markers = Markers(),
+        schema: str = DUMP_OBJECT,
+        all_members: bool = False,
+    ) -> ParsedDumps:
         """Parse raw lines. A dump is accepted if it has a payload without a bad line."""
         distinct = dump_lines.select(*LINE, "line_text").dropDuplicates(LINE)
-        lines = stage(expand_lines(parse_lines(mark_lines(distinct, markers))))
+        parsed = parse_lines(mark_lines(distinct, markers), schema, all_members)
+        lines = stage(expand_lines(parsed, all_members))
         bounds = payload_bounds(lines)
         spoiled = _bad_payload_lines(lines, bounds).groupBy(*DUMP).count()
         is_accepted = (F.col("status") == OK) & F.col("count").isNull()
@@ -191,7 +196,7 @@ class ParsedDumps:
     def usable_versions(self) -> DataFrame:
         """The versions whose schema dump and hierarchy dump were both accepted."""
         accepted = self.verdicts.where("is_accepted").groupBy(*VERSION).count()
-        return accepted.where(F.col("count") == len((SCHEMA, HIERARCHY))).select(*VERSION)
+        return accepted.where(F.col("count") == len(KINDS)).select(*VERSION)
 
     def snapshots(self) -> DataFrame:
         """The last schema document of each table, with the position from its hierarchy document.

@@ -10,7 +10,8 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmap.schemas import BY_COLUMN, BY_TABLE, TABLE
+from driftmap.operators.relational import join_lookup
+from driftmap.schemas import BY_COLUMN, BY_TABLE, TABLE, VERSION, VERSIONED_RELATIONS
 
 # Schemas that hold default and change-capture objects, not the application's tables.
 EXCLUDED_SCHEMAS = ("dbo", "cdc")
@@ -23,23 +24,26 @@ SCHEMA_ORDER = ("reference", "master", "regulatory", "transactional")
 class Scope:
     """Which tables and columns count, and in which order their schemas load.
 
-    Patterns are SQL ``LIKE`` patterns, and case never matters. Only the table that owns a column is
-    tested, so a foreign key may still point out of scope.
+    A table or column counts if it is among the exact names or matches one of the SQL ``LIKE`` patterns,
+    or if neither is given. Case never matters. Only the table that owns a column is tested, so a
+    foreign key may still point out of scope.
     """
 
     excluded_schemas: Sequence[str] = EXCLUDED_SCHEMAS
     table_patterns: Sequence[str] = ()
     column_patterns: Sequence[str] = ()
     schema_order: Sequence[str] = SCHEMA_ORDER
+    table_names: Sequence[str] = ()
+    column_names: Sequence[str] = ()
 
     def has_table(self) -> Column:
         """Whether a row's ``schema_name`` and ``table_name`` are in scope."""
         excluded = F.lower("schema_name").isin([name.lower() for name in self.excluded_schemas])
-        return ~excluded & _like_any("table_name", self.table_patterns)
+        return ~excluded & _is_chosen("table_name", self.table_names, self.table_patterns)
 
     def has_column(self) -> Column:
         """Whether a row's ``column_name`` is in scope."""
-        return _like_any("column_name", self.column_patterns)
+        return _is_chosen("column_name", self.column_names, self.column_patterns)
 
     def schema_priority(self) -> Column:
         """The place of a row's ``schema_name`` in the schema order, from 1; null if not listed."""
@@ -61,6 +65,15 @@ class CatalogExport:
     def __init__(self, relation: Callable[[str], DataFrame]):
         self.relation = cache(relation)
 
+    def of_versions(self, versions: DataFrame) -> CatalogExport:
+        """The part of the export that belongs to the given distinct versions."""
+
+        def narrowed(name: str) -> DataFrame:
+            rows = self.relation(name)
+            return join_lookup(rows, versions, VERSION, "left_semi") if name in VERSIONED_RELATIONS else rows
+
+        return CatalogExport(narrowed)
+
     def distinct(self, name: str, *columns: str) -> DataFrame:
         """The distinct values of some columns of a relation, or its distinct rows."""
         return self.relation(name).select(list(columns) or "*").distinct()
@@ -89,10 +102,9 @@ class CatalogExport:
 
     @property
     def properties(self) -> DataFrame:
-        """One row per note on a column, or on a table if ``column_id`` is 0."""
+        """The notes on columns, or on a table if ``column_id`` is 0, with their repeats."""
         owner = {"major_id": "object_id", "minor_id": "column_id"}
-        notes = self.relation("sys_extended_properties").withColumnsRenamed(owner)
-        return notes.distinct()
+        return self.relation("sys_extended_properties").withColumnsRenamed(owner)
 
     @property
     def primary_keys(self) -> DataFrame:
@@ -101,6 +113,8 @@ class CatalogExport:
         return indexes.select(*TABLE, "index_id").distinct()
 
 
-def _like_any(name: str, patterns: Sequence[str]) -> Column:
-    matches = [F.col(name).ilike(pattern) for pattern in patterns]
+def _is_chosen(column: str, names: Sequence[str], patterns: Sequence[str]) -> Column:
+    matches = [F.col(column).ilike(pattern) for pattern in patterns]
+    if names:
+        matches.append(F.lower(column).isin([name.lower() for name in names]))
     return reduce(operator.or_, matches) if matches else F.lit(True)

@@ -17,6 +17,7 @@ from driftmap.functions.digests import definition_hash
 from driftmap.functions.names import bracket_list, bracketed, column_named, document_file_name
 from driftmap.operators.pairs import last_on_each_side, newest, with_differences
 from driftmap.operators.relational import join_lookup, union_all
+from driftmap.operators.versions import plain_version
 from driftmap.schemas import PRIMARY_KEY, RECORD_TIMESTAMPS
 from driftmap.scratch import stage
 
@@ -28,7 +29,7 @@ LAKE_ATTRIBUTES = ("column_order", "data_type")
 
 
 class ForeignKey(NamedTuple):
-    """A column that refers to a column of another table."""
+    """A column that refers to a column of its own or another table."""
 
     table: str
     column: str
@@ -59,11 +60,11 @@ class LakeModel:
     def load_waves(self) -> list[list[str]]:
         """The named and the related tables, in waves that each come after all their parents.
 
-        Raises ``graphlib.CycleError`` if the declared keys allow no such order.
+        A table's keys to itself do not count. Raises ``graphlib.CycleError`` if the others allow no order.
         """
         sorter = TopologicalSorter({table: () for table in self.tables})
         for key in self.foreign_keys:
-            sorter.add(key.table, key.parent)
+            sorter.add(key.table, *({key.parent} - {key.table}))
         sorter.prepare()
         waves = []
         while sorter.is_active():
@@ -102,7 +103,7 @@ def compare_catalogs(new: DataFrame, old: DataFrame) -> DataFrame:
         union_all([new.withColumn("is_new", F.lit(True)), old.withColumn("is_new", F.lit(False))])
         .groupBy(F.lower("table_name").alias("table_key"), F.lower("column_name").alias("column_key"))
         .agg(*last_on_each_side(record, F.struct("table_name", "column_order")))
-        .withColumns({"database_id": F.lit(0).cast("bigint"), "version_no": F.lit(2)})
+        .select("*", *plain_version(is_new=True))
         .transform(with_differences, tests)
     )
 
@@ -136,3 +137,20 @@ def with_broken_keys(rows: DataFrame, parents: Iterable[tuple[ForeignKey, DataFr
         flagged = join_lookup(flagged, dangling, [value], "left")
         tests[key.name] = F.col(flag)
     return flagged.select(*map(column_named, rows.columns), names_where(tests).alias("broken_keys"))
+
+
+def self_supporting(
+    rows: DataFrame, own_keys: Sequence[ForeignKey], parents: Sequence[tuple[ForeignKey, DataFrame]]
+) -> DataFrame:
+    """The key columns of the rows that can be loaded into a table with keys to itself.
+
+    Rows that dangle are taken away until none does, so rows that refer to each other in a circle stay.
+    """
+    needed = {name for key in own_keys for name in (key.column, key.parent_column)}
+    needed |= {key.column for key, _ in parents}
+    sound = rows.select(*map(column_named, sorted(needed)))
+    while True:
+        flagged = stage(with_broken_keys(sound, [*parents, *((key, sound) for key in own_keys)]))
+        sound, parents = flagged.where(F.size("broken_keys") == 0).drop("broken_keys"), []
+        if flagged.where(F.size("broken_keys") > 0).isEmpty():
+            return sound

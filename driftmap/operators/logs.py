@@ -15,7 +15,7 @@ from driftmap.schemas import LOG_RECORD, VERSION
 
 LOG_LINE = [*VERSION, "line_no"]
 
-_RECORD, _BLANK, _HEADER = "record", "blank", "header"
+_RECORD, _BLANK, _HEADER, _MALFORMED_NAME = "record", "blank", "header", "malformed_field_name"
 
 
 def distinct_lines(log_lines: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
         .when((fields["FullFieldName"] == "FullFieldName") & (fields["Action"] == "Action"), _HEADER)
         .when(~fields["Action"].isin(*ACTIONS).eqNullSafe(True), "unknown_action")
         .when(is_field_name(fields["FullFieldName"]), _RECORD)
-        .otherwise("malformed_field_name")
+        .otherwise(_MALFORMED_NAME)
     )
     # Generating the struct keeps later filters from being pushed into copies of the CSV parser.
     return (
@@ -74,6 +74,13 @@ def log_records(log: DataFrame) -> DataFrame:
     return log.where(is_field_name(name)).withColumns({**field_name_parts(name), "log_position": log_order()})
 
 
+def unsummarized_rows(log: DataFrame) -> DataFrame:
+    """The rows of a ``change_log`` that ``log_records`` leaves out, with the ``reason``."""
+    return log.where(~is_field_name(F.coalesce("FullFieldName", F.lit("")))).withColumn(
+        "reason", F.lit(_MALFORMED_NAME)
+    )
+
+
 def _is_reject() -> Column:
     return ~F.col("verdict").isin(_RECORD, _BLANK, _HEADER)
 

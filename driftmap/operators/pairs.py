@@ -48,6 +48,11 @@ def newest(field: str) -> Column:
 
 def with_differences(pairs: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
     """Add ``changed``, the names of the tests that hold for a matched pair, and its ``action``."""
-    return pairs.withColumn("changed", F.when(is_matched(), names_where(tests))).withColumn(
+    return with_changed(pairs, names_where(tests))
+
+
+def with_changed(pairs: DataFrame, names: Column) -> DataFrame:
+    """Add ``changed``, which for a matched pair is the given array of names, and its ``action``."""
+    return pairs.withColumn("changed", F.when(is_matched(), names)).withColumn(
         "action", row_action(F.col("new"), F.col("old"), F.col("changed"))
     )

@@ -53,10 +53,10 @@ def foreign_key_scores(export: CatalogExport) -> DataFrame:
         "indexing": F.concat_ws(" ", "is_unique", "is_indexed"),
     }
     examples = (
-        flag_primary_keys(export.columns, export)
+        columns_in_scope(export.relation("sys_columns"), tables, EVERYTHING)
+        .transform(flag_primary_keys, export)
         .join(indexed.withColumn("is_indexed", F.lit(True)), COLUMN, "left")
         .join(declared.withColumn("is_declared", F.lit(True)), COLUMN, "left")
-        .transform(columns_in_scope, tables, EVERYTHING)
         .withColumn("words", name_words("column_name"))
         .select(
             *COLUMN,

@@ -17,6 +17,11 @@ from driftmap.schemas import VERSION
 COMPARISON = [*VERSION, "previous_database_id", "previous_version_no"]
 
 
+def plain_version(is_new: bool) -> list[Column]:
+    """The version of one of two things that have no ids: 1 for the old and 2 for the new, of database 0."""
+    return [F.lit(0).cast("bigint").alias("database_id"), F.lit(2 if is_new else 1).alias("version_no")]
+
+
 def version_sequence(rows: DataFrame) -> DataFrame:
     """Each version found in ``rows`` with its ``previous_version_no`` and ``next_version_no``."""
     history = Window.partitionBy("database_id").orderBy("version_no")
@@ -64,6 +69,16 @@ def baseline_comparisons(rows: DataFrame, register: DataFrame) -> DataFrame:
     return join_lookup(copies, baselines, ["previous_database_id"]).select(*COMPARISON)
 
 
+def compared_versions(comparisons: DataFrame) -> DataFrame:
+    """The versions on either side of the comparisons, some of them twice."""
+    return comparisons.select(*VERSION).union(comparisons.select(*COMPARISON[len(VERSION) :]))
+
+
+def comparisons_with(versions: DataFrame, comparisons: DataFrame) -> DataFrame:
+    """The comparisons that have one of the versions on either side."""
+    return assign_sides(versions.select(*VERSION).distinct(), comparisons).select(*COMPARISON).distinct()
+
+
 def assign_sides(rows: DataFrame, comparisons: DataFrame, *, shared: bool = False) -> DataFrame:
     """Repeat each row for every comparison its version is in, and flag its side as ``is_new``.
 

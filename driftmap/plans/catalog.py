@@ -7,16 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftmap.functions.json_text import properties_json
 from driftmap.operators import catalog, catalog_checks, catalog_history
 from driftmap.operators.dumps import SCHEMA
-from driftmap.operators.export import DEFAULT_SCOPE, EXCLUDED_SCHEMAS, Scope
+from driftmap.operators.export import DEFAULT_SCOPE, EXCLUDED_SCHEMAS, CatalogExport, Scope
 from driftmap.operators.relational import join_lookup
 from driftmap.operators.versions import newest_versions
 from driftmap.schemas import COLUMN, COLUMN_RECORD, TABLE, VERSION
 from driftmap.scratch import stage
+from driftmap.sources.dump_files import DumpStore
 from driftmap.sources.output import OutputFolder
 from driftmap.sources.tables import read_export, read_input
-from driftmap.sources.text_files import DumpStore
 
 _NAMES = ["schema_name", "table_name", "column_name"]
 _FINGERPRINT = ["full_field_name", "sha256_hash"]
@@ -54,17 +55,16 @@ def filter_scope(
 def describe_columns(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Render each column's sized type, its nullability and its table's kind as text."""
     export = read_export(spark, data_dir)
-    columns = catalog.columns_in_scope(export.columns, export.tables, scope)
-    return catalog.describe_columns(columns, export.relation("sys_types")).select(
+    columns = catalog.describe_columns(export.relation("sys_columns"), export.relation("sys_types"))
+    tables = catalog.describe_tables(export.relation("sys_tables"))
+    return catalog.columns_in_scope(columns, tables, scope).select(
         *COLUMN, *_NAMES, "data_type", "data_type_with_size", "is_nullable", "table_type"
     )
 
 
 def flag_primary_keys(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Tell for each column whether it is part of its table's primary key."""
-    export = read_export(spark, data_dir)
-    flagged = catalog.flag_primary_keys(export.columns, export)
-    return catalog.columns_in_scope(flagged, export.tables, scope).select(*COLUMN, *_NAMES, "is_unique")
+    return _flagged_columns(read_export(spark, data_dir), scope)
 
 
 def resolve_column_keys(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -90,7 +90,7 @@ def collect_column_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         catalog.column_properties(export)
         .join(export.columns, COLUMN, "left_semi")
-        .select(*COLUMN, count, "extended_properties")
+        .select(*COLUMN, count, properties_json(F.col("property_list")).alias("extended_properties"))
     )
 
 
@@ -163,13 +163,15 @@ def current_catalog_merge(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
+def _flagged_columns(export: CatalogExport, scope: Scope) -> DataFrame:
+    named = export.relation("sys_columns").select(*COLUMN, "column_name")
+    columns = catalog.columns_in_scope(named, export.relation("sys_tables"), scope)
+    return catalog.flag_primary_keys(columns, export).select(*COLUMN, *_NAMES, "is_unique")
+
+
 def _keyed_columns(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
     export = read_export(spark, data_dir)
-    return (
-        catalog.flag_primary_keys(export.columns, export)
-        .transform(catalog.resolve_foreign_keys, export)
-        .transform(catalog.columns_in_scope, export.tables, scope)
-    )
+    return catalog.resolve_foreign_keys(_flagged_columns(export, scope), export)
 
 
 def _stamped_catalog(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:

@@ -4,26 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from driftmap.functions.changes import ACTION_COUNTS
+from driftmap.functions.names import document_file_name
 from driftmap.operators import catalog
-from driftmap.operators.comparison import change_log, document_sides, match_snapshots, pair_records
+from driftmap.operators.comparison import change_log, match_all_documents, match_snapshots
 from driftmap.operators.dependencies import DependencyGraph
-from driftmap.operators.dumps import ParsedDumps
+from driftmap.operators.dumps import Markers, ParsedDumps
 from driftmap.operators.export import DEFAULT_SCOPE, Scope
 from driftmap.operators.load_order import load_order
-from driftmap.operators.snapshots import column_count
-from driftmap.operators.versions import successive_comparisons
-from driftmap.schemas import LOAD_POSITION, TABLE, VERSION
+from driftmap.operators.summaries import DETAIL
+from driftmap.operators.versions import compared_versions, comparisons_with, successive_comparisons
+from driftmap.plans.catalog import schema_metadata_extract
+from driftmap.plans.ordering import table_sequence_export
+from driftmap.schemas import BY_TABLE, LOAD_POSITION, TABLE, VERSION, VERSION_FIELDS
 from driftmap.scratch import stage
+from driftmap.session import run_together
 from driftmap.sources.archive import INSTALLMENTS, ComparisonArchive
-from driftmap.sources.ingestion import save_damaged, save_snapshots
+from driftmap.sources.dump_files import DumpNames, fleet_dumps, plain_dumps
+from driftmap.sources.ingestion import log_file_records, save_damaged, save_snapshots
 from driftmap.sources.json_documents import read_table_files
 from driftmap.sources.output import OutputFolder
-from driftmap.sources.reports import write_all_reports
+from driftmap.sources.reports import log_report, write_all_reports, write_reports, write_summaries
 from driftmap.sources.tables import read_export, read_input
-from driftmap.sources.text_files import read_dump_files
+from driftmap.sources.text_files import read_parts
 
 
 def schema_drift_report(
@@ -33,14 +41,18 @@ def schema_drift_report(
     run_time: datetime | None = None,
     ignore: Sequence[str] = (),
     strict: bool = False,
+    markers: Markers = Markers(),
+    all_members: bool = False,
 ) -> DataFrame:
     """The main job: from raw dumps to every database's comparison log and both summaries.
 
     Stores the merged ``snapshots`` and the ``dump_rejects``, and returns the detailed summary. A
     version with a rejected dump is passed over, and its neighbours are compared with each other.
+    With ``all_members``, whatever else the column records hold is compared too.
     """
-    lines = read_input(spark, data_dir, "dump_lines")
-    return _report_on_dumps(lines, OutputFolder(spark, output_dir), run_time, ignore, strict)
+    dumps = ParsedDumps.of(read_input(spark, data_dir, "dump_lines"), markers, all_members=all_members)
+    output = OutputFolder(spark, output_dir)
+    return write_all_reports(output, *_compare_dumps(dumps, None, output, ignore, strict), run_time, strict)
 
 
 def dump_files_drift_report(
@@ -50,10 +62,78 @@ def dump_files_drift_report(
     run_time: datetime | None = None,
     ignore: Sequence[str] = (),
     strict: bool = False,
+    names: DumpNames = DumpNames(),
+    markers: Markers = Markers(),
+    all_members: bool = False,
+) -> DataFrame:
+    """The main job on dump files, whose rejects also name their file.
+
+    ``dump_dir`` holds ``database_id=<id>/version_no=<number>`` folders, or is the output folder of
+    ``schema_metadata_extract`` and ``table_sequence_export``.
+    """
+    files, output = fleet_dumps(spark, dump_dir, names), OutputFolder(spark, output_dir)
+    dumps = ParsedDumps.of(read_parts(files), markers, all_members=all_members)
+    return write_all_reports(output, *_compare_dumps(dumps, files, output, ignore, strict), run_time, strict)
+
+
+def two_folder_drift_report(
+    spark: SparkSession,
+    new_dir: str,
+    old_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    ignore: Sequence[str] = (),
+    strict: bool = False,
+    names: DumpNames = DumpNames(),
+    markers: Markers = Markers(),
+    all_members: bool = False,
+) -> DataFrame:
+    """Compare the dumps in two plain folders, write all three reports and return the comparison log.
+
+    In stores and reports the two are versions 1 and 2 of database 0. A rejected dump leaves no rows.
+    """
+    files, output = plain_dumps(spark, new_dir, old_dir, names), OutputFolder(spark, output_dir)
+    dumps = ParsedDumps.of(read_parts(files), markers, all_members=all_members)
+    log, comparisons = _compare_dumps(dumps, files, output, ignore, strict)
+    write_all_reports(output, log, comparisons, run_time, strict)
+    return log.drop(*VERSION)
+
+
+def compare_dump_files(
+    spark: SparkSession,
+    dump_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    ignore: Sequence[str] = (),
+    strict: bool = False,
+    names: DumpNames = DumpNames(),
+    markers: Markers = Markers(),
+) -> DataFrame:
+    """Like ``dump_files_drift_report``, but write only the comparison log, and return its ``path``."""
+    files, output = fleet_dumps(spark, dump_dir, names), OutputFolder(spark, output_dir)
+    log, _ = _compare_dumps(ParsedDumps.of(read_parts(files), markers), files, output, ignore, strict)
+    (path,) = write_reports(output, log_report(log), run_time).values()
+    return spark.range(1).select(F.lit(path).alias("path"))
+
+
+def chained_drift_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    ignore: Sequence[str] = (),
+    scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
-    """The main job on ``.dat`` files in ``database_id=<id>/version_no=<number>`` folders."""
-    lines = read_dump_files(spark, dump_dir)
-    return _report_on_dumps(lines, OutputFolder(spark, output_dir), run_time, ignore, strict)
+    """Run the separate jobs in turn, each on the files of the one before: extract, compare, summarize.
+
+    Returns the detailed summary, with the number of ``log_rows`` that were read back for each table.
+    """
+    output, run_time = OutputFolder(spark, output_dir), run_time or datetime.now()
+    extractions = (schema_metadata_extract, table_sequence_export)
+    run_together(spark, *[partial(job, spark, data_dir, output.path, scope) for job in extractions])
+    log_path = compare_dump_files(spark, output.path, output.path, run_time, ignore).first().path
+    _, tables = write_summaries(output, *log_file_records(output, log_path), run_time)
+    return tables.select(*DETAIL, sum(map(F.col, ACTION_COUNTS)).alias("log_rows"))
 
 
 def catalog_drift_report(
@@ -63,17 +143,34 @@ def catalog_drift_report(
     run_time: datetime | None = None,
     ignore: Sequence[str] = (),
     scope: Scope = DEFAULT_SCOPE,
+    only_new: bool = False,
 ) -> DataFrame:
     """Extract, rank and compare successive catalog exports, and write all three reports.
 
-    Stores the ranked ``catalog_snapshots`` and returns the comparison log.
+    Stores the ranked ``catalog_snapshots`` and returns the comparison log. With ``only_new``, just the
+    versions that no earlier run into this folder has reported are extracted, and compared with their
+    stored neighbours.
     """
-    output, tables = OutputFolder(spark, output_dir), read_input(spark, data_dir, "sys_tables")
-    stored = output.save("catalog_snapshots", VERSION, _ranked_documents(spark, data_dir, scope), tables)
-    comparisons = stage(successive_comparisons(tables))
-    # Two documents of one file name are different tables here, not rewrites, so both take part.
-    log = stage(change_log(pair_records(document_sides(stored, comparisons)), ignore))
+    output, export = OutputFolder(spark, output_dir), read_export(spark, data_dir)
+    snapshots = output.store("catalog_snapshots", VERSION)
+    reported = output.store("reported_versions", VERSION, VERSION_FIELDS)
+    versions = export.distinct("sys_tables", *VERSION)
+    if only_new:
+        versions = stage(versions.join(reported.read(), VERSION, "left_anti"))
+        export = export.of_versions(versions)
+        comparisons = comparisons_with(versions, successive_comparisons(versions.union(reported.read())))
+    else:
+        comparisons = successive_comparisons(versions)
+
+    columns = catalog.column_catalog(export, read_input(spark, data_dir, "db_versions"), scope)
+    order, comparisons = run_together(
+        spark, lambda: load_order(DependencyGraph(export, scope)), partial(stage, comparisons)
+    )
+    snapshots.replace(catalog.attach_load_order(catalog.nest_table_documents(columns), order), versions)
+    stored = snapshots.read_matching(compared_versions(comparisons)) if only_new else snapshots.last_written()
+    log = stage(change_log(match_all_documents(stored, comparisons), ignore))
     write_all_reports(output, log, comparisons, run_time)
+    reported.replace(versions)
     return log
 
 
@@ -83,10 +180,12 @@ def snapshot_drift_report(
     output_dir: str | None = None,
     run_time: datetime | None = None,
     ignore: Sequence[str] = (),
+    strict: bool = False,
 ) -> DataFrame:
     """Compare successive stored snapshots, write all three reports and return the detailed one."""
     documents = read_input(spark, data_dir, "snapshot_docs")
-    return _report(documents, documents, OutputFolder(spark, output_dir), run_time, ignore)
+    log, comparisons = _compare(documents, documents, ignore)
+    return write_all_reports(OutputFolder(spark, output_dir), log, comparisons, run_time, strict)
 
 
 def table_files_drift_report(
@@ -97,15 +196,21 @@ def table_files_drift_report(
     ignore: Sequence[str] = (),
     skip: Sequence[str] = (),
     strict: bool = False,
+    old_dir: str | None = None,
+    all_members: bool = False,
 ) -> DataFrame:
-    """All three reports from snapshots kept as one JSON file per table, in folders by version.
+    """All three reports from snapshots kept as one JSON file per table. Returns the comparison log.
 
-    A damaged file goes to ``damaged_documents``, and its table then shows as added or deleted.
+    ``snapshot_dir`` holds folders by database and version. With ``old_dir``, it is instead the plain
+    folder of the new version. A damaged file goes to ``damaged_documents``, and its table then shows
+    as added or deleted.
     """
     output = OutputFolder(spark, output_dir)
-    documents, damaged = read_table_files(spark, snapshot_dir, skip)
-    save_damaged(output, damaged, strict=strict)
-    return _report(documents, documents, output, run_time, ignore)
+    folder = read_table_files(spark, snapshot_dir, old_dir, skip, all_members)
+    save_damaged(output, folder.damaged, strict=strict)
+    log, comparisons = _compare(folder.documents, folder.versions, ignore)
+    write_all_reports(output, log, comparisons, run_time, strict)
+    return log
 
 
 def resume_comparisons(
@@ -119,32 +224,23 @@ def resume_comparisons(
 
 def attach_load_order(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """List each exported table's document with its load position, null if the order omits it."""
-    return _ranked_documents(spark, data_dir, scope).select(
-        *TABLE, "file_name", column_count(), *LOAD_POSITION
+    export = read_export(spark, data_dir)
+    tables = (
+        catalog.column_catalog(export, scope=scope)
+        .groupBy(*BY_TABLE, document_file_name("schema_name", "table_name").alias("file_name"))
+        .agg(F.count("*").cast("int").alias("column_count"))
     )
+    ranked = catalog.attach_load_order(tables, load_order(DependencyGraph(export, scope)))
+    return ranked.select(*TABLE, "file_name", "column_count", *LOAD_POSITION)
 
 
-def _ranked_documents(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
-    export, register = read_export(spark, data_dir), read_input(spark, data_dir, "db_versions")
-    documents = catalog.nest_table_documents(catalog.column_catalog(export, register, scope))
-    return catalog.attach_load_order(documents, load_order(DependencyGraph(export, scope)))
-
+def _compare_dumps(
+    dumps: ParsedDumps, files: DataFrame | None, output: OutputFolder, ignore: Sequence[str], strict: bool
+) -> tuple[DataFrame, DataFrame]:
+    return _compare(save_snapshots(output, dumps, files, strict=strict), dumps.usable_versions(), ignore)
 
-def _report_on_dumps(
-    lines: DataFrame, output: OutputFolder, run_time: datetime | None, ignore: Sequence[str], strict: bool
-) -> DataFrame:
-    dumps = ParsedDumps.of(lines)
-    stored = save_snapshots(output, dumps, strict=strict)
-    return _report(stored, dumps.usable_versions(), output, run_time, ignore)
 
-
-def _report(
-    documents: DataFrame,
-    versions: DataFrame,
-    output: OutputFolder,
-    run_time: datetime | None,
-    ignore: Sequence[str],
-) -> DataFrame:
+def _compare(documents: DataFrame, versions: DataFrame, ignore: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The staged log of successive versions, and their comparisons."""
     comparisons = stage(successive_comparisons(versions))
-    log = stage(change_log(match_snapshots(documents, comparisons), ignore))
-    return write_all_reports(output, log, comparisons, run_time)
+    return stage(change_log(match_snapshots(documents, comparisons), ignore)), comparisons

@@ -18,8 +18,7 @@ _DUMPED_COLUMN = {
 
 _DETAIL_OF_LOG = f"""
     positioned AS (SELECT *, [lower(FullFieldName), lower(FileName)] AS place FROM log),
-    {NAMED_ENTRIES}, {DETAIL}
-    SELECT * FROM detail"""
+    {NAMED_ENTRIES}, {DETAIL}"""
 
 SCHEMA_DRIFT_REPORT = f"""
     WITH {MERGED},
@@ -30,28 +29,57 @@ SCHEMA_DRIFT_REPORT = f"""
                 FOR c IN from_json(json_extract(body, 'Columns'), '{json.dumps([_DUMPED_COLUMN])}')]
                 AS column_list
         FROM merged WHERE partner IS NOT NULL),
-    {RECORDS}, {successive("usable")}, {LOG}, {_DETAIL_OF_LOG}"""
+    {RECORDS}, {successive("usable")}, {LOG}, {_DETAIL_OF_LOG}
+    SELECT * FROM detail"""
 
-SNAPSHOT_DRIFT_REPORT = f"WITH {SUCCESSIVE_LOG}, {_DETAIL_OF_LOG}"
+SNAPSHOT_DRIFT_REPORT = f"WITH {SUCCESSIVE_LOG}, {_DETAIL_OF_LOG} SELECT * FROM detail"
 
-CATALOG_DRIFT_REPORT = f"""
-    WITH RECURSIVE {ORDER}, {CATALOG},
+# Expects ``ranked_columns``, fingerprinted catalog rows with their ``file_name`` and ``hierarchy``.
+_CATALOG_RECORDS = """
     property_sets AS (
         SELECT database_id, version_no, major_id AS object_id, minor_id AS column_order,
             list_sort(list(DISTINCT to_json([lower(property_name), lower(property_value)])::VARCHAR))
                 AS property_set
         FROM sys_extended_properties GROUP BY ALL),
     records AS MATERIALIZED (
-        SELECT f.*, hierarchy, property_set, f.schema_name || '.' || f.table_name || '.json' AS file_name,
-            lower(file_name) AS file_key, lower(full_field_name) AS field_key
-        FROM fingerprinted f LEFT JOIN ranked USING (database_id, version_no, object_id)
-        LEFT JOIN property_sets USING (database_id, version_no, object_id, column_order)
+        SELECT *, lower(file_name) AS file_key, lower(full_field_name) AS field_key
+        FROM ranked_columns LEFT JOIN property_sets USING (database_id, version_no, object_id, column_order)
         QUALIFY row_number() OVER (PARTITION BY database_id, version_no, file_key, field_key
             ORDER BY object_id DESC, column_order DESC, foreign_key_name DESC NULLS LAST,
-                constraint_object_id DESC) = 1),
-    {successive("sys_tables")}, {LOG}
+                constraint_object_id DESC) = 1)"""
+
+CATALOG_DRIFT_REPORT = f"""
+    WITH RECURSIVE {ORDER}, {CATALOG},
+    ranked_columns AS (
+        SELECT f.*, hierarchy, f.schema_name || '.' || f.table_name || '.json' AS file_name
+        FROM fingerprinted f LEFT JOIN ranked USING (database_id, version_no, object_id)),
+    {_CATALOG_RECORDS}, {successive("sys_tables")}, {LOG}
     SELECT * FROM log"""
 
+_DUMPED_NAME = "schema_name || '.' || if(table_name = '', 'UnknownTable', table_name) || '.json'"
+_TO_MILLISECONDS = ", ".join(
+    f"date_trunc('millisecond', {name})::TIMESTAMP AS {name}"
+    for name in ("TableCreatedOn", "TableUpdatedOn", "MetadataExtractedOn")
+)
+
+CHAINED_DRIFT_REPORT = f"""
+    WITH RECURSIVE {ORDER}, {CATALOG},
+    last_ranks AS (
+        SELECT database_id, version_no, lower({_DUMPED_NAME}) AS name_key,
+            arg_max(hierarchy, object_id) AS hierarchy
+        FROM ranked GROUP BY ALL),
+    ranked_columns AS (
+        FROM (SELECT *, {_DUMPED_NAME} AS file_name, lower(file_name) AS name_key FROM fingerprinted)
+        JOIN last_ranks USING (database_id, version_no, name_key)
+        QUALIFY object_id = max(object_id) OVER (PARTITION BY database_id, version_no, name_key)),
+    {_CATALOG_RECORDS},
+    dumped AS (
+        SELECT database_id, version_no FROM fingerprinted SEMI JOIN ranked USING (database_id, version_no)),
+    {successive("dumped")}, {LOG}, {_DETAIL_OF_LOG},
+    sizes AS (SELECT database_id, version_no, FullTableName, count(*) AS log_rows FROM in_tables GROUP BY ALL)
+    SELECT detail.* REPLACE ({_TO_MILLISECONDS}), log_rows
+    FROM detail JOIN sizes USING (database_id, version_no, FullTableName)"""
+
 ATTACH_LOAD_ORDER = f"""
     WITH RECURSIVE {ORDER}, {CATALOG}
     SELECT database_id, version_no, object_id, c.schema_name || '.' || c.table_name || '.json' AS file_name,

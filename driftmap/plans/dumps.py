@@ -5,29 +5,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftmap.operators.dumps import LINE, ParsedDumps, last_documents, mark_lines, measure_payloads
+from driftmap.operators.catalog import verify_fingerprints
+from driftmap.operators.dumps import (
+    LINE,
+    SCHEMA,
+    Markers,
+    ParsedDumps,
+    last_documents,
+    mark_lines,
+    measure_payloads,
+)
 from driftmap.operators.snapshots import all_properties, column_count
-from driftmap.schemas import DUMP, LOAD_POSITION, VERSION
-from driftmap.sources import text_files
+from driftmap.schemas import DUMP, LOAD_POSITION, VERBATIM_DUMP_OBJECT, VERSION
+from driftmap.sources.dump_files import DumpNames, fleet_dumps
 from driftmap.sources.ingestion import save_rejects, save_snapshots
 from driftmap.sources.output import OutputFolder
 from driftmap.sources.tables import read_input
+from driftmap.sources.text_files import read_text_lines
 
 _NAMES = ["file_name", "schema_name", "table_name"]
 
 
-def extract_dump_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_dump_payload(spark: SparkSession, data_dir: str, markers: Markers = Markers()) -> DataFrame:
     """Find the JSON between header and footer in every dump, or say why there is none."""
-    marked = mark_lines(read_input(spark, data_dir, "dump_lines"))
+    marked = mark_lines(read_input(spark, data_dir, "dump_lines"), markers)
     return measure_payloads(marked, payload_lines=F.lit(1)).select(
         *DUMP, "status", "first_line_no", "last_line_no", "payload_lines", "total_lines"
     )
 
 
-def inspect_dump_files(spark: SparkSession, dump_dir: str) -> DataFrame:
-    """Read a folder of dump files and report each one's encoding and where its payload lies."""
-    marked = mark_lines(text_files.read_dump_files(spark, dump_dir))
-    return measure_payloads(marked, ["encoding"], payload_chars=F.length("line_text")).select(
+def inspect_dump_files(
+    spark: SparkSession, dump_dir: str, names: DumpNames = DumpNames(), markers: Markers = Markers()
+) -> DataFrame:
+    """Report for each dump file of a folder, by its ``path``, the encoding and where the payload lies."""
+    marked = mark_lines(read_text_lines(fleet_dumps(spark, dump_dir, names)), markers)
+    return measure_payloads(marked, [*DUMP, "encoding", "path"], payload_chars=F.length("line_text")).select(
         *DUMP,
         "encoding",
         "status",
@@ -35,20 +47,25 @@ def inspect_dump_files(spark: SparkSession, dump_dir: str) -> DataFrame:
         F.col("first_line_no").alias("first_line"),
         F.col("last_line_no").alias("last_line"),
         "payload_chars",
+        "path",
     )
 
 
-def parse_dump_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_dump_documents(spark: SparkSession, data_dir: str, markers: Markers = Markers()) -> DataFrame:
     """Parse the payloads of sound dumps into one row per JSON object."""
-    documents = _parse(spark, data_dir).documents()
+    documents = _parse(spark, data_dir, markers).documents()
     return documents.select(*LINE, "position", *_NAMES, column_count(), "hierarchy", _property_chars())
 
 
 def dump_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    markers: Markers = Markers(),
 ) -> DataFrame:
     """Store the last document of each table and dump in ``dump_documents``; quarantine bad dumps."""
-    dumps, output = _parse(spark, data_dir), OutputFolder(spark, output_dir)
+    dumps, output = _parse(spark, data_dir, markers), OutputFolder(spark, output_dir)
     save_rejects(output, dumps, strict=strict, merging=False)
     winners = last_documents(dumps.documents(), F.count("*").alias("copies"))
     stored = output.save("dump_documents", DUMP, winners, scope=dumps.verdicts)
@@ -56,23 +73,39 @@ def dump_split(
 
 
 def dump_snapshot_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    markers: Markers = Markers(),
 ) -> DataFrame:
     """Merge each version's two dumps into ranked table documents, stored in ``snapshots``."""
-    stored = save_snapshots(OutputFolder(spark, output_dir), _parse(spark, data_dir), strict=strict)
+    stored = save_snapshots(OutputFolder(spark, output_dir), _parse(spark, data_dir, markers), strict=strict)
     return stored.select(*VERSION, *_NAMES, column_count(), *LOAD_POSITION)
 
 
 def quarantine_rejects(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    markers: Markers = Markers(),
 ) -> DataFrame:
     """Collect every error and warning about the dumps in ``dump_rejects``."""
-    stored = save_rejects(OutputFolder(spark, output_dir), _parse(spark, data_dir), strict=strict)
+    stored = save_rejects(OutputFolder(spark, output_dir), _parse(spark, data_dir, markers), strict=strict)
     return stored.select(*DUMP, "stage", "reason", "line_no", "position", "file_name", "is_fatal")
 
 
-def _parse(spark: SparkSession, data_dir: str) -> ParsedDumps:
-    return ParsedDumps.of(read_input(spark, data_dir, "dump_lines"))
+def verify_dump_fingerprints(spark: SparkSession, data_dir: str, markers: Markers = Markers()) -> DataFrame:
+    """Recompute every dumped column's fingerprint, to find altered documents before they show as drift."""
+    lines = read_input(spark, data_dir, "dump_lines").where(F.col("dump_kind") == SCHEMA)
+    documents = ParsedDumps.of(lines, markers, VERBATIM_DUMP_OBJECT).documents()
+    as_dumped = documents.withColumn("table_name", F.when(~F.col("is_unnamed"), F.col("table_name")))
+    return verify_fingerprints(last_documents(as_dumped))
+
+
+def _parse(spark: SparkSession, data_dir: str, markers: Markers) -> ParsedDumps:
+    return ParsedDumps.of(read_input(spark, data_dir, "dump_lines"), markers)
 
 
 def _property_chars() -> Column:

@@ -132,3 +132,14 @@ QUARANTINE_REJECTS = f"""
             position, file_name
         FROM merged WHERE partner IS NULL)
     SELECT *, reason NOT IN ('unnamed_table', 'no_hierarchy') AS is_fatal FROM problems"""
+
+# The statuses are left out, since SQL cannot tell a dumped null from an absent member.
+DUMPED_HASHES = f"""
+    WITH {MERGED},
+    elements AS (
+        SELECT *, unnest(records) AS element, generate_subscripts(records, 1)::INT AS list_position
+        FROM (SELECT *, json_extract(body, '$.Columns[*]') AS records FROM last_objects)
+        WHERE dump_kind = 'schema')
+    SELECT database_id, version_no, file_name, list_position,
+        (element ->> 'FullFieldName') AS full_field_name, (element ->> 'SHA256Hash') AS stored_hash
+    FROM elements WHERE json_type(element) = 'OBJECT'"""

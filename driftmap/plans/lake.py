@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
-from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +17,9 @@ from driftmap.sources.output import OutputFolder
 from driftmap.sources.reports import write_all_reports
 from driftmap.sources.tables import read_table
 
-# The model that the lake jobs use unless given another; its file also shows the format.
-RETAIL_LAKE = LakeModel.from_json((resources.files(__package__) / "retail_lake.json").read_text())
 
-
-def scan_lake_schemas(spark: SparkSession, lake_dir: str, model: LakeModel = RETAIL_LAKE) -> DataFrame:
-    """Build a column catalog of a lake from its file footers and its declared keys."""
+def scan_lake_schemas(spark: SparkSession, lake_dir: str, model: LakeModel = LakeModel()) -> DataFrame:
+    """Build a column catalog of a lake, by default of all its tables, from file footers and declared keys."""
     return declare_keys(scan_lake(spark, lake_dir, model.tables), model)
 
 
@@ -43,9 +40,12 @@ def compare_lakes(
 
 
 def copy_lake(
-    spark: SparkSession, lake_dir: str, output_dir: str | None = None, model: LakeModel = RETAIL_LAKE
+    spark: SparkSession, lake_dir: str, output_dir: str | None = None, model: LakeModel = LakeModel()
 ) -> DataFrame:
-    """Copy a lake's tables parents first, leaving out rows that would dangle."""
+    """Copy the model's tables, or all if it names none, parents first, leaving out rows that would dangle."""
+    if not model.tables:
+        scanned = scan_lake(spark, lake_dir).select("table_name").distinct()
+        model = replace(model, tables=[name for (name,) in scanned.toLocalIterator()])
     names = [name for wave in model.load_waves() for name in wave]
     tables = {name: read_table(spark, lake_dir, name) for name in names}
     return load_in_order(tables, model, OutputFolder(spark, output_dir))

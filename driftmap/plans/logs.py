@@ -5,14 +5,23 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftmap.operators import logs, summaries, trends
+from driftmap.operators.relational import union_all
+from driftmap.schemas import VERSION
 from driftmap.scratch import stage
-from driftmap.sources.ingestion import checked_log_records
+from driftmap.sources.ingestion import checked_log_records, log_file_records
 from driftmap.sources.output import OutputFolder
-from driftmap.sources.reports import detail_report, summary_report, write_reports
+from driftmap.sources.reports import (
+    DETAILED_SUMMARY,
+    SUMMARY,
+    detail_report,
+    summary_report,
+    write_reports,
+    write_summaries,
+)
 from driftmap.sources.tables import read_input
-from driftmap.sources.text_files import read_log_files
 
 
 def read_change_log(
@@ -56,18 +65,27 @@ def consolidated_summary(
 
 def summarize_log_files(
     spark: SparkSession,
-    log_dir: str,
+    log_path: str,
     output_dir: str | None = None,
     run_time: datetime | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Write both summaries of ``.csv`` logs in ``database_id=<id>/version_no=<number>`` folders."""
-    output, lines = OutputFolder(spark, output_dir), stage(read_log_files(spark, log_dir))
-    records = checked_log_records(output, lines, strict=strict)
-    tables = stage(summaries.summarize_tables(records))
-    summary = summaries.consolidated_summary(records, tables, lines)
-    write_reports(output, summary_report(summary) | detail_report(tables), run_time)
-    return tables.select(*summaries.DETAIL)
+    """Write both summaries of comparison logs, and return them stacked, told apart by ``report``.
+
+    ``log_path`` is a CSV file, a folder of them, with or without ``database_id=<id>/version_no=<number>``
+    folders, a ``ComparisonLog_*`` that a job wrote, or an output folder, whose latest one is taken.
+    """
+    output = OutputFolder(spark, output_dir)
+    summary, tables = write_summaries(output, *log_file_records(output, log_path, strict=strict), run_time)
+    reports = {
+        SUMMARY: summary.select(*summaries.SUMMARY), DETAILED_SUMMARY: tables.select(*summaries.DETAIL)
+    }
+    return union_all(
+        [
+            rows.select(*VERSION, F.lit(name).alias("report"), *rows.drop(*VERSION).columns)
+            for name, rows in reports.items()
+        ]
+    )
 
 
 def table_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB statements of what the log jobs return, over views named after the input tables."""
 
-_TIMESTAMP = r"try_cast(regexp_extract({}, '^\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?$') AS TIMESTAMP)"
+_TIMESTAMP = r"try_cast(regexp_extract({}, '^\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?Z?$') AS TIMESTAMP)"
 
 # Expects ``positioned``, log rows with a sortable ``place``.
 NAMED_ENTRIES = r"""

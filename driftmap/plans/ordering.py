@@ -15,9 +15,9 @@ from driftmap.operators.graph import EDGE
 from driftmap.operators.versions import successive_comparisons
 from driftmap.schemas import TABLE, VERSION
 from driftmap.scratch import stage
+from driftmap.sources.dump_files import DumpStore
 from driftmap.sources.output import OutputFolder
 from driftmap.sources.tables import read_export, read_input
-from driftmap.sources.text_files import DumpStore
 
 _NAMED_TABLE = [*TABLE, "schema_name", "table_name"]
 _END_IDS = {"child": "child_object_id", "parent": "parent_object_id"}

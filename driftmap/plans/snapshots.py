@@ -28,7 +28,7 @@ def inspect_snapshot_files(
     strict: bool = False,
 ) -> DataFrame:
     """Describe each document in a folder of JSON Lines; damaged ones go to ``damaged_documents``."""
-    documents, damaged = read_document_lines(spark, snapshot_dir, skip)
+    documents, damaged, _ = read_document_lines(spark, snapshot_dir, skip)
     save_damaged(OutputFolder(spark, output_dir), damaged, strict=strict)
     return documents.select(
         "write_id",
@@ -113,6 +113,27 @@ def change_log(
     return log
 
 
+def extra_attribute_drift(
+    spark: SparkSession,
+    snapshot_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    ignore: Sequence[str] = (),
+    skip: Sequence[str] = (),
+    strict: bool = False,
+) -> DataFrame:
+    """Write the comparison log of JSON Lines of documents, on whatever members their records have.
+
+    Further members, such as a collation, need not be declared. They compare as text, ignoring case.
+    """
+    output = OutputFolder(spark, output_dir)
+    documents, damaged, _ = read_document_lines(spark, snapshot_dir, skip, all_members=True)
+    save_damaged(output, damaged, strict=strict)
+    log = stage(comparison.change_log(_successive_pairs(documents), ignore))
+    write_reports(output, log_report(log), run_time)
+    return log.select(*VERSION, "FullFieldName", "FileName", "Action", "AdditionalRemark", "ChangedColumns")
+
+
 def classify_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll differences up to tables, telling structural change from mere shifts in load rank."""
     log = comparison.change_log(_successive_pairs(_documents(spark, data_dir)))

@@ -13,7 +13,7 @@ def successive(versions: str) -> str:
         QUALIFY old_version_no IS NOT NULL)"""
 
 
-_WINNERS = """
+WINNERS = """
     winners AS MATERIALIZED (
         SELECT *, lower(file_name) AS file_key FROM snapshot_docs
         QUALIFY row_number() OVER (
@@ -86,7 +86,7 @@ LOG = f"""
             shown.last_accessed_timestamp AS MetadataExtractedOn
         FROM pairs)"""
 
-SUCCESSIVE_LOG = f"{_WINNERS}, {RECORDS}, {successive('snapshot_docs')}, {LOG}"
+SUCCESSIVE_LOG = f"{WINNERS}, {RECORDS}, {successive('snapshot_docs')}, {LOG}"
 
 _DRIFT = """
     drift AS (
@@ -98,7 +98,7 @@ _DRIFT = """
         WHERE n IS NULL OR o IS NULL OR len(listed) > 0)"""
 
 DEDUPE_LAST_WINS = f"""
-    WITH {_WINNERS},
+    WITH {WINNERS},
     writes AS (
         SELECT database_id, version_no, lower(file_name) AS file_key,
             count(DISTINCT write_id) AS write_count
@@ -108,7 +108,7 @@ DEDUPE_LAST_WINS = f"""
     FROM winners JOIN writes USING (database_id, version_no, file_key)"""
 
 FLATTEN_COLUMNS = f"""
-    WITH {_WINNERS}, {RECORDS}
+    WITH {WINNERS}, {RECORDS}
     SELECT database_id, version_no, file_name, full_field_name, list_position, column_name,
         column_order, data_type_with_size, is_nullable, is_unique, referenced_table_name,
         foreign_key_name, coalesce(len(extended_properties), 0)::INT AS property_count, sha256_hash,
@@ -116,7 +116,7 @@ FLATTEN_COLUMNS = f"""
     FROM records"""
 
 AUDIT_STORED_ORDER = f"""
-    WITH {_WINNERS}, {RECORDS},
+    WITH {WINNERS}, {RECORDS},
     targets AS (
         SELECT DISTINCT database_id, version_no, file_key,
             lower(element.referenced_schema_name || '.' || element.referenced_table_name || '.json') AS target
@@ -185,7 +185,7 @@ CLASSIFY_TABLES = f"""
     FROM judged GROUP BY ALL"""
 
 DRIFT_BETWEEN_DATES = f"""
-    WITH {_WINNERS}, {RECORDS},
+    WITH {WINNERS}, {RECORDS},
     in_force AS (
         SELECT database_id, version_no, instant
         FROM (SELECT *, unnest([TIMESTAMP '2025-01-01', TIMESTAMP '2026-01-01']) AS instant
@@ -203,7 +203,7 @@ DRIFT_BETWEEN_DATES = f"""
     FROM drift"""
 
 BASELINE_DRIFT = f"""
-    WITH {_WINNERS}, {RECORDS},
+    WITH {WINNERS}, {RECORDS},
     latest AS (SELECT database_id, max(version_no) AS version_no FROM snapshot_docs GROUP BY ALL),
     comparisons AS (
         SELECT c.database_id, c.version_no, baseline_id AS old_database_id, b.version_no AS old_version_no
@@ -215,7 +215,7 @@ BASELINE_DRIFT = f"""
     FROM drift"""
 
 COLUMN_HISTORY = f"""
-    WITH {_WINNERS}, {RECORDS},
+    WITH {WINNERS}, {RECORDS},
     numbered AS (
         SELECT *, row_number() OVER (PARTITION BY database_id ORDER BY version_no) AS step
         FROM (SELECT DISTINCT database_id, version_no FROM snapshot_docs)),
@@ -275,7 +275,7 @@ COLUMN_RENAME_CANDIDATES = f"""
         AND lower(gone.o.data_type_with_size) = lower(come.n.data_type_with_size)"""
 
 TABLE_RENAME_CANDIDATES = f"""
-    WITH {_WINNERS}, {successive("snapshot_docs")},
+    WITH {WINNERS}, {successive("snapshot_docs")},
     name_sets AS (
         SELECT database_id, version_no, file_key,
             list_distinct([lower(element.column_name) FOR element IN column_list]) AS names

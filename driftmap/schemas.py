@@ -72,6 +72,8 @@ COLUMN_RECORD = {
     "full_field_name": "STRING",
     "sha256_hash": "STRING",
 }
+# The field in which a record keeps the members beyond those, if it was read with all of them.
+FURTHER_MEMBERS = "further_members"
 RECORD_TIMESTAMPS = [name for name, kind in COLUMN_RECORD.items() if kind == "TIMESTAMP_NTZ"]
 
 # A table's place in the load order, as documents carry it.
@@ -106,6 +108,9 @@ _HIERARCHY_MEMBERS = """
 # One JSON object of a schema dump or a hierarchy dump; the other kind's members stay null.
 DUMP_OBJECT = f"{_SCHEMA_MEMBERS}, {_HIERARCHY_MEMBERS}"
 
+# The same with each extended property as it was dumped: its members in their order, nulls included.
+VERBATIM_DUMP_OBJECT = DUMP_OBJECT.replace(COLUMN_RECORD["extended_properties"], "ARRAY<MAP<STRING, STRING>>")
+
 DOCUMENT_FIELDS = f"""
     file_name STRING, schema_name STRING, table_name STRING,
     column_list ARRAY<STRUCT<{_STORED_RECORD}>>, full_table_name STRING, schema_priority INT,

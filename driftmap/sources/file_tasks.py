@@ -1,4 +1,4 @@
-"""The only Python that runs on executors: reading byte ranges of text files and Parquet footers.
+"""What tasks do with files: listing them, and reading their text or their Parquet footers.
 
 This module imports nothing from the package and travels with its tasks, so executors need not have
 the package installed.
@@ -16,12 +16,13 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark import cloudpickle
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 _CHUNK_BYTES = 1 << 20
+_PARQUET_MAGIC = b"PAR1"
 _SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 
 # Spark has no unsigned types and reads each as the next wider one.
@@ -44,6 +45,34 @@ _ENCODINGS = (
 )
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark would pass over a file or folder of this name when it reads a table."""
+    return name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_")
+
+
+def list_below(starts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``path`` and ``length`` of the files at or below each path."""
+    for batch in starts:
+        files = [(path, info.size) for start in batch["path"].to_pylist() for path, info in _files_at(start)]
+        if files:
+            yield pa.record_batch(list(map(pa.array, zip(*files))), names=["path", "length"])
+
+
+def read_whole(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each file its decoded content as ``line_text``."""
+
+    def text(path: str) -> str:
+        with _open(path) as file:
+            encoding = _encoding_of(file)
+            return file.read_at(file.size(), 0)[len(encoding.mark) :].decode(encoding.codec, errors="replace")
+
+    for batch in files:
+        loads = np.cumsum(batch["length"].to_numpy()) // _CHUNK_BYTES
+        for load in np.unique(loads):
+            some = batch.filter(pa.array(loads == load))
+            yield some.append_column("line_text", pa.array(map(text, some["path"].to_pylist()), pa.string()))
+
+
 def count_line_feeds(ranges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add to each byte range its number of ``line_feeds``. A file's last range needs no count."""
 
@@ -60,33 +89,27 @@ def count_line_feeds(ranges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def read_lines(ranges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lines that follow each line feed of a range; a file's first range also has its first."""
-    for part in _rows(ranges):
-        with _open(part["path"]) as file:
-            encoding = _encoding_of(file)
-            data = _read_range(file, part)
-            starts = _line_ends(data, encoding) if part["start"] else [len(encoding.mark)]
-            if not len(starts):
-                continue
-            data = data[starts[0] :] + _rest_of_line(file, part["end"], encoding)
-        lines = data.decode(encoding.codec, errors="replace").split("\n")
-        if not lines[-1]:
-            lines.pop()
-        first = part["line_feeds_before"] + (2 if part["start"] else 1)
-        yield pa.record_batch(
-            {
-                "path": pa.repeat(part["path"], len(lines)),
-                "encoding": pa.repeat(encoding.name, len(lines)),
-                "line_no": np.arange(first, first + len(lines)),
-                "line_text": pa.array(lines, pa.string()),
-            }
-        )
+    for batch in ranges:
+        for row, part in enumerate(batch.to_pylist()):
+            encoding, lines = _lines_of(part)
+            first = part["line_feeds_before"] + (2 if part["start"] else 1)
+            numbers = pa.array(np.arange(first, first + len(lines)))
+            if not lines and not part["start"]:
+                lines, numbers = [None], pa.nulls(1, pa.int64())
+            yield (
+                batch.take(np.full(len(lines), row))
+                .append_column("encoding", pa.repeat(encoding.name, len(lines)))
+                .append_column("line_no", numbers)
+                .append_column("line_text", pa.array(lines, pa.string()))
+            )
 
 
 def read_parquet_columns(tables: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The top-level columns in the footer of each table's file."""
-    for table in _rows(tables):
-        with _open(table["path"]) as file:
-            footer = pq.read_metadata(file)
+    """The top-level columns in the footer of each table's newest Parquet file, if it has one."""
+    for table in (row for batch in tables for row in batch.to_pylist()):
+        footer = _newest_footer(table["path"])
+        if footer is None:
+            continue
         fields = footer.schema.to_arrow_schema()
         yield pa.record_batch(
             {
@@ -99,16 +122,41 @@ def read_parquet_columns(tables: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
         )
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+def _locate(path: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
 
 
 def _open(path: str) -> pa.NativeFile:
-    uri = quote(path, safe=":/@").replace("s3a://", "s3://", 1)
-    file_system, location = FileSystem.from_uri(uri)
+    file_system, location = _locate(path)
     return file_system.open_input_file(location)
 
 
+def _files_at(path: str) -> list[tuple[str, FileInfo]]:
+    file_system, location = _locate(path)
+    own = file_system.get_file_info(location)
+    entries = [own] if own.is_file else file_system.get_file_info(FileSelector(location, recursive=True))
+    return [(path + entry.path[len(location) :], entry) for entry in entries if entry.is_file]
+
+
+def _newest_footer(table: str) -> pq.FileMetaData | None:
+    for path, _ in sorted(_files_at(table), key=lambda file: (file[1].mtime_ns, file[0]), reverse=True):
+        if not any(map(is_hidden, path[len(table) :].split("/"))):
+            with _open(path) as file:
+                if file.read_at(len(_PARQUET_MAGIC), 0) == _PARQUET_MAGIC:
+                    return pq.read_metadata(file)
+    return None
+
+
+def _lines_of(part: dict) -> tuple[_Encoding, list[str]]:
+    with _open(part["path"]) as file:
+        encoding = _encoding_of(file)
+        data = _read_range(file, part)
+        starts = _line_ends(data, encoding) if part["start"] else [len(encoding.mark)]
+        data = data[starts[0] :] + _rest_of_line(file, part["end"], encoding) if len(starts) else b""
+    lines = data.decode(encoding.codec, errors="replace").split("\n")
+    return encoding, lines if lines[-1] else lines[:-1]
+
+
 def _encoding_of(file: pa.NativeFile) -> _Encoding:
     head = file.read_at(len(codecs.BOM_UTF8), 0)
     return next(encoding for encoding in _ENCODINGS if head.startswith(encoding.mark))

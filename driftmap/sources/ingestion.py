@@ -6,16 +6,28 @@ stores anything else.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from driftmap.operators.dumps import ParsedDumps
-from driftmap.operators.logs import archived_records, distinct_lines, parse_log_lines, rejected_lines
+from driftmap.operators.logs import (
+    archived_records,
+    distinct_lines,
+    log_records,
+    parse_log_lines,
+    rejected_lines,
+)
 from driftmap.operators.relational import union_all
 from driftmap.operators.snapshots import current_documents
 from driftmap.schemas import DUMP, VERSION
 from driftmap.scratch import stage
+from driftmap.session import run_together
+from driftmap.sources.log_files import archived_logs, written_log
 from driftmap.sources.output import OutputFolder, fail_on_any
+from driftmap.sources.reports import read_log_report, save_unsummarized
 from driftmap.sources.store import Store
+from driftmap.sources.text_files import locate_lines, read_parts
 
 SNAPSHOTS = "snapshots"
 
@@ -36,27 +48,41 @@ def write_snapshots(
 
 
 def save_rejects(
-    output: OutputFolder, dumps: ParsedDumps, *, strict: bool = False, merging: bool = True
+    output: OutputFolder,
+    dumps: ParsedDumps,
+    files: DataFrame | None = None,
+    *,
+    strict: bool = False,
+    merging: bool = True,
 ) -> DataFrame:
     """Store the problems of these dumps in place of their earlier ones, and return them.
 
-    They go to ``dump_rejects``. A job that takes each dump alone is not ``merging``: it has no
-    complaints about a dump's partner, and keeps its rejects in ``split_rejects``.
+    They go to ``dump_rejects``, with their ``path`` if the dumps were read from ``files``. A job that
+    takes each dump alone is not ``merging``: it has no complaints about a dump's partner, and keeps its
+    rejects in ``split_rejects``.
     """
-    if merging:
-        problems = union_all([dumps.rejects(), dumps.merge_rejects()])
-        stored = output.save("dump_rejects", VERSION, problems, scope=dumps.verdicts)
-    else:
-        stored = output.save("split_rejects", DUMP, dumps.rejects(), scope=dumps.verdicts)
+    problems = union_all([dumps.rejects(), dumps.merge_rejects()]) if merging else dumps.rejects()
+    if files is not None:
+        problems = locate_lines(problems, files, DUMP)
+    name, keys = ("dump_rejects", VERSION) if merging else ("split_rejects", DUMP)
+    stored = output.save(name, keys, problems, scope=dumps.verdicts)
     if strict:
         fail_on_any(stored.where("is_fatal"))
     return stored
 
 
-def save_snapshots(output: OutputFolder, dumps: ParsedDumps, *, strict: bool = False) -> DataFrame:
-    """Store the rejects, then the merged documents in ``snapshots``, and return those."""
-    save_rejects(output, dumps, strict=strict)
-    return output.save(SNAPSHOTS, VERSION, dumps.snapshots(), scope=dumps.verdicts)
+def save_snapshots(
+    output: OutputFolder, dumps: ParsedDumps, files: DataFrame | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Store the rejects, and the merged documents in ``snapshots``, and return those."""
+
+    def save_documents() -> DataFrame:
+        return output.save(SNAPSHOTS, VERSION, dumps.snapshots(), scope=dumps.verdicts)
+
+    if strict:
+        save_rejects(output, dumps, files, strict=True)
+        return save_documents()
+    return run_together(output.spark, save_documents, partial(save_rejects, output, dumps, files))[0]
 
 
 def save_damaged(output: OutputFolder, damaged: DataFrame, *, strict: bool = False) -> None:
@@ -66,10 +92,25 @@ def save_damaged(output: OutputFolder, damaged: DataFrame, *, strict: bool = Fal
         fail_on_any(damaged)
 
 
-def checked_log_records(output: OutputFolder, log_lines: DataFrame, *, strict: bool = False) -> DataFrame:
+def checked_log_records(
+    output: OutputFolder, log_lines: DataFrame, files: DataFrame | None = None, *, strict: bool = False
+) -> DataFrame:
     """The records of archived logs, after their invalid lines have gone to ``log_rejects``."""
     parsed = stage(parse_log_lines(distinct_lines(log_lines)))
-    rejects = output.save("log_rejects", VERSION, rejected_lines(parsed), scope=parsed)
+    problems = rejected_lines(parsed)
+    if files is not None:
+        problems = locate_lines(problems, files, VERSION)
+    rejects = output.save("log_rejects", VERSION, problems, scope=parsed)
     if strict:
         fail_on_any(rejects)
     return archived_records(parsed)
+
+
+def log_file_records(output: OutputFolder, path: str, *, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The checked records of the written or archived logs at a path, and rows that name all those logs."""
+    if report := written_log(output.spark, path):
+        log = stage(read_log_report(output.spark, report))
+        save_unsummarized(output, log, log, strict=strict)
+        return log_records(log), log
+    files = archived_logs(output.spark, path)
+    return checked_log_records(output, read_parts(files), files, strict=strict), files

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftmap.errors import InvalidInputError
-from driftmap.files import names_in, qualified
+from driftmap.files import exists, names_in, qualified
 from driftmap.functions.column_types import yes_no
+from driftmap.scratch import stage
 from driftmap.sources import file_tasks
-from driftmap.sources.text_files import list_files, task_count
+from driftmap.sources.text_files import dealt_out
 
 _FOOTER_COLUMNS = """
     table_name STRING, column_name STRING, column_order INT, data_type STRING, is_nullable BOOLEAN"""
@@ -20,24 +21,17 @@ _FOOTER_COLUMNS = """
 def scan_lake(spark: SparkSession, root: str, tables: Sequence[str] = ()) -> DataFrame:
     """The top-level columns of the named tables, or of all, as each one's newest file has them.
 
-    Footers are read on executors, one per table. Spark's own reader would take a job per table and
-    report every column as nullable.
+    A task lists one table and reads one footer. Spark's own reader would take a job per table and
+    report every column as nullable. As for Spark, a data file is any that is not hidden, whatever its
+    extension. It is an error if a named table has no Parquet file.
     """
     root = qualified(spark, root).rstrip("/")
-    entry = F.substring_index(F.substring("path", len(root) + 2, F.length("path")), "/", 1)
-    return (
-        list_files(spark, _table_paths(spark, root, tables) if tables else [root], "*.parquet")
-        .groupBy(F.regexp_replace(entry, r"\.parquet\z", "").alias("table_name"))
-        .agg(F.max_by("path", F.struct("modificationTime", "path")).alias("path"))
-        .repartition(task_count(spark), "path")
-        .mapInArrow(file_tasks.read_parquet_columns, _FOOTER_COLUMNS)
-        .withColumn("is_nullable", yes_no(F.col("is_nullable")))
-    )
-
-
-def _table_paths(spark: SparkSession, root: str, tables: Sequence[str]) -> list[str]:
+    if not exists(spark, root):
+        raise InvalidInputError(f"The lake {root} does not exist")
     entries = {name.removesuffix(".parquet"): name for name in names_in(spark, root)}
-    missing = [table for table in tables if table not in entries]
-    if missing:
-        raise InvalidInputError(f"The lake {root} has no table {', '.join(missing)}")
-    return [f"{root}/{entries[table]}" for table in tables]
+    chosen = [table for table in tables or entries if table in entries and not file_tasks.is_hidden(table)]
+    paths = dealt_out(spark, table_name=chosen, path=[f"{root}/{entries[table]}" for table in chosen])
+    columns = stage(paths.mapInArrow(file_tasks.read_parquet_columns, _FOOTER_COLUMNS))
+    if tables and (missing := set(tables) - set(columns.agg(F.collect_set("table_name")).first()[0])):
+        raise InvalidInputError(f"The lake {root} has no Parquet file for {', '.join(sorted(missing))}")
+    return columns.withColumn("is_nullable", yes_no(F.col("is_nullable")))

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftmap.operators.lake import LakeModel, with_broken_keys
+from driftmap.operators.lake import LakeModel, self_supporting, with_broken_keys
 from driftmap.operators.relational import union_all
 from driftmap.operators.row_diff import change_set, diff_rows
 from driftmap.session import run_together
@@ -31,7 +31,11 @@ def load_in_order(tables: Mapping[str, DataFrame], model: LakeModel, output: Out
         return spark.read.schema(rows.schema).parquet(table_path(folder, name))
 
     def load(name: str, wave: int) -> DataFrame:
-        parents = [(key, loaded[key.parent]) for key in model.foreign_keys if key.table == name]
+        keys = [key for key in model.foreign_keys if key.table == name]
+        parents = [(key, loaded[key.parent]) for key in keys if key.parent != name]
+        if own_keys := [key for key in keys if key.parent == name]:
+            loadable = self_supporting(tables[name], own_keys, parents)
+            parents += [(key, loadable) for key in own_keys]
         rows, is_sound = with_broken_keys(tables[name], parents), F.size("broken_keys") == 0
         loaded[name], rejected = run_together(
             spark,

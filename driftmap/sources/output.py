@@ -20,9 +20,9 @@ class OutputFolder:
         self.spark = spark
         self.path = path or fresh_path(spark)
 
-    def store(self, name: str, keys: Sequence[str], schema: str | None = None) -> Store:
+    def store(self, name: str, keys: Sequence[str], schema: str | None = None, clustering: int = 1) -> Store:
         """The store of that name in this folder."""
-        return Store(self.spark, f"{self.path}/{name}", keys, schema)
+        return Store(self.spark, f"{self.path}/{name}", keys, schema, clustering)
 
     def save(
         self, name: str, keys: Sequence[str], rows: DataFrame, scope: DataFrame | None = None

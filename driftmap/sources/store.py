@@ -2,10 +2,11 @@
 
 Overwriting partitions in place cannot empty a key, exposes readers to a half-finished write, and
 needs a folder per version. So every write goes to a new subfolder and is published by one empty
-marker file. Readers take each key from the last published write that covers it. Nothing is ever
-deleted here; ``superseded_paths`` tells a retention job what it may remove.
+marker file. Readers take each key from the last published write that covers it. A write costs only
+its own rows; folding writes together is the separate, explicit ``compact``.
 
-A store has one writer at a time and any number of readers.
+Rows are clustered by a hash bucket of their leading keys, so a read of some keys skips the files, row
+groups and pages of all other buckets. A store has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
@@ -14,27 +15,25 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from driftmap.errors import InvalidInputError
-from driftmap.files import create_marker, names_in
+from driftmap.files import OwnFiles, create_marker, names_in
 from driftmap.functions.names import column_named
 from driftmap.operators.relational import join_lookup, union_all
 from driftmap.session import run_together
 
+BUCKETS = 4096
+BUCKET = "_bucket"
+FILE_PATH = "_file_path"
+
 _MARKERS = "_published"
 
 # What a write replaces: the whole table, the keys of its rows, separately listed keys, or nothing.
 _TABLE, _OWN_KEYS, _LISTED_KEYS, _NOTHING = "table", "own", "listed", "nothing"
 
-# Beyond this many writes since the last whole one, the table is rewritten as one.
-MAX_LIVE_WRITES = 32
-
-# Up to this many values of the leading key are pushed into the scan as a filter.
-MAX_PUSHED_VALUES = 256
-
 
 class _Write(NamedTuple):
     number: int
@@ -46,14 +45,24 @@ class _Write(NamedTuple):
 class Store:
     """Parquet rows addressed by ``keys``, of which each may have any number of rows.
 
-    ``schema`` is needed only to read a store that may not have been written yet.
+    ``schema`` is needed only to read a store that may not have been written yet. The first
+    ``clustering`` keys decide a row's bucket, and that number must stay the same for a store.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str | None = None,
+        clustering: int = 1,
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
+        self._cluster_keys = self.keys[:clustering]
         self._schema = StructType.fromDDL(schema) if schema else None
+        self._own_files = OwnFiles(spark)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
@@ -70,50 +79,45 @@ class Store:
         """Add rows without replacing any."""
         self._commit(rows, _NOTHING)
 
+    def compact(self) -> None:
+        """Fold all writes into one, which makes reads cheaper and supersedes the others."""
+        if len(self._live_writes()) > 1:
+            self.overwrite(self.read())
+
     def read(self) -> DataFrame:
         """The content as of now. Later writes do not affect the returned frame."""
-        writes = self._live_writes()
-        if not writes:
-            return self._no_rows()
-        # The first write, usually by far the largest, has nothing before it to replace.
-        replacing = [write for write in writes[1:] if write.covers != _NOTHING]
-        if not replacing:
-            return union_all([self._rows(write) for write in writes])
-        # A struct compares null keys as equal.
-        key = F.struct(*map(column_named, self.keys)).alias("_key")
-        rows = [self._rows(w).select("*", key, F.lit(w.number).alias("_write")) for w in writes]
-        covered = [self._scope(w).select(key, F.lit(w.number).alias("_write")) for w in replacing]
-        last = union_all(covered).groupBy("_key").agg(F.max("_write").alias("_last_write"))
-        return (
-            join_lookup(union_all(rows), last, ["_key"], "left")
-            .where(F.col("_last_write").isNull() | (F.col("_write") >= F.col("_last_write")))
-            .drop("_key", "_write", "_last_write")
-        )
-
-    def last_written(self) -> DataFrame:
-        """Only the rows of the most recent write."""
-        writes = self._writes()
-        return self._rows(writes[-1]) if writes else self._no_rows()
+        return self._content(F.lit(True))
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, which holds some leading, non-null keys.
+        """The rows that agree with a row of ``wanted``, which holds the clustering keys or more keys.
 
-        Files are sorted by key, so a short list of leading values lets the scan skip most of them.
+        Only their buckets are scanned. Those are at most ``BUCKETS`` numbers, however many keys are wanted.
         """
         if not self._writes():
             return self._no_rows()
-        rows = self.read()
-        leading = column_named(self.keys[0])
-        values = wanted.select(leading).distinct().take(MAX_PUSHED_VALUES + 1)
-        if len(values) <= MAX_PUSHED_VALUES:
-            rows = rows.where(leading.isin([value for (value,) in values]))
-        return join_lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
+        (buckets,) = wanted.agg(F.collect_set(self._bucket())).first()
+        rows = self._content(F.expr(f"{BUCKET} IN ({', '.join(map(str, [-1, *buckets]))})"))
+        key = _key_of(wanted.columns)
+        matching = join_lookup(rows.select("*", key), wanted.select(key).distinct(), ["_key"], "left_semi")
+        return matching.drop("_key")
+
+    def last_written(self) -> DataFrame:
+        """Only the rows of the most recent write."""
+        writes = self._writes()
+        return self._rows(writes[-1:]).drop(BUCKET, FILE_PATH) if writes else self._no_rows()
 
     def superseded_paths(self) -> list[str]:
-        """The folders and markers of published writes that no new reader needs any more."""
+        """The markers and folders of published writes that no new reader needs any more."""
         writes = self._writes()
         superseded = writes[: len(writes) - len(_since_last_whole(writes))]
-        return [path for write in superseded for path in (write.folder, write.marker)]
+        return [path for write in superseded for path in (write.marker, write.folder)]
+
+    def free_own_space(self) -> list[str]:
+        """Remove the superseded writes that this very object made, and return the paths of all others.
+
+        Frames that were read before the superseding write must not be used afterwards.
+        """
+        return [path for path in self.superseded_paths() if not self._own_files.remove(path)]
 
     def publish(self, marker: str) -> None:
         """The single step that makes a finished write visible."""
@@ -121,23 +125,60 @@ class Store:
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write the files of one write; a subclass can choose another format."""
-        rows.sortWithinPartitions(*map(column_named, self.keys)).write.parquet(folder)
+        self._write_clustered(rows, folder)
+
+    def read_files(self, folders: Sequence[str]) -> DataFrame:
+        """Read what ``write_files`` wrote into these folders, each row with its ``FILE_PATH``."""
+        return self._read_clustered(folders, self._schema)
+
+    def _bucket(self) -> Column:
+        # As text, a key has the same bucket whatever the width of its type.
+        hashed = F.xxhash64(*[column_named(key).cast("string") for key in self._cluster_keys])
+        return F.pmod(hashed, BUCKETS).cast("int")
+
+    def _write_clustered(self, rows: DataFrame, folder: str) -> None:
+        # Unlike a repartition, a rebalance splits a hot bucket and merges small ones.
+        clustered = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+        clustered.sortWithinPartitions(BUCKET, *map(column_named, self.keys)).write.parquet(folder)
+
+    def _read_clustered(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:
+        reader = self.spark.read.option("mergeSchema", True)
+        if schema:
+            reader = reader.schema(StructType([*schema, StructField(BUCKET, IntegerType())]))
+        return reader.parquet(*folders).withColumn(FILE_PATH, F.col("_metadata.file_path"))
 
-    def read_files(self, folder: str) -> DataFrame:
-        """Read what ``write_files`` wrote."""
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(folder)
+    def _content(self, is_wanted: Column) -> DataFrame:
+        writes = self._live_writes()
+        if not writes:
+            return self._no_rows()
+        rows = self._rows(writes).where(is_wanted)
+        # The first write, usually by far the largest, has nothing before it to replace.
+        scopes = []
+        if own := [write for write in writes[1:] if write.covers == _OWN_KEYS]:
+            scopes.append(self._rows(own))
+        if listed := [f"{write.folder}/scope" for write in writes[1:] if write.covers == _LISTED_KEYS]:
+            scopes.append(self._read_clustered(listed, StructType([rows.schema[key] for key in self.keys])))
+        if scopes:
+            key = _key_of(self.keys)
+            number = F.regexp_extract(FILE_PATH, r".*/(\d{10})-[a-z]+-[0-9a-f]{32}/", 1).cast("bigint")
+            covered = union_all([scope.where(is_wanted).select(key, FILE_PATH) for scope in scopes])
+            last = covered.groupBy("_key").agg(F.max(number).alias("_last_write"))
+            rows = (
+                join_lookup(rows.select("*", key), last, ["_key"], "left")
+                .where(F.col("_last_write").isNull() | (number >= F.col("_last_write")))
+                .drop("_key", "_last_write")
+            )
+        return rows.drop(BUCKET, FILE_PATH)
 
     def _commit(self, rows: DataFrame, covers: str, scope: DataFrame | None = None) -> None:
-        if covers != _TABLE and len(self._live_writes()) >= MAX_LIVE_WRITES:
-            self.overwrite(self.read())
         number = max((write.number for write in self._writes()), default=0) + 1
         covers = _TABLE if number == 1 else covers
         write = self._write_named(f"{number:010d}-{covers}-{uuid.uuid4().hex}")
+        self._own_files.claim(write.folder, write.marker)
         actions = [lambda: self.write_files(rows, f"{write.folder}/rows")]
         if covers == _LISTED_KEYS:
             keys = scope.select(*map(column_named, self.keys)).distinct()
-            actions.append(lambda: keys.write.parquet(f"{write.folder}/scope"))
+            actions.append(lambda: self._write_clustered(keys, f"{write.folder}/scope"))
         run_together(self.spark, *actions)
         self.publish(write.marker)
         self._schema = self._schema or rows.schema
@@ -152,15 +193,8 @@ class Store:
     def _live_writes(self) -> list[_Write]:
         return _since_last_whole(self._writes())
 
-    def _rows(self, write: _Write) -> DataFrame:
-        return self.read_files(f"{write.folder}/rows")
-
-    def _scope(self, write: _Write) -> DataFrame:
-        rows = self._rows(write)
-        if write.covers == _OWN_KEYS:
-            return rows
-        keys = StructType([rows.schema[name] for name in self.keys])
-        return self.spark.read.schema(keys).parquet(f"{write.folder}/scope")
+    def _rows(self, writes: Sequence[_Write]) -> DataFrame:
+        return self.read_files([f"{write.folder}/rows" for write in writes])
 
     def _no_rows(self) -> DataFrame:
         if not self._schema:
@@ -169,6 +203,11 @@ class Store:
         return self.spark.range(0).select(*nulls).limit(0)
 
 
+def _key_of(names: Sequence[str]) -> Column:
+    """Key columns as one struct, in which nulls compare as equal."""
+    return F.struct(*map(column_named, names)).alias("_key")
+
+
 def _since_last_whole(writes: list[_Write]) -> list[_Write]:
     start = max((at for at, write in enumerate(writes) if write.covers == _TABLE), default=0)
     return writes[start:]

@@ -1,24 +1,28 @@
-"""Dumps and logs as text files, in folders named ``database_id=<id>/version_no=<number>``."""
+"""Listing files and reading them as text, in whatever encoding, with all the work done in tasks."""
 
 from __future__ import annotations
 
+import fnmatch
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from driftmap.operators.dumps import HIERARCHY, SCHEMA
-from driftmap.schemas import TABLE, VERSION, VERSION_FIELDS
+from driftmap.errors import InvalidInputError
+from driftmap.files import exists, is_folder, names_in, qualified
+from driftmap.operators.relational import join_lookup
+from driftmap.schemas import VERSION
+from driftmap.scratch import stage
 from driftmap.sources import file_tasks
-from driftmap.sources.output import OutputFolder
-from driftmap.sources.store import Store
 
 # The bytes of a file that one task reads. Even, so that ranges do not cut a UTF-16 code unit.
 RANGE_BYTES = 32 << 20
 
-
-def list_files(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
-    """The non-empty files below ``paths`` whose name matches a glob. Their content is not read."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(paths).select("path", "length", "modificationTime")
+# A text made of several files numbers the lines of its n-th part from n times this on.
+_LINES_PER_PART = 1 << 40
+_LINE_FIELDS = "encoding STRING, line_no BIGINT, line_text STRING"
 
 
 def task_count(spark: SparkSession) -> int:
@@ -26,75 +30,112 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def dealt_out(spark: SparkSession, **columns: Sequence[str]) -> DataFrame:
+    """Lists of names or paths as rows that are spread over tasks."""
+    rows = pa.table({name: pa.array(values, pa.string()) for name, values in columns.items()})
+    return spark.createDataFrame(rows).repartition(max(1, min(len(rows), task_count(spark))))
+
+
+def list_files(spark: SparkSession, *roots: str) -> DataFrame:
+    """The ``path`` and ``length`` of every file at or below the roots, empty and hidden ones included.
+
+    Spark's own listing would leave those out and hold all the others in one process. Here each entry
+    of a root is listed by a task. A root that does not exist is an error.
+    """
+    starts = []
+    for root in (qualified(spark, root) for root in roots):
+        if not exists(spark, root):
+            raise InvalidInputError(f"{root} does not exist")
+        starts += [f"{root}/{name}" for name in names_in(spark, root)] if is_folder(spark, root) else [root]
+    return dealt_out(spark, path=starts).mapInArrow(file_tasks.list_below, "path STRING, length BIGINT")
+
+
+def found(files: DataFrame, what: str) -> DataFrame:
+    """Keep a listing for repeated use. It is an error if it is empty."""
+    files = stage(files)
+    if files.isEmpty():
+        raise InvalidInputError(f"Found no {what}")
+    return files
+
+
+def matches_glob(name: Column, pattern: str) -> Column:
+    """Whether a name that is not hidden matches a shell pattern, ignoring case."""
+    return name.rlike(rf"(?iu)\A(?!\.){fnmatch.translate(pattern)}")
+
+
 def version_in_path(path: Column) -> list[Column]:
     """``database_id`` and ``version_no`` from the innermost folders that name them, else null."""
     return [
-        F.regexp_extract(path, rf".*/{name}=(-?\d+)/", 1).try_cast(kind).alias(name)
+        F.regexp_extract(path, rf"(?s).*/{name}=(-?\d+)/", 1).try_cast(kind).alias(name)
         for name, kind in zip(VERSION, ("bigint", "int"))
     ]
 
 
-def read_text_lines(
-    spark: SparkSession, folder: str, pattern: str, range_bytes: int = RANGE_BYTES
-) -> DataFrame:
-    """Each line of the matching files with its ``path``, ``encoding`` and ``line_no``, from 1.
+def lacks_version() -> Column:
+    """Whether ``version_in_path`` found no version."""
+    return F.col("database_id").isNull() | F.col("version_no").isNull()
+
+
+def require_versions(files: DataFrame) -> DataFrame:
+    """Pass a listing on if all its files lie in version folders."""
+    for stray in files.where(lacks_version()).take(1):
+        raise InvalidInputError(f"No database_id=/version_no= folders in {stray.path}")
+    return files
+
+
+def read_whole_texts(files: DataFrame) -> DataFrame:
+    """Add to each listed file its whole content as ``line_text``."""
+    spread = files.repartition(task_count(files.sparkSession), "path")
+    return spread.mapInArrow(file_tasks.read_whole, _extended(files, "line_text STRING"))
+
+
+def read_text_lines(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Each line of the listed files: their columns, ``encoding``, ``line_no`` from 1 and ``line_text``.
 
     Spark's text source has no line numbers and cannot detect UTF-16, and its binary source puts a
     whole file into one row. So files are cut into byte ranges that are read in parallel. A file of
     several ranges is read twice, first to count the lines before each range. Lines keep a trailing
-    carriage return, as they do in the line tables.
+    carriage return, as they do in the line tables. A file without lines keeps one row of nulls.
     """
     if range_bytes < 4 or range_bytes % 2:
         raise ValueError(f"range_bytes must be even and at least 4, not {range_bytes}")
-    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
-    ranges = (
-        list_files(spark, [folder], pattern)
-        .select("path", "length", F.explode(starts).alias("start"))
-        .withColumn("end", F.least(F.col("start") + range_bytes, "length"))
-    )
+    tasks = task_count(files.sparkSession)
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes))
+    ranges = files.withColumn("start", F.explode(starts))
+    ranges = ranges.withColumn("end", F.least(F.col("start") + range_bytes, "length"))
     so_far = F.sum("line_feeds").over(Window.partitionBy("path").orderBy("start"))
-    return (
-        ranges.repartition(task_count(spark), "path", "start")
-        .mapInArrow(
-            file_tasks.count_line_feeds,
-            "path STRING, length BIGINT, start BIGINT, end BIGINT, line_feeds BIGINT",
-        )
+    counted = (
+        ranges.repartition(tasks, "path", "start")
+        .mapInArrow(file_tasks.count_line_feeds, _extended(ranges, "line_feeds BIGINT"))
         .withColumn("line_feeds_before", so_far - F.col("line_feeds"))
-        .repartition(task_count(spark), "path", "start")
-        .mapInArrow(file_tasks.read_lines, "path STRING, encoding STRING, line_no BIGINT, line_text STRING")
+    )
+    return (
+        counted.repartition(tasks, "path", "start")
+        .mapInArrow(file_tasks.read_lines, _extended(counted, _LINE_FIELDS))
+        .drop("length", "start", "end", "line_feeds", "line_feeds_before")
     )
 
 
-def read_dump_files(spark: SparkSession, folder: str, pattern: str = "*.dat") -> DataFrame:
-    """Dump files as dump lines. A file's name says its kind: it holds "schema" or "hierarchy"."""
-    file_name = F.lower(F.substring_index("path", "/", -1))
-    kind = F.when(file_name.contains(HIERARCHY), HIERARCHY).when(file_name.contains(SCHEMA), SCHEMA)
-    return _versioned_lines(spark, folder, pattern).withColumn("dump_kind", kind).drop("path")
-
-
-def read_log_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Archived comparison logs, one file per version, as log lines."""
-    return _versioned_lines(spark, folder, pattern).drop("path")
+def number_parts(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Take the files of each key as the parts of one text, and add ``part``, from 0 in order of path."""
+    return files.withColumn("part", F.row_number().over(Window.partitionBy(*keys).orderBy("path")) - 1)
 
 
-class DumpStore(Store):
-    """Dumps of one kind as text, one table's JSON per line, in a folder per database and version."""
+def read_parts(parts: DataFrame) -> DataFrame:
+    """The lines of ``number_parts``, with a ``line_no`` that is unique and rises across a text's parts."""
+    number = F.col("part").cast("bigint") * _LINES_PER_PART + F.coalesce("line_no", F.lit(0))
+    return read_text_lines(parts).withColumn("line_no", number)
 
-    def __init__(self, output: OutputFolder, kind: str):
-        super().__init__(output.spark, f"{output.path}/{kind}_dumps", VERSION)
 
-    def write_files(self, rows: DataFrame, folder: str) -> None:
-        """Write ``line_text`` in object order: one file for most versions, many for a huge one."""
-        ordered = rows.repartitionByRange(task_count(self.spark), *TABLE).sortWithinPartitions(*TABLE)
-        ordered.select(*VERSION, "line_text").write.partitionBy(*VERSION).text(folder)
+def locate_lines(problems: DataFrame, parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn a ``line_no`` of ``read_parts`` into a ``path`` and the line's number in that file.
 
-    def read_files(self, folder: str) -> DataFrame:
-        """Read each version's ``line_text``."""
-        return self.spark.read.schema(f"line_text STRING, {VERSION_FIELDS}").text(folder)
+    A row without a line gets the first file of its text, if there is one.
+    """
+    placed = problems.withColumn("part", F.expr(f"INT(coalesce(line_no, 0) DIV {_LINES_PER_PART})"))
+    located = join_lookup(placed, parts.select(*keys, "part", "path"), [*keys, "part"], "left")
+    return located.withColumn("line_no", F.col("line_no") % _LINES_PER_PART).drop("part")
 
 
-def _versioned_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    lines = read_text_lines(spark, folder, pattern).select(*version_in_path(F.col("path")), "*")
-    is_placed = F.col("database_id").isNotNull() & F.col("version_no").isNotNull()
-    complaint = F.concat(F.lit("No database_id=/version_no= folders in "), "path")
-    return lines.where(F.assert_true(is_placed, complaint).isNull())
+def _extended(rows: DataFrame, more: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(more)]).toNullable()

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as Parquet files land in an inbox.
 
 Rows may arrive in any order, months late and more than once, so no job uses a watermark. Every
-job stores its batches in such a way that replaying one after a stop is harmless.
+job stores its batches in such a way that replaying one after a stop is harmless. Spark's state
+holds only keys and counts. A batch reads just the parts of its stores that it touches.
 """

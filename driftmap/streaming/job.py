@@ -7,8 +7,20 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from driftmap.operators.relational import union_all
 from driftmap.scratch import disposable_scratch
+from driftmap.session import run_together, settings
 from driftmap.sources.output import OutputFolder
+from driftmap.sources.retention import free_space
+from driftmap.sources.store import Store
+
+# State lives on the executors' disks, not their heaps, and a batch saves only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -42,14 +54,21 @@ class StreamJob(ABC):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(reader.parquet(inbox))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output.path}/checkpoints/{self.name}")
             .trigger(**trigger)
             .foreachBatch(self._apply_and_tidy)
-            .start()
         )
+        with settings(self.spark, _STATE_SETTINGS):
+            return writer.start()
+
+    def compact(self) -> DataFrame:
+        """While the job is stopped, fold the many small writes of each store. Returns ``free_space``."""
+        stores = [member for member in vars(self).values() if isinstance(member, Store)]
+        run_together(self.spark, *[store.compact for store in stores])
+        return union_all([free_space(store) for store in stores])
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
         """Process what is waiting in the inbox, stop, and return the ``result``."""

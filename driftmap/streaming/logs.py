@@ -26,6 +26,7 @@ class DailyChangeCounts(StreamJob):
 
     Spark's state lets each line through once. Each batch's counts per database are stored under
     its id, which keeps the number of distinct databases exact and a replay from counting twice.
+    Only the days that a batch touches are counted again.
     """
 
     name = "stream_daily_change_counts"
@@ -35,7 +36,7 @@ class DailyChangeCounts(StreamJob):
         super().__init__(spark, output_dir)
         self.tallies = self.output.store(
             "batch_tallies",
-            ["batch_id"],
+            ["extraction_day", "batch_id"],
             f"batch_id BIGINT, {_DAY_FIELDS}, database_id BIGINT, records BIGINT",
         )
         self.counts = self.output.store(
@@ -67,8 +68,8 @@ class DailyChangeCounts(StreamJob):
             lambda: self.tallies.replace(tally),
             lambda: self.bad_lines.replace(rejected_lines(parsed)),
         )
-        self.counts.overwrite(
-            self.tallies.read()
+        self.counts.replace(
+            self.tallies.read_matching(self.tallies.last_written().select("extraction_day"))
             .groupBy(*_DAY)
             .agg(
                 F.sum("records").alias("record_count"),

@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from driftmap.functions.changes import UNCHANGED
 from driftmap.operators.comparison import change_log, current_sides, document_sides, pair_records
-from driftmap.operators.relational import join_lookup, last_per_key, union_all
-from driftmap.operators.snapshots import FILE, column_count
-from driftmap.operators.versions import COMPARISON, assign_sides, newest_versions, successive_comparisons
-from driftmap.schemas import COMPARISON_FIELDS, LOG_ROWS, SNAPSHOT_DOCS, VERSION
+from driftmap.operators.relational import join_lookup, last_per_key, union_all, unless_superseded
+from driftmap.operators.snapshots import FILE, column_count, current_documents
+from driftmap.operators.versions import (
+    COMPARISON,
+    assign_sides,
+    compared_versions,
+    comparisons_with,
+    newest_versions,
+    successive_comparisons,
+)
+from driftmap.schemas import LOG_ROWS, SNAPSHOT_DOCS, VERSION, VERSION_FIELDS
 from driftmap.scratch import stage
 from driftmap.streaming.job import StreamJob
 
@@ -22,24 +29,23 @@ class CurrentTables(StreamJob):
 
     name = "stream_current_tables"
     input_schema = SNAPSHOT_DOCS
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         self.tables = self.output.store(
-            "current_tables", ["database_id", "file_key"], f"{_KEYED_DOCUMENT}, first_version_no INT"
-        )
-
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return last_per_key(
-            arrivals.withColumn("file_key", F.lower("file_name")),
-            self.tables.keys,
-            ["version_no", "write_id"],
-            F.min("version_no").alias("first_version_no"),
+            "current_tables",
+            ["database_id", "file_key"],
+            f"{_KEYED_DOCUMENT}, first_version_no INT",
+            clustering=2,
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.tables.replace(batch)
+        derived = {"file_key": F.lower("file_name"), "first_version_no": F.col("version_no")}
+        arrived = stage(batch.withColumns(derived), self.spark)
+        rivals = arrived.unionByName(self.tables.read_matching(arrived.select(*self.tables.keys)))
+        first = F.min("first_version_no").alias("first")
+        newest = last_per_key(rivals, self.tables.keys, ["version_no", "write_id"], first)
+        self.tables.replace(newest.withColumn("first_version_no", F.col("first")).drop("first"))
 
     def result(self) -> DataFrame:
         """Each table's newest document. It ``is_dropped`` if its database has moved on without it."""
@@ -60,7 +66,7 @@ class CurrentTables(StreamJob):
 class ChangeFeed(StreamJob):
     """Keep a feed of column changes current, correcting it for late versions and rewrites.
 
-    A batch redoes only the tables it touches, in the comparisons on either side of their version.
+    A batch reads only its own versions and their neighbours, and redoes only the tables it touches.
     A whole comparison is redone only when it is new or a late version becomes its old side.
     """
 
@@ -69,19 +75,22 @@ class ChangeFeed(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.documents = self.output.store("feed_documents", FILE, _KEYED_DOCUMENT)
-        self.comparisons = self.output.store("feed_comparisons", VERSION, COMPARISON_FIELDS)
-        self.changes = self.output.store("change_feed", FILE, f"{LOG_ROWS}, file_key STRING")
+        by_version = len(VERSION)
+        self.documents = self.output.store("feed_documents", FILE, _KEYED_DOCUMENT, by_version)
+        self.versions = self.output.store("feed_versions", VERSION, VERSION_FIELDS)
+        self.changes = self.output.store("change_feed", FILE, f"{LOG_ROWS}, file_key STRING", by_version)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Comparisons pick the last write themselves, so repeated and superseded documents do no harm.
-        self.documents.append(batch.withColumn("file_key", F.lower("file_name")))
-        arrived = self.documents.last_written()
-        databases = arrived.select("database_id")
-        documents = self.documents.read_matching(databases)
-
-        known = self.comparisons.read_matching(databases).withColumn("is_known", F.lit(True))
-        comparisons = stage(successive_comparisons(documents).join(known, COMPARISON, "left"))
+        arrived = stage(current_documents(batch), self.spark)
+        held = self.documents.read_matching(arrived.select(*FILE))
+        self.documents.replace(unless_superseded(arrived, held, FILE, ["write_id"]))
+
+        known = self.versions.read_matching(arrived.select("database_id"))
+        earlier = successive_comparisons(known).withColumn("is_known", F.lit(True))
+        touched = comparisons_with(arrived, successive_comparisons(known.union(arrived.select(*VERSION))))
+        comparisons = stage(touched.join(earlier, COMPARISON, "left"))
+        documents = self.documents.read_matching(compared_versions(comparisons))
+
         moved = comparisons.where(F.col("is_known").isNull()).select(*COMPARISON)
         stale = [
             assign_sides(arrived.select(*FILE), comparisons),
@@ -93,8 +102,8 @@ class ChangeFeed(StreamJob):
         sides = join_lookup(document_sides(documents, comparisons), scope, FILE, "left_semi")
         log = change_log(pair_records(current_sides(sides))).where(F.col("Action") != UNCHANGED)
         self.changes.replace(log.withColumn("file_key", F.lower("FileName")), scope)
-        # Recorded last, so that a batch replayed after a stop still finds them moved.
-        self.comparisons.replace(moved)
+        # Recorded last, so that a batch replayed after a stop still finds its comparisons moved.
+        self.versions.replace(arrived.select(*VERSION).distinct())
 
     def result(self) -> DataFrame:
         return self.changes.read().select(

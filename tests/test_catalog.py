@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from driftmap.errors import InvalidInputError
 from driftmap.operators.dumps import ParsedDumps
-from driftmap.operators.relational import union_all
+from driftmap.operators.export import Scope
 from driftmap.plans import catalog, catalog_sql, drift, ordering
 from driftmap.schemas import INPUT_TABLES, LOAD_POSITION, VERSION
+from driftmap.sources.dump_files import fleet_dumps
 from driftmap.sources.output import OutputFolder
-from driftmap.sources.text_files import DumpStore
+from driftmap.sources.text_files import read_parts
 from tests import builders as build
 from tests.awkward import awkward_fleet
 from tests.oracle import assert_matches_sql, assert_same_rows
@@ -73,7 +74,7 @@ def test_a_second_extraction_replaces_only_its_own_versions(spark, tmp_path):
 
     extract("first", [(1, 1), (2, 1), (2, 2)])
     extract("second", [(2, 1)])
-    saved = DumpStore(OutputFolder(spark, f"{tmp_path}/out"), "schema").read()
+    saved = read_parts(fleet_dumps(spark, f"{tmp_path}/out"))
     names = saved.select("version_no", F.get_json_object("line_text", "$.table_name"))
     assert_same_rows(names, [(1, "first"), (2, "second")])
 
@@ -83,11 +84,7 @@ def test_exported_dumps_parse_back_into_the_same_snapshots(spark, tables_root, t
     catalog.schema_metadata_extract(spark, data_dir, output)
     ordering.table_sequence_export(spark, data_dir, output)
     drift.catalog_drift_report(spark, data_dir, output)
-    dumps = [
-        DumpStore(OutputFolder(spark, output), kind).read().withColumn("dump_kind", F.lit(kind))
-        for kind in ("schema", "hierarchy")
-    ]
-    parsed = ParsedDumps.of(union_all(dumps).withColumn("line_no", F.xxhash64("line_text"))).snapshots()
+    parsed = ParsedDumps.of(read_parts(fleet_dumps(spark, output))).snapshots()
     direct = OutputFolder(spark, output).store("catalog_snapshots", VERSION).read()
     # Dumps hold milliseconds, and so does to_json.
     shown = [*VERSION, "file_name", *LOAD_POSITION, F.to_json("column_list")]
@@ -118,3 +115,34 @@ def test_merging_in_steps_again_or_backwards_ends_in_the_same_table(spark, tmp_p
     for data_dir, expected in [(early, early), (late, whole), (whole, whole)]:
         merged = catalog.current_catalog_merge(spark, data_dir, f"{tmp_path}/out")
         assert_matches_sql(merged, catalog_sql.CURRENT_CATALOG_MERGE, expected)
+
+
+def test_exact_names_in_a_scope_hold_no_wildcards(spark, tmp_path):
+    at = build.version(1)
+    data_dir = build.write_folder(
+        tmp_path,
+        sys_tables=[
+            build.table(at, number, name) for number, name in enumerate(["Order_Line", "orderXline"])
+        ],
+        sys_columns=[
+            build.column(at, table, *column) for table in (0, 1) for column in enumerate(["a_b", "aXb"])
+        ],
+    )
+    columns = catalog.describe_columns(
+        spark, data_dir, Scope(table_names=["order_line"], column_names=["A_B"])
+    )
+    assert_same_rows(columns.select("table_name", "column_name"), [("Order_Line", "a_b")])
+
+
+def test_a_run_on_only_the_new_versions_compares_them_with_their_stored_neighbours(spark, tmp_path):
+    def log_after(*numbers):
+        data_dir = build.write_folder(
+            tmp_path / str(numbers),
+            sys_tables=[build.table(build.version(number), 1, "t") for number in numbers],
+            sys_columns=[build.column(build.version(number), 1, number // 3, "c") for number in numbers],
+        )
+        log = drift.catalog_drift_report(spark, data_dir, f"{tmp_path}/out", only_new=True)
+        return log.select("version_no", "Action")
+
+    assert_same_rows(log_after(1, 2, 4), [(2, "Unchanged"), (4, "Changed")])
+    assert_same_rows(log_after(1, 3), [(3, "Changed"), (4, "Unchanged")])

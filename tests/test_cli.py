@@ -15,14 +15,24 @@ def parse(line):
 
 
 def test_options_take_the_types_of_the_jobs_parameters():
-    options = parse("schema_drift_report in --run-time 2025-01-02T03:04 --ignore Hierarchy --strict")
+    options = parse(
+        "schema_drift_report in --output-dir out --run-time 2025-01-02T03:04 --ignore Hierarchy --strict"
+    )
     assert options["run_time"] == datetime(2025, 1, 2, 3, 4)
-    assert (options["ignore"], options["strict"], options["output_dir"]) == (["Hierarchy"], True, None)
+    assert (options["ignore"], options["strict"], options["output_dir"]) == (["Hierarchy"], True, "out")
     assert parse("similar_tables in --threshold 0.9")["threshold"] == Fraction(9, 10)
     assert parse("compare_tables new old a b")["keys"] == ["a", "b"]
     assert parse("stream_change_log inbox out --files-per-batch 5")["files_per_batch"] == 5
 
 
+def test_a_job_that_writes_reports_needs_a_folder_to_keep_them(capsys):
+    with pytest.raises(SystemExit):
+        parse("schema_drift_report in")
+    assert "--output-dir" in capsys.readouterr().err
+    options = parse("two_folder_drift_report new old --output-dir out --schema-file a.txt --hierarchy-end x")
+    assert (options["schema_file"], options["hierarchy_end"]) == ("a.txt", "x")
+
+
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
     for name in cli.jobs():

@@ -1,16 +1,20 @@
 """Cutting JSON out of dumps. The damaged lines here are made up for the tests."""
 
+import base64
+import hashlib
 import json
 
 import pytest
 
 from driftmap.errors import RejectedInputError
 from driftmap.operators.dumps import Markers, ParsedDumps, parse_lines
-from driftmap.plans import dumps
+from driftmap.plans import dumps, dumps_sql
 from driftmap.schemas import DUMP, DUMP_LINES, VERSION
 from driftmap.sources.output import OutputFolder
 from tests import builders as build
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_matches_sql, assert_same_rows
+
+DEEP = '{"table_name":"deep","more":' + '{"in":' * 200 + "1" + "}" * 201
 
 # Each line with the table names it yields, or None if it is bad.
 LINES = {
@@ -31,6 +35,11 @@ LINES = {
     r'{"more":"\x"}': None,
     '{"Columns":"no list"}': None,
     "12": None,
+    '}{"table_name":"a"}{': None,
+    'null {"table_name":"a"}': None,
+    '{"table_name":"a"} "}': None,
+    DEEP: ["deep"],
+    DEEP[:-1]: None,
 }
 
 
@@ -49,7 +58,7 @@ def test_a_line_of_several_megabytes_is_parsed_whole(spark):
 def test_markers_are_parameters(spark):
     texts = ["noise", '[{"table_name":"a"},', '{"table_name":"b"}]', "done"]
     lines = build.frame(spark, build.lines(build.version(1), texts, dump_kind="schema"), DUMP_LINES)
-    parsed = ParsedDumps.of(lines, {"schema": Markers(start="[{", end=r"\]$")})
+    parsed = ParsedDumps.of(lines, Markers(schema_start="[{", schema_end=r"\]$"))
     assert_same_rows(parsed.documents().select("file_name"), [(".a.json",), (".b.json",)])
 
 
@@ -97,3 +106,29 @@ def test_strict_mode_lets_warnings_pass(spark, tmp_path):
     rows += build.lines(at, [build.hierarchy_object("other", 1)], dump_kind="hierarchy")
     rejects = dumps.quarantine_rejects(spark, build.write_folder(tmp_path, dump_lines=rows), strict=True)
     assert_same_rows(rejects.select("reason"), [("unnamed_table",), ("no_hierarchy",)])
+
+
+def test_fingerprints_are_recomputed_from_the_members_as_they_were_dumped(spark, tmp_path):
+    def digest(text):
+        return base64.b64encode(hashlib.sha256(text.encode("utf-16-le")).digest()).decode()
+
+    notes = [{"property_value": "a/b", "property_name": "z"}, {"property_name": "a", "property_value": None}]
+    as_dumped = r'[{"property_value":"a\/b","property_name":"z"},{"property_name":"a","property_value":null}]'
+    plain, noted = digest("sc1intYESNO"), digest("sc1intYESNO" + as_dumped)
+    hashes = [plain.lower(), "", None]
+    records = [build.record("", "c", extended_properties=notes, sha256_hash=noted), None]
+    records += [build.record("", "c", sha256_hash=stored) for stored in hashes]
+    checked = dumps.verify_dump_fingerprints(
+        spark, dump_folder(tmp_path, v1=[build.schema_object("", records)])
+    )
+    assert_same_rows(
+        checked.select("list_position", "computed_hash", "status"),
+        [(1, noted, "match"), (3, plain, "mismatch"), (4, plain, "missing"), (5, plain, "missing")],
+    )
+
+
+def test_nearly_all_fingerprints_of_the_sample_dumps_are_reproduced(spark, sample_dir):
+    checked = dumps.verify_dump_fingerprints(spark, sample_dir)
+    assert_matches_sql(checked.drop("computed_hash", "status"), dumps_sql.DUMPED_HASHES, sample_dir)
+    statuses = dict(checked.groupBy("status").count().collect())
+    assert statuses["match"] > 0.9 * sum(statuses.values())

@@ -6,11 +6,14 @@ from datetime import datetime
 
 import pytest
 
-from driftmap.errors import RejectedInputError
+from driftmap.errors import InvalidInputError, RejectedInputError
+from driftmap.operators.dumps import Markers
 from driftmap.plans import drift, dumps, logs, snapshots
-from driftmap.schemas import SNAPSHOT_DOCS
+from driftmap.schemas import SNAPSHOT_DOCS, VERSION
+from driftmap.sources.dump_files import DumpNames, fleet_dumps
 from driftmap.sources.json_documents import read_document_lines
-from driftmap.sources.text_files import read_dump_files, read_text_lines
+from driftmap.sources.output import OutputFolder
+from driftmap.sources.text_files import list_files, read_text_lines
 from tests import builders as build
 from tests.awkward import awkward_fleet
 from tests.oracle import assert_same_rows
@@ -43,14 +46,94 @@ def test_lines_keep_their_number_wherever_a_file_is_cut(spark, tmp_path, range_b
             path = tmp_path / encoding / f"{name}.txt"
             save(path, "\n".join(lines) + ending, encoding)
             expected += [(f"file:{path}", encoding, *line) for line in enumerate(lines, start=1)]
-    save(tmp_path / "other.md", "not read")
-    assert_same_rows(read_text_lines(spark, str(tmp_path), "*.txt", range_bytes), expected)
+        save(tmp_path / encoding / ".empty", "", encoding)
+        expected.append((f"file:{tmp_path}/{encoding}/.empty", encoding, None, None))
+    assert_same_rows(read_text_lines(list_files(spark, str(tmp_path)), range_bytes), expected)
 
 
 def test_a_dump_outside_version_folders_is_an_error(spark, tmp_path):
     save(tmp_path / "schema.dat", "text")
-    with pytest.raises(Exception, match="version_no= folders in .*schema.dat"):
-        read_dump_files(spark, str(tmp_path)).collect()
+    with pytest.raises(InvalidInputError, match="version_no= folders in .*schema.dat"):
+        fleet_dumps(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    "job", [drift.dump_files_drift_report, drift.table_files_drift_report, logs.summarize_log_files]
+)
+def test_a_missing_folder_or_one_without_input_is_an_error(spark, tmp_path, job):
+    save(version_folder(tmp_path, 1) / "notes.txt", "text")
+    for folder, complaint in [("absent", "does not exist"), ("in", "Found no")]:
+        with pytest.raises(InvalidInputError, match=complaint):
+            job(spark, f"{tmp_path}/{folder}")
+
+
+def test_several_dump_files_are_parts_and_an_empty_one_is_rejected_by_path(spark, tmp_path):
+    def described(name):
+        return build.schema_object(name, [build.record(name, "c")])
+
+    contents = {
+        1: {"schema.dat": described("a")},
+        2: {"schema.dat": ""},
+        3: {"schema 1.dat": described("a"), "schema 2.dat": described("b")},
+        4: {"schema 1.dat": described("a"), "schema 2.dat": f"\n{{cut\n{described('b')}"},
+    }
+    for number, files in contents.items():
+        files["hierarchy.dat"] = build.hierarchy_object("a", 1) + build.hierarchy_object("b", 1)
+        for name, text in files.items():
+            save(version_folder(tmp_path, number) / name, text)
+    inbox, output = f"{tmp_path}/in", OutputFolder(spark, f"{tmp_path}/out")
+
+    detail = drift.dump_files_drift_report(spark, inbox, output.path)
+    assert_same_rows(
+        detail.select("version_no", "TableName", "ChangeType"), [(3, "a", "Unchanged"), (3, "b", "Added")]
+    )
+    assert_same_rows(
+        output.store("dump_rejects", VERSION).read().select("reason", "path", "line_no"),
+        [
+            ("empty", f"file:{version_folder(tmp_path, 2)}/schema.dat", None),
+            ("bad_json", f"file:{version_folder(tmp_path, 4)}/schema 2.dat", 2),
+        ],
+    )
+    found = dumps.inspect_dump_files(spark, inbox).where("dump_kind = 'schema'")
+    assert_same_rows(found.select("status", "total_lines"), [("empty", 0), ("ok", 3), *[("ok", 1)] * 4])
+    with pytest.raises(RejectedInputError, match="2 problems"):
+        drift.dump_files_drift_report(spark, inbox, strict=True)
+
+
+def test_two_plain_folders_are_compared_with_own_names_markers_and_members(spark, tmp_path):
+    for folder, collation in [("new (n)", "CS"), ("old", "ci")]:
+        records = [build.record("t", "c", collation=collation), build.record("t", "d", full_field_name="t.d")]
+        save(tmp_path / folder / "columns.txt", f"(1 row)\n[{build.schema_object('t', records)}]\n")
+        save(tmp_path / folder / "order" / "part-0", build.hierarchy_object("t", 1))
+        save(tmp_path / folder / "order" / "_SUCCESS", "{no part}")
+    output = OutputFolder(spark, f"{tmp_path}/out")
+    folders = f"{tmp_path}/new (n)", f"{tmp_path}/old/", output.path
+    options = {
+        "names": DumpNames("Columns.*", "order"), "markers": Markers(schema_end=r"\]$"), "all_members": True
+    }
+
+    log = drift.two_folder_drift_report(spark, *folders, **options)
+    assert_same_rows(
+        log.select("FullFieldName", "ChangedColumns"), [("[s].[t].[c]", "[collation]"), ("t.d", None)]
+    )
+    left_out = output.store("unsummarized_rows", VERSION).read()
+    assert_same_rows(left_out.select("FullFieldName", "reason"), [("t.d", "malformed_field_name")])
+    with pytest.raises(RejectedInputError, match="malformed_field_name"):
+        logs.summarize_log_files(spark, output.path, strict=True)
+
+
+def test_further_members_are_compared_without_being_declared(spark, tmp_path):
+    old = {"same": "A", "gone": "x", "emptied": "x", "nested": {"a": 1}, "Case": "x"}
+    new = {"nested": {"a": 2}, "same": "a", "born": "x", "null": None, "emptied": None, "case": "x"}
+    documents = [
+        build.document(
+            build.version(number), number, "t", [None, build.record("t", "c", **own)], hierarchy=number
+        )
+        for number, own in enumerate([old, new])
+    ]
+    save(tmp_path / "all.json", "\n".join(json.dumps(each, default=datetime.isoformat) for each in documents))
+    log = snapshots.extra_attribute_drift(spark, str(tmp_path), ignore=["born"])
+    assert_same_rows(log.select("ChangedColumns"), [("[nested], [emptied], [case], [Hierarchy]",)])
 
 
 def test_dump_files_in_mixed_encodings_are_inspected_and_compared(spark, tmp_path):
@@ -67,22 +150,51 @@ def test_dump_files_in_mixed_encodings_are_inspected_and_compared(spark, tmp_pat
     assert_same_rows(detail.select("database_id", "TableName", "ChangedColumns"), [(-5, "倉庫", "[c]")])
 
 
-def test_log_files_are_summarized_on_their_own(spark, tmp_path):
-    texts = [build.LOG_HEADER, build.log_line("[s].[a.b].[c]", "Changed"), ""]
-    save(version_folder(tmp_path, 2) / "ComparisonLog.csv", "\r\n".join(texts), "utf-8-bom")
-    detail = logs.summarize_log_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
-    assert_same_rows(detail.select("version_no", "TableName", "ChangedColumns"), [(2, "a.b", "[c]")])
+def test_log_files_are_summarized_with_all_their_parts_and_without_other_reports(spark, tmp_path):
+    folder, output = version_folder(tmp_path, 2), OutputFolder(spark, f"{tmp_path}/out")
+    for part, table in enumerate(["a.b", "other"]):
+        texts = [build.LOG_HEADER, build.log_line(f"[s].[{table}].[c]", "Changed"), '"cut' * part]
+        save(folder / f"ComparisonLog_{part}.csv", "\r\n".join(texts), "utf-8-bom")
+    save(folder / "Summary_0.csv", "not a log")
+    save(version_folder(tmp_path, 3) / "ComparisonLog_0.csv", "")
+
+    both = logs.summarize_log_files(spark, f"{tmp_path}/in", output.path)
+    detail = both.where("report = 'DetailedSummary'").select("version_no", "TableName", "ChangedColumns")
+    assert_same_rows(detail, [(2, "a.b", "[c]"), (2, "other", "[c]")])
+    assert_same_rows(both.where("version_no = 3").select("Statistics"), [(0,)] * 4)
+    rejects = output.store("log_rejects", VERSION).read()
+    assert_same_rows(rejects.select("path", "line_no"), [(f"file:{folder}/ComparisonLog_1.csv", 3)])
     assert len(list((tmp_path / "out").glob("*Summary_*"))) == 2
 
 
+def test_a_single_log_file_needs_no_version_folder(spark, tmp_path):
+    save(tmp_path / "log.csv", build.log_line("[s].[t].[c]", "Added", TableCreatedOn="2024-01-01T12:00:00Z"))
+    detail = logs.summarize_log_files(spark, f"{tmp_path}/log.csv").where("report = 'DetailedSummary'")
+    assert_same_rows(detail.select(*VERSION, "TableCreatedOn"), [(0, 1, build.NOON)])
+
+
 def test_indented_table_files_are_compared(spark, tmp_path):
     for number, encoding in enumerate(ENCODINGS):
         table = json.loads(build.schema_object("t", [build.record("t", "é")], Hierarchy=number // 2))
-        save(version_folder(tmp_path, number) / "s.t.json", json.dumps(table, indent=2), encoding)
+        save(version_folder(tmp_path, number) / "_s%2F.t.json", json.dumps(table, indent=2), encoding)
         save(version_folder(tmp_path, number) / "raw dump.json", "not JSON")
-    detail = drift.table_files_drift_report(spark, f"{tmp_path}/in", skip=["raw dump.json"], strict=True)
-    expected = [(1, "Unchanged"), (2, "Changed"), (3, "Unchanged")]
-    assert_same_rows(detail.select("version_no", "ChangeType"), expected)
+        save(version_folder(tmp_path, number) / "backup" / "s.t.json", "not read")
+    log = drift.table_files_drift_report(spark, f"{tmp_path}/in", skip=["raw dump.json"], strict=True)
+    expected = [
+        (number, "_s/.t.json", action)
+        for number, action in enumerate(["Unchanged", "Changed", "Unchanged"], 1)
+    ]
+    assert_same_rows(log.select("version_no", "FileName", "Action"), expected)
+
+
+def test_a_plain_folder_of_only_damaged_table_files_still_counts(spark, tmp_path):
+    save(tmp_path / "old" / "100%.json", build.schema_object("t", [build.record("t", "c")]))
+    save(tmp_path / "new" / "100%.json", "")
+    output = OutputFolder(spark, f"{tmp_path}/out")
+    log = drift.table_files_drift_report(spark, f"{tmp_path}/new", output.path, old_dir=f"{tmp_path}/old")
+    assert_same_rows(log.select("FileName", "Action"), [("100%.json", "Deleted")])
+    damaged = output.store("damaged_documents", ["source_file"]).read()
+    assert_same_rows(damaged, [(f"file:{tmp_path}/new/100%.json", None)])
 
 
 def test_json_lines_survive_exactly_and_damaged_ones_are_set_aside(spark, tmp_path):
@@ -94,7 +206,7 @@ def test_json_lines_survive_exactly_and_damaged_ones_are_set_aside(spark, tmp_pa
     for name in ("raw 1+1.json", "notes.txt"):
         save(tmp_path / name, texts[0])
 
-    intact, damaged = read_document_lines(spark, str(tmp_path), skip=["raw 1+1.json"])
+    intact, damaged, _ = read_document_lines(spark, str(tmp_path), skip=["raw 1+1.json"])
     assert_same_rows(intact, build.frame(spark, documents, SNAPSHOT_DOCS))
     assert [(source.split("/")[-1], text) for source, text in damaged.collect()] == [("one.json", cut)]
     with pytest.raises(RejectedInputError, match="one.json"):

@@ -92,6 +92,7 @@ STATEMENTS = {
     logs.table_churn_ranking: logs_sql.TABLE_CHURN_RANKING,
     drift.schema_drift_report: drift_sql.SCHEMA_DRIFT_REPORT,
     drift.catalog_drift_report: drift_sql.CATALOG_DRIFT_REPORT,
+    drift.chained_drift_report: drift_sql.CHAINED_DRIFT_REPORT,
     drift.snapshot_drift_report: drift_sql.SNAPSHOT_DRIFT_REPORT,
     drift.attach_load_order: drift_sql.ATTACH_LOAD_ORDER,
     insights.similar_tables: insights_sql.SIMILAR_TABLES,

@@ -1,8 +1,10 @@
 """Scanning, comparing and copying Parquet lakes."""
 
+import json
 import os
 from datetime import datetime
 from graphlib import CycleError
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,10 +24,17 @@ def save(path, table, **options):
 
 
 def test_the_sample_lake_is_described_as_spark_reads_it(spark, sample_dir):
-    catalog = lake.scan_lake_schemas(spark, sample_dir).collect()
+    declared = {
+        "primary_keys": {"orders": ["o_orderkey"], "labels": ["doc_id"]},
+        "foreign_keys": [
+            {"table": "orders", "column": "o_custkey", "parent": "customer", "parent_column": "c_custkey"},
+            {"table": "labels", "column": "doc_id", "parent": "documents", "parent_column": "doc_id"},
+        ],
+    }
+    catalog = lake.scan_lake_schemas(spark, sample_dir, LakeModel.from_json(json.dumps(declared))).collect()
     expected = [
         (table, name, position, kind)
-        for table in lake.RETAIL_LAKE.tables
+        for table in (path.stem for path in Path(sample_dir).glob("*.parquet"))
         for position, (name, kind) in enumerate(read_table(spark, sample_dir, table).dtypes, start=1)
     ]
     assert_same_rows([row[:4] for row in catalog], expected)
@@ -73,7 +82,7 @@ def test_two_lakes_are_compared_by_name_position_and_type(spark, tmp_path):
             ("born", "id", "Added", None, "Added"),
         ],
     )
-    reports = {path.name.split("_")[0] for path in (tmp_path / "out").iterdir()}
+    reports = {path.name.split("_")[0] for path in (tmp_path / "out").glob("*_*_*")}
     assert reports == {"ComparisonLog", "Summary", "DetailedSummary"}
 
 
@@ -96,3 +105,25 @@ def test_circular_keys_allow_no_copy():
     model = LakeModel(foreign_keys=[ForeignKey("a", "b_id", "b", "id"), ForeignKey("b", "a_id", "a", "id")])
     with pytest.raises(CycleError):
         model.load_waves()
+
+
+def test_data_files_need_no_extension_and_a_named_table_needs_one_of_them(spark, tmp_path):
+    save(tmp_path / "t" / "000000_0", {"id": [1]})
+    save(tmp_path / "t" / "_temporary" / "newer.parquet", {"unfinished": [1]})
+    (tmp_path / "notes").mkdir()
+    (tmp_path / "notes" / "readme.txt").write_text("no table")
+    assert_same_rows(
+        lake.scan_lake_schemas(spark, str(tmp_path)).select("table_name", "column_name"), [("t", "id")]
+    )
+    with pytest.raises(InvalidInputError, match="notes"):
+        scan_lake(spark, str(tmp_path), ["t", "notes"])
+
+
+def test_rejections_cascade_within_a_table_that_refers_to_itself(spark, tmp_path):
+    save(tmp_path / "in" / "unit.parquet", {"id": [1]})
+    staff = {"id": [1, 2, 3, 4, 5, 6, 7], "boss": [None, 3, 2, 1, 4, 5, 99], "unit": [1, 1, 1, 9, 1, 1, 1]}
+    save(tmp_path / "in" / "staff.parquet", staff)
+    keys = [ForeignKey("staff", "boss", "staff", "id"), ForeignKey("staff", "unit", "unit", "id")]
+    counts = lake.copy_lake(spark, f"{tmp_path}/in", f"{tmp_path}/out", LakeModel(foreign_keys=keys))
+    assert_same_rows(counts, [("unit", 1, 1, 0), ("staff", 2, 3, 4)])
+    assert_same_rows(read_table(spark, f"{tmp_path}/out", "staff").select("id"), [(1,), (2,), (3,)])

@@ -7,8 +7,8 @@ import pytest
 
 from driftmap.operators.export import Scope
 from driftmap.plans import ordering
-from driftmap.sources.output import OutputFolder
-from driftmap.sources.text_files import DumpStore
+from driftmap.sources.dump_files import fleet_dumps
+from driftmap.sources.text_files import read_parts
 from tests import builders as build
 from tests.oracle import assert_same_rows
 
@@ -52,7 +52,7 @@ def data_dir(spark, tmp_path_factory):
 
 def test_saved_hierarchy_dump_holds_every_position(spark, data_dir, tmp_path):
     ordering.table_sequence_export(spark, data_dir, str(tmp_path))
-    saved = DumpStore(OutputFolder(spark, str(tmp_path)), "hierarchy").read().collect()
+    saved = read_parts(fleet_dumps(spark, str(tmp_path))).collect()
     objects = [json.loads(row.line_text) for row in saved]
     positions = {o["table_name"]: (o["section_level"], o["table_level"], o["Hierarchy"]) for o in objects}
     assert positions == {name: position for name, (_, position) in TABLES.items() if position}

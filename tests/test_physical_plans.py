@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from driftmap.operators import row_diff
+from driftmap.operators import comparison, row_diff, versions
 from driftmap.operators.dumps import expand_lines, mark_lines, parse_lines
 from driftmap.plans import catalog, logs, snapshots
 from driftmap.sources.tables import read_input, read_table
@@ -59,3 +59,20 @@ def test_the_catalog_needs_no_broadcast_and_no_nested_loop(spark, sample_dir, pl
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     text = plan(catalog.column_catalog(spark, sample_dir))
     assert not re.search("Broadcast|Cartesian|SinglePartition", text)
+
+
+def test_columns_are_not_shuffled_after_they_meet_their_table(spark, sample_dir, plan, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = plan(catalog.nest_table_documents(spark, sample_dir)).splitlines()
+    meeting = next(at for at, line in enumerate(lines) if "inline(columns" in line)
+    assert sum("Join" in line for line in lines[:meeting]) == 3
+    assert not any("Exchange" in line for line in lines[:meeting])
+
+
+def test_exported_documents_are_compared_without_shuffling_their_records(spark, sample_dir, plan, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    documents = read_input(spark, sample_dir, "snapshot_docs")
+    keys = shuffle_keys(
+        plan(comparison.match_all_documents(documents, versions.successive_comparisons(documents)))
+    )
+    assert sum("file_key" in key for key in keys) == 1 and not any("field_key" in key for key in keys)

@@ -114,3 +114,19 @@ def test_invalid_log_lines_are_quarantined_with_a_reason(spark, tmp_path):
         logs.detailed_summary(spark, data_dir, output.path, strict=True)
     rejects = output.store("log_rejects", VERSION).read()
     assert_same_rows(rejects.select("line_text", "reason"), invalid.items())
+
+
+def test_both_summaries_of_a_written_log_equal_the_direct_ones(spark, sample_dir, tmp_path):
+    drift.snapshot_drift_report(spark, sample_dir, f"{tmp_path}/direct", RUN_TIME)
+    logs.summarize_log_files(spark, f"{tmp_path}/direct", f"{tmp_path}/again", RUN_TIME)
+    for name in (f"Summary_{STAMP}", f"DetailedSummary_{STAMP}"):
+        assert report_rows(tmp_path / "again" / name) == report_rows(tmp_path / "direct" / name) != []
+
+
+def test_a_strict_run_writes_no_reports_that_would_disagree(spark, tmp_path):
+    records = [build.record("t", "c", full_field_name="s.t.c")]
+    documents = [build.document(build.version(number), number, "t", records) for number in (1, 2)]
+    data_dir = build.write_folder(tmp_path, snapshot_docs=documents)
+    with pytest.raises(RejectedInputError, match="malformed_field_name"):
+        drift.snapshot_drift_report(spark, data_dir, f"{tmp_path}/out", strict=True)
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["unsummarized_rows"]

@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftmap.errors import InvalidInputError
+from driftmap.plans import upkeep
 from driftmap.schemas import SNAPSHOT_DOCS, VERSION_FIELDS
 from driftmap.scratch import disposable_scratch, stage
-from driftmap.sources import store as store_module
 from driftmap.sources.ingestion import snapshot_store, write_snapshots
 from driftmap.sources.output import OutputFolder
 from driftmap.sources.store import Store
 from tests import builders as build
 from tests.oracle import assert_same_rows
+from tests.scans import scanned_rows
+from tests.stops import stopped_at_publication
 
 SCHEMA = "k INT, v STRING"
 
@@ -49,20 +51,59 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(store, rows):
     assert_same_rows(store.read(), [(1, "b")])
 
 
-def test_many_writes_are_folded_into_one_without_deleting_any(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_LIVE_WRITES", 3)
-    for number in range(4):
+def test_only_compaction_folds_writes_and_only_their_maker_removes_them(spark, store, rows):
+    Store(spark, store.path, ["k"]).replace(rows((0, "of an earlier run")))
+    for number in range(3):
         store.replace(rows((0, str(number)), (number + 1, "own")))
-    assert_same_rows(store.read(), [(0, "3"), *[(key, "own") for key in range(1, 5)]])
-    assert [Path(path).exists() for path in store.superseded_paths()] == [True] * 6
-
-
-@pytest.mark.parametrize("pushed", [1, 100])
-def test_reading_chosen_keys_with_and_without_a_pushed_filter(store, rows, monkeypatch, pushed):
-    monkeypatch.setattr(store_module, "MAX_PUSHED_VALUES", pushed)
-    store.replace(rows(*[(key, "a") for key in range(6)]))
-    wanted = rows((1, None), (1, None), (3, None), (5, None), (9, None)).select("k")
-    assert_same_rows(store.read_matching(wanted), [(1, "a"), (3, "a"), (5, "a")])
+    assert store.superseded_paths() == [] and store.last_written().count() == 2
+
+    store.compact()
+    superseded = store.superseded_paths()
+    assert store.free_own_space() == superseded[:2]
+    assert [Path(path).exists() for path in superseded] == [True] * 2 + [False] * 6
+    assert_same_rows(store.read(), [(0, "2"), *[(key, "own") for key in range(1, 4)]])
+
+
+@pytest.mark.parametrize("keys", [[], [1, 1, 3, None, -9], range(0, 3000, 2)], ids=len)
+def test_any_number_of_chosen_keys_is_read(store, rows, keys):
+    store.replace(rows(*[(key, "a") for key in [None, *range(2000)]]))
+    store.replace(rows((2, "b")), scope=rows((2, None), (3, None)))
+    expected = [row for row in store.read().collect() if row.k in keys]
+    assert_same_rows(store.read_matching(rows(*[(key, None) for key in keys]).select("k")), expected)
+
+
+def test_reading_one_key_skips_most_of_the_data(spark, store, rows):
+    store.replace(spark.range(500_000).selectExpr("INT(id % 500) AS k", "STRING(id) AS v"))
+    chosen = store.read_matching(rows((7, None)).select("k"))
+    assert chosen.count() == 1000 <= scanned_rows(chosen) < 50_000
+
+
+def test_retention_keeps_the_current_documents_of_the_last_versions(spark, tmp_path):
+    def document(write_id, number, name, database=1):
+        return build.document(
+            build.version(number, database), write_id, name, [build.record(name, "c")] * write_id
+        )
+
+    store = snapshot_store(OutputFolder(spark, str(tmp_path)))
+    store.append(
+        build.frame(spark, [document(1, 1, "t"), document(2, 9, "t"), document(3, 4, "t")], SNAPSHOT_DOCS)
+    )
+    store.append(build.frame(spark, [document(4, 9, "T"), document(5, 1, "t", database=2)], SNAPSHOT_DOCS))
+    with stopped_at_publication(1):
+        upkeep.snapshot_store_retention(spark, str(tmp_path))
+    assert store.read().count() == 5
+
+    assert_same_rows(
+        upkeep.snapshot_store_retention(spark, str(tmp_path)),
+        [
+            (1, 1, "expired", 1, 0, 0),
+            (1, 4, "kept", 1, 1, 3),
+            (1, 9, "kept", 2, 1, 4),
+            (2, 1, "kept", 1, 1, 5),
+        ],
+    )
+    assert_same_rows(store.read().select("write_id"), [(3,), (4,), (5,)])
+    assert_same_rows(Store(spark, f"{store.path}/removable", ["path"]).read(), zip(store.superseded_paths()))
 
 
 def test_an_unwritten_store_is_empty_if_its_schema_is_known(spark, store):

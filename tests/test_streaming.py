@@ -1,6 +1,8 @@
 """Each streaming job, stopped inside a batch and resumed, against a batch computation over all rows."""
 
+import functools
 from collections import defaultdict
+from contextlib import nullcontext
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -10,12 +12,14 @@ from pyspark.sql import functions as F
 from driftmap.operators.dumps import expand_lines, last_documents, line_documents, mark_lines, parse_lines
 from driftmap.plans import logs_sql, snapshots_sql
 from driftmap.schemas import DUMP_LINES
+from driftmap.sources.store import Store
 from driftmap.streaming.dumps import DumpIngest, DumpPairing
 from driftmap.streaming.logs import DailyChangeCounts
 from driftmap.streaming.snapshots import ChangeFeed, CurrentTables
 from tests import builders as build
 from tests.awkward import awkward_fleet
 from tests.oracle import assert_matches_sql, assert_same_rows
+from tests.scans import scanned_rows
 from tests.stops import stopped_at_publication
 
 FLEET = awkward_fleet(seed=4)
@@ -123,3 +127,60 @@ def test_daily_counts_survive_repeats_and_a_replayed_batch(run_with_a_stop, tmp_
     assert_matches_sql(job.result(), counts, build.write_folder(tmp_path / "all", **FLEET))
     copies = job.bad_lines.read().groupBy("database_id", "version_no", "line_no").count()
     assert copies.agg(F.max("count")).first()[0] == 1
+
+
+@pytest.fixture
+def watch_reads(monkeypatch):
+    """From when it is called, keep what each store hands out, by the store's name."""
+    reads = defaultdict(list)
+
+    def watched(method):
+        def read(store, *wanted):
+            reads[store.path.rpartition("/")[2]].append(method(store, *wanted))
+            return method(store, *wanted)
+
+        return read
+
+    def start():
+        # The frames are measured after their batch, when its scratch tables would be gone.
+        monkeypatch.setattr("driftmap.streaming.job.disposable_scratch", nullcontext)
+        for name in ("read", "read_matching"):
+            monkeypatch.setattr(Store, name, watched(getattr(Store, name)))
+        return reads
+
+    return start
+
+
+def test_a_small_batch_reads_only_its_neighbouring_versions(deliver, watch_reads):
+    def documents(*numbers):
+        tables = [(number, f"t{table}") for number in numbers for table in range(10)]
+        return [build.document(build.version(at), at, name, [build.record(name, "c")]) for at, name in tables]
+
+    deliver(ChangeFeed, documents(*range(100)))
+    deliver(ChangeFeed, documents(100))
+    reads = watch_reads()
+    deliver(ChangeFeed, documents(101))
+    assert max(map(scanned_rows, reads["feed_documents"])) in range(20, 100)
+
+
+def test_a_small_batch_recounts_only_its_days_and_state_is_off_the_heap(deliver, watch_reads, tmp_path):
+    def log(number, *years):
+        texts = [
+            build.log_line("[s].[t].[c]", "Added", MetadataExtractedOn=f"{y}-01-01T00:00:00") for y in years
+        ]
+        return build.lines(build.version(number), texts)
+
+    deliver(DailyChangeCounts, log(1, *range(1900, 2000)) * 2)
+    reads = watch_reads()
+    job = deliver(DailyChangeCounts, log(2, 1950, 2024))
+    assert [rows.count() for rows in reads["batch_tallies"]] == [3]
+    assert list((tmp_path / "out" / "checkpoints").rglob("*.changelog"))
+    assert not job.compact().isEmpty()
+    assert_same_rows(job.result().groupBy("record_count").count(), [(1, 100), (2, 1)])
+
+
+def test_a_deeply_nested_object_is_ingested(deliver):
+    nested = functools.reduce(lambda inner, _: {"in": inner}, range(200), 1)
+    text = build.schema_object("t", [build.record("t", "c")], more=nested)
+    job = deliver(DumpIngest, build.lines(build.version(1), [text], dump_kind="schema"))
+    assert_same_rows(job.result().select("file_name"), [("s.t.json",)])
