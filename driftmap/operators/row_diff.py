@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
+from driftmap.functions.alignment import aligned_field, common_type, type_in
 from driftmap.functions.changes import (
     UNCHANGED,
     canonical,
@@ -17,10 +20,31 @@ from driftmap.functions.changes import (
 )
 from driftmap.functions.digests import group_digest, row_fingerprint
 from driftmap.functions.names import bracket_list, column_named
-from driftmap.operators.pairs import last_on_each_side, newest, with_differences
+from driftmap.operators.pairs import last_on_each_side, with_differences
 from driftmap.operators.relational import join_lookup, union_all
 
 
+class _Sides(NamedTuple):
+    """The schemas of the structs ``new`` and ``old``, and their fields in types that can be compared."""
+
+    new: StructType
+    old: StructType
+
+    @property
+    def names(self) -> list[str]:
+        known = {name.lower() for name in self.new.names}
+        return self.new.names + [name for name in self.old.names if name.lower() not in known]
+
+    def type_of(self, name: str) -> DataType:
+        return common_type(type_in(self.new, name), type_in(self.old, name))
+
+    def value(self, side: str, name: str) -> Column:
+        return aligned_field(F.col(side), name, *(self if side == "new" else reversed(self)))
+
+    def newest(self, name: str) -> Column:
+        return F.when(F.col("new").isNotNull(), self.value("new", name)).otherwise(self.value("old", name))
+
+
 def diff_rows(
     new: DataFrame,
     old: DataFrame,
@@ -31,30 +55,31 @@ def diff_rows(
 ) -> DataFrame:
     """One row per ``key`` struct, with its ``action``, what ``changed`` and both whole rows.
 
-    Columns match by name, and one that a side lacks counts as null there. Null equals only null,
-    also in keys, and NaN equals NaN. Keys always compare exactly. A key that occurs twice on one
-    side fails the job when it runs; ``duplicate_keys`` lists such keys beforehand.
+    Columns match by name, and one that a side lacks counts as null there. A column whose type changed
+    is compared in a type that holds both exactly, or else as text; the rows keep their own types. Null
+    equals only null, also in keys, and NaN equals NaN. Keys always compare exactly. A key that occurs
+    twice on one side fails the job when it runs; ``duplicate_keys`` lists such keys beforehand.
     """
-    rows = _stack(new, old)
-    fields = rows.schema["row"].dataType
-    unknown = {*keys, *ignore} - set(fields.names)
+    sides = _Sides(new.schema, old.schema)
+    unknown = {*keys, *ignore} - set(sides.names)
     if not keys or unknown:
         raise ValueError(f"A diff needs keys, and only columns that exist; unknown: {sorted(unknown)}")
+
+    def compared(side: str, name: str) -> Column:
+        return canonical(sides.value(side, name), sides.type_of(name), ignore_case=not case_sensitive)
+
     tests = {
-        field.name: differs(
-            *[
-                canonical(F.col(side)[field.name], field.dataType, ignore_case=not case_sensitive)
-                for side in ("new", "old")
-            ]
-        )
-        for field in fields
-        if field.name not in {*keys, *ignore}
+        name: differs(compared("new", name), compared("old", name))
+        for name in sides.names
+        if name not in {*keys, *ignore}
     }
-    most_rows = F.greatest(F.count_if("is_new"), F.count_if(~F.col("is_new")))
+    key = F.struct(*[sides.newest(name).alias(name) for name in keys]).alias("key")
+    most_rows = F.greatest(F.count("new"), F.count("old")).alias("most_rows")
     complaint = F.concat(F.lit("A key occurs more than once on one side: "), F.to_json("key"))
     return (
-        rows.groupBy(F.struct(*[F.col("row")[key].alias(key) for key in keys]).alias("key"))
-        .agg(*last_on_each_side(F.col("row"), F.lit(0)), most_rows.alias("most_rows"))
+        _stack(new, old)
+        .groupBy(key)
+        .agg(*[F.any_value(side, True).alias(side) for side in ("new", "old")], most_rows)
         .where(F.assert_true(F.col("most_rows") == 1, complaint).isNull())
         .transform(with_differences, tests)
         .select("key", "action", "changed", "new", "old")
@@ -69,7 +94,9 @@ def diff_report(diff: DataFrame, *, alphabetical: bool = False) -> DataFrame:
 
 def classify_groups(diff: DataFrame, by: Sequence[str]) -> DataFrame:
     """Roll a diff up by columns of the new row, or of the old one for a deleted key."""
-    counts = diff.groupBy(*[newest(name).alias(name) for name in by]).agg(*count_actions(F.col("action")))
+    sides = _Sides(diff.schema["new"].dataType, diff.schema["old"].dataType)
+    groups = diff.groupBy(*[sides.newest(name).alias(name) for name in by])
+    counts = groups.agg(*count_actions(F.col("action")))
     change_type = counted_group_action().alias("change_type")
     return counts.select(*map(column_named, by), change_type, *counts.columns[len(by) :])
 
@@ -86,8 +113,9 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
 
     conflicts = {name: disagrees(column_named(name)) for name in rows.columns if name not in keys}
+    values = [canonical(column_named(each.name), each.dataType).alias(each.name) for each in rows.schema]
     return (
-        rows.groupBy(*map(column_named, rows.columns))
+        rows.groupBy(*values)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*map(column_named, keys))
         .agg(
@@ -110,9 +138,12 @@ def fingerprint_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def reconcile_partitions(new: DataFrame, old: DataFrame, **partitions: Column) -> DataFrame:
     """Compare two tables that need have no key by one digest per side and partition.
 
-    Each keyword names a partitioning expression. Only counts and sums are shuffled, never rows.
+    Each keyword names a partitioning expression. Columns are matched as in ``diff_rows``. Only counts
+    and sums are shuffled, never rows.
     """
-    both = union_all([new.withColumn("_is_new", F.lit(True)), old.withColumn("_is_new", F.lit(False))])
+    columns = _Sides(new.schema, old.schema)
+    values = [columns.newest(name).alias(name) for name in columns.names]
+    both = _stack(new, old).select(*values, F.col("new").isNotNull().alias("_is_new"))
     digest = group_digest(both.drop("_is_new").schema)
     sides = both.groupBy(
         *[value.alias(name) for name, value in partitions.items()], F.col("_is_new").alias("is_new")
@@ -133,9 +164,5 @@ def reconcile_partitions(new: DataFrame, old: DataFrame, **partitions: Column) -
 
 
 def _stack(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Both sides as ``row`` structs of one type, whose fields cannot clash with working columns."""
-
-    def side(rows: DataFrame, is_new: bool) -> DataFrame:
-        return rows.select(F.struct("*").alias("row"), F.lit(is_new).alias("is_new"))
-
-    return union_all([side(new, True), side(old, False)])
+    """Each row as the struct ``new`` or ``old``, whose fields cannot clash with working columns."""
+    return union_all([new.select(F.struct("*").alias("new")), old.select(F.struct("*").alias("old"))])

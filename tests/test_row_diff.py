@@ -117,3 +117,49 @@ def test_key_check_of_the_sample_line_items(spark, sample_dir):
 def test_rows_share_a_fingerprint_exactly_if_they_share_their_content(spark, fleet_dir):
     counts = rows.row_fingerprint(spark, fleet_dir).drop("fingerprint")
     assert_matches_sql(counts, rows_sql.SAME_CONTENT_COUNTS, fleet_dir)
+
+
+# The old value, the new one in another type, and whether that is a change.
+RETYPED = [
+    ("7", "'007'", True),
+    ("7", "'A7'", True),
+    ("7", "'7'", False),
+    ("7", "7L", False),
+    ("7L", "7.0D", False),
+    ("9007199254740992D", "9007199254740993L", True),
+    ("4611686018427387904D", "4611686018427388000L", True),
+    ("1.50BD", "1.5D", False),
+    ("1.5BD", "1.500BD", False),
+    ("CAST(1 AS DECIMAL(38, 0))", "CAST(1.0000000001 AS DECIMAL(38, 10))", True),
+    ("DATE'2024-01-01'", "TIMESTAMP_NTZ'2024-01-01 00:00:00'", False),
+    ("true", "1", True),
+    ("array(named_struct('a', 7))", "array(named_struct('b', INT(NULL), 'a', 7L))", False),
+    ("array(named_struct('a', 7))", "array(named_struct('a', '007'))", True),
+    ("map(1, 7)", "map(1L, '7')", False),
+    ("array(1)", "'x'", True),
+]
+
+
+def test_a_column_whose_type_changed_is_compared_exactly(spark):
+    old, new = (
+        spark.sql(
+            f"SELECT {key} AS id, " + ", ".join(f"{case[side]} AS c{at}" for at, case in enumerate(RETYPED))
+        )
+        for side, key in enumerate(["1", "'1'"])
+    )
+    diff = row_diff.diff_rows(new, old, ["id"])
+    assert diff.first().changed == [f"c{at}" for at, case in enumerate(RETYPED) if case[2]]
+    assert (diff.first().old.c0, diff.first().new.c0) == (7, "007")
+    assert row_diff.classify_groups(diff, ["c1"]).first()[:2] == ("A7", "Changed")
+    for at in (0, 1, 3, 5):
+        found = row_diff.reconcile_partitions(
+            new.select(f"c{at}"), old.select(f"c{at}"), whole=F.lit("table")
+        )
+        assert found.first().differs == RETYPED[at][2]
+
+
+def test_duplicate_keys_compare_maps_by_their_entries(spark):
+    tagged = spark.sql(
+        "VALUES (1, map('a', 1, 'b', 2)), (1, map('b', 2, 'a', 1)), (2, map()), (2, map('a', 1))"
+    )
+    assert_same_rows(row_diff.duplicate_keys(tagged, ["col1"]), [(1, 2, 1, None), (2, 2, 2, "[col2]")])
