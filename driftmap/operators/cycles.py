@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from driftmap.operators.graph import (
     upward,
     with_end_values,
 )
-from driftmap.operators.relational import join_lookup
+from driftmap.operators.relational import join_lookup, join_tiled, union_all
 from driftmap.schemas import TABLE, VERSION
 from driftmap.scratch import stage
 
@@ -62,7 +64,7 @@ def cycle_breaking_edges(edges: DataFrame) -> DataFrame:
     Within a cycle group, nodes are lined up by their distance from its lowest node. Edges that run
     with that order form no cycle and are kept; edges back into the lowest node always close one and
     are deferred. That settles every plain ring. The other backward edges stay open and are decided
-    by searching the kept edges.
+    after one search of the kept edges.
     """
     members = strong_components(edges).withColumn("place", F.struct("component", "distance", "node"))
     child, parent = F.col("child_place"), F.col("parent_place")
@@ -72,41 +74,60 @@ def cycle_breaking_edges(edges: DataFrame) -> DataFrame:
         .where(child["component"] == parent["component"])
         .select(*edges.columns, verdict.alias("verdict"))
     )
-    while not judged.where(F.col("verdict") == _OPEN).isEmpty():
-        judged = stage(_decide_open_edges(judged))
-    return judged.where(F.col("verdict") == _DEFERRED).select(*edges.columns)
+    deferred = [judged.where(F.col("verdict") == _DEFERRED)]
+    undecided = judged.where(F.col("verdict") == _OPEN)
+    if not undecided.isEmpty():
+        heads = undecided.select(*VERSION, "parent").toDF(*NODE)
+        paths = every_source(heads, upward(judged.where(F.col("verdict") == _KEPT)))
+        deferred += _closing_edges(undecided, paths.select(*NODE, "source").toDF(*EDGE))
+    return union_all(deferred).select(*edges.columns)
 
 
-def _decide_open_edges(judged: DataFrame) -> DataFrame:
-    """Defer the open edges that close a cycle of kept ones, and keep as many others as is safe.
+def _closing_edges(undecided: DataFrame, paths: DataFrame) -> Iterator[DataFrame]:
+    """Keep open edges step by step, and yield those that would then close a cycle of kept ones.
 
-    Open edges that are harmless alone may still close a cycle together. So each has a pseudo-random
-    turn and waits while it leads to an open edge with an earlier one. Every such cycle then holds
-    a waiting edge, and the earliest edge of a version never waits.
+    ``paths`` says which ``child`` the kept edges lead to from which ``parent``. The graph is not
+    searched again: only the paths between ends of open edges are carried on, and extended by the
+    edges that each step keeps.
     """
-    is_open = F.col("verdict") == _OPEN
-    heads = judged.where(is_open).select(*VERSION, "parent").toDF(*NODE)
-    paths = every_source(heads, upward(judged.where(F.col("verdict") == _KEPT)))
-    closing = paths.select(*NODE, "source", F.lit(_DEFERRED)).toDF(*EDGE, "forced")
-    judged = (
-        judged.join(closing, EDGE, "left")
-        .withColumn("verdict", F.coalesce("forced", "verdict"))
-        .drop("forced")
-    )
-    turn = F.struct(F.xxhash64("child", "parent"), "child", "parent")
-    first_turns = (
-        judged.where(is_open)
-        .groupBy(*VERSION, F.col("child").alias("node"))
-        .agg(F.min(turn).alias("rival"))
-    )
-    rivals = (
-        join_lookup(paths, first_turns, NODE)
-        .groupBy(*VERSION, F.col("source").alias("parent"))
-        .agg(F.min("rival").alias("rival"))
-    )
-    goes_first = F.col("rival").isNull() | (turn < F.col("rival"))
-    return (
-        join_lookup(judged, rivals, [*VERSION, "parent"], "left")
-        .withColumn("verdict", F.when(is_open & goes_first, _KEPT).otherwise(F.col("verdict")))
-        .drop("rival")
-    )
+    while True:
+        verdicts = stage(undecided.join(paths.withColumn("closes", F.lit(True)), EDGE, "left"))
+        yield verdicts.where("closes")
+        undecided = verdicts.where(F.col("closes").isNull()).drop("closes")
+        for end in ("child", "parent"):
+            ends = undecided.select(*VERSION, end).distinct()
+            paths = join_lookup(paths, ends, ends.columns, "left_semi")
+        paths = stage(paths)
+        turns = stage(_with_turns(undecided, paths))
+        undecided = turns.where("waits").drop("waits")
+        if undecided.isEmpty():
+            return
+        paths = _extended_by(paths, turns.where(~F.col("waits")))
+
+
+def _with_turns(undecided: DataFrame, paths: DataFrame) -> DataFrame:
+    """Flag as ``waits`` each open edge that leads to one with an earlier turn.
+
+    Edges that are harmless alone may close a cycle together, but every such cycle holds a waiting edge,
+    and the earliest edge of a version never waits. Edges that lead to the most others go first, since
+    what they lead to mostly leads to less and so does not hold them up.
+    """
+    spans = paths.groupBy(*VERSION, "parent").count()
+    turn = F.struct(-F.coalesce("count", F.lit(0)), F.xxhash64("child", "parent"), "child", "parent")
+    queued = join_lookup(undecided, spans, [*VERSION, "parent"], "left").withColumn("turn", turn)
+    first_turns = queued.groupBy(*VERSION, "child").agg(F.min("turn").alias("rival"))
+    reached = join_lookup(paths, first_turns, [*VERSION, "child"])
+    rivals = reached.groupBy(*VERSION, "parent").agg(F.min("rival").alias("rival"))
+    waits = F.coalesce(F.col("rival") < F.col("turn"), F.lit(False)).alias("waits")
+    return join_lookup(queued, rivals, [*VERSION, "parent"], "left").select(*undecided.columns, waits)
+
+
+def _extended_by(paths: DataFrame, kept: DataFrame) -> DataFrame:
+    """The paths, and all that the newly kept edges add to them."""
+    via = [*VERSION, "via"]
+    onward = join_tiled(kept.select(*EDGE).toDF(*via, "parent"), paths, [*VERSION, "parent"])
+    onward, found = stage(onward.select(*via, "child").distinct()), [paths]
+    while not found[-1].isEmpty():
+        longer = join_tiled(found[-1].withColumnRenamed("child", "via"), onward, via).select(*EDGE)
+        found.append(stage(longer.distinct().join(union_all(found), EDGE, "left_anti")))
+    return union_all(found)

@@ -75,17 +75,28 @@ def layers(edges: DataFrame) -> DataFrame:
 
 def nearest_source(sources: DataFrame, links: DataFrame) -> DataFrame:
     """Each node that ``sources`` reach, with its nearest ``source`` (lowest on ties) and ``distance``."""
-    return _search(sources, links, ["node"], ["distance", "source"])
+    return _search(sources, links, ["distance", "source"])
 
 
 def lowest_source(sources: DataFrame, links: DataFrame) -> DataFrame:
     """Each node that ``sources`` reach, with the lowest ``source`` that does and its ``distance``."""
-    return _search(sources, links, ["node"], ["source", "distance"])
+    return _search(sources, links, ["source", "distance"])
 
 
 def every_source(sources: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``source`` with every ``node`` it reaches, itself included, and the ``distance``."""
-    return _search(sources, links, ["node", "source"], ["distance"])
+    """Each ``source`` with every ``node`` it reaches, itself included, and the ``distance``.
+
+    A pair's distance is final once it is found, so each pass saves only the pairs that are new.
+    """
+    pair = [*_graph_columns(links), "node", "source"]
+    links = stage(_with_self_links(links))
+    found = [frontier := _own_paths(sources, links)]
+    while True:
+        paths = _best(_explore(frontier, links, pair, ["distance"]), pair, ["distance"])
+        found.append(stage(paths.join(union_all(found), pair, "left_anti")))
+        frontier = found[-1].where(F.col("hop") == HOPS_PER_PASS)
+        if frontier.isEmpty():
+            return union_all(found).drop("hop")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -203,32 +214,20 @@ def _nearby_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return leaders
 
 
-def _search(
-    sources: DataFrame, links: DataFrame, identity: Sequence[str], preference: Sequence[str]
-) -> DataFrame:
-    """Breadth-first search that keeps, per ``identity``, the path that sorts first by ``preference``.
+def _search(sources: DataFrame, links: DataFrame, preference: Sequence[str]) -> DataFrame:
+    """Breadth-first search that keeps, per node, the path that sorts first by ``preference``.
 
     ``hop`` is the step of the current pass that found a path. Paths found by its last step are the
     frontier, and only those are extended in the next pass.
     """
     graph = _graph_columns(links)
+    keys = [*graph, "node"]
     links = stage(_with_self_links(links))
-
-    def best(paths: DataFrame) -> DataFrame:
-        first = F.min(F.struct(*preference, "hop")).alias("best")
-        return paths.groupBy(*graph, *identity).agg(first).select(*graph, *identity, "best.*")
-
-    known = frontier = (
-        sources.select(*graph, "node")
-        .distinct()
-        .withColumns({"source": F.col("node"), "distance": F.lit(0)})
-    )
+    known = frontier = _own_paths(sources, links)
     finished = []
     for passes in itertools.count(1):
-        paths = _extend(frontier.withColumn("hop", F.lit(0)), links, hop=1)
-        for hop in range(2, HOPS_PER_PASS + 1):
-            paths = _extend(best(paths), links, hop)
-        known = checkpoint(best(known.withColumn("hop", F.lit(0)).unionByName(paths)))
+        paths = _explore(frontier, links, keys, preference)
+        known = checkpoint(_best(known.withColumn("hop", F.lit(0)).unionByName(paths), keys, preference))
         frontier = known.where(F.col("hop") == HOPS_PER_PASS)
         if frontier.isEmpty():
             break
@@ -240,6 +239,27 @@ def _search(
     return union_all([*finished, known]).drop("hop")
 
 
+def _own_paths(sources: DataFrame, links: DataFrame) -> DataFrame:
+    """Each source's path to itself."""
+    nodes = sources.select(*_graph_columns(links), "node").distinct()
+    return nodes.withColumns({"source": F.col("node"), "distance": F.lit(0)})
+
+
+def _best(paths: DataFrame, keys: Sequence[str], preference: Sequence[str]) -> DataFrame:
+    first = F.min(F.struct(*preference, "hop")).alias("best")
+    return paths.groupBy(*keys).agg(first).select(*keys, "best.*")
+
+
+def _explore(
+    frontier: DataFrame, links: DataFrame, keys: Sequence[str], preference: Sequence[str]
+) -> DataFrame:
+    """The paths of the frontier and those that one pass adds to them."""
+    paths = _extend(frontier.withColumn("hop", F.lit(0)), links, hop=1)
+    for hop in range(2, HOPS_PER_PASS + 1):
+        paths = _extend(_best(paths, keys, preference), links, hop)
+    return paths
+
+
 def _extend(paths: DataFrame, links: DataFrame, hop: int) -> DataFrame:
     """All of ``paths``, plus those of the previous hop taken one link further."""
     graph = _graph_columns(links)
