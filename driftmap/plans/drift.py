@@ -237,7 +237,12 @@ def attach_load_order(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT
 def _compare_dumps(
     dumps: ParsedDumps, files: DataFrame | None, output: OutputFolder, ignore: Sequence[str], strict: bool
 ) -> tuple[DataFrame, DataFrame]:
-    return _compare(save_snapshots(output, dumps, files, strict=strict), dumps.usable_versions(), ignore)
+    stored, comparisons = run_together(
+        output.spark,
+        partial(save_snapshots, output, dumps, files, strict=strict),
+        partial(stage, successive_comparisons(dumps.usable_versions())),
+    )
+    return stage(change_log(match_all_documents(stored, comparisons), ignore)), comparisons
 
 
 def _compare(documents: DataFrame, versions: DataFrame, ignore: Sequence[str]) -> tuple[DataFrame, DataFrame]:
