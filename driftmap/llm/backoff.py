@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from driftmap.llm import ngram_tables
 from driftmap.llm.arrays import hash_order, owners_of, runs, sums
-from driftmap.llm.ngram_tables import answered_counts
+from driftmap.llm.ngram_tables import ExplodedNgrams, answered_counts
 from driftmap.llm.staging import parts_for, settle
 from driftmap.llm.words import Words, folded_words
 from driftmap.operators.relational import union_all
@@ -35,8 +35,8 @@ def count_ngrams(documents: DataFrame, order: int = 3, min_count: int = 1) -> Da
     shards = parts_for(n_words, ngram_tables.SHARD_NGRAMS)
     tables = [documents.sparkSession.createDataFrame([(0, 0, n_words)], "width int, ngram long, count long")]
     for width in range(1, order + 1):
-        exploded = ngram_tables.explode_ngrams(blocks, partial(_whole_ngrams, width=width), shards)
-        tables.append(ngram_tables.count_table(exploded, min_count).withColumn("width", F.lit(width)))
+        exploded = ExplodedNgrams(blocks, partial(_whole_ngrams, width=width), shards)
+        tables.append(exploded.count_table(min_count).withColumn("width", F.lit(width)))
     return union_all(tables)
 
 
@@ -65,13 +65,13 @@ def score_documents(
     # One width at a time, so that only one width's n-grams are ever on disk.
     answers = []
     for width in range(1, order + 1):
-        exploded = ngram_tables.explode_ngrams(blocks, partial(_whole_ngrams, width=width), shards)
+        exploded = ExplodedNgrams(blocks, partial(_whole_ngrams, width=width), shards)
         if model is None:
             # What occurs once is in no other document, so leaving it out changes no score.
-            table = ngram_tables.count_table(exploded, min_count=2)
+            table = exploded.count_table(min_count=2)
         else:
             table = model.where(F.col("width") == width)
-        joined = settle(ngram_tables.join_counts(exploded, table, shards))
+        joined = settle(exploded.join(table))
         answers.append(joined.withColumn("width", F.lit(width)))
 
     score = partial(_score_block, order, backoff, model_words, model is None)

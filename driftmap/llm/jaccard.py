@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from driftmap.llm import ngram_tables, set_cells
 from driftmap.llm.arrays import hash_order, owners_of, runs, scramble, to_binary, to_lists
 from driftmap.llm.components import lowest_reachable
-from driftmap.llm.ngram_tables import answered_counts
+from driftmap.llm.ngram_tables import ExplodedNgrams, answered_counts
 from driftmap.llm.staging import parts_for, settle
 from driftmap.llm.words import Words, blank_separated_words
 from driftmap.operators.relational import join_lookup, join_tiled, union_all
@@ -98,7 +98,7 @@ def jaccard_components(
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
-    """Keep the document with the smallest id of each component, and rows without an id. All columns stay."""
+    """Keep all rows of each component's smallest id, and the rows without an id. All columns stay."""
     components = jaccard_components(documents, threshold, width)
     copies = components.where(F.col("component_id") != F.col("doc_id"))
     return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
@@ -108,9 +108,8 @@ def _shingle_sets(documents: DataFrame, threshold: Fraction, width: int) -> Data
     """Each row's set size, its ``digest`` if it can link, and for some rows of a digest the shingles."""
     blocks, n_words = ngram_tables.word_blocks(documents, blank_separated_words)
     shards = parts_for(n_words, ngram_tables.SHARD_NGRAMS)
-    exploded = ngram_tables.explode_ngrams(blocks, lambda words: _shingles(words, width)[0], shards)
-    repeated = ngram_tables.count_table(exploded, min_count=2)
-    answers = settle(ngram_tables.join_counts(exploded, repeated, shards))
+    exploded = ExplodedNgrams(blocks, lambda words: _shingles(words, width)[0], shards)
+    answers = settle(exploded.join(exploded.count_table(min_count=2)))
     sets = ngram_tables.per_block(blocks, answers, partial(_ordered_sets, threshold, width), _SETS)
     # The min-hash covers the stretch after the prefix. Rarer shingles come from edits and would split a
     # group of near copies, and more frequent ones come from boilerplate and would merge unrelated sets.

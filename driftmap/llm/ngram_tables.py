@@ -5,12 +5,16 @@ One Spark row per n-gram would shuffle about ten times the corpus. So documents
 *run* per hash partition (*shard*). A run is one row that holds the gaps between its hashes. The join
 answers each run with its counts in the same order, so neither hashes nor document ids travel back.
 
-A frequent n-gram is one entry per block however often it occurs, so no shard is hot.
+A frequent n-gram is one entry per block however often it occurs. A block is cut into ``FAN_OUT`` runs
+at most, and a shard gets about as many. A corpus with more shards than that reaches them in several
+levels, as in an external sort: each shard of one level is summed into a block of the next. So runs
+stay long and no shard is hot, at any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftmap.llm.arrays import hash_order, offsets_of, pack_integers, runs, unpack_integers
-from driftmap.llm.staging import settle
+from driftmap.llm.staging import parts_for, settle
 from driftmap.llm.words import Words, id_and_text, text_chunks
 
 # The n-grams that one shard is sized for, and so the most that a task holds at once.
 SHARD_NGRAMS = 1 << 20
 
+# One level serves some 25 GB of text, and two serve 100 TB.
+FAN_OUT = 4096
+
 _BLOCK = "doc_ids array<long>, counts array<long>, n_words long, vocabulary binary, codes binary"
 _RUN = "block long, shard long, size long, first long, gaps binary, counts binary"
 _ANSWER = "block long, shard long, size long, counts binary"
@@ -51,60 +58,33 @@ def word_blocks(documents: DataFrame, split: Callable[[pa.Array], Words]) -> tup
     return blocks, blocks.agg(F.sum("n_words")).first()[0] or 0
 
 
-def explode_ngrams(blocks: DataFrame, ngrams_of: Callable[[Words], np.ndarray], shards: int) -> DataFrame:
-    """The runs of the hashes that ``ngrams_of`` finds in each block."""
-
-    def to_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            ngrams, counts = np.unique(ngrams_of(_words_of(block)), return_counts=True)
-            shard = ((ngrams >> 32) + (1 << 31)) * shards >> 32
-            starts, sizes = runs(shard)
-            gaps = np.diff(ngrams, prepend=0)
-            gaps[starts] = 0
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(block["block"][0], len(starts)),
-                    "shard": shard[starts],
-                    "size": sizes,
-                    "first": ngrams[starts],
-                    "gaps": pack_integers(gaps, sizes),
-                    "counts": pack_integers(counts, sizes),
-                }
-            )
+class ExplodedNgrams:
+    """The hashes that ``ngrams_of`` finds in each block, as runs on their way to ``shards`` partitions."""
 
-    return blocks.drop("doc_ids").mapInArrow(to_runs, _RUN)
+    def __init__(self, blocks: DataFrame, ngrams_of: Callable[[Words], np.ndarray], shards: int):
+        level = _Level.of(FAN_OUT, shards)
+        self._shards, self._runs = shards, [_first_runs(blocks, ngrams_of, level)]
+        while level.ranges < shards:
+            coarse, level = level, _Level.of(level.ranges * FAN_OUT, shards)
+            self._runs.append(_next_runs(self._runs[-1], coarse, level))
 
+    def count_table(self, min_count: int = 1) -> DataFrame:
+        """Each ``ngram`` hash with its total ``count``, if that reaches ``min_count``."""
 
-def count_table(exploded: DataFrame, min_count: int = 1) -> DataFrame:
-    """Each ``ngram`` hash of the runs with its total ``count``, if that reaches ``min_count``."""
+        def frequent(shard: pa.Table) -> pa.Table:
+            ngrams, totals = _totals(shard)
+            return pa.table({"ngram": ngrams, "count": totals}).filter(totals >= min_count)
 
-    def add_up(shard: pa.Table) -> pa.Table:
-        ngrams = _ngrams_of(shard)
-        order = hash_order(ngrams)
-        starts, _ = runs(ngrams[order])
-        totals = np.add.reduceat(_counts_of(shard)[order], starts)
-        kept = totals >= min_count
-        return pa.table({"ngram": ngrams[order[starts[kept]]], "count": totals[kept]})
+        return self._runs[-1].groupBy("shard").applyInArrow(frequent, "ngram long, count long")
 
-    return exploded.groupBy("shard").applyInArrow(add_up, "ngram long, count long")
-
-
-def join_counts(exploded: DataFrame, table: DataFrame, shards: int) -> DataFrame:
-    """Left join of runs with a count table, shard by shard. An n-gram not in the table counts 0."""
-
-    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
-        ngrams = _ngrams_of(asked)
-        counts = np.zeros(len(ngrams), np.int64)
-        if len(known):
-            order = hash_order(known["ngram"].to_numpy())
-            keys, values = known["ngram"].to_numpy()[order], known["count"].to_numpy()[order]
-            at = np.searchsorted(keys, ngrams).clip(max=len(keys) - 1)
-            counts = np.where(keys[at] == ngrams, values[at], 0)
-        answers = pack_integers(counts, asked["size"].to_numpy())
-        return asked.select(["block", "shard", "size"]).append_column("counts", answers)
-
-    sharded = table.select(_shard_of(F.col("ngram"), shards).alias("shard"), "ngram", "count")
-    return exploded.groupBy("shard").cogroup(sharded.groupBy("shard")).applyInArrow(look_up, _ANSWER)
+    def join(self, table: DataFrame) -> DataFrame:
+        """The answers to each block's runs: a left join with a count table, with 0 for what it lacks."""
+        sharded = table.select(_shard_of(F.col("ngram"), self._shards).alias("shard"), "ngram", "count")
+        *earlier, last = (level.groupBy("shard") for level in self._runs)
+        answers = last.cogroup(sharded.groupBy("shard")).applyInArrow(_look_up, _ANSWER)
+        for asked in reversed(earlier):
+            answers = asked.cogroup(answers.groupBy("block")).applyInArrow(_hand_down, _ANSWER)
+        return answers
 
 
 def per_block(
@@ -126,6 +106,77 @@ def answered_counts(answers: pa.Table) -> np.ndarray:
     return _counts_of(answers.sort_by("shard"))
 
 
+class _Level(NamedTuple):
+    """How blocks are cut: a shard is one of ``ranges`` of hashes, for one of ``zones`` of the corpus."""
+
+    ranges: int
+    zones: int
+
+    @classmethod
+    def of(cls, ranges: int, shards: int) -> _Level:
+        return cls(min(ranges, shards), parts_for(shards, ranges))
+
+    def runs(self, block: int, origin: int, ngrams: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """The runs of a block's sorted n-grams. ``origin`` decides its zone."""
+        hash_range = ((ngrams >> 32) + (1 << 31)) * self.ranges >> 32
+        starts, sizes = runs(hash_range)
+        gaps = np.diff(ngrams, prepend=0)
+        gaps[starts] = 0
+        return pa.table(
+            {
+                "block": np.full(len(starts), block),
+                "shard": origin % self.zones * self.ranges + hash_range[starts],
+                "size": sizes,
+                "first": ngrams[starts],
+                "gaps": pack_integers(gaps, sizes),
+                "counts": pack_integers(counts, sizes),
+            }
+        )
+
+
+def _first_runs(blocks: DataFrame, ngrams_of: Callable[[Words], np.ndarray], level: _Level) -> DataFrame:
+    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            counted = np.unique(ngrams_of(_words_of(block)), return_counts=True)
+            yield from level.runs(
+                block["block"][0].as_py(), block["origin"][0].as_py(), *counted
+            ).to_batches()
+
+    return blocks.drop("doc_ids").withColumn("origin", F.xxhash64("block")).mapInArrow(explode, _RUN)
+
+
+def _next_runs(earlier: DataFrame, coarse: _Level, level: _Level) -> DataFrame:
+    def merge(shard: pa.Table) -> pa.Table:
+        number = shard["shard"][0].as_py()
+        return level.runs(number, number // coarse.ranges, *_totals(shard))
+
+    return earlier.groupBy("shard").applyInArrow(merge, _RUN)
+
+
+def _totals(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    ngrams = _ngrams_of(shard)
+    order = hash_order(ngrams)
+    starts, _ = runs(ngrams[order])
+    return ngrams[order[starts]], np.add.reduceat(_counts_of(shard)[order], starts)
+
+
+def _look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+    order = hash_order(known["ngram"].to_numpy())
+    return _answer(asked, known["ngram"].to_numpy()[order], known["count"].to_numpy()[order])
+
+
+def _hand_down(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    return _answer(asked, _totals(asked)[0], answered_counts(answers))
+
+
+def _answer(asked: pa.Table, known: np.ndarray, known_counts: np.ndarray) -> pa.Table:
+    ngrams = _ngrams_of(asked)
+    at = np.searchsorted(known, ngrams)
+    counts = np.where(np.append(known, 0)[at] == ngrams, np.append(known_counts, 0)[at], 0)
+    packed = pack_integers(counts, asked["size"].to_numpy())
+    return asked.select(["block", "shard", "size"]).append_column("counts", packed)
+
+
 def _shard_of(ngram: Column, shards: int) -> Column:
     return F.shiftright((F.shiftright(ngram, 32) + (1 << 31)) * shards, 32)
 

@@ -63,7 +63,8 @@ def rounded(rows):
     return [[round(value, 5) if isinstance(value, float) else value for value in row] for row in rows]
 
 
-def test_each_document_is_scored_by_all_the_others(spark):
+def test_each_document_is_scored_by_all_the_others_through_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(ngram_tables, "FAN_OUT", 2)
     everything = counted(text for _, text in ROWS)
     expected = [scored(doc_id, text, everything - counted([text])) for doc_id, text in ROWS]
     assert_same_rows(rounded(score_documents(corpus.documents(spark, ROWS)).collect()), rounded(expected))
@@ -81,10 +82,11 @@ def test_no_rows_give_no_scores(spark):
     assert score_documents(corpus.documents(spark, []), order=1).count() == 0
 
 
-def test_counting_and_joining_share_one_shuffle_of_the_ngrams(spark, capsys):
+def test_counting_and_joining_share_each_levels_shuffle(spark, capsys, monkeypatch):
+    monkeypatch.setattr(ngram_tables, "FAN_OUT", 2)
     blocks, _ = ngram_tables.word_blocks(corpus.documents(spark, ROWS[:5]), words.folded_words)
-    exploded = ngram_tables.explode_ngrams(blocks, words.Words.hashes, 3)
-    joined = ngram_tables.join_counts(exploded, ngram_tables.count_table(exploded), 3)
+    exploded = ngram_tables.ExplodedNgrams(blocks, words.Words.hashes, 3)
+    joined = exploded.join(exploded.count_table())
     joined.collect()
     joined.explain()
-    assert "ReusedExchange" in capsys.readouterr().out
+    assert capsys.readouterr().out.count("ReusedExchange") == 2
