@@ -1,7 +1,8 @@
 """From raw documents to a plan of packed training sequences, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return documents with the columns they were given.
+the last return documents with the columns they were given, whatever further ones are among them.
+Every stage takes texts of any length whole, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -21,28 +22,48 @@ from driftmap.sources.tables import read_table
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which no language of the labelled ones clearly makes up most of the text."""
+    """Drop the documents in which no language of the labelled ones clearly makes up most of the text.
+
+    That drops null, empty and letterless texts, an even split between two languages, and everything if
+    no row has a ``lang``. A row without a label or an id is judged by its text like any other, and so
+    is each copy of a repeated row.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    A null or empty text is a copy of nothing, and a row without an id stays. Rows that repeat an id are
+    one document, and stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a test item of the folder's benchmark."""
+    """Drop the documents that contain a test item of the folder's benchmark.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty. Rows with the same id,
+    null included, stay or go together.
+    """
     return drop_contaminated(docs, questions_and_answers(read_table(spark, sf_dir, "benchmark")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data and secrets, and bring ``n_chars`` up to date."""
+    """Put surrogates in place of personal data and secrets, and bring ``n_chars`` up to date.
+
+    Every row stays, and repeated rows get the same surrogates. A null text keeps its ``n_chars``.
+    """
     replaced = replace_entities(docs, session_key(spark), count_as=None)
     return replaced.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its sequence and offset, with a checksum of its token ids."""
+    """Give each piece of each document its sequence and offset, with a checksum of its token ids.
+
+    A null or empty text is one piece of one token. Repeated rows are packed once each, a null id is
+    passed on, and ties in length are settled by id.
+    """
     pieces = token_pieces(docs, Tokenizer(spark), SEQUENCE_LENGTH)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
