@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 import uuid
@@ -19,14 +20,19 @@ _disposable_folder: ContextVar[str | None] = ContextVar("disposable_folder", def
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then gets a new folder that lasts as long as the process.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="driftmap-")
+        own_folder = tempfile.TemporaryDirectory(prefix="driftmap-", ignore_cleanup_errors=True)
+        atexit.register(own_folder.cleanup)
+        folder = own_folder.name
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

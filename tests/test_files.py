@@ -211,3 +211,5 @@ def test_json_lines_survive_exactly_and_damaged_ones_are_set_aside(spark, tmp_pa
     assert [(source.split("/")[-1], text) for source, text in damaged.collect()] == [("one.json", cut)]
     with pytest.raises(RejectedInputError, match="one.json"):
         snapshots.inspect_snapshot_files(spark, str(tmp_path), strict=True)
+    with pytest.raises(InvalidInputError, match="Found no"):
+        read_document_lines(spark, f"{tmp_path}/notes.txt")
