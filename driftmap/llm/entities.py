@@ -88,7 +88,7 @@ def mention_pattern(names: Column) -> Column:
 
 
 def kind_and_lead(mention: Column) -> Column:
-    """A struct of a mention's ``kind`` and its ``lead``. What fits no pattern is a word of a name."""
+    """A struct of a mention's ``kind`` and its ``lead``. What fitted only in context is a secret."""
 
     def described(kind: str, lead: Column) -> Column:
         return F.struct(F.lit(kind.removeprefix("international_")).alias("kind"), lead.alias("lead"))
@@ -98,4 +98,5 @@ def kind_and_lead(mention: Column) -> Column:
         return choice.when(mention.rlike(whole), described(kind, F.regexp_extract(mention, whole, 1)))
 
     given = F.when(F.lower(mention).isin(ALL_GIVEN_NAMES), described("given_name", F.lit("")))
-    return reduce(or_else, KINDS, given).otherwise(described("family_name", F.lit("")))
+    name = given.when(mention.rlike(f"^{_NAME_WORD}$"), described("family_name", F.lit("")))
+    return reduce(or_else, KINDS, name).otherwise(described("secret", F.lit("")))
