@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from driftmap.operators.versions import (
 )
 from driftmap.schemas import LOG_ROWS, SNAPSHOT_DOCS, VERSION, VERSION_FIELDS
 from driftmap.scratch import stage
+from driftmap.session import run_together
 from driftmap.streaming.job import StreamJob
 
 _KEYED_DOCUMENT = f"{SNAPSHOT_DOCS}, file_key STRING"
@@ -82,14 +85,10 @@ class ChangeFeed(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = stage(current_documents(batch), self.spark)
-        held = self.documents.read_matching(arrived.select(*FILE))
-        self.documents.replace(unless_superseded(arrived, held, FILE, ["write_id"]))
-
-        known = self.versions.read_matching(arrived.select("database_id"))
-        earlier = successive_comparisons(known).withColumn("is_known", F.lit(True))
-        touched = comparisons_with(arrived, successive_comparisons(known.union(arrived.select(*VERSION))))
-        comparisons = stage(touched.join(earlier, COMPARISON, "left"))
-        documents = self.documents.read_matching(compared_versions(comparisons))
+        _, comparisons = run_together(
+            self.spark, partial(self._upsert, arrived), partial(self._touched_comparisons, arrived)
+        )
+        documents = stage(self.documents.read_matching(compared_versions(comparisons)))
 
         moved = comparisons.where(F.col("is_known").isNull()).select(*COMPARISON)
         stale = [
@@ -109,3 +108,14 @@ class ChangeFeed(StreamJob):
         return self.changes.read().select(
             *VERSION, "FullFieldName", "FileName", "Action", "ChangedColumns", "TableHierarchy"
         )
+
+    def _upsert(self, arrived: DataFrame) -> None:
+        held = self.documents.read_matching(arrived.select(*VERSION))
+        self.documents.replace(unless_superseded(arrived, held, FILE, ["write_id"]))
+
+    def _touched_comparisons(self, arrived: DataFrame) -> DataFrame:
+        """The comparisons of the arrived versions. One ``is_known`` if it had the same sides before."""
+        known = stage(self.versions.read_matching(arrived.select("database_id")))
+        earlier = successive_comparisons(known).withColumn("is_known", F.lit(True))
+        touched = comparisons_with(arrived, successive_comparisons(known.union(arrived.select(*VERSION))))
+        return stage(touched.join(earlier, COMPARISON, "left"))
