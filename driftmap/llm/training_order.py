@@ -28,7 +28,7 @@ from driftmap.llm.shard_files import (
     read_manifest,
     uncommitted_folder,
 )
-from driftmap.llm.staging import freeing_shuffles, parts_for, settle
+from driftmap.llm.staging import parts_for, settle
 from driftmap.llm.tokens import PIECES, Tokenizer
 from driftmap.llm.words import id_and_text
 
@@ -96,8 +96,7 @@ def write_training_order(
             .sortWithinPartitions("slot", "position")
             .mapInArrow(partial(_write_shards, folder, layout), _SHARD)
         )
-        with freeing_shuffles(spark):
-            entries += [entry.asDict() | asdict(layout) for entry in written.collect()]
+        entries += [entry.asDict() | asdict(layout) for entry in settle(written).collect()]
     commit(folder, entries)
     return read_manifest(spark, folder, _MANIFEST)
 
