@@ -138,9 +138,8 @@ def _first_runs(blocks: DataFrame, ngrams_of: Callable[[Words], np.ndarray], lev
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             counted = np.unique(ngrams_of(_words_of(block)), return_counts=True)
-            yield from level.runs(
-                block["block"][0].as_py(), block["origin"][0].as_py(), *counted
-            ).to_batches()
+            number, origin = block["block"][0].as_py(), block["origin"][0].as_py()
+            yield from level.runs(number, origin, *counted).to_batches()
 
     return blocks.drop("doc_ids").withColumn("origin", F.xxhash64("block")).mapInArrow(explode, _RUN)
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from driftmap.scratch import fresh_path
 from driftmap.session import settings
@@ -15,19 +13,15 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
 
 
-def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark drop the shuffle files of each action in a block as soon as that action ends.
+def settle(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a compressed table in the shared folder, and read them back.
 
-    They would otherwise stay until a garbage collection, and a job's steps would add up on disk.
+    Spark drops the step's shuffle files as soon as the table is written. They would otherwise stay
+    until a garbage collection, and a job's steps would add up on disk.
     """
-    return settings(spark, {_SHUFFLE_CLEANUP: "true"})
-
-
-def settle(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a compressed table in the shared folder, and read them back."""
     spark = rows.sparkSession
     path = fresh_path(spark)
-    with freeing_shuffles(spark):
+    with settings(spark, {_SHUFFLE_CLEANUP: "true"}):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

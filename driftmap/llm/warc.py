@@ -27,7 +27,7 @@ from driftmap.llm.shard_files import (
     read_manifest,
     uncommitted_folder,
 )
-from driftmap.llm.staging import freeing_shuffles, parts_for, settle
+from driftmap.llm.staging import parts_for, settle
 from driftmap.llm.warc_records import info_record, page_record, read_pages
 from driftmap.operators.relational import join_lookup
 
@@ -109,8 +109,7 @@ def write_warc(
         .sortWithinPartitions("range", _sort_key(), "url", *_PAYLOAD_KEY)
         .mapInArrow(partial(_write_ranges, folder, date, file_bytes), _MANIFEST)
     )
-    with freeing_shuffles(spark):
-        commit(folder, [entry.asDict() for entry in written.collect()])
+    commit(folder, [entry.asDict() for entry in settle(written).collect()])
     return read_manifest(spark, folder, _MANIFEST)
 
 
