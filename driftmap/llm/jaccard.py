@@ -76,7 +76,8 @@ def jaccard_components(
 
     per_set = [members.select("set_id", "digest", (F.col("copies") - 1).alias("n_links"))]
     if count_links:
-        links = _links(sets, _placed(members), exact_threshold, searches=F.lit(True))
+        cells = _cells(sets, _placed(members), exact_threshold)
+        links = _links(exact_threshold, _each_alone(cells), _paired(cells, searches=F.lit(True)))
         per_set += [links.drop("leader"), _leaders(links)]
     else:
         per_set.append(_connect(sets, members, exact_threshold))
@@ -189,13 +190,15 @@ def _placed(members: DataFrame) -> DataFrame:
 def _connect(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``_leaders`` of all links, without comparing the cells of one large group with each other."""
     placed = _placed(members)
-    leaders = _leaders(_links(sets, placed, threshold, searches=F.col("part") == 0))
+    cells = _cells(sets, placed, threshold)
+    leaders = _leaders(_links(threshold, _each_alone(cells), _paired(cells, searches=F.col("part") == 0)))
     further = placed.where(F.col("part") > 0).join(leaders, "set_id", "left")
     regrouped = settle(further.withColumn("family", F.coalesce("leader", "set_id")).select(*members.columns))
     if regrouped.isEmpty():
         return leaders
-    links = _links(sets, _placed(regrouped), threshold, searches=F.col("family") != F.col("largest_family"))
-    return _leaders(links.unionByName(leaders, allowMissingColumns=True))
+    cells = _cells(sets, _placed(regrouped), threshold)
+    links = _links(threshold, _paired(cells, searches=F.col("family") != F.col("largest_family")))
+    return leaders if links.isEmpty() else _leaders(union_all([links, leaders]))
 
 
 def _leaders(links: DataFrame) -> DataFrame:
@@ -204,22 +207,34 @@ def _leaders(links: DataFrame) -> DataFrame:
     return lowest_reachable(edges).toDF("set_id", "leader")
 
 
-def _links(sets: DataFrame, placed: DataFrame, threshold: Fraction, searches: Column) -> DataFrame:
-    """The ``set_cells.LINKS`` within all cells, and between cells of which at least one ``searches``."""
+def _cells(sets: DataFrame, placed: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per ``cell``, with its ``sets`` and its index ``blocks``."""
     member = F.struct("set_id", "copies", "n_shingles", "shared")
-    cells = settle(
+    return settle(
         placed.join(sets.where(F.col("family").isNotNull()).select("row", "shared"), "row")
         .groupBy("family", "part", "parts")
         .agg(F.collect_list(member).alias("members"))
         .mapInArrow(partial(set_cells.build_cells, threshold), _CELLS)
         .withColumn("cell", F.monotonically_increasing_id())
     )
+
+
+def _links(threshold: Fraction, *comparisons: DataFrame) -> DataFrame:
+    """The ``set_cells.LINKS`` of the comparisons."""
+    compare = partial(set_cells.link_cells, threshold)
+    return settle(union_all(comparisons).mapInArrow(compare, set_cells.LINKS))
+
+
+def _each_alone(cells: DataFrame) -> DataFrame:
+    """The comparisons within cells."""
+    return cells.select(F.col("sets").alias("left")).where(F.size("left.set_ids") > 1)
+
+
+def _paired(cells: DataFrame, searches: Column) -> DataFrame:
+    """The comparisons between two candidate cells of which at least one ``searches``."""
     lefts = cells.select("cell", F.col("sets").alias("left"))
     pairs = join_lookup(_candidate_cells(cells, searches), lefts, ["cell"])
-    pairs = join_lookup(pairs, lefts.toDF("other", "right"), ["other"]).select("left", "right")
-    alone = lefts.where(F.size("left.set_ids") > 1).select("left")
-    compare = partial(set_cells.link_cells, threshold)
-    return settle(union_all([pairs, alone]).mapInArrow(compare, set_cells.LINKS))
+    return join_lookup(pairs, lefts.toDF("other", "right"), ["other"]).select("left", "right")
 
 
 def _candidate_cells(cells: DataFrame, searches: Column) -> DataFrame:
