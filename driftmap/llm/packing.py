@@ -7,6 +7,8 @@ of its length. The packing is as tight as one made on a single machine.
 
 from __future__ import annotations
 
+import json
+import math
 from collections import Counter
 from collections.abc import Sequence
 
@@ -16,12 +18,9 @@ from pyspark.sql import functions as F
 
 from driftmap.errors import InvalidInputError
 from driftmap.llm.bin_plans import Pattern, plan_bins
-from driftmap.llm.staging import parts_for, settle
+from driftmap.llm.staging import settle
 from driftmap.operators.relational import join_lookup
 
-# The items of one length are ranked in buckets of about this many.
-BUCKET_ITEMS = 10_000
-
 _SEAT_FIELDS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -86,9 +85,13 @@ def _seats(patterns: Sequence[Pattern]) -> pa.Table:
 
 
 def _with_rank_in_length(items: DataFrame, counts: Sequence[int], keys: Sequence[str]) -> DataFrame:
-    """Number the items of each length from 0. A frequent length is salted into buckets."""
+    """Number the items of each length from 0.
+
+    The n items of a length are salted into about the root of n buckets, so that neither the window over
+    a bucket's items nor the one over a length's buckets is ever large.
+    """
     identity = [F.col("item")[key] for key in keys]
-    buckets = F.from_json(F.lit(str([parts_for(count, BUCKET_ITEMS) for count in counts])), "array<long>")
+    buckets = F.from_json(F.lit(json.dumps([math.isqrt(count) + 1 for count in counts])), "array<long>")
     salted = items.withColumn("bucket", F.pmod(F.xxhash64(*identity), buckets[F.col("length")]))
     up_to_here = F.sum("count").over(Window.partitionBy("length").orderBy("bucket"))
     shifts = salted.groupBy("length", "bucket").count().withColumn("shift", up_to_here - F.col("count"))

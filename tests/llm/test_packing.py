@@ -12,7 +12,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from driftmap.errors import InvalidInputError
-from driftmap.llm import packing
 from driftmap.llm.bin_plans import best_fit_decreasing, plan_bins, reduce_by_dominance
 from driftmap.llm.packing import assemble_sequences, pack_pieces
 from driftmap.llm.tokens import Tokenizer, token_pieces
@@ -106,8 +105,7 @@ def test_documents_come_back_whole_from_their_sequences(spark, tokenizer, plain_
     assert restored == {doc_id: [*plain_tokenizer(text), 0] for doc_id, text in enumerate(texts)}
 
 
-def test_a_frequent_length_is_salted_without_changing_the_result(spark, monkeypatch):
-    monkeypatch.setattr(packing, "BUCKET_ITEMS", 10)
+def test_a_frequent_length_is_salted_without_changing_the_result(spark):
     rows = [(n, 0, 7 if n % 3 else 1 + n % CAPACITY, "extra", "extra", "stale") for n in range(300)]
     rows += [rows[0], (None, None, 5, None, None, None), (1, 1, None, *"abc"), (1, 2, 0, *"abc")]
     packed = pack_pieces(build.frame(spark, rows, PIECES), CAPACITY).collect()
