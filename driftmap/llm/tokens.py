@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 
-from driftmap.llm.arrays import owners_of, ranges, to_binary
+from driftmap.llm.arrays import offsets_of, owners_of, ranges, sums, to_binary
 from driftmap.llm.words import id_and_text, text_chunks
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -25,6 +26,9 @@ _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # tiktoken's time or stack grows too fast on runs of this many characters with or without blanks.
 _LONG_RUN = 4096
 
+# In UTF-8, white space starts with a byte up to the blank or with one of these four.
+_STARTS_NO_WHITE_SPACE = ~np.isin(np.arange(256), [*range(ord(" ") + 1), 0xC2, 0xE1, 0xE2, 0xE3])
+
 
 class Tokenizer:
     """A ``tokenizers`` JSON file, read once and broadcast, so that executors need no copy of it.
@@ -45,11 +49,10 @@ class Tokenizer:
         self, batches: Iterable[pa.RecordBatch], max_length: int, end_id: int, dtype: str
     ) -> Iterator[pa.RecordBatch]:
         """Within a task, the ``PIECES`` of rows with a ``doc_id`` and a ``text``, in order."""
-        encode, end = self._encoder(), np.array([end_id], np.uint32)
+        encoder = _Encoder(*self._shared.value)
         for chunk in text_chunks(batches):
-            encoded = [encode(text) for text in chunk["text"].to_pylist()]
-            ids = np.concatenate([part for own in encoded for part in (own, end)]).astype(dtype)
-            totals = np.array([len(own) + 1 for own in encoded])
+            ids, counts = encoder.encode_all(chunk["text"])
+            ids, totals = np.insert(ids.astype(dtype), np.cumsum(counts), end_id), counts + 1
             n_pieces = -(-totals // max_length)
             owners, numbers = owners_of(n_pieces), ranges(0, n_pieces)
             stops = totals[owners] - (n_pieces[owners] - 1 - numbers) * max_length
@@ -64,22 +67,45 @@ class Tokenizer:
                 }
             )
 
-    def _encoder(self) -> Callable[[str], np.ndarray]:
-        definition, ranks = self._shared.value
-        fast = general = None
 
-        def encode(text: str) -> np.ndarray:
-            nonlocal fast, general
-            if ranks and not _has_long_run(text):
-                fast = fast or tiktoken.Encoding(
-                    "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
-                )
-                return fast.encode_to_numpy(text, disallowed_special=())
-            general = general or tokenizers.Tokenizer.from_str(definition)
-            general.encode_special_tokens = True
-            return np.array(general.encode(text, add_special_tokens=False).ids, np.uint32)
+class _Encoder:
+    """A vocabulary within one task. ``ranks`` is what ``_byte_ranks`` gives."""
 
-        return encode
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None):
+        self._definition, self._general, self._fast = definition, None, None
+        if ranks:
+            self._fast = tiktoken.Encoding(
+                "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+            )
+            self._token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has."""
+        if not self._fast:
+            encoded = [self._encode(text) for text in texts.to_pylist()]
+            return np.concatenate(encoded), np.array(list(map(len, encoded)))
+
+        # Each distinct word is encoded once, and those that cannot merge with a neighbour in one call.
+        words, per_text = _cut_before_words(texts)
+        spellings = words.dictionary.to_numpy(zero_copy_only=False)
+        sizes = pc.binary_length(words.dictionary).to_numpy()
+        openings = np.frombuffer(spellings.astype("S2"), np.uint8).reshape(-1, 2)
+        joinable = _opens_word(*openings.T) & (sizes < _LONG_RUN // 2)
+        together = self._encode(b"".join(spellings[joinable]).decode())
+        apart = [self._encode(word.decode()) for word in spellings[~joinable]]
+        bounds = np.searchsorted(offsets_of(self._token_bytes[together]), offsets_of(sizes[joinable]))
+        counts = np.append(np.diff(bounds), np.fromiter(map(len, apart), np.int64))
+        places = np.where(joinable, np.cumsum(joinable), joinable.sum() + np.cumsum(~joinable)) - 1
+        used = places[words.indices.to_numpy()]
+        ids = np.concatenate([together, *apart])[ranges(offsets_of(counts)[used], counts[used])]
+        return ids, sums(counts[used], per_text)
+
+    def _encode(self, text: str) -> np.ndarray:
+        if self._fast and not _has_long_run(text):
+            return self._fast.encode_to_numpy(text, disallowed_special=())
+        self._general = self._general or tokenizers.Tokenizer.from_str(self._definition)
+        self._general.encode_special_tokens = True
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def token_pieces(
@@ -97,6 +123,22 @@ def token_pieces(
     )
 
 
+def _opens_word(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Whether two bytes are a blank and no white space. No token ever reaches into such a pair."""
+    return (first == ord(" ")) & _STARTS_NO_WHITE_SPACE[second]
+
+
+def _cut_before_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The bytes of all texts, cut wherever ``_opens_word`` holds, and how many parts each text has."""
+    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint8)
+    text_bounds = offsets_of(pc.binary_length(texts).to_numpy())
+    is_cut = np.append(_opens_word(data, np.roll(data, -1)), True)
+    is_cut[text_bounds - 1] = False
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return to_binary(data, np.diff(cuts)).dictionary_encode(), np.diff(np.searchsorted(cuts, text_bounds))
+
+
 def _has_long_run(text: str) -> bool:
     stops = range(_LONG_RUN, len(text) + 1, _LONG_RUN)
     return any(len(text[stop - _LONG_RUN : stop].split(maxsplit=1)) < 2 for stop in stops)

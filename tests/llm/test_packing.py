@@ -105,6 +105,16 @@ def test_documents_come_back_whole_from_their_sequences(spark, tokenizer, plain_
     assert restored == {doc_id: [*plain_tokenizer(text), 0] for doc_id, text in enumerate(texts)}
 
 
+def test_words_are_encoded_alike_next_to_any_white_space_and_at_the_ends(spark, tokenizer, plain_tokenizer):
+    chance, parts = random.Random(14), [*"   \n\t\x1c\x85\xa0\u2003\u3000\x00.1é€あ", "'s", "a", "the"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(9))) for _ in range(5000)]
+    pieces = sorted(token_pieces(corpus.documents(spark, list(enumerate(texts))), tokenizer).collect())
+    assert [
+        np.frombuffer(row.ids, "<u4")[:-1].tolist() for row in pieces
+    ] == list(map(plain_tokenizer, texts))
+    assert token_pieces(corpus.documents(spark, [(1, None)]), tokenizer).first().ids == bytes(4)
+
+
 def test_a_frequent_length_is_salted_without_changing_the_result(spark):
     rows = [(n, 0, 7 if n % 3 else 1 + n % CAPACITY, "extra", "extra", "stale") for n in range(300)]
     rows += [rows[0], (None, None, 5, None, None, None), (1, 1, None, *"abc"), (1, 2, 0, *"abc")]
