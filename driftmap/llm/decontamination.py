@@ -2,7 +2,8 @@
 
 The items form a BM25 index whose terms are runs of three words, case-folded and without punctuation.
 Every document is cut into passages that overlap by more than the longest item, and every passage is a
-query. Block-max WAND retrieves all items that reach a share of the score they would give themselves.
+query. Block-max WAND retrieves all items that reach their threshold, a share of the score they would give
+themselves. The share is lower for a long item, so that a quote of a small part of it is still retrieved.
 Each hit is then verified by how much of the question and of the answer the passage really contains.
 
 The corpus is scanned and never shuffled. A benchmark too large for one broadcast is split into
@@ -36,8 +37,8 @@ BM25_B = 0.75
 # The words of test items in one broadcast index, which takes some 60 bytes for each.
 INDEX_WORDS = 1 << 20
 
-# Weights are whole numbers that add up to at least this for each item.
-_FULL_SCORE = 1 << 30
+# Weights are whole numbers, rounded up and scaled so that this is every item's threshold.
+_THRESHOLD = 1 << 30
 _MIN_STRIDE = 64
 
 _WORDED_ITEMS = "item_id long, question_words long, words array<long>, terms array<long>"
@@ -57,10 +58,13 @@ _MATCHES = pa.schema(
 class Criteria:
     """When a passage counts as containing an item.
 
-    It must score ``min_score`` of the item's own BM25 score. A word of the item is *matched* if it lies
-    in a run of ``run_words`` that the passage has too, or in a shorter question or answer that it has
-    whole. Then either ``decisive_words`` must be matched, or ``min_overlap`` of the question or of the
-    answer and ``min_words`` in all. An item shorter than that must be matched whole.
+    It must score ``min_score`` of the item's own BM25 score, or as much as the item's weakest run of
+    ``decisive_words`` does. A word of the item is *matched* if it lies in a run of ``run_words`` that
+    the passage has too, or in a shorter question or answer that it has whole. Then either
+    ``decisive_words`` must be matched, or ``min_overlap`` of the question or of the answer and
+    ``min_words`` in all. An item shorter than that must be matched whole.
+
+    So a quote of ``decisive_words`` in a row is always found, however long the item is.
     """
 
     min_score: float = 0.2
@@ -69,6 +73,10 @@ class Criteria:
     min_words: int = 8
     decisive_words: int = 13
 
+    def __post_init__(self) -> None:
+        if not 0 < self.min_score <= 1:
+            raise ValueError(f"min_score must be above 0 and at most 1, not {self.min_score}.")
+
 
 def questions_and_answers(items: DataFrame) -> DataFrame:
     """Split each item's ``text`` into a ``question`` and, as ``answer``, the last of several sentences."""
@@ -99,11 +107,14 @@ def find_leaks(documents: DataFrame, items: DataFrame, criteria: Criteria = Crit
     if not n_items:
         return matches[0]
 
-    postings = settle(_bm25_postings(worded, n_items, n_words / n_items))
+    shares = settle(_bm25_shares(worded, n_items, n_words / n_items))
+    thresholds = settle(_thresholds(shares, criteria))
+    weight = F.ceil(F.col("share") / F.col("threshold") * _THRESHOLD)
+    postings = join_lookup(shares, thresholds, ["item"]).select("term", "item", weight)
     n_indexes = parts_for(n_words, INDEX_WORDS)
     for number in range(n_indexes):
         is_own = F.pmod(F.xxhash64("item"), n_indexes) == number
-        own_items = worded.where(is_own).drop("terms").toArrow().sort_by("item")
+        own_items = worded.drop("terms").join(thresholds, "item").where(is_own).toArrow().sort_by("item")
         if len(own_items):
             terms, keys, weights = (column.to_numpy() for column in postings.where(is_own).toArrow().columns)
             item_numbers = np.searchsorted(own_items["item"].to_numpy(), keys)
@@ -160,41 +171,56 @@ def _split_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _bm25_postings(items: DataFrame, n_items: int, mean_length: float) -> DataFrame:
-    """``term``, ``item`` and ``weight``: the term's share of the item's own BM25 score."""
+def _bm25_shares(items: DataFrame, n_items: int, mean_length: float) -> DataFrame:
+    """Each ``term`` of an ``item``, its ``places`` there, and its ``share`` of the item's own BM25 score."""
     counts = (
-        items.select("item", F.size("words").alias("length"), F.explode("terms").alias("term"))
+        items.select("item", F.size("words").alias("length"), F.posexplode("terms").alias("place", "term"))
         .groupBy("item", "length", "term")
-        .agg(F.count("*").alias("tf"))
+        .agg(F.collect_list("place").alias("places"))
     )
     frequencies = counts.groupBy("term").agg(F.count("*").alias("df"))
-    tf, df = F.col("tf"), F.col("df")
+    tf, df = F.size("places"), F.col("df")
     saturation = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / mean_length)
     bm25 = F.log1p((n_items - df + 0.5) / (df + 0.5)) * tf * (BM25_K1 + 1) / (tf + saturation)
-    weight = F.ceil(bm25 / F.sum(bm25).over(Window.partitionBy("item")) * _FULL_SCORE)
-    return join_lookup(counts, frequencies, ["term"]).select("term", "item", weight.alias("weight"))
+    share = (bm25 / F.sum(bm25).over(Window.partitionBy("item"))).alias("share")
+    return join_lookup(counts, frequencies, ["term"]).select("term", "item", "places", share)
+
+
+def _thresholds(shares: DataFrame, criteria: Criteria) -> DataFrame:
+    """The share of its own score at which each ``item`` is retrieved, as ``threshold``.
+
+    A term's share is spread over its places, so the sum over a run never exceeds what the run scores.
+    """
+    earlier_terms = max(0, criteria.decisive_words - TERM_WORDS)
+    run = Window.partitionBy("item").orderBy("place").rowsBetween(-earlier_terms, 0)
+    run_share = F.when(F.col("place") >= earlier_terms, F.sum("share").over(run)).alias("run_share")
+    spread = (F.col("share") / F.size("places")).alias("share")
+    return (
+        shares.select("item", spread, F.explode("places").alias("place"))
+        .select("item", run_share)
+        .groupBy("item")
+        .agg(F.least(F.min("run_share"), F.lit(criteria.min_score)).alias("threshold"))
+    )
 
 
 def _search(
     shared: Broadcast, stride: int, criteria: Criteria, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     index, items = InvertedIndex(*shared.value[0]), shared.value[1]
+    question_words, thresholds = items["question_words"].to_numpy(), items["threshold"].to_numpy()
     for chunk in text_chunks(batches):
         words = folded_words(chunk["text"])
         text_starts = offsets_of(words.counts)
         passages, lists = _passage_terms(words, index, stride)
         matches = []
-        for start, item, score in retrieve(index, passages, lists, int(criteria.min_score * _FULL_SCORE)):
+        for start, item, score in retrieve(index, passages, lists, _THRESHOLD):
             row = np.searchsorted(text_starts, start, "right") - 1
             passage = words.vocabulary[words.codes[start : min(start + 2 * stride, text_starts[row + 1])]]
-            item_words, question_words = items["words"][item].values.to_numpy(), items[
-                "question_words"
-            ][item].as_py()
-            if overlaps := _verify(
-                passage, item_words[:question_words], item_words[question_words:], criteria
-            ):
+            question, answer = np.split(items["words"][item].values.to_numpy(), [question_words[item]])
+            if overlaps := _verify(passage.tolist(), question.tolist(), answer.tolist(), criteria):
                 ids = chunk["doc_id"][row].as_py(), items["item_id"][item].as_py()
-                values = *ids, start - text_starts[row], min(1.0, score / _FULL_SCORE), *overlaps
+                share = min(1.0, score / _THRESHOLD * thresholds[item])
+                values = *ids, start - text_starts[row], share, *overlaps
                 matches.append(dict(zip(_MATCHES.names, values)))
         yield pa.RecordBatch.from_pylist(matches, _MATCHES)
 
@@ -214,18 +240,25 @@ def _passage_terms(words: Words, index: InvertedIndex, stride: int) -> tuple[np.
 
 
 def _verify(
-    passage: np.ndarray, question: np.ndarray, answer: np.ndarray, criteria: Criteria
+    passage: list[int], question: list[int], answer: list[int], criteria: Criteria
 ) -> list[float | None] | None:
     """The matched shares of the question and the answer, if together they meet the criteria."""
-    parts = question.tolist(), answer.tolist()
-    matched = [_matched_words(passage.tolist(), part, min(criteria.run_words, len(part))) for part in parts]
-    overlaps = [count / len(part) if part else None for count, part in zip(matched, parts)]
+    is_matched = _in_shared_runs(passage, question + answer, criteria.run_words)
+    sides = np.split(is_matched, [len(question)])
+    for side, part in zip(sides, (question, answer)):
+        if 0 < len(part) < criteria.run_words:
+            side |= _in_shared_runs(passage, part, len(part))
+    overlaps = [side.mean() if len(side) else None for side in sides]
     has_a_part = max(overlap or 0 for overlap in overlaps) >= criteria.min_overlap
-    needed = min(criteria.min_words, len(question) + len(answer)) if has_a_part else criteria.decisive_words
-    return overlaps if sum(matched) >= needed else None
+    needed = min(criteria.min_words, len(is_matched)) if has_a_part else criteria.decisive_words
+    return overlaps if is_matched.sum() >= min(needed, criteria.decisive_words) else None
 
 
-def _matched_words(passage: list[int], part: list[int], run: int) -> int:
+def _in_shared_runs(passage: list[int], words: list[int], run: int) -> np.ndarray:
+    """Which of the words lie in a run of this length that the passage has too."""
     present = set(zip(*(passage[skip:] for skip in range(run))))
-    own_runs = enumerate(zip(*(part[skip:] for skip in range(run))))
-    return len({start + skip for start, words in own_runs if words in present for skip in range(run)})
+    is_matched = np.zeros(len(words), bool)
+    for start, own_run in enumerate(zip(*(words[skip:] for skip in range(run)))):
+        if own_run in present:
+            is_matched[start : start + run] = True
+    return is_matched

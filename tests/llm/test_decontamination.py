@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from driftmap.llm import decontamination, wand
-from driftmap.llm.decontamination import contamination, questions_and_answers
+from driftmap.llm.decontamination import Criteria, contamination, questions_and_answers
 from tests import builders as build
 from tests.llm import corpus
 from tests.oracle import assert_same_rows
@@ -61,6 +61,26 @@ def test_planted_leaks_are_found_anywhere_and_clean_texts_are_left(spark, monkey
     assert_same_rows(found, [*expected, expected[0], (None, *expected[0][1:])])
 
 
+def test_every_decisive_quote_of_a_long_item_is_found_and_no_shorter_one(spark):
+    chance, size = random.Random(7), Criteria().decisive_words
+    refrain = corpus.words(chance, 4)
+    item = corpus.words(chance, 150) + refrain * 3 + corpus.words(chance, 140)
+    items = [(1, " ".join(item[:250]), " ".join(item[250:]))]
+    items += [(number, " ".join(item[20:26] + corpus.words(chance, 40)), None) for number in range(2, 9)]
+    quotes = [item[start : start + size] for start in range(len(item) - size + 1)]
+    too_short = [item[start : start + size - 1] for start in (0, 60, 245)]
+    rows = [(doc_id, f"before {' '.join(quote)} after") for doc_id, quote in enumerate(quotes + too_short)]
+    found = contamination(corpus.documents(spark, rows), build.frame(spark, items, ITEMS))
+    expected = [(doc_id, 1 if doc_id < len(quotes) else None) for doc_id, _ in rows]
+    assert_same_rows(found.select("doc_id", "item_id"), expected)
+    assert all(0 < row.score < 0.06 for row in found.where("contaminated").collect())
+
+
+def test_a_threshold_that_would_retrieve_everything_is_refused():
+    with pytest.raises(ValueError, match="min_score"):
+        Criteria(min_score=0)
+
+
 def test_without_items_every_document_is_clean(spark):
     found = contamination(corpus.documents(spark, [(1, "some text")]), build.frame(spark, [], ITEMS))
     assert_same_rows(found.select("doc_id", "contaminated"), [(1, False)])
