@@ -32,48 +32,95 @@ ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 # Forms of address that announce a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Господин Госпожа".split()
 
+# Words in lower case that can stand before a family name.
+PARTICLES = ["bin", "da", "de", "de la", "del", "di", "du", "van", "van den", "van der", "von"]
+
+# The countries whose international bank account numbers have each length.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    23: "AE IL",
+    24: "CZ ES RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+    29: "BR UA",
+    31: "MT",
+}
+
+
+class Form(NamedTuple):
+    """One way in which a ``kind`` of entity is written.
 
-class Kind(NamedTuple):
-    """A kind of entity: the pattern of a ``lead`` that stays, and of the ``value`` that is replaced."""
+    The patterns are those of a ``lead`` that stays, of the ``value`` that is replaced, and of a
+    ``sequel`` that must follow but is no part of the mention.
+    """
 
+    kind: str
     lead: str
     value: str
+    sequel: str = ""
 
 
 _ALNUM = r"\p{L}\p{N}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
+_BYTE = r"\b[0-9A-Fa-f]{2}"
 _SECRET_WORD = r"(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)"
 _SECRET_LABEL = _SECRET_WORD + r"""["']?[ \t]*+[:=][ \t]*+["']?"""
-
-KINDS = {
-    "email": Kind("", rf"[{_ALNUM}][{_ALNUM}._%+-]{{0,255}}+@(?:[{_ALNUM}-]++\.){{1,16}}\p{{L}}{{2,}}+"),
-    "secret": Kind(
+_IBAN = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+
+# The first form that fits is taken.
+FORMS = (
+    Form("email", "", rf"[{_ALNUM}][{_ALNUM}._%+-]{{0,255}}+@(?:[{_ALNUM}-]++\.){{1,16}}\p{{L}}{{2,}}+"),
+    Form(
+        "secret",
         rf"{_SECRET_LABEL}|(?:Bearer |AKIA|gh[oprsu]_|sk-|xox[abps]-)(?=[\w.-]{{16}})",
         r"(?=[A-Za-z_+/.-]{0,64}+\d)[\w+/-][\w+/.-]{6,}[\w+/-]",
     ),
-    "ipv4": Kind("", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
-    "ipv6": Kind(
-        "", rf"{_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}})(?!:[0-9A-Fa-f])"
+    Form("secret", r"[a-z][a-z\d+]{1,15}://[^\s:/@]{1,64}:", r"""[^\s/@?#"',;]{1,128}+""", "@"),
+    Form("secret", "eyJ", r"[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+"),
+    Form("secret", r"BEGIN (?:[A-Z]+ )?PRIVATE KEY-----\s++", r"[A-Za-z\d+/=\s]{32,}+", "-----END"),
+    Form("iban", "", rf"(?=[A-Z]{{2}}\d\d)(?:{_IBAN})"),
+    Form("ipv4", "", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
+    Form(
+        "ipv6",
+        "",
+        rf"{_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}})(?!:[0-9A-Fa-f])",
     ),
-    "card": Kind("", r"(?<!\d\.)(?:\d{16}|\d{4}(?:[ -]\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"),
-    "national_id": Kind("", r"\d{3}-\d\d-\d{4}"),
-    "phone": Kind(r"(?:\+\d{1,3}[ .-]?)?", r"\(\d{2,4}\) ?\d{3,4}[ .-]?\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"),
-    "international_phone": Kind(r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", r"\d(?:[ .-]?\d){6,11}"),
-}
+    # Six pairs of digits with hyphens and no letter are more often a time than a device.
+    Form("mac", "", rf"(?<!{_BYTE}[:-])(?![\d-]{{17}}){_BYTE}(?:[:-]{_BYTE}){{5}}(?![:-]{_BYTE})"),
+    Form("card", "", r"(?<!\d\.)(?:\d{16}|\d{4}(?:[ -]\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"),
+    Form("national_id", "", r"\d{3}-\d\d-\d{4}"),
+    Form("phone", r"(?:\+\d{1,3}[ .-]?)?", r"\(\d{2,4}\) ?\d{3,4}[ .-]?\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"),
+    Form("phone", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", r"\d(?:[ .-]?\d){6,11}"),
+)
 
 _START, _END = f"(?<![{_ALNUM}])", f"(?![{_ALNUM}])"
 
 # Every entity has a digit or one of these signs close to its start, and ordinary words fail this fast.
-_WORTH_TRYING = r"(?=[^\s\d@:=+(]{0,255}+(?:[\d@:=+(]|[ \t]++[:=])|Bearer )"
-_ENTITY = _WORTH_TRYING + "(?:" + "|".join(f"(?:{lead})(?:{value})" for lead, value in KINDS.values()) + ")"
+_WORTH_TRYING = r"(?=[^\s\d@:=+(]{0,255}+(?:[\d@:=+(]|[ \t]++[:=])|B(?:earer|EGIN) )"
+_ANY_FORM = "|".join(f"(?:{form.lead})(?:{form.value})(?={form.sequel})" for form in FORMS)
+_ENTITY = f"{_WORTH_TRYING}(?:{_ANY_FORM})"
 
 _NAME_WORD = r"(?:Mc|Mac|O['’])?\p{Lu}\p{Ll}++"
+_NAME = f"{_NAME_WORD}(?:-{_NAME_WORD})?"
 _GIVEN = "|".join(name.capitalize() for name in ALL_GIVEN_NAMES)
-_TITLED = rf"(?:{'|'.join(TITLES)})\.? (?:(?:{_GIVEN}) ){{0,2}}"
-_UNTITLED = rf"({_GIVEN}) (?!\1)(?:(?:{_GIVEN}|\p{{Lu}}\.) )?"
-_TWO_CAPITALISED_WORDS = rf"(?=\p{{Lu}}){_START}(?=\p{{L}}++\.? \p{{Lu}})"
-_PERSON = f"{_TWO_CAPITALISED_WORDS}(?:{_TITLED}|{_UNTITLED}){_NAME_WORD}(?:-{_NAME_WORD})?{_END}"
+_INITIALS = r"(?:\p{Lu}\. ?){0,3}"
+_PARTICLE = f"(?:(?:{'|'.join(PARTICLES)}) )?"
+_TITLED = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}(?:(?:(?:{_GIVEN}) ){{1,2}}|{_NAME} )?"
+_UNTITLED = rf"({_GIVEN}) (?!\1{_END})(?:(?:{_GIVEN}) )?"
+_TWO_CAPITALISED_WORDS = rf"(?=\p{{Lu}}){_START}(?=\p{{L}}++\.? {_PARTICLE}\p{{Lu}})"
+_PERSON = f"{_TWO_CAPITALISED_WORDS}(?:{_TITLED}|{_UNTITLED}){_INITIALS}{_PARTICLE}{_NAME}{_END}"
 
 
 def name_words(text: Column) -> Column:
@@ -91,12 +138,12 @@ def kind_and_lead(mention: Column) -> Column:
     """A struct of a mention's ``kind`` and its ``lead``. What fitted only in context is a secret."""
 
     def described(kind: str, lead: Column) -> Column:
-        return F.struct(F.lit(kind.removeprefix("international_")).alias("kind"), lead.alias("lead"))
+        return F.struct(F.lit(kind).alias("kind"), lead.alias("lead"))
 
-    def or_else(choice: Column, kind: str) -> Column:
-        whole = "^({})(?:{})$".format(*KINDS[kind])
-        return choice.when(mention.rlike(whole), described(kind, F.regexp_extract(mention, whole, 1)))
+    def or_else(choice: Column, form: Form) -> Column:
+        whole = f"^({form.lead})(?:{form.value})$"
+        return choice.when(mention.rlike(whole), described(form.kind, F.regexp_extract(mention, whole, 1)))
 
     given = F.when(F.lower(mention).isin(ALL_GIVEN_NAMES), described("given_name", F.lit("")))
     name = given.when(mention.rlike(f"^{_NAME_WORD}$"), described("family_name", F.lit("")))
-    return reduce(or_else, KINDS, name).otherwise(described("secret", F.lit("")))
+    return reduce(or_else, FORMS, name).otherwise(described("secret", F.lit("")))

@@ -19,7 +19,7 @@ from driftmap.llm.entities import GIVEN_NAMES
 # After this many collisions a format is taken to be crowded, and each further attempt loosens it.
 EXACT_FORMAT_ATTEMPTS = 6
 
-_NUMBERS = ("card", "national_id", "phone")
+_NUMBERS = ("card", "iban", "national_id", "phone")
 
 
 def _characters(first: str, last: str) -> str:
@@ -58,7 +58,7 @@ _FAMILY_NAMES = {
 def identity_of(kind: Column, value: Column) -> Column:
     """What all mentions of one entity have in common."""
     return (
-        F.when(kind.isin(*_NUMBERS), F.regexp_replace(value, r"\D", ""))
+        F.when(kind.isin(*_NUMBERS), F.regexp_replace(value, r"[^A-Z\d]", ""))
         .when(kind == "secret", value)
         .otherwise(F.lower(value))
     )
@@ -77,6 +77,7 @@ def draw_surrogate(kind: Column, identity: Column, key: str, attempt: int) -> Co
             .when(kind == "email", _email(shape, seed, secret))
             .when(kind == "ipv4", _ipv4(identity, seed, same_widths=not loosening))
             .when(kind == "card", _card(shape, seed))
+            .when(kind == "iban", _iban(identity, seed))
             .when(shape.rlike("^[0-9A-Fa-f:-]+$"), _redrawn(shape, seed, _HEX_ALPHABETS))
             .otherwise(_redrawn(shape, seed, _ALPHABETS))
         )
@@ -86,8 +87,8 @@ def draw_surrogate(kind: Column, identity: Column, key: str, attempt: int) -> Co
 
 def laid_out(kind: Column, surrogate: Column, value: Column) -> Column:
     """A surrogate with the separators and the case of the mention whose ``value`` it replaces."""
-    characters = F.split(surrogate, "")
-    separated = F.zip_with(F.split(value, r"\d"), characters, lambda gap, digit: F.concat_ws("", gap, digit))
+    characters, gaps = F.split(surrogate, ""), F.split(value, r"[A-Z\d]")
+    separated = F.zip_with(gaps, characters, lambda gap, digit: F.concat_ws("", gap, digit))
     cased = F.zip_with(
         F.split(value, ""),
         characters,
@@ -168,6 +169,20 @@ def _card(number: Column, seed: Column) -> Column:
     )
 
 
+def _iban(number: Column, seed: Column) -> Column:
+    """The country stays, and the check digits are right for the new account."""
+    country = F.left(number, F.lit(2))
+
+    def extended(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    def checked(account: Column) -> Column:
+        remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), extended)
+        return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+    return let(_redrawn(F.substr(number, F.lit(5)), seed, _ALPHABETS), checked)
+
+
 def _luhn_sum(number: Column) -> Column:
     def term(digit: Column, place: Column) -> Column:
         doubled = F.translate(digit, "0123456789", "0246813579")

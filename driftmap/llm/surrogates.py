@@ -36,9 +36,10 @@ def session_key(spark: SparkSession) -> str:
 def replace_entities(documents: DataFrame, key: str, count_as: str | None = "n_entities") -> DataFrame:
     """Rewrite the ``text`` of ``documents`` (``doc_id``, ``text``), and count the replacements in each.
 
-    Replaced are e-mail and IP addresses, phone, payment card and social security numbers, labelled or
-    well-known forms of secrets, and names that a title or a known given name introduces, together with
-    all other mentions of their words in the same text. Any run of sixteen digits counts as a card.
+    Replaced are e-mail, IP and MAC addresses; phone, bank account, payment card and social security
+    numbers; labelled secrets, well-known tokens, private keys and passwords in URLs; and names that a
+    title or a known given name introduces, together with all other mentions of their words in the same
+    text. Initials and particles stay. Any run of sixteen digits counts as a card.
 
     A text without entities, null and empty ones included, stays exactly as it is. Texts of any length
     are rewritten whole. Every row is kept, also a repeated one or one without an id, and so is every
