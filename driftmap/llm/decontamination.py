@@ -111,10 +111,11 @@ def find_leaks(documents: DataFrame, items: DataFrame, criteria: Criteria = Crit
     thresholds = settle(_thresholds(shares, criteria))
     weight = F.ceil(F.col("share") / F.col("threshold") * _THRESHOLD)
     postings = join_lookup(shares, thresholds, ["item"]).select("term", "item", weight)
+    indexed = worded.drop("terms").join(thresholds, "item")
     n_indexes = parts_for(n_words, INDEX_WORDS)
     for number in range(n_indexes):
         is_own = F.pmod(F.xxhash64("item"), n_indexes) == number
-        own_items = worded.drop("terms").join(thresholds, "item").where(is_own).toArrow().sort_by("item")
+        own_items = indexed.where(is_own).toArrow().sort_by("item")
         if len(own_items):
             terms, keys, weights = (column.to_numpy() for column in postings.where(is_own).toArrow().columns)
             item_numbers = np.searchsorted(own_items["item"].to_numpy(), keys)
