@@ -27,7 +27,8 @@ class Rule(NamedTuple):
 
 
 _GRANTING = "under|subject to|governed by|covered by|license|identifier"
-_UNDER = f"(?:{_GRANTING}) (?:(?:the )?terms of )?(?:the |an? )?"
+_UNDER = f"(?:{_GRANTING}) (?:(?:the )?terms of )?(?:either |both )?(?:the |an? )?"
+_DENYING = "(?:not|never|no longer) (?:licensed|released|distributed|available) "
 _FROM_THE_FSF = r"(?: [al]?gpl)?(?: as published by the free software foundation)?(?: either| only)?"
 
 _GNU_FAMILIES = {
@@ -35,9 +36,31 @@ _GNU_FAMILIES = {
     "LGPL": (
         r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)", "weak_copyleft", ["2.1", "2.0", "3.0"]
     ),
-    "GPL": (r"(?:gnu )?(?:general public license|gpl)", "copyleft", ["2.0", "3.0"]),
+    "GPL": (r"(?:gnu )?(?:general public license|gpl)", "copyleft", ["1.0", "2.0", "3.0"]),
+    "GFDL": (r"(?:gnu )?(?:free documentation license|gfdl)", "copyleft", ["1.1", "1.2", "1.3"]),
 }
 
+# Further licences that are named with a version: the pattern of the name, the category and the versions.
+_VERSIONED_FAMILIES = {
+    "AFL": ("academic free|afl", "permissive", ["2.1", "3.0"]),
+    "Apache": ("apache(?: software)?", "permissive", ["1.1", "2.0"]),
+    "Artistic": ("artistic", "weak_copyleft", ["1.0", "2.0"]),
+    "BUSL": ("business source|busl", "restricted", ["1.1"]),
+    "CDDL": ("common development and distribution|cddl", "weak_copyleft", ["1.0", "1.1"]),
+    "Elastic": ("elastic", "restricted", ["2.0"]),
+    "EPL": ("eclipse public|epl", "weak_copyleft", ["1.0", "2.0"]),
+    "EUPL": ("european union public|eupl", "copyleft", ["1.1", "1.2"]),
+    "MPL": ("mozilla public|mpl", "weak_copyleft", ["1.1", "2.0"]),
+    "ODbL": ("(?:open data commons )?open database|odbl", "copyleft", ["1.0"]),
+    "ODC-By": ("open data commons attribution|odc by", "permissive", ["1.0"]),
+    "OFL": ("(?:sil )?(?:open font|ofl)", "weak_copyleft", ["1.1"]),
+    "PSF": ("python software foundation|psf", "permissive", ["2.0"]),
+    "SSPL": ("server side public|sspl", "restricted", ["1.0"]),
+}
+
+# Permissive licences whose names also mean other things.
+_SHORT_NAMES = ("MIT", "ISC", "Zlib", "PostgreSQL", "BSD", "Apache")
+
 _CC_TERMS = {"NC": "(?:nc|non ?commercial)", "ND": r"(?:nd|no ?deriv\w+)", "SA": "(?:sa|share ?alike)"}
 _CC_VARIANTS = {
     "CC-BY-NC-ND": "restricted",
@@ -56,7 +79,7 @@ def _version(number: str) -> str:
 
 def _short_name(name: str) -> str:
     """A name that means a licence only before that word, at the end, or as an SPDX identifier."""
-    return f"{name}(?: license|$|(?<=identifier {name}))"
+    return f"{name}(?: licenses?|$|(?<=identifier {name}))"
 
 
 def _creative_commons(variant: str) -> str:
@@ -76,22 +99,33 @@ _NAMED = {
     **{
         variant + suffix: (_creative_commons(variant) + (_version(suffix[1:]) if suffix else ""), category)
         for variant, category in _CC_VARIANTS.items()
-        for suffix in ("-2.0", "-3.0", "-4.0", "")
+        for suffix in ("-1.0", "-2.0", "-2.5", "-3.0", "-4.0", "")
     },
     "CC0-1.0": ("(?:cc0|creative commons (?:cc0|zero))", "public_domain"),
-    "Apache-2.0": ("apache(?: software)?" + _version("2.0"), "permissive"),
-    "MIT": (_short_name("mit"), "permissive"),
-    "ISC": (_short_name("isc"), "permissive"),
+    **{
+        f"{family}-{number}": (f"(?:{name}){_version(number)}", category)
+        for family, (name, category, numbers) in _VERSIONED_FAMILIES.items()
+        for number in numbers
+    },
+    "MIT-0": ("mit (?:0|no attribution)", "permissive"),
+    "0BSD": ("(?:0bsd|zero clause bsd)", "permissive"),
     "BSD-2-Clause": ("(?:bsd 2 clause|2 clause bsd|simplified bsd)", "permissive"),
     "BSD-3-Clause": ("(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)", "permissive"),
-    "BSL-1.0": ("boost software license", "permissive"),
-    "Zlib": (_short_name("zlib"), "permissive"),
-    "MPL-2.0": ("(?:mozilla public|mpl)" + _version("2.0"), "weak_copyleft"),
-    "EPL-1.0": ("(?:eclipse public|epl)" + _version("1.0"), "weak_copyleft"),
-    "EPL-2.0": ("(?:eclipse public|epl)" + _version("2.0"), "weak_copyleft"),
+    "BSD-4-Clause": ("(?:bsd 4 clause|4 clause bsd)", "permissive"),
+    "BSL-1.0": (r"(?:boost software license|bsl 1\.0)", "permissive"),
     "Unlicense": ("unlicense", "public_domain"),
+    "WTFPL": ("wtfpl", "permissive"),
+    **{name: (_short_name(name.lower()), "permissive") for name in _SHORT_NAMES},
 }
 
+# A granted name, as group 1, and the "and" or "or" that joins it to the next name of a list.
+_LISTED = f"(?:{'|'.join([*(pattern for pattern, _ in _NAMED.values()), *map(str.lower, _SHORT_NAMES)])})"
+NAME_BEFORE_ANOTHER = (
+    rf"((?:\G(?!^)|(?<!\S)(?={_GRANTING})(?<!{_DENYING}){_UNDER}){_LISTED}"
+    r"(?: license)?(?: only| or later)?(?: with(?: \S+){1,4}?)?)"
+    rf" (?:and or|and|or) (?:the |an? )?(?={_LISTED}(?!\S))"
+)
+
 
 def _grant(name: str) -> str:
     return "under_" + name.removesuffix("-only").lower().replace("-", "_").replace(".", "_")
@@ -99,7 +133,7 @@ def _grant(name: str) -> str:
 
 # Known sentences by identifier, each given by the words that tell it from all others.
 SENTENCES = {
-    "denial": r"(?:not|never|no longer) (?:licensed|released|distributed|available) under(?: \S+){1,2}",
+    "denial": _DENYING + r"under(?: \S+){1,2}",
     **{_grant(name): _UNDER + pattern for name, (pattern, _) in _NAMED.items()},
     "or_later": r"or (?:at your option )?(?:any )?later",
     "gnu_hope": "distributed in the hope that it will be useful but without any warranty",

@@ -12,7 +12,16 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftmap.llm.license_rules import CATEGORIES, CUES, LEGAL_CUES, RULES, SENTENCES, UNKNOWN, Rule
+from driftmap.llm.license_rules import (
+    CATEGORIES,
+    CUES,
+    LEGAL_CUES,
+    NAME_BEFORE_ANOTHER,
+    RULES,
+    SENTENCES,
+    UNKNOWN,
+    Rule,
+)
 
 # A single line break does not end a sentence, since notices are usually wrapped and commented out.
 _SENTENCE_END = r"\.(?<!\bv\.)[^\p{L}\p{N}\s]{0,8}+(?:\s|$)|\n[^\p{L}\p{N}\n]*+\n"
@@ -25,6 +34,11 @@ _NORMALISATIONS = (
     (r"[^\p{L}\p{N}.]+", " "),
     (r"licenc", "licens"),
     (r"(?:(?<=gpl)| )v(?:er)? ?(?=\d)", " version "),
+    # The address of a licence grants it, and so does its name in a list of granted ones.
+    (r"creativecommons org licenses ", "identifier cc "),
+    (r"creativecommons org publicdomain zero", "identifier cc0"),
+    (r"(?:opensource|spdx) org licenses? ", "identifier "),
+    (NAME_BEFORE_ANOTHER, "$1 license identifier "),
 )
 _ANY_SENTENCE = rf"(?<!\S)(?:{'|'.join(SENTENCES.values())})(?!\S)"
 
@@ -34,7 +48,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``licenses`` (distinct, in the order of the text), ``license`` and ``category``
     (of the most restrictive one, the last by name on a tie) and the ``sentence_ids`` that were found.
-    "All rights reserved" directly before a licence belongs to that licence's notice.
+    "All rights reserved" directly before a licence belongs to that licence's notice. All names that
+    "and" or "or" join count, so a choice between licences is rated by its strictest one.
 
     A text that states none, null and empty ones included, has no licences and a null ``license`` and
     ``category``. Repeated rows and null ids are passed on, other columns are ignored, and no rows give

@@ -36,6 +36,22 @@ CASES = {
     "Available under GPLv3+ or under the LGPL v2.1": ["GPL-3.0-or-later", "LGPL-2.1-only"],
     "SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
     "// SPDX-License-Identifier: MIT\nint main() {}": ["MIT"],
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": ["MIT", "GPL-3.0-only"],
+    "// SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR Apache-2.0 OR MIT\nint x;": [
+        "GPL-2.0-or-later", "Apache-2.0", "MIT"
+    ],
+    "Dual licensed under the MIT and GPL licenses.": ["MIT", "GPL"],
+    "Use it under either the Artistic License 2.0 or a BSD license.": ["Artistic-2.0", "BSD"],
+    "This is not licensed under the MIT or GPL licenses.": [],
+    "The study ran under MIT and Example College rules.": [],
+    "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+    "See https://creativecommons.org/licenses/by-nc-sa/2.5/ for the terms.": ["CC-BY-NC-SA-2.5"],
+    "Terms: https://opensource.org/licenses/BSD-3-Clause": ["BSD-3-Clause"],
+    "under the terms of the GNU Free Documentation License, Version 1.3 or any later version": [
+        "GFDL-1.3-or-later"
+    ],
+    "This font is licensed under the SIL Open Font License, Version 1.1.": ["OFL-1.1"],
+    "Use of it is governed by the Business Source License 1.1.": ["BUSL-1.1"],
     "Licensed under the Apache Licence, Version 2.0.": ["Apache-2.0"],
     "It is subject to the terms of the Mozilla Public License, v. 2.0. If not, ask.": ["MPL-2.0"],
     "LICENSED!! UNDER!! CC!! BY-NC!! 4.0.!!": ["CC-BY-NC-4.0"],
