@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ KINDS = (SCHEMA, HIERARCHY)
 OK = "ok"
 LINE = [*DUMP, "line_no"]
 DOCUMENT = ["file_name", "schema_name", "table_name", "column_list", *LOAD_POSITION]
+_PLACE = [*LINE, "position"]
 
 
 @dataclass(frozen=True)
@@ -136,7 +137,7 @@ def expand_lines(parsed: DataFrame, all_members: bool = False) -> DataFrame:
 
 def line_documents(expanded: DataFrame) -> DataFrame:
     """The documents among the rows of ``expand_lines``."""
-    return expanded.where(F.col("position").isNotNull()).select(*LINE, "position", "is_unnamed", *DOCUMENT)
+    return expanded.where(F.col("position").isNotNull()).select(*_PLACE, "is_unnamed", *DOCUMENT)
 
 
 def document_fields(dumped: Column, all_members: bool = False) -> list[Column]:
@@ -203,7 +204,9 @@ class ParsedDumps:
 
         Only usable versions count, and a table without a hierarchy document is left out.
         """
-        return self._merge("inner").select(F.col("line_no").alias("write_id"), *VERSION, *DOCUMENT)
+        ranked = self._tables.where("is_ranked").select(*_PLACE, *LOAD_POSITION)
+        documents = line_documents(self.lines).where(F.col("dump_kind") == SCHEMA).drop(*LOAD_POSITION)
+        return documents.join(ranked, _PLACE).select(F.col("line_no").alias("write_id"), *VERSION, *DOCUMENT)
 
     def rejects(self) -> DataFrame:
         """The problems within single dumps: no payload, bad lines and unnamed tables."""
@@ -229,23 +232,33 @@ class ParsedDumps:
         return union_all(
             [
                 _problems(absent, "merge", F.lit("missing_dump")),
-                _warnings(self._merge("left_anti", "column_list"), "merge", "no_hierarchy"),
+                _warnings(self._tables.where(~F.col("is_ranked")), "merge", "no_hierarchy"),
             ]
         )
 
     def _documents_of(self, dumps: DataFrame) -> DataFrame:
         return line_documents(join_lookup(self.lines, dumps, DUMP).where(_in_payload()))
 
-    def _merge(self, how: str, *unneeded: str) -> DataFrame:
-        usable = self.verdicts.join(self.usable_versions(), VERSION, "left_semi")
+    @cached_property
+    def _tables(self) -> DataFrame:
+        """Where each table's last schema document stands, and its load position if it ``is_ranked``.
+
+        Both dumps are merged here by names alone, so the documents' columns enter no aggregate.
+        """
 
-        def winners(kind: str, *dropped: str) -> DataFrame:
-            documents = self._documents_of(usable).where(F.col("dump_kind") == kind)
-            return last_documents(documents.drop(*dropped))
+        def last(kind: str, *fields: str) -> Column:
+            document = F.struct("line_no", "position", *fields)
+            return F.max(F.when(F.col("dump_kind") == kind, document)).alias(kind)
 
-        table = [*VERSION, "file_key"]
-        positions = winners(HIERARCHY, "column_list").select(*table, *LOAD_POSITION)
-        return winners(SCHEMA, *LOAD_POSITION, *unneeded).join(positions, table, how)
+        usable = self.verdicts.join(self.usable_versions(), VERSION, "left_semi")
+        position = [F.col(HIERARCHY)[name].alias(name) for name in LOAD_POSITION]
+        return stage(
+            self._documents_of(usable)
+            .groupBy(*VERSION, F.lower("file_name"))
+            .agg(last(SCHEMA, "dump_kind", "file_name"), last(HIERARCHY, *LOAD_POSITION))
+            .where(F.col(SCHEMA).isNotNull())
+            .select(*VERSION, f"{SCHEMA}.*", F.col(HIERARCHY).isNotNull().alias("is_ranked"), *position)
+        )
 
 
 def _in_payload() -> Column:

@@ -75,10 +75,7 @@ def save_snapshots(
     output: OutputFolder, dumps: ParsedDumps, files: DataFrame | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Store the rejects, and the merged documents in ``snapshots``, and return those."""
-
-    def save_documents() -> DataFrame:
-        return output.save(SNAPSHOTS, VERSION, dumps.snapshots(), scope=dumps.verdicts)
-
+    save_documents = partial(output.save, SNAPSHOTS, VERSION, dumps.snapshots(), scope=dumps.verdicts)
     if strict:
         save_rejects(output, dumps, files, strict=True)
         return save_documents()

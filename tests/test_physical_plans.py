@@ -5,7 +5,7 @@ import re
 import pytest
 
 from driftmap.operators import comparison, row_diff, versions
-from driftmap.operators.dumps import expand_lines, mark_lines, parse_lines
+from driftmap.operators.dumps import ParsedDumps, expand_lines, mark_lines, parse_lines
 from driftmap.plans import catalog, logs, snapshots
 from driftmap.sources.tables import read_input, read_table
 
@@ -51,6 +51,13 @@ def test_each_line_is_parsed_once_and_in_the_jvm(spark, sample_dir, plan):
     assert "Python" not in dumps + archive
 
 
+def test_merged_documents_are_joined_once_and_enter_no_aggregate(spark, sample_dir, plan, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    text = plan(ParsedDumps.of(read_input(spark, sample_dir, "dump_lines")).snapshots())
+    assert text.count("Join") == 1 and "Aggregate" not in text
+    assert all("line_no" in key for key in shuffle_keys(text))
+
+
 def test_a_ranking_is_limited_before_its_shuffle(spark, sample_dir, plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan(logs.table_churn_ranking(spark, sample_dir)))
 
