@@ -129,13 +129,20 @@ def fallback_levels(placed: DataFrame) -> DataFrame:
 
 def assign_sections(placed: DataFrame) -> DataFrame:
     """The rows of a staged ``place_tables`` that have a section, with their ``table_level`` in it."""
-    return _with_table_levels(placed.where(F.col("section_level").isNotNull()), placed).select(*_SECTIONED)
+    return _with_table_levels(_sectioned(placed), fallback_levels(placed)).select(*_SECTIONED)
 
 
 def load_order(graph: DependencyGraph) -> DataFrame:
     """Each placed table with its ``hierarchy``: tables of equal rank can be loaded together."""
     placed = stage(place_tables(graph))
-    return _with_table_levels(_with_hierarchy(placed), placed).select(*_SECTIONED, "hierarchy")
+    # One sort gives both ranks: the unplaced tables enter it once more, with nothing but their parent.
+    rankings = [
+        _sectioned(placed).withColumn("is_fallback", F.lit(False)),
+        placed.where("is_unplaced").select(*TABLE, "last_parent", F.lit(True).alias("is_fallback")),
+    ]
+    ranked = _with_hierarchy(union_all(rankings), "is_fallback")
+    fallback = ranked.where("is_fallback").withColumnRenamed("hierarchy", "fallback_level")
+    return _with_table_levels(ranked.where(~F.col("is_fallback")), fallback).select(*_SECTIONED, "hierarchy")
 
 
 def hierarchy_dump_lines(order: DataFrame) -> DataFrame:
@@ -149,7 +156,7 @@ def hierarchy_dump_lines(order: DataFrame) -> DataFrame:
 def audit_load_order(graph: DependencyGraph) -> DataFrame:
     """The tables that the order omits, cannot layer, or ranks no later than one of their parents."""
     placed = stage(place_tables(graph))
-    ranks = stage(_with_hierarchy(placed).select(*TABLE, "hierarchy"))
+    ranks = stage(_with_hierarchy(_sectioned(placed)).select(*TABLE, "hierarchy"))
     table_rules = {
         "missing": F.col("hierarchy").isNull(),
         "unlevelled": F.col("is_unplaced") & (F.col("role") == MIDDLE),
@@ -213,13 +220,17 @@ def _last_unplaced_parents(graph: DependencyGraph, levels: DataFrame) -> DataFra
     )
 
 
-def _with_hierarchy(placed: DataFrame) -> DataFrame:
+def _sectioned(placed: DataFrame) -> DataFrame:
+    return placed.where(F.col("section_level").isNotNull())
+
+
+def _with_hierarchy(tables: DataFrame, *within: str) -> DataFrame:
     # A fallback level sorts like the parent it was ranked by, so this need not wait for that ranking.
     order = map(F.col, ["section_level", "mid_level", "last_parent", "schema_priority"])
-    return with_dense_rank(placed.where(F.col("section_level").isNotNull()), "hierarchy", VERSION, *order)
+    return with_dense_rank(tables, "hierarchy", [*VERSION, *within], *order)
 
 
-def _with_table_levels(tables: DataFrame, placed: DataFrame) -> DataFrame:
-    fallback = fallback_levels(placed).select(*TABLE, "fallback_level")
+def _with_table_levels(tables: DataFrame, unplaced: DataFrame) -> DataFrame:
+    fallback = unplaced.select(*TABLE, "fallback_level")
     level = F.coalesce("mid_level", "fallback_level")
     return tables.join(fallback, TABLE, "left").withColumn("table_level", level)
