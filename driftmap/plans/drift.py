@@ -162,11 +162,14 @@ def catalog_drift_report(
     else:
         comparisons = successive_comparisons(versions)
 
-    columns = catalog.column_catalog(export, read_input(spark, data_dir, "db_versions"), scope)
-    order, comparisons = run_together(
-        spark, lambda: load_order(DependencyGraph(export, scope)), partial(stage, comparisons)
+    def plan_documents() -> DataFrame:
+        register = read_input(spark, data_dir, "db_versions")
+        return catalog.nest_table_documents(catalog.column_catalog(export, register, scope))
+
+    order, documents, comparisons = run_together(
+        spark, lambda: load_order(DependencyGraph(export, scope)), plan_documents, partial(stage, comparisons)
     )
-    snapshots.replace(catalog.attach_load_order(catalog.nest_table_documents(columns), order), versions)
+    snapshots.replace(catalog.attach_load_order(documents, order), versions)
     stored = snapshots.read_matching(compared_versions(comparisons)) if only_new else snapshots.last_written()
     log = stage(change_log(match_all_documents(stored, comparisons), ignore))
     write_all_reports(output, log, comparisons, run_time)
