@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Dumps shrink many times over in a shuffle, so even a small partition is a lot of text to parse.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Graph algorithms checkpoint as they iterate; Spark removes the files it no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loops and streams run the same plans again and again; these let Spark reuse the compiled code.
