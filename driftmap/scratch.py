@@ -6,11 +6,12 @@ import atexit
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from driftmap.files import temporary_folder
 
@@ -73,3 +74,15 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     path = fresh_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def measured(
+    rows: DataFrame, *aggregates: Column, save: Callable[[DataFrame], DataFrame] = stage
+) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """The saved rows, followed by the value of each aggregate over them.
+
+    The aggregates are observed while the rows are written, so a count or a check takes no job of its own.
+    """
+    observation = Observation()
+    named = [aggregate.alias(f"measure_{number}") for number, aggregate in enumerate(aggregates)]
+    return save(rows.observe(observation, *named)), *observation.get.values()
