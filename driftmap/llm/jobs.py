@@ -1,7 +1,8 @@
 """Each operator applied to the whole of its table in a data folder.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``), ``embeddings`` (``vec_id``,
-``embedding``), ``pages`` (``page_id``, ``url``, ``html``) and ``benchmark`` (``item_id``, ``text``).
+``embedding``), ``pages`` (``page_id``, ``url``, ``html``), ``benchmark`` (``item_id``, ``text``) and
+``conversations`` (``conv_id``, ``turn``, ``role``, ``text``).
 """
 
 from __future__ import annotations
@@ -10,11 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftmap.llm import backoff, decontamination, impact_search, jaccard, language, training_order, warc
+from driftmap.llm.collocations import score_collocations, top_collocations
+from driftmap.llm.copies import content_digest, find_copies
 from driftmap.llm.licenses import scan_licenses
+from driftmap.llm.member_digests import with_ends_digest
 from driftmap.llm.packing import pack_pieces
+from driftmap.llm.phrases import frequent_phrases
+from driftmap.llm.prefix_trie import build_trie
 from driftmap.llm.staging import settle
 from driftmap.llm.surrogates import replace_entities, session_key
 from driftmap.llm.tokens import Tokenizer, token_pieces
+from driftmap.llm.words import clean_text
 from driftmap.scratch import fresh_path
 from driftmap.sources.tables import read_table
 
@@ -99,3 +106,22 @@ def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_path: str | N
     documents = read_table(spark, data_dir, "documents")
     pieces = token_pieces(documents, Tokenizer(spark, tokenizer_path), SEQUENCE_LENGTH)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def phrase_collocations(
+    spark: SparkSession, data_dir: str, min_count: int = 100, max_words: int = 5, top: int = 2000
+) -> DataFrame:
+    """Rank each language's frequent phrases by how much more often than by chance their words meet."""
+    phrases = frequent_phrases(read_table(spark, data_dir, "documents"), min_count, max_words)
+    return top_collocations(score_collocations(phrases).drop("cut"), top)
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document which of its exact copies stays, with the digest of its text."""
+    digest = content_digest(clean_text()).alias("text_sha256")
+    return find_copies(read_table(spark, data_dir, "documents"), digest)
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every distinct beginning of the conversations, with the words that sharing it saves."""
+    return with_ends_digest(build_trie(read_table(spark, data_dir, "conversations")))

@@ -71,6 +71,17 @@ def blank_separated_words(texts: pa.Array) -> Words:
     return _split(texts, lambda pieces: pc.ascii_split_whitespace(pc.ascii_lower(pieces)))
 
 
+def spelled_words(texts: pa.Array) -> tuple[Words, pa.Array]:
+    """``blank_separated_words``, and the spelling of each entry of their vocabulary."""
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
+    words = pieces.flatten().filter(is_word).dictionary_encode()
+    spellings = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    counts = sums(is_word, pieces.value_lengths().to_numpy())
+    return Words(hashes.view(np.int64), words.indices.to_numpy(), counts), words.dictionary
+
+
 def folded_words(texts: pa.Array) -> Words:
     """Words as runs of letters and digits, NFKC-normalised and case-folded.
 
