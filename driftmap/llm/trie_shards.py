@@ -100,7 +100,8 @@ def _measure(shard: dict[str, pa.Scalar], piece_turns: int) -> pa.RecordBatch:
     spans = np.column_stack([first_member, first_member + n_convs]).ravel()
     smallest = np.minimum.reduceat(np.append(members, 0), spans)[::2]
     parents, depths = _parents(levels), tops[first_member] + levels
-    is_no_leaf = (closes == opens + 1) & (goes_on | (levels > piece_turns))
+    is_own = (depths == 0) | (levels > 0) & (levels <= piece_turns)
+    is_no_leaf = (closes == opens + 1) & (goes_on | ~is_own)
     leaf_pairs = tree.rank_leaf(closes) - tree.rank_leaf(opens)
     return pa.record_batch(
         {
@@ -110,12 +111,12 @@ def _measure(shard: dict[str, pa.Scalar], piece_turns: int) -> pa.RecordBatch:
             "n_convs": n_convs,
             "n_children": np.bincount(parents[(levels > 0) & ~began_earlier], minlength=len(nodes)),
             "n_leaves": leaf_pairs + in_subtree(leaves_below - is_no_leaf),
-            "saved_tokens": in_subtree((n_convs - ~began_earlier) * n_words + saved_below),
+            "saved_tokens": in_subtree((n_convs - ~began_earlier) * n_words * is_own + saved_below),
             "n_words": n_words,
             "ends": to_lists(members, n_ends),
             "spine": spines,
             "parent_spine": spines.take(pa.array(parents, mask=levels == 0)),
-            "is_own": (depths == 0) | (levels > 0) & (levels <= piece_turns),
+            "is_own": is_own,
         }
     )
 
