@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -14,6 +15,27 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _texts(spark: SparkSession, java_array) -> list[str]:
+    """The elements as text. They cross from the JVM as one string, and not in one call each."""
+    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(java_array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def _paths_of(spark: SparkSession, statuses) -> list[str]:
+    return _texts(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+
+
+def literally(path: str) -> str:
+    """A path that Spark's readers will not take for a pattern, whatever characters it has."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where an existing path really lies, behind any mount points and links."""
+    file_system, location = _locate(spark, path)
+    return file_system.resolvePath(location).toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as Spark reports it."""
     file_system, location = _locate(spark, path)
@@ -37,13 +59,42 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _paths_of(spark, file_system.listStatus(location)))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which either appears or does not. Fails if it exists."""
+def paths_below(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Every file and folder below a folder, hidden ones included, one level after the other."""
+    pattern = literally(folder)
+    while True:
+        pattern += "/*"
+        file_system, location = _locate(spark, pattern)
+        if not (level := _paths_of(spark, file_system.globStatus(location))):
+            return
+        yield from level
+
+
+def scanned_files(scan: DataFrame) -> list[str]:
+    """The addresses of the files that Spark has listed for a scan, empty ones included."""
+    return _texts(scan.sparkSession, scan._jdf.inputFiles())
+
+
+def move(spark: SparkSession, made: str, target: str) -> None:
+    """Give a file or folder its final name, which must be free."""
+    file_system, source = _locate(spark, made)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(source, destination):
+        raise OSError(f"{made} could not be moved to {target}")
+
+
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file, failing if it exists. An empty one either appears or does not."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
 
 
 class OwnFiles:
@@ -68,9 +119,9 @@ class OwnFiles:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+def temporary_folder(spark: SparkSession, parent: str, prefix: str = "driftmap") -> Iterator[str]:
     """Make a new, uniquely named folder inside ``parent`` and remove that folder afterwards."""
-    folder = f"{parent}/driftmap-{uuid.uuid4().hex}"
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     file_system, made_here = _locate(spark, folder)
     file_system.mkdirs(made_here)
     try:

@@ -1,47 +1,36 @@
-"""What tasks do with files: listing them, and reading their text or their Parquet footers.
+"""What tasks do with files where Spark's readers and writers cannot: footers, hidden names, joined parts.
 
-This module imports nothing from the package and travels with its tasks, so executors need not have
-the package installed.
+A row has a file's ``path`` as the user knows it and the ``address`` that PyArrow opens. This module imports
+nothing from the package and travels with its tasks, so executors need not have the package installed.
 """
 
 from __future__ import annotations
 
-import codecs
 import json
+import shutil
 import sys
+import uuid
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-_CHUNK_BYTES = 1 << 20
-_PARQUET_MAGIC = b"PAR1"
+PARQUET_MAGIC = b"PAR1"
+
 _SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
+_COLUMN = pa.struct({"column_name": pa.string(), "data_type": pa.string(), "is_nullable": pa.bool_()})
 
 # Spark has no unsigned types and reads each as the next wider one.
 _UNSIGNED_TYPES = {"uint8": "smallint", "uint16": "int", "uint32": "bigint", "uint64": "decimal(20,0)"}
 
-
-class _Encoding(NamedTuple):
-    name: str
-    mark: bytes
-    codec: str
-    unit: str
-
-
-# Encodings by their byte order mark. A file without one is UTF-8.
-_ENCODINGS = (
-    _Encoding("utf-8-bom", codecs.BOM_UTF8, "utf-8", "u1"),
-    _Encoding("utf-16le", codecs.BOM_UTF16_LE, "utf-16-le", "<u2"),
-    _Encoding("utf-16be", codecs.BOM_UTF16_BE, "utf-16-be", ">u2"),
-    _Encoding("utf-8", b"", "utf-8", "u1"),
+FOOTER = pa.schema(
+    {"path": pa.string(), "modified": pa.int64(), "row_count": pa.int64(), "columns": pa.list_(_COLUMN)}
 )
 
 
@@ -50,140 +39,98 @@ def is_hidden(name: str) -> bool:
     return name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_")
 
 
-def list_below(starts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``path`` and ``length`` of the files at or below each path."""
-    for batch in starts:
-        files = [(path, info.size) for start in batch["path"].to_pylist() for path, info in _files_at(start)]
-        if files:
-            yield pa.record_batch(list(map(pa.array, zip(*files))), names=["path", "length"])
-
-
-def read_whole(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each file its decoded content as ``line_text``."""
-
-    def text(path: str) -> str:
-        with _open(path) as file:
-            encoding = _encoding_of(file)
-            return file.read_at(file.size(), 0)[len(encoding.mark) :].decode(encoding.codec, errors="replace")
-
-    for batch in files:
-        loads = np.cumsum(batch["length"].to_numpy()) // _CHUNK_BYTES
-        for load in np.unique(loads):
-            some = batch.filter(pa.array(loads == load))
-            yield some.append_column("line_text", pa.array(map(text, some["path"].to_pylist()), pa.string()))
-
-
-def count_line_feeds(ranges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each byte range its number of ``line_feeds``. A file's last range needs no count."""
-
-    def count(part: dict) -> int:
-        if part["end"] == part["length"]:
-            return 0
-        with _open(part["path"]) as file:
-            return len(_line_ends(_read_range(file, part), _encoding_of(file)))
-
-    for batch in ranges:
-        counts = pa.array(map(count, batch.to_pylist()), pa.int64())
-        yield batch.append_column("line_feeds", counts)
-
-
-def read_lines(ranges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines that follow each line feed of a range; a file's first range also has its first."""
-    for batch in ranges:
-        for row, part in enumerate(batch.to_pylist()):
-            encoding, lines = _lines_of(part)
-            first = part["line_feeds_before"] + (2 if part["start"] else 1)
-            numbers = pa.array(np.arange(first, first + len(lines)))
-            if not lines and not part["start"]:
-                lines, numbers = [None], pa.nulls(1, pa.int64())
-            yield (
-                batch.take(np.full(len(lines), row))
-                .append_column("encoding", pa.repeat(encoding.name, len(lines)))
-                .append_column("line_no", numbers)
-                .append_column("line_text", pa.array(lines, pa.string()))
-            )
-
-
-def read_parquet_columns(tables: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The top-level columns in the footer of each table's newest Parquet file, if it has one."""
-    for table in (row for batch in tables for row in batch.to_pylist()):
-        footer = _newest_footer(table["path"])
-        if footer is None:
-            continue
-        fields = footer.schema.to_arrow_schema()
-        yield pa.record_batch(
-            {
-                "table_name": pa.repeat(table["table_name"], len(fields)),
-                "column_name": pa.array(fields.names, pa.string()),
-                "column_order": pa.array(range(1, len(fields) + 1), pa.int32()),
-                "data_type": pa.array(_spark_type_names(footer), pa.string()),
-                "is_nullable": pa.array([field.nullable for field in fields], pa.bool_()),
-            }
-        )
-
+def can_open(address: str) -> bool:
+    """Whether PyArrow knows the scheme of an existing path and is allowed to see it."""
+    try:
+        file_system, location = _locate(address)
+        return file_system.get_file_info(location).type != FileType.NotFound
+    except (pa.ArrowException, OSError):
+        return False
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
 
+def make_folder(address: str) -> None:
+    """Make a folder, and those above it that are missing."""
+    file_system, location = _locate(address)
+    file_system.create_dir(location)
 
-def _open(path: str) -> pa.NativeFile:
-    file_system, location = _locate(path)
-    return file_system.open_input_file(location)
 
-
-def _files_at(path: str) -> list[tuple[str, FileInfo]]:
-    file_system, location = _locate(path)
-    own = file_system.get_file_info(location)
-    entries = [own] if own.is_file else file_system.get_file_info(FileSelector(location, recursive=True))
-    return [(path + entry.path[len(location) :], entry) for entry in entries if entry.is_file]
+def open_folders(recursive: bool, entries: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each entry that ``may_be_folder`` by what it holds. Hidden folders are left out."""
+    for batch in entries:
+        yield batch.filter(pc.invert(batch["may_be_folder"]))
+        for folder in batch.filter(batch["may_be_folder"]).to_pylist():
+            yield pa.RecordBatch.from_pylist(list(_entries_of(folder, recursive)), batch.schema)
 
 
-def _newest_footer(table: str) -> pq.FileMetaData | None:
-    for path, _ in sorted(_files_at(table), key=lambda file: (file[1].mtime_ns, file[0]), reverse=True):
-        if not any(map(is_hidden, path[len(table) :].split("/"))):
-            with _open(path) as file:
-                if file.read_at(len(_PARQUET_MAGIC), 0) == _PARQUET_MAGIC:
-                    return pq.read_metadata(file)
-    return None
+def read_whole(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``path`` and ``content`` of each file."""
+    for entry in (row for batch in files for row in batch.to_pylist()):
+        with _open(entry["address"]) as file:
+            yield pa.record_batch({"path": [entry["path"]], "content": [file.read()]})
+
+
+def read_footers(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``FOOTER`` of each Parquet file, from its ``tail`` if the row has that, or else from its address."""
+
+    def describe(entry: dict) -> dict | None:
+        with pa.BufferReader(entry["tail"]) if "tail" in entry else _open(entry["address"]) as file:
+            if file.read(len(PARQUET_MAGIC)) != PARQUET_MAGIC:
+                return None
+            try:
+                footer = pq.read_metadata(file)
+            except (pa.ArrowException, OSError) as error:
+                raise OSError(f"The footer of {entry['path']} is damaged") from error
+        fields = footer.schema.to_arrow_schema()
+        columns = [(field.name, kind, field.nullable) for field, kind in zip(fields, _type_names(footer))]
+        return entry | {"row_count": footer.num_rows, "columns": columns}
 
+    for batch in files:
+        yield pa.RecordBatch.from_pylist(list(filter(None, map(describe, batch.to_pylist()))), FOOTER)
 
-def _lines_of(part: dict) -> tuple[_Encoding, list[str]]:
-    with _open(part["path"]) as file:
-        encoding = _encoding_of(file)
-        data = _read_range(file, part)
-        starts = _line_ends(data, encoding) if part["start"] else [len(encoding.mark)]
-        data = data[starts[0] :] + _rest_of_line(file, part["end"], encoding) if len(starts) else b""
-    lines = data.decode(encoding.codec, errors="replace").split("\n")
-    return encoding, lines if lines[-1] else lines[:-1]
 
+def join_parts(targets: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make each ``address`` a file of its ``heading`` and of the parts that Spark wrote into ``parts``.
 
-def _encoding_of(file: pa.NativeFile) -> _Encoding:
-    head = file.read_at(len(codecs.BOM_UTF8), 0)
-    return next(encoding for encoding in _ENCODINGS if head.startswith(encoding.mark))
+    The file is put together in the folder ``workshop``, so a repeated task replaces it in one step.
+    """
+    for batch in targets:
+        for target in batch.to_pylist():
+            file_system, location = _locate(target["address"])
+            listed = file_system.get_file_info(FileSelector(_locate(target["parts"])[1], allow_not_found=True))
+            parts = [entry for entry in listed if entry.base_name.startswith("part-")]
+            unfinished = f"{_locate(target['workshop'])[1]}/{uuid.uuid4().hex}"
+            with file_system.open_output_stream(unfinished) as whole:
+                whole.write(target["heading"].encode())
+                for part in sorted(parts, key=lambda part: (int(part.base_name.split("-")[1]), part.path)):
+                    with file_system.open_input_file(part.path) as file:
+                        shutil.copyfileobj(file, whole, 1 << 20)
+            make_folder(target["address"].rpartition("/")[0])
+            file_system.move(unfinished, location)
+        yield batch
 
 
-def _read_range(file: pa.NativeFile, part: dict) -> bytes:
-    return file.read_at(part["end"] - part["start"], part["start"])
+def _locate(address: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(address, safe=":/@").replace("s3a://", "s3://", 1))
 
 
-def _line_ends(data: bytes, encoding: _Encoding) -> np.ndarray:
-    """The offsets just past each line feed, looking at whole code units only."""
-    width = np.dtype(encoding.unit).itemsize
-    units = np.frombuffer(data, encoding.unit, count=len(data) // width)
-    return (np.flatnonzero(units == ord("\n")) + 1) * width
+def _open(address: str) -> pa.NativeFile:
+    file_system, location = _locate(address)
+    return file_system.open_input_file(location)
 
 
-def _rest_of_line(file: pa.NativeFile, offset: int, encoding: _Encoding) -> bytes:
-    rest = bytearray()
-    while chunk := file.read_at(_CHUNK_BYTES, offset + len(rest)):
-        ends = _line_ends(chunk, encoding)
-        if len(ends):
-            return bytes(rest) + chunk[: ends[0]]
-        rest += chunk
-    return bytes(rest)
+def _entries_of(folder: dict, recursive: bool) -> Iterator[dict]:
+    file_system, location = _locate(folder["address"])
+    own = file_system.get_file_info(location)
+    inside = [own] if own.is_file else file_system.get_file_info(FileSelector(location, recursive=recursive))
+    for entry in inside:
+        below = entry.path[len(location) :]
+        folders = below.split("/")[:-1] if entry.is_file else below.split("/")
+        if (entry.is_file or not recursive) and not any(map(is_hidden, folders)):
+            place = {name: folder[name] + below for name in ("path", "address")}
+            yield place | {"may_be_folder": not entry.is_file, "modified": entry.mtime_ns}
 
 
-def _spark_type_names(footer: pq.FileMetaData) -> list[str]:
+def _type_names(footer: pq.FileMetaData) -> list[str]:
     """The types that Spark would read the file's columns as."""
     recorded = (footer.metadata or {}).get(_SPARK_SCHEMA_KEY)
     if recorded:

@@ -1,127 +1,101 @@
-"""Listing files and reading them as text, in whatever encoding, with all the work done in tasks."""
+"""Reading files as numbered lines or whole texts, in UTF-8 or UTF-16, with Spark's own readers.
+
+The text source cuts a file of any size into blocks that are read in parallel, and those into *fragments*
+at every byte 0x0A. It numbers nothing and decodes nothing. The sizes of the blocks before a fragment give
+its place in the file. In UTF-8 it is a line. In UTF-16 that byte is also half of many other characters, so
+fragments are joined again wherever the place and the neighbouring byte show that it was no line feed.
+"""
 
 from __future__ import annotations
 
-import fnmatch
+import codecs
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from driftmap.errors import InvalidInputError
-from driftmap.files import exists, is_folder, names_in, qualified
-from driftmap.operators.relational import join_lookup
-from driftmap.schemas import VERSION
-from driftmap.scratch import stage
-from driftmap.sources import file_tasks
-
-# The bytes of a file that one task reads. Even, so that ranges do not cut a UTF-16 code unit.
-RANGE_BYTES = 32 << 20
-
-# A text made of several files numbers the lines of its n-th part from n times this on.
-_LINES_PER_PART = 1 << 40
-_LINE_FIELDS = "encoding STRING, line_no BIGINT, line_text STRING"
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use where few bytes of rows stand for much work on files."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def dealt_out(spark: SparkSession, **columns: Sequence[str]) -> DataFrame:
-    """Lists of names or paths as rows that are spread over tasks."""
-    rows = pa.table({name: pa.array(values, pa.string()) for name, values in columns.items()})
-    return spark.createDataFrame(rows).repartition(max(1, min(len(rows), task_count(spark))))
-
-
-def list_files(spark: SparkSession, *roots: str) -> DataFrame:
-    """The ``path`` and ``length`` of every file at or below the roots, empty and hidden ones included.
-
-    Spark's own listing would leave those out and hold all the others in one process. Here each entry
-    of a root is listed by a task. A root that does not exist is an error.
-    """
-    starts = []
-    for root in (qualified(spark, root) for root in roots):
-        if not exists(spark, root):
-            raise InvalidInputError(f"{root} does not exist")
-        starts += [f"{root}/{name}" for name in names_in(spark, root)] if is_folder(spark, root) else [root]
-    return dealt_out(spark, path=starts).mapInArrow(file_tasks.list_below, "path STRING, length BIGINT")
-
 
-def found(files: DataFrame, what: str) -> DataFrame:
-    """Keep a listing for repeated use. It is an error if it is empty."""
-    files = stage(files)
-    if files.isEmpty():
-        raise InvalidInputError(f"Found no {what}")
-    return files
+from driftmap.operators.relational import join_lookup, union_all
+from driftmap.scratch import measured, stage
+from driftmap.session import settings
+from driftmap.sources.listing import FileSet
 
+UTF_8, MARKED_UTF_8, UTF_16LE, UTF_16BE = "utf-8", "utf-8-bom", "utf-16le", "utf-16be"
 
-def matches_glob(name: Column, pattern: str) -> Column:
-    """Whether a name that is not hidden matches a shell pattern, ignoring case."""
-    return name.rlike(rf"(?iu)\A(?!\.){fnmatch.translate(pattern)}")
+# Encodings by their byte order mark. A file without one is UTF-8.
+_MARKS = {MARKED_UTF_8: codecs.BOM_UTF8, UTF_16LE: codecs.BOM_UTF16_LE, UTF_16BE: codecs.BOM_UTF16_BE}
 
+# With this, bytes that are no text become the replacement character and spoil one line, not the job.
+_LENIENT_DECODING = {"spark.sql.legacy.codingErrorAction": "true"}
 
-def version_in_path(path: Column) -> list[Column]:
-    """``database_id`` and ``version_no`` from the innermost folders that name them, else null."""
-    return [
-        F.regexp_extract(path, rf"(?s).*/{name}=(-?\d+)/", 1).try_cast(kind).alias(name)
-        for name, kind in zip(VERSION, ("bigint", "int"))
-    ]
-
-
-def lacks_version() -> Column:
-    """Whether ``version_in_path`` found no version."""
-    return F.col("database_id").isNull() | F.col("version_no").isNull()
-
-
-def require_versions(files: DataFrame) -> DataFrame:
-    """Pass a listing on if all its files lie in version folders."""
-    for stray in files.where(lacks_version()).take(1):
-        raise InvalidInputError(f"No database_id=/version_no= folders in {stray.path}")
-    return files
-
+# A text made of several files numbers the lines of its n-th part from n times this on.
+_LINES_PER_PART = 1 << 40
 
-def read_whole_texts(files: DataFrame) -> DataFrame:
-    """Add to each listed file its whole content as ``line_text``."""
-    spread = files.repartition(task_count(files.sparkSession), "path")
-    return spread.mapInArrow(file_tasks.read_whole, _extended(files, "line_text STRING"))
+_BLOCK = ["path", "block"]
+_LINE = ["path", "encoding", "line_no", "line_text"]
 
 
-def read_text_lines(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Each line of the listed files: their columns, ``encoding``, ``line_no`` from 1 and ``line_text``.
+def read_text_lines(texts: FileSet) -> DataFrame:
+    """Each line of the files: their columns, ``encoding``, ``line_no`` from 1 and ``line_text``.
 
-    Spark's text source has no line numbers and cannot detect UTF-16, and its binary source puts a
-    whole file into one row. So files are cut into byte ranges that are read in parallel. A file of
-    several ranges is read twice, first to count the lines before each range. Lines keep a trailing
-    carriage return, as they do in the line tables. A file without lines keeps one row of nulls.
+    Lines keep a trailing carriage return, as they do in the line tables. A file without lines keeps one
+    row, whose number and text are null.
     """
-    if range_bytes < 4 or range_bytes % 2:
-        raise ValueError(f"range_bytes must be even and at least 4, not {range_bytes}")
-    tasks = task_count(files.sparkSession)
-    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes))
-    ranges = files.withColumn("start", F.explode(starts))
-    ranges = ranges.withColumn("end", F.least(F.col("start") + range_bytes, "length"))
-    so_far = F.sum("line_feeds").over(Window.partitionBy("path").orderBy("start"))
-    counted = (
-        ranges.repartition(tasks, "path", "start")
-        .mapInArrow(file_tasks.count_line_feeds, _extended(ranges, "line_feeds BIGINT"))
-        .withColumn("line_feeds_before", so_far - F.col("line_feeds"))
+    data = F.col("value").cast("binary")
+    # Saving the fragments fixes their numbers, which rise by one within a block.
+    fragments = stage(
+        texts.scan("text").select(
+            "path",
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("_metadata.file_size").alias("file_size"),
+            F.monotonically_increasing_id().alias("number"),
+            data.alias("data"),
+            (F.length(data) + 1).alias("size"),
+            F.substring(data, 1, 2).alias("head"),
+            F.substring(data, -1, 1).alias("tail"),
+        )
     )
-    return (
-        counted.repartition(tasks, "path", "start")
-        .mapInArrow(file_tasks.read_lines, _extended(counted, _LINE_FIELDS))
-        .drop("length", "start", "end", "line_feeds", "line_feeds_before")
+    is_wide, is_empty = F.col("encoding").isin(UTF_16LE, UTF_16BE), F.col("block").isNull()
+    blocks, n_wide, n_empty = measured(
+        texts.files.select("path").distinct().join(_measure_blocks(fragments), "path", "left"),
+        F.count_if(is_wide),
+        F.count_if(is_empty),
     )
+    placed = join_lookup(fragments.drop("file_size"), blocks, _BLOCK)
+    line_no = F.col("fragments_before") + F.col("number") - F.col("first_number") + 1
+    text = F.make_valid_utf8(F.col("data").cast("string"))
+    lines = [placed.where(~is_wide).select("path", "encoding", line_no, text).toDF(*_LINE)]
+    if n_wide:
+        only_marked = blocks.where(is_wide & (F.col("file_size") == len(codecs.BOM_UTF16)))
+        lines += [_wide_lines(placed.where(is_wide)), only_marked.select("path", "encoding")]
+    if n_empty:
+        lines.append(_files_without_fragments(texts, blocks.where(is_empty)))
+    described = join_lookup(union_all(lines), texts.files, ["path"])
+    return described.select(*texts.files.columns, *_LINE[1:])
+
+
+def read_contents(files: FileSet) -> DataFrame:
+    """The ``path`` and the whole ``content`` of each file."""
+    contents = files.scan("binaryFile").select("path", "content")
+    empty = files.files.join(contents, "path", "left_anti")
+    return contents.union(empty.select("path", F.lit(b"")))
+
+
+def decode_contents(contents: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by its text, as ``line_text``."""
+    content, text = F.col("content"), F.make_valid_utf8(F.col("content").cast("string"))
+    for encoding, mark in _MARKS.items():
+        decoded = F.decode(F.substr(content, F.lit(len(mark) + 1)), encoding.removesuffix("-bom"))
+        text = F.when(F.substring(content, 1, len(mark)) == mark, decoded).otherwise(text)
+    with settings(contents.sparkSession, _LENIENT_DECODING):
+        return contents.withColumn("line_text", text).drop("content")
 
 
 def number_parts(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Take the files of each key as the parts of one text, and add ``part``, from 0 in order of path."""
-    return files.withColumn("part", F.row_number().over(Window.partitionBy(*keys).orderBy("path")) - 1)
+    return stage(files.withColumn("part", F.row_number().over(Window.partitionBy(*keys).orderBy("path")) - 1))
 
 
-def read_parts(parts: DataFrame) -> DataFrame:
+def read_parts(parts: FileSet) -> DataFrame:
     """The lines of ``number_parts``, with a ``line_no`` that is unique and rises across a text's parts."""
     number = F.col("part").cast("bigint") * _LINES_PER_PART + F.coalesce("line_no", F.lit(0))
     return read_text_lines(parts).withColumn("line_no", number)
@@ -137,5 +111,65 @@ def locate_lines(problems: DataFrame, parts: DataFrame, keys: Sequence[str]) ->
     return located.withColumn("line_no", F.col("line_no") % _LINES_PER_PART).drop("part")
 
 
-def _extended(rows: DataFrame, more: str) -> StructType:
-    return StructType([*rows.schema, *StructType.fromDDL(more)]).toNullable()
+def _measure_blocks(fragments: DataFrame) -> DataFrame:
+    """For each block its file's ``encoding``, its ``first_number``, and the fragments and bytes before it."""
+    file = Window.partitionBy("path").orderBy("block")
+    head = F.first("head").over(file)
+    whole = F.sum("bytes").over(file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    encoding = (
+        F.when(head == _MARKS[UTF_16LE], UTF_16LE)
+        .when(head == _MARKS[UTF_16BE], UTF_16BE)
+        # The reader swallows this mark, so it shows only as bytes that no fragment has.
+        .when(whole < F.col("file_size"), MARKED_UTF_8)
+        .otherwise(UTF_8)
+    )
+    blocks = fragments.groupBy(*_BLOCK, "file_size").agg(
+        F.min("number").alias("first_number"),
+        F.min_by("head", "number").alias("head"),
+        F.count("*").alias("fragments"),
+        F.sum("size").alias("bytes"),
+    )
+    before = [_before(name, file).alias(f"{name}_before") for name in ("fragments", "bytes")]
+    return blocks.select(*_BLOCK, "file_size", "first_number", encoding.alias("encoding"), *before)
+
+
+def _wide_lines(fragments: DataFrame) -> DataFrame:
+    """The lines of UTF-16 files, whose line feed is 0A 00 or 00 0A at an even offset."""
+    is_little, offset, size = F.col("encoding") == UTF_16LE, F.col("offset"), F.col("size")
+    block = Window.partitionBy(*_BLOCK).orderBy("number")
+    starts_line = (offset % 2 == 1) & (F.substring("head", 1, 1) == b"\0")
+    is_cut = offset + size <= F.col("file_size")
+    ends_line = ((offset + size) % 2 == 0) & (F.col("tail") == b"\0")
+    marked = fragments.withColumn("offset", F.col("bytes_before") + _before("size", block)).withColumn(
+        "breaks", F.when(is_little, starts_line).otherwise(ends_line).cast("int")
+    )
+    earlier = _before("breaks", Window.partitionBy("path").orderBy("block")).alias("earlier")
+    totals = marked.groupBy(*_BLOCK).agg(F.sum("breaks").alias("breaks")).select(*_BLOCK, earlier)
+    line_no = F.col("earlier") + _before("breaks", block) + is_little.cast("int") * F.col("breaks") + 1
+    restored = F.when(is_cut, F.concat("data", F.lit(b"\n"))).otherwise(F.col("data")).alias("data")
+
+    pieces = F.sort_array(F.collect_list(F.struct("number", restored)))["data"]
+    joined = F.unhex(F.array_join(F.transform(pieces, lambda piece: F.hex(piece)), ""))
+    # A line starts after the mark, or after the second byte of a little-endian line feed.
+    skipped = F.when(F.col("line_no") == 1, 2).otherwise(is_little.cast("int"))
+    units = F.substring("data", 1, F.length("data") - F.length("data") % 2)
+    text = F.when(is_little, F.decode(units, UTF_16LE)).otherwise(F.decode(units, UTF_16BE))
+    lines = (
+        marked.join(totals, _BLOCK)
+        .withColumn("line_no", line_no)
+        .groupBy("line_no", "path", "encoding")
+        .agg(F.substr(joined, skipped + 1).alias("data"))
+        .where(F.length("data") > 0)
+    )
+    with settings(fragments.sparkSession, _LENIENT_DECODING):
+        return lines.withColumn("line_text", F.rtrim(text, F.lit("\n"))).select(*_LINE)
+
+
+def _files_without_fragments(texts: FileSet, empty: DataFrame) -> DataFrame:
+    marked = texts.scan("binaryFile").where(F.col("_metadata.file_size") == len(codecs.BOM_UTF8))
+    encodings = marked.select("path", F.lit(MARKED_UTF_8).alias("encoding"))
+    return empty.select("path").join(encodings, "path", "left").fillna({"encoding": UTF_8})
+
+
+def _before(name: str, order: WindowSpec) -> Column:
+    return F.sum(name).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col(name)

@@ -48,6 +48,11 @@ def write_folder(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def save_parquet(path: Path, table: pa.Table | dict, **options) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(table), path, **options)
+
+
 def version(number: int, database: int = 1) -> dict:
     return {"database_id": database, "version_no": number}
 

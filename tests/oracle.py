@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections import Counter
 from pathlib import Path
 
@@ -30,6 +31,15 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]
         return list(zip(result.columns, types)), result.fetchall()
 
 
+def report_rows(folder: Path) -> list[dict]:
+    """The records of a written report, read with Python's own CSV reader."""
+    rows = []
+    for part in sorted(folder.glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
 def bag(rows) -> Counter:
     """Rows as a multiset, with floats rounded so that the order of a sum does not matter."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows

@@ -1,12 +1,66 @@
-"""Measuring how much of a table a query really reads."""
+"""Measuring how much of a table a query really reads, and how many jobs and calls something takes."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import pytest
+from py4j.java_gateway import GatewayClient
+from pyspark.sql import DataFrame, SparkSession
+
+
+def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def jvm_calls_of(action: Callable[[], object]) -> int:
+    """The number of calls from Python to the JVM that an action makes, but for releasing objects."""
+    commands, send = [], GatewayClient.send_command
+
+    def counted(client, command, *arguments, **options):
+        commands.append(command[0])
+        return send(client, command, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(GatewayClient, "send_command", counted)
+        action()
+    return len(commands) - commands.count("m")
+
+
+class Exchange(NamedTuple):
+    keys: str
+    schema: str
+    rows: int
 
 
 def scanned_rows(rows: DataFrame) -> int:
     """Run a query and add up the rows that its file scans delivered before any filter."""
+    scans = _executed(rows, "FileSourceScanExec")
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def exchanges(rows: DataFrame) -> list[Exchange]:
+    """Run a query and describe each of its shuffles."""
+    return [
+        Exchange(
+            node.outputPartitioning().toString(),
+            node.schema().json(),
+            node.metrics().apply("shuffleRecordsWritten").value(),
+        )
+        for node in _executed(rows, "ShuffleExchangeExec")
+    ]
+
+
+def _executed(rows: DataFrame, wanted: str) -> Iterator:
     rows.collect()
-    total, pending = 0, [rows._jdf.queryExecution().executedPlan()]
+    pending = [rows._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
         kind, children = node.getClass().getSimpleName(), node.children()
@@ -15,6 +69,5 @@ def scanned_rows(rows: DataFrame) -> int:
             pending.append(node.executedPlan())
         elif kind.endswith("QueryStageExec"):
             pending.append(node.plan())
-        elif kind == "FileSourceScanExec":
-            total += node.metrics().apply("numOutputRows").value()
-    return total
+        elif kind == wanted:
+            yield node

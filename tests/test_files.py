@@ -10,13 +10,18 @@ from driftmap.errors import InvalidInputError, RejectedInputError
 from driftmap.operators.dumps import Markers
 from driftmap.plans import drift, dumps, logs, snapshots
 from driftmap.schemas import SNAPSHOT_DOCS, VERSION
+from driftmap.scratch import checkpoint
+from driftmap.session import settings
 from driftmap.sources.dump_files import DumpNames, fleet_dumps
-from driftmap.sources.json_documents import read_document_lines
+from driftmap.sources.json_documents import read_document_lines, read_table_files
+from driftmap.sources.listing import FileSet, find_files
 from driftmap.sources.output import OutputFolder
-from driftmap.sources.text_files import list_files, read_text_lines
+from driftmap.sources.text_files import read_text_lines
 from tests import builders as build
 from tests.awkward import awkward_fleet
+from tests.mounts import mounted, without_direct_access
 from tests.oracle import assert_same_rows
+from tests.scans import jvm_calls_of
 
 ENCODINGS = {
     "utf-8": (b"", "utf-8"),
@@ -36,19 +41,77 @@ def version_folder(root, number):
     return root / "in" / "database_id=-5" / f"version_no={number}"
 
 
-@pytest.mark.parametrize("range_bytes", [4, 10, 1 << 20])
-def test_lines_keep_their_number_wherever_a_file_is_cut(spark, tmp_path, range_bytes):
+@pytest.mark.parametrize("block_bytes", [4, 7, 10, 1 << 20])
+def test_lines_keep_their_number_wherever_a_file_is_cut(spark, tmp_path, block_bytes):
     # In UTF-16, the bytes of the third line hold a line feed that straddles two characters.
-    lines = ["", "first\r", "一ਅ一", "", "", "🙂 " * 9, "last"]
+    lines = ["", "first\r", "一ਅ一", "", "", "🙂 " * 9, "上ĊĀਊ", "lastਊ"]
     expected = []
     for encoding in ENCODINGS:
         for name, ending in [("closed 100%", "\n"), ("open+", "")]:
             path = tmp_path / encoding / f"{name}.txt"
             save(path, "\n".join(lines) + ending, encoding)
             expected += [(f"file:{path}", encoding, *line) for line in enumerate(lines, start=1)]
-        save(tmp_path / encoding / ".empty", "", encoding)
-        expected.append((f"file:{tmp_path}/{encoding}/.empty", encoding, None, None))
-    assert_same_rows(read_text_lines(list_files(spark, str(tmp_path)), range_bytes), expected)
+        save(tmp_path / encoding / "empty", "", encoding)
+        expected.append((f"file:{tmp_path}/{encoding}/empty", encoding, None, None))
+    files, scan = find_files(spark, [str(tmp_path)])
+
+    def in_small_blocks(source):
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+            return checkpoint(scan(source).select("*", "_metadata").coalesce(3))
+
+    assert_same_rows(read_text_lines(FileSet(files, in_small_blocks)), expected)
+
+
+def test_bytes_that_are_no_text_spoil_only_their_line(spark, tmp_path):
+    (tmp_path / "narrow [1]").write_bytes(b"a\xff\nb")
+    (tmp_path / "wide").write_bytes(codecs.BOM_UTF16_LE + b"a\x00\x00\xdc\n\x00b\x00")
+    lines = read_text_lines(find_files(spark, [f"{tmp_path}/narrow [1]", f"{tmp_path}/wide"]))
+    assert_same_rows(lines.select("line_no", "line_text"), [(1, "a\ufffd"), (2, "b")] * 2)
+
+
+def test_dumps_and_logs_are_read_where_only_spark_can(spark, tmp_path, monkeypatch):
+    without_direct_access(monkeypatch)
+    for number, encoding in enumerate(ENCODINGS):
+        table = build.schema_object("上", [build.record("上", "c", column_order=number)])
+        save(version_folder(tmp_path, number) / "schema.dat", f"--\r\n{table}\r\n" * bool(number), encoding)
+        save(version_folder(tmp_path, number) / "hierarchy.dat", build.hierarchy_object("上", 1), encoding)
+    save(version_folder(tmp_path, 1) / "log.csv", build.log_line("[s].[上].[c]", "Added"), "utf-16le")
+    root = mounted(spark, tmp_path)
+
+    detail = drift.dump_files_drift_report(spark, f"{root}/in", f"{root}/out")
+    changes = detail.select("version_no", "TableName", "ChangedColumns")
+    assert_same_rows(changes, [(2, "上", "[c]"), (3, "上", "[c]")])
+    rejects = OutputFolder(spark, f"{root}/out").store("dump_rejects", VERSION).read()
+    empty = f"{root}/in/database_id=-5/version_no=0/schema.dat"
+    assert_same_rows(rejects.select("reason", "path"), [("empty", empty)])
+    summaries = logs.summarize_log_files(spark, f"{root}/in").where("report = 'DetailedSummary'")
+    assert_same_rows(summaries.select("TableName", "ChangeType"), [("上", "Added")])
+
+
+def test_table_files_on_a_mount_are_all_read_or_the_job_says_which_cannot_be(spark, tmp_path, monkeypatch):
+    for name in ("s.t.json", ".t.json", "_s.t.json", "_metadata.t.json", "_a=b.t.json"):
+        save(version_folder(tmp_path, 1) / name, build.schema_object("t", []), "utf-16be")
+    save(version_folder(tmp_path, 1) / "empty.json", "")
+    root = mounted(spark, tmp_path)
+    folder = read_table_files(spark, root)
+    assert (folder.documents.count(), folder.damaged.count()) == (5, 1)
+
+    without_direct_access(monkeypatch)
+    hidden = [".t.json", "_s.t.json", "_metadata.t.json"]
+    assert read_table_files(spark, root, skip=hidden).documents.count() == 2
+    with pytest.raises(InvalidInputError, match=r"skips .*/_s.t.json for its name"):
+        read_table_files(spark, root, skip=hidden[::2])
+
+
+def test_calls_to_the_jvm_do_not_grow_with_the_files_of_a_flat_folder(spark, tmp_path):
+    def calls(n_files):
+        for number in range(n_files):
+            save(tmp_path / "new" / f"s.t{number}.json", build.schema_object("t", []))
+        return jvm_calls_of(lambda: read_table_files(spark, f"{tmp_path}/new", f"{tmp_path}/old"))
+
+    (tmp_path / "old").mkdir()
+    few = calls(2)
+    assert calls(1000) <= few + 20
 
 
 def test_a_dump_outside_version_folders_is_an_error(spark, tmp_path):
