@@ -1,37 +1,115 @@
-"""A Parquet lake as a column catalog. Each file or folder directly under its root is a table."""
+"""A Parquet lake: its tables, their files and what the footers and folder names of those say."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from driftmap.errors import InvalidInputError
-from driftmap.files import exists, names_in, qualified
-from driftmap.functions.column_types import yes_no
-from driftmap.scratch import stage
+from driftmap.files import literally, names_in
+from driftmap.functions.paths import parent_folder, within
+from driftmap.operators.partitions import column_catalog, describe_folders, with_folder_columns
+from driftmap.operators.relational import join_lookup, last_per_key
+from driftmap.scratch import measured, stage
+from driftmap.session import task_count
 from driftmap.sources import file_tasks
-from driftmap.sources.text_files import dealt_out
+from driftmap.sources.listing import direct_address, existing, list_directly
 
-_FOOTER_COLUMNS = """
-    table_name STRING, column_name STRING, column_order INT, data_type STRING, is_nullable BOOLEAN"""
 
+class Lake:
+    """Each file or folder directly under ``root`` that holds Parquet is a table; or just the named ones.
 
-def scan_lake(spark: SparkSession, root: str, tables: Sequence[str] = ()) -> DataFrame:
-    """The top-level columns of the named tables, or of all, as each one's newest file has them.
+    As for Spark, a data file is any that is not hidden, whatever its extension. It is an error if a named
+    table has none, or if two tables have one name, like ``t/`` and ``T.parquet``.
 
-    A task lists one table and reads one footer. Spark's own reader would take a job per table and
-    report every column as nullable. As for Spark, a data file is any that is not hidden, whatever its
-    extension. It is an error if a named table has no Parquet file.
+    Spark's Parquet reader would take a job per table, show one schema for all files and call every column
+    nullable. So tasks list the files and fetch their footers. On a file system that only Spark can open,
+    its binary source does both, and then has to read a whole file for its footer.
     """
-    root = qualified(spark, root).rstrip("/")
-    if not exists(spark, root):
-        raise InvalidInputError(f"The lake {root} does not exist")
-    entries = {name.removesuffix(".parquet"): name for name in names_in(spark, root)}
-    chosen = [table for table in tables or entries if table in entries and not file_tasks.is_hidden(table)]
-    paths = dealt_out(spark, table_name=chosen, path=[f"{root}/{entries[table]}" for table in chosen])
-    columns = stage(paths.mapInArrow(file_tasks.read_parquet_columns, _FOOTER_COLUMNS))
-    if tables and (missing := set(tables) - set(columns.agg(F.collect_set("table_name")).first()[0])):
-        raise InvalidInputError(f"The lake {root} has no Parquet file for {', '.join(sorted(missing))}")
-    return columns.withColumn("is_nullable", yes_no(F.col("is_nullable")))
+
+    def __init__(self, spark: SparkSession, root: str, tables: Sequence[str] = ()):
+        self.spark, self.root = spark, existing(spark, root).rstrip("/")
+        self._address = direct_address(spark, self.root)
+        entries = [name for name in names_in(spark, self.root) if not file_tasks.is_hidden(name)]
+        entries = [name for name in entries if not tables or _table_name(name) in tables]
+        self._files, listed = measured(self._placed(self._list(entries)), F.collect_set("entry"))
+
+        # A table's newest file is nearly always a Parquet file, and then no other has to be opened.
+        self._newest, readable = self._read_footers(last_per_key(self._files, ["entry"], ["modified", "path"]))
+        if len(readable) < len(listed):
+            others, more = self._read_footers(join_lookup(self._files, self._newest, ["entry"], "left_anti"))
+            self._newest, readable = self._newest.union(others), readable + more
+        self.paths = self._paths_by_table(sorted(readable))
+        if missing := set(tables) - set(self.paths):
+            raise InvalidInputError(f"The lake {root} has no Parquet file for {', '.join(sorted(missing))}")
+
+    def read(self, table: str) -> DataFrame:
+        """A table's rows, with the columns of all its files and folders."""
+        return self.spark.read.parquet(literally(self.paths[table]), mergeSchema=True)
+
+    def catalog(self) -> DataFrame:
+        """The top-level columns of each table's newest file, followed by those that its folders name."""
+        return column_catalog(with_folder_columns(self._newest, self._folders))
+
+    def footers(self) -> DataFrame:
+        """Every file with its partition, its number of rows and its columns, folder columns included."""
+        return stage(with_folder_columns(self._read_footers(self._files)[0], self._folders))
+
+    @cached_property
+    def _folders(self) -> DataFrame:
+        return stage(describe_folders(self._files))
+
+    def _list(self, entries: Sequence[str]) -> DataFrame:
+        paths = [f"{self.root}/{name}" for name in entries]
+        if self._address:
+            return list_directly(self.spark, dict(zip(paths, [f"{self._address}/{name}" for name in entries])))
+        return self._scan(paths).select("path", "modified")
+
+    def _read_footers(self, files: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The footers of those files that are Parquet, and the entries of the root that they lie in."""
+        if self._address:
+            files = files.select("path", "modified", "address").repartition(task_count(self.spark), "path")
+        else:
+            whole = self._scan(files.select("path").toArrow()["path"].to_pylist())
+            files = whole.select("path", "modified", _footer_bytes(F.col("content")).alias("tail"))
+        footers = files.mapInArrow(file_tasks.read_footers, from_arrow_schema(file_tasks.FOOTER))
+        return measured(self._placed(footers), F.collect_set("entry"))
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        files = self.spark.read.load(list(map(literally, paths)), "binaryFile", recursiveFileLookup=True)
+        return files.withColumn("modified", F.unix_micros("modificationTime"))
+
+    def _placed(self, files: DataFrame) -> DataFrame:
+        relative = within(self.root, F.col("path"))
+        entry = F.substring_index(relative, "/", 1)
+        folder = F.substr(parent_folder(relative), F.length(entry) + 2)
+        table_name = F.regexp_replace(entry, r"\.parquet\z", "")
+        return files.withColumns({"entry": entry, "table_name": table_name, "folder": folder})
+
+    def _paths_by_table(self, entries: Sequence[str]) -> dict[str, str]:
+        first_of_name: dict[str, str] = {}
+        for entry in entries:
+            if (rival := first_of_name.setdefault(_table_name(entry).lower(), entry)) != entry:
+                raise InvalidInputError(f"{rival} and {entry} in {self.root} are two tables of one name")
+        return {_table_name(entry): f"{self.root}/{entry}" for entry in entries}
+
+
+def scan_lake(spark: SparkSession, root: str, tables: Sequence[str] = ()) -> DataFrame:
+    """The ``Lake.catalog`` of the named tables, or of all, which lists the columns that Spark reads."""
+    return Lake(spark, root, tables).catalog().drop("is_partition_column")
+
+
+def _table_name(entry: str) -> str:
+    return entry.removesuffix(".parquet")
+
+
+def _footer_bytes(content: Column) -> Column:
+    """A file's first four bytes and its end: the footer, its little-endian length and four more bytes."""
+    length = F.conv(F.hex(F.concat(*[F.substring(content, -at, 1) for at in (5, 6, 7, 8)])), 16, 10)
+    head = F.substring(content, 1, len(file_tasks.PARQUET_MAGIC))
+    tail = F.substr(content, -F.least(length.try_cast("bigint") + 8, F.length(content)).cast("int"))
+    return F.when(head == file_tasks.PARQUET_MAGIC, F.concat(head, tail)).otherwise(head)

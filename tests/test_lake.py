@@ -7,7 +7,6 @@ from graphlib import CycleError
 from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from driftmap.errors import InvalidInputError
@@ -15,14 +14,10 @@ from driftmap.operators.lake import ForeignKey, LakeModel
 from driftmap.plans import lake
 from driftmap.sources.lake import scan_lake
 from driftmap.sources.tables import read_table
+from tests.builders import save_parquet as save
 from tests.oracle import assert_same_rows
 
 
-def save(path, table, **options):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(table), path, **options)
-
-
 def test_the_sample_lake_is_described_as_spark_reads_it(spark, sample_dir):
     declared = {
         "primary_keys": {"orders": ["o_orderkey"], "labels": ["doc_id"]},
@@ -50,7 +45,7 @@ def test_the_newest_file_decides_even_if_it_has_no_rows(spark, tmp_path):
     save(tmp_path / "t" / "day=1" / "a.parquet", newer.empty_table())
     save(tmp_path / "t" / "day=2" / "z.parquet", {"id": [1]})
     os.utime(tmp_path / "t" / "day=2" / "z.parquet", (0, 0))
-    expected = [("t", "id", 1, "int", "NO"), ("t", "note", 2, "string", "YES")]
+    expected = [("t", "id", 1, "int", "NO"), ("t", "note", 2, "string", "YES"), ("t", "day", 3, "int", "YES")]
     assert_same_rows(scan_lake(spark, str(tmp_path)), expected)
     with pytest.raises(InvalidInputError, match="absent"):
         scan_lake(spark, str(tmp_path), ["t", "absent"])
