@@ -5,16 +5,25 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftmap.functions.changes import ADDED, CHANGED, DELETED, UNCHANGED, differs, names_where
 from driftmap.functions.json_text import properties_json
 from driftmap.functions.names import bracket_list
-from driftmap.operators.pairs import is_matched, last_on_each_side, newest, with_changed, with_differences
-from driftmap.operators.snapshots import explode_records, shown_hash
-from driftmap.operators.versions import COMPARISON, assign_sides
+from driftmap.operators.pairs import (
+    is_matched,
+    last_on_each_side,
+    newest,
+    pair_neighbours,
+    with_changed,
+    with_differences,
+)
+from driftmap.operators.relational import join_lookup, join_tiled, union_all
+from driftmap.operators.snapshots import FILE, explode_records, shown_hash
+from driftmap.operators.versions import COMPARISON, SOURCE, as_source, assign_sides, comparison_sides
 from driftmap.schemas import FURTHER_MEMBERS, VERSION, member_name
+from driftmap.scratch import stage
 
 HASH_ATTRIBUTE = member_name("sha256_hash")
 RANK_ATTRIBUTE = member_name("hierarchy")
@@ -61,9 +70,9 @@ class Attribute(NamedTuple):
         """What reports call the attribute."""
         return member_name(self.field)
 
-    def differs(self) -> Column:
-        """Whether the two sides of a pair differ in this attribute."""
-        return differs(F.col("new")[self.field], F.col("old")[self.field], self.normalize)
+    def differs(self, one: str = "new", other: str = "old") -> Column:
+        """Whether two records, by default the sides of a pair, differ in this attribute."""
+        return differs(F.col(one)[self.field], F.col(other)[self.field], self.normalize)
 
 
 # What is compared, in reporting order. Timestamps never are.
@@ -85,43 +94,78 @@ ATTRIBUTES = (
 )
 
 
-def document_sides(documents: DataFrame, comparisons: DataFrame, *, shared: bool = False) -> DataFrame:
-    """``assign_sides`` for snapshot documents, reduced to what a comparison needs."""
-    keyed = documents.select(*VERSION, *_DOCUMENT, F.lower("file_name").alias("file_key"))
-    return assign_sides(keyed, comparisons, shared=shared)
+def match_snapshots(documents: DataFrame, comparisons: DataFrame, tables: DataFrame | None = None) -> DataFrame:
+    """The pairs of records of each comparison, from documents that may be repeated or rewritten.
+
+    Each comparison is of a database with its own past, and those of one database do not overlap in time;
+    ``match_any_versions`` takes all others. ``tables`` may restrict each newer version to some ``file_key``.
+    Records match by name, and the last of a name counts.
+    """
+    return _pair_records(_table_histories(documents, comparisons, tables).where("is_current"))
 
 
-def pair_documents(sides: DataFrame) -> DataFrame:
-    """Per comparison and table, the last written document of each side as ``new`` and ``old``."""
-    winners = last_on_each_side(F.struct(*_DOCUMENT), F.col("write_id"))
-    return sides.groupBy(*COMPARED_FILE).agg(*winners)
+def match_all_documents(documents: DataFrame, comparisons: DataFrame) -> DataFrame:
+    """``match_snapshots`` where two documents of one file name are different tables and both take part."""
+    return _pair_records(_table_histories(documents, comparisons))
 
 
-def current_sides(sides: DataFrame) -> DataFrame:
-    """``document_sides`` without superseded writes, partitioned so that pairing needs no shuffle."""
-    both = F.array(*[F.col(side).withField("is_new", F.lit(side == "new")) for side in ("new", "old")])
-    return pair_documents(sides).select(*COMPARED_FILE, F.inline(both))
+def match_documents(documents: DataFrame, comparisons: DataFrame) -> DataFrame:
+    """``match_snapshots`` for whole tables: the last written document of each side as ``new`` and ``old``."""
+    return pair_neighbours(_table_histories(documents, comparisons).drop("is_current"), ["file_key"], ["write_id"])
 
 
-def pair_records(sides: DataFrame) -> DataFrame:
-    """Match the records of both sides by name. On each side the last record of a name counts."""
-    records = explode_records(sides)
-    keys = [*COMPARED_FILE, "field_key"]
+def match_any_versions(documents: DataFrame, comparisons: DataFrame) -> DataFrame:
+    """``match_snapshots`` for any comparisons, as of very many databases with the baseline that they share."""
+    sides = deal_documents(documents, comparison_sides(comparisons))
+    records, keys = explode_records(sides.repartition(*COMPARED_FILE)), [*COMPARED_FILE, "field_key"]
     record = F.struct(*[name for name in records.columns if name not in (*keys, "is_new")])
-    return records.groupBy(*keys).agg(*last_on_each_side(record, F.struct("write_id", "list_position")))
+    return records.groupBy(*keys).agg(*last_on_each_side(record, F.col("list_position")))
 
 
-def match_snapshots(documents: DataFrame, comparisons: DataFrame, *, shared: bool = False) -> DataFrame:
-    """The pairs of each comparison, from documents that may be repeated or rewritten."""
-    return pair_records(current_sides(document_sides(documents, comparisons, shared=shared)))
+def deal_documents(documents: DataFrame, uses: DataFrame) -> DataFrame:
+    """Each row of ``uses`` with every current document of its ``SOURCE`` version.
 
+    Only the documents' names are joined by version. The documents follow by table, and one that is in
+    great demand is dealt by several tasks.
+    """
+    keyed, table = as_source(_keyed(documents)), [*SOURCE, "file_key"]
+    current = keyed.groupBy(*table).agg(F.max("write_id").alias("write_id"))
+    return join_tiled(keyed, stage(join_tiled(current, stage(uses), SOURCE)), [*table, "write_id"]).drop(*SOURCE)
 
-def match_all_documents(documents: DataFrame, comparisons: DataFrame) -> DataFrame:
-    """``match_snapshots`` where two documents of one file name are different tables and both take part.
 
-    Whole documents are shuffled by table, so their many records are paired without being shuffled.
+def _keyed(documents: DataFrame) -> DataFrame:
+    return documents.select(*VERSION, *_DOCUMENT, F.lower("file_name").alias("file_key"))
+
+
+def _table_histories(documents: DataFrame, comparisons: DataFrame, tables: DataFrame | None = None) -> DataFrame:
+    """The compared documents, shuffled once by table, with the versions that each is compared with.
+
+    Joining them to the comparisons would shuffle them by version as well. So just their names are joined,
+    and the outcome travels beside them. A document ``is_current`` unless it was written again.
     """
-    return pair_records(document_sides(documents, comparisons).repartition(*COMPARED_FILE))
+    sides = assign_sides(_keyed(documents).select(*FILE), comparisons)
+    if tables is not None:
+        sides = join_lookup(sides, tables, FILE, "left_semi")
+    is_new, new, old = F.col("is_new"), F.col("version_no"), F.col("previous_version_no")
+    is_own_past = (F.col("previous_database_id") == F.col("database_id")) & (old < new)
+    complaint = F.lit("Only a database and its own past can be paired along a history")
+    neighbours = {"previous_version_no": F.when(is_new, old), "next_version_no": F.when(~is_new, new)}
+    own = F.when(~is_own_past, F.raise_error(complaint)).when(is_new, new).otherwise(old)
+    notes = sides.withColumns({"version_no": own, **neighbours}).select(*FILE, *neighbours)
+
+    writes = Window.partitionBy("file_key", *VERSION)
+    return (
+        union_all([_keyed(documents), notes])
+        .repartition("file_key", "database_id")
+        .withColumns({name: F.max(name).over(writes) for name in neighbours})
+        .withColumn("is_current", F.col("write_id") == F.max("write_id").over(writes))
+        .where(F.col("write_id").isNotNull() & F.coalesce(*neighbours).isNotNull())
+    )
+
+
+def _pair_records(histories: DataFrame) -> DataFrame:
+    records = explode_records(histories.drop("is_current"))
+    return pair_neighbours(records, ["file_key", "field_key"], ["write_id", "list_position"])
 
 
 def with_actions(pairs: DataFrame, ignore: Collection[str] = ()) -> DataFrame:

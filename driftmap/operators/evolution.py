@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from driftmap.functions.changes import CHANGED, DELETED, names_where
 from driftmap.functions.column_types import is_narrower
-from driftmap.operators.comparison import document_sides, match_snapshots, newest, pair_documents
+from driftmap.operators.comparison import match_documents, match_snapshots
+from driftmap.operators.pairs import newest
 from driftmap.operators.relational import join_lookup, join_tiled
 from driftmap.operators.similarity import similar_small_sets
 from driftmap.operators.snapshots import flatten_columns, shown_hash, slim_documents
@@ -113,7 +114,7 @@ def table_rename_candidates(documents: DataFrame, threshold: Fraction) -> DataFr
     slim = slim_documents(documents, ["column_name"])
     names = F.transform(newest("column_list")["column_name"], lambda name: F.lower(name))
     unmatched = stage(
-        pair_documents(document_sides(slim, successive_comparisons(documents)))
+        match_documents(slim, successive_comparisons(documents))
         .where(F.col("new").isNull() | F.col("old").isNull())
         .select(
             *VERSION,

@@ -6,9 +6,9 @@ per key, with its value on either side as the structs ``new`` and ``old``; an ab
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftmap.functions.changes import names_where, row_action
@@ -26,6 +26,48 @@ def last_on_each_side(value: Column, order: Column) -> list[Column]:
     ]
 
 
+def pair_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Pair the rows of each key along its database's history, in one sort that moves no row twice.
+
+    A row names the versions that its own is compared with, or null, as ``previous_version_no`` and
+    ``next_version_no``. Of a key's rows in one version, the last by ``order`` counts.
+    """
+    steps = ["previous_version_no", "version_no", "next_version_no"]
+    previous, version, following = map(F.col, steps)
+    owner = ["database_id", *keys]
+    # Names often begin alike, and Spark sorts fastest when its first key tells rows apart.
+    history = Window.partitionBy("_owner", *owner).orderBy(version, *order)
+    earlier, later = F.lag(version).over(history), F.lead(version).over(history)
+    value = F.struct(*[name for name in rows.columns if name not in (*owner, *steps)])
+    overlap = F.raise_error(F.lit("Comparisons that overlap in time cannot be paired along a history"))
+    paired = (
+        rows.withColumn("_owner", F.xxhash64(*owner))
+        .withColumn("_later", later)
+        .where(~F.col("_later").eqNullSafe(version))
+        .select(
+            *owner,
+            *steps,
+            value.alias("own"),
+            F.when(earlier == previous, F.lag(value).over(history)).when(earlier > previous, overlap).alias("old"),
+            (following.isNotNull() & ~later.eqNullSafe(following)).alias("ends"),
+        )
+    )
+    is_gone = F.col("is_gone")
+    return (
+        paired.withColumn("is_gone", F.explode(F.lit([False, True])))
+        .where(F.when(is_gone, F.col("ends")).otherwise(previous.isNotNull()))
+        .select(
+            "database_id",
+            F.when(is_gone, following).otherwise(version).alias("version_no"),
+            F.col("database_id").alias("previous_database_id"),
+            F.when(is_gone, version).otherwise(previous).alias("previous_version_no"),
+            *keys,
+            F.when(~is_gone, F.col("own")).alias("new"),
+            F.when(is_gone, F.col("own")).otherwise(F.col("old")).alias("old"),
+        )
+    )
+
+
 def on_one_side_only(sides: DataFrame) -> DataFrame:
     """The distinct rows of ``assign_sides`` that only one side of their comparison holds."""
     return (

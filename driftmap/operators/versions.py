@@ -11,10 +11,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftmap.operators.relational import join_lookup, join_tiled
+from driftmap.operators.relational import join_lookup
 from driftmap.schemas import VERSION
 
 COMPARISON = [*VERSION, "previous_database_id", "previous_version_no"]
+SOURCE = ["_database", "_version"]
 
 
 def plain_version(is_new: bool) -> list[Column]:
@@ -43,7 +44,7 @@ def newest_versions(rows: DataFrame) -> DataFrame:
 
 def successive_comparisons(rows: DataFrame) -> DataFrame:
     """Each version found in ``rows`` against its database's next lower one."""
-    return _within_database(version_sequence(rows).where(F.col("previous_version_no").isNotNull()))
+    return within_database(version_sequence(rows).where(F.col("previous_version_no").isNotNull()))
 
 
 def comparisons_between(rows: DataFrame, register: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -53,7 +54,7 @@ def comparisons_between(rows: DataFrame, register: DataFrame, start: datetime, e
         in_time = F.col("extracted_at") <= F.lit(instant.isoformat()).cast("timestamp_ntz")
         return F.max_by("version_no", F.when(in_time, F.struct("extracted_at", "version_no")))
 
-    return _within_database(
+    return within_database(
         register.join(rows.select(*VERSION).distinct(), VERSION, "left_semi")
         .groupBy("database_id")
         .agg(version_at(end).alias("version_no"), version_at(start).alias("previous_version_no"))
@@ -79,26 +80,31 @@ def comparisons_with(versions: DataFrame, comparisons: DataFrame) -> DataFrame:
     return assign_sides(versions.select(*VERSION).distinct(), comparisons).select(*COMPARISON).distinct()
 
 
-def assign_sides(rows: DataFrame, comparisons: DataFrame, *, shared: bool = False) -> DataFrame:
+def source_version(database: str, version: str) -> list[Column]:
+    """Two columns as ``SOURCE``, the version whose rows are wanted for some use."""
+    return [F.col(name).alias(source) for name, source in zip((database, version), SOURCE)]
+
+
+def comparison_sides(comparisons: DataFrame) -> DataFrame:
+    """Each comparison twice: with the ``SOURCE`` version of either side, and whether that ``is_new``."""
+    new, old = source_version(*VERSION), source_version(*COMPARISON[len(VERSION) :])
+    both = [F.struct(*version, F.lit(version is new).alias("is_new")) for version in (new, old)]
+    return comparisons.select(*COMPARISON, F.inline(F.array(*both)))
+
+
+def assign_sides(rows: DataFrame, comparisons: DataFrame) -> DataFrame:
     """Repeat each row for every comparison its version is in, and flag its side as ``is_new``.
 
-    The comparison's four columns take the place of the row's own version. Pass ``shared`` if one
-    version can be in very many comparisons, as a common baseline is.
+    The comparison's four columns take the place of the row's own version.
     """
+    return join_lookup(as_source(rows), comparison_sides(comparisons), SOURCE).drop(*SOURCE)
 
-    def side(database: str, version: str, is_new: bool) -> Column:
-        return F.struct(
-            F.col(database).alias("_database"),
-            F.col(version).alias("_version"),
-            F.lit(is_new).alias("is_new"),
-        )
 
-    both = F.array(side(*VERSION, True), side("previous_database_id", "previous_version_no", False))
-    sides = comparisons.select(*COMPARISON, F.inline(both))
-    source = ["_database", "_version"]
-    join = join_tiled if shared else join_lookup
-    return join(rows.withColumnsRenamed(dict(zip(VERSION, source))), sides, source).drop(*source)
+def as_source(rows: DataFrame) -> DataFrame:
+    """Rows with their version renamed to ``SOURCE``."""
+    return rows.withColumnsRenamed(dict(zip(VERSION, SOURCE)))
 
 
-def _within_database(pairs: DataFrame) -> DataFrame:
+def within_database(pairs: DataFrame) -> DataFrame:
+    """Versions with a ``previous_version_no`` of their own database, as comparisons."""
     return pairs.withColumn("previous_database_id", F.col("database_id")).select(*COMPARISON)

@@ -9,14 +9,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftmap.operators import comparison, evolution, snapshots, summaries, versions
+from driftmap.operators import comparison, evolution, merging, snapshots, summaries, versions
 from driftmap.operators.pairs import is_matched, newest
 from driftmap.schemas import VERSION
 from driftmap.scratch import stage
+from driftmap.session import run_together
 from driftmap.sources.ingestion import save_damaged
 from driftmap.sources.json_documents import read_document_lines
 from driftmap.sources.output import OutputFolder
-from driftmap.sources.reports import log_report, write_reports
+from driftmap.sources.reports import ComparisonLog, write_log
 from driftmap.sources.tables import read_input
 
 
@@ -108,9 +109,7 @@ def change_log(
     ignore: Sequence[str] = (),
 ) -> DataFrame:
     """Compare each snapshot with the one before and write the column-level comparison log."""
-    log = stage(comparison.change_log(_successive_pairs(_documents(spark, data_dir)), ignore))
-    write_reports(OutputFolder(spark, output_dir), log_report(log), run_time)
-    return log
+    return _write_successive_log(_documents(spark, data_dir), OutputFolder(spark, output_dir), run_time, ignore)
 
 
 def extra_attribute_drift(
@@ -129,8 +128,7 @@ def extra_attribute_drift(
     output = OutputFolder(spark, output_dir)
     documents, damaged, _ = read_document_lines(spark, snapshot_dir, skip, all_members=True)
     save_damaged(output, damaged, strict=strict)
-    log = stage(comparison.change_log(_successive_pairs(documents), ignore))
-    write_reports(output, log_report(log), run_time)
+    log = _write_successive_log(documents, output, run_time, ignore)
     return log.select(*VERSION, "FullFieldName", "FileName", "Action", "AdditionalRemark", "ChangedColumns")
 
 
@@ -160,12 +158,27 @@ def drift_between_dates(
 def baseline_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how every copied database has diverged from the one it was copied from."""
     documents, register = _documents(spark, data_dir), read_input(spark, data_dir, "db_versions")
-    comparisons = stage(versions.baseline_comparisons(documents, register))
-    pairs = comparison.match_snapshots(documents, comparisons, shared=True)
+    pairs = comparison.match_any_versions(documents, versions.baseline_comparisons(documents, register))
     baseline = F.col("previous_database_id").alias("baseline_id")
     return comparison.structural_drift(pairs).select("database_id", baseline, *comparison.DRIFT)
 
 
+def three_way_schema_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring each baseline's later changes into its copies, keep their own changes and list the conflicts.
+
+    Stores every copy's ``merged_columns`` and, with all three records, the ``merge_conflicts``. Returns
+    how each column was decided. The snapshots stay as they are.
+    """
+    register, output = read_input(spark, data_dir, "db_versions"), OutputFolder(spark, output_dir)
+    merge = stage(merging.merge_with_baselines(_documents(spark, data_dir), register))
+    run_together(
+        spark,
+        lambda: output.store("merged_columns", ["database_id"]).overwrite(merging.merged_records(merge)),
+        lambda: output.store("merge_conflicts", ["database_id"]).overwrite(merging.merge_conflicts(merge)),
+    )
+    return merging.merge_outline(merge)
+
+
 def column_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store in ``column_history`` each stretch of versions in which a column stayed the same."""
     history = evolution.column_history(_documents(spark, data_dir))
@@ -200,3 +213,13 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _successive_pairs(documents: DataFrame) -> DataFrame:
     return comparison.match_snapshots(documents, versions.successive_comparisons(documents))
+
+
+def _write_successive_log(
+    documents: DataFrame, output: OutputFolder, run_time: datetime | None, ignore: Sequence[str]
+) -> DataFrame:
+    comparisons = stage(versions.successive_comparisons(documents))
+    rows = comparison.change_log(comparison.match_snapshots(documents, comparisons), ignore)
+    log = ComparisonLog.of(rows, comparisons)
+    write_log(output, log, run_time)
+    return log.rows

@@ -214,6 +214,42 @@ BASELINE_DRIFT = f"""
         changed_columns
     FROM drift"""
 
+_DEFINITION = ", ".join(
+    value.format("r") for name, value in _COMPARED.items() if name not in ("SHA256Hash", "Hierarchy")
+)
+_MERGE_ACTIONS = ", ".join(
+    f"""CASE WHEN {side}.definition IS NOT DISTINCT FROM a.definition THEN 'Unchanged'
+        WHEN a IS NULL THEN 'Added' WHEN {side} IS NULL THEN 'Deleted' ELSE 'Changed' END AS {name}_action"""
+    for side, name in [("c", "copy"), ("b", "baseline")]
+)
+
+THREE_WAY_SCHEMA_MERGE = f"""
+    WITH {WINNERS}, {RECORDS},
+    spans AS (
+        SELECT database_id, min(version_no) AS first_no, max(version_no) AS version_no
+        FROM snapshot_docs GROUP BY ALL),
+    sides AS (
+        SELECT c.database_id, baseline_id, unnest(['a', 'c', 'b']) AS side,
+            unnest([c.database_id, c.database_id, baseline_id]) AS source_id,
+            unnest([c.first_no, c.version_no, b.version_no]) AS source_no
+        FROM spans c JOIN db_versions USING (database_id, version_no)
+        JOIN spans b ON b.database_id = baseline_id),
+    described AS (
+        SELECT s.database_id, baseline_id, file_key, field_key, side,
+            {{'definition': to_json(row({_DEFINITION}))::VARCHAR, 'sized': data_type_with_size}} AS found
+        FROM sides s JOIN records r ON r.database_id = source_id AND r.version_no = source_no),
+    triples AS (
+        SELECT database_id, baseline_id, file_key, field_key, any_value(found) FILTER (side = 'a') AS a,
+            any_value(found) FILTER (side = 'c') AS c, any_value(found) FILTER (side = 'b') AS b
+        FROM described GROUP BY ALL)
+    SELECT database_id, baseline_id, file_key AS file_name, field_key AS full_field_name, {_MERGE_ACTIONS},
+        CASE WHEN c.definition IS NOT DISTINCT FROM b.definition THEN 'agreed'
+            WHEN copy_action = 'Unchanged' THEN 'take_baseline'
+            WHEN baseline_action = 'Unchanged' THEN 'keep_copy' ELSE 'conflict' END AS resolution,
+        if(resolution = 'take_baseline', b, c) IS NOT NULL AS in_merged,
+        if(resolution = 'take_baseline', b, c).sized AS data_type_with_size
+    FROM triples"""
+
 COLUMN_HISTORY = f"""
     WITH {WINNERS}, {RECORDS},
     numbered AS (

@@ -5,9 +5,9 @@ from datetime import datetime
 import pytest
 
 from driftmap.operators import evolution
-from driftmap.operators.comparison import change_log, match_snapshots
+from driftmap.operators.comparison import change_log, match_any_versions, match_snapshots
 from driftmap.operators.versions import successive_comparisons
-from driftmap.schemas import SNAPSHOT_DOCS
+from driftmap.schemas import COMPARISON_FIELDS, SNAPSHOT_DOCS
 from tests import builders as build
 from tests.oracle import assert_same_rows
 
@@ -98,3 +98,13 @@ def test_which_size_changes_narrow_a_column(spark):
         evolution.breaking_changes(two_versions(spark, cases)).select("file_name", "rule"),
         [(f"s.{number}.json", "narrowed") for number, move in enumerate(moves) if move[2]],
     )
+
+
+def test_overlapping_comparisons_need_the_general_match(spark):
+    documents = [build.document(build.version(at), at, "t", [build.record("t", "c")]) for at in (1, 2, 3)]
+    documents = build.frame(spark, documents, SNAPSHOT_DOCS)
+    comparisons = build.frame(spark, [(1, 2, 1, 1), (1, 3, 1, 1)], COMPARISON_FIELDS)
+    pairs = match_any_versions(documents, comparisons)
+    assert_same_rows(pairs.select("new.write_id", "old.write_id"), [(2, 1), (3, 1)])
+    with pytest.raises(Exception, match="overlap in time"):
+        match_snapshots(documents, comparisons).collect()

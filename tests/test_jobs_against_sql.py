@@ -69,6 +69,7 @@ STATEMENTS = {
     snapshots.dedupe_last_wins: snapshots_sql.DEDUPE_LAST_WINS,
     snapshots.flatten_columns: snapshots_sql.FLATTEN_COLUMNS,
     snapshots.audit_stored_order: snapshots_sql.AUDIT_STORED_ORDER,
+    snapshots.three_way_schema_merge: snapshots_sql.THREE_WAY_SCHEMA_MERGE,
     snapshots.match_snapshots: snapshots_sql.MATCH_SNAPSHOTS,
     snapshots.changed_attributes: snapshots_sql.CHANGED_ATTRIBUTES,
     snapshots.change_log: snapshots_sql.CHANGE_LOG,
