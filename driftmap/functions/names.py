@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 _FIELD_NAME = r"(?s)\A\[(?>.*?\]\.\[){2}.*\]\z"
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL spells it, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def bracketed(*parts: Column | str) -> Column:

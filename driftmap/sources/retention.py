@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from driftmap.operators.relational import join_lookup
 from driftmap.operators.snapshots import current_documents
 from driftmap.schemas import VERSION
-from driftmap.scratch import stage
+from driftmap.scratch import measured
+from driftmap.sources.listing import as_rows
 from driftmap.sources.store import Store
-from driftmap.sources.text_files import dealt_out
 
 KEPT, EXPIRED = "kept", "expired"
 
@@ -18,20 +18,27 @@ KEPT, EXPIRED = "kept", "expired"
 def retain_snapshots(store: Store, keep: int = 2) -> DataFrame:
     """Rewrite a store as the current documents of each database's ``keep`` highest versions.
 
-    The rewrite is published in one step, so a stopped run leaves the store as it was. Returns each
-    version's ``status``, ``documents_before``, ``documents_after`` and ``columns_after``.
+    The rewrite is published in one step, so a stopped run leaves the store as it was. A store that is one
+    write of nothing but such documents is left alone. Returns each version's ``status``,
+    ``documents_before``, ``documents_after`` and ``columns_after``.
     """
     if keep < 1:
         raise ValueError(f"At least one version must be kept, not {keep}")
     documents = store.read()
     age = F.row_number().over(Window.partitionBy("database_id").orderBy(F.desc("version_no")))
-    versions = stage(
-        documents.groupBy(*VERSION)
-        .agg(F.count_distinct("write_id", "file_name").alias("documents_before"))
-        .select(*VERSION, F.when(age <= keep, KEPT).otherwise(EXPIRED).alias("status"), "documents_before")
+    is_kept = F.col("status") == KEPT
+    versions, n_surplus = measured(
+        documents.groupBy(*VERSION, F.lower("file_name"))
+        .agg(F.count_distinct("write_id").alias("writes"), F.count("*").alias("rows"))
+        .groupBy(*VERSION)
+        .agg(F.sum("writes").alias("documents_before"), F.sum("rows").alias("rows"), F.count("*").alias("tables"))
+        .withColumn("status", F.when(age <= keep, KEPT).otherwise(EXPIRED)),
+        F.count_if(~is_kept | (F.col("rows") > F.col("tables"))),
     )
-    staying = join_lookup(documents, versions.where(F.col("status") == KEPT), VERSION, "left_semi")
-    store.overwrite(current_documents(staying).select(*documents.columns))
+    versions = versions.select(*VERSION, "status", "documents_before")
+    if n_surplus or store.write_count() > 1:
+        staying = join_lookup(documents, versions.where(is_kept), VERSION, "left_semi")
+        store.overwrite(current_documents(staying).select(*documents.columns))
     free_space(store)
 
     after = {"documents_after": F.count("*"), "columns_after": F.sum(F.array_size("column_list"))}
@@ -42,5 +49,5 @@ def retain_snapshots(store: Store, keep: int = 2) -> DataFrame:
 def free_space(store: Store) -> DataFrame:
     """Remove the superseded writes of this run, and list the ``path`` of all others in ``removable``."""
     removable = Store(store.spark, f"{store.path}/removable", ["path"])
-    removable.overwrite(dealt_out(store.spark, path=store.free_own_space()))
+    removable.overwrite(as_rows(store.spark, path=store.free_own_space()))
     return removable.read()

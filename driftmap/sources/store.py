@@ -3,32 +3,36 @@
 Overwriting partitions in place cannot empty a key, exposes readers to a half-finished write, and
 needs a folder per version. So every write goes to a new subfolder and is published by one empty
 marker file. Readers take each key from the last published write that covers it. A write costs only
-its own rows; folding writes together is the separate, explicit ``compact``.
+its own rows; folding writes together is a separate, explicit step.
 
-Rows are clustered by a hash bucket of their leading keys, so a read of some keys skips the files, row
-groups and pages of all other buckets. A store has one writer at a time and any number of readers.
+The rows of one value of the first key lie together, sorted by all keys, so a read of some keys skips the
+files, row groups and pages outside their ranges. A store has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from driftmap.errors import InvalidInputError
-from driftmap.files import OwnFiles, create_marker, names_in
+from driftmap.files import OwnFiles, create_file, names_in
 from driftmap.functions.names import column_named
+from driftmap.operators.key_ranges import covering_condition, key_of, rows_matching
 from driftmap.operators.relational import join_lookup, union_all
 from driftmap.session import run_together
 
-BUCKETS = 4096
-BUCKET = "_bucket"
 FILE_PATH = "_file_path"
 
+# The fewest rows that a read can skip or has to take, and how many like writes ``fold_recent`` makes one.
+PAGE_ROWS = 2000
+FOLDED_TOGETHER = 8
+
 _MARKERS = "_published"
 
 # What a write replaces: the whole table, the keys of its rows, separately listed keys, or nothing.
@@ -36,31 +40,29 @@ _TABLE, _OWN_KEYS, _LISTED_KEYS, _NOTHING = "table", "own", "listed", "nothing"
 
 
 class _Write(NamedTuple):
+    """A published write, which stands for all those from number ``first`` up to its own."""
+
     number: int
+    first: int
     covers: str
     folder: str
     marker: str
 
+    @property
+    def tier(self) -> int:
+        return int(math.log(self.number - self.first + 1, FOLDED_TOGETHER))
+
 
 class Store:
     """Parquet rows addressed by ``keys``, of which each may have any number of rows.
 
-    ``schema`` is needed only to read a store that may not have been written yet. The first
-    ``clustering`` keys decide a row's bucket, and that number must stay the same for a store.
+    ``schema`` is needed only to read a store that may not have been written yet.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        schema: str | None = None,
-        clustering: int = 1,
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self._cluster_keys = self.keys[:clustering]
         self._schema = StructType.fromDDL(schema) if schema else None
         self._own_files = OwnFiles(spark)
 
@@ -81,35 +83,47 @@ class Store:
 
     def compact(self) -> None:
         """Fold all writes into one, which makes reads cheaper and supersedes the others."""
-        if len(self._live_writes()) > 1:
+        if self.write_count() > 1:
             self.overwrite(self.read())
 
+    def fold_recent(self) -> None:
+        """Fold the last ``FOLDED_TOGETHER`` writes into one, as long as they stand for about equally many.
+
+        Called after every write, this keeps the writes that a read opens, and the times that a row is
+        rewritten, at the logarithm of the number of writes. What this object's earlier folds superseded is
+        removed first, so a reader has the time between two folds to finish.
+        """
+        if self._foldable():
+            self.free_own_space()
+        while recent := self._foldable():
+            rows = self._content(recent)
+            scope = union_all([rows.limit(0), *self._scopes(recent, rows.schema)])
+            self._commit(rows, _LISTED_KEYS, scope, first=recent[0].first)
+
+    def write_count(self) -> int:
+        """How many writes a read has to open."""
+        return len(self._live_writes())
+
     def read(self) -> DataFrame:
         """The content as of now. Later writes do not affect the returned frame."""
-        return self._content(F.lit(True))
+        return self._content(self._live_writes())
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, which holds the clustering keys or more keys.
+        """The rows that agree with a row of ``wanted``, which holds some leading keys or all.
 
-        Only their buckets are scanned. Those are at most ``BUCKETS`` numbers, however many keys are wanted.
+        Only the ranges that those keys lie in are scanned.
         """
-        if not self._writes():
+        if not (writes := self._live_writes()):
             return self._no_rows()
-        (buckets,) = wanted.agg(F.collect_set(self._bucket())).first()
-        rows = self._content(F.expr(f"{BUCKET} IN ({', '.join(map(str, [-1, *buckets]))})"))
-        key = _key_of(wanted.columns)
-        matching = join_lookup(rows.select("*", key), wanted.select(key).distinct(), ["_key"], "left_semi")
-        return matching.drop("_key")
+        return rows_matching(self._content(writes, covering_condition(wanted)), wanted)
 
     def last_written(self) -> DataFrame:
         """Only the rows of the most recent write."""
-        writes = self._writes()
-        return self._rows(writes[-1:]).drop(BUCKET, FILE_PATH) if writes else self._no_rows()
+        return self._content(self._writes()[-1:])
 
     def superseded_paths(self) -> list[str]:
         """The markers and folders of published writes that no new reader needs any more."""
-        writes = self._writes()
-        superseded = writes[: len(writes) - len(_since_last_whole(writes))]
+        superseded = sorted(set(self._writes()) - set(self._live_writes()))
         return [path for write in superseded for path in (write.marker, write.folder)]
 
     def free_own_space(self) -> list[str]:
@@ -121,46 +135,34 @@ class Store:
 
     def publish(self, marker: str) -> None:
         """The single step that makes a finished write visible."""
-        create_marker(self.spark, marker)
+        create_file(self.spark, marker)
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write the files of one write; a subclass can choose another format."""
-        self._write_clustered(rows, folder)
+        self._write_sorted(rows, folder)
 
     def read_files(self, folders: Sequence[str]) -> DataFrame:
         """Read what ``write_files`` wrote into these folders, each row with its ``FILE_PATH``."""
-        return self._read_clustered(folders, self._schema)
-
-    def _bucket(self) -> Column:
-        # As text, a key has the same bucket whatever the width of its type.
-        hashed = F.xxhash64(*[column_named(key).cast("string") for key in self._cluster_keys])
-        return F.pmod(hashed, BUCKETS).cast("int")
-
-    def _write_clustered(self, rows: DataFrame, folder: str) -> None:
-        # Unlike a repartition, a rebalance splits a hot bucket and merges small ones.
-        clustered = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
-        clustered.sortWithinPartitions(BUCKET, *map(column_named, self.keys)).write.parquet(folder)
-
-    def _read_clustered(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read.option("mergeSchema", True)
-        if schema:
-            reader = reader.schema(StructType([*schema, StructField(BUCKET, IntegerType())]))
+        return self._read_parquet(folders, self._schema)
+
+    def _write_sorted(self, rows: DataFrame, folder: str) -> None:
+        keys = list(map(column_named, self.keys))
+        # A rebalance splits a hot key and merges small ones and, unlike a range partition, needs no sample.
+        clustered = rows.hint("rebalance", keys[0]).sortWithinPartitions(*keys)
+        clustered.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(folder)
+
+    def _read_parquet(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:
+        reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", True)
         return reader.parquet(*folders).withColumn(FILE_PATH, F.col("_metadata.file_path"))
 
-    def _content(self, is_wanted: Column) -> DataFrame:
-        writes = self._live_writes()
+    def _content(self, writes: Sequence[_Write], is_wanted: Column | str = "true") -> DataFrame:
         if not writes:
             return self._no_rows()
         rows = self._rows(writes).where(is_wanted)
         # The first write, usually by far the largest, has nothing before it to replace.
-        scopes = []
-        if own := [write for write in writes[1:] if write.covers == _OWN_KEYS]:
-            scopes.append(self._rows(own))
-        if listed := [f"{write.folder}/scope" for write in writes[1:] if write.covers == _LISTED_KEYS]:
-            scopes.append(self._read_clustered(listed, StructType([rows.schema[key] for key in self.keys])))
-        if scopes:
-            key = _key_of(self.keys)
-            number = F.regexp_extract(FILE_PATH, r".*/(\d{10})-[a-z]+-[0-9a-f]{32}/", 1).cast("bigint")
+        if scopes := self._scopes(writes[1:], rows.schema):
+            key = key_of(self.keys)
+            number = F.regexp_extract(FILE_PATH, r".*/(\d{10})-[a-z]+-[0-9a-f]{32}[-/]", 1).cast("bigint")
             covered = union_all([scope.where(is_wanted).select(key, FILE_PATH) for scope in scopes])
             last = covered.groupBy("_key").agg(F.max(number).alias("_last_write"))
             rows = (
@@ -168,17 +170,26 @@ class Store:
                 .where(F.col("_last_write").isNull() | (number >= F.col("_last_write")))
                 .drop("_key", "_last_write")
             )
-        return rows.drop(BUCKET, FILE_PATH)
+        return rows.drop(FILE_PATH)
+
+    def _scopes(self, writes: Sequence[_Write], schema: StructType) -> list[DataFrame]:
+        """Frames with the keys that the writes replace."""
+        scopes = []
+        if own := [write for write in writes if write.covers == _OWN_KEYS]:
+            scopes.append(self._rows(own))
+        if listed := [f"{write.folder}/scope" for write in writes if write.covers == _LISTED_KEYS]:
+            scopes.append(self._read_parquet(listed, StructType([schema[key] for key in self.keys])))
+        return scopes
 
-    def _commit(self, rows: DataFrame, covers: str, scope: DataFrame | None = None) -> None:
+    def _commit(self, rows: DataFrame, covers: str, scope: DataFrame | None = None, first: int = 0) -> None:
         number = max((write.number for write in self._writes()), default=0) + 1
-        covers = _TABLE if number == 1 else covers
-        write = self._write_named(f"{number:010d}-{covers}-{uuid.uuid4().hex}")
+        covers = _TABLE if 1 in (number, first) else covers
+        write = self._write_named(f"{number:010d}-{covers}-{uuid.uuid4().hex}" + (f"-{first}" if first else ""))
         self._own_files.claim(write.folder, write.marker)
         actions = [lambda: self.write_files(rows, f"{write.folder}/rows")]
         if covers == _LISTED_KEYS:
             keys = scope.select(*map(column_named, self.keys)).distinct()
-            actions.append(lambda: self._write_clustered(keys, f"{write.folder}/scope"))
+            actions.append(lambda: self._write_sorted(keys, f"{write.folder}/scope"))
         run_together(self.spark, *actions)
         self.publish(write.marker)
         self._schema = self._schema or rows.schema
@@ -187,11 +198,22 @@ class Store:
         return [self._write_named(name) for name in names_in(self.spark, f"{self.path}/{_MARKERS}")]
 
     def _write_named(self, name: str) -> _Write:
-        number, covers, _ = name.split("-")
-        return _Write(int(number), covers, f"{self.path}/{name}", f"{self.path}/{_MARKERS}/{name}")
+        number, covers, _, *folded_from = name.split("-")
+        first = 1 if covers == _TABLE else int([*folded_from, number][0])
+        return _Write(int(number), first, covers, f"{self.path}/{name}", f"{self.path}/{_MARKERS}/{name}")
 
     def _live_writes(self) -> list[_Write]:
-        return _since_last_whole(self._writes())
+        live: list[_Write] = []
+        for write in reversed(self._writes()):
+            if not live or write.number < live[-1].first:
+                live.append(write)
+        return live[::-1]
+
+    def _foldable(self) -> list[_Write]:
+        """All recent writes of the last one's tier or a lower one, if they are enough."""
+        live = self._live_writes()
+        start = max((at + 1 for at, write in enumerate(live) if write.tier > live[-1].tier), default=0)
+        return live[start:] if len(live) - start >= FOLDED_TOGETHER else []
 
     def _rows(self, writes: Sequence[_Write]) -> DataFrame:
         return self.read_files([f"{write.folder}/rows" for write in writes])
@@ -201,13 +223,3 @@ class Store:
             raise InvalidInputError(f"Nothing has been published in {self.path}")
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
         return self.spark.range(0).select(*nulls).limit(0)
-
-
-def _key_of(names: Sequence[str]) -> Column:
-    """Key columns as one struct, in which nulls compare as equal."""
-    return F.struct(*map(column_named, names)).alias("_key")
-
-
-def _since_last_whole(writes: list[_Write]) -> list[_Write]:
-    start = max((at for at, write in enumerate(writes) if write.covers == _TABLE), default=0)
-    return writes[start:]

@@ -46,7 +46,6 @@ class DumpIngest(StreamJob):
             "ingested_documents",
             [*DUMP, "file_key"],
             f"{_LINE_FIELDS}, position INT, file_key STRING, {DOCUMENT_FIELDS}",
-            clustering=len(DUMP),
         )
         self.bad_lines = self.output.store("bad_dump_lines", LINE, f"{_LINE_FIELDS}, line_text STRING")
 

@@ -1,4 +1,4 @@
-"""What all streaming jobs share: a file source, a checkpoint and a per-batch scratch folder."""
+"""What all streaming jobs share: a file source, a checkpoint, and tidying up after every batch."""
 
 from __future__ import annotations
 
@@ -65,10 +65,9 @@ class StreamJob(ABC):
             return writer.start()
 
     def compact(self) -> DataFrame:
-        """While the job is stopped, fold the many small writes of each store. Returns ``free_space``."""
-        stores = [member for member in vars(self).values() if isinstance(member, Store)]
-        run_together(self.spark, *[store.compact for store in stores])
-        return union_all([free_space(store) for store in stores])
+        """While the job is stopped, fold all writes of each store into one. Returns ``free_space``."""
+        run_together(self.spark, *[store.compact for store in self._stores()])
+        return union_all([free_space(store) for store in self._stores()])
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> DataFrame:
         """Process what is waiting in the inbox, stop, and return the ``result``."""
@@ -78,3 +77,7 @@ class StreamJob(ABC):
     def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with disposable_scratch(self.spark):
             self.apply(batch, batch_id)
+        run_together(self.spark, *[store.fold_recent for store in self._stores()])
+
+    def _stores(self) -> list[Store]:
+        return [member for member in vars(self).values() if isinstance(member, Store)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftmap.functions.changes import UNCHANGED
-from driftmap.operators.comparison import change_log, current_sides, document_sides, pair_records
+from driftmap.operators.comparison import change_log, match_snapshots
 from driftmap.operators.relational import join_lookup, last_per_key, union_all, unless_superseded
 from driftmap.operators.snapshots import FILE, column_count, current_documents
 from driftmap.operators.versions import (
@@ -36,10 +36,7 @@ class CurrentTables(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         self.tables = self.output.store(
-            "current_tables",
-            ["database_id", "file_key"],
-            f"{_KEYED_DOCUMENT}, first_version_no INT",
-            clustering=2,
+            "current_tables", ["database_id", "file_key"], f"{_KEYED_DOCUMENT}, first_version_no INT"
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -78,10 +75,9 @@ class ChangeFeed(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        by_version = len(VERSION)
-        self.documents = self.output.store("feed_documents", FILE, _KEYED_DOCUMENT, by_version)
+        self.documents = self.output.store("feed_documents", FILE, _KEYED_DOCUMENT)
         self.versions = self.output.store("feed_versions", VERSION, VERSION_FIELDS)
-        self.changes = self.output.store("change_feed", FILE, f"{LOG_ROWS}, file_key STRING", by_version)
+        self.changes = self.output.store("change_feed", FILE, f"{LOG_ROWS}, file_key STRING")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = stage(current_documents(batch), self.spark)
@@ -98,8 +94,7 @@ class ChangeFeed(StreamJob):
         ]
         scope = stage(union_all([rows.select(*FILE) for rows in stale]).distinct())
 
-        sides = join_lookup(document_sides(documents, comparisons), scope, FILE, "left_semi")
-        log = change_log(pair_records(current_sides(sides))).where(F.col("Action") != UNCHANGED)
+        log = change_log(match_snapshots(documents, comparisons, scope)).where(F.col("Action") != UNCHANGED)
         self.changes.replace(log.withColumn("file_key", F.lower("FileName")), scope)
         # Recorded last, so that a batch replayed after a stop still finds its comparisons moved.
         self.versions.replace(arrived.select(*VERSION).distinct())

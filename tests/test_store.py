@@ -78,6 +78,48 @@ def test_reading_one_key_skips_most_of_the_data(spark, store, rows):
     assert chosen.count() == 1000 <= scanned_rows(chosen) < 50_000
 
 
+def test_many_keys_of_a_few_databases_skip_most_of_a_larger_store(spark, tmp_path):
+    database = F.expr("IF(id < 200000, 77, id DIV 2000) AS database_id")
+    tables = spark.range(600_000).select(database, F.format_string("t'%07d", "id").alias("name"))
+    store = Store(spark, str(tmp_path), tables.columns)
+    store.replace(tables)
+    in_large_one = F.col("name").between("t'0100000", "t'0119999")
+    for is_wanted, count, most in [
+        (in_large_one, 20_000, 30_000),
+        (in_large_one | (F.col("database_id") == 299), 22_000, 36_000),
+        (F.col("name").isin("t'0000005", "t'0199995"), 2, 10_000),
+    ]:
+        chosen = store.read_matching(tables.where(is_wanted))
+        assert chosen.count() == count <= scanned_rows(chosen) < most
+
+
+def test_folding_after_every_write_keeps_reads_short_and_the_content_right(store, rows, monkeypatch):
+    monkeypatch.setattr("driftmap.sources.store.FOLDED_TOGETHER", 3)
+    expected, opened = {}, []
+    for number in range(16):
+        written, emptied = number % 7, (number * 3 + 1) % 7
+        scope = rows((written, None), (emptied, None)) if number % 2 else None
+        store.replace(rows((written, str(number))), scope)
+        expected.pop(emptied if number % 2 else None, None)
+        expected[written] = str(number)
+        store.fold_recent()
+        opened.append(store.write_count())
+    assert max(opened) <= 4 and len(store.superseded_paths()) <= 2 * 3
+    assert_same_rows(store.read(), expected.items())
+    assert_same_rows(store.read_matching(rows((1, None)).select("k")), [(1, expected[1])])
+
+
+def test_reads_stay_short_after_hundreds_of_batches(store, rows, monkeypatch):
+    nothing = rows()
+    for method in ("_write_sorted", "_content"):
+        monkeypatch.setattr(store, method, lambda *arguments: nothing)
+    monkeypatch.setattr(store, "_scopes", lambda *arguments: [])
+    for _ in range(200):
+        store.replace(nothing)
+        store.fold_recent()
+        assert store.write_count() <= 16
+
+
 def test_retention_keeps_the_current_documents_of_the_last_versions(spark, tmp_path):
     def document(write_id, number, name, database=1):
         return build.document(
@@ -105,6 +147,11 @@ def test_retention_keeps_the_current_documents_of_the_last_versions(spark, tmp_p
     assert_same_rows(store.read().select("write_id"), [(3,), (4,), (5,)])
     assert_same_rows(Store(spark, f"{store.path}/removable", ["path"]).read(), zip(store.superseded_paths()))
 
+    files = store.read().inputFiles()
+    again = upkeep.snapshot_store_retention(spark, str(tmp_path))
+    assert store.read().inputFiles() == files
+    assert again.where("documents_before = documents_after").count() == 3
+
 
 def test_an_unwritten_store_is_empty_if_its_schema_is_known(spark, store):
     assert store.read().dtypes == [("k", "int"), ("v", "string")]
