@@ -6,13 +6,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructField
+from pyspark.sql.types import AtomicType, DataType, StructField
 
 from driftmap.functions.changes import canonical
 from driftmap.functions.names import column_named
 from driftmap.functions.text import EXACT_TIMESTAMP_FORMAT
 
-# Independent 64-bit hashes that are summed for a group's digest.
 _DIGEST_LANES = 2
 
 # Keeps nulls and microseconds, and does not depend on the session's time zone.
@@ -39,23 +38,28 @@ def row_fingerprint(fields: Iterable[StructField]) -> Column:
     return F.sha2(_positional_json(values), 256)
 
 
+def row_hashes(values: Iterable[tuple[Column, DataType]], *, ignore_case: bool = False) -> list[Column]:
+    """Independent 64-bit hashes of typed values, which together tell any two rows apart.
+
+    They are far cheaper than a fingerprint. They detect accidental differences and are not meant to
+    withstand forgery.
+    """
+    parts = []
+    for value, data_type in values:
+        value = canonical(value, data_type, ignore_case=ignore_case)
+        # xxhash64 skips nulls and flattens nested values, so both are spelled out for it.
+        parts += [value.isNull(), value] if isinstance(data_type, AtomicType) else [_positional_json([value])]
+    return [F.xxhash64(F.lit(lane), *parts) for lane in range(_DIGEST_LANES)]
+
+
 def group_digest(fields: Iterable[StructField]) -> Column:
     """Aggregate: a hex digest of which rows a group holds and how often, in whatever order.
 
-    Row hashes are added up, so Spark pre-aggregates and a huge group costs no more to shuffle than
-    a small one. It detects accidental differences and is not meant to withstand forgery.
+    ``row_hashes`` are added up, so Spark pre-aggregates and a huge group costs no more to shuffle than
+    a small one.
     """
-    values = []
-    for field in fields:
-        value = canonical(column_named(field.name), field.dataType)
-        # xxhash64 skips nulls and flattens nested values, so both are spelled out for it.
-        is_flat = isinstance(field.dataType, AtomicType)
-        values += [value.isNull(), value] if is_flat else [_positional_json([value])]
-    sums = [
-        F.sum(F.xxhash64(F.lit(lane), *values).cast("decimal(28,0)"))
-        for lane in range(_DIGEST_LANES)
-    ]
-    return F.sha2(F.concat_ws(":", F.count("*"), *sums), 256)
+    hashes = row_hashes((column_named(field.name), field.dataType) for field in fields)
+    return F.sha2(F.concat_ws(":", F.count("*"), *[F.sum(lane.cast("decimal(28,0)")) for lane in hashes]), 256)
 
 
 def _positional_json(values: list[Column]) -> Column:

@@ -19,7 +19,7 @@ BIT_CHOICES = (8, 14, 20, 26)
 
 
 class BloomFilter:
-    """Admits all of about ``count`` 64-bit ``hashes``, given as a frame of one column, and few others.
+    """Admits all of ``count`` 64-bit ``hashes``, given as a frame of one column, and few others.
 
     Every task gets a copy, so the filter never exceeds ``max_bytes``. With more keys than that is meant
     for it admits more others, which costs its user time but must not change a result.
@@ -27,6 +27,7 @@ class BloomFilter:
 
     def __init__(self, hashes: DataFrame, count: int, max_bytes: int = MAX_BYTES):
         self._size = max(1, min(count * BYTES_PER_KEY + 1024, max_bytes) // _WORD_BYTES)
+        self._is_empty = not count
         hashed, index = F.col("hashed"), F.col("index")
         marks = hashes.toDF("hashed").select(self._index(hashed).alias("index"), _bits(hashed).alias("bits"))
         blanks = hashes.sparkSession.range(self._size, numPartitions=1).select("id", F.lit(0))
@@ -40,7 +41,9 @@ class BloomFilter:
         )
 
     def might_contain(self, hashed: Column) -> Column:
-        """False only for a hash that the filter was not made of."""
+        """False only for a hash that the filter was not made of. If it is empty, Spark skips the scan."""
+        if self._is_empty:
+            return F.lit(False)
         return F.get(self.words.scalar(), self._index(hashed)).bitwiseAND(_bits(hashed)) == _bits(hashed)
 
     def _index(self, hashed: Column) -> Column:

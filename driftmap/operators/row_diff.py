@@ -11,6 +11,10 @@ from pyspark.sql.types import DataType, StructType
 
 from driftmap.functions.alignment import aligned_field, common_type, type_in
 from driftmap.functions.changes import (
+    ACTION_COUNTS,
+    ADDED,
+    CHANGED,
+    DELETED,
     UNCHANGED,
     canonical,
     count_actions,
@@ -18,10 +22,14 @@ from driftmap.functions.changes import (
     differs,
     names_where,
 )
-from driftmap.functions.digests import group_digest, row_fingerprint
+from driftmap.functions.digests import group_digest, row_fingerprint, row_hashes
 from driftmap.functions.names import bracket_list, column_named
+from driftmap.operators.bloom import BloomFilter
 from driftmap.operators.pairs import last_on_each_side, with_differences
 from driftmap.operators.relational import join_lookup, union_all
+from driftmap.scratch import measured, stage
+
+_SIDES = ("new", "old")
 
 
 class _Sides(NamedTuple):
@@ -45,6 +53,122 @@ class _Sides(NamedTuple):
         return F.when(F.col("new").isNotNull(), self.value("new", name)).otherwise(self.value("old", name))
 
 
+class TableComparison:
+    """Two versions of a table, compared in two phases so that equal rows are never sorted or shuffled.
+
+    First only each row's key and 128 bits of hash are shuffled, which decides every action. Then the
+    tables are scanned again, and a Bloom filter lets little but the differing rows through to be joined.
+    So both must give the same rows whenever they are read.
+
+    Columns match by name, and one that a side lacks counts as null there. A column whose type changed
+    is compared in a type that holds both exactly, or else as text; the rows keep their own types. Null
+    equals only null, also in keys, and NaN equals NaN. Keys always compare exactly. A key that occurs
+    twice on one side fails the job with the table's ``name``; ``duplicate_keys`` lists such keys beforehand.
+    """
+
+    def __init__(
+        self,
+        new: DataFrame,
+        old: DataFrame,
+        keys: Sequence[str],
+        ignore: Collection[str] = (),
+        *,
+        case_sensitive: bool = True,
+        name: str = "the table",
+    ):
+        self._tables, self._sides = dict(zip(_SIDES, (new, old))), _Sides(new.schema, old.schema)
+        self._keys, self._ignore_case, self._name = keys, not case_sensitive, name
+        not_compared = {column.lower() for column in (*keys, *ignore)}
+        if unknown := not_compared - {column.lower() for column in self._sides.names}:
+            raise ValueError(f"Neither side of {name} has the columns {sorted(unknown)}")
+        self.compared = [column for column in self._sides.names if column.lower() not in not_compared]
+
+    def actions(self, carry: Sequence[str] = ()) -> DataFrame:
+        """Each ``key`` with its ``action`` and, as ``carried_<n>``, columns of its new or else its old row."""
+        if not self._keys:
+            raise ValueError("A keyed diff needs keys")
+        is_new, in_new, in_old = F.col("is_new"), F.count_if("is_new"), F.count_if(~F.col("is_new"))
+        is_same = F.bit_xor(F.col("digest.first")).bitwiseOR(F.bit_xor(F.col("digest.second"))) == 0
+        action = F.when(in_old == 0, ADDED).when(in_new == 0, DELETED).when(is_same, UNCHANGED).otherwise(CHANGED)
+
+        def newest(name: str) -> Column:
+            new, old = (F.any_value(F.when(side, F.col(name)), True) for side in (is_new, ~is_new))
+            return F.when(in_new > 0, new).otherwise(old).alias(name)
+
+        carried = {f"carried_{number}": name for number, name in enumerate(carry)}
+        complaint = F.concat(F.lit(f"A key of {self._name} occurs more than once on one side: "), F.to_json("key"))
+        return (
+            self._digests(carried)
+            .groupBy("key")
+            .agg(action.alias("action"), *map(newest, carried), F.greatest(in_new, in_old).alias("most_rows"))
+            .where(F.assert_true(F.col("most_rows") == 1, complaint).isNull())
+            .drop("most_rows")
+        )
+
+    def differences(self) -> tuple[DataFrame, int, int, int, int]:
+        """The ``whole_rows`` of the keys that differ, and how many keys have each of the four actions."""
+        differing, *counts = measured(
+            self.actions(), *count_actions(F.col("action")), save=lambda keys: stage(_differing(keys))
+        )
+        return self.whole_rows(differing, sum(counts[:-1])), *counts
+
+    def whole_rows(self, keys: DataFrame, count: int) -> DataFrame:
+        """For ``count`` values of ``key``: the ``action``, what ``changed``, and the rows ``new`` and ``old``."""
+        wanted, pairs = BloomFilter(keys.select(F.xxhash64("key")), count), keys.select("key")
+        for side in _SIDES:
+            pairs = pairs.join(self._admitted(side, self._key(side), wanted), "key", "left")
+        tests = {name: differs(*[self._comparable(side, name) for side in _SIDES]) for name in self.compared}
+        return with_differences(pairs, tests).select("key", "action", "changed", *_SIDES)
+
+    def surplus_rows(self) -> tuple[DataFrame, int, int, int, int]:
+        """``differences`` without keys: equal rows pair off one to one, and the others are added or deleted.
+
+        Each distinct row that is left over is listed once, as ``new`` or ``old``, with its ``copies``.
+        """
+        surplus, paired = F.col("in_new") - F.col("in_old"), F.least("in_new", "in_old")
+        sums = F.greatest(surplus, F.lit(0)), F.greatest(-surplus, F.lit(0)), F.lit(0), paired
+        tallies = F.count_if("is_new").alias("in_new"), F.count_if(~F.col("is_new")).alias("in_old")
+        left_over, count, *counts = measured(
+            self._digests({}).groupBy(F.col("digest").alias("key")).agg(*tallies),
+            F.count_if(surplus != 0),
+            *[F.coalesce(F.sum(rows), F.lit(0)) for rows in sums],
+            save=lambda digests: stage(digests.where(surplus != 0)),
+        )
+        wanted = BloomFilter(left_over.select(F.xxhash64("key")), count)
+
+        def of_side(side: str, action: str, copies: Column) -> DataFrame:
+            rows = self._admitted(side, self._digest(side), wanted).dropDuplicates(["key"])
+            own = left_over.where(copies > 0).join(rows, "key")
+            return own.select(F.lit(action).alias("action"), copies.alias("copies"), side)
+
+        return union_all([of_side("new", ADDED, surplus), of_side("old", DELETED, -surplus)]), *counts
+
+    def _rows(self, side: str) -> DataFrame:
+        return self._tables[side].select(F.struct("*").alias(side))
+
+    def _digests(self, carried: dict[str, str]) -> DataFrame:
+        def narrowed(side: str) -> DataFrame:
+            values = {alias: self._sides.value(side, name) for alias, name in carried.items()}
+            values |= {"is_new": F.lit(side == "new"), "digest": self._digest(side), "key": self._key(side)}
+            return self._rows(side).select(*[value.alias(name) for name, value in values.items()])
+
+        return union_all([narrowed(side) for side in _SIDES])
+
+    def _admitted(self, side: str, key: Column, wanted: BloomFilter) -> DataFrame:
+        return self._rows(side).withColumn("key", key).where(wanted.might_contain(F.xxhash64("key")))
+
+    def _key(self, side: str) -> Column:
+        return F.struct(*[self._sides.value(side, name).alias(name) for name in self._keys])
+
+    def _digest(self, side: str) -> Column:
+        values = [(self._sides.value(side, name), self._sides.type_of(name)) for name in self.compared]
+        first, second = row_hashes(values, ignore_case=self._ignore_case)
+        return F.struct(first.alias("first"), second.alias("second"))
+
+    def _comparable(self, side: str, name: str) -> Column:
+        return canonical(self._sides.value(side, name), self._sides.type_of(name), ignore_case=self._ignore_case)
+
+
 def diff_rows(
     new: DataFrame,
     old: DataFrame,
@@ -53,37 +177,14 @@ def diff_rows(
     *,
     case_sensitive: bool = True,
 ) -> DataFrame:
-    """One row per ``key`` struct, with its ``action``, what ``changed`` and both whole rows.
+    """One row per ``key`` struct with its ``action``, by the rules of ``TableComparison``.
 
-    Columns match by name, and one that a side lacks counts as null there. A column whose type changed
-    is compared in a type that holds both exactly, or else as text; the rows keep their own types. Null
-    equals only null, also in keys, and NaN equals NaN. Keys always compare exactly. A key that occurs
-    twice on one side fails the job when it runs; ``duplicate_keys`` lists such keys beforehand.
+    Unless the key is unchanged, it also has the names of what ``changed`` and the whole rows ``new`` and ``old``.
     """
-    sides = _Sides(new.schema, old.schema)
-    unknown = {*keys, *ignore} - set(sides.names)
-    if not keys or unknown:
-        raise ValueError(f"A diff needs keys, and only columns that exist; unknown: {sorted(unknown)}")
-
-    def compared(side: str, name: str) -> Column:
-        return canonical(sides.value(side, name), sides.type_of(name), ignore_case=not case_sensitive)
-
-    tests = {
-        name: differs(compared("new", name), compared("old", name))
-        for name in sides.names
-        if name not in {*keys, *ignore}
-    }
-    key = F.struct(*[sides.newest(name).alias(name) for name in keys]).alias("key")
-    most_rows = F.greatest(F.count("new"), F.count("old")).alias("most_rows")
-    complaint = F.concat(F.lit("A key occurs more than once on one side: "), F.to_json("key"))
-    return (
-        _stack(new, old)
-        .groupBy(key)
-        .agg(*[F.any_value(side, True).alias(side) for side in ("new", "old")], most_rows)
-        .where(F.assert_true(F.col("most_rows") == 1, complaint).isNull())
-        .transform(with_differences, tests)
-        .select("key", "action", "changed", "new", "old")
-    )
+    comparison = TableComparison(new, old, keys, ignore, case_sensitive=case_sensitive)
+    actions, count = measured(comparison.actions(), F.count_if(F.col("action") != UNCHANGED))
+    unchanged = actions.where(F.col("action") == UNCHANGED)
+    return union_all([comparison.whole_rows(_differing(actions), count), unchanged])
 
 
 def diff_report(diff: DataFrame, *, alphabetical: bool = False) -> DataFrame:
@@ -92,18 +193,16 @@ def diff_report(diff: DataFrame, *, alphabetical: bool = False) -> DataFrame:
     return diff.select("key.*", "action", bracket_list(changed).alias("changed_columns"))
 
 
-def classify_groups(diff: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Roll a diff up by columns of the new row, or of the old one for a deleted key."""
-    sides = _Sides(diff.schema["new"].dataType, diff.schema["old"].dataType)
-    groups = diff.groupBy(*[sides.newest(name).alias(name) for name in by])
-    counts = groups.agg(*count_actions(F.col("action")))
-    change_type = counted_group_action().alias("change_type")
-    return counts.select(*map(column_named, by), change_type, *counts.columns[len(by) :])
+def classify_groups(comparison: TableComparison, by: Sequence[str]) -> DataFrame:
+    """Roll the actions up by columns of the new row, or of the old one for a deleted key, in one scan."""
+    groups = [F.col(f"carried_{number}").alias(name) for number, name in enumerate(by)]
+    counts = comparison.actions(by).groupBy(*groups).agg(*count_actions(F.col("action")))
+    return counts.select(*map(column_named, by), counted_group_action().alias("change_type"), *ACTION_COUNTS)
 
 
 def change_set(diff: DataFrame) -> DataFrame:
     """What turns the old table into the new: each ``key``, its ``action`` and its new ``row``."""
-    return diff.where(F.col("action") != UNCHANGED).select("key", "action", F.col("new").alias("row"))
+    return _differing(diff).select("key", "action", F.col("new").alias("row"))
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -163,6 +262,10 @@ def reconcile_partitions(new: DataFrame, old: DataFrame, **partitions: Column) -
     )
 
 
+def _differing(diff: DataFrame) -> DataFrame:
+    return diff.where(F.col("action") != UNCHANGED)
+
+
 def _stack(new: DataFrame, old: DataFrame) -> DataFrame:
     """Each row as the struct ``new`` or ``old``, whose fields cannot clash with working columns."""
     return union_all([new.select(F.struct("*").alias("new")), old.select(F.struct("*").alias("old"))])

@@ -23,8 +23,10 @@ def compare_tables(
 ) -> DataFrame:
     """Compare two tables by key and name each row's changed columns, or count them by group."""
     new, old = spark.read.parquet(new_path), spark.read.parquet(old_path)
-    diff = row_diff.diff_rows(new, old, keys, ignore, case_sensitive=not ignore_case)
-    return row_diff.classify_groups(diff, group_by) if group_by else row_diff.diff_report(diff)
+    if group_by:
+        comparison = row_diff.TableComparison(new, old, keys, ignore, case_sensitive=not ignore_case)
+        return row_diff.classify_groups(comparison, group_by)
+    return row_diff.diff_report(row_diff.diff_rows(new, old, keys, ignore, case_sensitive=not ignore_case))
 
 
 def reconcile_tables(spark: SparkSession, new_path: str, old_path: str, partition: str) -> DataFrame:

@@ -8,6 +8,7 @@ from driftmap.operators import comparison, row_diff, versions
 from driftmap.operators.dumps import ParsedDumps, expand_lines, mark_lines, parse_lines
 from driftmap.plans import catalog, logs, snapshots
 from driftmap.sources.tables import read_input, read_table
+from tests.scans import exchanges
 
 
 @pytest.fixture
@@ -39,9 +40,29 @@ def test_documents_are_shuffled_once_and_their_records_never(spark, sample_dir,
     assert not any("field_key" in key for key in keys)
 
 
-def test_a_row_diff_with_its_key_check_is_one_shuffle(spark, sample_dir, plan):
+@pytest.mark.parametrize("match", [comparison.match_snapshots, comparison.match_all_documents])
+def test_compared_documents_cross_one_exchange_and_not_by_version(spark, sample_dir, configure, match):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    documents = read_input(spark, sample_dir, "snapshot_docs")
+    shuffles = exchanges(match(documents, versions.successive_comparisons(documents)))
+    (wide,) = [each for each in shuffles if "full_field_name" in each.schema]
+    assert "file_key" in wide.keys and "version" not in wide.keys
+
+
+def test_a_row_diff_with_its_key_check_is_one_shuffle_without_a_sort(spark, sample_dir, plan):
     orders = read_table(spark, sample_dir, "orders")
-    assert len(shuffle_keys(plan(row_diff.diff_rows(orders, orders, ["o_orderkey"])))) == 1
+    text = plan(row_diff.TableComparison(orders, orders, ["o_orderkey"]).actions())
+    assert len(shuffle_keys(text)) == 1 and "Sort" not in text
+
+
+def test_unchanged_wide_rows_are_never_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    old = spark.range(50_000).selectExpr("id", "sha2(STRING(id), 512) AS wide")
+    new = old.selectExpr("id", "IF(id % 1000 = 0, 'edited', wide) AS wide")
+    first = exchanges(row_diff.TableComparison(new, old, ["id"]).actions())
+    second = exchanges(row_diff.diff_report(row_diff.diff_rows(new, old, ["id"])))
+    assert not any("string" in each.schema for each in first)
+    assert 100 <= sum(each.rows for each in second if "string" in each.schema) < 200
 
 
 def test_each_line_is_parsed_once_and_in_the_jvm(spark, sample_dir, plan):

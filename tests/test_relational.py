@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from driftmap.operators.bloom import BloomFilter
 from driftmap.operators.relational import join_lookup, join_tiled, last_per_key, with_dense_rank
 from tests.builders import frame
 from tests.oracle import assert_same_rows
@@ -59,3 +60,11 @@ def test_dense_rank_is_continuous_across_partitions(spark, configure):
     keys = {group: sorted({row for row in rows if row[0] == group}, key=order) for group in (1, 2, 3)}
     ranked = with_dense_rank(frame(spark, rows, "g INT, a INT, b STRING"), "r", ["g"], F.col("a"), F.col("b"))
     assert_same_rows(ranked, [(*row, keys[row[0]].index(row) + 1) for row in rows])
+
+
+@pytest.mark.parametrize("max_bytes, most_others", [(1 << 20, 2_000), (64, 200_000)])
+def test_a_bloom_filter_admits_all_its_keys_whatever_its_size(spark, max_bytes, most_others):
+    bloom = BloomFilter(spark.range(50_000).select(F.xxhash64("id")), 50_000, max_bytes)
+    admitted = spark.range(250_000).where(bloom.might_contain(F.xxhash64("id")))
+    own, others = admitted.agg(F.count_if(F.col("id") < 50_000), F.count_if(F.col("id") >= 50_000)).first()
+    assert own == 50_000 and others <= most_others

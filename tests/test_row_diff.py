@@ -150,7 +150,8 @@ def test_a_column_whose_type_changed_is_compared_exactly(spark):
     diff = row_diff.diff_rows(new, old, ["id"])
     assert diff.first().changed == [f"c{at}" for at, case in enumerate(RETYPED) if case[2]]
     assert (diff.first().old.c0, diff.first().new.c0) == (7, "007")
-    assert row_diff.classify_groups(diff, ["c1"]).first()[:2] == ("A7", "Changed")
+    comparison = row_diff.TableComparison(new, old, ["id"])
+    assert row_diff.classify_groups(comparison, ["c1"]).first()[:2] == ("A7", "Changed")
     for at in (0, 1, 3, 5):
         found = row_diff.reconcile_partitions(
             new.select(f"c{at}"), old.select(f"c{at}"), whole=F.lit("table")
