@@ -11,13 +11,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftmap.functions.json_text import is_intact, parse_object, parse_with_further_members, split_objects
 from driftmap.functions.names import document_file_name
 from driftmap.functions.text import contains_ignoring_case, is_blank, line_content, parse_timestamp
 from driftmap.operators.relational import join_lookup, last_per_key, union_all
+from driftmap.operators.versions import within_database
 from driftmap.schemas import (
     COLUMN_RECORD,
     DUMP,
@@ -167,7 +168,12 @@ def last_documents(documents: DataFrame, *aggregates: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class ParsedDumps:
-    """Dumps after one pass over their text. A dump is accepted whole or not at all."""
+    """Dumps after one pass over their text. A dump is accepted whole or not at all.
+
+    ``verdicts`` has all that is known about a dump as a whole: its ``payload_bounds`` and ``total_lines``,
+    whether it ``is_accepted`` and ``has_partner``, whether its version ``is_usable``, and the usable
+    ``previous_version_no``.
+    """
 
     lines: DataFrame
     verdicts: DataFrame
@@ -184,11 +190,21 @@ class ParsedDumps:
         distinct = dump_lines.select(*LINE, "line_text").dropDuplicates(LINE)
         parsed = parse_lines(mark_lines(distinct, markers), schema, all_members)
         lines = stage(expand_lines(parsed, all_members))
-        bounds = payload_bounds(lines)
-        spoiled = _bad_payload_lines(lines, bounds).groupBy(*DUMP).count()
-        is_accepted = (F.col("status") == OK) & F.col("count").isNull()
-        verdicts = bounds.join(spoiled, DUMP, "left").withColumn("is_accepted", is_accepted)
-        return cls(lines, stage(verdicts.drop("count")))
+        bounds = payload_bounds(lines, F.count_if(F.coalesce("position", F.lit(1)) == 1).alias("total_lines"))
+        is_accepted = (F.col("status") == OK) & (F.count_if(F.col("is_bad") & _in_payload()) == 0)
+        version = Window.partitionBy(*VERSION)
+        history = Window.partitionBy("database_id", "dump_kind").orderBy("version_no")
+        usable_before = F.max(F.when(F.col("is_usable"), F.col("version_no")))
+        verdicts = (
+            join_lookup(lines, bounds, DUMP)
+            .groupBy(*bounds.columns)
+            .agg(is_accepted.alias("is_accepted"))
+            .repartition("database_id")
+            .withColumn("has_partner", F.count("*").over(version) == len(KINDS))
+            .withColumn("is_usable", F.count_if("is_accepted").over(version) == len(KINDS))
+            .withColumn("previous_version_no", usable_before.over(history.rowsBetween(Window.unboundedPreceding, -1)))
+        )
+        return cls(lines, stage(verdicts))
 
     def documents(self) -> DataFrame:
         """Every object in the payloads of accepted dumps, repeated and outdated ones included."""
@@ -196,8 +212,11 @@ class ParsedDumps:
 
     def usable_versions(self) -> DataFrame:
         """The versions whose schema dump and hierarchy dump were both accepted."""
-        accepted = self.verdicts.where("is_accepted").groupBy(*VERSION).count()
-        return accepted.where(F.col("count") == len(KINDS)).select(*VERSION)
+        return self._usable().select(*VERSION)
+
+    def comparisons(self) -> DataFrame:
+        """Each usable version against its database's next lower usable one."""
+        return within_database(self._usable().where(F.col("previous_version_no").isNotNull()))
 
     def snapshots(self) -> DataFrame:
         """The last schema document of each table, with the position from its hierarchy document.
@@ -211,31 +230,33 @@ class ParsedDumps:
     def rejects(self) -> DataFrame:
         """The problems within single dumps: no payload, bad lines and unnamed tables."""
         no_payload = self.verdicts.where(F.col("status") != OK)
-        bad_lines = _bad_payload_lines(self.lines, self.verdicts)
-        unnamed = self.documents().where("is_unnamed")
+        is_bad = F.col("is_bad")
+        suspects = self.lines.where(is_bad | F.col("is_unnamed") & F.col("position").isNotNull())
+        faults = join_lookup(suspects, self.verdicts, DUMP).where(_in_payload() & (is_bad | F.col("is_accepted")))
+        reason = F.when(is_bad, "bad_json").otherwise("unnamed_table")
+        details = "line_no", "line_text", "position", F.when(~is_bad, F.col("file_name")).alias("file_name")
         return union_all(
             [
                 _problems(no_payload, "extract", F.col("status")),
-                _problems(bad_lines, "parse", F.lit("bad_json"), "line_no", "line_text"),
-                _warnings(unnamed, "parse", "unnamed_table"),
+                _problems(faults, "parse", reason, *details, is_fatal=is_bad),
             ]
         )
 
     def merge_rejects(self) -> DataFrame:
         """The problems between a version's two dumps: one is absent, or lacks a table."""
-        other_kind = F.when(F.min("dump_kind") == SCHEMA, HIERARCHY).otherwise(SCHEMA)
-        absent = (
-            self.verdicts.groupBy(*VERSION)
-            .agg(other_kind.alias("dump_kind"), F.count("*").alias("dumps"))
-            .where(F.col("dumps") == 1)
-        )
+        other_kind = F.when(F.col("dump_kind") == SCHEMA, HIERARCHY).otherwise(SCHEMA)
+        absent = self.verdicts.where(~F.col("has_partner")).withColumn("dump_kind", other_kind)
+        unranked, details = self._tables.where(~F.col("is_ranked")), ("line_no", "position", "file_name")
         return union_all(
             [
                 _problems(absent, "merge", F.lit("missing_dump")),
-                _warnings(self._tables.where(~F.col("is_ranked")), "merge", "no_hierarchy"),
+                _problems(unranked, "merge", F.lit("no_hierarchy"), *details, is_fatal=False),
             ]
         )
 
+    def _usable(self) -> DataFrame:
+        return self.verdicts.where(F.col("is_usable") & (F.col("dump_kind") == SCHEMA))
+
     def _documents_of(self, dumps: DataFrame) -> DataFrame:
         return line_documents(join_lookup(self.lines, dumps, DUMP).where(_in_payload()))
 
@@ -250,10 +271,9 @@ class ParsedDumps:
             document = F.struct("line_no", "position", *fields)
             return F.max(F.when(F.col("dump_kind") == kind, document)).alias(kind)
 
-        usable = self.verdicts.join(self.usable_versions(), VERSION, "left_semi")
         position = [F.col(HIERARCHY)[name].alias(name) for name in LOAD_POSITION]
         return stage(
-            self._documents_of(usable)
+            self._documents_of(self.verdicts.where("is_usable"))
             .groupBy(*VERSION, F.lower("file_name"))
             .agg(last(SCHEMA, "dump_kind", "file_name"), last(HIERARCHY, *LOAD_POSITION))
             .where(F.col(SCHEMA).isNotNull())
@@ -265,15 +285,8 @@ def _in_payload() -> Column:
     return F.col("line_no").between(F.col("first_line_no"), F.col("last_line_no"))
 
 
-def _bad_payload_lines(lines: DataFrame, bounds: DataFrame) -> DataFrame:
-    return join_lookup(lines.where("is_bad"), bounds, DUMP).where(_in_payload())
-
-
-def _problems(rows: DataFrame, step: str, reason: Column, *details: str, is_fatal: bool = True) -> DataFrame:
+def _problems(
+    rows: DataFrame, step: str, reason: Column, *details: Column | str, is_fatal: Column | bool = True
+) -> DataFrame:
     labels = F.lit(step).alias("stage"), reason.alias("reason"), F.lit(is_fatal).alias("is_fatal")
     return rows.select(*DUMP, *labels, *details)
-
-
-def _warnings(documents: DataFrame, step: str, reason: str) -> DataFrame:
-    details = "line_no", "position", "file_name"
-    return _problems(documents, step, F.lit(reason), *details, is_fatal=False)

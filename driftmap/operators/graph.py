@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from driftmap.operators.relational import join_lookup, union_all
 from driftmap.schemas import VERSION
-from driftmap.scratch import checkpoint, stage
+from driftmap.scratch import checkpoint, measured, stage
 
 EDGE = [*VERSION, "child", "parent"]
 NODE = [*VERSION, "node"]
@@ -61,12 +61,12 @@ def layers(edges: DataFrame) -> DataFrame:
         for _ in range(HOPS_PER_PASS):
             offers = join_lookup(depths, links, NODE).groupBy(*VERSION, F.col("neighbor").alias("node"))
             depths = offers.agg(F.max(F.col("depth") + moves.cast("int")).alias("depth"))
-        depths = checkpoint(depths)
+        depths, on_last_level = measured(depths, F.count_if(F.col("depth") == HOPS_PER_PASS - 1))
         level = (F.col("depth") + HOPS_PER_PASS * len(settled) + 1).alias("level")
         settled.append(depths.where(F.col("depth") < HOPS_PER_PASS).select(*NODE, level))
         remaining = depths.where(F.col("depth") == HOPS_PER_PASS).select(*NODE)
         # Levels have no gaps, so whatever lies deeper than an empty one hangs on a cycle.
-        if depths.where(F.col("depth") == HOPS_PER_PASS - 1).isEmpty():
+        if not on_last_level:
             break
         if passes % PASSES_BEFORE_NARROWING == 0:
             links = stage(join_lookup(links, remaining, NODE, "left_semi"))
@@ -93,9 +93,10 @@ def every_source(sources: DataFrame, links: DataFrame) -> DataFrame:
     found = [frontier := _own_paths(sources, links)]
     while True:
         paths = _best(_explore(frontier, links, pair, ["distance"]), pair, ["distance"])
-        found.append(stage(paths.join(union_all(found), pair, "left_anti")))
-        frontier = found[-1].where(F.col("hop") == HOPS_PER_PASS)
-        if frontier.isEmpty():
+        unseen, open_ends = measured(paths.join(union_all(found), pair, "left_anti"), F.count_if(_is_frontier()))
+        found.append(unseen)
+        frontier = unseen.where(_is_frontier())
+        if not open_ends:
             return union_all(found).drop("hop")
 
 
@@ -227,9 +228,10 @@ def _search(sources: DataFrame, links: DataFrame, preference: Sequence[str]) ->
     finished = []
     for passes in itertools.count(1):
         paths = _explore(frontier, links, keys, preference)
-        known = checkpoint(_best(known.withColumn("hop", F.lit(0)).unionByName(paths), keys, preference))
-        frontier = known.where(F.col("hop") == HOPS_PER_PASS)
-        if frontier.isEmpty():
+        best = _best(known.withColumn("hop", F.lit(0)).unionByName(paths), keys, preference)
+        known, open_ends = measured(best, F.count_if(_is_frontier()))
+        frontier = known.where(_is_frontier())
+        if not open_ends:
             break
         if passes % PASSES_BEFORE_NARROWING == 0:
             active = frontier.select(*graph).distinct()
@@ -239,6 +241,10 @@ def _search(sources: DataFrame, links: DataFrame, preference: Sequence[str]) ->
     return union_all([*finished, known]).drop("hop")
 
 
+def _is_frontier() -> Column:
+    return F.col("hop") == HOPS_PER_PASS
+
+
 def _own_paths(sources: DataFrame, links: DataFrame) -> DataFrame:
     """Each source's path to itself."""
     nodes = sources.select(*_graph_columns(links), "node").distinct()

@@ -74,11 +74,14 @@ def log_records(log: DataFrame) -> DataFrame:
     return log.where(is_field_name(name)).withColumns({**field_name_parts(name), "log_position": log_order()})
 
 
+def is_unsummarized() -> Column:
+    """Whether ``log_records`` leaves a row of a ``change_log`` out."""
+    return ~is_field_name(F.coalesce("FullFieldName", F.lit("")))
+
+
 def unsummarized_rows(log: DataFrame) -> DataFrame:
     """The rows of a ``change_log`` that ``log_records`` leaves out, with the ``reason``."""
-    return log.where(~is_field_name(F.coalesce("FullFieldName", F.lit("")))).withColumn(
-        "reason", F.lit(_MALFORMED_NAME)
-    )
+    return log.where(is_unsummarized()).withColumn("reason", F.lit(_MALFORMED_NAME))
 
 
 def _is_reject() -> Column:

@@ -26,10 +26,13 @@ from driftmap.scratch import stage
 from driftmap.session import run_together
 from driftmap.sources.archive import INSTALLMENTS, ComparisonArchive
 from driftmap.sources.dump_files import DumpNames, fleet_dumps, plain_dumps
-from driftmap.sources.ingestion import log_file_records, save_damaged, save_snapshots
+from driftmap.sources.ingestion import log_file_records, save_damaged, save_snapshots, snapshot_store
 from driftmap.sources.json_documents import read_table_files
+from driftmap.sources.listing import FileSet
 from driftmap.sources.output import OutputFolder
-from driftmap.sources.reports import log_report, write_all_reports, write_reports, write_summaries
+from driftmap.sources.plain_reports import read_plain_reports, write_plain_reports
+from driftmap.sources.reported_dumps import ReportedDumps
+from driftmap.sources.reports import ComparisonLog, write_all_reports, write_log, write_summaries
 from driftmap.sources.tables import read_export, read_input
 from driftmap.sources.text_files import read_parts
 
@@ -43,16 +46,26 @@ def schema_drift_report(
     strict: bool = False,
     markers: Markers = Markers(),
     all_members: bool = False,
+    only_new: bool = False,
 ) -> DataFrame:
     """The main job: from raw dumps to every database's comparison log and both summaries.
 
     Stores the merged ``snapshots`` and the ``dump_rejects``, and returns the detailed summary. A
     version with a rejected dump is passed over, and its neighbours are compared with each other.
-    With ``all_members``, whatever else the column records hold is compared too.
+    With ``all_members``, whatever else the column records hold is compared too. With ``only_new``, just
+    the versions that have gained lines since the last run into this folder are parsed, and just the
+    comparisons that this changes are reported.
     """
-    dumps = ParsedDumps.of(read_input(spark, data_dir, "dump_lines"), markers, all_members=all_members)
-    output = OutputFolder(spark, output_dir)
-    return write_all_reports(output, *_compare_dumps(dumps, None, output, ignore, strict), run_time, strict)
+    lines, output = read_input(spark, data_dir, "dump_lines"), OutputFolder(spark, output_dir)
+    reported = ReportedDumps(output)
+    dumps = ParsedDumps.of(reported.new_lines(lines) if only_new else lines, markers, all_members=all_members)
+    stored, comparisons = save_snapshots(output, dumps, strict=strict), dumps.comparisons()
+    if only_new:
+        comparisons = stage(reported.changed_comparisons(dumps))
+        stored = snapshot_store(output).read_matching(compared_versions(comparisons))
+    detail = write_all_reports(output, _compare_stored(stored, comparisons, ignore), run_time, strict)
+    reported.record(dumps)
+    return detail
 
 
 def dump_files_drift_report(
@@ -71,9 +84,31 @@ def dump_files_drift_report(
     ``dump_dir`` holds ``database_id=<id>/version_no=<number>`` folders, or is the output folder of
     ``schema_metadata_extract`` and ``table_sequence_export``.
     """
-    files, output = fleet_dumps(spark, dump_dir, names), OutputFolder(spark, output_dir)
-    dumps = ParsedDumps.of(read_parts(files), markers, all_members=all_members)
-    return write_all_reports(output, *_compare_dumps(dumps, files, output, ignore, strict), run_time, strict)
+    output = OutputFolder(spark, output_dir)
+    log = _compare_files(fleet_dumps(spark, dump_dir, names), output, ignore, strict, markers, all_members)
+    return write_all_reports(output, log, run_time, strict)
+
+
+def publish_report_sets(
+    spark: SparkSession,
+    dump_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    ignore: Sequence[str] = (),
+    strict: bool = False,
+    names: DumpNames = DumpNames(),
+    markers: Markers = Markers(),
+    declared_only: bool = False,
+) -> DataFrame:
+    """Publish each comparison of dump files as a folder of three single CSV files without id columns.
+
+    Takes the folders of ``dump_files_drift_report``, and compares every member that the column records
+    have, or ``declared_only``. All sets appear together, listed in ``finished_reports``. Returns each record
+    as it is read back from them.
+    """
+    dumps, output = fleet_dumps(spark, dump_dir, names), OutputFolder(spark, output_dir)
+    log = _compare_files(dumps, output, ignore, strict, markers, not declared_only)
+    return read_plain_reports(spark, write_plain_reports(output, log, run_time, strict))
 
 
 def two_folder_drift_report(
@@ -87,16 +122,20 @@ def two_folder_drift_report(
     names: DumpNames = DumpNames(),
     markers: Markers = Markers(),
     all_members: bool = False,
+    plain: bool = False,
 ) -> DataFrame:
     """Compare the dumps in two plain folders, write all three reports and return the comparison log.
 
     In stores and reports the two are versions 1 and 2 of database 0. A rejected dump leaves no rows.
+    With ``plain``, the reports are three single files without those ids.
     """
     files, output = plain_dumps(spark, new_dir, old_dir, names), OutputFolder(spark, output_dir)
-    dumps = ParsedDumps.of(read_parts(files), markers, all_members=all_members)
-    log, comparisons = _compare_dumps(dumps, files, output, ignore, strict)
-    write_all_reports(output, log, comparisons, run_time, strict)
-    return log.drop(*VERSION)
+    log = _compare_files(files, output, ignore, strict, markers, all_members)
+    if plain:
+        write_plain_reports(output, log, run_time, strict, by_version=False)
+    else:
+        write_all_reports(output, log, run_time, strict)
+    return log.rows.drop(*VERSION)
 
 
 def compare_dump_files(
@@ -108,12 +147,12 @@ def compare_dump_files(
     strict: bool = False,
     names: DumpNames = DumpNames(),
     markers: Markers = Markers(),
+    all_members: bool = False,
 ) -> DataFrame:
     """Like ``dump_files_drift_report``, but write only the comparison log, and return its ``path``."""
-    files, output = fleet_dumps(spark, dump_dir, names), OutputFolder(spark, output_dir)
-    log, _ = _compare_dumps(ParsedDumps.of(read_parts(files), markers), files, output, ignore, strict)
-    (path,) = write_reports(output, log_report(log), run_time).values()
-    return spark.range(1).select(F.lit(path).alias("path"))
+    output = OutputFolder(spark, output_dir)
+    log = _compare_files(fleet_dumps(spark, dump_dir, names), output, ignore, strict, markers, all_members)
+    return spark.range(1).select(F.lit(write_log(output, log, run_time)).alias("path"))
 
 
 def chained_drift_report(
@@ -123,6 +162,7 @@ def chained_drift_report(
     run_time: datetime | None = None,
     ignore: Sequence[str] = (),
     scope: Scope = DEFAULT_SCOPE,
+    all_members: bool = False,
 ) -> DataFrame:
     """Run the separate jobs in turn, each on the files of the one before: extract, compare, summarize.
 
@@ -131,8 +171,8 @@ def chained_drift_report(
     output, run_time = OutputFolder(spark, output_dir), run_time or datetime.now()
     extractions = (schema_metadata_extract, table_sequence_export)
     run_together(spark, *[partial(job, spark, data_dir, output.path, scope) for job in extractions])
-    log_path = compare_dump_files(spark, output.path, output.path, run_time, ignore).first().path
-    _, tables = write_summaries(output, *log_file_records(output, log_path), run_time)
+    written = compare_dump_files(spark, output.path, output.path, run_time, ignore, all_members=all_members)
+    _, tables = write_summaries(output, *log_file_records(output, written.first().path), run_time)
     return tables.select(*DETAIL, sum(map(F.col, ACTION_COUNTS)).alias("log_rows"))
 
 
@@ -171,10 +211,10 @@ def catalog_drift_report(
     )
     snapshots.replace(catalog.attach_load_order(documents, order), versions)
     stored = snapshots.read_matching(compared_versions(comparisons)) if only_new else snapshots.last_written()
-    log = stage(change_log(match_all_documents(stored, comparisons), ignore))
-    write_all_reports(output, log, comparisons, run_time)
+    log = _compare_stored(stored, comparisons, ignore)
+    write_all_reports(output, log, run_time)
     reported.replace(versions)
-    return log
+    return log.rows
 
 
 def snapshot_drift_report(
@@ -187,8 +227,8 @@ def snapshot_drift_report(
 ) -> DataFrame:
     """Compare successive stored snapshots, write all three reports and return the detailed one."""
     documents = read_input(spark, data_dir, "snapshot_docs")
-    log, comparisons = _compare(documents, documents, ignore)
-    return write_all_reports(OutputFolder(spark, output_dir), log, comparisons, run_time, strict)
+    log = _compare(documents, documents, ignore)
+    return write_all_reports(OutputFolder(spark, output_dir), log, run_time, strict)
 
 
 def table_files_drift_report(
@@ -211,9 +251,9 @@ def table_files_drift_report(
     output = OutputFolder(spark, output_dir)
     folder = read_table_files(spark, snapshot_dir, old_dir, skip, all_members)
     save_damaged(output, folder.damaged, strict=strict)
-    log, comparisons = _compare(folder.documents, folder.versions, ignore)
-    write_all_reports(output, log, comparisons, run_time, strict)
-    return log
+    log = _compare(folder.documents, folder.versions, ignore)
+    write_all_reports(output, log, run_time, strict)
+    return log.rows
 
 
 def resume_comparisons(
@@ -237,18 +277,17 @@ def attach_load_order(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT
     return ranked.select(*TABLE, "file_name", "column_count", *LOAD_POSITION)
 
 
-def _compare_dumps(
-    dumps: ParsedDumps, files: DataFrame | None, output: OutputFolder, ignore: Sequence[str], strict: bool
-) -> tuple[DataFrame, DataFrame]:
-    stored, comparisons = run_together(
-        output.spark,
-        partial(save_snapshots, output, dumps, files, strict=strict),
-        partial(stage, successive_comparisons(dumps.usable_versions())),
-    )
-    return stage(change_log(match_all_documents(stored, comparisons), ignore)), comparisons
+def _compare_files(
+    parts: FileSet, output: OutputFolder, ignore: Sequence[str], strict: bool, markers: Markers, all_members: bool
+) -> ComparisonLog:
+    dumps = ParsedDumps.of(read_parts(parts), markers, all_members=all_members)
+    return _compare_stored(save_snapshots(output, dumps, parts.files, strict=strict), dumps.comparisons(), ignore)
+
+
+def _compare_stored(snapshots: DataFrame, comparisons: DataFrame, ignore: Sequence[str]) -> ComparisonLog:
+    return ComparisonLog.of(change_log(match_all_documents(snapshots, comparisons), ignore), comparisons)
 
 
-def _compare(documents: DataFrame, versions: DataFrame, ignore: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The staged log of successive versions, and their comparisons."""
+def _compare(documents: DataFrame, versions: DataFrame, ignore: Sequence[str]) -> ComparisonLog:
     comparisons = stage(successive_comparisons(versions))
-    return stage(change_log(match_snapshots(documents, comparisons), ignore)), comparisons
+    return ComparisonLog.of(change_log(match_snapshots(documents, comparisons), ignore), comparisons)

@@ -16,12 +16,11 @@ _DUMPED_COLUMN = {
     "extended_properties": [{"property_name": "VARCHAR", "property_value": "VARCHAR"}],
 }
 
-_DETAIL_OF_LOG = f"""
+DETAIL_OF_LOG = f"""
     positioned AS (SELECT *, [lower(FullFieldName), lower(FileName)] AS place FROM log),
     {NAMED_ENTRIES}, {DETAIL}"""
 
-SCHEMA_DRIFT_REPORT = f"""
-    WITH {MERGED},
+DUMP_LOG = f"""{MERGED},
     winners AS (
         SELECT database_id, version_no, line_no AS write_id, file_name, file_key,
             (partner ->> 'Hierarchy')::INT AS hierarchy,
@@ -29,10 +28,11 @@ SCHEMA_DRIFT_REPORT = f"""
                 FOR c IN from_json(json_extract(body, 'Columns'), '{json.dumps([_DUMPED_COLUMN])}')]
                 AS column_list
         FROM merged WHERE partner IS NOT NULL),
-    {RECORDS}, {successive("usable")}, {LOG}, {_DETAIL_OF_LOG}
-    SELECT * FROM detail"""
+    {RECORDS}, {successive("usable")}, {LOG}"""
 
-SNAPSHOT_DRIFT_REPORT = f"WITH {SUCCESSIVE_LOG}, {_DETAIL_OF_LOG} SELECT * FROM detail"
+SCHEMA_DRIFT_REPORT = f"WITH {DUMP_LOG}, {DETAIL_OF_LOG} SELECT * FROM detail"
+
+SNAPSHOT_DRIFT_REPORT = f"WITH {SUCCESSIVE_LOG}, {DETAIL_OF_LOG} SELECT * FROM detail"
 
 # Expects ``ranked_columns``, fingerprinted catalog rows with their ``file_name`` and ``hierarchy``.
 _CATALOG_RECORDS = """
@@ -75,7 +75,7 @@ CHAINED_DRIFT_REPORT = f"""
     {_CATALOG_RECORDS},
     dumped AS (
         SELECT database_id, version_no FROM fingerprinted SEMI JOIN ranked USING (database_id, version_no)),
-    {successive("dumped")}, {LOG}, {_DETAIL_OF_LOG},
+    {successive("dumped")}, {LOG}, {DETAIL_OF_LOG},
     sizes AS (SELECT database_id, version_no, FullTableName, count(*) AS log_rows FROM in_tables GROUP BY ALL)
     SELECT detail.* REPLACE ({_TO_MILLISECONDS}), log_rows
     FROM detail JOIN sizes USING (database_id, version_no, FullTableName)"""

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from driftmap.operators import logs, summaries, trends
 from driftmap.operators.relational import union_all
 from driftmap.schemas import VERSION
-from driftmap.scratch import stage
+from driftmap.scratch import measured, stage
 from driftmap.sources.ingestion import checked_log_records, log_file_records
 from driftmap.sources.output import OutputFolder
 from driftmap.sources.reports import (
     DETAILED_SUMMARY,
     SUMMARY,
     detail_report,
-    summary_report,
+    summary_reports,
     write_reports,
     write_summaries,
 )
@@ -42,8 +42,8 @@ def detailed_summary(
     """Write one line per log and table with its change type and changed columns."""
     output = OutputFolder(spark, output_dir)
     records = checked_log_records(output, _lines(spark, data_dir), strict=strict)
-    tables = stage(summaries.summarize_tables(records))
-    write_reports(output, detail_report(tables), run_time)
+    tables, size = measured(summaries.summarize_tables(records), F.count("*"))
+    write_reports(output, detail_report(tables, size), run_time)
     return tables.select(*summaries.DETAIL)
 
 
@@ -57,10 +57,9 @@ def consolidated_summary(
     """Write each log's change counts overall, per table and per changed column as one report."""
     output, lines = OutputFolder(spark, output_dir), _lines(spark, data_dir)
     records = checked_log_records(output, lines, strict=strict)
-    tables = stage(summaries.summarize_tables(records).drop("ChangedColumns"))
-    summary = summaries.consolidated_summary(records, tables, lines)
-    write_reports(output, summary_report(summary), run_time)
-    return summary.select(*summaries.SUMMARY)
+    summary = summary_reports(records, lines)[SUMMARY]
+    write_reports(output, {SUMMARY: summary}, run_time)
+    return summary.rows.select(*summaries.SUMMARY)
 
 
 def summarize_log_files(

@@ -25,7 +25,7 @@ from driftmap.scratch import stage
 from driftmap.session import run_together
 from driftmap.sources.log_files import archived_logs, written_log
 from driftmap.sources.output import OutputFolder, fail_on_any
-from driftmap.sources.reports import read_log_report, save_unsummarized
+from driftmap.sources.reports import save_unsummarized
 from driftmap.sources.store import Store
 from driftmap.sources.text_files import locate_lines, read_parts
 
@@ -105,9 +105,8 @@ def checked_log_records(
 
 def log_file_records(output: OutputFolder, path: str, *, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """The checked records of the written or archived logs at a path, and rows that name all those logs."""
-    if report := written_log(output.spark, path):
-        log = stage(read_log_report(output.spark, report))
-        save_unsummarized(output, log, log, strict=strict)
-        return log_records(log), log
-    files = archived_logs(output.spark, path)
-    return checked_log_records(output, read_parts(files), files, strict=strict), files
+    if log := written_log(output.spark, path):
+        save_unsummarized(output, log, strict=strict)
+        return log_records(log.rows), log.comparisons
+    logs = archived_logs(output.spark, path)
+    return checked_log_records(output, read_parts(logs), logs.files, strict=strict), logs.files

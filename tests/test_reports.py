@@ -7,27 +7,22 @@ from pathlib import Path
 
 import pytest
 
-from driftmap.errors import RejectedInputError
+from driftmap.errors import InvalidInputError, RejectedInputError
 from driftmap.plans import drift, logs, snapshots
 from driftmap.schemas import VERSION
+from driftmap.sources import report_sets
 from driftmap.sources.ingestion import snapshot_store
 from driftmap.sources.output import OutputFolder
-from driftmap.sources.reports import read_log_report, write_reports
+from driftmap.sources.reports import Report, read_log_report, write_reports
 from tests import builders as build
-from tests.oracle import assert_same_rows
+from tests.mounts import mounted
+from tests.oracle import assert_same_rows, report_rows
+from tests.scans import jobs_run_by
 
 RUN_TIME, STAMP = datetime(2025, 2, 3, 4, 5, 6), "20250203_040506"
 NONE = "<Not Applicable>"
 
 
-def report_rows(folder: Path) -> list[dict]:
-    rows = []
-    for part in sorted(folder.glob("part-*.csv")):
-        with part.open(newline="", encoding="utf-8") as file:
-            rows += csv.DictReader(file)
-    return rows
-
-
 def version_dumps(number: int, **tables: dict[str, str]) -> list[dict]:
     """Both dumps of a version, from each table's column names and types."""
     described = [
@@ -78,8 +73,8 @@ def test_the_main_job_writes_three_reports_that_agree(spark, tmp_path):
     assert report_rows(out / f"ComparisonLog_{STAMP}") == log
 
 
-def test_the_log_is_in_order_across_its_parts_and_reads_back(spark, awkward_dir, tmp_path, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_the_log_is_in_order_across_its_parts_and_reads_back(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("driftmap.sources.reports.ROWS_PER_PART", 10)
     log = snapshots.change_log(spark, awkward_dir, str(tmp_path), RUN_TIME)
     folder = tmp_path / f"ComparisonLog_{STAMP}"
     order = [
@@ -93,7 +88,8 @@ def test_the_log_is_in_order_across_its_parts_and_reads_back(spark, awkward_dir,
 
 def test_a_retry_with_the_same_run_time_overwrites_nothing(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
-    paths = [write_reports(output, {"Summary": spark.range(size)}, RUN_TIME)["Summary"] for size in (1, 2)]
+    reports = [{"Summary": Report(spark.range(size), ["id"], ["id"])} for size in (1, 2)]
+    paths = [write_reports(output, report, RUN_TIME)["Summary"] for report in reports]
     assert paths == [f"{tmp_path}/Summary_{STAMP}", f"{tmp_path}/attempt-2/Summary_{STAMP}"]
     assert [len(report_rows(Path(path))) for path in paths] == [1, 2]
 
@@ -130,3 +126,101 @@ def test_a_strict_run_writes_no_reports_that_would_disagree(spark, tmp_path):
     with pytest.raises(RejectedInputError, match="malformed_field_name"):
         drift.snapshot_drift_report(spark, data_dir, f"{tmp_path}/out", strict=True)
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["unsummarized_rows"]
+
+
+def save_dumps(folder: Path, lines: list[dict]) -> None:
+    folder.mkdir(parents=True, exist_ok=True)
+    for kind in ("schema", "hierarchy"):
+        texts = [line["line_text"] for line in lines if line["dump_kind"] == kind]
+        (folder / f"{kind}.dat").write_text("\n".join(texts), encoding="utf-8")
+
+
+@pytest.mark.parametrize("step, name", [("write", "Summary"), ("move", "finished_reports")])
+def test_a_stopped_run_leaves_nothing_that_looks_finished(spark, tmp_path, step, name):
+    documents = [build.document(build.version(at), at, "t", [build.record("t", "c")]) for at in (1, 2)]
+    data_dir, out = build.write_folder(tmp_path, snapshot_docs=documents), tmp_path / "out"
+    owner = report_sets.ReportSet if step == "write" else report_sets
+    original = getattr(owner, step)
+
+    def stopping(first, target, *rest):
+        assert not target.endswith(name), "stopped on purpose"
+        original(first, target, *rest)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(AssertionError, match="stopped on purpose"):
+        patch.setattr(owner, step, stopping)
+        drift.snapshot_drift_report(spark, data_dir, str(out), RUN_TIME)
+    assert not list(out.rglob("_SUCCESS")) and not (out / "finished_reports").exists()
+    assert len(list(out.glob(f"*_{STAMP}"))) == (0 if step == "write" else 3)
+    with pytest.raises(InvalidInputError, match="Found no log"):
+        logs.summarize_log_files(spark, str(out))
+
+    drift.snapshot_drift_report(spark, data_dir, str(out), RUN_TIME)
+    assert len(list(out.rglob("_SUCCESS"))) == 3
+
+
+def test_a_comparison_without_rows_keeps_its_zero_totals_in_later_summaries(spark, tmp_path):
+    documents = [build.document(build.version(at), at, "t", []) for at in (1, 2)]
+    snapshots.change_log(spark, build.write_folder(tmp_path, snapshot_docs=documents), f"{tmp_path}/out")
+    summary = logs.summarize_log_files(spark, f"{tmp_path}/out")
+    assert_same_rows(summary.select(*VERSION, "Statistics"), [(1, 2, 0)] * 4)
+
+
+def test_each_comparison_is_published_as_three_plain_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("driftmap.sources.reports.ROWS_PER_PART", 2)
+    names = [' a,"b"\r\n倉 ', *(f"c{number}" for number in range(9))]
+    for number, collation in [(1, "ci"), (2, "cs")]:
+        described = build.schema_object("t", [build.record("t", name, collation=collation) for name in names])
+        unnamed = build.schema_object("t", [build.record("t", "c", full_field_name=None)])
+        for database, text in [(1, described), (2, unnamed)]:
+            dumps = {"schema": text, "hierarchy": build.hierarchy_object("t", 1)}
+            lines = [{"dump_kind": kind, "line_text": own} for kind, own in dumps.items()]
+            save_dumps(tmp_path / "in" / f"database_id={database}" / f"version_no={number}", lines)
+
+    root = mounted(spark, tmp_path)
+    records, expected = drift.publish_report_sets(spark, f"{root}/in", f"{root}/out", RUN_TIME), []
+    for database in (1, 2):
+        for path in (tmp_path / "out" / f"Reports_{STAMP}" / f"database_id={database}" / "version_no=2").iterdir():
+            with path.open(newline="", encoding="utf-8") as file:
+                for number, fields in enumerate(csv.reader(file)):
+                    padded = [field or None for field in fields] + [None] * (11 - len(fields))
+                    report = path.name.removesuffix(f"_{STAMP}.csv")
+                    expected.append((database, 2, report, number, len(fields), *padded))
+    assert_same_rows(records, expected)
+    log = [row[5:] for row in expected if row[:3] == (1, 2, "ComparisonLog")]
+    assert [row[0] for row in log] == ["FullFieldName", *[f"[s].[t].[{name}]" for name in names]]
+    assert log[1][6:] == ("[collation]", "1", None, None, "2024-01-01T12:00:00")
+    assert Counter(row[2] for row in expected if row[0] == 2) == {"ComparisonLog": 1, "Summary": 5, "DetailedSummary": 1}
+    finished = report_rows(tmp_path / "out" / "finished_reports" / f"Reports_{STAMP}")
+    assert sorted(row["database_id"] for row in finished) == ["1", "2"]
+
+
+def test_two_plain_folders_can_have_plain_reports_that_summarize_again(spark, tmp_path):
+    for folder, kind in [("old", "int"), ("new", "bit")]:
+        save_dumps(tmp_path / folder, version_dumps(1, t={"a": kind}))
+    folders = [f"{tmp_path}/{name}" for name in ("new", "old", "out")]
+    drift.two_folder_drift_report(spark, *folders, RUN_TIME, plain=True)
+    detail = (tmp_path / "out" / f"Reports_{STAMP}" / f"DetailedSummary_{STAMP}.csv").read_text().splitlines()
+    assert detail[1:] == ['"[s].[t]","s","t","Changed","1",,,"2024-01-01T12:00:00","[a]"']
+    again = logs.summarize_log_files(spark, f"{tmp_path}/out").where("report = 'DetailedSummary'")
+    assert_same_rows(again.select("TableName", "ChangedColumns"), [("t", "[a]")])
+
+
+def test_a_run_for_only_new_lines_reports_only_the_comparisons_that_they_change(spark, tmp_path):
+    dumps = {number: version_dumps(number, t={"a": f"type{number}"}) for number in range(1, 6)}
+    lines = []
+
+    def run(*arrived):
+        lines.extend(arrived)
+        data_dir = build.write_folder(tmp_path / str(len(lines)), dump_lines=lines)
+        detail = drift.schema_drift_report(spark, data_dir, f"{tmp_path}/out", only_new=True)
+        return sorted(row.version_no for row in detail.where("ChangedColumns = '[a]'").collect())
+
+    assert run(*dumps[1], *dumps[2], dumps[3][0], *dumps[4]) == [2, 4]
+    assert run(*dumps[4]) == []
+    assert run(dumps[3][1]) == [3, 4]
+    # This damaged line, which rejects the second version after all, is made up for the test.
+    assert run(dumps[2][0] | {"line_no": 5, "line_text": '{"schema_name":'}, *dumps[5]) == [3, 5]
+
+
+def test_the_main_job_takes_its_counts_and_checks_from_its_writes(spark, awkward_dir):
+    assert jobs_run_by(spark, lambda: drift.schema_drift_report(spark, awkward_dir)) <= 30
