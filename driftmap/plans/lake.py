@@ -1,25 +1,37 @@
-"""Jobs over a Parquet lake: its catalog, its drift, and copying it parents first."""
+"""Jobs over a Parquet lake: its catalog and keys, its drift in schema and in rows, and copying it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftmap.errors import InvalidInputError
+from driftmap.files import create_file
+from driftmap.operators import partitions
 from driftmap.operators.comparison import log_rows
+from driftmap.operators.key_discovery import discover_keys, proposed_model
 from driftmap.operators.lake import LakeModel, compare_catalogs, declare_keys, lake_drift
+from driftmap.operators.reconciliation import reconcile
+from driftmap.operators.relational import union_all
+from driftmap.operators.versions import plain_version
+from driftmap.schemas import RETAIL_TABLES
 from driftmap.scratch import stage
-from driftmap.sources.lake import scan_lake
+from driftmap.session import run_together
+from driftmap.sources.lake import Lake, scan_lake
 from driftmap.sources.loading import load_in_order
 from driftmap.sources.output import OutputFolder
-from driftmap.sources.reports import write_all_reports
-from driftmap.sources.tables import read_table
+from driftmap.sources.report_sets import report_set
+from driftmap.sources.reports import ComparisonLog, Report, write_all_reports, write_reports
+from driftmap.sources.tables import table_path
 
 
 def scan_lake_schemas(spark: SparkSession, lake_dir: str, model: LakeModel = LakeModel()) -> DataFrame:
-    """Build a column catalog of a lake, by default of all its tables, from file footers and declared keys."""
+    """Build a column catalog of a lake, by default of all its tables, from footers, folders and given keys."""
     return declare_keys(scan_lake(spark, lake_dir, model.tables), model)
 
 
@@ -33,19 +45,112 @@ def compare_lakes(
     old_tables: Sequence[str] = (),
 ) -> DataFrame:
     """Report which columns and tables differ between two lakes, and write all three reports."""
-    new, old = scan_lake(spark, new_dir, new_tables), scan_lake(spark, old_dir, old_tables)
-    pairs = stage(compare_catalogs(new, old))
-    write_all_reports(OutputFolder(spark, output_dir), log_rows(pairs), pairs, run_time)
+    scans = partial(scan_lake, spark, new_dir, new_tables), partial(scan_lake, spark, old_dir, old_tables)
+    pairs = stage(compare_catalogs(*run_together(spark, *scans)))
+    log = ComparisonLog.of(log_rows(pairs), spark.range(1).select(*plain_version(is_new=True)))
+    write_all_reports(OutputFolder(spark, output_dir), log, run_time)
     return lake_drift(pairs)
 
 
+def partition_schema_drift(
+    spark: SparkSession,
+    lake_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    tables: Sequence[str] = (),
+) -> DataFrame:
+    """Find the partitions of a lake in which a column appeared, vanished or changed its type.
+
+    Writes that as ``PartitionDrift``, the lake's columns as ``LakeCatalog``, and as ``MixedPartitions`` the
+    columns on which the files of one partition disagree. Only footers are read, never rows.
+    """
+    lake = Lake(spark, lake_dir, tables)
+    footers, catalog = lake.footers(), stage(lake.catalog())
+    drift, mixed = run_together(
+        spark,
+        lambda: stage(partitions.partition_drift(footers)),
+        lambda: stage(partitions.mixed_partitions(footers)),
+    )
+    reports = {
+        "PartitionDrift": Report(drift, partitions.DRIFT, partitions.DRIFT_ORDER),
+        "LakeCatalog": Report(catalog, catalog.columns, ["table_name", "column_order"]),
+        "MixedPartitions": Report(mixed, mixed.columns, mixed.columns),
+    }
+    write_reports(OutputFolder(spark, output_dir), reports, run_time)
+    return drift.select(*partitions.DRIFT)
+
+
+def lake_data_reconciliation(
+    spark: SparkSession,
+    new_dir: str,
+    old_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    model: LakeModel = LakeModel(),
+    ignore: Sequence[str] = (),
+) -> DataFrame:
+    """Compare the rows of every table of two lakes, and count the differences per table and column.
+
+    A table is compared by its primary key in ``model``, which must not repeat, or else by pairing off equal
+    rows. ``ignore`` names columns, of any table or as ``table.column``. The counts are written as
+    ``Reconciliation``, and each table's differing rows, old beside new, into the lake ``Differences``.
+    """
+    lakes = run_together(spark, *[partial(Lake, spark, folder) for folder in (new_dir, old_dir)])
+    names = sorted({name for lake in lakes for name in lake.paths})
+    if unknown := {*model.tables, *model.primary_keys} - set(names):
+        raise InvalidInputError(f"Neither lake has {', '.join(sorted(unknown))}")
+    if not names:
+        raise InvalidInputError(f"Found no table in {new_dir} or {old_dir}")
+
+    with report_set(OutputFolder(spark, output_dir), ["Reconciliation", "Differences"], run_time) as pending:
+
+        def compare(name: str) -> DataFrame:
+            sides = [lake.read(name) if name in lake.paths else None for lake in lakes]
+            table = reconcile(name, *sides, model.primary_keys.get(name, ()), ignore)
+            return table.summary(pending.write_table(table_path("Differences", name), table.differences))
+
+        summary = stage(union_all(run_together(spark, *[partial(compare, n) for n in model.tables or names])))
+        pending.write("Reconciliation", summary.orderBy("table_name", "column_name"))
+    return summary
+
+
+def discover_lake_keys(
+    spark: SparkSession,
+    lake_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime | None = None,
+    tables: Sequence[str] = (),
+    min_inclusion: Fraction = Fraction(95, 100),
+    min_coverage: Fraction = Fraction(80, 100),
+) -> DataFrame:
+    """Find unique columns and likely foreign keys from the values of a lake's tables; of all if none is named.
+
+    A column may refer to a unique one that holds ``min_inclusion`` of its values. The best such candidate
+    is proposed if ``min_coverage`` of its values are referred to. The result is written as the Parquet table
+    ``KeyCandidates``, and the proposals as ``ProposedKeys/model.json``, which the other jobs take as ``model``.
+    """
+    lake = Lake(spark, lake_dir, tables)
+    rows = dict(zip(lake.paths, run_together(spark, *[partial(lake.read, name) for name in lake.paths])))
+    discovered = stage(discover_keys(spark, rows, min_inclusion, min_coverage))
+    model = proposed_model(discovered, list(rows))
+    with report_set(OutputFolder(spark, output_dir), ["KeyCandidates", "ProposedKeys"], run_time) as pending:
+        pending.write_table("KeyCandidates", discovered)
+        create_file(spark, f"{pending.pending('ProposedKeys')}/model.json", model.to_json())
+    return discovered
+
+
+def discover_retail_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``discover_lake_keys`` for the star schema and the events of a data folder, without its other tables."""
+    return discover_lake_keys(spark, data_dir, output_dir, tables=RETAIL_TABLES)
+
+
 def copy_lake(
     spark: SparkSession, lake_dir: str, output_dir: str | None = None, model: LakeModel = LakeModel()
 ) -> DataFrame:
     """Copy the model's tables, or all if it names none, parents first, leaving out rows that would dangle."""
-    if not model.tables:
-        scanned = scan_lake(spark, lake_dir).select("table_name").distinct()
-        model = replace(model, tables=[name for (name,) in scanned.toLocalIterator()])
-    names = [name for wave in model.load_waves() for name in wave]
-    tables = {name: read_table(spark, lake_dir, name) for name in names}
-    return load_in_order(tables, model, OutputFolder(spark, output_dir))
+    related = [name for wave in model.load_waves() for name in wave]
+    lake = Lake(spark, lake_dir, related if model.tables else ())
+    if missing := set(related) - set(lake.paths):
+        raise InvalidInputError(f"The lake {lake_dir} has no Parquet file for {', '.join(sorted(missing))}")
+    tables = {name: lake.read(name) for name in lake.paths}
+    return load_in_order(tables, replace(model, tables=list(tables)), OutputFolder(spark, output_dir))

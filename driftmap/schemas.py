@@ -148,3 +148,6 @@ INPUT_TABLES = {
     "snapshot_docs": SNAPSHOT_DOCS,
     "log_lines": LOG_LINES,
 }
+
+# The ordinary tables that a data folder may hold beside those of the fleet.
+RETAIL_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events")
