@@ -1,10 +1,12 @@
 """Finding the test items of a benchmark in training documents.
 
-The items form a BM25 index whose terms are runs of three words, case-folded and without punctuation.
-Every document is cut into passages that overlap by more than the longest item, and every passage is a
-query. Block-max WAND retrieves all items that reach their threshold, a share of the score they would give
-themselves. The share is lower for a long item, so that a quote of a small part of it is still retrieved.
-Each hit is then verified by how much of the question and of the answer the passage really contains.
+The items form a BM25 index whose terms are runs of three words, case-folded and without punctuation; a
+shorter item is one term. Every document is cut into overlapping passages, and every passage is a query.
+Block-max WAND retrieves all items that reach their threshold, which is the least that a passage containing
+them can score. Each hit is then verified by how much of the question and of the answer the passage has.
+
+Items of like length share passages of a size that fits them. So a verdict depends on the document and the
+item alone, and never on what else the benchmark holds.
 
 The corpus is scanned and never shuffled. A benchmark too large for one broadcast is split into
 several indexes, which share its statistics, and the corpus is scanned once for each.
@@ -31,6 +33,7 @@ from driftmap.llm.words import Words, clean_text, folded_words, id_and_text, tex
 from driftmap.operators.relational import join_lookup, union_all
 
 TERM_WORDS = 3
+MIN_STRIDE = 64
 BM25_K1 = 1.2
 BM25_B = 0.75
 
@@ -39,9 +42,10 @@ INDEX_WORDS = 1 << 20
 
 # Weights are whole numbers, rounded up and scaled so that this is every item's threshold.
 _THRESHOLD = 1 << 30
-_MIN_STRIDE = 64
 
-_WORDED_ITEMS = "item_id long, question_words long, words array<long>, terms array<long>"
+_WORDED_ITEMS = """
+    item_id long, question_words long, words array<long>, terms array<long>, term_words long, stride long,
+    sure_terms long"""
 _MATCHES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -58,24 +62,23 @@ _MATCHES = pa.schema(
 class Criteria:
     """When a passage counts as containing an item.
 
-    It must score ``min_score`` of the item's own BM25 score, or as much as the item's weakest run of
-    ``decisive_words`` does. A word of the item is *matched* if it lies in a run of ``run_words`` that
-    the passage has too, or in a shorter question or answer that it has whole. Then either
-    ``decisive_words`` must be matched, or ``min_overlap`` of the question or of the answer and
-    ``min_words`` in all. An item shorter than that must be matched whole.
+    A word of the item is *matched* if it lies in a run of ``run_words`` that the passage has too, or in a
+    shorter question or answer that it has whole. Either ``decisive_words`` must be matched, or
+    ``min_overlap`` of the question or of the answer and ``min_words`` in all. An item shorter than that must
+    be matched whole.
 
-    So a quote of ``decisive_words`` in a row is always found, however long the item is.
+    Passages start every *stride* of words and are two strides long. An item's stride is its length, rounded
+    up to a power of two and to ``MIN_STRIDE``. So a quote of ``decisive_words`` in a row is always found.
     """
 
-    min_score: float = 0.2
     run_words: int = 5
     min_overlap: float = 0.5
     min_words: int = 8
     decisive_words: int = 13
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_score <= 1:
-            raise ValueError(f"min_score must be above 0 and at most 1, not {self.min_score}.")
+        if min(self.run_words, self.min_words, self.decisive_words) < 1:
+            raise ValueError("run_words, min_words and decisive_words must be at least 1.")
 
 
 def questions_and_answers(items: DataFrame) -> DataFrame:
@@ -93,35 +96,31 @@ def find_leaks(documents: DataFrame, items: DataFrame, criteria: Criteria = Crit
     passage's ``first_word``, its relative BM25 ``score``, and the matched shares ``question_overlap``
     and ``answer_overlap``, which are null for a part without words.
 
-    Null texts are empty. An item of fewer than three words matches nothing, and a repeated item counts
+    Null texts are empty. An item without words matches nothing, and a repeated item counts
     once. Null ids are passed on, texts of any length are searched whole, other columns are ignored,
     and an empty side gives no rows.
     """
     spark = documents.sparkSession
     texts = items.select(F.col("item_id").cast("long"), clean_text("question"), clean_text("answer"))
-    worded = texts.distinct().mapInArrow(_split_items, _WORDED_ITEMS)
+    worded = texts.distinct().mapInArrow(partial(_split_items, criteria), _WORDED_ITEMS)
     worded = settle(worded.where(F.size("terms") > 0).withColumn("item", F.monotonically_increasing_id()))
-    size = F.size("words")
-    n_items, n_words, longest = worded.agg(F.count("*"), F.sum(size), F.max(size)).first()
+    n_items, n_words = worded.agg(F.count("*"), F.sum(F.size("words"))).first()
     matches = [spark.createDataFrame([], from_arrow_schema(_MATCHES))]
     if not n_items:
         return matches[0]
 
     shares = settle(_bm25_shares(worded, n_items, n_words / n_items))
-    thresholds = settle(_thresholds(shares, criteria))
+    thresholds = settle(_thresholds(shares))
     weight = F.ceil(F.col("share") / F.col("threshold") * _THRESHOLD)
-    postings = join_lookup(shares, thresholds, ["item"]).select("term", "item", weight)
+    postings = join_lookup(shares, thresholds, ["item"]).select("term", "item", weight.alias("weight"))
     indexed = worded.drop("terms").join(thresholds, "item")
     n_indexes = parts_for(n_words, INDEX_WORDS)
     for number in range(n_indexes):
         is_own = F.pmod(F.xxhash64("item"), n_indexes) == number
         own_items = indexed.where(is_own).toArrow().sort_by("item")
         if len(own_items):
-            terms, keys, weights = (column.to_numpy() for column in postings.where(is_own).toArrow().columns)
-            item_numbers = np.searchsorted(own_items["item"].to_numpy(), keys)
-            index = invert(terms, item_numbers, weights, len(own_items))
-            shared = spark.sparkContext.broadcast((tuple(index), own_items))
-            search = partial(_search, shared, max(_MIN_STRIDE, longest), criteria)
+            shared = spark.sparkContext.broadcast(list(_indexes(own_items, postings.where(is_own).toArrow())))
+            search = partial(_search, shared, criteria)
             matches.append(settle(id_and_text(documents).mapInArrow(search, matches[0].schema)))
             shared.destroy()
     return union_all(matches[1:])
@@ -158,16 +157,28 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, criteria: Criteria
     return documents.join(leaking, documents["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
 
 
-def _split_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_items(criteria: Criteria, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's words and terms, and how many of its terms any passage that contains it is sure to have."""
+    run = criteria.run_words
     for batch in batches:
         words = folded_words(pc.binary_join_element_wise(batch["question"], batch["answer"], " "))
-        terms = words.ngrams(TERM_WORDS)[words.places() >= TERM_WORDS - 1]
+        question_words = folded_words(batch["question"]).counts
+        parts = np.stack([question_words, words.counts - question_words])
+        needed = np.minimum(words.counts, min(criteria.min_words, criteria.decisive_words))
+        widths = np.clip(np.minimum(parts.max(axis=0), needed), 1, min(TERM_WORDS, run))
+        own_width = np.repeat(widths, words.counts)
+        terms = np.choose(own_width - 1, [words.ngrams(width + 1) for width in range(TERM_WORDS)])
+        # What short parts cannot supply must be matched by runs, and runs hold terms in this proportion.
+        in_runs = needed - (parts * (parts < run)).sum(axis=0)
         yield pa.record_batch(
             {
                 "item_id": batch["item_id"],
-                "question_words": folded_words(batch["question"]).counts,
+                "question_words": question_words,
                 "words": to_lists(words.hashes(), words.counts),
-                "terms": to_lists(terms, np.maximum(words.counts - TERM_WORDS + 1, 0)),
+                "terms": to_lists(terms[words.places() >= own_width - 1], words.counts - widths + 1),
+                "term_words": widths,
+                "stride": 1 << np.ceil(np.log2(np.maximum(words.counts, MIN_STRIDE))).astype(np.int64),
+                "sure_terms": np.maximum(1, -(-in_runs * (run - widths + 1) // run)),
             }
         )
 
@@ -175,8 +186,8 @@ def _split_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _bm25_shares(items: DataFrame, n_items: int, mean_length: float) -> DataFrame:
     """Each ``term`` of an ``item``, its ``places`` there, and its ``share`` of the item's own BM25 score."""
     counts = (
-        items.select("item", F.size("words").alias("length"), F.posexplode("terms").alias("place", "term"))
-        .groupBy("item", "length", "term")
+        items.select("*", F.size("words").alias("length"), F.posexplode("terms").alias("place", "term"))
+        .groupBy("item", "length", "sure_terms", "term")
         .agg(F.collect_list("place").alias("places"))
     )
     frequencies = counts.groupBy("term").agg(F.count("*").alias("df"))
@@ -184,58 +195,69 @@ def _bm25_shares(items: DataFrame, n_items: int, mean_length: float) -> DataFram
     saturation = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / mean_length)
     bm25 = F.log1p((n_items - df + 0.5) / (df + 0.5)) * tf * (BM25_K1 + 1) / (tf + saturation)
     share = (bm25 / F.sum(bm25).over(Window.partitionBy("item"))).alias("share")
-    return join_lookup(counts, frequencies, ["term"]).select("term", "item", "places", share)
+    return join_lookup(counts, frequencies, ["term"]).select("term", "item", "places", "sure_terms", share)
 
 
-def _thresholds(shares: DataFrame, criteria: Criteria) -> DataFrame:
-    """The share of its own score at which each ``item`` is retrieved, as ``threshold``.
+def _thresholds(shares: DataFrame) -> DataFrame:
+    """The share of its own score at which each ``item`` is retrieved: that of its weakest ``sure_terms``.
 
-    A term's share is spread over its places, so the sum over a run never exceeds what the run scores.
+    A term's share is spread over its places, so the sum over some places never exceeds what they score.
     """
-    earlier_terms = max(0, criteria.decisive_words - TERM_WORDS)
-    run = Window.partitionBy("item").orderBy("place").rowsBetween(-earlier_terms, 0)
-    run_share = F.when(F.col("place") >= earlier_terms, F.sum("share").over(run)).alias("run_share")
+    weakness = F.row_number().over(Window.partitionBy("item").orderBy("share"))
     spread = (F.col("share") / F.size("places")).alias("share")
     return (
-        shares.select("item", spread, F.explode("places").alias("place"))
-        .select("item", run_share)
+        shares.select("item", "sure_terms", spread, F.explode("places"))
+        .withColumn("is_counted", weakness <= F.col("sure_terms"))
+        .where("is_counted")
         .groupBy("item")
-        .agg(F.least(F.min("run_share"), F.lit(criteria.min_score)).alias("threshold"))
+        .agg(F.sum("share").alias("threshold"))
     )
 
 
-def _search(
-    shared: Broadcast, stride: int, criteria: Criteria, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    index, items = InvertedIndex(*shared.value[0]), shared.value[1]
-    question_words, thresholds = items["question_words"].to_numpy(), items["threshold"].to_numpy()
+def _indexes(items: pa.Table, postings: pa.Table) -> Iterator[tuple[tuple, pa.Table]]:
+    """An index, with its items, for each stride and width of term that the sorted items have."""
+    for shape in items.group_by(["stride", "term_words"]).aggregate([]).to_pylist():
+        is_alike = (pc.field("stride") == shape["stride"]) & (pc.field("term_words") == shape["term_words"])
+        alike = items.filter(is_alike)
+        own = postings.filter(pc.is_in(postings["item"], alike["item"]))
+        numbers = np.searchsorted(alike["item"].to_numpy(), own["item"].to_numpy())
+        yield tuple(invert(own["term"].to_numpy(), numbers, own["weight"].to_numpy(), len(alike))), alike
+
+
+def _search(shared: Broadcast, criteria: Criteria, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         words = folded_words(chunk["text"])
-        text_starts = offsets_of(words.counts)
-        passages, lists = _passage_terms(words, index, stride)
-        matches = []
-        for start, item, score in retrieve(index, passages, lists, _THRESHOLD):
-            row = np.searchsorted(text_starts, start, "right") - 1
-            passage = words.vocabulary[words.codes[start : min(start + 2 * stride, text_starts[row + 1])]]
-            question, answer = np.split(items["words"][item].values.to_numpy(), [question_words[item]])
-            if overlaps := _verify(passage.tolist(), question.tolist(), answer.tolist(), criteria):
-                ids = chunk["doc_id"][row].as_py(), items["item_id"][item].as_py()
-                share = min(1.0, score / _THRESHOLD * thresholds[item])
-                values = *ids, start - text_starts[row], share, *overlaps
-                matches.append(dict(zip(_MATCHES.names, values)))
-        yield pa.RecordBatch.from_pylist(matches, _MATCHES)
-
-
-def _passage_terms(words: Words, index: InvertedIndex, stride: int) -> tuple[np.ndarray, np.ndarray]:
+        for index, items in shared.value:
+            matches = _matches(chunk["doc_id"], words, InvertedIndex(*index), items, criteria)
+            yield pa.RecordBatch.from_pylist(list(matches), _MATCHES)
+
+
+def _matches(
+    doc_ids: pa.Array, words: Words, index: InvertedIndex, items: pa.Table, criteria: Criteria
+) -> Iterator[dict]:
+    stride, width = items["stride"][0].as_py(), items["term_words"][0].as_py()
+    question_words, thresholds = items["question_words"].to_numpy(), items["threshold"].to_numpy()
+    text_starts = offsets_of(words.counts)
+    for start, item, score in retrieve(index, *_passage_terms(words, index, stride, width), _THRESHOLD):
+        row = np.searchsorted(text_starts, start, "right") - 1
+        passage = words.vocabulary[words.codes[start : min(start + 2 * stride, text_starts[row + 1])]]
+        question, answer = np.split(items["words"][item].values.to_numpy(), [question_words[item]])
+        if overlaps := _verify(passage.tolist(), question.tolist(), answer.tolist(), criteria):
+            ids = doc_ids[row].as_py(), items["item_id"][item].as_py()
+            share = min(1.0, score / _THRESHOLD * thresholds[item])
+            yield dict(zip(_MATCHES.names, (*ids, start - text_starts[row], share, *overlaps)))
+
+
+def _passage_terms(words: Words, index: InvertedIndex, stride: int, width: int) -> tuple[np.ndarray, ...]:
     """The distinct pairs of a passage, named by where it starts, and an index list of one of its terms.
 
     Passages are two strides long and start at every stride, so a term belongs to two at most.
     """
     places = words.places()
-    lists = pc.index_in(words.ngrams(TERM_WORDS), pa.array(index.terms)).fill_null(-1).to_numpy()
-    ends = np.flatnonzero((lists >= 0) & (places >= TERM_WORDS - 1))
+    lists = pc.index_in(words.ngrams(width), pa.array(index.terms)).fill_null(-1).to_numpy()
+    ends = np.flatnonzero((lists >= 0) & (places >= width - 1))
     last = np.maximum((words.counts - 1) // stride - 1, 0)[owners_of(words.counts)[ends]]
-    numbers = np.clip([places[ends] // stride - 1, (places[ends] - TERM_WORDS + 1) // stride], 0, last)
+    numbers = np.clip([places[ends] // stride - 1, (places[ends] - width + 1) // stride], 0, last)
     pairs = np.sort((ends - places[ends] + numbers * stride) * len(index.terms) + lists[ends], axis=None)
     return np.divmod(pairs[runs(pairs)[0]], len(index.terms))
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from driftmap.llm import decontamination, wand
-from driftmap.llm.decontamination import Criteria, contamination, questions_and_answers
+from driftmap.llm.decontamination import Criteria, contamination, find_leaks, questions_and_answers
 from tests import builders as build
 from tests.llm import corpus
 from tests.oracle import assert_same_rows
@@ -34,7 +34,7 @@ def test_planted_leaks_are_found_anywhere_and_clean_texts_are_left(spark, monkey
     parts = [(corpus.words(chance, 30), corpus.words(chance, 10)) for _ in range(20)]
     parts.append((corpus.words(chance, 150), []))
     items = [(number, *map(" ".join, own)) for number, own in enumerate(parts)]
-    items += [items[0], (50, None, None), (51, "w1", ""), (52, "who wrote this line", None)]
+    items += [items[0], (50, None, None), (51, "lone", ""), (52, "who wrote this line", None)]
 
     def around(leak, before):
         return " ".join(corpus.words(chance, before) + leak + corpus.words(chance, chance.randrange(3) * 70))
@@ -50,8 +50,9 @@ def test_planted_leaks_are_found_anywhere_and_clean_texts_are_left(spark, monkey
         (around(parts[3][0], 9), 3, 1.0, 0.0),
         (around(whole(4)[:12] + ["changed"] + whole(4)[13:], 9), 4, 29 / 30, 1.0),
         ("And so: Who wrote this line?", 52, 1.0, None),
+        ("A lone word", 51, 1.0, None),
     ]
-    clean = [None, "", "w1", around(whole(5)[:7], 50), " ".join(sorted(whole(6))), "who wrote this letter"]
+    clean = [None, "", "alone", around(whole(5)[:7], 50), " ".join(sorted(whole(6))), "who wrote this letter"]
     rows = list(enumerate([text for text, *_ in cases] + clean))
     expected = [(doc_id, True, 1, *case[1:]) for doc_id, case in enumerate(cases)]
     expected += [(doc_id, False, 0, None, None, None) for doc_id, _ in rows[len(cases) :]]
@@ -76,9 +77,52 @@ def test_every_decisive_quote_of_a_long_item_is_found_and_no_shorter_one(spark):
     assert all(0 < row.score < 0.06 for row in found.where("contaminated").collect())
 
 
+def plainly_contains(text, question, answer, criteria):
+    item, run = question + answer, criteria.run_words
+    stride = max(64, 1 << (len(item) - 1).bit_length())
+    parts = [part for part in (range(len(question)), range(len(question), len(item))) if part]
+    units = [range(at, at + run) for at in range(len(item) - run + 1)] + [p for p in parts if len(p) < run]
+    for start in range(0, len(text), stride):
+        passage = f" {' '.join(text[start : start + 2 * stride])} "
+        matched = {at for unit in units if f" {' '.join(item[at] for at in unit)} " in passage for at in unit}
+        has_part = any(len(matched & set(part)) >= criteria.min_overlap * len(part) for part in parts)
+        enough = min(criteria.min_words, len(item)) if has_part else criteria.decisive_words
+        if len(matched) >= min(enough, criteria.decisive_words):
+            return True
+    return False
+
+
+@pytest.mark.parametrize("criteria", [Criteria(), Criteria(run_words=2, min_words=3, decisive_words=6)])
+def test_every_verdict_is_that_of_the_document_and_the_item_alone(spark, criteria):
+    chance = random.Random(8)
+    sizes = [(1, 0), (0, 2), (1, 1), (2, 2), (4, 4), (7, 1), (6, 2), (12, 3), (30, 10), (90, 4), (300, 0)]
+    parts = [[corpus.words(chance, size, 300) for size in own] for own in sizes * 2]
+
+    def scattered(item):
+        starts = (chance.randrange(-2, len(item)) for _ in range(chance.randrange(1, 6)))
+        scraps = (item[max(start, 0) : start + chance.randrange(1, 10)] for start in starts)
+        return sum((scrap + corpus.words(chance, chance.choice([1, 9, 90]), 300) for scrap in scraps), [])
+
+    texts = [scattered(question + answer) for question, answer in parts * 15]
+    expected = [
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, own in enumerate(parts)
+        if plainly_contains(text, *own, criteria)
+    ]
+    items = build.frame(spark, [(number, *map(" ".join, own)) for number, own in enumerate(parts)], ITEMS)
+    found = find_leaks(corpus.documents(spark, list(enumerate(map(" ".join, texts)))), items, criteria)
+    assert len({item_id % len(sizes) for _, item_id in expected}) > 8
+    assert_same_rows(found.select("doc_id", "item_id").distinct(), expected)
+
+
+def test_no_documents_give_no_rows(spark):
+    assert contamination(corpus.documents(spark, []), build.frame(spark, [(1, "a b c", "d")], ITEMS)).isEmpty()
+
+
 def test_a_threshold_that_would_retrieve_everything_is_refused():
-    with pytest.raises(ValueError, match="min_score"):
-        Criteria(min_score=0)
+    with pytest.raises(ValueError, match="min_words"):
+        Criteria(min_words=0)
 
 
 def test_without_items_every_document_is_clean(spark):
