@@ -17,18 +17,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftmap.errors import InvalidInputError
-from driftmap.llm.arrays import offsets_of, ranges, sums, to_lists
+from driftmap.llm.arrays import from_lists, offsets_of, owners_of, ranges, slices, sums, to_lists
 from driftmap.llm.scripts import N_CLASSES, ScriptedWords, character_classes, scripted_words
-from driftmap.llm.words import clean_text, ngram_hashes, text_chunks, text_slices
+from driftmap.llm.staging import settle
+from driftmap.llm.words import CHUNK_BYTES, clean_text, ngram_hashes, text_chunks
+from driftmap.operators.relational import join_lookup
 
 UNDETERMINED = "und"
 
-# The model has this many features per language, which with the limit on languages bounds it to 128 MB.
+# N-grams are hashed to this many features. A language keeps only those that it has, 1 MB at the most.
 FEATURES = 1 << 17
-MAX_LANGUAGES = 256
 LONGEST_NGRAM = 4
 
+# A longer text is cut into blocks of this many words, which are labelled side by side.
+BLOCK_WORDS = 1024
+
+# A model with more languages than this takes less text at a time, so that its scores need no more memory.
+_FULL_CHUNK_LANGUAGES = 16
+
 # A language is written in the scripts of at least this share of its training letters.
 MIN_SCRIPT_SHARE = 0.02
 
@@ -42,51 +48,58 @@ _RESULT = "lang_pred string, score double, spans array<struct<start: long, end:
 
 
 class LanguageModel(NamedTuple):
-    """For each language, the log probability of each hashed n-gram and the scripts it is written in."""
+    """Each language's hashed n-grams, from its offset on, their log probabilities, and its scripts."""
 
     languages: list[str]
+    offsets: np.ndarray
+    features: np.ndarray
     log_probabilities: np.ndarray
     uses_script: np.ndarray
     character_classes: np.ndarray
 
 
 def train_language_model(documents: DataFrame, rows_per_language: int = 5000) -> LanguageModel:
+    """The model of the ``count_features`` of ``documents``."""
+    return load_language_model(count_features(documents, rows_per_language))
+
+
+def count_features(documents: DataFrame, rows_per_language: int = 5000) -> DataFrame:
     """Learn from the rows of ``documents`` (``doc_id``, ``text``, ``lang``) that have a text and a label.
 
-    A hash of id and text draws about ``rows_per_language`` from each language that has more, and equal
-    texts count once. A language without any letter is not learned. Other columns are ignored.
+    Returns a table that can be stored, with the ``features`` and ``counts`` of each ``lang``, of which there
+    may be any number. A hash of id and text draws about ``rows_per_language`` from each language that has
+    more, and equal texts count once. A language without any letter is not learned. Other columns are ignored.
     """
-    labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise InvalidInputError(f"A language model can tell at most {MAX_LANGUAGES} labels apart.")
-    languages, classes = list(sizes), character_classes()
-
-    number = (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).cast("int")
-    size = F.lit(list(sizes.values())).cast("array<long>")[number]
-    tallies = (
-        labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size) < rows_per_language)
-        .select(number.alias("language"), clean_text())
+    labelled = documents.select("doc_id", "text", F.col("lang").cast("string")).dropna(subset=["text", "lang"])
+    entries = F.sort_array(F.collect_list(F.struct("feature", "count")))
+    return (
+        join_lookup(labelled, settle(labelled.groupBy("lang").count()), ["lang"])
+        .where(F.pmod(F.xxhash64("doc_id", "text"), F.col("count")) < rows_per_language)
+        .select(clean_text("lang"), clean_text())
         .distinct()
-        .mapInArrow(partial(_tally, classes), "language int, feature long, count double")
-        .groupBy("language", "feature")
-        .agg(F.sum("count").alias("count"))
-        .groupBy("language")
-        .agg(F.collect_list(F.struct(F.col("feature").cast("int"), F.col("count").cast("float"))))
-        .toArrow()
+        .mapInArrow(partial(_tally, character_classes()), "lang string, feature long, count double")
+        .groupBy("lang", F.col("feature").cast("int").alias("feature"))
+        .agg(F.sum("count").cast("float").alias("count"))
+        .groupBy("lang")
+        .agg(entries["feature"].alias("features"), entries["count"].alias("counts"))
     )
-    counts = np.zeros((len(languages), FEATURES + N_CLASSES), np.float32)
-    for language, entries in zip(tallies[0].to_pylist(), tallies[1]):
-        features, values = entries.values.flatten()
-        counts[language, features.to_numpy()] = values.to_numpy()
 
-    learned = np.flatnonzero(counts.any(axis=1))
-    ngrams, letters = counts[learned, :FEATURES], counts[learned, FEATURES:]
+
+def load_language_model(feature_counts: DataFrame) -> LanguageModel:
+    """The model of a table of ``count_features``."""
+    table = feature_counts.toArrow().sort_by("lang")
+    (features, sizes), (counts, _) = from_lists(table["features"]), from_lists(table["counts"])
+    owners, is_ngram = owners_of(sizes), features < FEATURES
+    letters = np.zeros((len(table), N_CLASSES))
+    letters[owners[~is_ngram], features[~is_ngram] - FEATURES] = counts[~is_ngram]
+    shares = counts / np.bincount(owners, counts * is_ngram)[owners]
     return LanguageModel(
-        [languages[language] for language in learned],
-        np.log(ngrams / ngrams.sum(axis=1, keepdims=True) + np.float32(_SMOOTHING / FEATURES)),
+        table["lang"].to_pylist(),
+        offsets_of(sums(is_ngram, sizes)),
+        features[is_ngram],
+        np.log(shares[is_ngram] + _SMOOTHING / FEATURES).astype(np.float32),
         letters >= MIN_SCRIPT_SHARE * letters.sum(axis=1, keepdims=True),
-        classes,
+        character_classes(),
     )
 
 
@@ -118,20 +131,36 @@ def best_spans(
     Word ``i`` scores ``scores[label, codes[i]]``, and each text has ``counts`` words. A path that
     changes its label comes from the best path so far. So it is enough to keep, for each word, the best
     label and where that label's span began.
+
+    Each block of a long text first starts from a guess, and is redone whenever the block before it ends
+    otherwise. No label falls further behind than the penalty, so a wrong start is soon forgotten, and two
+    rounds usually give the exact result (Maleki, Musuvathi and Mytkowicz, 2014).
     """
-    offsets = offsets_of(counts)
-    firsts = offsets[np.argsort(-counts, kind="stable")]
-    labels, began = np.empty(offsets[-1], np.int16), np.empty(offsets[-1], np.int64)
-    texts = np.arange(len(counts))
-    behind = np.zeros((len(scores), len(counts)), scores.dtype)
-    entered = np.broadcast_to(firsts, behind.shape)
-    for step, unfinished in enumerate((len(counts) - np.cumsum(np.bincount(counts)))[:-1].tolist()):
-        at, behind, texts = firsts[:unfinished] + step, behind[:, :unfinished], texts[:unfinished]
-        entered = np.where(behind < -penalty, at, entered[:, :unfinished])
-        behind = np.maximum(behind, -penalty) + scores.take(codes[at], axis=1)
-        best = behind.argmax(axis=0)
-        behind -= behind[best, texts]
-        labels[at], began[at] = best, entered[best, texts]
+    offsets, n_blocks = offsets_of(counts), -(-counts // BLOCK_WORDS)
+    starts = np.repeat(offsets[:-1], n_blocks) + ranges(0, n_blocks) * BLOCK_WORDS
+    sizes, continues = np.diff(starts, append=offsets[-1]), np.append(ranges(0, n_blocks) > 0, False)
+    labels, began = np.empty(offsets[-1], np.int32), np.empty(offsets[-1], np.int64)
+    at_entry = np.zeros((len(scores), len(starts) + 1), scores.dtype)
+    began_at_exit = np.full((len(scores), len(starts)), -1)
+    blocks = np.arange(len(starts))
+    while len(blocks):
+        blocks = blocks[np.argsort(-sizes[blocks], kind="stable")]
+        firsts, behind, lanes = starts[blocks], at_entry[:, blocks], np.arange(len(blocks))
+        # A span that began in an earlier block has -1 for its start, until all blocks are settled.
+        entered = np.broadcast_to(np.where(continues[blocks], -1, firsts), behind.shape)
+        for step, unfinished in enumerate((len(blocks) - np.cumsum(np.bincount(sizes[blocks])))[:-1].tolist()):
+            at, behind, lanes = firsts[:unfinished] + step, behind[:, :unfinished], lanes[:unfinished]
+            entered = np.where(behind < -penalty, at, entered[:, :unfinished])
+            behind = np.maximum(behind, -penalty) + scores.take(codes[at], axis=1)
+            best = behind.argmax(axis=0)
+            behind -= behind[best, lanes]
+            labels[at], began[at] = best, entered[best, lanes]
+        following = blocks[lanes] + 1
+        is_stale = continues[following] & (at_entry[:, following] != behind).any(axis=0)
+        began_at_exit[:, blocks[lanes]], blocks = entered, following[is_stale]
+        at_entry[:, blocks] = behind[:, is_stale]
+    carried = np.flatnonzero(began < 0)
+    began[carried] = np.maximum.accumulate(began_at_exit, axis=1)[labels[carried], owners_of(sizes)[carried] - 1]
 
     is_last = np.zeros(offsets[-1], bool)
     stops, floors = offsets[1:][counts > 0], offsets[:-1][counts > 0]
@@ -148,7 +177,9 @@ def _language_of_text(spark: SparkSession, model: LanguageModel) -> Column:
     @F.arrow_udf(_RESULT)
     def language_of(texts: pa.Array) -> pa.Array:
         own_model = LanguageModel(*shared.value)
-        return pa.concat_arrays([_identify(texts[part], own_model) for part in text_slices(texts)])
+        chunk_bytes = CHUNK_BYTES * _FULL_CHUNK_LANGUAGES // max(len(own_model.languages), _FULL_CHUNK_LANGUAGES)
+        parts = slices(pc.binary_length(texts).to_numpy(), chunk_bytes)
+        return pa.concat_arrays([_identify(texts[part], own_model) for part in parts])
 
     return language_of(clean_text())
 
@@ -162,15 +193,15 @@ def _features(words: ScriptedWords) -> Iterator[np.ndarray]:
 def _tally(classes: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of each language's n-grams, followed by those of its letters by script."""
     for chunk in text_chunks(batches):
-        for language in chunk["language"].unique():
-            words = scripted_words(chunk["text"].filter(pc.equal(chunk["language"], language)), classes)
+        for language in chunk["lang"].unique():
+            words = scripted_words(chunk["text"].filter(pc.equal(chunk["lang"], language)), classes)
             uses = np.bincount(words.codes, minlength=len(words.lengths))
             weights = np.repeat(uses, words.lengths + 2)
             ngrams = sum(np.bincount(features, weights, FEATURES) for features in _features(words))
             counts = np.append(ngrams, np.bincount(words.scripts, uses * words.lengths, N_CLASSES))
             seen = np.flatnonzero(counts)
             columns = [pa.repeat(language, len(seen)), seen, counts[seen].astype(float)]
-            yield pa.record_batch(columns, names=["language", "feature", "count"])
+            yield pa.record_batch(columns, names=["lang", "feature", "count"])
 
 
 def _word_scores(words: ScriptedWords, model: LanguageModel) -> np.ndarray:
@@ -179,7 +210,10 @@ def _word_scores(words: ScriptedWords, model: LanguageModel) -> np.ndarray:
     scores = np.zeros(is_candidate.shape, np.float32)
     features = list(_features(words))
     for language in np.flatnonzero(is_candidate.any(axis=1)):
-        per_letter = sum(model.log_probabilities[language].take(own) for own in features)
+        seen = slice(*model.offsets[language : language + 2])
+        log_probabilities = np.full(FEATURES, np.log(_SMOOTHING / FEATURES), np.float32)
+        log_probabilities[model.features[seen]] = model.log_probabilities[seen]
+        per_letter = sum(log_probabilities.take(own) for own in features)
         scores[language] = sums(per_letter, words.lengths + 2) / LONGEST_NGRAM
     # A script that no language uses leaves all of them equally likely.
     is_known = is_candidate.any(axis=0)

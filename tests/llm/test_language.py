@@ -48,6 +48,24 @@ def test_the_spans_are_the_best_of_all_labellings(penalty):
         assert total(path, own) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("penalty", [0.0, 3.0, 1e6])
+def test_long_texts_get_the_same_spans_in_blocks_as_in_one_go(monkeypatch, penalty):
+    chance = np.random.default_rng(10)
+    counts = np.array([700, 0, 16, 17, 3, 32, 401])
+    scores = chance.normal(0, 2, (4, 30)).round()
+    codes = np.repeat(chance.integers(0, 30, counts.sum()), 5)[: counts.sum()]
+    whole = best_spans(scores, codes, counts, penalty)
+    monkeypatch.setattr("driftmap.llm.language.BLOCK_WORDS", 16)
+    assert np.array_equal(best_spans(scores, codes, counts, penalty), whole)
+
+
+def test_hundreds_of_labels_are_learned_and_a_tie_goes_to_the_first(spark):
+    texts = ["".join(CHANCE.choices("abcdefghijklmnopqrstuvwxyz   ", k=200)) for _ in range(300)]
+    rows = [(number, text, f"l{number:03}") for number, text in enumerate(texts)] + [(300, texts[0], "twin")]
+    many = train_language_model(corpus.documents(spark, rows, LABELLED))
+    assert [row.lang_pred for row in identified(spark, many, texts)] == [label for *_, label in rows[:-1]]
+
+
 def test_a_mixed_text_is_cut_where_its_language_changes(spark, model):
     parts = [(prose("aa", 12), "aa"), (prose("bb", 40), "bb"), (prose("cc", 1), "cc"), (prose("dd", 3), "dd")]
     mixed = "🙂 " + "… ".join(text for text, _ in parts) + "."
