@@ -1,7 +1,26 @@
 """The command line of the corpus jobs: ``python -m driftmap.llm <job> ...``."""
 
+import functools
+
+from pyspark.sql import DataFrame, SparkSession
+
 from driftmap import cli
+from driftmap.errors import InvalidInputError
 from driftmap.llm import jobs
+from driftmap.llm.surrogates import KEY_SETTING
+
+
+def commands() -> dict[str, cli.Job]:
+    """All jobs by name. Surrogates that are made to be kept need a key."""
+
+    @functools.wraps(jobs.pii_surrogates)
+    def with_key(spark: SparkSession, **options) -> DataFrame:
+        if not spark.conf.get(KEY_SETTING, ""):
+            raise InvalidInputError(f"Set {KEY_SETTING}, or anyone could undo the surrogates.")
+        return jobs.pii_surrogates(spark, **options)
+
+    return cli.commands_in(jobs) | {"pii_surrogates": with_key}
+
 
 if __name__ == "__main__":
-    cli.main(offered=cli.commands_in(jobs))
+    cli.main(offered=commands())

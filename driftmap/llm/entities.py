@@ -1,4 +1,4 @@
-"""Personal data and secrets in text: the patterns that find them and the names that are known."""
+"""Personal data and secrets in text: the patterns that find them."""
 
 from __future__ import annotations
 
@@ -8,32 +8,18 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names by script and gender. Names that are also ordinary words are left out.
-GIVEN_NAMES = {
-    ("Latin", "female"): (
-        "alice barbara camille carmen charlotte claudia elizabeth emily emma francesca giulia hannah isabel "
-        "jane jennifer jessica julia karen katharina laura linda lucia margaret maria marie mary monika "
-        "nathalie olivia patricia sabine sarah sophie susan ursula"
-    ).split(),
-    ("Latin", "male"): (
-        "andreas andrew antonio carlos charles daniel david françois george giovanni hans jacques james "
-        "javier john josé joseph juan jürgen klaus matthew michael miguel nicolas pablo paul peter philippe "
-        "pierre richard robert stefan thomas william wolfgang"
-    ).split(),
-    ("Cyrillic", "female"): "анна екатерина елена ирина мария наталья ольга светлана татьяна юлия".split(),
-    ("Cyrillic", "male"): (
-        "александр алексей андрей владимир дмитрий иван михаил николай павел сергей"
-    ).split(),
-    ("Greek", "female"): "αικατερίνη βασιλική δήμητρα ελένη μαρία σοφία".split(),
-    ("Greek", "male"): "γεώργιος δημήτριος ιωάννης κωνσταντίνος νικόλαος παναγιώτης".split(),
-}
-ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
+from driftmap.llm.people import ALL_GIVEN_NAMES, UNSPACED, WORD_END, WORD_START, name_pattern
+
+# Labels whose value is always a secret, and those that are also ordinary words.
+PASSWORD_LABELS = r"pass(?:word|wd|phrase)|pwd|(?:api|access|secret|private)[ _-]?key"
+TOKEN_LABELS = "token|secret"
 
-# Forms of address that announce a name.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Господин Госпожа".split()
+# Words after which sixteen digits are a card only if their check digit says so, and four numbers no address.
+REFERENCE_WORDS = "order|invoice|tracking|serial|ticket|reference|transaction"
+VERSION_WORDS = "version|release|build|firmware|section"
 
-# Words in lower case that can stand before a family name.
-PARTICLES = ["bin", "da", "de", "de la", "del", "di", "du", "van", "van den", "van der", "von"]
+# The calling codes of one and two digits. All others have three.
+SHORT_CALLING_CODES = "[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
 
 # The countries whose international bank account numbers have each length.
 IBAN_COUNTRIES = {
@@ -72,8 +58,14 @@ _ALNUM = r"\p{L}\p{N}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 _BYTE = r"\b[0-9A-Fa-f]{2}"
-_SECRET_WORD = r"(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)"
-_SECRET_LABEL = _SECRET_WORD + r"""["']?[ \t]*+[:=][ \t]*+["']?"""
+_SPACED = f"[{_ALNUM}&&[^{UNSPACED}]]"
+_LOCAL_PART = f"(?:{_SPACED}[{_SPACED}._%+-]{{0,255}}+|[{UNSPACED}]++)"
+_ASSIGNED = r"""["']?[ \t]*+(?::=|=>|:|=(?!=))[ \t]*+"""
+_LABEL = f"[A-Za-z]*?(?i:{PASSWORD_LABELS}|{TOKEN_LABELS}){_ASSIGNED}"
+_NO_PLACEHOLDER = r"(?!(?i:null|none|true|false)\b|[$%]?\{|<\w+>|[A-Za-z_.]++[(\[])"
+_UP_TO_A_BLANK = rf"(?=[^\s{_ALNUM}]*+[{_ALNUM}])\S*[^\s.,;]"
+_COUNTRY = rf"\+(?>{SHORT_CALLING_CODES}|\d{{3}})[ .-]?(?:\(0\) ?)?"
+_CARD = r"(?<!\d\.)(?:\d{16}|\d{4}(?:[ -]\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"
 _IBAN = "|".join(
     rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
     for length, countries in IBAN_COUNTRIES.items()
@@ -81,17 +73,24 @@ _IBAN = "|".join(
 
 # The first form that fits is taken.
 FORMS = (
-    Form("email", "", rf"[{_ALNUM}][{_ALNUM}._%+-]{{0,255}}+@(?:[{_ALNUM}-]++\.){{1,16}}\p{{L}}{{2,}}+"),
+    Form("email", "", rf"{_LOCAL_PART}@(?:[{_ALNUM}-]++\.){{1,16}}(?:[A-Za-z]{{2,}}+|\p{{L}}{{2,}}+)"),
+    *(
+        Form("secret", _LABEL + quote, rf"(?=[^{quote}\n{_ALNUM}]*+[{_ALNUM}])(?:[^{quote}\\\n]++|\\.)++", quote)
+        for quote in "\"'"
+    ),
+    Form("secret", f"[A-Za-z]*?(?i:{PASSWORD_LABELS}){_ASSIGNED}", _NO_PLACEHOLDER + _UP_TO_A_BLANK),
+    # After "token" or "secret", a plain word is no secret.
+    Form("secret", _LABEL, rf"(?=\S{{16}}|(?=\S{{6}})[^\s\d]*+\d){_NO_PLACEHOLDER}{_UP_TO_A_BLANK}"),
     Form(
         "secret",
-        rf"{_SECRET_LABEL}|(?:Bearer |AKIA|gh[oprsu]_|sk-|xox[abps]-)(?=[\w.-]{{16}})",
-        r"(?=[A-Za-z_+/.-]{0,64}+\d)[\w+/-][\w+/.-]{6,}[\w+/-]",
+        r"(?:Bearer |AKIA|gh[oprsu]_|sk-(?=[A-Za-z_-]*+\d)|xox[abps]-)(?=[\w.-]{16})",
+        r"_*+[^\W_][\w+/.-]*[\w+/-]",
     ),
-    Form("secret", r"[a-z][a-z\d+]{1,15}://[^\s:/@]{1,64}:", r"""[^\s/@?#"',;]{1,128}+""", "@"),
+    Form("secret", r"[a-z][a-z\d+]++://[^\s:/@]*+:", rf"""(?=[^\s/@{_ALNUM}]*+[{_ALNUM}])[^\s/@"']++""", "@"),
     Form("secret", "eyJ", r"[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+"),
     Form("secret", r"BEGIN (?:[A-Z]+ )?PRIVATE KEY-----\s++", r"[A-Za-z\d+/=\s]{32,}+", "-----END"),
     Form("iban", "", rf"(?=[A-Z]{{2}}\d\d)(?:{_IBAN})"),
-    Form("ipv4", "", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
+    Form("ipv4", "", rf"(?=\d)(?<!\d\.|(?i:{VERSION_WORDS}):? )(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     Form(
         "ipv6",
         "",
@@ -99,39 +98,23 @@ FORMS = (
     ),
     # Six pairs of digits with hyphens and no letter are more often a time than a device.
     Form("mac", "", rf"(?<!{_BYTE}[:-])(?![\d-]{{17}}){_BYTE}(?:[:-]{_BYTE}){{5}}(?![:-]{_BYTE})"),
-    Form("card", "", r"(?<!\d\.)(?:\d{16}|\d{4}(?:[ -]\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"),
+    Form("reference", rf"(?i:{REFERENCE_WORDS})(?i: no| number| id)?[.:# ]{{1,3}}", _CARD),
+    Form("card", "", _CARD),
     Form("national_id", "", r"\d{3}-\d\d-\d{4}"),
-    Form("phone", r"(?:\+\d{1,3}[ .-]?)?", r"\(\d{2,4}\) ?\d{3,4}[ .-]?\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"),
-    Form("phone", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", r"\d(?:[ .-]?\d){6,11}"),
+    Form("phone", f"(?:{_COUNTRY})?", r"\(\d{2,4}\) ?\d{3,4}[ .-]?\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}"),
+    Form("phone", _COUNTRY, r"\d(?:[ .-]?\d){6,11}"),
+    Form("phone", r"(?<!\d[ .-])0", r"[1-9](?:(?:[ .-]\d\d){4}|\d{1,3}[ /-]\d{3,4}[ -]?\d{3,4})(?![.-]\d)"),
 )
 
-_START, _END = f"(?<![{_ALNUM}])", f"(?![{_ALNUM}])"
-
 # Every entity has a digit or one of these signs close to its start, and ordinary words fail this fast.
-_WORTH_TRYING = r"(?=[^\s\d@:=+(]{0,255}+(?:[\d@:=+(]|[ \t]++[:=])|B(?:earer|EGIN) )"
+_WORTH_TRYING = r"(?=[^\s\d@:=+(]{0,255}+(?:\S|[ \t]++(?:[\d:=#]|(?i:key|no|number|id)\b))|Bearer |BEGIN |AKIA|gh._)"
 _ANY_FORM = "|".join(f"(?:{form.lead})(?:{form.value})(?={form.sequel})" for form in FORMS)
-_ENTITY = f"{_WORTH_TRYING}(?:{_ANY_FORM})"
-
-_NAME_WORD = r"(?:Mc|Mac|O['’])?\p{Lu}\p{Ll}++"
-_NAME = f"{_NAME_WORD}(?:-{_NAME_WORD})?"
-_GIVEN = "|".join(name.capitalize() for name in ALL_GIVEN_NAMES)
-_INITIALS = r"(?:\p{Lu}\. ?){0,3}"
-_PARTICLE = f"(?:(?:{'|'.join(PARTICLES)}) )?"
-_TITLED = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}(?:(?:(?:{_GIVEN}) ){{1,2}}|{_NAME} )?"
-_UNTITLED = rf"({_GIVEN}) (?!\1{_END})(?:(?:{_GIVEN}) )?"
-_TWO_CAPITALISED_WORDS = rf"(?=\p{{Lu}}){_START}(?=\p{{L}}++\.? {_PARTICLE}\p{{Lu}})"
-_PERSON = f"{_TWO_CAPITALISED_WORDS}(?:{_TITLED}|{_UNTITLED}){_INITIALS}{_PARTICLE}{_NAME}{_END}"
-
-
-def name_words(text: Column) -> Column:
-    """The distinct words of the names in a text that a title or a known given name introduces."""
-    people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 0), " ")
-    return F.array_except(F.regexp_extract_all(people, F.lit(_NAME_WORD), 0), F.lit(TITLES))
 
 
 def mention_pattern(names: Column) -> Column:
     """The pattern of every entity and of the given name words, wherever in a text they recur."""
-    return F.concat(F.concat_ws("|", F.lit(f"{_START}(?:{_ENTITY}"), names), F.lit(f"){_END}"))
+    entities = F.lit(f"{WORD_START}(?:{_WORTH_TRYING}(?:{_ANY_FORM})")
+    return F.concat(F.concat_ws("|", entities, name_pattern(names)), F.lit(f"){WORD_END}"))
 
 
 def kind_and_lead(mention: Column) -> Column:
@@ -145,5 +128,5 @@ def kind_and_lead(mention: Column) -> Column:
         return choice.when(mention.rlike(whole), described(form.kind, F.regexp_extract(mention, whole, 1)))
 
     given = F.when(F.lower(mention).isin(ALL_GIVEN_NAMES), described("given_name", F.lit("")))
-    name = given.when(mention.rlike(f"^{_NAME_WORD}$"), described("family_name", F.lit("")))
+    name = given.when(mention.rlike(r"^(?!AKIA)[\p{L}'’]+$"), described("family_name", F.lit("")))
     return reduce(or_else, FORMS, name).otherwise(described("secret", F.lit("")))

@@ -47,10 +47,14 @@ def jaccard_join(
     return jaccard.jaccard_components(read_table(spark, data_dir, "documents"), threshold, width, count_links)
 
 
-def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text with invented values in place of personal data and secrets."""
+def pii_surrogates(spark: SparkSession, data_dir: str, given_names_path: str | None = None) -> DataFrame:
+    """Each document's text with invented values in place of personal data and secrets.
+
+    ``given_names_path`` may name a Parquet table of further given names, as ``name`` and ``gender``.
+    """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return replace_entities(documents, session_key(spark))
+    given_names = spark.read.parquet(given_names_path) if given_names_path else None
+    return replace_entities(documents, session_key(spark), given_names=given_names)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +92,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
+def language_model(spark: SparkSession, data_dir: str, rows_per_language: int = 5000) -> DataFrame:
+    """Learn the languages of the labelled documents, as a table to save for corpora without labels."""
+    return language.count_features(read_table(spark, data_dir, "documents"), rows_per_language)
+
+
 def warc_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all pages as WARC files, storing equal payloads once, and list the records as read back."""
     folder = output_dir or fresh_path(spark)

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from driftmap.functions.binding import let
-from driftmap.llm.entities import GIVEN_NAMES
+from driftmap.llm.people import GIVEN_NAMES
 
 # After this many collisions a format is taken to be crowded, and each further attempt loosens it.
 EXACT_FORMAT_ATTEMPTS = 6
@@ -38,6 +38,7 @@ _ALPHABETS = {
     r"\p{IsKatakana}": _characters("ア", "ン"),
     r"\p{IsHangul}": "가나다라마바사아자차카타파하",
     r"\p{IsHan}": "安白成东方高和江金兰林明平青山天文新永月",
+    r"[à-öø-ÿ]": "àáâäçèéêíñóôöúü",
     r"\p{Lu}": string.ascii_uppercase,
     r"\p{L}": string.ascii_lowercase,
 }
@@ -54,28 +55,53 @@ _FAMILY_NAMES = {
     r".": ("bdfghklmnprstvw", "aeiou", ("nson", "rton", "lden", "rez", "nier", "mann", "lli")),
 }
 
+# The same for the given names of each gender that are not among the known ones.
+_GIVEN_NAMES = {
+    "female": {
+        r"\p{IsCyrillic}": ("вдлмнрст", "аеио", ("лина", "рия", "нна")),
+        r"\p{IsGreek}": ("δκλμνρτ", "αειο", ("λίνα", "ρία", "νίκη")),
+        r".": ("dlmnrstv", "aeio", ("lina", "bella", "nette", "ria", "ssa")),
+    },
+    "male": {
+        r"\p{IsCyrillic}": ("вдлмнрст", "аеио", ("слав", "мир", "дий")),
+        r"\p{IsGreek}": ("δκλμνρτ", "αειο", ("λαος", "ριος", "νης")),
+        r".": ("dlmnrstv", "aeio", ("bert", "nando", "mund", "fred", "rick")),
+    },
+}
+_INVENTED_NAMES = {"family_name": _FAMILY_NAMES, **{f"{gender}_name": own for gender, own in _GIVEN_NAMES.items()}}
+
+_IPV6_GROUPS = 8
+
 
 def identity_of(kind: Column, value: Column) -> Column:
     """What all mentions of one entity have in common."""
     return (
         F.when(kind.isin(*_NUMBERS), F.regexp_replace(value, r"[^A-Z\d]", ""))
         .when(kind == "secret", value)
+        .when(kind == "mac", F.translate(F.lower(value), "-", ":"))
+        .when(kind == "ipv6", _ipv6_in_full(F.lower(value)))
         .otherwise(F.lower(value))
     )
 
 
+def passes_luhn_check(value: Column) -> Column:
+    """Whether the digits of a value end in the check digit that payment cards have."""
+    return _luhn_sum(F.regexp_replace(value, r"\D", "")) % 10 == 0
+
+
 def draw_surrogate(kind: Column, identity: Column, key: str, attempt: int) -> Column:
     """Another identity of the same kind, decided by the key, the identity and the attempt alone."""
     secret = hmac.new(key.encode(), b"surrogates", "sha256").hexdigest()
     loosening = max(0, attempt - EXACT_FORMAT_ATTEMPTS + 1)
-    shape = F.concat(F.repeat(F.left(identity, F.lit(1)), loosening), identity)
+    shape = F.concat(F.repeat(F.regexp_extract(identity, r"[\p{L}\p{N}]", 0), loosening), identity)
 
     def drawn(seed: Column) -> Column:
         return (
             F.when(kind == "given_name", _other_given_name(identity, secret))
-            .when(kind == "family_name", _family_name(identity, seed, 2 + attempt // 2))
+            .when(kind.endswith("_name"), _invented_name(kind, identity, seed, 2 + attempt // 2))
             .when(kind == "email", _email(shape, seed, secret))
             .when(kind == "ipv4", _ipv4(identity, seed, same_widths=not loosening))
+            .when(kind == "ipv6", _ipv6(identity, seed))
             .when(kind == "card", _card(shape, seed))
             .when(kind == "iban", _iban(identity, seed))
             .when(shape.rlike("^[0-9A-Fa-f:-]+$"), _redrawn(shape, seed, _HEX_ALPHABETS))
@@ -89,16 +115,20 @@ def laid_out(kind: Column, surrogate: Column, value: Column) -> Column:
     """A surrogate with the separators and the case of the mention whose ``value`` it replaces."""
     characters, gaps = F.split(surrogate, ""), F.split(value, r"[A-Z\d]")
     separated = F.zip_with(gaps, characters, lambda gap, digit: F.concat_ws("", gap, digit))
-    cased = F.zip_with(
-        F.split(value, ""),
-        characters,
-        lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
-    )
+
+    def cased(text: Column) -> Column:
+        def like(old: Column, new: Column) -> Column:
+            return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+
+        return F.array_join(F.zip_with(F.split(value, ""), F.split(text, ""), like), "")
+
+    as_name = F.when(value == F.upper(value), F.upper(surrogate)).when(value == F.lower(value), surrogate)
     return (
         F.when(kind.isin(*_NUMBERS), F.array_join(separated, ""))
-        .when(kind.endswith("_name"), F.initcap(surrogate))
+        .when(kind.endswith("_name"), as_name.otherwise(F.initcap(surrogate)))
         .when(kind == "secret", surrogate)
-        .otherwise(F.array_join(cased, ""))
+        .when(kind == "mac", cased(F.replace(surrogate, F.lit(":"), F.substring(value, 3, 1))))
+        .otherwise(cased(F.when(kind == "ipv6", _ipv6_written_like(value, surrogate)).otherwise(surrogate)))
     )
 
 
@@ -133,12 +163,22 @@ def _other_given_name(name: Column, secret: str) -> Column:
     return F.str_to_map(F.lit(",".join(map("{}:{}".format, names, successors))))[name]
 
 
-def _family_name(name: Column, seed: Column, syllables: int) -> Column:
-    def invented(consonants: str, vowels: str, endings: Sequence[str]) -> Column:
-        parts = [*[consonants, vowels] * syllables, endings]
-        return F.concat(*(_one_of(choices, seed, place) for place, choices in enumerate(parts)))
+def _invented_name(kind: Column, name: Column, seed: Column, syllables: int) -> Column:
+    """A name from the first recipe of its kind that fits the real one."""
+
+    def pick(choices: Column, place: Column) -> Column:
+        return choices[_below(F.size(choices), seed, place)]
+
+    def invented(recipe: Column) -> Column:
+        parts = F.array_append(F.flatten(F.array_repeat(F.slice(recipe, 1, 2), syllables)), recipe[2])
+        return F.array_join(F.transform(parts, lambda part, place: pick(F.split(part, " "), place)), "")
 
-    return F.coalesce(*(F.when(name.rlike(real), invented(*parts)) for real, parts in _FAMILY_NAMES.items()))
+    recipes = [
+        F.when((kind == own_kind) & name.rlike(real), F.lit([" ".join(choices) for choices in parts]))
+        for own_kind, by_pattern in _INVENTED_NAMES.items()
+        for real, parts in by_pattern.items()
+    ]
+    return let(F.coalesce(*recipes), invented)
 
 
 def _email(address: Column, seed: Column, secret: str) -> Column:
@@ -160,6 +200,32 @@ def _ipv4(address: Column, seed: Column, same_widths: bool) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet).cast("array<string>"), ".")
 
 
+def _ipv6_in_full(address: Column) -> Column:
+    """All eight groups, without leading zeros."""
+    zeros = F.concat(F.lit(":"), F.repeat(F.lit("0:"), _IPV6_GROUPS + 1 - F.size(F.split(address, ":"))))
+    return F.regexp_replace(F.replace(address, F.lit("::"), zeros), r"\b0+(?=\w)", "")
+
+
+def _ipv6(address: Column, seed: Column) -> Column:
+    """Groups keep their width, and those that are zero stay so, so that any layout fits the new address."""
+
+    def group(old: Column, new: Column) -> Column:
+        return F.when(old == "0", old).otherwise(F.regexp_replace(new, "^0", "1"))
+
+    redrawn = _redrawn(address, seed, _HEX_ALPHABETS)
+    return F.array_join(F.zip_with(F.split(address, ":"), F.split(redrawn, ":"), group), ":")
+
+
+def _ipv6_written_like(value: Column, address: Column) -> Column:
+    written = F.split(value, ":")
+
+    def group(old: Column, place: Column) -> Column:
+        skipped = F.when(place >= F.array_position(written, ""), _IPV6_GROUPS - F.size(written)).otherwise(0)
+        return F.lpad(F.get(F.split(address, ":"), place + skipped), F.length(old), "0")
+
+    return F.array_join(F.transform(written, group), ":")
+
+
 def _card(number: Column, seed: Column) -> Column:
     """The first digit stays, and the new number passes the Luhn check exactly if the real one does."""
     middle = F.substring(number, 2, F.length(number) - 2)

@@ -12,9 +12,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftmap.llm.entities import kind_and_lead, mention_pattern, name_words
+from driftmap.llm.entities import kind_and_lead, mention_pattern
+from driftmap.llm.people import GENDERS, addressed_as, name_words, people_in, possible_people
 from driftmap.llm.staging import settle
-from driftmap.llm.surrogate_values import draw_surrogate, identity_of, laid_out
+from driftmap.llm.surrogate_values import draw_surrogate, identity_of, laid_out, passes_luhn_check
 from driftmap.operators.relational import join_lookup, union_all
 
 # Formats loosen with each attempt, so only a corpus with half of all IPv4 addresses can use these up.
@@ -33,48 +34,51 @@ def session_key(spark: SparkSession) -> str:
     return key
 
 
-def replace_entities(documents: DataFrame, key: str, count_as: str | None = "n_entities") -> DataFrame:
+def replace_entities(
+    documents: DataFrame, key: str, count_as: str | None = "n_entities", given_names: DataFrame | None = None
+) -> DataFrame:
     """Rewrite the ``text`` of ``documents`` (``doc_id``, ``text``), and count the replacements in each.
 
     Replaced are e-mail, IP and MAC addresses; phone, bank account, payment card and social security
-    numbers; labelled secrets, well-known tokens, private keys and passwords in URLs; and names that a
-    title or a known given name introduces, together with all other mentions of their words in the same
-    text. Initials and particles stay. Any run of sixteen digits counts as a card.
+    numbers; labelled secrets of any length, well-known tokens, private keys and passwords in URLs; and
+    names, together with all other mentions of their words in the same text. Initials and particles stay.
+    Sixteen digits count as a card unless they are called an order or the like and fail the Luhn check.
+
+    A name is told by a title, a known given or family name, or words like "Dear" and "said". A table of
+    ``given_names`` (``name``, ``gender``) of any size adds to the known ones. A given name keeps the gender
+    that is known for it or that a title gives it anywhere in the corpus, female if both.
 
     A text without entities, null and empty ones included, stays exactly as it is. Texts of any length
     are rewritten whole. Every row is kept, also a repeated one or one without an id, and so is every
     column but an earlier one named ``count_as``. No rows give no rows.
     """
     text_key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash")).alias("text_key")
-    named = documents.select(text_key, "text", name_words(F.col("text")).alias("names"))
+    texts = documents.select(text_key, "text", people_in(F.col("text")).alias("people"))
+    if given_names is not None:
+        given_names = given_names.select(F.lower("name").alias("identity"), F.lower("gender").alias("gender"))
+        texts = _with_listed_people(texts, given_names)
     matches = F.regexp_extract_all("text", mention_pattern(F.col("names")), 0).alias("mentions")
+    named = texts.withColumn("names", name_words(F.col("people")))
     # Saving the matches before any filter keeps Spark from running the patterns once more for it.
-    found = settle(named.select("text_key", matches)).where(F.size("mentions") > 0)
+    found = settle(named.select("text_key", "people", "names", matches)).where(F.size("mentions") > 0)
+    mentions = settle(_with_genders(_described_mentions(found), found, given_names))
     kind, value = F.col("kind"), F.col("value")
-    mentions = settle(
-        found.select("text_key", F.posexplode("mentions").alias("place", "mention"))
-        .distinct()
-        .select("*", F.inline(F.array(kind_and_lead(F.col("mention")))))
-        .withColumn("value", F.substr("mention", F.length("lead") + 1))
-        .select("text_key", "place", "kind", "lead", "value", identity_of(kind, value).alias("identity"))
-    )
-    surrogates = assign_surrogates(mentions.select("kind", "identity"), key)
+    surrogates = assign_surrogates(mentions.where(kind.isNotNull()).select("kind", "identity"), key)
 
-    replacement = F.concat("lead", laid_out(kind, F.col("surrogate"), value)).alias("replacement")
+    new_value = F.when(kind.isNotNull(), laid_out(kind, F.col("surrogate"), value)).otherwise(value)
+    placed = F.struct("place", F.concat("lead", new_value).alias("text"))
     edits = (
-        join_lookup(mentions, surrogates, ["kind", "identity"])
+        join_lookup(mentions, surrogates, ["kind", "identity"], "left")
         .groupBy("text_key")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("place", replacement)))["replacement"].alias("replacements"),
-            F.collect_set(F.when(kind.endswith("_name"), value)).alias("names"),
-        )
+        .agg(F.sort_array(F.collect_list(placed))["text"].alias("replacements"), F.count(kind).alias("count"))
+        .join(found.select("text_key", "names").dropDuplicates(["text_key"]), "text_key")
     )
     gaps = F.split("row.text", mention_pattern(F.col("names")))
     rewritten = F.array_join(F.zip_with(gaps, "replacements", lambda gap, new: F.concat_ws("", gap, new)), "")
     text = F.when(F.col("replacements").isNotNull(), rewritten).otherwise(F.col("row.text"))
     row = F.col("row").withField("text", text)
     if count_as:
-        row = row.withField(count_as, F.coalesce(F.array_size("replacements"), F.lit(0)))
+        row = row.withField(count_as, F.coalesce("count", F.lit(0)).cast("int"))
     rows = documents.select(F.struct("*").alias("row"), text_key)
     return join_lookup(rows, edits, ["text_key"], "left").select(row.alias("row")).select("row.*")
 
@@ -99,3 +103,38 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         if waiting.isEmpty():
             return union_all(assigned)
     raise RuntimeError(f"Some entities found no free surrogate in {MAX_ATTEMPTS} attempts.")
+
+
+def _with_listed_people(texts: DataFrame, given_names: DataFrame) -> DataFrame:
+    pairs = texts.select("text_key", F.explode(possible_people(F.col("text"))).alias("person"))
+    pairs = pairs.withColumn("identity", F.lower(F.substring_index("person", " ", 1)))
+    listed = join_lookup(pairs, given_names, ["identity"], "left_semi")
+    listed = settle(listed.groupBy("text_key").agg(F.collect_set("person").alias("listed")))
+    people = F.concat("people", F.coalesce("listed", F.array()))
+    return join_lookup(texts, listed, ["text_key"], "left").withColumn("people", people)
+
+
+def _described_mentions(found: DataFrame) -> DataFrame:
+    """Each mention's ``lead``, ``value``, ``identity`` and ``kind``, which is null if it is harmless."""
+    kind, value = F.col("kind"), F.col("value")
+    return (
+        found.select("text_key", F.posexplode("mentions").alias("place", "mention"))
+        .distinct()
+        .select("*", F.inline(F.array(kind_and_lead(F.col("mention")))))
+        .withColumn("value", F.substr("mention", F.length("lead") + 1))
+        .withColumn("kind", F.when(kind != "reference", kind).when(passes_luhn_check(value), "card"))
+        .select("text_key", "place", "kind", "lead", "value", identity_of(kind, value).alias("identity"))
+    )
+
+
+def _with_genders(mentions: DataFrame, found: DataFrame, given_names: DataFrame | None) -> DataFrame:
+    """Take a word for a given name of some gender everywhere, if a title or the table says so anywhere."""
+    evidence = [
+        found.select(F.explode(addressed_as(gender, F.col("people"))).alias("identity"), F.lit(gender).alias("gender"))
+        for gender in GENDERS
+    ]
+    if given_names is not None:
+        evidence.append(given_names.where(F.col("gender").isin(*GENDERS)))
+    genders = settle(union_all(evidence).groupBy("identity").agg(F.min("gender").alias("gender")))
+    given = F.when(F.col("kind") == "family_name", F.concat("gender", F.lit("_name")))
+    return join_lookup(mentions, genders, ["identity"], "left").withColumn("kind", F.coalesce(given, "kind"))
