@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+# The category of an SPDX identifier that no rule knows.
+UNRATED = "unrated"
+
 # From the least to the most restrictive.
-CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "restricted", "proprietary")
+CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", UNRATED, "restricted", "proprietary")
 
 # The identifier of a sentence that is about licensing but is none of the known ones.
 UNKNOWN = "unknown"
@@ -28,7 +31,6 @@ class Rule(NamedTuple):
 
 _GRANTING = "under|subject to|governed by|covered by|license|identifier"
 _UNDER = f"(?:{_GRANTING}) (?:(?:the )?terms of )?(?:either |both )?(?:the |an? )?"
-_DENYING = "(?:not|never|no longer) (?:licensed|released|distributed|available) "
 _FROM_THE_FSF = r"(?: [al]?gpl)?(?: as published by the free software foundation)?(?: either| only)?"
 
 _GNU_FAMILIES = {
@@ -55,6 +57,7 @@ _VERSIONED_FAMILIES = {
     "ODC-By": ("open data commons attribution|odc by", "permissive", ["1.0"]),
     "OFL": ("(?:sil )?(?:open font|ofl)", "weak_copyleft", ["1.1"]),
     "PSF": ("python software foundation|psf", "permissive", ["2.0"]),
+    "Python": ("(?<=identifier )python", "permissive", ["2.0"]),
     "SSPL": ("server side public|sspl", "restricted", ["1.0"]),
 }
 
@@ -107,6 +110,7 @@ _NAMED = {
         for family, (name, category, numbers) in _VERSIONED_FAMILIES.items()
         for number in numbers
     },
+    "Artistic": ("artistic license", "weak_copyleft"),
     "MIT-0": ("mit (?:0|no attribution)", "permissive"),
     "0BSD": ("(?:0bsd|zero clause bsd)", "permissive"),
     "BSD-2-Clause": ("(?:bsd 2 clause|2 clause bsd|simplified bsd)", "permissive"),
@@ -120,12 +124,35 @@ _NAMED = {
 
 # A granted name, as group 1, and the "and" or "or" that joins it to the next name of a list.
 _LISTED = f"(?:{'|'.join([*(pattern for pattern, _ in _NAMED.values()), *map(str.lower, _SHORT_NAMES)])})"
-NAME_BEFORE_ANOTHER = (
-    rf"((?:\G(?!^)|(?<!\S)(?={_GRANTING})(?<!{_DENYING}){_UNDER}){_LISTED}"
+_NAME_BEFORE_ANOTHER = (
+    rf"((?:\G(?!^)|(?<!\S){_UNDER}){_LISTED}"
     r"(?: license)?(?: only| or later)?(?: with(?: \S+){1,4}?)?)"
     rf" (?:and or|and|or) (?:the |an? )?(?={_LISTED}(?!\S))"
 )
 
+# A negation reaches a grant across auxiliaries, adverbs and participles, or across verbs and their object.
+# Any other word, like "but" or "except", ends it.
+_NEGATION = r"not|never|no longer|cannot|\w+n t|neither|nor|(?:no part|none|nothing)(?: \S+){0,5}? (?:is|are|may)"
+_USING = "use|copy|modify|(?:re)?distribute|(?:re|sub)?license|release|publish|offer|provide|share"
+_BRIDGE = (
+    r"(?: (?:be|been|being|to|yet|or|and|for|use|made|available|falls?|(?!only)\w+ly|\w+ed))*?"
+    rf"(?:(?: (?:or )?(?:{_USING}))+ (?:it|them|(?:the|this|these|our|any)(?: \S+){{0,2}}?))?"
+)
+_NAMES = rf"{_LISTED}(?: licenses?)?(?: (?:and|n?or) (?:under )?(?:the |an? )?{_LISTED}(?: licenses?)?)*"
+_DATED = r"(?: \d\d?)? (?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)[a-z]* \d{4}"
+
+# Rewrites that turn the other ways to grant a licence into "identifier <name>", and take denied ones out.
+REWORDINGS = (
+    (r"creativecommons org licenses ", "identifier cc "),
+    (r"creativecommons org publicdomain zero", "identifier cc0"),
+    (r"(?:opensource|spdx) org licenses? ", "identifier "),
+    (rf"^(?=(?:\S+ ){{1,5}}license)(?:the )?({_LISTED})(?: license)?(?={_DATED}|$)", "titled terms identifier $1"),
+    (rf"(^|\b(?:is|are|an?|dual|not|\w+n t) )({_LISTED}) licensed\b(?! (?:the|its|an?) )", "$1identifier $2"),
+    (rf"\blicense(?: (?:of|for)(?: \S+){{1,4}}?)? is (?:the |an? )?(?={_LISTED}(?!\S))", "identifier "),
+    (rf"\b(?:{_NEGATION}){_BRIDGE} {_UNDER}{_NAMES}(?!\S)", "denied terms"),
+    (_NAME_BEFORE_ANOTHER, "$1 license identifier "),
+)
+
 
 def _grant(name: str) -> str:
     return "under_" + name.removesuffix("-only").lower().replace("-", "_").replace(".", "_")
@@ -133,14 +160,15 @@ def _grant(name: str) -> str:
 
 # Known sentences by identifier, each given by the words that tell it from all others.
 SENTENCES = {
-    "denial": _DENYING + r"under(?: \S+){1,2}",
+    "denial": "denied terms",
+    "title": "^titled terms",
     **{_grant(name): _UNDER + pattern for name, (pattern, _) in _NAMED.items()},
     "or_later": r"or (?:at your option )?(?:any )?later",
     "gnu_hope": "distributed in the hope that it will be useful but without any warranty",
     "gnu_copy": r"you should have received a copy of the gnu (?:\w+ )?general public license",
     "apache_compliance": "you may not use this file except in compliance with the license",
     "apache_copy": "you may obtain a copy of the license at",
-    "apache_as_is": "distributed under the license is distributed on an as is basis",
+    "apache_as_is": "under the license is distributed on an as is basis without warranties",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "copyright notice and this permission notice shall be included in all copies",
     "isc_grant": "modify and (?:or )?distribute this software for any purpose with or without fee",
@@ -169,6 +197,16 @@ CUES = (
 )
 LEGAL_CUES = r"\blicens|\bcopyright"
 
+# What a licence's own text says in passing. In a text whose identifiers match a key, those that match its
+# value state no licence, unless they are a title.
+IN_PASSING = {
+    r"title under_[al]?gpl": r"under_[al]?gpl\w*",
+    r"title under_gfdl": r"under_(?:gfdl|cc_by_sa)\w*",
+    r"title under_(?:mpl|psf)": r"under_gpl|public_domain",
+    r"title under_artistic": r"public_domain",
+    r"title|(?:bsd|isc|mit|zlib|unlicense)_grant": r"all_rights",
+}
+
 # Rules are tried in this order, and a sentence that one rule has used is not offered to later ones.
 RULES = (
     Rule("BSD-4-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement"),

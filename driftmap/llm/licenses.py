@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from driftmap.llm.license_rules import (
     CATEGORIES,
     CUES,
+    IN_PASSING,
     LEGAL_CUES,
-    NAME_BEFORE_ANOTHER,
+    REWORDINGS,
     RULES,
     SENTENCES,
     UNKNOWN,
+    UNRATED,
     Rule,
 )
 
@@ -34,14 +36,16 @@ _NORMALISATIONS = (
     (r"[^\p{L}\p{N}.]+", " "),
     (r"licenc", "licens"),
     (r"(?:(?<=gpl)| )v(?:er)? ?(?=\d)", " version "),
-    # The address of a licence grants it, and so does its name in a list of granted ones.
-    (r"creativecommons org licenses ", "identifier cc "),
-    (r"creativecommons org publicdomain zero", "identifier cc0"),
-    (r"(?:opensource|spdx) org licenses? ", "identifier "),
-    (NAME_BEFORE_ANOTHER, "$1 license identifier "),
+    (r"^ | $", ""),
+    *REWORDINGS,
 )
 _ANY_SENTENCE = rf"(?<!\S)(?:{'|'.join(SENTENCES.values())})(?!\S)"
 
+# Each licence, as group 1, of the expression after an SPDX tag.
+_SPDX_NAME = (
+    r"(?:(?i:SPDX-License-Identifier):|\G(?!\A)(?: WITH [\w.-]+)?\)* (?:AND|OR))[ \t(]*(\w[\w.-]*\w\+?)"
+)
+
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
     """The licences that each row of ``documents`` (``doc_id``, ``text``) states anywhere in its text.
@@ -49,21 +53,28 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``licenses`` (distinct, in the order of the text), ``license`` and ``category``
     (of the most restrictive one, the last by name on a tie) and the ``sentence_ids`` that were found.
     "All rights reserved" directly before a licence belongs to that licence's notice. All names that
-    "and" or "or" join count, so a choice between licences is rated by its strictest one.
+    "and" or "or" join count, so a choice between licences is rated by its strictest one. A licence that
+    is denied does not count, nor what the full text of one mentions in passing. An SPDX identifier that no
+    rule knows is listed as it is written, and is ``unrated``.
 
     A text that states none, null and empty ones included, has no licences and a null ``license`` and
     ``category``. Repeated rows and null ids are passed on, other columns are ignored, and no rows give
     no rows.
     """
     identifiers = F.col("sentence_ids")
-    stated = F.when(F.size(identifiers) > 0, _licenses(identifiers)).otherwise(identifiers)
+    named = F.array_union(_licenses(identifiers), _spdx_names(F.col("text")))
+    stated = F.when(F.size(identifiers) > 0, named).otherwise(identifiers)
     ranks = {rule.license: CATEGORIES.index(rule.category) for rule in RULES}
     rank_of = F.from_json(F.lit(json.dumps(ranks)), "map<string, int>")
-    ranked = F.transform("licenses", lambda name: F.struct(rank_of[name].alias("rank"), name.alias("name")))
+
+    def ranked(name: Column) -> Column:
+        rank = F.coalesce(rank_of[name], F.lit(CATEGORIES.index(UNRATED)))
+        return F.struct(rank.alias("rank"), name.alias("name"))
+
     return (
-        documents.select("doc_id", sentence_ids(F.col("text")).alias("sentence_ids"))
+        documents.select("doc_id", "text", sentence_ids(F.col("text")).alias("sentence_ids"))
         .withColumn("licenses", stated)
-        .withColumn("strictest", F.array_max(ranked))
+        .withColumn("strictest", F.array_max(F.transform("licenses", ranked)))
         .select(
             "doc_id",
             "licenses",
@@ -84,7 +95,7 @@ def sentence_ids(text: Column) -> Column:
 def _normalised(sentence: Column) -> Column:
     for pattern, replacement in _NORMALISATIONS:
         sentence = F.regexp_replace(sentence, pattern, replacement)
-    return F.trim(sentence)
+    return sentence
 
 
 def _identifiers(sentence: Column) -> Column:
@@ -99,12 +110,28 @@ def _identifiers(sentence: Column) -> Column:
 
 def _licenses(identifiers: Column) -> Column:
     """Let each rule in turn replace the identifiers that it matches by its licence in angle brackets."""
-    rules = F.lit([[_pattern(rule), f" <{rule.license}>"] for rule in RULES])
-    sequence = F.concat(F.lit(" "), F.array_join(identifiers, " "))
-    rewritten = F.aggregate(rules, sequence, lambda rest, rule: F.regexp_replace(rest, rule[0], rule[1]))
+    passing = [[rf"(?<! title) (?:{said})\b", "", context] for context, said in IN_PASSING.items()]
+    steps = F.lit([*passing, *([_pattern(rule), f" <{rule.license}>", ""] for rule in RULES)])
+
+    def applied(rest: Column, step: Column) -> Column:
+        return F.when(F.rlike(rest, step[2]), F.regexp_replace(rest, step[0], step[1])).otherwise(rest)
+
+    rewritten = F.aggregate(steps, F.concat(F.lit(" "), F.array_join(identifiers, " ")), applied)
     return F.array_distinct(F.regexp_extract_all(rewritten, F.lit("<(.+?)>"), 1))
 
 
+def _spdx_names(text: Column) -> Column:
+    """All names after SPDX tags. Those that a rule knows are spelled as it does."""
+    spellings = {
+        spelling.lower(): name
+        for name in (rule.license for rule in RULES)
+        for spelling in (name, name.removesuffix("-only").replace("-or-later", "+"))
+    }
+    known = F.from_json(F.lit(json.dumps(spellings)), "map<string, string>")
+    names = F.regexp_extract_all(text, F.lit(_SPDX_NAME), 1)
+    return F.transform(names, lambda name: F.coalesce(known[F.lower(name)], name))
+
+
 def _pattern(rule: Rule) -> str:
     steps = (step.partition("?") for step in ["all_rights?", *rule.sentences.split()])
     return "".join(rf"(?:(?: {UNKNOWN}){{0,2}} {name}\b){optional}" for name, optional, _ in steps)

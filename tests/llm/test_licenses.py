@@ -1,9 +1,11 @@
 """Licence notices as they stand in source files and pages. The holders are made up."""
 
+import random
 import re
 
 import pytest
 
+from driftmap.llm.license_rules import IN_PASSING, RULES, UNKNOWN
 from driftmap.llm.licenses import scan_licenses
 from tests.llm import corpus
 
@@ -24,6 +26,9 @@ AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND. '
 GPL = """// This program is free software; you can redistribute it and/or modify it under
 // the terms of the GNU General Public License as published by the Free Software
 // Foundation; either version 2 of the License, or (at your option) any later version."""
+LGPL_TEXT = "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nYou may convey a copy under the GNU GPL."
+UNRATED = "/* SPDX-License-Identifier: (Made-Up-1.2 WITH Some-exception) AND MIT */"
+TIED = "SPDX-License-Identifier: MIT OR Zlib OR ISC"
 
 CASES = {
     BSD: ["BSD-2-Clause"],
@@ -58,6 +63,25 @@ CASES = {
     "under a Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
     "some words\nAll rights reserved.": ["All-Rights-Reserved"],
     "This is not licensed under the MIT License.": [],
+    "This project is not under the MIT license.": [],
+    "This code may not be used under the GPL.": [],
+    "You can't copy or distribute this file under the terms of the GPL or the LGPL.": [],
+    "It is neither under the GPL nor under the MIT license.": [],
+    "This package is not MIT licensed.": [],
+    "It is not released under the GPL but under the MIT license.": ["MIT"],
+    "It may not be used except under the GPL.": ["GPL"],
+    "Do not edit\nLicensed under the GPL": ["GPL"],
+    "This package is MIT licensed.": ["MIT"],
+    "MIT licensed the patent to a company.": [],
+    "The licence of this package is MIT.": ["MIT"],
+    "SPDX-License-Identifier: Python-2.0": ["Python-2.0"],
+    "It runs under Python 2.0 without a license.": [],
+    UNRATED: ["Made-Up-1.2", "MIT"],
+    LGPL_TEXT: ["LGPL-3.0-only"],
+    "MOZILLA PUBLIC LICENSE\nVersion 1.1\n\n1. Definitions. Copyright (C) ____. All Rights Reserved.": ["MPL-1.1"],
+    "PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2\n---\n\nIts notice, All Rights Reserved, stays.": ["PSF-2.0"],
+    'The "Artistic License"\n\nPreamble': ["Artistic"],
+    TIED: ["MIT", "Zlib", "ISC"],
     "She studied at MIT and has a driving license. The apache flew under the bridge.": [],
     "Plain words. " * 50_000 + "Released under the MIT License.": ["MIT"],
     "Released under the MIT License\nImages are under CC BY-ND\nText under the MIT license": [
@@ -85,9 +109,45 @@ def test_the_sentences_and_the_strictest_licence_are_reported(results):
     ] == [("CC-BY-ND", "restricted"), *[(None, None)] * 2]
 
 
+def test_an_unknown_identifier_outranks_a_permissive_licence_and_ties_go_to_the_last_name(results):
+    strictest = [results[list(CASES).index(text)][2:4] for text in (UNRATED, TIED)]
+    assert strictest == [("Made-Up-1.2", "unrated"), ("Zlib", "permissive")]
+
+
+def plainly_matched(identifiers):
+    """The licences of sentence identifiers, by walking along them once for each rule."""
+    for context, said in IN_PASSING.items():
+        if re.search(context, " ".join(identifiers)):
+            beside = zip([None, *identifiers], identifiers)
+            identifiers = [own for before, own in beside if before == "title" or not re.fullmatch(said, own)]
+    rest, found = dict(enumerate(identifiers)), {}
+    for rule in RULES:
+        opening = [] if rule.sentences == "all_rights" else ["all_rights?"]
+        for start in list(rest):
+            at = start
+            for step in [*opening, *rule.sentences.split()]:
+                known = next((place for place in (at, at + 1) if rest.get(place) != UNKNOWN), at + 2)
+                if rest.get(known) == step.rstrip("?"):
+                    at = known + 1
+                elif not step.endswith("?"):
+                    break
+            else:
+                found[start] = rule.license
+                rest = {place: own for place, own in rest.items() if not start <= place < at}
+    return list(dict.fromkeys(found[start] for start in sorted(found)))
+
+
+def test_the_rules_match_as_a_plain_walk_does_on_mixed_notices(spark):
+    chance = random.Random(4)
+    notices = [text for text in CASES if text and len(text) < 1000 and text != UNRATED]
+    texts = ["\n\n".join(chance.sample(notices, 3)) for _ in range(150)]
+    for row in scan_licenses(corpus.documents(spark, list(enumerate(texts)))).collect():
+        assert row.licenses == plainly_matched(row.sentence_ids)
+
+
 def test_rows_pass_one_by_one_through_a_plan_without_python_or_shuffles(spark, capsys):
     scanned = scan_licenses(corpus.documents(spark, [(None, GPL), (1, GPL), (1, GPL)]))
     assert [row.doc_id for row in scanned.collect()] == [None, 1, 1]
     scanned.explain()
-    assert not re.search("Python|Pandas|InArrow|Exchange", capsys.readouterr().out)
+    assert not re.search("EvalPython|Pandas|InArrow|Exchange", capsys.readouterr().out)
     assert scan_licenses(corpus.documents(spark, [])).collect() == []
