@@ -4,7 +4,8 @@ A file is written under a temporary name and then renamed to a name that contain
 content. A retried task therefore publishes the very same file, and a lost one leaves nothing that a
 reader would open. The manifest is published last, and readers open only the files that it lists.
 
-Files are opened with PyArrow, which takes credentials from the environment and not from Spark.
+Files are opened with PyArrow. It knows local, HDFS, S3, GCS and Azure folders, also behind a mount, and
+takes credentials from the environment and not from Spark. A folder is tested before any work is done.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftmap.errors import InvalidInputError
-from driftmap.files import names_in, qualified
+from driftmap.files import names_in, temporary_folder
+from driftmap.sources.listing import direct_address
 
 MANIFEST = "manifest.jsonl"
 FILE_FIELDS = "file string, bytes long, sha256 string"
@@ -56,7 +58,8 @@ def uncommitted_folder(spark: SparkSession, folder: str) -> str:
     """The full address of an output folder, which must not have been committed before."""
     if MANIFEST in names_in(spark, folder):
         raise InvalidInputError(f"{folder} already holds a finished output.")
-    return qualified(spark, folder)
+    with temporary_folder(spark, folder, "_trial"):
+        return _address_of(spark, folder)
 
 
 def commit(folder: str, entries: Iterable[dict]) -> None:
@@ -72,7 +75,7 @@ def read_manifest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     if MANIFEST not in names_in(spark, folder):
         raise InvalidInputError(f"{folder} has no {MANIFEST}, so it was never finished.")
     entries = spark.read.schema(schema).json(f"{folder}/{MANIFEST}", mode="FAILFAST")
-    located = entries.withColumn("path", F.concat(F.lit(f"{qualified(spark, folder)}/"), "file"))
+    located = entries.withColumn("path", F.concat(F.lit(f"{_address_of(spark, folder)}/"), "file"))
     return located.repartition(max(1, entries.count()))
 
 
@@ -85,5 +88,11 @@ def open_listed(entry: dict) -> pa.NativeFile:
     return file
 
 
+def _address_of(spark: SparkSession, folder: str) -> str:
+    if not (address := direct_address(spark, folder)):
+        raise InvalidInputError(f"PyArrow cannot open {folder}. Use a local, HDFS, S3, GCS or Azure folder.")
+    return address
+
+
 def _locate(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))

@@ -12,6 +12,8 @@ import pytest
 
 from driftmap import cli
 from driftmap.llm import jobs
+from driftmap.llm.__main__ import commands
+from tests.mounts import mounted
 from tests.oracle import assert_same_rows
 
 
@@ -31,11 +33,25 @@ def test_exactly_the_documents_that_quote_a_test_item_are_contaminated(spark, sa
     )
 
 
-def test_every_licence_line_is_recognised(spark, sample_dir, texts):
-    expected = [(doc_id,) for doc_id, text in texts.items() if re.search("(?i)licens|rights reserved", text)]
-    assert_same_rows(
-        jobs.license_scan(spark, sample_dir).where("license IS NOT NULL").select("doc_id"), expected
-    )
+def test_every_licence_line_is_recognised_as_what_it_is(spark, sample_dir, texts):
+    names = {
+        "gnu general public license version 3": "GPL-3.0-only",
+        "all rights reserved": "All-Rights-Reserved",
+        "mit license": "MIT",
+        "cc by nc 4 0": "CC-BY-NC-4.0",
+        "apache license version 2 0": "Apache-2.0",
+    }
+    found = {row.doc_id: set(row.licenses) for row in jobs.license_scan(spark, sample_dir).collect()}
+    for doc_id, text in texts.items():
+        plain = re.sub(r"\W+", " ", text.lower())
+        assert found[doc_id] == {name for wording, name in names.items() if wording in plain}
+        assert bool(found[doc_id]) == bool(re.search("licens|rights reserved", plain))
+
+
+def test_the_command_line_makes_no_surrogates_without_a_key(spark, sample_dir, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["pii_surrogates", sample_dir], commands())
+    assert "spark.driftmap.surrogate.secret" in capsys.readouterr().err
 
 
 def test_the_packing_has_each_documents_ids_and_is_close_to_the_lower_bound(
@@ -65,10 +81,8 @@ def test_each_listed_slot_is_where_the_listing_says(spark, sample_dir, tmp_path)
 
 
 def test_the_command_line_keeps_an_archive_and_its_listing(spark, sample_dir, tmp_path):
-    arguments = [
-        "warc_archive", sample_dir, "--output-dir", f"{tmp_path}/warc", "--save-to", f"{tmp_path}/list"
-    ]
-    cli.main(arguments, cli.commands_in(jobs))
+    root = mounted(spark, tmp_path)
+    cli.main(["warc_archive", sample_dir, "--output-dir", f"{root}/warc", "--save-to", f"{root}/list"], commands())
     expected = []
     for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():
         payload = page["html"].encode()
