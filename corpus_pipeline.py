@@ -7,28 +7,41 @@ Every stage takes texts of any length whole, and gives no rows for no rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftmap.llm.decontamination import drop_contaminated, questions_and_answers
 from driftmap.llm.jaccard import drop_near_duplicates
 from driftmap.llm.jobs import SEQUENCE_LENGTH
-from driftmap.llm.language import keep_identified, train_language_model
+from driftmap.llm.language import keep_identified, load_language_model, train_language_model
 from driftmap.llm.packing import pack_pieces
 from driftmap.llm.staging import settle
 from driftmap.llm.surrogates import replace_entities, session_key
 from driftmap.llm.tokens import Tokenizer, token_pieces
+from driftmap.scratch import disposable_scratch, fresh_path
 from driftmap.sources.tables import read_table
 
+# The path of a table that the job ``language_model`` has saved.
+LANGUAGE_MODEL_SETTING = "spark.driftmap.language.model"
+
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which no language of the labelled ones clearly makes up most of the text.
+    """Drop the documents in which no known language clearly makes up most of the text.
 
-    That drops null, empty and letterless texts, an even split between two languages, and everything if
-    no row has a ``lang``. A row without a label or an id is judged by its text like any other, and so
-    is each copy of a repeated row.
+    The languages are those of the stored model that ``LANGUAGE_MODEL_SETTING`` names, or else of the rows
+    that have a ``lang``. That drops null, empty and letterless texts, and an even split between two
+    languages. A row without a label or an id is judged by its text like any other, and so is each copy of
+    a repeated row. If no language is known at all, a warning says so and only letterless texts go.
     """
-    return keep_identified(docs, train_language_model(docs))
+    stored = spark.conf.get(LANGUAGE_MODEL_SETTING, None)
+    model = load_language_model(spark.read.parquet(stored)) if stored else train_language_model(docs)
+    if model.languages:
+        return keep_identified(docs, model)
+    message = "No row has a lang and %s names no model, so no document is dropped for its language."
+    logging.getLogger("driftmap").warning(message, LANGUAGE_MODEL_SETTING)
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,8 +91,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, saving each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = settle(apply_stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's ``documents``, saving each result as Parquet for the next.
+
+    The tables on the way hold personal data and the way back from its surrogates. So a stage's own go when
+    it ends, and only the last result outlives the run, whether that succeeds or fails.
+    """
+    docs, result_path = read_table(spark, sf_dir, "documents"), fresh_path(spark)
+    with disposable_scratch(spark):
+        paths = [*(fresh_path(spark) for _ in STAGES[1:]), result_path]
+        for (_, apply_stage), path in zip(STAGES, paths):
+            with disposable_scratch(spark):
+                docs = settle(apply_stage(spark, docs, sf_dir), path)
     return docs

@@ -13,14 +13,14 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1"}
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a compressed table in the shared folder, and read them back.
+def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute rows once into a new compressed table, by default in the shared folder, and read them back.
 
     Spark drops the step's shuffle files as soon as the table is written. They would otherwise stay
     until a garbage collection, and a job's steps would add up on disk.
     """
     spark = rows.sparkSession
-    path = fresh_path(spark)
+    path = path or fresh_path(spark)
     with settings(spark, {_SHUFFLE_CLEANUP: "true"}):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

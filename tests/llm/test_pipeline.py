@@ -3,9 +3,14 @@
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from driftmap.files import names_in
+from driftmap.llm import jobs
 from driftmap.llm.staging import settle
+from driftmap.scratch import shared_folder
+from driftmap.session import settings
 from driftmap.sources.tables import read_table
 from tests import builders as build
 
@@ -49,6 +54,33 @@ def test_each_stage_takes_effect_and_keeps_the_clean_documents(spark, tmp_path):
     assert {(row.n_entities, row.score) for row in cleaned.values()} == {("extra", "extra")}
 
 
-def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
+def test_an_empty_corpus_passes_through_every_stage_and_only_the_result_remains(spark, tmp_path):
+    before = set(names_in(spark, shared_folder(spark)))
     packed = corpus_pipeline.run(spark, data_folder(tmp_path, {}, prose(30)))
     assert packed.count() == 0 and {"doc_id", "sequence_id", "offset"} <= set(packed.columns)
+    (left,) = set(names_in(spark, shared_folder(spark))) - before
+    assert left in packed.inputFiles()[0]
+
+
+@pytest.mark.parametrize("name, n_rows", zip(dict(corpus_pipeline.STAGES), [6, 8, 8, 8, None]))
+def test_each_stage_alone_takes_odd_rows(spark, tmp_path, name, n_rows):
+    repeated, tied = prose(20), prose(9)
+    texts = [(1, None), (2, ""), (3, repeated), (3, repeated), (None, prose(20)), (4, prose(100_000))]
+    texts += [(5, tied), (6, tied[::-1])]
+    rows = [(doc_id, text, "aa" if doc_id == 4 else None, None, None, None, "extra") for doc_id, text in texts]
+    docs = build.frame(spark, rows, DOCUMENTS)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_folder(tmp_path, {}, prose(30)))
+    if n_rows:
+        assert (result.dtypes, result.count()) == (docs.dtypes, n_rows)
+    else:
+        assert result.where("piece = 0").count() == len(rows)
+
+
+def test_an_unlabelled_corpus_is_kept_with_a_warning_or_judged_by_a_stored_model(spark, tmp_path, caplog):
+    data_dir = data_folder(tmp_path, {1: prose(200)}, "")
+    jobs.language_model(spark, data_dir).write.parquet(f"{tmp_path}/model")
+    docs = build.frame(spark, [(1, prose(20)), (2, "ελληνικά"), (3, "123")], DOCUMENTS)
+    assert corpus_pipeline.filter_by_language(spark, docs, data_dir).count() == 2
+    assert "No row has a lang" in caplog.text
+    with settings(spark, {corpus_pipeline.LANGUAGE_MODEL_SETTING: f"{tmp_path}/model"}):
+        assert [row.doc_id for row in corpus_pipeline.filter_by_language(spark, docs, data_dir).collect()] == [1]
