@@ -10,6 +10,7 @@ from driftmap.operators.relational import join_lookup
 from driftmap.session import settings
 
 SCORE_SCALE = 1000
+HEATS = 1024
 
 _PHRASE = ["lang", "phrase"]
 
@@ -54,10 +55,16 @@ def score_collocations(phrases: DataFrame, absorbing_percent: int = 100) -> Data
 
 
 def top_collocations(scored: DataFrame, top: int = 2000) -> DataFrame:
-    """Each language's ``top`` phrases with their ``rank``: by score, then count, then the phrase's bytes."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    """Each language's ``top`` phrases with their ``rank``: by score, then count, then the phrase's bytes.
+
+    They are first ranked in ``HEATS``, so the task that has a language sees ``HEATS * top`` rows at most.
+    """
+    best = scored
+    for group in (["lang", F.pmod(F.xxhash64("phrase"), HEATS)], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     with settings(scored.sparkSession, {_EARLY_LIMIT: str(top)}):
-        best = settle(scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top))
+        best = settle(best)
     return best.select("lang", F.col("rank").cast("long"), *scored.drop("lang").columns)
 
 
