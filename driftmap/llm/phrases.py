@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftmap.llm.arrays import hash_order, runs, scramble
+from driftmap.llm.arrays import hash_order, runs, scramble, to_lists
 from driftmap.llm.language import UNDETERMINED
 from driftmap.llm.ngram_tables import SHARD_NGRAMS, ExplodedNgrams, word_blocks
 from driftmap.llm.staging import parts_for, settle
@@ -33,6 +33,7 @@ from driftmap.llm.words import Words, clean_text, spelled_words, text_chunks
 from driftmap.operators.bloom import BIT_CHOICES, BloomFilter
 from driftmap.operators.relational import union_all
 from driftmap.scratch import measured
+from driftmap.session import task_count
 
 # No phrase reaches across one of these characters.
 CLAUSE_END = r"[.,;:!?\x0A-\x0D]"
@@ -43,6 +44,10 @@ _WIDTH_MASK = 15
 # A pass is sized for the places where its phrases start, and for this share of all that filters let through.
 _MISTAKEN_SHARE = 0.05
 
+# About how many spelled phrases a task holds before it sends them on.
+HELD_PHRASES = 1 << 19
+
+_PHRASE = ["lang", "phrase", "n_words"]
 _COUNTS = "lang string, phrase string, n_words int, count long"
 
 
@@ -82,15 +87,18 @@ def frequent_phrases(
     language = F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)))
     texts = documents.select(language.alias("lang"), clean_text())
     hashes = union_all(list(counting_passes(texts, min_count, max_words, mining)))
-    frequent = _shared_filter(hashes, hashes.count(), mining)
+    n_frequent = hashes.count()
+    frequent = _shared_filter(hashes, n_frequent, mining)
+    shards = max(task_count(documents.sparkSession), parts_for(n_frequent, HELD_PHRASES))
+    spell = partial(_spelled_runs, frequent, max_words, shards)
     counts = settle(
-        texts.mapInArrow(partial(_spelled_counts, frequent, max_words), _COUNTS)
-        .groupBy("phrase", "lang", "n_words")
-        .agg(F.sum("count").alias("count"))
+        texts.mapInArrow(spell, f"shard int, run array<struct<{_COUNTS}>>")
+        .repartitionById(shards, "shard")
+        .mapInArrow(_add_up_runs, _COUNTS)
         .where(F.col("count") >= min_count)
     )
     frequent.destroy()
-    return counts.select("lang", "phrase", "n_words", "count")
+    return counts
 
 
 def counting_passes(texts: DataFrame, min_count: int, max_words: int, mining: Mining) -> Iterator[DataFrame]:
@@ -135,6 +143,18 @@ def _is_in(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return is_set.astype(bool)
 
 
+def _first_admitting(filters: Sequence[np.ndarray], hashes: np.ndarray) -> np.ndarray:
+    numbers, unknown = np.full(len(hashes), len(filters) + 1, np.int8), np.arange(len(hashes))
+    for number, words in enumerate(filters, start=1):
+        found = _is_in(words, hashes[unknown])
+        numbers[unknown[found]], unknown = number, unknown[~found]
+    return numbers
+
+
+def _tagged(chained: np.ndarray, width: int) -> np.ndarray:
+    return chained.view(np.int64) & ~_WIDTH_MASK | width
+
+
 def _grown(words: Words, max_words: int, filters: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
     """For one number of words after the other, the phrases whose two longest parts the filters admit.
 
@@ -142,15 +162,14 @@ def _grown(words: Words, max_words: int, filters: Sequence[np.ndarray]) -> Itera
     many to admit them too, which is one too many if none does. Without filters all phrases grow.
     """
     symbols, has_next = words.hashes().view(np.uint64), np.append(words.places()[1:] > 0, False)
-    starts, chained, opened = np.arange(len(symbols)), scramble(symbols), np.ones(len(symbols), np.int8)
+    distinct = scramble(words.vocabulary.view(np.uint64))
+    starts, chained, opened = np.arange(len(symbols)), distinct[words.codes], np.ones(len(symbols), np.int8)
     for width in range(1, max_words + 1):
-        hashes = chained.view(np.int64) & ~_WIDTH_MASK | width
-        needed = np.full(len(hashes), len(filters) + 1, np.int8)
-        unknown = np.arange(len(hashes))
-        for number, own in enumerate(filters, start=1):
-            found = _is_in(own, hashes[unknown])
-            needed[unknown[found]], unknown = number, unknown[~found]
-        needed = np.maximum(needed, opened)
+        hashes = _tagged(chained, width)
+        if width == 1:
+            needed = _first_admitting(filters, _tagged(distinct, width))[words.codes]
+        else:
+            needed = np.maximum(_first_admitting(filters, hashes), opened)
         yield starts, hashes, opened, needed
         opened = np.maximum(needed[:-1], needed[1:])
         overlap = (np.diff(starts) == 1) & has_next[starts[:-1]]
@@ -172,21 +191,55 @@ def _newly_opened(shared: Sequence[Broadcast], max_words: int, words: Words) ->
     return np.concatenate([hashes[opened == len(shared)] for _, hashes, opened, _ in levels])
 
 
-def _spelled_counts(
-    frequent: Broadcast, max_words: int, batches: Iterable[pa.RecordBatch]
+def _spelled_runs(
+    frequent: Broadcast, max_words: int, shards: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def counted(language: pa.Scalar, phrases: pa.Array, width: int, counts: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.repeat(language, len(counts)), phrases, np.full(len(counts), width, np.int32), counts]
-        return pa.record_batch(columns, names=["lang", "phrase", "n_words", "count"])
-
-    for chunk in text_chunks(batches):
-        for language in chunk["lang"].unique():
-            words, spellings = _clause_words(chunk["text"].filter(pc.equal(chunk["lang"], language)))
-            yield counted(language, pa.array([""]), 0, np.array([len(words.codes)]))
-            levels = _grown(words, max_words, [frequent.value])
-            for width, (starts, hashes, _, needed) in enumerate(levels, start=1):
-                starts = starts[needed == 1][hash_order(hashes[needed == 1])]
-                codes = [words.codes[starts + place] for place in range(width)]
-                firsts, counts = runs(*codes)
-                phrases = pc.binary_join_element_wise(*[spellings.take(own[firsts]) for own in codes], " ")
-                yield counted(language, phrases, width, counts)
+    """A task's counts of the admitted phrases, added up and then cut into one run for each shard."""
+    counts = (own for chunk in text_chunks(batches) for own in _spelled_counts(frequent.value, max_words, chunk))
+    for totals in _added_up(counts, ["hash", *_PHRASE], HELD_PHRASES):
+        shard = (totals["hash"].to_numpy() >> 32) % shards
+        order = np.argsort(shard)
+        starts, sizes = runs(shard[order])
+        entries = totals.select([*_PHRASE, "count"]).take(order).to_struct_array().combine_chunks()
+        yield pa.record_batch({"shard": shard[order[starts]].astype(np.int32), "run": to_lists(entries, sizes)})
+
+
+def _spelled_counts(frequent: np.ndarray, max_words: int, chunk: pa.RecordBatch) -> Iterator[pa.Table]:
+    def table(language: pa.Scalar, width: int, hashes: Sequence, phrases: Sequence, counts: Sequence) -> pa.Table:
+        constants = {"lang": pa.repeat(language, len(counts)), "n_words": np.full(len(counts), width, np.int32)}
+        return pa.table({"hash": hashes, "phrase": phrases, "count": counts, **constants})
+
+    for language in chunk["lang"].unique():
+        words, spellings = _clause_words(chunk["text"].filter(pc.equal(chunk["lang"], language)))
+        yield table(language, 0, [0], [""], [len(words.codes)])
+        for width, (starts, hashes, _, needed) in enumerate(_grown(words, max_words, [frequent]), start=1):
+            admitted = np.flatnonzero(needed == 1)
+            admitted = admitted[hash_order(hashes[admitted])]
+            codes = [words.codes[starts[admitted] + place] for place in range(width)]
+            firsts, counts = runs(*codes)
+            phrases = pc.binary_join_element_wise(*[spellings.take(own[firsts]) for own in codes], " ")
+            yield table(language, width, hashes[admitted[firsts]], phrases, counts)
+
+
+def _add_up_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = (pa.Table.from_struct_array(batch["run"].flatten()) for batch in batches)
+    return (batch for totals in _added_up(entries, _PHRASE, math.inf) for batch in totals.to_batches())
+
+
+def _added_up(tables: Iterable[pa.Table], keys: list[str], most_rows: float) -> Iterator[pa.Table]:
+    """The total ``count`` of each key. Once there are more than ``most_rows`` keys, a new table is begun."""
+
+    def summed(some: list[pa.Table]) -> pa.Table:
+        totals = pa.concat_tables(some).group_by(keys, use_threads=False).aggregate([("count", "sum")])
+        return totals.rename_columns({"count_sum": "count"}).select(some[0].column_names)
+
+    held, n_waiting = [], 0
+    for table in tables:
+        held.append(table)
+        n_waiting += len(table)
+        if n_waiting > HELD_PHRASES:
+            held, n_waiting = [summed(held)], 0
+            if len(held[0]) > most_rows:
+                yield held.pop()
+    if held:
+        yield summed(held)

@@ -3,10 +3,13 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from driftmap.llm import jobs, jobs_sql
+from driftmap.llm import jobs, jobs_sql, phrases
 from driftmap.llm.collocations import score_collocations, top_collocations
 from driftmap.llm.phrases import Mining, counting_passes, frequent_phrases
 from tests.builders import frame
@@ -75,6 +78,15 @@ def test_all_frequent_phrases_are_found_whatever_the_sample(spark, rows, mining)
     assert_same_rows(found, as_rows(count_all(rows)))
 
 
+@pytest.mark.parametrize("held", [1, 200, 1500, 10**6])
+def test_a_task_loses_no_count_however_little_it_may_hold(rows, monkeypatch, held):
+    monkeypatch.setattr(phrases, "HELD_PHRASES", held)
+    batches = [pa.record_batch({"lang": [lang or "und"], "text": [text or ""]}) for text, lang in rows]
+    admitting_all = SimpleNamespace(value=np.array([-1]))
+    totals = pa.Table.from_batches(phrases._add_up_runs(phrases._spelled_runs(admitting_all, 5, 3, batches)))
+    assert_same_rows(zip(*totals.to_pydict().values()), as_rows(count_all(rows, min_count=0)))
+
+
 @pytest.mark.parametrize("share, passes", [(1, [15]), (0, [5, 4, 3, 2, 1])])
 def test_only_failures_of_the_border_cause_further_passes(spark, share, passes):
     texts = frame(spark, [(f"one two three four five. rare{number}",) for number in range(4)], "text STRING")
