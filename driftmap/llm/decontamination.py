@@ -224,7 +224,9 @@ def _indexes(items: pa.Table, postings: pa.Table) -> Iterator[tuple[tuple, pa.Ta
         yield tuple(invert(own["term"].to_numpy(), numbers, own["weight"].to_numpy(), len(alike))), alike
 
 
-def _search(shared: Broadcast, criteria: Criteria, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(
+    shared: Broadcast, criteria: Criteria, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         words = folded_words(chunk["text"])
         for index, items in shared.value:

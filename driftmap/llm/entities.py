@@ -64,6 +64,7 @@ _ASSIGNED = r"""["']?[ \t]*+(?::=|=>|:|=(?!=))[ \t]*+"""
 _LABEL = f"[A-Za-z]*?(?i:{PASSWORD_LABELS}|{TOKEN_LABELS}){_ASSIGNED}"
 _NO_PLACEHOLDER = r"(?!(?i:null|none|true|false)\b|[$%]?\{|<\w+>|[A-Za-z_.]++[(\[])"
 _UP_TO_A_BLANK = rf"(?=[^\s{_ALNUM}]*+[{_ALNUM}])\S*[^\s.,;]"
+_UP_TO_A_QUOTE = rf'(?=[^"\n{_ALNUM}]*+[{_ALNUM}])(?:[^"\\\n]++|\\.)++'
 _COUNTRY = rf"\+(?>{SHORT_CALLING_CODES}|\d{{3}})[ .-]?(?:\(0\) ?)?"
 _CARD = r"(?<!\d\.)(?:\d{16}|\d{4}(?:[ -]\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"
 _IBAN = "|".join(
@@ -74,10 +75,7 @@ _IBAN = "|".join(
 # The first form that fits is taken.
 FORMS = (
     Form("email", "", rf"{_LOCAL_PART}@(?:[{_ALNUM}-]++\.){{1,16}}(?:[A-Za-z]{{2,}}+|\p{{L}}{{2,}}+)"),
-    *(
-        Form("secret", _LABEL + quote, rf"(?=[^{quote}\n{_ALNUM}]*+[{_ALNUM}])(?:[^{quote}\\\n]++|\\.)++", quote)
-        for quote in "\"'"
-    ),
+    *(Form("secret", _LABEL + quote, _UP_TO_A_QUOTE.replace('"', quote), quote) for quote in "\"'"),
     Form("secret", f"[A-Za-z]*?(?i:{PASSWORD_LABELS}){_ASSIGNED}", _NO_PLACEHOLDER + _UP_TO_A_BLANK),
     # After "token" or "secret", a plain word is no secret.
     Form("secret", _LABEL, rf"(?=\S{{16}}|(?=\S{{6}})[^\s\d]*+\d){_NO_PLACEHOLDER}{_UP_TO_A_BLANK}"),
@@ -107,7 +105,9 @@ FORMS = (
 )
 
 # Every entity has a digit or one of these signs close to its start, and ordinary words fail this fast.
-_WORTH_TRYING = r"(?=[^\s\d@:=+(]{0,255}+(?:\S|[ \t]++(?:[\d:=#]|(?i:key|no|number|id)\b))|Bearer |BEGIN |AKIA|gh._)"
+_WORTH_TRYING = (
+    r"(?=[^\s\d@:=+(]{0,255}+(?:\S|[ \t]++(?:[\d:=#]|(?i:key|no|number|id)\b))|Bearer |BEGIN |AKIA|gh._)"
+)
 _ANY_FORM = "|".join(f"(?:{form.lead})(?:{form.value})(?={form.sequel})" for form in FORMS)
 
 

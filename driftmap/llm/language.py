@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from driftmap.llm.arrays import from_lists, offsets_of, owners_of, ranges, slices, sums, to_lists
 from driftmap.llm.scripts import N_CLASSES, ScriptedWords, character_classes, scripted_words
-from driftmap.llm.staging import settle
+from driftmap.llm.staging import parts_for, settle
 from driftmap.llm.words import CHUNK_BYTES, clean_text, ngram_hashes, text_chunks
 from driftmap.operators.relational import join_lookup
 
@@ -70,7 +70,8 @@ def count_features(documents: DataFrame, rows_per_language: int = 5000) -> DataF
     may be any number. A hash of id and text draws about ``rows_per_language`` from each language that has
     more, and equal texts count once. A language without any letter is not learned. Other columns are ignored.
     """
-    labelled = documents.select("doc_id", "text", F.col("lang").cast("string")).dropna(subset=["text", "lang"])
+    labelled = documents.select("doc_id", "text", F.col("lang").cast("string"))
+    labelled = labelled.dropna(subset=["text", "lang"])
     entries = F.sort_array(F.collect_list(F.struct("feature", "count")))
     return (
         join_lookup(labelled, settle(labelled.groupBy("lang").count()), ["lang"])
@@ -148,7 +149,8 @@ def best_spans(
         firsts, behind, lanes = starts[blocks], at_entry[:, blocks], np.arange(len(blocks))
         # A span that began in an earlier block has -1 for its start, until all blocks are settled.
         entered = np.broadcast_to(np.where(continues[blocks], -1, firsts), behind.shape)
-        for step, unfinished in enumerate((len(blocks) - np.cumsum(np.bincount(sizes[blocks])))[:-1].tolist()):
+        longer_than = len(blocks) - np.cumsum(np.bincount(sizes[blocks]))
+        for step, unfinished in enumerate(longer_than[:-1].tolist()):
             at, behind, lanes = firsts[:unfinished] + step, behind[:, :unfinished], lanes[:unfinished]
             entered = np.where(behind < -penalty, at, entered[:, :unfinished])
             behind = np.maximum(behind, -penalty) + scores.take(codes[at], axis=1)
@@ -159,8 +161,8 @@ def best_spans(
         is_stale = continues[following] & (at_entry[:, following] != behind).any(axis=0)
         began_at_exit[:, blocks[lanes]], blocks = entered, following[is_stale]
         at_entry[:, blocks] = behind[:, is_stale]
-    carried = np.flatnonzero(began < 0)
-    began[carried] = np.maximum.accumulate(began_at_exit, axis=1)[labels[carried], owners_of(sizes)[carried] - 1]
+    carried, began_at_exit = np.flatnonzero(began < 0), np.maximum.accumulate(began_at_exit, axis=1)
+    began[carried] = began_at_exit[labels[carried], owners_of(sizes)[carried] - 1]
 
     is_last = np.zeros(offsets[-1], bool)
     stops, floors = offsets[1:][counts > 0], offsets[:-1][counts > 0]
@@ -177,7 +179,7 @@ def _language_of_text(spark: SparkSession, model: LanguageModel) -> Column:
     @F.arrow_udf(_RESULT)
     def language_of(texts: pa.Array) -> pa.Array:
         own_model = LanguageModel(*shared.value)
-        chunk_bytes = CHUNK_BYTES * _FULL_CHUNK_LANGUAGES // max(len(own_model.languages), _FULL_CHUNK_LANGUAGES)
+        chunk_bytes = CHUNK_BYTES // parts_for(len(own_model.languages), _FULL_CHUNK_LANGUAGES)
         parts = slices(pc.binary_length(texts).to_numpy(), chunk_bytes)
         return pa.concat_arrays([_identify(texts[part], own_model) for part in parts])
 

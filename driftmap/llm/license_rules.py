@@ -12,7 +12,9 @@ from typing import NamedTuple
 UNRATED = "unrated"
 
 # From the least to the most restrictive.
-CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", UNRATED, "restricted", "proprietary")
+CATEGORIES = (
+    "public_domain", "permissive", "weak_copyleft", "copyleft", UNRATED, "restricted", "proprietary"
+)
 
 # The identifier of a sentence that is about licensing but is none of the known ones.
 UNKNOWN = "unknown"
@@ -132,7 +134,9 @@ _NAME_BEFORE_ANOTHER = (
 
 # A negation reaches a grant across auxiliaries, adverbs and participles, or across verbs and their object.
 # Any other word, like "but" or "except", ends it.
-_NEGATION = r"not|never|no longer|cannot|\w+n t|neither|nor|(?:no part|none|nothing)(?: \S+){0,5}? (?:is|are|may)"
+_NEGATION = (
+    r"not|never|no longer|cannot|\w+n t|neither|nor|(?:no part|none|nothing)(?: \S+){0,5}? (?:is|are|may)"
+)
 _USING = "use|copy|modify|(?:re)?distribute|(?:re|sub)?license|release|publish|offer|provide|share"
 _BRIDGE = (
     r"(?: (?:be|been|being|to|yet|or|and|for|use|made|available|falls?|(?!only)\w+ly|\w+ed))*?"
@@ -140,13 +144,14 @@ _BRIDGE = (
 )
 _NAMES = rf"{_LISTED}(?: licenses?)?(?: (?:and|n?or) (?:under )?(?:the |an? )?{_LISTED}(?: licenses?)?)*"
 _DATED = r"(?: \d\d?)? (?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)[a-z]* \d{4}"
+_TITLE = rf"^(?=(?:\S+ ){{1,5}}license)(?:the )?({_LISTED})(?: license)?(?={_DATED}|$)"
 
 # Rewrites that turn the other ways to grant a licence into "identifier <name>", and take denied ones out.
 REWORDINGS = (
     (r"creativecommons org licenses ", "identifier cc "),
     (r"creativecommons org publicdomain zero", "identifier cc0"),
     (r"(?:opensource|spdx) org licenses? ", "identifier "),
-    (rf"^(?=(?:\S+ ){{1,5}}license)(?:the )?({_LISTED})(?: license)?(?={_DATED}|$)", "titled terms identifier $1"),
+    (_TITLE, "titled terms identifier $1"),
     (rf"(^|\b(?:is|are|an?|dual|not|\w+n t) )({_LISTED}) licensed\b(?! (?:the|its|an?) )", "$1identifier $2"),
     (rf"\blicense(?: (?:of|for)(?: \S+){{1,4}}?)? is (?:the |an? )?(?={_LISTED}(?!\S))", "identifier "),
     (rf"\b(?:{_NEGATION}){_BRIDGE} {_UNDER}{_NAMES}(?!\S)", "denied terms"),

@@ -59,7 +59,8 @@ SEQUELS = [" said", " says", " wrote", " told", " asked", " replied", " was born
 # Capitalised words that begin no name, and those that make a place or a body of one.
 NO_FIRST_WORDS = (
     "A After An And As At Because Before But By Dear For From He Hello Hi His Her However If In It Its Later "
-    "My Now Of On Our President She Since So That The Their Then These This To Today When While With Yesterday"
+    "My Now Of On Our President She Since So That The Their Then These This To Today When While "
+    "With Yesterday"
 ).split()
 NO_LAST_WORDS = (
     "Airport Avenue Bank Bay Bridge City College Company Council County Court Department Foundation Group "
@@ -78,6 +79,7 @@ def _any(words: Iterable[str]) -> str:
 
 
 _ALL_TITLES = [title for titles in TITLES.values() for title in titles]
+_TITLE = _any(_ALL_TITLES)
 _WORD = r"(?:Mc|Mac|O['’])?\p{Lu}\p{Ll}++"
 _NAME = f"{_WORD}(?:-{_WORD})?"
 _GIVEN = _any(map(str.capitalize, ALL_GIVEN_NAMES))
@@ -85,11 +87,11 @@ _PARTICLE = f"(?:{_any(PARTICLES)} )?"
 _BEFORE_LAST = rf"(?:\p{{Lu}}\. ?){{0,3}}{_PARTICLE}"
 _NO_PLACE = rf"(?! ?{_any(NO_LAST_WORDS)}\b)"
 _FIRST = rf"(?!{_any([*NO_FIRST_WORDS, *_ALL_TITLES])} ){_NAME} "
-_LAST = rf"{_BEFORE_LAST}{_NO_PLACE}(?!{_any(_ALL_TITLES)}\b){_NAME}{WORD_END}{_NO_PLACE}"
+_LAST = rf"{_BEFORE_LAST}{_NO_PLACE}(?!{_TITLE}\b){_NAME}{WORD_END}{_NO_PLACE}"
 _TWO_CAPITALISED_WORDS = rf"(?=\p{{Lu}}){WORD_START}(?=[\p{{L}}-]++\.? {_PARTICLE}\p{{Lu}})"
 _PERSON = _TWO_CAPITALISED_WORDS + _any(
     [
-        rf"(?:{_any(_ALL_TITLES)}\.? ){{1,3}}(?:(?:{_GIVEN} ){{1,2}}|{_NAME} )?{_BEFORE_LAST}{_NAME}{WORD_END}",
+        rf"(?:{_TITLE}\.? ){{1,3}}(?:(?:{_GIVEN} ){{1,2}}|{_NAME} )?{_BEFORE_LAST}{_NAME}{WORD_END}",
         rf"({_GIVEN}) (?!\1{WORD_END})(?:{_GIVEN} )?{_LAST}",
         rf"{_FIRST}(?={_BEFORE_LAST}{_any(FAMILY_NAMES)}{WORD_END}){_LAST}",
         rf"{_FIRST}{_LAST}(?={_any(SEQUELS)}\b)",
@@ -105,18 +107,21 @@ def people_in(text: Column) -> Column:
 
 def possible_people(text: Column) -> Column:
     """All distinct pairs of capitalised words that would be a name if the first were a given name."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"{_TWO_CAPITALISED_WORDS}(?=({_FIRST}{_LAST}))"), 1))
+    pattern = f"{_TWO_CAPITALISED_WORDS}(?=({_FIRST}{_LAST}))"
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
 
 
 def name_words(people: Column) -> Column:
     """The distinct words of some names."""
-    return F.array_except(F.regexp_extract_all(F.array_join(people, ";"), F.lit(_WORD), 0), F.lit(_ALL_TITLES))
+    words = F.regexp_extract_all(F.array_join(people, ";"), F.lit(_WORD), 0)
+    return F.array_except(words, F.lit(_ALL_TITLES))
 
 
 def addressed_as(gender: str, people: Column) -> Column:
     """The given names, in lower case, that follow a title of this gender."""
     pattern = rf"\b{_any(TITLES[gender])}\.? (?:{_any(TITLES[None])}\.? )*+({_WORD})[ -]"
-    return F.transform(F.regexp_extract_all(F.array_join(people, ";"), F.lit(pattern), 1), lambda name: F.lower(name))
+    names = F.regexp_extract_all(F.array_join(people, ";"), F.lit(pattern), 1)
+    return F.transform(names, lambda name: F.lower(name))
 
 
 def name_pattern(words: Column) -> Column:

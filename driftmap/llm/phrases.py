@@ -195,18 +195,26 @@ def _spelled_runs(
     frequent: Broadcast, max_words: int, shards: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A task's counts of the admitted phrases, added up and then cut into one run for each shard."""
-    counts = (own for chunk in text_chunks(batches) for own in _spelled_counts(frequent.value, max_words, chunk))
+    counts = (
+        own for chunk in text_chunks(batches) for own in _spelled_counts(frequent.value, max_words, chunk)
+    )
     for totals in _added_up(counts, ["hash", *_PHRASE], HELD_PHRASES):
         shard = (totals["hash"].to_numpy() >> 32) % shards
         order = np.argsort(shard)
         starts, sizes = runs(shard[order])
         entries = totals.select([*_PHRASE, "count"]).take(order).to_struct_array().combine_chunks()
-        yield pa.record_batch({"shard": shard[order[starts]].astype(np.int32), "run": to_lists(entries, sizes)})
+        yield pa.record_batch(
+            {"shard": shard[order[starts]].astype(np.int32), "run": to_lists(entries, sizes)}
+        )
 
 
 def _spelled_counts(frequent: np.ndarray, max_words: int, chunk: pa.RecordBatch) -> Iterator[pa.Table]:
-    def table(language: pa.Scalar, width: int, hashes: Sequence, phrases: Sequence, counts: Sequence) -> pa.Table:
-        constants = {"lang": pa.repeat(language, len(counts)), "n_words": np.full(len(counts), width, np.int32)}
+    def table(
+        language: pa.Scalar, width: int, hashes: Sequence, phrases: Sequence, counts: Sequence
+    ) -> pa.Table:
+        constants = {
+            "lang": pa.repeat(language, len(counts)), "n_words": np.full(len(counts), width, np.int32)
+        }
         return pa.table({"hash": hashes, "phrase": phrases, "count": counts, **constants})
 
     for language in chunk["lang"].unique():

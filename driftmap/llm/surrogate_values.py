@@ -68,7 +68,9 @@ _GIVEN_NAMES = {
         r".": ("dlmnrstv", "aeio", ("bert", "nando", "mund", "fred", "rick")),
     },
 }
-_INVENTED_NAMES = {"family_name": _FAMILY_NAMES, **{f"{gender}_name": own for gender, own in _GIVEN_NAMES.items()}}
+_INVENTED_NAMES = {
+    "family_name": _FAMILY_NAMES, **{f"{gender}_name": own for gender, own in _GIVEN_NAMES.items()}
+}
 
 _IPV6_GROUPS = 8
 

@@ -129,10 +129,8 @@ def _described_mentions(found: DataFrame) -> DataFrame:
 
 def _with_genders(mentions: DataFrame, found: DataFrame, given_names: DataFrame | None) -> DataFrame:
     """Take a word for a given name of some gender everywhere, if a title or the table says so anywhere."""
-    evidence = [
-        found.select(F.explode(addressed_as(gender, F.col("people"))).alias("identity"), F.lit(gender).alias("gender"))
-        for gender in GENDERS
-    ]
+    titled = (found.select(F.explode(addressed_as(own, F.col("people"))), F.lit(own)) for own in GENDERS)
+    evidence = [names.toDF("identity", "gender") for names in titled]
     if given_names is not None:
         evidence.append(given_names.where(F.col("gender").isin(*GENDERS)))
     genders = settle(union_all(evidence).groupBy("identity").agg(F.min("gender").alias("gender")))

@@ -117,7 +117,9 @@ def test_every_verdict_is_that_of_the_document_and_the_item_alone(spark, criteri
 
 
 def test_no_documents_give_no_rows(spark):
-    assert contamination(corpus.documents(spark, []), build.frame(spark, [(1, "a b c", "d")], ITEMS)).isEmpty()
+    assert contamination(
+        corpus.documents(spark, []), build.frame(spark, [(1, "a b c", "d")], ITEMS)
+    ).isEmpty()
 
 
 def test_a_threshold_that_would_retrieve_everything_is_refused():

@@ -82,7 +82,9 @@ def test_each_listed_slot_is_where_the_listing_says(spark, sample_dir, tmp_path)
 
 def test_the_command_line_keeps_an_archive_and_its_listing(spark, sample_dir, tmp_path):
     root = mounted(spark, tmp_path)
-    cli.main(["warc_archive", sample_dir, "--output-dir", f"{root}/warc", "--save-to", f"{root}/list"], commands())
+    cli.main(
+        ["warc_archive", sample_dir, "--output-dir", f"{root}/warc", "--save-to", f"{root}/list"], commands()
+    )
     expected = []
     for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():
         payload = page["html"].encode()

@@ -26,7 +26,9 @@ AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND. '
 GPL = """// This program is free software; you can redistribute it and/or modify it under
 // the terms of the GNU General Public License as published by the Free Software
 // Foundation; either version 2 of the License, or (at your option) any later version."""
-LGPL_TEXT = "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nYou may convey a copy under the GNU GPL."
+LGPL_TEXT = "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nOr convey it under the GNU GPL."
+MPL_TEXT = "MOZILLA PUBLIC LICENSE\nVersion 1.1\n\n1. Definitions. Copyright (C) ____. All Rights Reserved."
+PSF_TEXT = "PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2\n---\n\nIts notice, All Rights Reserved, stays."
 UNRATED = "/* SPDX-License-Identifier: (Made-Up-1.2 WITH Some-exception) AND MIT */"
 TIED = "SPDX-License-Identifier: MIT OR Zlib OR ISC"
 
@@ -78,8 +80,8 @@ CASES = {
     "It runs under Python 2.0 without a license.": [],
     UNRATED: ["Made-Up-1.2", "MIT"],
     LGPL_TEXT: ["LGPL-3.0-only"],
-    "MOZILLA PUBLIC LICENSE\nVersion 1.1\n\n1. Definitions. Copyright (C) ____. All Rights Reserved.": ["MPL-1.1"],
-    "PYTHON SOFTWARE FOUNDATION LICENSE VERSION 2\n---\n\nIts notice, All Rights Reserved, stays.": ["PSF-2.0"],
+    MPL_TEXT: ["MPL-1.1"],
+    PSF_TEXT: ["PSF-2.0"],
     'The "Artistic License"\n\nPreamble': ["Artistic"],
     TIED: ["MIT", "Zlib", "ISC"],
     "She studied at MIT and has a driving license. The apache flew under the bridge.": [],

@@ -67,7 +67,9 @@ def test_each_stage_alone_takes_odd_rows(spark, tmp_path, name, n_rows):
     repeated, tied = prose(20), prose(9)
     texts = [(1, None), (2, ""), (3, repeated), (3, repeated), (None, prose(20)), (4, prose(100_000))]
     texts += [(5, tied), (6, tied[::-1])]
-    rows = [(doc_id, text, "aa" if doc_id == 4 else None, None, None, None, "extra") for doc_id, text in texts]
+    rows = [
+        (doc_id, text, "aa" if doc_id == 4 else None, None, None, None, "extra") for doc_id, text in texts
+    ]
     docs = build.frame(spark, rows, DOCUMENTS)
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_folder(tmp_path, {}, prose(30)))
     if n_rows:
@@ -83,4 +85,6 @@ def test_an_unlabelled_corpus_is_kept_with_a_warning_or_judged_by_a_stored_model
     assert corpus_pipeline.filter_by_language(spark, docs, data_dir).count() == 2
     assert "No row has a lang" in caplog.text
     with settings(spark, {corpus_pipeline.LANGUAGE_MODEL_SETTING: f"{tmp_path}/model"}):
-        assert [row.doc_id for row in corpus_pipeline.filter_by_language(spark, docs, data_dir).collect()] == [1]
+        assert [
+            row.doc_id for row in corpus_pipeline.filter_by_language(spark, docs, data_dir).collect()
+        ] == [1]

@@ -64,12 +64,18 @@ def test_navigation_equals_a_walk_with_a_stack(runs):
 def test_the_trie_is_the_same_however_it_is_cut(spark, configure, shard_turns, piece_turns):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = random.Random(5)
-    said = [("user", "hello there"), ("bot", "hello there"), (None, None), ("", ""), ("a", "b c"), ("ab", " c")]
+    said = [
+        ("user", "hello there"), ("bot", "hello there"), (None, None), ("", ""), ("a", "b c"), ("ab", " c")
+    ]
     conversations = {
-        conv_id: chance.choices(said, [8, 2, 1, 1, 1, 1], k=chance.randrange(9)) for conv_id in range(-20, 150)
+        conv_id: chance.choices(
+            said, [8, 2, 1, 1, 1, 1], k=chance.randrange(9)
+        ) for conv_id in range(-20, 150)
     }
     conversations |= {conv_id: [said[0], ("bot", "x y\tz\x0b")] for conv_id in range(990, 1040)}
-    conversations |= {conv_id: [("user", "long " * 100_000 + str(conv_id % 2))] for conv_id in (201, 202, 203)}
+    conversations |= {
+        conv_id: [("user", "long " * 100_000 + str(conv_id % 2))] for conv_id in (201, 202, 203)
+    }
     rows = [
         (conv_id, 10 * place - 25 if place else None, *turn)
         for conv_id, turns in conversations.items()
