@@ -79,11 +79,11 @@ def with_folder_columns(footers: DataFrame, folders: DataFrame) -> DataFrame:
         own = column.withField("is_partition_column", F.lit(False))
         return F.when(level.isNull(), own).otherwise(from_folder(level))
 
-    further = F.filter(named, lambda level: ~F.exists(stored, is_like(level)))
-    columns = F.concat(F.transform(stored, from_file), F.coalesce(F.transform(further, from_folder), F.array()))
+    further = F.transform(F.filter(named, lambda level: ~F.exists(stored, is_like(level))), from_folder)
+    columns = F.concat(F.transform(stored, from_file), F.coalesce(further, F.array()))
     return (
         join_lookup(footers, folders, ["table_name", "folder"], "left")
-        .withColumn("columns", columns)
+        .withColumns({"columns": columns, "partition_values": F.coalesce("partition_values", F.array())})
         .drop("folder_columns")
         .fillna({"partition_name": ""})
     )
@@ -91,7 +91,7 @@ def with_folder_columns(footers: DataFrame, folders: DataFrame) -> DataFrame:
 
 def column_catalog(footers: DataFrame) -> DataFrame:
     """The columns of each table's newest file, from footers that have been ``with_folder_columns``."""
-    tables = last_per_key(footers.select("table_name", *_NEWEST_LAST, "columns"), ["table_name"], _NEWEST_LAST)
+    tables = last_per_key(footers, ["table_name"], _NEWEST_LAST)
     return _numbered_columns(tables, "table_name").withColumn("is_nullable", yes_no(F.col("is_nullable")))
 
 
@@ -104,7 +104,8 @@ def partition_drift(footers: DataFrame) -> DataFrame:
     files = footers.select(*_PARTITION, *_NEWEST_LAST, "columns", F.col("row_count").alias("file_rows"))
     partitions = last_per_key(files, _PARTITION, _NEWEST_LAST, F.sum("file_rows").alias("row_count"))
     partitions = stage(partitions.where(F.col("row_count") > 0))
-    partitions = stage(with_dense_rank(partitions, "partition_no", _PARTITION[:1], *map(F.col, _PARTITION[1:])))
+    order = F.col("partition_values"), F.col("partition_name")
+    partitions = stage(with_dense_rank(partitions, "partition_no", ["table_name"], *order))
 
     place = ["table_name", "partition_no"]
     column = F.struct("column_name", "column_order", "data_type", "is_partition_column")

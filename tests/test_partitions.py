@@ -74,7 +74,8 @@ def test_drift_follows_the_typed_order_of_partitions_with_rows(spark, tmp_path,
     save(table / "m=10" / "a.parquet", pa.schema({"other": pa.int8()}).empty_table())
     save(table / "m=11" / "a.parquet", {"id": [1.5]})
     (table / "m=11" / "readme.txt").write_text("no data")
-    save(tmp_path / "lake" / "plain.parquet", {"id": [1]})
+    save(tmp_path / "lake" / "plain" / "a.parquet", pa.schema({"id": pa.int32()}).empty_table())
+    save(tmp_path / "lake" / "plain" / "b.parquet", {"id": [1]})
     if only_spark:
         without_direct_access(monkeypatch)
 
@@ -99,5 +100,11 @@ def test_drift_follows_the_typed_order_of_partitions_with_rows(spark, tmp_path,
     )
     assert list(dict.fromkeys(row[1] for row in drift)) == ["", "m=null", "m=9", "m=11"]
     assert catalog[-1] == ("t", "m", "2", "int", "YES", "true")
-    variants = [("id", "bigint"), ("id", "string"), ("note", "string")]
-    assert [row[:6] for row in mixed] == [("t", "m=9", *variant, "1", "2") for variant in variants]
+    assert {row[4:6] for row in mixed} == {("1", "2")}
+    assert [row[:4] for row in mixed] == [
+        ("plain", "", "id", "bigint"),
+        ("plain", "", "id", "int"),
+        ("t", "m=9", "id", "bigint"),
+        ("t", "m=9", "id", "string"),
+        ("t", "m=9", "note", "string"),
+    ]
