@@ -109,7 +109,9 @@ def change_log(
     ignore: Sequence[str] = (),
 ) -> DataFrame:
     """Compare each snapshot with the one before and write the column-level comparison log."""
-    return _write_successive_log(_documents(spark, data_dir), OutputFolder(spark, output_dir), run_time, ignore)
+    return _write_successive_log(
+        _documents(spark, data_dir), OutputFolder(spark, output_dir), run_time, ignore
+    )
 
 
 def extra_attribute_drift(
@@ -147,7 +149,7 @@ def drift_between_dates(
     """Report each database's net change between two instants, whatever versions lie between."""
     documents, register = _documents(spark, data_dir), read_input(spark, data_dir, "db_versions")
     comparisons = versions.comparisons_between(documents, register, start, end)
-    return comparison.structural_drift(comparison.match_snapshots(documents, comparisons)).select(
+    return comparison.structural_drift(comparison.match_any_versions(documents, comparisons)).select(
         "database_id",
         F.col("previous_version_no").alias("old_version_no"),
         F.col("version_no").alias("new_version_no"),
