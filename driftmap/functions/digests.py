@@ -59,7 +59,8 @@ def group_digest(fields: Iterable[StructField]) -> Column:
     a small one.
     """
     hashes = row_hashes((column_named(field.name), field.dataType) for field in fields)
-    return F.sha2(F.concat_ws(":", F.count("*"), *[F.sum(lane.cast("decimal(28,0)")) for lane in hashes]), 256)
+    sums = [F.sum(lane.cast("decimal(28,0)")) for lane in hashes]
+    return F.sha2(F.concat_ws(":", F.count("*"), *sums), 256)
 
 
 def _positional_json(values: list[Column]) -> Column:

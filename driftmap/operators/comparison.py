@@ -94,7 +94,9 @@ ATTRIBUTES = (
 )
 
 
-def match_snapshots(documents: DataFrame, comparisons: DataFrame, tables: DataFrame | None = None) -> DataFrame:
+def match_snapshots(
+    documents: DataFrame, comparisons: DataFrame, tables: DataFrame | None = None
+) -> DataFrame:
     """The pairs of records of each comparison, from documents that may be repeated or rewritten.
 
     Each comparison is of a database with its own past, and those of one database do not overlap in time;
@@ -111,11 +113,12 @@ def match_all_documents(documents: DataFrame, comparisons: DataFrame) -> DataFra
 
 def match_documents(documents: DataFrame, comparisons: DataFrame) -> DataFrame:
     """``match_snapshots`` for whole tables: the last written document of each side as ``new`` and ``old``."""
-    return pair_neighbours(_table_histories(documents, comparisons).drop("is_current"), ["file_key"], ["write_id"])
+    histories = _table_histories(documents, comparisons).drop("is_current")
+    return pair_neighbours(histories, ["file_key"], ["write_id"])
 
 
 def match_any_versions(documents: DataFrame, comparisons: DataFrame) -> DataFrame:
-    """``match_snapshots`` for any comparisons, as of very many databases with the baseline that they share."""
+    """``match_snapshots`` for any comparisons, such as of very many databases with one baseline."""
     sides = deal_documents(documents, comparison_sides(comparisons))
     records, keys = explode_records(sides.repartition(*COMPARED_FILE)), [*COMPARED_FILE, "field_key"]
     record = F.struct(*[name for name in records.columns if name not in (*keys, "is_new")])
@@ -130,14 +133,17 @@ def deal_documents(documents: DataFrame, uses: DataFrame) -> DataFrame:
     """
     keyed, table = as_source(_keyed(documents)), [*SOURCE, "file_key"]
     current = keyed.groupBy(*table).agg(F.max("write_id").alias("write_id"))
-    return join_tiled(keyed, stage(join_tiled(current, stage(uses), SOURCE)), [*table, "write_id"]).drop(*SOURCE)
+    wanted = stage(join_tiled(current, stage(uses), SOURCE))
+    return join_tiled(keyed, wanted, [*table, "write_id"]).drop(*SOURCE)
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
     return documents.select(*VERSION, *_DOCUMENT, F.lower("file_name").alias("file_key"))
 
 
-def _table_histories(documents: DataFrame, comparisons: DataFrame, tables: DataFrame | None = None) -> DataFrame:
+def _table_histories(
+    documents: DataFrame, comparisons: DataFrame, tables: DataFrame | None = None
+) -> DataFrame:
     """The compared documents, shuffled once by table, with the versions that each is compared with.
 
     Joining them to the comparisons would shuffle them by version as well. So just their names are joined,

@@ -194,7 +194,8 @@ class ParsedDumps:
         is_accepted = (F.col("status") == OK) & (F.count_if(F.col("is_bad") & _in_payload()) == 0)
         version = Window.partitionBy(*VERSION)
         history = Window.partitionBy("database_id", "dump_kind").orderBy("version_no")
-        usable_before = F.max(F.when(F.col("is_usable"), F.col("version_no")))
+        earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+        last_usable = F.max(F.when(F.col("is_usable"), F.col("version_no"))).over(earlier)
         verdicts = (
             join_lookup(lines, bounds, DUMP)
             .groupBy(*bounds.columns)
@@ -202,7 +203,7 @@ class ParsedDumps:
             .repartition("database_id")
             .withColumn("has_partner", F.count("*").over(version) == len(KINDS))
             .withColumn("is_usable", F.count_if("is_accepted").over(version) == len(KINDS))
-            .withColumn("previous_version_no", usable_before.over(history.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("previous_version_no", last_usable)
         )
         return cls(lines, stage(verdicts))
 
@@ -232,7 +233,8 @@ class ParsedDumps:
         no_payload = self.verdicts.where(F.col("status") != OK)
         is_bad = F.col("is_bad")
         suspects = self.lines.where(is_bad | F.col("is_unnamed") & F.col("position").isNotNull())
-        faults = join_lookup(suspects, self.verdicts, DUMP).where(_in_payload() & (is_bad | F.col("is_accepted")))
+        matters = _in_payload() & (is_bad | F.col("is_accepted"))
+        faults = join_lookup(suspects, self.verdicts, DUMP).where(matters)
         reason = F.when(is_bad, "bad_json").otherwise("unnamed_table")
         details = "line_no", "line_text", "position", F.when(~is_bad, F.col("file_name")).alias("file_name")
         return union_all(

@@ -93,7 +93,9 @@ def every_source(sources: DataFrame, links: DataFrame) -> DataFrame:
     found = [frontier := _own_paths(sources, links)]
     while True:
         paths = _best(_explore(frontier, links, pair, ["distance"]), pair, ["distance"])
-        unseen, open_ends = measured(paths.join(union_all(found), pair, "left_anti"), F.count_if(_is_frontier()))
+        unseen, open_ends = measured(
+            paths.join(union_all(found), pair, "left_anti"), F.count_if(_is_frontier())
+        )
         found.append(unseen)
         frontier = unseen.where(_is_frontier())
         if not open_ends:

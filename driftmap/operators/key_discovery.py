@@ -87,7 +87,8 @@ def proposed_model(discovered: DataFrame, tables: list[str]) -> LakeModel:
     # One row per column at most: the size of the lake's schema, whatever its data.
     columns: list[Row] = list(strongest_first.toLocalIterator())
     model = LakeModel(tables)
-    for key in (ForeignKey(*[row[name] for name in _COLUMN + _REFERENCED]) for row in columns if row.is_proposed):
+    for proposal in (row for row in columns if row.is_proposed):
+        key = ForeignKey(*[proposal[name] for name in _COLUMN + _REFERENCED])
         extended = replace(model, foreign_keys=[*model.foreign_keys, key])
         try:
             extended.load_waves()
@@ -103,7 +104,8 @@ def proposed_model(discovered: DataFrame, tables: list[str]) -> LakeModel:
 def _cell(column: int, field: StructField) -> Column:
     value, nothing = column_named(field.name), F.lit(None)
     if isinstance(field.dataType, StringType):
-        number, text = nothing, F.when(F.octet_length(value) < _DIGEST_BYTES, value).otherwise(F.sha2(value, 256))
+        is_short = F.octet_length(value) < _DIGEST_BYTES
+        number, text = nothing, F.when(is_short, value).otherwise(F.sha2(value, 256))
     else:
         number, text = value, nothing
     typed = number.cast("bigint").alias("number"), text.cast("string").alias("text")
@@ -111,7 +113,7 @@ def _cell(column: int, field: StructField) -> Column:
 
 
 def _overlaps(values: DataFrame, keys: list[int]) -> DataFrame:
-    """The ``shared_values`` of each ``column`` with each unique ``key``, and its ``shared_rows`` with them."""
+    """The ``shared_values`` and ``shared_rows`` of each ``column`` with each unique ``key``."""
     is_key = F.expr(f"column IN ({', '.join(map(str, [-1, *keys]))})")
     holders = F.collect_list(F.struct("column", "rows")).alias("holders")
     unique_holders = F.sort_array(F.collect_list(F.when(is_key, F.col("column")))).alias("keys")
@@ -130,4 +132,5 @@ def _overlaps(values: DataFrame, keys: list[int]) -> DataFrame:
 
 def _reaches(part: Column, share: Fraction, whole: str) -> Column:
     share = Fraction(str(share))
-    return part.cast("decimal(19,0)") * share.denominator >= F.col(whole).cast("decimal(19,0)") * share.numerator
+    exact_part, exact_whole = (count.cast("decimal(19,0)") for count in (part, F.col(whole)))
+    return exact_part * share.denominator >= exact_whole * share.numerator

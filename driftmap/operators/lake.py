@@ -59,7 +59,9 @@ class LakeModel:
 
     def to_json(self) -> str:
         """The text that ``from_json`` reads."""
-        return json.dumps(vars(self) | {"foreign_keys": [key._asdict() for key in self.foreign_keys]}, indent=2)
+        return json.dumps(
+            vars(self) | {"foreign_keys": [key._asdict() for key in self.foreign_keys]}, indent=2
+        )
 
     def load_waves(self) -> list[list[str]]:
         """The named and the related tables, in waves that each come after all their parents.

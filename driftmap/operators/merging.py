@@ -42,25 +42,29 @@ def merge_with_baselines(documents: DataFrame, register: DataFrame) -> DataFrame
 
     records = explode_records(deal_documents(documents, uses).repartition("file_key", "database_id"))
     record = F.struct(*[name for name in records.columns if name not in (*MERGED_COLUMN, "side")])
-    last = [F.max_by(record, F.when(F.col("side") == side, F.col("list_position"))).alias(side) for side in SIDES]
+    last = [
+        F.max_by(record, F.when(F.col("side") == side, F.col("list_position"))).alias(side) for side in SIDES
+    ]
     resolution = (
         F.when(_agree(COPY, BASELINE), AGREED)
         .when(F.col("copy_action") == UNCHANGED, TAKE_BASELINE)
         .when(F.col("baseline_action") == UNCHANGED, KEEP_COPY)
         .otherwise(CONFLICT)
     )
+    merged = F.when(F.col("resolution") == TAKE_BASELINE, F.col(BASELINE)).otherwise(F.col(COPY))
     return (
         records.groupBy(*MERGED_COLUMN)
         .agg(*last)
         .withColumns({f"{side}_action": _action(side) for side in (COPY, BASELINE)})
         .withColumn("resolution", resolution)
-        .withColumn("merged", F.when(F.col("resolution") == TAKE_BASELINE, F.col(BASELINE)).otherwise(F.col(COPY)))
+        .withColumn("merged", merged)
     )
 
 
 def merged_records(merge: DataFrame) -> DataFrame:
     """The whole record of each column that a copy has after the merge."""
-    return merge.where(F.col("merged").isNotNull()).select("database_id", "baseline_id", "resolution", "merged.*")
+    kept = merge.where(F.col("merged").isNotNull())
+    return kept.select("database_id", "baseline_id", "resolution", "merged.*")
 
 
 def merge_conflicts(merge: DataFrame) -> DataFrame:
@@ -81,7 +85,9 @@ def _named_column() -> list[Column]:
 
 
 def _agree(one: str, other: str) -> Column:
-    tests = [each.differs(one, other) for each in ATTRIBUTES if each.name not in (HASH_ATTRIBUTE, RANK_ATTRIBUTE)]
+    tests = [
+        each.differs(one, other) for each in ATTRIBUTES if each.name not in (HASH_ATTRIBUTE, RANK_ATTRIBUTE)
+    ]
     return (F.isnull(one) == F.isnull(other)) & ~reduce(operator.or_, tests)
 
 

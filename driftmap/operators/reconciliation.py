@@ -14,7 +14,7 @@ from driftmap.schemas import NOT_APPLICABLE
 
 
 class Reconciliation(NamedTuple):
-    """A table's differing rows, the number of its rows with each action, and its separately counted columns."""
+    """A table's differing rows, how many rows have each action, and the columns to count apart."""
 
     table_name: str
     differences: DataFrame
@@ -22,7 +22,7 @@ class Reconciliation(NamedTuple):
     columns: Sequence[str]
 
     def summary(self, differences: DataFrame) -> DataFrame:
-        """One row for the table, and one for each column as if only it were compared, given the saved rows."""
+        """From the saved differences, a row for the table and one for each column as if compared alone."""
         added, deleted, changed, unchanged = (F.lit(count).cast("bigint") for count in self.counts)
         tallies = {name: F.count_if(F.array_contains("changed", name)) for name in self.columns}
         rows = [
@@ -40,7 +40,11 @@ class Reconciliation(NamedTuple):
 
 
 def reconcile(
-    table_name: str, new: DataFrame | None, old: DataFrame | None, keys: Sequence[str], ignore: Collection[str]
+    table_name: str,
+    new: DataFrame | None,
+    old: DataFrame | None,
+    keys: Sequence[str],
+    ignore: Collection[str],
 ) -> Reconciliation:
     """Compare a table by its ``keys`` or, without any, by pairing off equal rows. A missing side is empty.
 

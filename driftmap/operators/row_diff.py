@@ -84,19 +84,22 @@ class TableComparison:
         self.compared = [column for column in self._sides.names if column.lower() not in not_compared]
 
     def actions(self, carry: Sequence[str] = ()) -> DataFrame:
-        """Each ``key`` with its ``action`` and, as ``carried_<n>``, columns of its new or else its old row."""
+        """Each ``key`` with its ``action`` and, as ``carried_<n>``, columns of its newest row."""
         if not self._keys:
             raise ValueError("A keyed diff needs keys")
         is_new, in_new, in_old = F.col("is_new"), F.count_if("is_new"), F.count_if(~F.col("is_new"))
         is_same = F.bit_xor(F.col("digest.first")).bitwiseOR(F.bit_xor(F.col("digest.second"))) == 0
-        action = F.when(in_old == 0, ADDED).when(in_new == 0, DELETED).when(is_same, UNCHANGED).otherwise(CHANGED)
+        if_matched = F.when(is_same, UNCHANGED).otherwise(CHANGED)
+        action = F.when(in_old == 0, ADDED).when(in_new == 0, DELETED).otherwise(if_matched)
 
         def newest(name: str) -> Column:
             new, old = (F.any_value(F.when(side, F.col(name)), True) for side in (is_new, ~is_new))
             return F.when(in_new > 0, new).otherwise(old).alias(name)
 
         carried = {f"carried_{number}": name for number, name in enumerate(carry)}
-        complaint = F.concat(F.lit(f"A key of {self._name} occurs more than once on one side: "), F.to_json("key"))
+        complaint = F.concat(
+            F.lit(f"A key of {self._name} occurs more than once on one side: "), F.to_json("key")
+        )
         return (
             self._digests(carried)
             .groupBy("key")
@@ -113,7 +116,7 @@ class TableComparison:
         return self.whole_rows(differing, sum(counts[:-1])), *counts
 
     def whole_rows(self, keys: DataFrame, count: int) -> DataFrame:
-        """For ``count`` values of ``key``: the ``action``, what ``changed``, and the rows ``new`` and ``old``."""
+        """For ``count`` keys, the ``action``, what ``changed``, and the rows ``new`` and ``old``."""
         wanted, pairs = BloomFilter(keys.select(F.xxhash64("key")), count), keys.select("key")
         for side in _SIDES:
             pairs = pairs.join(self._admitted(side, self._key(side), wanted), "key", "left")
@@ -166,7 +169,9 @@ class TableComparison:
         return F.struct(first.alias("first"), second.alias("second"))
 
     def _comparable(self, side: str, name: str) -> Column:
-        return canonical(self._sides.value(side, name), self._sides.type_of(name), ignore_case=self._ignore_case)
+        return canonical(
+            self._sides.value(side, name), self._sides.type_of(name), ignore_case=self._ignore_case
+        )
 
 
 def diff_rows(
@@ -179,7 +184,7 @@ def diff_rows(
 ) -> DataFrame:
     """One row per ``key`` struct with its ``action``, by the rules of ``TableComparison``.
 
-    Unless the key is unchanged, it also has the names of what ``changed`` and the whole rows ``new`` and ``old``.
+    Unless the key is unchanged, it also has what ``changed`` and the whole rows ``new`` and ``old``.
     """
     comparison = TableComparison(new, old, keys, ignore, case_sensitive=case_sensitive)
     actions, count = measured(comparison.actions(), F.count_if(F.col("action") != UNCHANGED))

@@ -278,10 +278,16 @@ def attach_load_order(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT
 
 
 def _compare_files(
-    parts: FileSet, output: OutputFolder, ignore: Sequence[str], strict: bool, markers: Markers, all_members: bool
+    parts: FileSet,
+    output: OutputFolder,
+    ignore: Sequence[str],
+    strict: bool,
+    markers: Markers,
+    all_members: bool,
 ) -> ComparisonLog:
     dumps = ParsedDumps.of(read_parts(parts), markers, all_members=all_members)
-    return _compare_stored(save_snapshots(output, dumps, parts.files, strict=strict), dumps.comparisons(), ignore)
+    stored = save_snapshots(output, dumps, parts.files, strict=strict)
+    return _compare_stored(stored, dumps.comparisons(), ignore)
 
 
 def _compare_stored(snapshots: DataFrame, comparisons: DataFrame, ignore: Sequence[str]) -> ComparisonLog:

@@ -31,7 +31,7 @@ from driftmap.sources.tables import table_path
 
 
 def scan_lake_schemas(spark: SparkSession, lake_dir: str, model: LakeModel = LakeModel()) -> DataFrame:
-    """Build a column catalog of a lake, by default of all its tables, from footers, folders and given keys."""
+    """Build a column catalog of a lake, by default of all its tables, from its files and given keys."""
     return declare_keys(scan_lake(spark, lake_dir, model.tables), model)
 
 
@@ -123,11 +123,11 @@ def discover_lake_keys(
     min_inclusion: Fraction = Fraction(95, 100),
     min_coverage: Fraction = Fraction(80, 100),
 ) -> DataFrame:
-    """Find unique columns and likely foreign keys from the values of a lake's tables; of all if none is named.
+    """Find unique columns and likely foreign keys from the values of a lake's tables, by default all.
 
     A column may refer to a unique one that holds ``min_inclusion`` of its values. The best such candidate
     is proposed if ``min_coverage`` of its values are referred to. The result is written as the Parquet table
-    ``KeyCandidates``, and the proposals as ``ProposedKeys/model.json``, which the other jobs take as ``model``.
+    ``KeyCandidates``, and the proposals as ``ProposedKeys/model.json``, a ``model`` for the other jobs.
     """
     lake = Lake(spark, lake_dir, tables)
     rows = dict(zip(lake.paths, run_together(spark, *[partial(lake.read, name) for name in lake.paths])))
@@ -140,7 +140,7 @@ def discover_lake_keys(
 
 
 def discover_retail_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """``discover_lake_keys`` for the star schema and the events of a data folder, without its other tables."""
+    """``discover_lake_keys`` for the star schema and the events of a data folder alone."""
     return discover_lake_keys(spark, data_dir, output_dir, tables=RETAIL_TABLES)
 
 

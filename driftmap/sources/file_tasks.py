@@ -70,7 +70,7 @@ def read_whole(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_footers(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``FOOTER`` of each Parquet file, from its ``tail`` if the row has that, or else from its address."""
+    """The ``FOOTER`` of each Parquet file, from its ``tail`` if the row has one, else from its address."""
 
     def describe(entry: dict) -> dict | None:
         with pa.BufferReader(entry["tail"]) if "tail" in entry else _open(entry["address"]) as file:
@@ -96,7 +96,9 @@ def join_parts(targets: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in targets:
         for target in batch.to_pylist():
             file_system, location = _locate(target["address"])
-            listed = file_system.get_file_info(FileSelector(_locate(target["parts"])[1], allow_not_found=True))
+            listed = file_system.get_file_info(
+                FileSelector(_locate(target["parts"])[1], allow_not_found=True)
+            )
             parts = [entry for entry in listed if entry.base_name.startswith("part-")]
             unfinished = f"{_locate(target['workshop'])[1]}/{uuid.uuid4().hex}"
             with file_system.open_output_stream(unfinished) as whole:

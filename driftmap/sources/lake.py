@@ -39,7 +39,9 @@ class Lake:
         self._files, listed = measured(self._placed(self._list(entries)), F.collect_set("entry"))
 
         # A table's newest file is nearly always a Parquet file, and then no other has to be opened.
-        self._newest, readable = self._read_footers(last_per_key(self._files, ["entry"], ["modified", "path"]))
+        self._newest, readable = self._read_footers(
+            last_per_key(self._files, ["entry"], ["modified", "path"])
+        )
         if len(readable) < len(listed):
             others, more = self._read_footers(join_lookup(self._files, self._newest, ["entry"], "left_anti"))
             self._newest, readable = self._newest.union(others), readable + more
@@ -66,7 +68,9 @@ class Lake:
     def _list(self, entries: Sequence[str]) -> DataFrame:
         paths = [f"{self.root}/{name}" for name in entries]
         if self._address:
-            return list_directly(self.spark, dict(zip(paths, [f"{self._address}/{name}" for name in entries])))
+            return list_directly(
+                self.spark, dict(zip(paths, [f"{self._address}/{name}" for name in entries]))
+            )
         return self._scan(paths).select("path", "modified")
 
     def _read_footers(self, files: DataFrame) -> tuple[DataFrame, list[str]]:

@@ -109,7 +109,9 @@ def existing(spark: SparkSession, path: str) -> str:
 
 def as_rows(spark: SparkSession, **columns: Sequence[str]) -> DataFrame:
     """Lists of names or paths as the columns of a frame."""
-    return spark.createDataFrame(pa.table({name: pa.array(own, pa.string()) for name, own in columns.items()}))
+    return spark.createDataFrame(
+        pa.table({name: pa.array(own, pa.string()) for name, own in columns.items()})
+    )
 
 
 def _has_hidden_name() -> Column:

@@ -31,7 +31,7 @@ class ReportedDumps:
         return rows_matching(lines.where(covering_condition(versions)), versions)
 
     def changed_comparisons(self, dumps: ParsedDumps) -> DataFrame:
-        """The comparisons with a newly parsed side, and those that close the gap of a now rejected version."""
+        """The comparisons with a newly parsed side, and those that bridge a now rejected version."""
         before = self._store.read().where("is_usable").select(*VERSION)
         usable = before.join(dumps.verdicts, VERSION, "left_anti").union(dumps.usable_versions())
         current = stage(successive_comparisons(usable))

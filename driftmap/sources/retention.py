@@ -31,9 +31,9 @@ def retain_snapshots(store: Store, keep: int = 2) -> DataFrame:
         documents.groupBy(*VERSION, F.lower("file_name"))
         .agg(F.count_distinct("write_id").alias("writes"), F.count("*").alias("rows"))
         .groupBy(*VERSION)
-        .agg(F.sum("writes").alias("documents_before"), F.sum("rows").alias("rows"), F.count("*").alias("tables"))
+        .agg(F.sum("writes").alias("documents_before"), F.max("rows").alias("most_rows"))
         .withColumn("status", F.when(age <= keep, KEPT).otherwise(EXPIRED)),
-        F.count_if(~is_kept | (F.col("rows") > F.col("tables"))),
+        F.count_if(~is_kept | (F.col("most_rows") > 1)),
     )
     versions = versions.select(*VERSION, "status", "documents_before")
     if n_surplus or store.write_count() > 1:

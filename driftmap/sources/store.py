@@ -184,7 +184,9 @@ class Store:
     def _commit(self, rows: DataFrame, covers: str, scope: DataFrame | None = None, first: int = 0) -> None:
         number = max((write.number for write in self._writes()), default=0) + 1
         covers = _TABLE if 1 in (number, first) else covers
-        write = self._write_named(f"{number:010d}-{covers}-{uuid.uuid4().hex}" + (f"-{first}" if first else ""))
+        write = self._write_named(
+            f"{number:010d}-{covers}-{uuid.uuid4().hex}" + (f"-{first}" if first else "")
+        )
         self._own_files.claim(write.folder, write.marker)
         actions = [lambda: self.write_files(rows, f"{write.folder}/rows")]
         if covers == _LISTED_KEYS:

@@ -19,8 +19,12 @@ NO_ROWS = pa.schema({"id": pa.int64()}).empty_table()
 
 
 def test_two_lakes_are_reconciled_by_table_and_column(spark, tmp_path):
-    save(tmp_path / "old" / "t.parquet", {"id": [1, 2, 3], "v": ["a", "b", "c"], "at": [1, 1, 1], "y": [7] * 3})
-    save(tmp_path / "new" / "t" / "y=7" / "a.parquet", {"id": [2, 3, 4], "v": ["B", "c", "d"], "at": [2, 2, 2]})
+    save(
+        tmp_path / "old" / "t.parquet", {"id": [1, 2, 3], "v": ["a", "b", "c"], "at": [1, 1, 1], "y": [7] * 3}
+    )
+    save(
+        tmp_path / "new" / "t" / "y=7" / "a.parquet", {"id": [2, 3, 4], "v": ["B", "c", "d"], "at": [2, 2, 2]}
+    )
     save(tmp_path / "old" / "bag.parquet", {"x": [NAN, NAN, None, 0.0, 1.0]})
     save(tmp_path / "new" / "bag.parquet", {"x": [NAN, None, -0.0, 2.0, 2.0]})
     save(tmp_path / "old" / "gone.parquet", {"id": [1]})

@@ -179,7 +179,7 @@ def test_each_comparison_is_published_as_three_plain_files(spark, tmp_path, monk
     root = mounted(spark, tmp_path)
     records, expected = drift.publish_report_sets(spark, f"{root}/in", f"{root}/out", RUN_TIME), []
     for database in (1, 2):
-        for path in (tmp_path / "out" / f"Reports_{STAMP}" / f"database_id={database}" / "version_no=2").iterdir():
+        for path in tmp_path.glob(f"out/Reports_{STAMP}/database_id={database}/version_no=2/*"):
             with path.open(newline="", encoding="utf-8") as file:
                 for number, fields in enumerate(csv.reader(file)):
                     padded = [field or None for field in fields] + [None] * (11 - len(fields))
@@ -189,7 +189,8 @@ def test_each_comparison_is_published_as_three_plain_files(spark, tmp_path, monk
     log = [row[5:] for row in expected if row[:3] == (1, 2, "ComparisonLog")]
     assert [row[0] for row in log] == ["FullFieldName", *[f"[s].[t].[{name}]" for name in names]]
     assert log[1][6:] == ("[collation]", "1", None, None, "2024-01-01T12:00:00")
-    assert Counter(row[2] for row in expected if row[0] == 2) == {"ComparisonLog": 1, "Summary": 5, "DetailedSummary": 1}
+    of_empty_comparison = Counter(row[2] for row in expected if row[0] == 2)
+    assert of_empty_comparison == {"ComparisonLog": 1, "Summary": 5, "DetailedSummary": 1}
     finished = report_rows(tmp_path / "out" / "finished_reports" / f"Reports_{STAMP}")
     assert sorted(row["database_id"] for row in finished) == ["1", "2"]
 
