@@ -141,7 +141,8 @@ def plainly_matched(identifiers):
 
 def test_the_rules_match_as_a_plain_walk_does_on_mixed_notices(spark):
     chance = random.Random(4)
-    notices = [text for text in CASES if text and len(text) < 1000 and text != UNRATED]
+    # The names after an SPDX tag count without any rule.
+    notices = [text for text in CASES if text and len(text) < 1000 and "SPDX" not in text]
     texts = ["\n\n".join(chance.sample(notices, 3)) for _ in range(150)]
     for row in scan_licenses(corpus.documents(spark, list(enumerate(texts)))).collect():
         assert row.licenses == plainly_matched(row.sentence_ids)

@@ -62,7 +62,7 @@ def test_an_empty_corpus_passes_through_every_stage_and_only_the_result_remains(
     assert left in packed.inputFiles()[0]
 
 
-@pytest.mark.parametrize("name, n_rows", zip(dict(corpus_pipeline.STAGES), [6, 8, 8, 8, None]))
+@pytest.mark.parametrize("name, n_rows", list(zip(dict(corpus_pipeline.STAGES), [6, 8, 8, 8, None])))
 def test_each_stage_alone_takes_odd_rows(spark, tmp_path, name, n_rows):
     repeated, tied = prose(20), prose(9)
     texts = [(1, None), (2, ""), (3, repeated), (3, repeated), (None, prose(20)), (4, prose(100_000))]
