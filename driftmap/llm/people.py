@@ -70,7 +70,9 @@ NO_LAST_WORDS = (
 
 # Scripts that are written without blanks, so that a mention can stand right beside their letters.
 UNSPACED = r"\u0E00-\u0E7F\u3040-\uD7AF"
-WORD_START = rf"(?:(?<![\p{{L}}\p{{N}}])|(?<=[{UNSPACED}])(?![{UNSPACED}]))"
+
+# The first test is implied by the others, but rules out most places at far less cost.
+WORD_START = rf"(?<![a-z])(?:(?<![\p{{L}}\p{{N}}])|(?<=[{UNSPACED}])(?![{UNSPACED}]))"
 WORD_END = rf"(?![\p{{L}}\p{{N}}&&[^{UNSPACED}]])"
 
 
