@@ -128,7 +128,10 @@ def learn_and_score(examples: DataFrame, features: Sequence[str], label: str, sc
         return examples.select(*kept, F.lit(0.5).alias(score))
     hasher = FeatureHasher(numFeatures=FEATURE_WIDTH, inputCols=list(features), outputCol="features")
     learner = LogisticRegression(maxIter=TRAINING_ITERATIONS, regParam=REGULARIZATION, weightCol="weight")
-    scored = learner.fit(hasher.transform(training)).transform(hasher.transform(examples))
+    model = learner.fit(hasher.transform(training))
+    # The training summary holds the session, which cannot travel with tasks once it has observed metrics.
+    model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+    scored = model.transform(hasher.transform(examples))
     return scored.select(*kept, vector_to_array(F.col("probability"))[1].alias(score))
 
 
