@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +14,24 @@ from driftmap.operators.dependencies import DependencyGraph
 from driftmap.operators.graph import (
     EDGE,
     NODE,
-    every_source,
     layers,
+    spread_marks,
     strong_components,
     upward,
     with_end_values,
 )
-from driftmap.operators.relational import join_lookup, join_tiled, union_all
-from driftmap.schemas import TABLE, VERSION
-from driftmap.scratch import stage
+from driftmap.operators.relational import join_lookup, union_all, with_dense_rank
+from driftmap.schemas import TABLE, VERSION, VERSION_FIELDS
+from driftmap.scratch import measured, stage
 
+# Tasks get this module's code with them, so executors do not need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The backward edges of a cycle group that are decided together: 1 KB of marks a node, 8 MB a task.
+BATCH_EDGES = 8192
+
+_GROUP = [*VERSION, "component"]
+_DECIDED = f"{VERSION_FIELDS}, child BIGINT, parent BIGINT, closes BOOLEAN"
 _KEPT, _DEFERRED, _OPEN = "kept", "deferred", "open"
 
 
@@ -58,76 +69,63 @@ def load_waves(graph: DependencyGraph) -> DataFrame:
     )
 
 
-def cycle_breaking_edges(edges: DataFrame) -> DataFrame:
+def cycle_breaking_edges(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> DataFrame:
     """Edges without which no cycle remains, and of which none could be put back.
 
     Within a cycle group, nodes are lined up by their distance from its lowest node. Edges that run
     with that order form no cycle and are kept; edges back into the lowest node always close one and
-    are deferred. That settles every plain ring. The other backward edges stay open and are decided
-    after one search of the kept edges.
+    are deferred. That settles every plain ring. The other backward edges take turns in that same
+    order, and each is kept unless it closes a cycle of the edges kept so far.
+
+    One search of the kept edges decides ``batch_edges`` turns of every group. It holds one bit per
+    turn and node, so its state grows in proportion to the graph. The size changes no result.
     """
+    if batch_edges < 1:
+        raise ValueError(f"A batch must hold at least one edge, not {batch_edges}.")
     members = strong_components(edges).withColumn("place", F.struct("component", "distance", "node"))
     child, parent = F.col("child_place"), F.col("parent_place")
     verdict = F.when(child < parent, _KEPT).when(parent["distance"] == 0, _DEFERRED).otherwise(_OPEN)
-    judged = stage(
+    is_open = F.col("verdict") == _OPEN
+    judged, open_edges = measured(
         with_end_values(edges, members, "place")
         .where(child["component"] == parent["component"])
-        .select(*edges.columns, verdict.alias("verdict"))
+        .select(*EDGE, child, parent, child["component"].alias("component"), verdict.alias("verdict")),
+        F.count_if(is_open),
     )
-    deferred = [judged.where(F.col("verdict") == _DEFERRED)]
-    undecided = judged.where(F.col("verdict") == _OPEN)
-    if not undecided.isEmpty():
-        heads = undecided.select(*VERSION, "parent").toDF(*NODE)
-        paths = every_source(heads, upward(judged.where(F.col("verdict") == _KEPT)))
-        deferred += _closing_edges(undecided, paths.select(*NODE, "source").toDF(*EDGE))
-    return union_all(deferred).select(*edges.columns)
-
-
-def _closing_edges(undecided: DataFrame, paths: DataFrame) -> Iterator[DataFrame]:
-    """Keep open edges step by step, and yield those that would then close a cycle of kept ones.
-
-    ``paths`` says which ``child`` the kept edges lead to from which ``parent``. The graph is not
-    searched again: only the paths between ends of open edges are carried on, and extended by the
-    edges that each step keeps.
-    """
-    while True:
-        verdicts = stage(undecided.join(paths.withColumn("closes", F.lit(True)), EDGE, "left"))
-        yield verdicts.where("closes")
-        undecided = verdicts.where(F.col("closes").isNull()).drop("closes")
-        for end in ("child", "parent"):
-            ends = undecided.select(*VERSION, end).distinct()
-            paths = join_lookup(paths, ends, ends.columns, "left_semi")
-        paths = stage(paths)
-        turns = stage(_with_turns(undecided, paths))
-        undecided = turns.where("waits").drop("waits")
-        if undecided.isEmpty():
-            return
-        paths = _extended_by(paths, turns.where(~F.col("waits")))
-
-
-def _with_turns(undecided: DataFrame, paths: DataFrame) -> DataFrame:
-    """Flag as ``waits`` each open edge that leads to one with an earlier turn.
-
-    Edges that are harmless alone may close a cycle together, but every such cycle holds a waiting edge,
-    and the earliest edge of a version never waits. Edges that lead to the most others go first, since
-    what they lead to mostly leads to less and so does not hold them up.
+    kept, deferred = ([judged.where(F.col("verdict") == own).select(*EDGE)] for own in (_KEPT, _DEFERRED))
+    if open_edges:
+        queue = with_dense_rank(judged.where(is_open), "turn", _GROUP, child, parent)
+        queue, last_turn = measured(queue.select(*EDGE, "component", "turn"), F.max("turn"))
+        for first_turn in range(1, last_turn + 1, batch_edges):
+            batch = queue.withColumn("turn", F.col("turn") - first_turn)
+            decided = _decide(batch.where(F.col("turn").between(0, batch_edges - 1)), union_all(kept))
+            kept.append(decided.where(~F.col("closes")).select(*EDGE))
+            deferred.append(decided.where("closes").select(*EDGE))
+    return union_all(deferred)
+
+
+def _decide(batch: DataFrame, kept: DataFrame) -> DataFrame:
+    """Tell for each edge of a batch, whose turns count from 0, whether it ``closes`` a cycle.
+
+    Each edge marks its parent with the bit of its turn. The marks that arrive at an edge's child name
+    the edges that lead to it, and a task needs no more than that square of bits for a whole group.
     """
-    spans = paths.groupBy(*VERSION, "parent").count()
-    turn = F.struct(-F.coalesce("count", F.lit(0)), F.xxhash64("child", "parent"), "child", "parent")
-    queued = join_lookup(undecided, spans, [*VERSION, "parent"], "left").withColumn("turn", turn)
-    first_turns = queued.groupBy(*VERSION, "child").agg(F.min("turn").alias("rival"))
-    reached = join_lookup(paths, first_turns, [*VERSION, "child"])
-    rivals = reached.groupBy(*VERSION, "parent").agg(F.min("rival").alias("rival"))
-    waits = F.coalesce(F.col("rival") < F.col("turn"), F.lit(False)).alias("waits")
-    return join_lookup(queued, rivals, [*VERSION, "parent"], "left").select(*undecided.columns, waits)
-
-
-def _extended_by(paths: DataFrame, kept: DataFrame) -> DataFrame:
-    """The paths, and all that the newly kept edges add to them."""
-    via = [*VERSION, "via"]
-    onward = join_tiled(kept.select(*EDGE).toDF(*via, "parent"), paths, [*VERSION, "parent"])
-    onward, found = stage(onward.select(*via, "child").distinct()), [paths]
-    while not found[-1].isEmpty():
-        longer = join_tiled(found[-1].withColumnRenamed("child", "via"), onward, via).select(*EDGE)
-        found.append(stage(longer.distinct().join(union_all(found), EDGE, "left_anti")))
-    return union_all(found)
+    word, bit = F.shiftright("turn", 6).alias("word"), F.expr("shiftleft(1L, turn % 64)").alias("bits")
+    marks = spread_marks(batch.select(*VERSION, F.col("parent").alias("node"), word, bit), upward(kept))
+    arrived = join_lookup(batch, marks.withColumnRenamed("node", "child"), [*VERSION, "child"], "left")
+    return stage(arrived.fillna(0, ["word", "bits"]).groupBy(*_GROUP).applyInArrow(_take_turns, _DECIDED))
+
+
+def _take_turns(arrived: pa.Table) -> pa.Table:
+    """An edge that leads to itself closes a cycle. A kept one hands its marks on to the later edges."""
+    turns, words, bits = (arrived[name].to_numpy() for name in ("turn", "word", "bits"))
+    _, first_rows = np.unique(turns, return_index=True)
+    marks = np.zeros((len(first_rows), len(first_rows) // 64 + 1), np.int64)
+    marks[turns, words] = bits
+    closes = np.zeros(len(marks), bool)
+    for turn in range(len(marks)):
+        is_reached = marks[turn:, turn // 64] >> turn % 64 & 1
+        closes[turn] = is_reached[0]
+        if not closes[turn]:
+            marks[turn + np.flatnonzero(is_reached)] |= marks[turn]
+    return arrived.select(EDGE).take(first_rows).append_column("closes", pa.array(closes))

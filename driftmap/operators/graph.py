@@ -102,6 +102,33 @@ def every_source(sources: DataFrame, links: DataFrame) -> DataFrame:
             return union_all(found).drop("hop")
 
 
+def spread_marks(marks: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` that the marked ones reach, with all ``bits`` of each ``word`` that reach it.
+
+    A bit stands for one source, so a row searches for 64 of them at once, and no pair of a source and a
+    node is ever listed (Then et al., "The more the merrier: efficient multi-source graph traversal",
+    2014). Only the bits that are new to a node travel on.
+    """
+    graph = _graph_columns(links)
+    links = stage(_with_self_links(links))
+    stays, has_news = F.col("neighbor") == F.col("node"), F.col("news") != 0
+    held = F.bit_or(F.when(stays, F.col("bits")).otherwise(0))
+    gained = F.bit_or("news").bitwiseAND(F.bitwise_not(held))
+    marks = marks.groupBy(*graph, "node", "word").agg(F.bit_or("bits").alias("bits"))
+    marks = marks.withColumn("news", F.col("bits"))
+    while True:
+        for _ in range(HOPS_PER_PASS):
+            marks = (
+                join_lookup(links, marks, [*graph, "node"])
+                .where(stays | has_news)
+                .groupBy(*graph, F.col("neighbor").alias("node"), "word")
+                .agg(held.bitwiseOR(gained).alias("bits"), gained.alias("news"))
+            )
+        marks, open_ends = measured(marks, F.count_if(has_news))
+        if not open_ends:
+            return marks.drop("news")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for every node on an edge, shared by nodes connected in any direction.
 
