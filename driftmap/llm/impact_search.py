@@ -5,13 +5,16 @@ The vectors are dealt into shards. Within a shard every component is rounded to
 adds the segments to its accumulators in descending order of impact (Anh and Moffat, 2006).
 
 What a vector can still gain or lose is at most the query's norm times the norm of its unread and
-rounded-off rest. A query stops reading once that bound has ruled out all but a few vectors, and those
-possible members are rescored exactly. So the result never depends on the rounding.
+rounded-off rest. Only the opening segments are added for all vectors. From then on a vector that this
+bound rules out has no accumulator, and its postings are passed over. A query stops reading once all but a
+few vectors are ruled out, and those possible members are rescored exactly. So the result never depends on
+the rounding.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,21 +22,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftmap.llm.arrays import from_lists, owners_of, ranges, runs
+from driftmap.llm.arrays import from_lists, offsets_of, owners_of, ranges, runs, sums
 from driftmap.llm.staging import parts_for, settle
 
 # The vector components in one shard of the index, and in one block of queries.
 SHARD_COMPONENTS = 1 << 19
 
-# Impacts run from -TOP_IMPACT to TOP_IMPACT. The proof is tried after each of these sizes is read.
+# Impacts run from -TOP_IMPACT to TOP_IMPACT.
 TOP_IMPACT = 32
-PROOF_IMPACTS = (8, 4, 2, 1)
+
+# The proof is tried whenever the segments read hold one of these shares of a shard's squared impacts.
+PROOF_SHARES = (0.99, 0.999, 1.0)
 
 # A query stops when this share of a shard or less is left, where rescoring is cheaper than reading on.
 RESCORED_SHARE = 0.02
 
 _ACCUMULATORS = 1 << 20
-_ROUNDING_MARGIN = 1e-9
+_LEADERS_PER_RANK = 6
 _LONG = np.iinfo(np.int64)
 
 
@@ -48,7 +53,30 @@ class _Shard(NamedTuple):
     postings: np.ndarray
 
 
-_INDEX = ", ".join(["shard long", *(f"{name} array<long>" for name in _Shard._fields)])
+_INDEX = (
+    "shard long, vec_ids array<long>, vectors array<long>, segment_impacts array<byte>, "
+    "segment_dimensions array<int>, segment_sizes array<int>, postings array<int>"
+)
+
+
+class _Stretch(NamedTuple):
+    """The postings between two tries of the proof, by vector, and each vector's ``slack`` after them."""
+
+    offsets: np.ndarray
+    dimensions: np.ndarray
+    impacts: np.ndarray
+    slack: np.ndarray
+
+
+class _Reading(NamedTuple):
+    """A shard laid out for any query, in units of one impact.
+
+    ``opening`` has a row per vector, with the impacts of the opening segments and then its slack.
+    """
+
+    vectors: np.ndarray
+    opening: np.ndarray
+    later: list[_Stretch]
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -127,10 +155,9 @@ def _index_shard(rows: pa.Table) -> pa.Table:
     order = np.lexsort((impacts, -np.abs(impacts)))
     starts, sizes = runs(impacts[order], dimensions[order])
     heads = order[starts]
-    shard = _Shard(
-        rows["vec_id"].to_numpy(), vectors.ravel(), impacts[heads], dimensions[heads], sizes, postings[order]
-    )
-    columns = {name: [values.astype(np.int64)] for name, values in shard._asdict().items()}
+    narrow = (values.astype(np.int32) for values in (dimensions[heads], sizes, postings[order]))
+    shard = _Shard(rows["vec_id"].to_numpy().astype(np.int64), vectors.ravel(), impacts[heads], *narrow)
+    columns = {name: [values] for name, values in shard._asdict().items()}
     return pa.table({"shard": rows["shard"][:1], **columns})
 
 
@@ -140,46 +167,83 @@ def _search_shard(index_row: pa.Table, block: pa.Table, k: int, skip_own_id: boo
         shard = _Shard(*(index_row[name][0].values.to_numpy() for name in _Shard._fields))
         shard = shard._replace(vectors=shard.vectors.reshape(len(shard.vec_ids), -1))
         query_ids, queries = block["vec_id"].to_numpy(), _matrix(block["vector"], shard.vectors.shape[1])
-        turns = len(block) * len(shard.vec_ids) // _ACCUMULATORS + 1
-        for ids, vectors in zip(np.array_split(query_ids, turns), np.array_split(queries, turns)):
-            excluded = (ids[:, None] == shard.vec_ids) & skip_own_id
-            for query, members in _possible_members(shard, vectors, excluded, k):
-                scores = _exact_scores(shard.vectors[members], vectors[query])
-                best = np.argsort(~scores, kind="stable")[:k]
-                hits.append([np.full(len(best), ids[query]), shard.vec_ids[members[best]], scores[best]])
+        # One more place is held open in case the query's own vector is among the best.
+        possible = _possible_members(_reading(shard), queries, k + skip_own_id)
+        for query_id, query, members in zip(query_ids, queries, possible):
+            if skip_own_id:
+                members = members[shard.vec_ids[members] != query_id]
+            scores = _exact_scores(shard.vectors[members], query)
+            best = np.argsort(~scores, kind="stable")[:k]
+            hits.append([np.full(len(best), query_id), shard.vec_ids[members[best]], scores[best]])
     return pa.table(list(np.hstack(hits)), names=["query_id", "vec_id", "score"])
 
 
-def _possible_members(
-    shard: _Shard, queries: np.ndarray, excluded: np.ndarray, k: int
-) -> Iterator[tuple[int, np.ndarray]]:
-    """For each query, the rows of the shard that are not proven to miss its top ``k``."""
-    exact, weights, step = shard.vectors.astype(float), queries.astype(float), _impact_step(shard.vectors)
-    margin = _ROUNDING_MARGIN * np.linalg.norm(exact, axis=1).max()
+def _reading(shard: _Shard) -> _Reading:
+    """Cut the segments, which lie in descending order of impact, at the ``PROOF_SHARES``."""
+    vectors = shard.vectors / _impact_step(shard.vectors)
+    count, width = vectors.shape
+    # This covers the worst rounding error of a sum of single-precision products.
+    margin = 4 * (width + 2) * np.finfo(np.float32).eps * _norms(vectors).max()
     impacts = np.repeat(shard.segment_impacts, shard.segment_sizes)
     dimensions = np.repeat(shard.segment_dimensions, shard.segment_sizes)
-    leading = min(k, len(exact))
-
-    unread, reading, read = exact.copy(), np.arange(len(queries)), 0
-    accumulators = np.where(excluded, -np.inf, 0.0)
-    for lowest in PROOF_IMPACTS:
-        # All queries share the order of the segments, so one product adds a stretch of them for all.
-        stretch = slice(read, read := shard.segment_sizes[np.abs(shard.segment_impacts) >= lowest].sum())
-        gains = np.zeros_like(exact)
-        gains[shard.postings[stretch], dimensions[stretch]] = impacts[stretch] * step
-        accumulators += weights @ gains.T
-        unread -= gains
-
-        leaders = np.argpartition(accumulators, -leading, axis=1)[:, -leading:]
-        reached = np.einsum("qd,qkd->qk", weights, exact[leaders])
-        reached[np.isinf(np.take_along_axis(accumulators, leaders, axis=1))] = -np.inf
-        slack = np.outer(np.linalg.norm(weights, axis=1), np.linalg.norm(unread, axis=1) + margin)
-        possible = (accumulators + slack >= reached.min(axis=1, keepdims=True)) & ~excluded[reading]
-        stops = (possible.sum(axis=1) <= k + RESCORED_SHARE * len(exact)) | (lowest == PROOF_IMPACTS[-1])
-        yield from zip(reading[stops], map(np.flatnonzero, possible[stops]))
-        reading, weights, accumulators = reading[~stops], weights[~stops], accumulators[~stops]
-        if not len(reading):
-            return
+    mass = offsets_of(shard.segment_sizes * shard.segment_impacts.astype(np.int64) ** 2)
+    ends = offsets_of(shard.segment_sizes)[np.searchsorted(mass, mass[-1] * np.array(PROOF_SHARES))]
+
+    opening = np.zeros((count, width + 1), np.float32)
+    opening[shard.postings[: ends[0]], dimensions[: ends[0]]] = impacts[: ends[0]]
+    unread = vectors - opening[:, :-1]
+    opening[:, -1] = _norms(unread) + margin
+    later = []
+    for start, end in pairwise(ends):
+        at = start + np.argsort(shard.postings[start:end])
+        unread[shard.postings[at], dimensions[at]] -= impacts[at]
+        offsets = offsets_of(np.bincount(shard.postings[at], minlength=count))
+        later.append(_Stretch(offsets, dimensions[at], impacts[at], _norms(unread) + margin))
+    return _Reading(vectors, opening, later)
+
+
+def _possible_members(reading: _Reading, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """For each query in turn, the rows of the shard that are not proven to miss its top ``k``."""
+    turns = len(queries) * len(reading.vectors) // _ACCUMULATORS + 1
+    for block in np.array_split(queries.astype(float), min(turns, len(queries))):
+        weights = block / np.maximum(_norms(block), 1)[:, None]
+        # All queries share the opening segments, so one product adds them, and the slack, for all.
+        ceilings = np.c_[weights, np.ones(len(block))].astype(np.float32) @ reading.opening.T
+        for own, ceiling, bar in zip(weights, ceilings, _bars(reading.vectors, weights, ceilings, k)):
+            members = np.flatnonzero(ceiling >= np.float32(bar))
+            accumulators = ceiling[members].astype(float) - reading.opening[members, -1]
+            for stretch in reading.later:
+                if len(members) <= k + RESCORED_SHARE * len(ceiling):
+                    break
+                accumulators += _gains(stretch, members, own)
+                slack = stretch.slack[members]
+                bar = max(bar, np.partition(accumulators - slack, -k)[-k])
+                stays = accumulators + slack >= bar
+                members, accumulators = members[stays], accumulators[stays]
+            yield members
+
+
+def _bars(vectors: np.ndarray, weights: np.ndarray, ceilings: np.ndarray, k: int) -> np.ndarray:
+    """For each query a score that ``k`` vectors reach, from the most promising one of each group of rows."""
+    if len(vectors) <= k:
+        return np.full(len(weights), -np.inf)
+    groups = min(len(vectors), _LEADERS_PER_RANK * k + 1)
+    size = len(vectors) // groups
+    leaders = ceilings[:, : groups * size].reshape(-1, groups, size).argmax(axis=2) + size * np.arange(groups)
+    scores = [np.einsum("qd,qd->q", weights, vectors[rows]) for rows in leaders.T]
+    return np.partition(scores, -k, axis=0)[-k]
+
+
+def _gains(stretch: _Stretch, members: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What a stretch adds to each member's accumulator. No other vector's postings are touched."""
+    starts = stretch.offsets[members]
+    lengths = stretch.offsets[members + 1] - starts
+    at = ranges(starts, lengths)
+    return sums(weights[stretch.dimensions[at]] * stretch.impacts[at], lengths)
+
+
+def _norms(rows: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("vd,vd->v", rows, rows))
 
 
 def _exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:

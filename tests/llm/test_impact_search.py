@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from driftmap.llm import impact_search, jobs, jobs_sql
 from driftmap.llm.impact_search import build_index, integer_vectors, search
@@ -60,5 +61,45 @@ def test_the_proof_leaves_few_vectors_to_rescore(monkeypatch):
     assert max(rescored) < 150
 
 
+def search_one_shard(vectors, n_queries, k):
+    """The hits of the first vectors among all the others, and those that scoring every pair gives."""
+    rows = pa.table({"vec_id": np.arange(len(vectors)), "vector": list(vectors), "shard": [0] * len(vectors)})
+    hits = impact_search._search_shard(impact_search._index_shard(rows), rows[:n_queries], k, True)
+    expected = []
+    for query_id, scores in enumerate(vectors[:n_queries] @ vectors.T):
+        others = [vec_id for vec_id in np.argsort(-scores, kind="stable")[: k + 1] if vec_id != query_id]
+        expected += [(query_id, vec_id, scores[vec_id]) for vec_id in others[:k]]
+    return list(zip(*hits.to_pydict().values())), expected
+
+
+def test_later_segments_are_read_only_for_the_vectors_that_are_left(monkeypatch):
+    accumulators, gains = [], impact_search._gains
+
+    def counting(stretch, members, weights):
+        accumulators.append(len(members))
+        return gains(stretch, members, weights)
+
+    monkeypatch.setattr(impact_search, "_gains", counting)
+    monkeypatch.setattr(impact_search, "RESCORED_SHARE", -1)
+    hits, expected = search_one_shard(np.random.default_rng(4).normal(0, 32, (4000, 64)).astype(int), 50, 5)
+    assert hits == expected
+    assert sum(accumulators[1::2]) < sum(accumulators[::2]) < 0.1 * 50 * 4000
+
+
+@pytest.mark.parametrize("rescored_share", [0, 0.02])
+@pytest.mark.parametrize("seed", range(12))
+def test_rounding_loses_no_member(monkeypatch, seed, rescored_share):
+    monkeypatch.setattr(impact_search, "RESCORED_SHARE", rescored_share)
+    chance = np.random.default_rng(seed)
+    shape = chance.integers(2, 900), chance.integers(1, 40)
+    tied = chance.integers(-1, 2, shape)
+    nearly_tied = 10**8 + tied
+    heavy_tailed = (chance.standard_cauchy(shape) * 50).clip(-1e8, 1e8).astype(int)
+    sparse = chance.integers(0, 999, shape) * (chance.random(shape) < 0.05)
+    for vectors in (tied, nearly_tied, heavy_tailed, sparse, 0 * tied):
+        hits, expected = search_one_shard(vectors, 30, int(chance.integers(1, 12)))
+        assert hits == expected
+
+
 def test_the_job_returns_what_its_statement_does(spark, sample_dir):
     assert_matches_sql(jobs.exact_top_k(spark, sample_dir), jobs_sql.EXACT_TOP_K, sample_dir)
