@@ -77,6 +77,17 @@ def folder_values(folder: Column) -> Column:
     return F.transform(F.filter(F.split(folder, "/"), lambda part: part.rlike("(?s)^[^=]+=.")), split)
 
 
+def folder_shape(folder: Column) -> Column:
+    """A folder's path with a star for each value and each plain name, like ``*/year=*/month=*``."""
+    return F.regexp_replace(folder, "([^/=]+=)?[^/]+", "$1*")
+
+
+def partition_base(folder: Column) -> Column:
+    """What lies above the last run of ``name=value`` parts of a folder's path, after a slash; or nothing."""
+    named = "[^/=]+=[^/]"
+    return F.regexp_extract(F.concat(F.lit("/"), folder), rf"(?s)\A(.*/(?!{named})[^/]+)/{named}", 1)
+
+
 def folder_type(value: Column) -> Column:
     """Aggregate: the type that Spark infers for a column from all the values that its folders have."""
     kinds = F.collect_set(_narrowest_type(value))

@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from driftmap.errors import InvalidInputError
 from driftmap.files import literally, names_in
-from driftmap.functions.paths import parent_folder, within
+from driftmap.functions.paths import folder_shape, parent_folder, within
 from driftmap.operators.partitions import column_catalog, describe_folders, with_folder_columns
 from driftmap.operators.relational import join_lookup, last_per_key
 from driftmap.scratch import measured, stage
 from driftmap.session import task_count
 from driftmap.sources import file_tasks
+from driftmap.sources.layouts import read_layouts
 from driftmap.sources.listing import direct_address, existing, list_directly
 
 
@@ -36,7 +38,11 @@ class Lake:
         self._address = direct_address(spark, self.root)
         entries = [name for name in names_in(spark, self.root) if not file_tasks.is_hidden(name)]
         entries = [name for name in entries if not tables or _table_name(name) in tables]
-        self._files, listed = measured(self._placed(self._list(entries)), F.collect_set("entry"))
+        shape = F.concat_ws("/", "entry", folder_shape(F.col("folder")))
+        self._files, listed, shapes = measured(
+            self._placed(self._list(entries)), F.collect_set("entry"), F.collect_set(shape)
+        )
+        self._uneven = _uneven_entries(shapes)
 
         # A table's newest file is nearly always a Parquet file, and then no other has to be opened.
         self._newest, readable = self._read_footers(
@@ -50,8 +56,20 @@ class Lake:
             raise InvalidInputError(f"The lake {root} has no Parquet file for {', '.join(sorted(missing))}")
 
     def read(self, table: str) -> DataFrame:
-        """A table's rows, with the columns of all its files and folders."""
-        return self.spark.read.parquet(literally(self.paths[table]), mergeSchema=True)
+        """A table's rows, with the columns of all its files and folders.
+
+        A table whose files disagree on a type, or lie in folders of several shapes, is read layout by layout.
+        """
+        path = self.paths[table]
+        entry = path.rpartition("/")[2]
+        if entry not in self._uneven:
+            try:
+                return self.spark.read.parquet(literally(path), mergeSchema=True)
+            except Py4JJavaError as error:
+                if "[CANNOT_MERGE_" not in str(error):
+                    raise
+        files = self._files.where(F.col("entry") == entry)
+        return read_layouts(path, with_folder_columns(self._read_footers(files)[0], describe_folders(files)))
 
     def catalog(self) -> DataFrame:
         """The top-level columns of each table's newest file, followed by those that its folders name."""
@@ -111,6 +129,16 @@ def _table_name(entry: str) -> str:
     return entry.removesuffix(".parquet")
 
 
+def _uneven_entries(shapes: Sequence[str]) -> set[str]:
+    """Of distinct ``entry/folder shape`` texts, the entries with a plain subfolder or with several shapes."""
+    seen, uneven = set(), set()
+    for entry, *levels in (shape.split("/") for shape in shapes):
+        if entry in seen or "*" in levels:
+            uneven.add(entry)
+        seen.add(entry)
+    return uneven
+
+
 def _footer_bytes(content: Column) -> Column:
     """A file's first four bytes and its end: the footer, its little-endian length and four more bytes."""
     length = F.conv(F.hex(F.concat(*[F.substring(content, -at, 1) for at in (5, 6, 7, 8)])), 16, 10)
