@@ -104,9 +104,11 @@ FORMS = (
     Form("phone", r"(?<!\d[ .-])0", r"[1-9](?:(?:[ .-]\d\d){4}|\d{1,3}[ /-]\d{3,4}[ -]?\d{3,4})(?![.-]\d)"),
 )
 
-# Every entity has a digit or one of these signs close to its start, and ordinary words fail this fast.
+# Every entity has a digit or one of these signs close to its start, or begins in a known way. Ordinary
+# words fail this fast.
 _WORTH_TRYING = (
-    r"(?=[^\s\d@:=+(]{0,255}+(?:\S|[ \t]++(?:[\d:=#]|(?i:key|no|number|id)\b))|Bearer |BEGIN |AKIA|gh._)"
+    r"(?=[^\s\d@:=+(]{0,255}+(?:\S|[ \t]++(?:[\d:=#]|(?i:key|no|number|id)\b))"
+    r"|Bearer |BEGIN |AKIA|gh._|xox|eyJ|..-..-)"
 )
 _ANY_FORM = "|".join(f"(?:{form.lead})(?:{form.value})(?={form.sequel})" for form in FORMS)
 
