@@ -1,6 +1,7 @@
 """Catalog exports: validation, the exact form of documents, and merging versions."""
 
 import base64
+import gzip
 import hashlib
 from datetime import datetime
 
@@ -146,3 +147,25 @@ def test_a_run_on_only_the_new_versions_compares_them_with_their_stored_neighbou
 
     assert_same_rows(log_after(1, 2, 4), [(2, "Unchanged"), (4, "Changed")])
     assert_same_rows(log_after(1, 3), [(3, "Changed"), (4, "Unchanged")])
+
+
+def wide_tables(folder, n_tables, n_columns, versions=(1,), **others):
+    tables = [(build.version(number), table) for number in versions for table in range(n_tables)]
+    return build.write_folder(
+        folder,
+        sys_tables=[build.table(at, table, f"t{table}") for at, table in tables],
+        sys_columns=[build.column(*table, n, f"c{n}") for table in tables for n in range(n_columns)],
+        **others,
+    )
+
+
+def test_schema_dumps_take_a_fraction_of_their_text_on_disk(spark, tmp_path):
+    data_dir = wide_tables(tmp_path, 3, 50)
+
+    def saved(name, **options):
+        catalog.schema_metadata_extract(spark, data_dir, f"{tmp_path}/{name}", **options)
+        return b"".join(part.read_bytes() for part in sorted((tmp_path / name).rglob("part-*")))
+
+    packed, text = saved("packed"), saved("text", uncompressed=True)
+    assert gzip.decompress(packed) == text and text.count(b"\n") == 3
+    assert len(packed) < len(text) / 5
