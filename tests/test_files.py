@@ -5,6 +5,7 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from driftmap.errors import InvalidInputError, RejectedInputError
 from driftmap.operators.dumps import Markers
@@ -276,3 +277,12 @@ def test_json_lines_survive_exactly_and_damaged_ones_are_set_aside(spark, tmp_pa
         snapshots.inspect_snapshot_files(spark, str(tmp_path), strict=True)
     with pytest.raises(InvalidInputError, match="Found no"):
         read_document_lines(spark, f"{tmp_path}/notes.txt")
+
+
+def test_table_files_are_listed_and_read_without_the_driver(spark, tmp_path, monkeypatch):
+    expected = [(number, f"s.t{table}.json") for number in range(3) for table in range(20)]
+    for number, name in expected:
+        save(version_folder(tmp_path, number) / name, build.schema_object("t", []))
+    monkeypatch.setattr(DataFrameReader, "load", lambda *_, **__: pytest.fail("listed on the driver"))
+    documents = read_table_files(spark, f"{tmp_path}/in").documents
+    assert_same_rows(documents.select("version_no", "file_name"), expected)
