@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import pytest
 from py4j.java_gateway import GatewayClient
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
@@ -58,6 +58,20 @@ def exchanges(rows: DataFrame) -> list[Exchange]:
     ]
 
 
+def exchanges_of_job(job: Callable[[], DataFrame]) -> list[Exchange]:
+    """The shuffles behind every Parquet table that a job writes, and those behind its result."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        write(writer, *arguments, **options)
+        seen.extend(exchanges(writer._df))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        result = job()
+    return seen + exchanges(result)
+
+
 def _executed(rows: DataFrame, wanted: str) -> Iterator:
     rows.collect()
     pending = [rows._jdf.queryExecution().executedPlan()]

@@ -1,6 +1,7 @@
 """Dumps, logs and snapshots as real files. The damaged contents are made up for the tests."""
 
 import codecs
+import gzip
 import json
 from datetime import datetime
 
@@ -22,7 +23,7 @@ from tests import builders as build
 from tests.awkward import awkward_fleet
 from tests.mounts import mounted, without_direct_access
 from tests.oracle import assert_same_rows
-from tests.scans import jvm_calls_of
+from tests.scans import exchanges_of_job, jvm_calls_of
 
 ENCODINGS = {
     "utf-8": (b"", "utf-8"),
@@ -286,3 +287,27 @@ def test_table_files_are_listed_and_read_without_the_driver(spark, tmp_path, mon
     monkeypatch.setattr(DataFrameReader, "load", lambda *_, **__: pytest.fail("listed on the driver"))
     documents = read_table_files(spark, f"{tmp_path}/in").documents
     assert_same_rows(documents.select("version_no", "file_name"), expected)
+
+
+def test_small_large_and_gzipped_files_give_the_same_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("driftmap.sources.text_files.STREAMED_FILE_BYTES", 100)
+    lines, expected = ["", "first\r", "一ਅ一", "", "上ĊĀਊ🙂"], []
+    for encoding in ENCODINGS:
+        for name, own, ending in [("empty", [], ""), ("small 100%", lines, "\n"), ("large", lines * 9, "")]:
+            path, packed = tmp_path / encoding / name, tmp_path / encoding / f"{name}.gz"
+            save(path, "\n".join(own) + ending, encoding)
+            packed.write_bytes(gzip.compress(path.read_bytes()))
+            numbered = list(enumerate(own, start=1)) or [(None, None)]
+            expected += [(f"file:{file}", encoding, *line) for file in (path, packed) for line in numbered]
+    save(tmp_path / "unfinished._COPYING_", "not read")
+    assert_same_rows(read_text_lines(find_files(spark, [str(tmp_path)])), expected)
+
+
+def test_the_text_of_dump_files_is_never_shuffled(spark, tmp_path):
+    for folder, encoding in [("new", "utf-8"), ("old", "utf-16le")]:
+        save(tmp_path / folder / "schema.dat", build.schema_object("t", [build.record("t", "c")]), encoding)
+        save(tmp_path / folder / "hierarchy.dat", build.hierarchy_object("t", 1), encoding)
+    folders = f"{tmp_path}/new", f"{tmp_path}/old"
+    shuffles = exchanges_of_job(lambda: drift.two_folder_drift_report(spark, *folders))
+    assert sum(each.rows for each in shuffles if "column_list" in each.schema) > 0
+    assert sum(each.rows for each in shuffles if "line_text" in each.schema or '"data"' in each.schema) == 0
