@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from driftmap.operators.dumps import ParsedDumps
 from driftmap.operators.export import Scope
 from driftmap.plans import catalog, catalog_sql, drift, ordering
 from driftmap.schemas import INPUT_TABLES, LOAD_POSITION, VERSION
+from driftmap.scratch import disposable_scratch, fresh_path
 from driftmap.sources.dump_files import fleet_dumps
 from driftmap.sources.output import OutputFolder
 from driftmap.sources.text_files import read_parts
@@ -169,3 +171,12 @@ def test_schema_dumps_take_a_fraction_of_their_text_on_disk(spark, tmp_path):
     packed, text = saved("packed"), saved("text", uncompressed=True)
     assert gzip.decompress(packed) == text and text.count(b"\n") == 3
     assert len(packed) < len(text) / 5
+
+
+def test_the_chained_jobs_leave_no_scratch_copy_of_the_documents(spark, tmp_path):
+    data_dir = wide_tables(tmp_path, 1, 2, (1, 2), sys_indexes=[build.primary_key(build.version(1), 0)])
+    with disposable_scratch(spark):
+        drift.chained_drift_report(spark, data_dir, f"{tmp_path}/out")
+        scratch = Path(fresh_path(spark).removeprefix("file:")).parent
+        kept = {name for part in scratch.rglob("part-*.parquet") for name in pq.read_schema(part).names}
+    assert "ChangeType" in kept and not kept & {"table_metadata", "table_hierarchy", "column_list"}
