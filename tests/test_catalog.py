@@ -22,6 +22,7 @@ from driftmap.sources.text_files import read_parts
 from tests import builders as build
 from tests.awkward import awkward_fleet
 from tests.oracle import assert_matches_sql, assert_same_rows
+from tests.scans import exchanges_of_job
 
 
 def test_a_missing_relation_is_named(spark, tmp_path):
@@ -180,3 +181,11 @@ def test_the_chained_jobs_leave_no_scratch_copy_of_the_documents(spark, tmp_path
         scratch = Path(fresh_path(spark).removeprefix("file:")).parent
         kept = {name for part in scratch.rglob("part-*.parquet") for name in pq.read_schema(part).names}
     assert "ChangeType" in kept and not kept & {"table_metadata", "table_hierarchy", "column_list"}
+
+
+def test_documents_are_shuffled_only_to_be_stored_and_to_be_compared(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cycles = [build.foreign_key(build.version(at), n, n, 1 - n) for at in (1, 2) for n in (0, 1)]
+    data_dir = wide_tables(tmp_path, 2, 2, (1, 2), sys_foreign_key_columns=cycles)
+    shuffles = exchanges_of_job(lambda: drift.catalog_drift_report(spark, data_dir))
+    assert sum("column_list" in each.schema for each in shuffles) == 2
