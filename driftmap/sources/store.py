@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from driftmap.errors import InvalidInputError
 from driftmap.files import OwnFiles, create_file, names_in
 from driftmap.functions.names import column_named
+from driftmap.operators.bloom import BloomFilter
 from driftmap.operators.key_ranges import covering_condition, key_of, rows_matching
 from driftmap.operators.relational import join_lookup, union_all
 from driftmap.session import run_together
@@ -117,6 +118,17 @@ class Store:
             return self._no_rows()
         return rows_matching(self._content(writes, covering_condition(wanted)), wanted)
 
+    def read_candidates(self, wanted: DataFrame) -> DataFrame:
+        """``read_matching`` without any shuffle of the rows, for a reader that picks each key's latest row.
+
+        Rows that have since been replaced may be among them, and so may all rows of a few other keys.
+        """
+        if not (writes := self._live_writes()):
+            return self._no_rows()
+        rows = self._rows(writes).drop(FILE_PATH).where(covering_condition(wanted))
+        hashed = F.xxhash64(*[column_named(key).cast(rows.schema[key].dataType) for key in wanted.columns])
+        return rows.where(BloomFilter(wanted.select(hashed), wanted.count()).might_contain(hashed))
+
     def last_written(self) -> DataFrame:
         """Only the rows of the most recent write."""
         return self._content(self._writes()[-1:])

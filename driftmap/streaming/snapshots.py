@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from driftmap.functions.changes import UNCHANGED
 from driftmap.operators.comparison import change_log, match_snapshots
 from driftmap.operators.relational import join_lookup, last_per_key, union_all, unless_superseded
-from driftmap.operators.snapshots import FILE, column_count, current_documents
+from driftmap.operators.snapshots import FILE, column_count
 from driftmap.operators.versions import (
     COMPARISON,
     assign_sides,
@@ -80,20 +80,23 @@ class ChangeFeed(StreamJob):
         self.changes = self.output.store("change_feed", FILE, f"{LOG_ROWS}, file_key STRING")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = stage(current_documents(batch), self.spark)
+        derived = {"file_key": F.lower("file_name"), "row_no": F.monotonically_increasing_id()}
+        arrived = stage(batch.withColumns(derived), self.spark)
         _, comparisons = run_together(
             self.spark, partial(self._upsert, arrived), partial(self._touched_comparisons, arrived)
         )
-        documents = stage(self.documents.read_matching(compared_versions(comparisons)))
 
         moved = comparisons.where(F.col("is_known").isNull()).select(*COMPARISON)
         stale = [
             assign_sides(arrived.select(*FILE), comparisons),
-            assign_sides(documents.select(*FILE), moved),
+            assign_sides(self.documents.read_matching(compared_versions(moved)).select(*FILE), moved),
             self.changes.read_matching(moved.select(*VERSION)),
         ]
         scope = stage(union_all([rows.select(*FILE) for rows in stale]).distinct())
 
+        either_side = F.explode(F.array("version_no", "previous_version_no")).alias("version_no")
+        compared = join_lookup(scope, comparisons, VERSION).select("database_id", either_side, "file_key")
+        documents = self.documents.read_candidates(stage(compared))
         log = change_log(match_snapshots(documents, comparisons, scope)).where(F.col("Action") != UNCHANGED)
         self.changes.replace(log.withColumn("file_key", F.lower("FileName")), scope)
         # Recorded last, so that a batch replayed after a stop still finds its comparisons moved.
@@ -105,8 +108,13 @@ class ChangeFeed(StreamJob):
         )
 
     def _upsert(self, arrived: DataFrame) -> None:
+        """Store the documents that are their table's latest, which is decided on their names alone."""
+        names = arrived.select(*FILE, "write_id", "row_no")
         held = self.documents.read_matching(arrived.select(*VERSION))
-        self.documents.replace(unless_superseded(arrived, held, FILE, ["write_id"]))
+        last_arrived = last_per_key(names, FILE, ["write_id", "row_no"])
+        latest = unless_superseded(last_arrived, held, FILE, ["write_id"])
+        outdated = stage(names.select("row_no").join(latest, "row_no", "left_anti"))
+        self.documents.replace(arrived.join(outdated, "row_no", "left_anti").drop("row_no"))
 
     def _touched_comparisons(self, arrived: DataFrame) -> DataFrame:
         """The comparisons of the arrived versions. One ``is_known`` if it had the same sides before."""

@@ -19,7 +19,7 @@ from driftmap.streaming.snapshots import ChangeFeed, CurrentTables
 from tests import builders as build
 from tests.awkward import awkward_fleet
 from tests.oracle import assert_matches_sql, assert_same_rows
-from tests.scans import scanned_rows
+from tests.scans import exchanges_of_job, scanned_rows
 from tests.stops import stopped_at_publication
 
 FLEET = awkward_fleet(seed=4)
@@ -184,3 +184,28 @@ def test_a_deeply_nested_object_is_ingested(deliver):
     text = build.schema_object("t", [build.record("t", "c")], more=nested)
     job = deliver(DumpIngest, build.lines(build.version(1), [text], dump_kind="schema"))
     assert_same_rows(job.result().select("file_name"), [("s.t.json",)])
+
+
+def documents_shuffled(spark, job, *batches):
+    """Apply batches of (version, write id, table), and count the documents that the last one shuffles."""
+
+    def apply(batch):
+        rows = [
+            build.document(build.version(at), write_id, f"t{table}", [build.record("t", f"c{write_id}")])
+            for at, write_id, table in batch
+        ]
+        job.apply(build.frame(spark, rows, job.input_schema), 0)
+        return spark.range(0)
+
+    for batch in batches[:-1]:
+        apply(batch)
+    shuffles = exchanges_of_job(lambda: apply(batches[-1]))
+    return sum(each.rows for each in shuffles if "column_list" in each.schema)
+
+
+def test_a_rewritten_table_moves_no_other_documents_of_its_versions(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    job, first = ChangeFeed(spark, str(tmp_path)), [(at, 1, table) for at in (1, 2) for table in range(100)]
+    assert documents_shuffled(spark, job, first, [(2, 2, 7), (2, 2, 7), (1, 0, 7)]) < 20
+    expected = [("s.t7.json", "[s].[t].[c1]", "Deleted"), ("s.t7.json", "[s].[t].[c2]", "Added")]
+    assert_same_rows(job.result().select("FileName", "FullFieldName", "Action"), expected)
