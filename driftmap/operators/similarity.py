@@ -48,26 +48,28 @@ def similar_small_sets(
         .where(F.size("tokens") > 0)
         .withColumn("set_id", F.unhex(F.sha2(F.to_json(F.sort_array("tokens")), 256)))
     )
-    sets = stage(_rarest_first(members.dropDuplicates([*group, "side", "set_id"]), group))
+    # Rows per token or signature name their set by a short number, and their group only within a hash.
+    numbered = {"set_no": F.monotonically_increasing_id(), "size": F.size("tokens").cast("bigint")}
+    sets = stage(members.drop("item").dropDuplicates(["set_id", *group, "side"]).withColumns(numbered))
     is_left, is_right = F.col("side") == 0, F.col("side") == len(sides) - 1
 
-    probes = _prefix_signatures(sets, group, threshold)
+    signed = _prefix_signatures(stage(_rarest_first(sets, group)), threshold)
+    probes = stage(_recurring(signed, "signature").drop("count"))
     candidates = (
-        join_tiled(
-            probes.where(is_left),
-            _as_other(probes.where(is_right), [*group, "signature"]),
-            [*group, "signature"],
-        )
+        join_tiled(probes.where(is_left), _as_other(probes.where(is_right), ["signature"]), ["signature"])
         .where(_is_similar(F.least("best_overlap", "other_best_overlap"), threshold))
-        .where(F.lit(others is not None) | (F.col("set_id") <= F.col("other_set_id")))
-        .select(*group, "set_id", "other_set_id")
+        .where(F.lit(others is not None) | (F.col("set_no") < F.col("other_set_no")))
+        .select("set_no", "other_set_no")
         .distinct()
     )
     matches = (
-        candidates.transform(join_lookup, sets.where(is_left), [*group, "set_id"])
-        .transform(join_lookup, _as_other(sets.where(is_right), group), [*group, "other_set_id"])
+        candidates.transform(join_lookup, sets.where(is_left), ["set_no"])
+        .transform(join_lookup, _as_other(sets.where(is_right), group), [*group, "other_set_no"])
         .withColumn("shared", F.size(F.array_intersect("tokens", "other_tokens")).cast("bigint"))
     )
+    if others is None:
+        itself = {"other_set_id": F.col("set_id"), "other_size": F.col("size"), "shared": F.col("size")}
+        matches = union_all([matches, sets.withColumns(itself)])
     pairs = _spell_out(matches, members.where(is_left), members.where(is_right), group, threshold)
     return pairs.drop("is_copy") if others is not None else _lower_item_first(pairs, group)
 
@@ -123,21 +125,25 @@ def _is_similar(shared: Column, threshold: Fraction) -> Column:
     return shared * threshold.denominator >= union * threshold.numerator
 
 
+def _recurring(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not theirs alone, with the ``count`` of rows that have it."""
+    return join_lookup(rows, rows.groupBy(key).count().where(F.col("count") > 1), [key])
+
+
 def _rarest_first(sets: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Order each set's tokens by how many sets of the group hold them."""
-    elements = sets.select(*group, "side", "set_id", F.explode("tokens").alias("token"))
-    frequencies = elements.groupBy(*group, "token").count()
-    return (
-        join_lookup(elements, frequencies, [*group, "token"])
-        .groupBy(*group, "side", "set_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"),
-            F.count("*").alias("size"),
-        )
-    )
+    """Hash each set's tokens with its group, and order them by how many sets hold them.
+
+    A token of one set alone is null, since it leads to no other. Colliding hashes only add candidates.
+    """
+    owner = ["set_no", "side", "size"]
+    tokens = sets.withColumn("token", F.explode("tokens"))
+    elements = tokens.select(*owner, F.xxhash64(*group, "token").alias("token"))
+    lone = F.array_repeat(F.lit(None).cast("bigint"), (F.col("size") - F.count("*")).cast("int"))
+    common = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    return _recurring(elements, "token").groupBy(*owner).agg(F.concat(lone, common).alias("tokens"))
 
 
-def _prefix_signatures(sets: DataFrame, group: Sequence[str], threshold: Fraction) -> DataFrame:
+def _prefix_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Signatures of which any two similar sets share one, with the overlap still possible there.
 
     A set has at most ``spare`` tokens that a similar set lacks. So their first common token is
@@ -149,6 +155,7 @@ def _prefix_signatures(sets: DataFrame, group: Sequence[str], threshold: Fractio
     spare = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator)
     first, second = F.col("first"), F.col("second")
     starts = sets.withColumn("first", F.explode(F.sequence(F.lit(0), spare.cast("int"))))
+    starts = starts.where(F.get(tokens, first).isNotNull())
 
     # Two sets can be similar with a single common token only if neither is larger than this.
     max_size_for_one = math.floor(1 / threshold)
@@ -166,7 +173,7 @@ def _prefix_signatures(sets: DataFrame, group: Sequence[str], threshold: Fractio
             }
         )
     )
-    columns = [*group, "side", "set_id", "size", "signature", "best_overlap"]
+    columns = ["side", "set_no", "size", "signature", "best_overlap"]
     return singles.select(*columns).unionByName(doubles.select(*columns))
 
 

@@ -14,6 +14,7 @@ from driftmap.plans import insights, insights_sql
 from driftmap.schemas import SNAPSHOT_DOCS
 from tests import builders as build
 from tests.oracle import assert_same_rows, run_sql
+from tests.scans import exchanges_of_job
 
 
 def near_copies(seed):
@@ -100,3 +101,17 @@ def test_signatures_stay_small_and_accurate_for_large_versions(spark):
     similarities = [row.similarity for row in found.orderBy("version_no").collect()]
     assert similarities == [1, pytest.approx(0.5, abs=0.05), pytest.approx(0.1, abs=0.05), 0, 1]
     assert signatures.agg(F.max(F.length("signature"))).first()[0] < 9000
+
+
+def test_sets_whose_rare_tokens_are_their_own_send_no_signatures(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sets = {item: {"id", "name", *(f"{item}_{n}" for n in range(8))} for item in range(100)}
+    sets |= {100: sets[0] | {"more"}, 101: sets[1]}
+    found = []
+
+    def search():
+        found.append(similar_small_sets(as_arrays(spark, sets).where("g = 1"), ["g"], Fraction(4, 5)))
+        return found[0]
+
+    assert sum(each.rows for each in exchanges_of_job(search) if "signature" in each.schema) < 100
+    assert_same_rows(found[0], [(1, 0, 100, 10, 10 / 11), (1, 1, 101, 10, 1.0)])
