@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from driftmap.errors import InvalidInputError, RejectedInputError
 from driftmap.plans import drift, logs, snapshots
@@ -225,3 +226,21 @@ def test_a_run_for_only_new_lines_reports_only_the_comparisons_that_they_change(
 
 def test_the_main_job_takes_its_counts_and_checks_from_its_writes(spark, awkward_dir):
     assert jobs_run_by(spark, lambda: drift.schema_drift_report(spark, awkward_dir)) <= 30
+
+
+def test_many_report_sets_are_written_and_read_back_without_the_driver(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("driftmap.sources.reports.ROWS_PER_PART", 10)
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("committed on the driver"))
+    monkeypatch.setattr(DataFrameReader, "csv", lambda *_: pytest.fail("listed on the driver"))
+    expected = []
+    for database in range(20):
+        columns = {f"c{number:02d}": "int" for number in range(50 if database == 9 else 2)}
+        for number in (1, 2):
+            folder = tmp_path / "in" / f"database_id={database}" / f"version_no={number}"
+            save_dumps(folder, version_dumps(number, t=columns))
+        names = ["FullFieldName", *(f"[s].[t].[{name}]" for name in columns)]
+        expected += [(database, *numbered) for numbered in enumerate(names)]
+    records = drift.publish_report_sets(spark, f"{tmp_path}/in", f"{tmp_path}/out", RUN_TIME)
+    log = records.where("report = 'ComparisonLog'")
+    assert_same_rows(log.select("database_id", "record_no", "field_1"), expected)
+    assert len(list(tmp_path.glob(f"out/Reports_{STAMP}/*/*/*"))) == 60
