@@ -86,20 +86,32 @@ def lowest_source(sources: DataFrame, links: DataFrame) -> DataFrame:
 def every_source(sources: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``source`` with every ``node`` it reaches, itself included, and the ``distance``.
 
-    A pair's distance is final once it is found, so each pass saves only the pairs that are new.
+    A search is one row: the nodes that its source has ``seen``, and the ``news`` of the last step. Only those
+    travel on, and a search without news is dropped, so a step costs nothing for the sources that are done.
     """
-    pair = [*_graph_columns(links), "node", "source"]
-    links = stage(_with_self_links(links))
-    found = [frontier := _own_paths(sources, links)]
-    while True:
-        paths = _best(_explore(frontier, links, pair, ["distance"]), pair, ["distance"])
-        unseen, open_ends = measured(
-            paths.join(union_all(found), pair, "left_anti"), F.count_if(_is_frontier())
+    graph = _graph_columns(links)
+    search, own = ["source", *graph], F.array("source")
+    lists = stage(links.groupBy("node", *graph).agg(F.collect_set("neighbor").alias("neighbors")))
+    starts = sources.select("node", *graph).distinct().toDF(*search)
+    searches, found = stage(starts.withColumns({"seen": own, "news": own})), []
+    for steps in itertools.count(1):
+        frontier = searches.select(*graph, F.explode("news").alias("node"), "source")
+        found.append(frontier.withColumn("distance", F.lit(steps - 1)))
+        # Spark would take the frontier to be as small as its packed lists, and broadcast it.
+        offers = (
+            join_lookup(frontier, lists.hint("merge"), ["node", *graph])
+            .select(*search, F.explode("neighbors").alias("node"))
+            .groupBy(*search)
+            .agg(F.collect_set("node").alias("offered"))
         )
-        found.append(unseen)
-        frontier = unseen.where(_is_frontier())
-        if not open_ends:
-            return union_all(found).drop("hop")
+        advanced = offers.join(searches, search).withColumn("news", F.array_except("offered", "seen"))
+        seen = F.concat("seen", "news").alias("seen")
+        going_on = advanced.where(F.size("news") > 0).select(*search, seen, "news")
+        searches, n_searches = measured(going_on, F.count("*"))
+        if not n_searches:
+            return union_all(found)
+        if steps % HOPS_PER_PASS == 0:
+            lists = stage(join_lookup(lists, searches.select(*graph).distinct(), graph, "left_semi"))
 
 
 def spread_marks(marks: DataFrame, links: DataFrame) -> DataFrame:

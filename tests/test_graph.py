@@ -13,6 +13,7 @@ from driftmap.schemas import VERSION_FIELDS
 from driftmap.session import run_together
 from tests.builders import frame
 from tests.oracle import assert_same_rows
+from tests.scans import exchanges_of_job
 
 EDGE_SCHEMA = f"{VERSION_FIELDS}, child BIGINT, parent BIGINT"
 
@@ -154,3 +155,11 @@ def test_deferred_edges_do_not_depend_on_row_order(found):
 )
 def test_no_edges_give_no_rows(spark, algorithm):
     assert algorithm(frame(spark, [], EDGE_SCHEMA)).isEmpty()
+
+
+def test_one_deep_chain_does_not_move_the_finished_pairs_again(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    edges = [(1, 1, *edge) for edge in path(range(13))] + [(1, 2, leaf, 0) for leaf in range(1, 1001)]
+    links = graph.upward(frame(spark, edges, EDGE_SCHEMA))
+    shuffles = exchanges_of_job(lambda: graph.every_source(links, links))
+    assert sum(each.rows for each in shuffles if '"source"' in each.schema) < 6000
