@@ -158,7 +158,9 @@ class TableComparison:
         return union_all([narrowed(side) for side in _SIDES])
 
     def _admitted(self, side: str, key: Column, wanted: BloomFilter) -> DataFrame:
-        return self._rows(side).withColumn("key", key).where(wanted.might_contain(F.xxhash64("key")))
+        # Spark would copy a plain column's expression into each of the filter's nine uses of it.
+        keyed = self._rows(side).withColumn("key", F.explode(F.array(key)))
+        return keyed.where(wanted.might_contain(F.xxhash64("key")))
 
     def _key(self, side: str) -> Column:
         return F.struct(*[self._sides.value(side, name).alias(name) for name in self._keys])

@@ -104,3 +104,9 @@ def test_exported_documents_are_compared_without_shuffling_their_records(spark,
         plan(comparison.match_all_documents(documents, versions.successive_comparisons(documents)))
     )
     assert sum("file_key" in key for key in keys) == 1 and not any("field_key" in key for key in keys)
+
+
+def test_fetching_the_surplus_rows_digests_each_row_once(spark, plan):
+    new, old = (spark.range(start, start + 9).selectExpr("id", "STRING(id) AS text") for start in (0, 1))
+    surplus, *_ = row_diff.TableComparison(new, old, []).surplus_rows()
+    assert plan(surplus).count("xxhash64(0, ") == 2
