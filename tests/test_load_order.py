@@ -5,11 +5,14 @@ import json
 
 import pytest
 
+from driftmap.operators.dumps import HIERARCHY
 from driftmap.operators.export import Scope
 from driftmap.plans import ordering
-from driftmap.sources.dump_files import fleet_dumps
+from driftmap.sources.dump_files import DumpStore, fleet_dumps
+from driftmap.sources.output import OutputFolder
 from driftmap.sources.text_files import read_parts
 from tests import builders as build
+from tests.mounts import mounted, without_direct_access
 from tests.oracle import assert_same_rows
 
 # Each table with its parents and its section, level and rank. All but "heap" have a primary key.
@@ -91,3 +94,22 @@ def test_one_edge_of_the_cycle_is_deferred_with_its_key_count(spark, data_dir):
 def test_scope_and_schema_order_are_parameters(spark, data_dir, scope, expected):
     found = ordering.schema_priorities(spark, data_dir, scope)
     assert_same_rows(found.select("schema_name", "schema_priority", "table_count"), expected)
+
+
+@pytest.mark.parametrize("gzip", [False, True])
+def test_tasks_write_the_same_dumps_as_spark_and_no_other_files(spark, tmp_path, monkeypatch, gzip):
+    keys = "id % 3 AS database_id", "INT(id % 2) AS version_no", "-id AS object_id"
+    rows = spark.range(60).selectExpr(*keys, "concat('倉', id) AS line_text")
+    ids = sorted(range(60), key=lambda number: (number % 3, number % 2, -number))
+    expected = [(number % 3, number % 2, f"倉{number}") for number in ids]
+
+    def saved(folder):
+        DumpStore(OutputFolder(spark, folder), HIERARCHY, gzip=gzip).replace(rows)
+        lines = read_parts(fleet_dumps(spark, folder)).orderBy("database_id", "version_no", "line_no")
+        return lines.select("database_id", "version_no", "line_text").collect()
+
+    assert saved(f"{mounted(spark, tmp_path)}/by tasks") == expected
+    files = [path for path in tmp_path.glob("by tasks/*/*/rows/**/*") if path.is_file()]
+    assert files and all(path.name.startswith("part-") for path in files)
+    without_direct_access(monkeypatch)
+    assert saved(f"{tmp_path}/by spark") == expected
