@@ -42,7 +42,8 @@ class CurrentTables(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         derived = {"file_key": F.lower("file_name"), "first_version_no": F.col("version_no")}
         arrived = stage(batch.withColumns(derived), self.spark)
-        rivals = arrived.unionByName(self.tables.read_matching(arrived.select(*self.tables.keys)))
+        # A row that was replaced loses against its replacement again, so it need not be sorted out first.
+        rivals = arrived.unionByName(self.tables.read_candidates(arrived.select(*self.tables.keys)))
         first = F.min("first_version_no").alias("first")
         newest = last_per_key(rivals, self.tables.keys, ["version_no", "write_id"], first)
         self.tables.replace(newest.withColumn("first_version_no", F.col("first")).drop("first"))

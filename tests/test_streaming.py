@@ -209,3 +209,12 @@ def test_a_rewritten_table_moves_no_other_documents_of_its_versions(spark, tmp_p
     assert documents_shuffled(spark, job, first, [(2, 2, 7), (2, 2, 7), (1, 0, 7)]) < 20
     expected = [("s.t7.json", "[s].[t].[c1]", "Deleted"), ("s.t7.json", "[s].[t].[c2]", "Added")]
     assert_same_rows(job.result().select("FileName", "FullFieldName", "Action"), expected)
+
+
+def test_held_documents_are_shuffled_once_to_meet_their_rivals(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    job = CurrentTables(spark, str(tmp_path))
+    batches = [[(at, at, table) for table in range(50)] for at in (2, 3, 1)]
+    # Three rivals for each table, and the winner on its way into the store.
+    assert documents_shuffled(spark, job, *batches) <= 4 * 50
+    assert_same_rows(job.result().select("version_no", "first_version_no"), [(3, 1)] * 50)
