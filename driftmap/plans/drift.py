@@ -279,7 +279,10 @@ def attach_load_order(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT
         .groupBy(*BY_TABLE, document_file_name("schema_name", "table_name").alias("file_name"))
         .agg(F.count("*").cast("int").alias("column_count"))
     )
-    ranked = catalog.attach_load_order(tables, load_order(DependencyGraph(export, scope)))
+    # The ranking is a long chain of small steps, so the columns are counted while it leaves cores idle.
+    rank = partial(load_order, DependencyGraph(export, scope))
+    with releasing_shuffles(spark):
+        ranked = catalog.attach_load_order(*run_together(spark, partial(stage, tables), rank))
     return ranked.select(*TABLE, "file_name", "column_count", *LOAD_POSITION)
 
 

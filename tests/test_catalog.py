@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import threading
 from datetime import datetime
 from pathlib import Path
 
@@ -189,3 +190,20 @@ def test_documents_are_shuffled_only_to_be_stored_and_to_be_compared(spark, tmp_
     data_dir = wide_tables(tmp_path, 2, 2, (1, 2), sys_foreign_key_columns=cycles)
     shuffles = exchanges_of_job(lambda: drift.catalog_drift_report(spark, data_dir))
     assert sum("column_list" in each.schema for each in shuffles) == 2
+
+
+def test_columns_are_counted_while_the_tables_are_ranked(spark, tmp_path, monkeypatch):
+    both_started = threading.Barrier(2, timeout=20)
+
+    def waiting(step):
+        def start(argument):
+            both_started.wait()
+            return step(argument)
+
+        return start
+
+    for name in ("stage", "load_order"):
+        monkeypatch.setattr(drift, name, waiting(getattr(drift, name)))
+    data_dir = wide_tables(tmp_path, 2, 3, sys_indexes=[build.primary_key(build.version(1), 0)])
+    ranked = drift.attach_load_order(spark, data_dir)
+    assert_same_rows(ranked.select("object_id", "column_count", "hierarchy"), [(0, 3, 1), (1, 3, None)])
