@@ -11,6 +11,8 @@ from driftmap.operators.export import CatalogExport
 from driftmap.operators.relational import join_lookup, union_all
 from driftmap.operators.versions import version_sequence
 from driftmap.schemas import BY_TABLE, COLUMN, TABLE, VERSION, VERSIONED_RELATIONS
+from driftmap.scratch import stage
+from driftmap.session import task_count
 
 # What the export says about a column, apart from its ids.
 DEFINITION = [
@@ -88,29 +90,42 @@ def altered_tables(export: CatalogExport) -> DataFrame:
 
 
 def unmerged_exports(exported: DataFrame, current: DataFrame) -> DataFrame:
-    """The exported columns of versions above what ``current`` has merged for their database."""
+    """The exported columns of versions above what ``current`` has merged for their database.
+
+    Each names the ``previous_version_no``, merged or waiting, and how many ``later_versions`` wait.
+    """
     merged = current.groupBy("database_id").agg(F.max("version_no").alias("merged_no"))
-    return (
-        join_lookup(exported, merged, ["database_id"], "left")
+    backwards = Window.partitionBy("database_id").orderBy(F.desc("version_no"))
+    waiting = (
+        join_lookup(exported.select(*VERSION).distinct(), merged, ["database_id"], "left")
         .where(F.col("merged_no").isNull() | (F.col("version_no") > F.col("merged_no")))
-        .drop("merged_no")
+        .select(
+            *VERSION,
+            F.coalesce(F.lead("version_no").over(backwards), "merged_no").alias("previous_version_no"),
+            (F.row_number().over(backwards) - 1).alias("later_versions"),
+        )
     )
+    return join_lookup(exported, stage(waiting), VERSION)
 
 
-def merge_exports(current: DataFrame, exported: DataFrame) -> DataFrame:
-    """The new current columns of each database in ``exported``, after merging all its versions.
+def merge_exports(current: DataFrame, exported: DataFrame, is_last: Column) -> DataFrame:
+    """The new current columns of each database, after merging rows of ``unmerged_exports``, repeated or not.
 
-    The outcome is that of inserting, updating and deleting version by version, but takes one pass
-    however many versions wait: the stored rows are simply the first step of each column's timeline.
+    The outcome is that of inserting, updating and deleting version by version, up to the one that
+    ``is_last``, but takes one shuffle and one sort however many versions wait: the stored rows are simply
+    the first step of each column's timeline.
     """
-    databases = exported.select("database_id").distinct()
+    databases = stage(exported.select("database_id").distinct())
     steps = union_all([join_lookup(current, databases, ["database_id"], "left_semi"), exported])
     timeline = Window.partitionBy("database_id", "object_id", "column_id").orderBy("version_no")
     version, definition = F.col("version_no"), F.struct(*DEFINITION)
     continues = (F.col("last_seen_no") == F.col("previous_version_no")).eqNullSafe(True)
     is_update = continues & (definition != F.col("old_definition"))
+    updates = F.coalesce("update_count", is_update.cast("bigint"))
     events = (
-        join_lookup(steps, version_sequence(steps), VERSION)
+        steps.repartition(task_count(steps.sparkSession), "database_id", "object_id")
+        .withColumn("is_repeat", F.lag(version).over(timeline).eqNullSafe(version))
+        .where(~F.col("is_repeat"))
         .transform(_with_last_sighting, ["object_id", "column_id"], definition, "old_definition")
         .withColumns(
             {
@@ -120,14 +135,14 @@ def merge_exports(current: DataFrame, exported: DataFrame) -> DataFrame:
                 "changed_version_no": F.max(
                     F.coalesce("changed_version_no", F.when(~continues | is_update, version))
                 ).over(timeline),
-                "update_count": F.coalesce("update_count", is_update.cast("bigint")),
+                "all_updates": F.sum(updates).over(timeline),
             }
         )
     )
-    since_insert = Window.partitionBy("database_id", "object_id", "column_id", "inserted_version_no")
+    at_insert = F.when(~continues, F.col("all_updates") - F.coalesce("update_count", F.lit(0)))
     return (
-        events.withColumn("update_count", F.sum("update_count").over(since_insert))
-        .where(F.col("next_version_no").isNull())
+        events.withColumn("update_count", F.col("all_updates") - F.max(at_insert).over(timeline))
+        .where(is_last)
         .select(*current.columns)
     )
 

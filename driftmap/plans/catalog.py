@@ -12,8 +12,7 @@ from driftmap.operators import catalog, catalog_checks, catalog_history
 from driftmap.operators.dumps import SCHEMA
 from driftmap.operators.export import DEFAULT_SCOPE, EXCLUDED_SCHEMAS, CatalogExport, Scope
 from driftmap.operators.relational import join_lookup
-from driftmap.operators.versions import newest_versions
-from driftmap.schemas import COLUMN, COLUMN_RECORD, TABLE, VERSION
+from driftmap.schemas import COLUMN, COLUMN_RECORD, TABLE
 from driftmap.scratch import releasing_shuffles, stage
 from driftmap.sources.dump_files import DumpStore
 from driftmap.sources.output import OutputFolder
@@ -152,11 +151,10 @@ def current_catalog_merge(spark: SparkSession, data_dir: str, output_dir: str |
     store = OutputFolder(spark, output_dir).store(
         "current_columns", ["database_id"], catalog_history.CURRENT_COLUMNS
     )
-    exported = stage(catalog_history.unmerged_exports(read_export(spark, data_dir).columns, store.read()))
-    newest = stage(newest_versions(exported))
-    for how in ("left_anti", "left_semi"):
-        versions = join_lookup(exported, newest, VERSION, how)
-        store.replace(catalog_history.merge_exports(store.read(), versions))
+    columns = read_export(spark, data_dir).relation("sys_columns")
+    exported, later = stage(catalog_history.unmerged_exports(columns, store.read())), F.col("later_versions")
+    for is_merged, is_last in [(later > 0, later == 1), (later == 0, later == 0)]:
+        store.replace(catalog_history.merge_exports(store.read(), exported.where(is_merged), is_last))
     return store.read().select(
         "database_id",
         "object_id",

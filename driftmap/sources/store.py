@@ -170,19 +170,22 @@ class Store:
     def _content(self, writes: Sequence[_Write], is_wanted: Column | str = "true") -> DataFrame:
         if not writes:
             return self._no_rows()
-        rows = self._rows(writes).where(is_wanted)
         # The first write, usually by far the largest, has nothing before it to replace.
-        if scopes := self._scopes(writes[1:], rows.schema):
-            key = key_of(self.keys)
-            number = F.regexp_extract(FILE_PATH, r".*/(\d{10})-[a-z]+-[0-9a-f]{32}[-/]", 1).cast("bigint")
-            covered = union_all([scope.where(is_wanted).select(key, FILE_PATH) for scope in scopes])
-            last = covered.groupBy("_key").agg(F.max(number).alias("_last_write"))
-            rows = (
-                join_lookup(rows.select("*", key), last, ["_key"], "left")
-                .where(F.col("_last_write").isNull() | (number >= F.col("_last_write")))
-                .drop("_key", "_last_write")
-            )
-        return rows.drop(FILE_PATH)
+        if all(write.covers == _NOTHING for write in writes[1:]):
+            return self._rows(writes).where(is_wanted).drop(FILE_PATH)
+        # Nothing replaces the rows of the last write, so they stay out of the join.
+        earlier, latest = (self._rows(some).where(is_wanted) for some in (writes[:-1], writes[-1:]))
+        key, scopes = key_of(self.keys), self._scopes(writes[1:], latest.schema)
+        number = F.regexp_extract(FILE_PATH, r".*/(\d{10})-[a-z]+-[0-9a-f]{32}[-/]", 1).cast("bigint")
+        covered = union_all([scope.where(is_wanted).select(key, FILE_PATH) for scope in scopes])
+        last = covered.groupBy("_key").agg(F.max(number).alias("_last_write"))
+        numbered = earlier.select("*", key, number.alias("_write")).drop(FILE_PATH)
+        kept = (
+            join_lookup(numbered, last, ["_key"], "left")
+            .where(F.col("_last_write").isNull() | (F.col("_write") >= F.col("_last_write")))
+            .drop("_key", "_write", "_last_write")
+        )
+        return union_all([kept, latest.drop(FILE_PATH)])
 
     def _scopes(self, writes: Sequence[_Write], schema: StructType) -> list[DataFrame]:
         """Frames with the keys that the writes replace."""

@@ -207,3 +207,10 @@ def test_columns_are_counted_while_the_tables_are_ranked(spark, tmp_path, monkey
     data_dir = wide_tables(tmp_path, 2, 3, sys_indexes=[build.primary_key(build.version(1), 0)])
     ranked = drift.attach_load_order(spark, data_dir)
     assert_same_rows(ranked.select("object_id", "column_count", "hierarchy"), [(0, 3, 1), (1, 3, None)])
+
+
+def test_a_merge_shuffles_the_exported_columns_twice_at_most(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    data_dir = wide_tables(tmp_path, 2, 10, versions=range(50))
+    shuffles = exchanges_of_job(lambda: catalog.current_catalog_merge(spark, data_dir))
+    assert sum(each.rows for each in shuffles if "column_name" in each.schema) < 2 * 1000 + 200
