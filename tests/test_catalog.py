@@ -214,3 +214,13 @@ def test_a_merge_shuffles_the_exported_columns_twice_at_most(spark, tmp_path, co
     data_dir = wide_tables(tmp_path, 2, 10, versions=range(50))
     shuffles = exchanges_of_job(lambda: catalog.current_catalog_merge(spark, data_dir))
     assert sum(each.rows for each in shuffles if "column_name" in each.schema) < 2 * 1000 + 200
+
+
+def test_the_orphan_check_shuffles_no_sound_column(spark, tmp_path):
+    targets = [0, 63, 64, 499, 500, 512, -1, None]
+    keys = [build.foreign_key(build.version(1), 1, 0, 1, referenced_column_id=target) for target in targets]
+    data_dir = wide_tables(tmp_path, 2, 500, sys_foreign_key_columns=keys * 2)
+    shuffles = exchanges_of_job(lambda: catalog.catalog_orphan_check(spark, data_dir))
+    assert sum(each.rows for each in shuffles) < 200
+    counts = catalog.catalog_orphan_check(spark, data_dir).select("rule", "row_count")
+    assert_same_rows(counts, [("key_without_name", 8), ("key_without_target_column", 4)])
