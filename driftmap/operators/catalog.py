@@ -31,6 +31,7 @@ from driftmap.schemas import (
     VERSION,
     member_name,
 )
+from driftmap.session import task_count
 
 REFERENCE = ["referenced_schema_name", "referenced_table_name", "referenced_column_name"]
 
@@ -54,7 +55,10 @@ FINGERPRINTED = [
 
 def columns_in_scope(columns: DataFrame, tables: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The distinct columns in scope, each with the fields of its table, partitioned by table."""
-    chosen = _per_table(columns.where(scope.has_column()), "columns")
+    # Gathering before the shuffle would sort a whole input split. The rows grow manyfold after it, so
+    # Spark must not merge the partitions by their size either.
+    dealt = columns.where(scope.has_column()).repartition(task_count(columns.sparkSession), *BY_TABLE)
+    chosen = _per_table(dealt, "columns")
     return (
         tables.where(scope.has_table())
         .dropDuplicates(BY_TABLE)
@@ -104,10 +108,10 @@ def resolve_foreign_keys(columns: DataFrame, export: CatalogExport) -> DataFrame
     """
     target = ["referenced_object_id", *VERSION]
     pairs = export.foreign_key_columns
-    referenced = pairs.select(*target, "referenced_column_id").toDF(*BY_TABLE, "column_id").distinct()
+    referenced = pairs.groupBy(*target).agg(F.collect_set("referenced_column_id")).toDF(*BY_TABLE, "ids")
     named_columns = export.relation("sys_columns").select(*COLUMN, "column_name")
     names = [
-        join_lookup(named_columns, referenced, COLUMN, "left_semi"),
+        named_columns.join(referenced, BY_TABLE).where(F.array_contains("ids", F.col("column_id"))),
         export.relation("sys_tables").select(*TABLE, "schema_name", "table_name"),
     ]
     column = F.when(F.col("column_id").isNotNull(), F.struct("column_id", "column_name"))
@@ -251,7 +255,7 @@ def attach_load_order(documents: DataFrame, order: DataFrame, how: str = "left")
 
 
 def _per_table(rows: DataFrame, name: str) -> DataFrame:
-    """Each table's distinct rows as one array. Repeats are merged before the shuffle."""
+    """Each table's distinct rows as one array."""
     row = F.struct(*[column for column in rows.columns if column not in TABLE])
     return rows.groupBy(*BY_TABLE).agg(F.collect_set(row).alias(name))
 

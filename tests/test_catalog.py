@@ -224,3 +224,13 @@ def test_the_orphan_check_shuffles_no_sound_column(spark, tmp_path):
     assert sum(each.rows for each in shuffles) < 200
     counts = catalog.catalog_orphan_check(spark, data_dir).select("rule", "row_count")
     assert_same_rows(counts, [("key_without_name", 8), ("key_without_target_column", 4)])
+
+
+def test_columns_travel_by_table_into_partitions_that_are_not_merged(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = [build.foreign_key(build.version(1), 1, 0, 1)]
+    data_dir = wide_tables(tmp_path, 20, 10, sys_foreign_key_columns=keys)
+    documents = catalog.nest_table_documents(spark, data_dir)
+    shuffles = exchanges_of_job(lambda: documents)
+    assert not any("column_id" in each.keys for each in shuffles if each.rows >= 200)
+    assert documents.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
