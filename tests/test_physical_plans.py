@@ -4,10 +4,14 @@ import re
 
 import pytest
 
+from driftmap import session
 from driftmap.operators import comparison, row_diff, versions
 from driftmap.operators.dumps import ParsedDumps, expand_lines, mark_lines, parse_lines
 from driftmap.plans import catalog, logs, snapshots
+from driftmap.schemas import SNAPSHOT_DOCS
+from driftmap.sources import reports
 from driftmap.sources.tables import read_input, read_table
+from tests import builders as build
 from tests.scans import exchanges
 
 
@@ -110,3 +114,19 @@ def test_fetching_the_surplus_rows_digests_each_row_once(spark, plan):
     new, old = (spark.range(start, start + 9).selectExpr("id", "STRING(id) AS text") for start in (0, 1))
     surplus, *_ = row_diff.TableComparison(new, old, []).surplus_rows()
     assert plan(surplus).count("xxhash64(0, ") == 2
+
+
+@pytest.mark.parametrize("match", [comparison.match_snapshots, comparison.match_all_documents])
+def test_more_records_are_paired_by_more_tasks(spark, monkeypatch, match):
+    monkeypatch.setattr(session, "ROWS_PER_SORT", 10, raising=False)
+    records = [build.record("t", f"c{number}") for number in range(45)]
+    rows = [build.document(build.version(at), at, "t", records) for at in (1, 2)]
+    documents = build.frame(spark, rows, SNAPSHOT_DOCS)
+    pairs = match(documents, versions.successive_comparisons(documents))
+    assert pairs.rdd.getNumPartitions() == 9
+    assert pairs.where("new.full_field_name = old.full_field_name").count() == 45
+
+
+def test_a_longer_report_is_sorted_by_more_tasks(spark):
+    report = reports.Report(spark.range(1_000_000), ["id"], ["id"], 1_000_000)
+    assert report.in_order().rdd.getNumPartitions() == 10
