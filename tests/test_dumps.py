@@ -2,11 +2,15 @@
 
 import base64
 import hashlib
+import itertools
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from driftmap.errors import RejectedInputError
+from driftmap.functions import json_text
+from driftmap.functions.text import contains_match, line_content
 from driftmap.operators.dumps import Markers, ParsedDumps, parse_lines
 from driftmap.plans import dumps, dumps_sql
 from driftmap.schemas import DUMP, DUMP_LINES, VERSION
@@ -55,6 +59,29 @@ def test_a_line_of_several_megabytes_is_parsed_whole(spark):
     assert parsed.select("objects.table_name").first()[0] == [note] + ["t"] * 50_000
 
 
+def test_taking_a_single_object_whole_changes_no_verdict(spark, monkeypatch):
+    one = '{"table_name":"é}"}'
+    pieces = [one, "{'a':'}'}", "{", "}", "]", ",", '"', "\\", " ", ',"":0', ""]
+    texts = {*LINES, *map("".join, itertools.product(pieces, repeat=3))}
+    lines = build.frame(spark, [(text, text) for text in texts], "given STRING, line_text STRING")
+    is_whole = json_text.is_one_object(F.col("given"))
+    quick = parse_lines(lines).select("given", "objects.table_name", is_whole).collect()
+    assert {text.rstrip() for text, _, whole in quick if whole and text.startswith(one)} == {one}
+
+    monkeypatch.setattr(json_text, "is_one_object", lambda text: F.lit(False))
+    by_braces = parse_lines(lines).select("given", "objects.table_name").collect()
+    assert {text: names for text, names, _ in quick} == dict(by_braces)
+
+
+def test_a_fixed_ending_is_found_where_its_regex_is(spark):
+    texts = ["", "}]}", "é}]}\r", "}]}\r\r", "}]} ", "}]}\n", "a\\", "a\\z", "a1", "ad", "a.", None]
+    regexes = [r"\}\]\}\z", r"a\\\z", r"a\\z", r"a\d\z", r"a.\z", r"a\.\z", r"\}", r"\}$", r"\}|a\z"]
+    lines, text = build.frame(spark, [(each,) for each in texts], "line STRING"), line_content("line")
+    agree = F.array(*[contains_match(text, regex) == text.rlike(regex) for regex in regexes])
+    for line, content, verdicts in lines.select("line", text, agree).collect():
+        assert content == (line or "").removesuffix("\r") and all(verdicts)
+
+
 def test_markers_are_parameters(spark):
     texts = ["noise", '[{"table_name":"a"},', '{"table_name":"b"}]', "done"]
     lines = build.frame(spark, build.lines(build.version(1), texts, dump_kind="schema"), DUMP_LINES)

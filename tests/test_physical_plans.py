@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from driftmap import session
 from driftmap.operators import comparison, row_diff, versions
-from driftmap.operators.dumps import ParsedDumps, expand_lines, mark_lines, parse_lines
+from driftmap.operators.dumps import Markers, ParsedDumps, expand_lines, mark_lines, parse_lines
 from driftmap.plans import catalog, logs, snapshots
 from driftmap.schemas import SNAPSHOT_DOCS
 from driftmap.sources import reports
@@ -130,3 +131,15 @@ def test_more_records_are_paired_by_more_tasks(spark, monkeypatch, match):
 def test_a_longer_report_is_sorted_by_more_tasks(spark):
     report = reports.Report(spark.range(1_000_000), ["id"], ["id"], 1_000_000)
     assert report.in_order().rdd.getNumPartitions() == 10
+
+
+def test_a_derived_order_of_a_report_is_not_computed_inside_its_sort(spark, plan):
+    rows = spark.range(9).selectExpr("concat('N', id) AS name")
+    text = plan(reports.Report(rows, ["name"], [F.lower("name")]).in_order())
+    (sort,) = re.findall(r"Sort \[.*", text)
+    assert "lower" not in sort
+
+
+def test_the_end_of_a_schema_dump_is_not_searched_along_whole_lines(spark, plan):
+    lines = spark.range(9).selectExpr("STRING(id) AS dump_kind", "hex(id) AS line_text")
+    assert Markers().schema_end not in plan(mark_lines(lines))
